@@ -6,6 +6,8 @@ tree is built, and filtering, typing and joining are left to Spark.
 
 import re
 import sys
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 from typing import Literal, NamedTuple
@@ -20,9 +22,13 @@ from cornerwise.schemas import ddl
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _MARKUP = re.compile(
-    r"""<(?: (?:script(?=[\s/>]).*?(?:</script\s*>|\Z)) | (?:style(?=[\s/>]).*?(?:</style\s*>|\Z))
-           | (/?[a-z][^\s/>]*+) ((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+) >
-           | !--.*?(?:-->|\Z) | [!?/][^>]*+>? | [a-z].* )""",
+    r"""<(?: script(?=[\s/>]).*?(?:</script\s*>|\Z)
+           | style(?=[\s/>]).*?(?:</style\s*>|\Z)
+           | (/?[a-z][^\s/>]*+) ((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+) >   # tag and attributes
+           | !--.*?(?:-->|\Z)                                                     # comment
+           | [!?/][^>]*+>?                                                        # declaration
+           | [a-z].*                                                              # cut-off last tag
+        )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
@@ -39,17 +45,18 @@ class Element(NamedTuple):
     classes: str = ""
     exact: bool = False
 
-    def accepts(self, classes: list[str]) -> bool:
+    def accepts(self, attributes: str) -> bool:
         wanted = self.classes.split()
-        return classes == wanted if self.exact else all(name in classes for name in wanted)
+        found = (_attribute(attributes, "class") or "").split() if wanted or self.exact else []
+        return found == wanted if self.exact else set(wanted).issubset(found)
 
 
 class Field(NamedTuple):
     """What to take from every matching element, in document order.
 
     `href` takes the link, `ends` all text with its ends stripped, and `nodes` all text with each
-    text node stripped. With `first_in`, there is one entry per such enclosing element instead: the
-    link of its first match, or null.
+    text node stripped. With `first_in`, there is one entry per such enclosing element instead: that
+    of its first match, or null.
     """
 
     element: Element
@@ -60,64 +67,61 @@ class Field(NamedTuple):
 Layout = dict[str, Field]
 
 
-def _elements(tags: list[str | None], attributes: list[str], watched: set[str]) -> dict[str, list]:
-    """For each watched tag, the `[start, end]` places of its elements among the page's markup."""
-    found = {tag: [] for tag in watched}
-    open_tags, open_spans = [], []
+def _attribute(attributes: str, wanted: str) -> str | None:
+    for name, *values in reversed(_ATTRIBUTE.findall(attributes)):
+        if name.lower() == wanted:
+            return unescape("".join(values))
+    return None
+
+
+def _extents(tags: list[str | None], attributes: list[str]) -> tuple[dict[str, list[int]], list[int]]:
+    """Among a page's markup: the places where each tag starts, and where the element at a place ends."""
+    starts, ends = defaultdict(list), [len(tags)] * len(tags)
+    stack, still_open = [], defaultdict(int)
     for place, tag in enumerate(tags):
         if tag is None:
             continue
         tag = tag.lower()
         if tag[0] != "/":
-            span = [place, len(tags)]
-            if tag in found:
-                found[tag].append(span)
-            if tag in _VOID or (attributes[place][-1:] == "/" and _SELF_CLOSED.search(attributes[place])):
-                span[1] = place
+            starts[tag].append(place)
+            if tag in _VOID or (attributes[place].endswith("/") and _SELF_CLOSED.search(attributes[place])):
+                ends[place] = place
             else:
-                open_tags.append(tag)
-                open_spans.append(span)
-        elif (tag := tag[1:]) in reversed(open_tags):
+                stack.append((tag, place))
+                still_open[tag] += 1
+        elif still_open[tag := tag[1:]]:
             # An end tag also ends whatever was left open inside its element.
-            while open_tags.pop() != tag:
-                open_spans.pop()[1] = place
-            open_spans.pop()[1] = place
-    return found
-
-
-def _attribute(source: str, wanted: str) -> str | None:
-    for name, *values in reversed(_ATTRIBUTE.findall(source)):
-        if name.lower() == wanted:
-            return unescape("".join(values))
-    return None
+            ended = None
+            while ended != tag:
+                ended, start = stack.pop()
+                still_open[ended] -= 1
+                ends[start] = place
+    return starts, ends
 
 
 def read_fields(html: str, layout: Layout) -> dict[str, list[str | None]]:
     """The fields of one page. Comments, scripts, styles and a cut-off last tag hold nothing."""
     pieces = _MARKUP.split(html)
     tags, attributes, texts_after = pieces[1::3], pieces[2::3], pieces[3::3]
-    wanted = {element for field in layout.values() for element in (field.element, field.first_in) if element}
-    spans = _elements(tags, attributes, {element.tag for element in wanted})
+    starts, ends = _extents(tags, attributes)
 
-    def matching(element: Element) -> list:
-        sources = {attributes[start] for start, _ in spans[element.tag]}
-        accepted = {text for text in sources if element.accepts((_attribute(text, "class") or "").split())}
-        return [span for span in spans[element.tag] if attributes[span[0]] in accepted]
+    def matching(element: Element) -> list[int]:
+        accepted = set(filter(element.accepts, {attributes[start] for start in starts[element.tag]}))
+        return [start for start in starts[element.tag] if attributes[start] in accepted]
 
-    def content(start: int, end: int, take: str) -> str | None:
+    def content(start: int, take: str) -> str | None:
         if take == "href":
             return _attribute(attributes[start], "href")
-        nodes = map(unescape, texts_after[start:end])
+        nodes = map(unescape, texts_after[start : ends[start]])
         return "".join(nodes).strip() if take == "ends" else "".join(map(str.strip, nodes))
 
     def values(field: Field) -> list[str | None]:
-        found = {start: content(start, end, field.take) for start, end in matching(field.element)}
+        found = matching(field.element)
         if field.first_in is None:
-            return list(found.values())
-        return [
-            next((found[place] for place in range(start + 1, end) if place in found), None)
-            for start, end in matching(field.first_in)
-        ]
+            return [content(start, field.take) for start in found]
+        found.append(len(tags))
+        firsts = [(found[bisect_right(found, outer)], ends[outer]) for outer in matching(field.first_in)]
+        return [content(first, field.take) if first < end else None for first, end in firsts]
 
     return {name: values(field) for name, field in layout.items()}
 

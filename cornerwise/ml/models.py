@@ -51,6 +51,6 @@ def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
     Folder(spark, path).publish(model.save)
 
 
-def load_model(spark: SparkSession, path: str) -> PipelineModel:
-    """Load what `save_model` saved."""
-    return PipelineModel.load(readable_path(spark, path))
+def load_model(spark: SparkSession, *paths: str) -> PipelineModel:
+    """Load what `save_model` saved. Several models, such as a preparation and a classifier, are chained."""
+    return PipelineModel([stage for path in paths for stage in PipelineModel.load(readable_path(spark, path)).stages])

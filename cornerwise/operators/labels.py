@@ -19,6 +19,11 @@ def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
         raise ValueError(f"the table lacks the columns {', '.join(absent)}")
 
 
+def identifiers(rows: DataFrame) -> list[str]:
+    """The columns of a table that identify or date its rows."""
+    return [name for name in rows.columns if name in IDENTIFIERS]
+
+
 def with_keys(rows: DataFrame) -> tuple[DataFrame, list[str]]:
     """A table and the columns that identify its rows. A table without any is given a `row_id`."""
     for keys in _KEY_SETS:

@@ -115,7 +115,8 @@ def _with_totals(fields: DataFrame) -> DataFrame:
         computed[f"{corner}_fight_total_strike_accuracy"] = bout_values.computed_accuracy(
             F.col(f"{corner}_fight_total_strikes_landed"), F.col(f"{corner}_fight_total_strikes_attempted")
         )
-    fault = F.when(F.size("cells") >= bout_values.FEWEST_CELLS, _first_fault(_absent(*printed)))
+    faults = {"cells": f"size(cells) < {bout_values.TOTALS_CELLS}"} | _absent(*printed)
+    fault = F.when(F.size("cells") >= bout_values.FEWEST_CELLS, _first_fault(faults))
     return fields.withColumns(printed).withColumns(computed | {"totals_fault": fault})
 
 

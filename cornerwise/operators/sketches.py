@@ -21,9 +21,10 @@ def active_fighters(scrapes: DataFrame) -> DataFrame:
         "stack(2, red_url, fight_url, blue_url, NULL) AS (fighters, bouts)",
     )
     counted = ("fighters", "bouts")
+    # A sketch skips empty texts, so every URL gets a suffix.
     quarters = corners.groupBy("weight_class", "quarter").agg(
         F.count("bouts").alias("row_count"),
-        *(F.theta_sketch_agg(name, DISTINCT_SKETCH_BITS).alias(name) for name in counted),
+        *(F.theta_sketch_agg(F.concat(name, F.lit("/")), DISTINCT_SKETCH_BITS).alias(name) for name in counted),
     )
     levels = quarters.rollup("weight_class", "quarter").agg(
         F.expr("2 - bit_count(grouping_id()) AS level"),

@@ -1,9 +1,7 @@
 """All three jobs in turn: from the fetch log to a saved winner model and its metrics."""
 
 from datetime import date
-from posixpath import join
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from cornerwise.ml.boosting import Boosting
@@ -34,11 +32,10 @@ def pages_to_model(
         train_and_evaluate(training, stages.path("train"), boosting)
 
     def save_whole_model(path: str) -> None:
-        parts = (load_model(spark, stages.path(name)) for name in ("prepare/preparation", "train/model"))
-        save_model(spark, PipelineModel([stage for part in parts for stage in part.stages]), path)
+        save_model(spark, load_model(spark, stages.path("prepare/preparation"), stages.path("train/model")), path)
 
     stages.export("prepare/training_table", lambda _: prepare_training(matchups, stages.path("prepare")))
     stages.export("train/model", train)
     stages.export("model", save_whole_model)
-    scores = read_table(spark, join(folder, "train/scores")).join(matchups.select(*LINK_KEYS, "fight_url"), list(LINK_KEYS))
+    scores = read_table(spark, stages.path("train/scores"))
     return scores.select(*LINK_KEYS, "fight_url", "side", LABEL, "predicted", "red_probability")

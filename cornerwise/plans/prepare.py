@@ -12,6 +12,7 @@ from cornerwise.operators.labels import (
     drop_non_features,
     encode_winner,
     feature_columns,
+    identifiers,
     label_lookup,
     labelled_rows,
     require_columns,
@@ -43,13 +44,12 @@ def prepare_training(matchups: DataFrame, folder: str, also_drop: Iterable[str]
     spark = matchups.sparkSession
     require_columns(matchups, ["winner", *STANCES])
     matchups, _ = with_keys(matchups)
-    identifiers = [name for name in matchups.columns if name in IDENTIFIERS]
     inputs = drop_non_features(encode_winner(matchups)).drop(*also_drop)
     preparation, _ = in_parallel(
         spark,
         [
             lambda: fit_preparation(inputs, feature_columns(inputs)),
-            lambda: write_csv(label_lookup(matchups, identifiers), join(folder, "label_lookup")),
+            lambda: write_csv(label_lookup(matchups, identifiers(matchups)), join(folder, "label_lookup")),
         ],
     )
     save_model(spark, preparation, join(folder, "preparation"))

@@ -82,7 +82,7 @@ def tune(
     settings = [Boosting(max(tree_counts), depth, rate) for depth, rate in product(depths, learning_rates)]
     trials = reduce(dict.__or__, in_parallel(spark, [partial(judge, setting) for setting in settings]))
     best = min(trials, key=lambda tried: (trials[tried].log_loss, tried.trees, tried.max_depth, tried.learning_rate))
-    evaluate_and_save(PipelineModel([holdout.assembler, holdout.fit(best)]), holdout.rows, holdout.keys, folder, "tuned")
+    evaluate_and_save(PipelineModel([holdout.assembler, holdout.fit(best)]), holdout.rows, folder, "tuned")
     fit_rows = examples.count()
     lines = [
         (tried.max_depth, tried.learning_rate, tried.trees, fit_rows, row.scores, row.log_loss, row.accuracy, tried == best)

@@ -13,13 +13,19 @@ from cornerwise.ml.boosting import Boosting, training_examples, with_scores
 from cornerwise.ml.models import fit_assembler, fit_winner_model, save_model
 from cornerwise.ml.stages import FeatureAssemblerModel
 from cornerwise.operators import metrics
-from cornerwise.operators.labels import encode_winner, labelled_rows, require_columns, with_keys
+from cornerwise.operators.labels import encode_winner, identifiers, labelled_rows, require_columns, with_keys
 from cornerwise.operators.splits import stratified_split
 from cornerwise.schemas import FEATURES, IDENTIFIERS, LABEL, PRE_FIGHT_FEATURES, STANCES, textual
 from cornerwise.session import in_parallel
 from cornerwise.sources.csv_tables import csv_header, read_csv, write_csv
 from cornerwise.sources.tables import write_table
 
+REPORTS = {
+    "accuracy": metrics.accuracy,
+    "classification_report": metrics.classification_report,
+    "confusion_matrix": metrics.confusion_matrix,
+}
+
 
 class Holdout(NamedTuple):
     """The labelled rows of a training table with their `side`, and how their features are assembled."""
@@ -59,7 +65,7 @@ def train_and_evaluate(training: DataFrame, folder: str, boosting: Boosting = Bo
     """
     holdout = Holdout.of(training)
     model = PipelineModel([holdout.assembler, holdout.fit(boosting)])
-    return evaluate_and_save(model, holdout.rows, holdout.keys, folder)
+    return evaluate_and_save(model, holdout.rows, folder)
 
 
 def train_pre_fight_model(matchups: DataFrame, folder: str, boosting: Boosting = Boosting()) -> DataFrame:
@@ -71,24 +77,15 @@ def train_pre_fight_model(matchups: DataFrame, folder: str, boosting: Boosting =
     matchups, keys = with_keys(matchups)
     split = stratified_split(labelled_rows(encode_winner(matchups)), keys)
     model = fit_winner_model(split.where("side = 'train'"), keys, PRE_FIGHT_FEATURES, boosting)
-    return evaluate_and_save(model, split, keys, folder, "pre_fight")
-
+    return evaluate_and_save(model, split, folder, "pre_fight")
 
-def evaluate_and_save(
-    model: PipelineModel, split: DataFrame, keys: list[str], folder: str, model_name: str = "winner"
-) -> DataFrame:
-    """Write the `scores` of both sides, the test side's metrics as CSV, and last the `model`.
 
-    The metrics are `accuracy`, `classification_report` and `confusion_matrix`. Returns the scores.
-    """
+def evaluate_and_save(model: PipelineModel, split: DataFrame, folder: str, model_name: str = "winner") -> DataFrame:
+    """Write and return the `scores` of both sides; then the test side's `REPORTS`, and last the `model`."""
     spark = split.sparkSession
-    scores = write_table(with_scores(model, split, *keys, "side", "weight_class", LABEL), join(folder, "scores"))
+    scores = with_scores(model, split, *identifiers(split), "side", "weight_class", LABEL)
+    scores = write_table(scores, join(folder, "scores"))
     held_out = scores.where("side = 'test'").withColumn("model_name", F.lit(model_name))
-    reports = {
-        "accuracy": metrics.accuracy(held_out),
-        "classification_report": metrics.classification_report(held_out),
-        "confusion_matrix": metrics.confusion_matrix(held_out),
-    }
-    in_parallel(spark, [partial(write_csv, report, join(folder, name)) for name, report in reports.items()])
+    in_parallel(spark, [partial(write_csv, report(held_out), join(folder, name)) for name, report in REPORTS.items()])
     save_model(spark, model, join(folder, "model"))
     return scores.drop("weight_class")

@@ -44,7 +44,8 @@ def pre_fight_model(
     spark: SparkSession, data_dir: str, output: str | None = None, boosting: Boosting = Boosting()
 ) -> DataFrame:
     """Each labelled matchup's side and score from a model that sees nothing of the bout itself."""
-    return train.train_pre_fight_model(input_table(spark, data_dir, "matchups"), output_folder(spark, output), boosting)
+    matchups = input_table(spark, data_dir, "matchups").drop("fight_url", "scraped_at")
+    return train.train_pre_fight_model(matchups, output_folder(spark, output), boosting)
 
 
 def saved_winner_model(earlier: DataFrame, folder: str, boosting: Boosting) -> PipelineModel:

@@ -29,6 +29,16 @@ def _fetch_log(spark: SparkSession, path: str, columns: Columns) -> MergedTable:
     return MergedTable(spark, path, _FETCH | columns, ["fetch_id"], lambda rows: rows.distinct())
 
 
+def rejected_fetches(spark: SparkSession, folder: str) -> MergedTable:
+    """The unusable fetches that the `page_store` in a folder has seen."""
+    return _fetch_log(spark, join(folder, "rejects"), {"url": "string", "status": "int"})
+
+
+def quarantined_fetches(spark: SparkSession, folder: str) -> MergedTable:
+    """The malformed fetches that the `bout_records` stream in a folder has seen."""
+    return _fetch_log(spark, join(folder, "quarantine"), {"fight_url": "string", "fault": "string"})
+
+
 def page_store(fetches: DataFrame, folder: str, every: str | None = None) -> Maintained:
     """Keep `pages` at each URL's latest usable fetch, and log unusable fetches in `rejects`."""
     spark = fetches.sparkSession
@@ -39,7 +49,7 @@ def page_store(fetches: DataFrame, folder: str, every: str | None = None) -> Mai
         ["url"],
         lambda rows: latest(rows, ["url"], FETCH_ORDER, first_fetched_at=F.min("first_fetched_at")),
     )
-    rejects = _fetch_log(spark, join(folder, "rejects"), {"url": "string", "status": "int"})
+    rejects = rejected_fetches(spark, folder)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         usable = usable_fetches(batch).selectExpr("*", "fetched_at AS first_fetched_at", "length(html) AS html_length")
@@ -59,7 +69,7 @@ def bout_records(fetches: DataFrame, folder: str, every: str | None = None) -> M
         ["fight_url"],
         lambda rows: latest(rows, ["fight_url"], FETCH_ORDER),
     )
-    quarantine = _fetch_log(spark, join(folder, "quarantine"), {"fight_url": "string", "fault": "string"})
+    quarantine = quarantined_fetches(spark, folder)
     parsed = with_fields(usable_fetches(fetches, "bout"), {"bout": LAYOUTS["bout"]})
     typed = records.bout_records(records.bout_fields(parsed, *_FETCH), *_FETCH)
 
