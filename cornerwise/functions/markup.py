@@ -15,6 +15,7 @@ from typing import Literal, NamedTuple
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cornerwise.schemas import ddl
 
@@ -129,7 +130,8 @@ def read_fields(html: str, layout: Layout) -> dict[str, list[str | None]]:
 def with_fields(pages: DataFrame, layouts: dict[str, Layout]) -> DataFrame:
     """Replace `html` by one array of texts per field, using the layout of each page's `kind`.
 
-    Fields of other kinds are null. Each page is read exactly once, whatever is selected later.
+    Fields of other kinds are null, and pages of a kind without a layout are not read. The others are
+    read exactly once, whatever is selected later.
     """
     kept = {name: kind for name, kind in pages.dtypes if name != "html"}
     fields = {name: "array<string>" for layout in layouts.values() for name in layout}
@@ -137,11 +139,12 @@ def with_fields(pages: DataFrame, layouts: dict[str, Layout]) -> DataFrame:
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = zip(batch["html"], batch["kind"].to_pylist())
-            read = [read_fields(html.as_py(), layouts[kind]) for html, kind in rows]
+            read = [read_fields(html.as_py(), layouts.get(kind, {})) for html, kind in rows]
             batch = batch.select(list(kept))
             for name in fields:
                 texts = pa.array([page.get(name) for page in read], pa.list_(pa.string()))
                 batch = batch.append_column(name, texts)
             yield batch
 
-    return pages.mapInArrow(read_batches, ddl(kept | fields))
+    readable = pages.withColumn("html", F.when(F.col("kind").isin(*layouts), F.col("html")).otherwise(""))
+    return readable.mapInArrow(read_batches, ddl(kept | fields))

@@ -29,33 +29,36 @@ def unless_empty(text: Column) -> Column:
 
 
 def captured(text: Column, pattern: str, kind: str, group: int = 1) -> Column:
-    """A group of the pattern's first match as the type `kind`; null without a match."""
-    return unless_empty(F.regexp_extract(text, pattern, group)).try_cast(kind)
+    """A group of the pattern's first match as the numeric type `kind`; null without a match."""
+    return F.regexp_extract(text, pattern, group).try_cast(kind)
 
 
-def part(text: Column, separator: str, place: int) -> Column:
-    """The piece at a 0-based place between separators; null if there are fewer."""
-    return F.get(F.split(text, separator), place)
+def shaped(shape: str) -> str:
+    """The pattern for a whole text of a shape like ``{int}:{int}``, with a group for each number.
+
+    White space may surround an `{int}` or a `{decimal}`.
+    """
+    return r"(?sU)\A" + shape.format(int=rf"\s*({INTEGER})\s*", decimal=rf"\s*({DECIMAL})\s*") + r"\z"
 
 
 def to_int(text: Column) -> Column:
-    """The integer that the whole text spells, apart from white space around it."""
-    return captured(text, rf"(?U)\A\s*({INTEGER})\s*\z", "int")
+    """The integer that the whole text spells."""
+    return captured(text, shaped("{int}"), "int")
 
 
 def to_double(text: Column) -> Column:
     """The decimal number that the whole text spells. Unlike a cast, it refuses `NaN` and `1d`."""
-    return captured(text, rf"(?U)\A\s*({DECIMAL})\s*\z", "double")
+    return captured(text, shaped("{decimal}"), "double")
 
 
 def to_share(text: Column) -> Column:
     """A percentage like ``48%`` as a share of 1."""
-    return captured(text, rf"(?U)\A\s*({DECIMAL})\s*%*\z", "double") / 100
+    return captured(text, shaped("{decimal}%*"), "double") / 100
 
 
 def clock_seconds(text: Column) -> Column:
     """A clock like ``4:20`` in seconds."""
-    minutes, seconds = (to_int(part(text, ":", place)) for place in (0, 1))
+    minutes, seconds = (captured(text, shaped("{int}:{int}"), "int", group) for group in (1, 2))
     return F.try_add(F.try_multiply(minutes, F.lit(60)), seconds)
 
 

@@ -36,6 +36,6 @@ def current_bouts(scrapes: DataFrame) -> DataFrame:
     return with_nulls(latest_bouts(scrapes), keep=["fight_url"])
 
 
-def current_profiles(scrapes: DataFrame) -> DataFrame:
+def current_profiles(scrapes: DataFrame, **summaries: Column) -> DataFrame:
     """The newest scrape of each fighter, with NaN and empty texts as null."""
-    return with_nulls(latest(scrapes, ["fighter_url"], SCRAPE_ORDER), keep=["fighter_url"])
+    return with_nulls(latest(scrapes, ["fighter_url"], SCRAPE_ORDER, **summaries), keep=["fighter_url"])

@@ -56,23 +56,23 @@ def fighter_records(fields: DataFrame, as_of: date) -> DataFrame:
         }
     )
     checked = typed.withColumns({"fault": fault, "name": unless_empty(F.col("name"))})
-    return checked.selectExpr("fighter_url", *PROFILE, "fault")
+    return _typed_once(checked, "fighter_url", *PROFILE, "fault")
 
 
 def bout_headers(fields: DataFrame) -> DataFrame:
     """The 12 header columns of each `bout_fields` row, whatever its cells."""
-    return _with_header(fields).selectExpr("fight_url", *HEADER, "header_fault AS fault")
+    return _typed_once(_with_header(fields), "fight_url", *HEADER, "header_fault AS fault")
 
 
 def corner_totals(fields: DataFrame) -> DataFrame:
     """The 26 totals of each `bout_fields` row, whatever its header; null without a totals table."""
-    return _with_totals(fields).selectExpr("fight_url", *BOTH_TOTALS, "totals_fault AS fault")
+    return _typed_once(_with_totals(fields), "fight_url", *BOTH_TOTALS, "totals_fault AS fault")
 
 
 def bout_records(fields: DataFrame, *carried: str) -> DataFrame:
     """The URLs, header and totals of each `bout_fields` row."""
     typed = _with_totals(_with_header(fields))
-    return typed.selectExpr(*carried, *BOUT_URLS, *BOUT, "coalesce(header_fault, totals_fault) AS fault")
+    return _typed_once(typed, *carried, *BOUT_URLS, *BOUT, "coalesce(header_fault, totals_fault) AS fault")
 
 
 def well_formed(records: DataFrame) -> DataFrame:
@@ -85,6 +85,11 @@ def malformed(records: DataFrame, url: str) -> DataFrame:
     return records.where("fault IS NOT NULL").selectExpr(f"{url} AS url", "fault")
 
 
+def _typed_once(typed: DataFrame, *columns: str) -> DataFrame:
+    """Select through a generator. A filter on a plain projection would get a copy of all its parsing."""
+    return typed.selectExpr(f"inline(array(struct({', '.join(columns)})))")
+
+
 def _with_header(fields: DataFrame) -> DataFrame:
     too_short = {"names": "size(names) < 2", "statuses": "size(statuses) < 2", "details": "size(details) < 4"}
     typed = fields.withColumns(

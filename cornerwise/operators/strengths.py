@@ -19,35 +19,30 @@ MAX_EXTRAPOLATION = 3
 def fighter_strengths(bouts: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """`fighter_url, wins, losses, strength` from the decided bouts between two different fighters.
 
-    Each pass is one Spark job that applies the fixed-point update of Newman (2023) to the log
+    Each pass is a join and an aggregate that apply the fixed-point update of Newman (2023) to the log
     strengths. The last few updates are then mixed so that their steps cancel (Anderson, 1965), which
-    needs only the steps' inner products. The passes end once every strength is known to be within
-    `tolerance` of the solution.
+    needs only the steps' inner products. The passes end once the relative error of every strength is
+    bounded by `tolerance`.
     """
-    decided = bouts.where("winner IN ('Red', 'Blue') AND red_url <> blue_url").selectExpr(
-        "IF(winner = 'Red', red_url, blue_url) AS victor", "IF(winner = 'Red', blue_url, red_url) AS loser"
-    )
-    results = materialize(decided.groupBy("victor", "loser").agg(F.count("*").alias("bouts")))
-    sides = results.selectExpr("stack(2, victor, bouts, 0L, loser, 0L, bouts) AS (fighter_url, wins, losses)")
-    hot = hot_keys(sides.select("fighter_url"))
-    records = sides.groupBy("fighter_url").agg(F.sum("wins").alias("wins"), F.sum("losses").alias("losses"))
+    records, results = _numbered(bouts)
+    hot = hot_keys(results.selectExpr("explode(array(victor, loser)) AS id"))
     fighters = records.selectExpr(
-        "*",
+        "id",
         f"ln((wins + {IMAGINED_WINS}) / (losses + {IMAGINED_WINS})) AS rating",
         "CAST(array() AS array<struct<step: double, target: double>>) AS updates",
     )
     for done in range(MAX_PASSES):
         remembered = min(done + 1, REMEMBERED_PASSES)
-        progress = Observation()
         products = ", ".join(
             f"sum(weight * updates[{i}].step * updates[{j}].step)" for i, j in zip(*np.triu_indices(remembered))
         )
+        progress = Observation()
         updated = _with_update(fighters, results, hot).observe(
             progress, F.expr("coalesce(max(error_bound), 0) AS error"), F.expr(f"array({products}) AS products")
         )
-        fighters = materialize(updated)
+        fighters = materialize(updated.select("id", "rating", "updates"))
         if progress.get["error"] <= tolerance:
-            return fighters.selectExpr("fighter_url", "wins", "losses", "exp(rating) AS strength")
+            return records.join(fighters, "id").selectExpr("fighter_url", "wins", "losses", "exp(rating) AS strength")
         shares = _mixing_shares(progress.get["products"], remembered)
         mixed = " + ".join(f"{share!r}d * updates[{i}].target" for i, share in enumerate(shares))
         lowest, highest = (f"updates[0].target {sign} {MAX_EXTRAPOLATION}" for sign in "-+")
@@ -55,29 +50,44 @@ def fighter_strengths(bouts: DataFrame, tolerance: float = 0.005) -> DataFrame:
     raise ArithmeticError(f"strengths did not settle within {MAX_PASSES} passes")
 
 
+def _numbered(bouts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each fighter's record with an `id`, and `victor, loser, bouts` by those ids, which shuffle cheaply."""
+    decided = bouts.where("winner IN ('Red', 'Blue') AND red_url <> blue_url").selectExpr(
+        "IF(winner = 'Red', red_url, blue_url) AS victor_url", "IF(winner = 'Red', blue_url, red_url) AS loser_url"
+    )
+    results = materialize(decided.groupBy("victor_url", "loser_url").agg(F.count("*").alias("bouts")))
+    sides = results.selectExpr("stack(2, victor_url, bouts, 0L, loser_url, 0L, bouts) AS (fighter_url, wins, losses)")
+    records = sides.groupBy("fighter_url").agg(F.sum("wins").alias("wins"), F.sum("losses").alias("losses"))
+    records = materialize(records.withColumn("id", F.monotonically_increasing_id()))
+    hot = hot_keys(sides.select("fighter_url"))
+    for role in ("victor", "loser"):
+        ids = records.selectExpr(f"fighter_url AS {role}_url", f"id AS {role}")
+        results = salted_join(results, ids, f"{role}_url", "inner", hot)
+    return records, materialize(results.select("victor", "loser", "bouts"))
+
+
 def _with_update(fighters: DataFrame, results: DataFrame, hot: HotKeys) -> DataFrame:
     """Put each fighter's next update in front of `updates`, and bound the error of `rating`."""
     for role in ("victor", "loser"):
-        ratings = fighters.selectExpr(f"fighter_url AS {role}", f"rating AS {role}_rating")
+        ratings = fighters.selectExpr(f"id AS {role}", f"rating AS {role}_rating")
         results = salted_join(results, ratings, role, "inner", hot)
     # At the solution, the surprise of a fighter's wins equals the surprise of their losses.
     surprises = results.selectExpr("victor", "loser", "bouts / (1 + exp(victor_rating - loser_rating)) AS surprise")
     sums = (
-        surprises.selectExpr("stack(2, victor, surprise, 0d, loser, 0d, surprise) AS (fighter_url, up, down)")
-        .groupBy("fighter_url")
-        .agg(F.sum("up").alias("up"), F.sum("down").alias("down"))
+        surprises.selectExpr("stack(2, victor, surprise, 0d, loser, 0d, surprise) AS (id, up, down)")
+        .groupBy("id")
+        .agg(F.expr("sum(up) AS up"), F.expr("sum(down) AS down"))
     )
-    imagined_up, imagined_down = (f"{IMAGINED_WINS} / (1 + exp({sign}rating))" for sign in "+-")
-    pulls = fighters.join(sums, "fighter_url").withColumns(
-        {"up": F.expr(f"up + {imagined_up}"), "down": F.expr(f"down + {imagined_down}")}
+    pulls = fighters.join(sums, "id").selectExpr(
+        *fighters.columns,
+        f"up + {IMAGINED_WINS} / (1 + exp(rating)) AS up",
+        f"down + {IMAGINED_WINS} / (1 + exp(-rating)) AS down",
     )
     update = "struct(ln(up / down) AS step, rating + ln(up / down) AS target)"
     # The likelihood is at least as curved as the imagined bouts make it, which bounds the error.
     curvature = f"{IMAGINED_WINS} / (1 + cosh(rating))"
     return pulls.selectExpr(
-        "fighter_url",
-        "wins",
-        "losses",
+        "id",
         "rating",
         f"slice(concat(array({update}), updates), 1, {REMEMBERED_PASSES}) AS updates",
         "up + down AS weight",

@@ -1,15 +1,14 @@
 """All three jobs in turn: from the fetch log to a saved winner model and its metrics."""
 
 from datetime import date
+from posixpath import join
 
 from pyspark.sql import DataFrame
 
 from cornerwise.ml.boosting import Boosting
-from cornerwise.ml.models import load_model, save_model
+from cornerwise.plans import prepare, train
 from cornerwise.plans.build import LINK_KEYS, MatchupBuild
-from cornerwise.plans.prepare import prepare_training
 from cornerwise.plans.stages import SavedStages
-from cornerwise.plans.train import read_training_csv, train_and_evaluate
 from cornerwise.schemas import LABEL
 from cornerwise.sources.folders import materialize
 from cornerwise.sources.tables import read_table
@@ -20,22 +19,16 @@ def pages_to_model(
 ) -> DataFrame:
     """Run the jobs into the subfolders `build`, `prepare` and `train`, and return the scores.
 
-    Each job reads what the one before it wrote, and is skipped if its last output is complete.
-    `model` joins the preparation and the classifier, so that it scores unprepared matchups.
+    Each job reads the table that the one before it wrote, and is skipped if its outputs are complete.
+    Loaded together, `prepare/preparation` and `train/model` score unprepared matchups.
     """
     spark = fetches.sparkSession
-    stages = SavedStages(spark, folder)
-    matchups = MatchupBuild(fetches, stages.path("build"), as_of).run()
-
-    def train(_: str) -> None:
-        training = materialize(read_training_csv(spark, stages.path("prepare/training_table")))
-        train_and_evaluate(training, stages.path("train"), boosting)
-
-    def save_whole_model(path: str) -> None:
-        save_model(spark, load_model(spark, stages.path("prepare/preparation"), stages.path("train/model")), path)
-
-    stages.export("prepare/training_table", lambda _: prepare_training(matchups, stages.path("prepare")))
-    stages.export("train/model", train)
-    stages.export("model", save_whole_model)
-    scores = read_table(spark, stages.path("train/scores"))
+    matchups = MatchupBuild(fetches, join(folder, "build"), as_of).run()
+    prepared, trained = join(folder, "prepare"), join(folder, "train")
+    if not SavedStages(spark, prepared).are_complete(*prepare.OUTPUTS):
+        prepare.prepare_training(matchups, prepared)
+    if not SavedStages(spark, trained).are_complete(*train.OUTPUTS):
+        training = materialize(train.read_training_csv(spark, join(prepared, "training_table")))
+        train.train_and_evaluate(training, trained, boosting)
+    scores = read_table(spark, join(trained, "scores"))
     return scores.select(*LINK_KEYS, "fight_url", "side", LABEL, "predicted", "red_probability")

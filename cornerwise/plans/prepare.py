@@ -22,6 +22,8 @@ from cornerwise.schemas import IDENTIFIERS, MATCHUP, OLD_ATTEMPTS, OLD_DIFFERENC
 from cornerwise.session import in_parallel
 from cornerwise.sources.csv_tables import read_csv, write_csv
 
+OUTPUTS = ("training_table", "label_lookup", "preparation")
+
 
 class Prepared(NamedTuple):
     """The training table, and the fitted preparation that made it."""
@@ -38,21 +40,19 @@ def read_matchups_csv(spark: SparkSession, path: str) -> DataFrame:
 def prepare_training(matchups: DataFrame, folder: str, also_drop: Iterable[str] = ()) -> Prepared:
     """Label the matchups, drop the non-features, fill, scale and encode, and keep the labelled rows.
 
-    Statistics and stance levels come from all rows, draws included. Writes `label_lookup` and the
-    fitted `preparation`, and last `training_table`; both tables are CSV.
+    Statistics and stance levels come from all rows, draws included. Writes `training_table` and
+    `label_lookup` as CSV, and the fitted `preparation`.
     """
     spark = matchups.sparkSession
     require_columns(matchups, ["winner", *STANCES])
     matchups, _ = with_keys(matchups)
     inputs = drop_non_features(encode_winner(matchups)).drop(*also_drop)
-    preparation, _ = in_parallel(
-        spark,
-        [
-            lambda: fit_preparation(inputs, feature_columns(inputs)),
-            lambda: write_csv(label_lookup(matchups, identifiers(matchups)), join(folder, "label_lookup")),
-        ],
-    )
-    save_model(spark, preparation, join(folder, "preparation"))
+    preparation = fit_preparation(inputs, feature_columns(inputs))
     table = labelled_rows(preparation.transform(inputs))
-    write_csv(table, join(folder, "training_table"))
+    writes = [
+        lambda: write_csv(table, join(folder, "training_table")),
+        lambda: write_csv(label_lookup(matchups, identifiers(matchups)), join(folder, "label_lookup")),
+        lambda: save_model(spark, preparation, join(folder, "preparation")),
+    ]
+    in_parallel(spark, writes)
     return Prepared(table, preparation)

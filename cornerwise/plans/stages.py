@@ -1,6 +1,7 @@
 """The saved stages of a job, which let a stopped run go on where it left off."""
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +9,19 @@ from cornerwise.sources.folders import Folder
 from cornerwise.sources.tables import read_table, write_table
 
 
+def computed_once(method: Callable) -> property:
+    """A cached property that stages running side by side can share: the first computes, the others wait."""
+    name = method.__name__
+
+    def value(job):
+        with vars(job).setdefault(f"{name} lock", Lock()):
+            if name not in vars(job):
+                vars(job)[name] = method(job)
+        return vars(job)[name]
+
+    return property(value, doc=method.__doc__)
+
+
 class SavedStages:
     """Named outputs in one folder. A complete one is reused as it is, even if its input has changed.
 
@@ -22,6 +36,9 @@ class SavedStages:
     def path(self, name: str) -> str:
         return self._folder.child(name).path
 
+    def are_complete(self, *names: str) -> bool:
+        return all(self._folder.child(name).current() for name in names)
+
     def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The stage's Parquet table; `build` is called only if it has to be made."""
         if self._reuses(name):
@@ -34,6 +51,6 @@ class SavedStages:
             write(self.path(name))
 
     def _reuses(self, name: str) -> bool:
-        complete = self._folder.child(name).current() is not None
+        complete = self.are_complete(name)
         self.outcomes[name] = "reused" if complete else "built"
         return complete

@@ -25,6 +25,7 @@ REPORTS = {
     "classification_report": metrics.classification_report,
     "confusion_matrix": metrics.confusion_matrix,
 }
+OUTPUTS = ("scores", "model", *REPORTS)
 
 
 class Holdout(NamedTuple):
@@ -81,11 +82,11 @@ def train_pre_fight_model(matchups: DataFrame, folder: str, boosting: Boosting =
 
 
 def evaluate_and_save(model: PipelineModel, split: DataFrame, folder: str, model_name: str = "winner") -> DataFrame:
-    """Write and return the `scores` of both sides; then the test side's `REPORTS`, and last the `model`."""
+    """Write and return the `scores` of both sides. Also write the test side's `REPORTS` and the `model`."""
     spark = split.sparkSession
     scores = with_scores(model, split, *identifiers(split), "side", "weight_class", LABEL)
     scores = write_table(scores, join(folder, "scores"))
     held_out = scores.where("side = 'test'").withColumn("model_name", F.lit(model_name))
-    in_parallel(spark, [partial(write_csv, report(held_out), join(folder, name)) for name, report in REPORTS.items()])
-    save_model(spark, model, join(folder, "model"))
+    writes = [partial(write_csv, report(held_out), join(folder, name)) for name, report in REPORTS.items()]
+    in_parallel(spark, [*writes, partial(save_model, spark, model, join(folder, "model"))])
     return scores.drop("weight_class")

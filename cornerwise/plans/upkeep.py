@@ -8,9 +8,8 @@ from posixpath import join
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cornerwise.functions.missing import with_nulls
 from cornerwise.operators.history import with_actions
-from cornerwise.operators.latest import current_bouts, latest
+from cornerwise.operators.latest import current_bouts, current_profiles, latest
 from cornerwise.operators.matchups import fighters_of, matchup_table
 from cornerwise.operators.skew import salted_join
 from cornerwise.schemas import BOUT, BOUT_SCRAPES, BOUT_URLS, MATCHUP, PROFILE, SCRAPE_ORDER
@@ -35,9 +34,8 @@ class ProfileTable(MergedTable):
 
         super().__init__(spark, path, _STORED_PROFILE, ["fighter_url"], reduce)
 
-    def merge(self, rows: DataFrame, batch: int | None = None) -> None:
-        cleaned = with_nulls(rows, keep=["fighter_url"])
-        super().merge(cleaned.withColumn("first_scraped_at", F.col("scraped_at")), batch)
+    def _delivered(self, rows: DataFrame, batch: int) -> DataFrame:
+        return current_profiles(rows, first_scraped_at=F.min("scraped_at"))
 
 
 class BoutTable(MergedTable):
@@ -73,18 +71,15 @@ class MatchupStore:
 
     def apply(self, bout_scrapes: DataFrame, profile_scrapes: DataFrame, batch: int | None = None) -> None:
         """Merge a delivery of both kinds of scrapes. A stream passes its batch id."""
-        fighters = profile_scrapes.select("fighter_url").distinct()
-        stored = self.bouts.unreduced().selectExpr("fight_url", "explode(array(red_url, blue_url)) AS fighter_url")
-        reached, _, _ = in_parallel(
-            self._spark,
-            [
-                lambda: salted_join(stored, fighters, "fighter_url", "left_semi").select("fight_url"),
-                lambda: self.bouts.merge(bout_scrapes, batch),
-                lambda: self.profiles.merge(profile_scrapes, batch),
-            ],
-        )
-        bouts = materialize(self.bouts.read(only=reached.union(bout_scrapes.select("fight_url"))))
-        self.matchups.merge(matchup_table(bouts, self.profiles.read(only=fighters_of(bouts))), batch)
+        is_first = self.bouts.is_new() and self.profiles.is_new()
+        merges = [lambda: self.bouts.merge(bout_scrapes, batch), lambda: self.profiles.merge(profile_scrapes, batch)]
+        bouts, profiles = in_parallel(self._spark, merges)
+        if not is_first:
+            corners = self.bouts.unreduced().selectExpr("fight_url", "explode(array(red_url, blue_url)) AS fighter_url")
+            reached = salted_join(corners, profiles, "fighter_url", "left_semi").select("fight_url")
+            bouts = materialize(self.bouts.read(only=reached.union(bouts.select("fight_url"))))
+            profiles = self.profiles.read(only=fighters_of(bouts))
+        self.matchups.merge(matchup_table(bouts, profiles), batch)
 
     def refresh(self, bout_scrapes: DataFrame, profile_scrapes: DataFrame) -> DataFrame:
         """Apply a delivery and return the table with the `action` that it had on each matchup."""

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cornerwise.functions.missing import with_nulls
-from cornerwise.functions.text import DECIMAL, INTEGER
 from cornerwise.schemas import Columns, ddl, quoted
 from cornerwise.sources.folders import Folder, readable_path
 
@@ -47,16 +46,6 @@ def present_value(text: str) -> str:
     return f"IF({text} IN ({tokens}), NULL, {text})"
 
 
-def typed_value(text: str, kind: str) -> str:
-    """SQL for a field's text as `kind`; null if it does not fit. Integers may be written like 3.0."""
-    if kind in ("int", "bigint"):
-        whole = f"try_cast(substring_index({text}, '.', 1) AS {kind})"
-        return rf"IF({text} RLIKE r'\A *{INTEGER}(\.0*)? *\z', {whole}, NULL)"
-    if kind == "double":
-        return rf"IF({text} RLIKE r'\A *({DECIMAL}|[+-]?(inf|Infinity)) *\z', double({text}), NULL)"
-    return f"try_cast({text} AS {kind})"
-
-
 def write_csv(table: DataFrame, path: str) -> None:
     """Write UTF-8 CSV with a header, replacing an earlier output. Null and NaN are empty fields."""
     writer = with_nulls(table, empty_texts=False).write
@@ -72,18 +61,18 @@ def csv_header(spark: SparkSession, path: str) -> list[str]:
 def read_csv(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     """Read CSV files that share a header, giving each column the type declared for its name.
 
-    Undeclared columns are left out. A file with another header, or a value that does not fit its
-    type, fails the job; `saved_csv` reads files that may be broken.
+    Undeclared columns are left out. A file with another header, or in ANSI mode a value that does
+    not fit its type, fails the job; `saved_csv` reads files that may be broken.
     """
     header = csv_header(spark, path)
     reader = spark.read.options(**_READ_OPTIONS).schema(ddl(dict.fromkeys(header, "string")))
 
     def declared(name: str, kind: str) -> str:
-        field = quoted(name)
-        if kind == "string":
-            return f"{present_value(field)} AS {field}"
-        misfit = f"raise_error(concat('a CSV column of type {kind} holds ', {field}))"
-        return f"coalesce({typed_value(field, kind)}, nvl2({present_value(field)}, {misfit}, NULL)) AS {field}"
+        text = present_value(quoted(name))
+        if kind in ("int", "bigint"):
+            # Tools without nullable integers write a count with gaps like 3.0.
+            text = rf"regexp_replace({text}, r'\.0*$', '')"
+        return f"CAST({text} AS {kind}) AS {quoted(name)}"
 
     texts = reader.csv(readable_path(spark, path))
     return texts.selectExpr(*(declared(name, columns[name]) for name in header if name in columns))

@@ -10,7 +10,9 @@ import posixpath
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -92,16 +94,44 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return posixpath.join(shared_folder(spark), "cornerwise", f"{purpose}-{uuid.uuid4().hex}")
 
 
+class _Scratch(Folder):
+    """A new folder of this run's own making, and therefore the only kind that is ever removed."""
+
+    in_scope: ContextVar[list["_Scratch"]] = ContextVar("scratch folders")
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, fresh_folder(spark, "scratch"))
+        self._files.mkdirs(self._handle)
+        self._files.deleteOnExit(self._handle)
+        self.in_scope.get([]).append(self)
+
+    def remove(self) -> None:
+        self._files.delete(self._handle, True)
+        self._files.cancelDeleteOnExit(self._handle)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables that this thread makes in the block, so that a stream's do not pile up."""
+    made = []
+    outer = _Scratch.in_scope.set(made)
+    try:
+        yield
+    finally:
+        _Scratch.in_scope.reset(outer)
+        for scratch in made:
+            scratch.remove()
+
+
 def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
     """Compute a frame once into a scratch table in the shared folder, and read it from there.
 
     The result survives the loss of executors, has no lineage, and lets each reader prune columns.
-    The scratch table is removed when the application ends.
+    The scratch table is removed at the end of the enclosing `scratch_scope`, or of the application.
     """
     spark = frame.sparkSession
-    scratch = Folder(spark, fresh_folder(spark, "scratch"))
-    frame.write.parquet(scratch.path, partitionBy=list(partition_by) or None)
-    scratch._files.deleteOnExit(scratch._handle)
+    scratch = _Scratch(spark)
+    frame.write.parquet(scratch.path, mode="append", partitionBy=list(partition_by) or None)
     return spark.read.schema(frame.schema).parquet(scratch.path)
 
 

@@ -1,4 +1,4 @@
-"""A stored table with one row per key, into which deliveries are merged."""
+"""Stored tables with one row per key, into which deliveries are merged."""
 
 import re
 from collections.abc import Callable, Sequence
@@ -10,16 +10,16 @@ from cornerwise.operators.latest import latest
 from cornerwise.schemas import Columns, ddl
 from cornerwise.sources.folders import Folder
 
-_PART = re.compile(r"(?P<batch>\d{10})-(?P<kind>whole|changes)")
+_PART = re.compile(r"(?P<batch>\d{10})-(?P<kind>changes|whole)")
 
 
 class MergedTable:
     """A keyed Parquet table whose merges cost as much as the delivery, not as the table.
 
-    `reduce` turns any rows of the table's columns into one row per key, whatever their order
-    and grouping. A merge stores the reduced delivery as a part of its own, and reading
-    reduces the parts together. Once there are `max_parts`, the next merge rewrites the whole table
-    as a single part. A part counts only when it is complete, so a stopped merge changes nothing.
+    `reduce` turns any rows of the table's columns into one row per key, whatever their order and
+    grouping. A merge stores the reduced delivery as a part of its own, and reading reduces the parts
+    together. Beyond `max_parts` they are folded into one. A part counts only once it is complete, so
+    a stopped merge changes nothing. There must be only one writer at a time.
     """
 
     def __init__(
@@ -38,26 +38,23 @@ class MergedTable:
         self._reduce = reduce
         self._max_parts = max_parts
 
-    def next_batch(self) -> int:
-        """A number above that of every merge so far."""
-        return max((int(part["batch"]) for part in self._parts()), default=-1) + 1
-
-    def merge(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Merge a delivery. A stream passes its batch id, so a replay replaces the first attempt."""
-        batch = self.next_batch() if batch is None else batch
-        earlier = self._live_paths(before=batch)
-        rows = rows.selectExpr(*self._columns)
-        whole = not earlier or len(earlier) >= self._max_parts
-        if whole and earlier:
-            rows = rows.unionByName(self._scan(earlier))
-        part = self._folder.child(f"{batch:010d}-{'whole' if whole else 'changes'}")
-        part.publish(self._reduce(rows).write.parquet)
+    def merge(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
+        """Merge a delivery and return it as stored.
+
+        A stream passes its batch id, so that a replay replaces the first attempt.
+        """
+        if batch is None:
+            batch = max((int(part["batch"]) for part in self._parts()), default=-1) + 1
+        paths = [self._write(self._delivered(rows, batch), f"{batch:010d}-changes"), *self._live_paths(before=batch)]
+        if len(paths) > self._max_parts:
+            self._write(self._reduce(self._scan(paths)), f"{batch:010d}-whole")
+        return self._scan(paths[:1])
 
     def read(self, only: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """The table, or its rows with the keys in `only`; with `before`, as that batch found it."""
         paths = self._live_paths(before)
         rows = self._scan(paths)
-        if only is not None:
+        if only is not None and paths:
             rows = rows.join(only.select(*self._keys).distinct(), self._keys, "left_semi")
         return (self._reduce(rows) if len(paths) > 1 else rows).selectExpr(*self._columns)
 
@@ -65,36 +62,43 @@ class MergedTable:
         """All current rows among some superseded ones, for searches that can spare the shuffle."""
         return self._scan(self._live_paths())
 
+    def is_new(self) -> bool:
+        """Whether no merge has been completed yet."""
+        return not self._live_paths()
+
+    def _delivered(self, rows: DataFrame, batch: int) -> DataFrame:
+        """What to store of a delivery: one row per key."""
+        return self._reduce(rows.selectExpr(*self._columns))
+
     def _parts(self) -> list[re.Match]:
         return [part for part in map(_PART.fullmatch, self._folder.names()) if part]
 
     def _live_paths(self, before: int | None = None) -> list[str]:
-        """The last complete whole part and the complete changes since."""
+        """The complete parts, from the newest back to the last one that holds the whole table."""
         paths = []
         for part in reversed(self._parts()):
-            if before is not None and int(part["batch"]) >= before:
-                continue
-            path = self._folder.child(part.string).current()
-            if path:
+            if (before is None or int(part["batch"]) < before) and (path := self._folder.child(part.string).current()):
                 paths.append(path)
                 if part["kind"] == "whole":
                     break
         return paths
 
+    def _write(self, rows: DataFrame, part: str) -> str:
+        return self._folder.child(part).publish(rows.write.parquet)
+
     def _scan(self, paths: list[str]) -> DataFrame:
         return self._spark.read.schema(ddl(self._columns)).parquet(*paths)
 
 
 class RevisedTable(MergedTable):
-    """A merged table in which a key's row is replaced by that of a later merge."""
+    """A merged table whose deliveries have one row per key, which replaces that of earlier ones."""
 
     def __init__(self, spark: SparkSession, path: str, columns: Columns, keys: Sequence[str]):
         revised = columns | {"revision": "bigint"}
         super().__init__(spark, path, revised, keys, lambda rows: latest(rows, keys, ["revision"]))
 
-    def merge(self, rows: DataFrame, batch: int | None = None) -> None:
-        batch = self.next_batch() if batch is None else batch
-        super().merge(rows.withColumn("revision", F.lit(batch).cast("bigint")), batch)
-
     def read(self, only: DataFrame | None = None, before: int | None = None) -> DataFrame:
         return super().read(only, before).drop("revision")
+
+    def _delivered(self, rows: DataFrame, batch: int) -> DataFrame:
+        return rows.withColumn("revision", F.lit(batch).cast("bigint")).selectExpr(*self._columns)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cornerwise.functions.text import DECIMAL, INTEGER
 from cornerwise.schemas import MATCHUP, Columns
-from cornerwise.sources.csv_tables import present_value, typed_value
+from cornerwise.sources.csv_tables import present_value
 from cornerwise.sources.run_files import MATCHUP_FILE
 
 # Possessive quantifiers keep the matching linear and off the call stack, however long a field is.
@@ -25,6 +25,16 @@ def _fields(record: str) -> str:
     return f"""IF(contains({record}, '"'), {with_quotes}, split({record}, ','))"""
 
 
+def _typed(text: str, kind: str) -> str:
+    """SQL for a field's text as `kind`; null if it does not fit. Integers may be written like 3.0."""
+    if kind in ("int", "bigint"):
+        whole = f"try_cast(substring_index({text}, '.', 1) AS {kind})"
+        return rf"IF({text} RLIKE r'\A *{INTEGER}(\.0*)? *\z', {whole}, NULL)"
+    if kind == "double":
+        return rf"IF({text} RLIKE r'\A *({DECIMAL}|[+-]?(inf|Infinity)) *\z', double({text}), NULL)"
+    return f"try_cast({text} AS {kind})"
+
+
 def _split_files(files: DataFrame) -> DataFrame:
     """`run_id, header, records`: each file's column names and its data records, blank lines skipped."""
     texts = files.where(F.col("file_name") == MATCHUP_FILE).selectExpr(
@@ -58,7 +68,7 @@ def saved_matchups(files: DataFrame, columns: Columns = MATCHUP) -> DataFrame:
         f"transform(places, place -> {present_value('get(fields, place)')}) AS texts",
     )
     texts = {name: f"texts[{place}]" for place, name in enumerate(columns)}
-    typed = ordered.selectExpr("*", *(f"{typed_value(texts[name], kind)} AS {name}" for name, kind in columns.items()))
+    typed = ordered.selectExpr("*", *(f"{_typed(texts[name], kind)} AS {name}" for name, kind in columns.items()))
     misfits = " ".join(
         f"WHEN {name} IS NULL AND {texts[name]} IS NOT NULL THEN '{name} is no {kind}'"
         for name, kind in columns.items()

@@ -21,12 +21,12 @@ def saved_url_lines(files: DataFrame, *file_names: str) -> DataFrame:
     return numbered.withColumn("url", strip(F.col("url")))
 
 
-def write_url_list(links: DataFrame, order: Sequence[str], path: str) -> None:
-    """Write the column `url` as text files whose name order and line order follow `order`.
+def write_url_list(links: DataFrame, order: Sequence[str], path: str, column: str = "url") -> None:
+    """Write a column as text files whose name order and line order follow `order`.
 
     Every row gives exactly one line: line breaks are removed, and null becomes a blank line.
     """
-    line = strip(F.translate(F.coalesce("url", F.lit("")), "\r\n", ""))
+    line = strip(F.translate(F.coalesce(column, F.lit("")), "\r\n", ""))
     Folder(links.sparkSession, path).publish(links.orderBy(*order).select(line.alias("url")).write.text)
 
 

@@ -14,8 +14,9 @@ from cornerwise.operators.pages import LAYOUTS, PERSON_LINKS_ONLY, is_usable, pa
 from cornerwise.operators.timelines import as_of_join
 from cornerwise.schemas import BOUT, BOUT_URLS, FETCH_ORDER, Columns
 from cornerwise.session import in_parallel
+from cornerwise.sources.folders import materialize
 from cornerwise.sources.merged import MergedTable
-from cornerwise.streaming.runner import Maintained, for_each_batch, maintain_aggregate
+from cornerwise.streaming.runner import Maintained, for_each_batch, maintain_aggregate, over_all_slots
 
 _FETCH: Columns = {"fetch_id": "bigint", "fetched_at": "timestamp_ntz"}
 _APPEARANCE: Columns = _FETCH | {"corner": "string", "fight_url": "string", "fighter_url": "string"}
@@ -70,18 +71,14 @@ def bout_records(fetches: DataFrame, folder: str, every: str | None = None) -> M
         lambda rows: latest(rows, ["fight_url"], FETCH_ORDER),
     )
     quarantine = quarantined_fetches(spark, folder)
-    parsed = with_fields(usable_fetches(fetches, "bout"), {"bout": LAYOUTS["bout"]})
-    typed = records.bout_records(records.bout_fields(parsed, *_FETCH), *_FETCH)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            bouts.merge(records.well_formed(batch), batch_id)
-            quarantine.merge(batch.where("fault IS NOT NULL"), batch_id)
-        finally:
-            batch.unpersist()
+        parsed = with_fields(over_all_slots(batch), {"bout": LAYOUTS["bout"]})
+        typed = materialize(records.bout_records(records.bout_fields(parsed, *_FETCH), *_FETCH))
+        good, bad = records.well_formed(typed), typed.where("fault IS NOT NULL")
+        in_parallel(spark, [lambda: bouts.merge(good, batch_id), lambda: quarantine.merge(bad, batch_id)])
 
-    return Maintained(for_each_batch(typed, handle, folder, every), bouts.read)
+    return Maintained(for_each_batch(usable_fetches(fetches, "bout"), handle, folder, every), bouts.read)
 
 
 def appearance_fetches(
@@ -105,15 +102,15 @@ def appearance_fetches(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(with_fields(over_all_slots(batch), PERSON_LINKS_ONLY))
         corners = "stack(2, 'red', get(person_hrefs, 0), 'blue', get(person_hrefs, 1)) AS (corner, fighter_url)"
-        linked = with_fields(usable_fetches(batch, "bout"), PERSON_LINKS_ONLY)
-        linked = linked.selectExpr(*_FETCH, "url AS fight_url", corners).where("fighter_url IS NOT NULL")
+        linked = batch.selectExpr(*_FETCH, "url AS fight_url", corners).where("fighter_url IS NOT NULL")
         (first, last), _, _ = in_parallel(
             spark,
             [
                 batch.agg(F.min("fetched_at"), F.max("fetched_at")).first,
                 lambda: appearances.merge(linked, batch_id),
-                lambda: visits.merge(usable_fetches(batch).withColumnRenamed("url", "fighter_url"), batch_id),
+                lambda: visits.merge(batch.withColumnRenamed("url", "fighter_url"), batch_id),
             ],
         )
         if first is None:
@@ -136,7 +133,7 @@ def appearance_fetches(
             "bigint(match.fetched_at - fetched_at) AS delay_seconds",
         )
 
-    return Maintained(for_each_batch(fetches, handle, folder, every), read)
+    return Maintained(for_each_batch(usable_fetches(fetches), handle, folder, every), read)
 
 
 def fetch_health(fetches: DataFrame, folder: str, every: str | None = None) -> Maintained:

@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cornerwise.sources.folders import scratch_scope
 from cornerwise.sources.merged import RevisedTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -40,7 +41,18 @@ def for_each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, every: str | None
 ) -> StreamingQuery:
     """Start a stream that hands each batch and its id to `handle`."""
-    return start(stream.writeStream.foreachBatch(handle), folder, every)
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            handle(batch, batch_id)
+
+    return start(stream.writeStream.foreachBatch(handle_and_tidy), folder, every)
+
+
+def over_all_slots(batch: DataFrame) -> DataFrame:
+    """Spread a batch of a few files over all slots before costly work. A large one is not shuffled."""
+    slots = batch.sparkSession.sparkContext.defaultParallelism
+    return batch.repartition(slots) if 2 * batch.rdd.getNumPartitions() <= slots else batch
 
 
 def maintain_aggregate(aggregate: DataFrame, keys: list[str], folder: str, every: str | None) -> Maintained:

@@ -9,7 +9,6 @@ from cornerwise.operators.careers import appearances
 from cornerwise.operators.latest import latest_bouts
 from cornerwise.plans.upkeep import MatchupStore
 from cornerwise.schemas import BOUT_SCRAPES, BOUT_URLS, PROFILE_SCRAPES, SCRAPE_ORDER
-from cornerwise.session import in_parallel
 from cornerwise.sources.merged import MergedTable
 from cornerwise.streaming.runner import Maintained, for_each_batch
 
@@ -28,13 +27,9 @@ def matchups(bout_scrapes: DataFrame, profile_scrapes: DataFrame, folder: str, e
     both = bout_scrapes.unionByName(profile_scrapes, allowMissingColumns=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            bouts = batch.where("fight_url IS NOT NULL").selectExpr(*BOUT_SCRAPES)
-            profiles = batch.where("fighter_url IS NOT NULL").selectExpr(*PROFILE_SCRAPES)
-            store.apply(bouts, profiles, batch_id)
-        finally:
-            batch.unpersist()
+        bouts = batch.where("fight_url IS NOT NULL").selectExpr(*BOUT_SCRAPES)
+        profiles = batch.where("fighter_url IS NOT NULL").selectExpr(*PROFILE_SCRAPES)
+        store.apply(bouts, profiles, batch_id)
 
     return Maintained(for_each_batch(both, handle, folder, every), store.read)
 
@@ -60,9 +55,9 @@ def fighter_tallies(bout_scrapes: DataFrame, folder: str, every: str | None = No
         return appearances(bouts).selectExpr("fighter_url", *counts)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        old = results.read(only=batch, before=batch_id)
-        changes = counted(latest_bouts(old.unionByName(batch)), 1).union(counted(old, -1))
-        in_parallel(spark, [lambda: tallies.merge(changes, batch_id), lambda: results.merge(batch, batch_id)])
+        delivered = results.merge(batch, batch_id)
+        old = results.read(only=delivered, before=batch_id)
+        tallies.merge(counted(latest_bouts(old.unionByName(delivered)), 1).union(counted(old, -1)), batch_id)
 
     query = for_each_batch(bout_scrapes.select(*_RESULT), handle, folder, every)
     return Maintained(query, lambda: tallies.read().where("appearances > 0"))

@@ -84,8 +84,8 @@ def test_pages_to_model_goes_on_after_a_stop(spark, small_dir, tmp_path):
     assert_rows(scores.drop("side", "predicted", "red_probability"), decided)
 
     unprepared = read_table(spark, tmp_path / "build/matchups").where("winner <> 'Draw'").drop("winner")
-    rescored = with_scores(load_model(spark, tmp_path / "model"), unprepared, "index_url", "event_pos", "bout_pos")
-    assert_rows(rescored, rows_of(scores))
+    model = load_model(spark, tmp_path / "prepare/preparation", tmp_path / "train/model")
+    assert_rows(with_scores(model, unprepared, "index_url", "event_pos", "bout_pos"), rows_of(scores))
 
     unmark(tmp_path / "train/model")
     assert_rows(models.pages_to_model(spark, small_dir, tmp_path, ONE_TREE), rows_of(scores))

@@ -1,6 +1,7 @@
 """Versioned outputs, merged tables and round trips through files. The hostile texts are made up."""
 
 from itertools import product
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cornerwise.operators.latest import latest
 from cornerwise.sources.csv_tables import read_csv, write_csv
-from cornerwise.sources.folders import materialize, shared_folder
+from cornerwise.sources.folders import materialize, scratch_scope, shared_folder
 from cornerwise.sources.json_records import read_json, write_json
 from cornerwise.sources.merged import MergedTable, RevisedTable
 from cornerwise.sources.tables import read_table, write_table
@@ -51,7 +52,7 @@ def test_csv_from_another_tool_is_read_by_name(spark, tmp_path):
 
 def test_csv_fails_on_a_value_of_the_wrong_type(spark, tmp_path):
     (tmp_path / "plain.csv").write_text("id\n3.5\n")
-    with pytest.raises(PySparkException, match="holds 3.5"):
+    with pytest.raises(PySparkException, match="3.5"):
         read_csv(spark, tmp_path, VALUES).collect()
 
 
@@ -102,6 +103,14 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(2)).inputFiles())
 
 
+def test_a_scope_removes_only_its_own_scratch_tables(spark):
+    outside = materialize(spark.range(2))
+    with scratch_scope():
+        inside = materialize(outside).inputFiles()
+    assert not any(Path(path.removeprefix("file:")).exists() for path in inside)
+    assert outside.count() == 2
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
