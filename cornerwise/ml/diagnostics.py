@@ -33,7 +33,8 @@ def loss_curve(classifier: GBTClassificationModel, train: DataFrame, test: DataF
     )
     # The window spans one row per tree, whatever the size of the data.
     is_best = F.expr("row_number() OVER (ORDER BY test_log_loss, trees) = 1 AS is_best")
-    return train.join(test, "trees").select("trees", "train_rows", "test_rows", "train_log_loss", "test_log_loss", is_best)
+    curve = train.join(test, "trees")
+    return curve.select("trees", "train_rows", "test_rows", "train_log_loss", "test_log_loss", is_best)
 
 
 def logistic_odds_ratios(training: DataFrame, names: Sequence[str], penalty: float = 0.005) -> DataFrame:
@@ -47,7 +48,12 @@ def logistic_odds_ratios(training: DataFrame, names: Sequence[str], penalty: flo
     if examples.select(LABEL).distinct().count() == 2:
         assembler = FeatureAssembler(inputCols=list(names), matchupFeatures=False).fit(examples)
         regression = LogisticRegression(
-            featuresCol="feature_vector", labelCol=LABEL, regParam=2 * penalty, standardization=False, tol=1e-9, maxIter=500
+            featuresCol="feature_vector",
+            labelCol=LABEL,
+            regParam=2 * penalty,
+            standardization=False,
+            tol=1e-9,
+            maxIter=500,
         )
         model = regression.fit(assembler.transform(examples).select("feature_vector", LABEL))
         weights = [*zip(names, model.coefficients.toArray()), ("intercept", model.intercept)]

@@ -13,13 +13,15 @@ from cornerwise.functions.missing import number_sql
 from cornerwise.functions.text import text_array
 from cornerwise.operators.labels import encode_winner, labelled_rows
 from cornerwise.operators.medians import exact_medians
-from cornerwise.operators.timelines import prior_count, with_priors
+from cornerwise.operators.timelines import prior_count, prior_sum, with_priors
 from cornerwise.schemas import FEATURES, LABEL, STANCES, UNKNOWN_STANCE, Columns, is_in_bout, numeric, quoted, textual
 from cornerwise.sources.folders import materialize
 
 # Approximate quantiles are off by at most one part in this many of a column's values.
 QUANTILE_ACCURACY = 4_000
 
+DRIFT_SIGNIFICANCE = 0.001
+
 
 def stacked_numbers(rows: DataFrame, names: Sequence[str], *carried: str) -> DataFrame:
     """`place, value` for each row and named column, as a double and with NaN as null."""
@@ -55,6 +57,7 @@ def scaling_statistics(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     A column without values gets 0 for all three, and a constant one a deviation of exactly 0.
     """
     counts = materialize(_value_counts(stacked_numbers(rows, names)))
+    # There is one median per column, whatever the number of rows.
     medians = F.broadcast(exact_medians(counts, "place", "value", "times"))
     # Distances from the median lose no digits to a large mean, and are 0 for the filled gaps.
     distances = counts.join(medians, "place", "left").withColumn("distance", F.expr("value - median"))
@@ -137,3 +140,26 @@ def approximate_quartiles(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return sketched.selectExpr(
         "column_name", "present", "cuts[0] AS lower_quartile", "cuts[1] AS median", "cuts[2] AS upper_quartile"
     )
+
+
+def distribution_drift(rows: DataFrame, names: Sequence[str], is_earlier: Column) -> DataFrame:
+    """Per column: the values on both sides of a condition, and the exact Kolmogorov-Smirnov `distance`.
+
+    That is the largest gap between the two sides' shares of values up to any point. `drifted` tells
+    whether chance alone would give such a gap in fewer than `DRIFT_SIGNIFICANCE` of all cases.
+    """
+    values = stacked_numbers(rows.withColumn("is_earlier", is_earlier), names, "is_earlier").where("value IS NOT NULL")
+    sides = [F.expr("count_if(is_earlier) AS earlier"), F.expr("count_if(NOT is_earlier) AS new")]
+    counts = materialize(values.groupBy("place", "value").agg(*sides))
+    below = {f"{side}_below": prior_sum(F.col(side)) for side in ("earlier", "new")}
+    totals = counts.groupBy("place").agg(F.expr("sum(earlier) AS all_earlier"), F.expr("sum(new) AS all_new"))
+    gap = "abs(try_divide(earlier_below + earlier, all_earlier) - try_divide(new_below + new, all_new))"
+    drift = _per_column(
+        with_priors(counts, ["place"], ["value"], below).join(F.broadcast(totals), "place"),
+        names,
+        "coalesce(max(all_earlier), 0) AS earlier_values",
+        "coalesce(max(all_new), 0) AS new_values",
+        f"max({gap}) AS distance",
+    )
+    critical = f"sqrt(-ln({DRIFT_SIGNIFICANCE} / 2) / 2 * (try_divide(1, earlier_values) + try_divide(1, new_values)))"
+    return drift.selectExpr("*", f"distance > {critical} AS drifted")

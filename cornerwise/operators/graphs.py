@@ -1,6 +1,5 @@
 """The graph of who met whom, and the graph of links between pages."""
 
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -10,6 +9,9 @@ from cornerwise.operators.matchups import fighters_of
 from cornerwise.operators.skew import HotKeys, hot_keys, hot_rows, salted_join
 from cornerwise.sources.folders import materialize, materialize_counted
 
+# The levels of a search are stored together this often, so that its plan stays small at any depth.
+LEVELS_PER_PLAN = 8
+
 
 def head_to_head(bouts: DataFrame) -> DataFrame:
     """For every two fighters who met: their meetings, and their results against common opponents.
@@ -137,11 +139,13 @@ def link_depths(pages: DataFrame) -> DataFrame:
     links = materialize(salted_join(anchors, targets, "url", "inner").drop("url"))
     hot = hot_keys(links.select("page"))
 
-    levels = [pages.where("kind = 'index'").selectExpr("page", "0 AS depth")]
+    level = reached = pages.where("kind = 'index'").selectExpr("page", "0 AS depth")
     for depth in count(1):
-        reached = reduce(DataFrame.union, levels)
-        linked = salted_join(links, levels[-1], "page", "left_semi", hot).selectExpr("target AS page").distinct()
+        linked = salted_join(links, level, "page", "left_semi", hot).selectExpr("target AS page").distinct()
         level, size = materialize_counted(linked.join(reached, "page", "left_anti"))
         if size == 0:
-            return pages.join(reached, "page", "left").select("url", "kind", "depth")
-        levels.append(level.withColumn("depth", F.lit(depth)))
+            break
+        reached = reached.union(level.withColumn("depth", F.lit(depth)))
+        if depth % LEVELS_PER_PLAN == 0:
+            reached = materialize(reached)
+    return pages.join(reached, "page", "left").select("url", "kind", "depth")

@@ -30,7 +30,7 @@ def profile_history(scrapes: DataFrame) -> DataFrame:
     ).withColumn("starts", starts)
     # A scrape that starts a version also closes the one before, which saves a second ordered pass.
     roles = ordered.selectExpr(
-        "*", "stack(2, earlier_versions + int(starts), false, earlier_versions, true) AS (version, closes)"
+        "*", "stack(2, int(earlier_versions) + int(starts), false, int(earlier_versions), true) AS (version, closes)"
     ).where("NOT closes OR (starts AND version > 0)")
     versions = roles.groupBy("fighter_url", "version").agg(
         F.expr("min(scraped_at) AS valid_from"),
@@ -38,7 +38,7 @@ def profile_history(scrapes: DataFrame) -> DataFrame:
         F.expr("count_if(NOT closes) AS scrapes"),
         F.expr("first(profile) FILTER (WHERE NOT closes) AS profile"),
     )
-    return versions.selectExpr("fighter_url", "int(version) AS version", "valid_from", "valid_to", "scrapes", "profile.*")
+    return versions.select("fighter_url", "version", "valid_from", "valid_to", "scrapes", "profile.*")
 
 
 def changed_results(scrapes: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from cornerwise.schemas import IDENTIFIERS, LABEL, NON_FEATURES, Columns
 from cornerwise.sources.folders import materialize
 
 # The sets of columns that identify a row in the tables that the jobs write.
-_KEY_SETS = (["row_id"], ["index_url", "event_pos", "bout_pos"], ["run_id", "bout_pos"], ["fight_url"])
+_KEY_SETS = (["row_id"], ["index_url", "event_pos", "bout_pos"], ["run_id", "bout_pos"])
 
 
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
@@ -44,7 +44,8 @@ def labelled_rows(rows: DataFrame) -> DataFrame:
 
 def label_lookup(matchups: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Both fighters' names beside each label, so that a prediction can be traced to its bout."""
-    return labelled_rows(encode_winner(matchups)).select(*keys, "red_fighter_name", "blue_fighter_name", "winner", LABEL)
+    labelled = labelled_rows(encode_winner(matchups))
+    return labelled.select(*keys, "red_fighter_name", "blue_fighter_name", "winner", LABEL)
 
 
 def drop_non_features(matchups: DataFrame, names: Iterable[str] = NON_FEATURES) -> DataFrame:

@@ -40,7 +40,8 @@ def fighters_of(bouts: DataFrame) -> DataFrame:
 def in_matchup_order(rows: DataFrame) -> DataFrame:
     """Other columns first; then the URLs, header, red totals and profile, blue totals and profile."""
     present, known = rows.columns, BOUT_URLS | BOUT_WITH_PROFILES
-    return rows.selectExpr(*(name for name in present if name not in known), *(name for name in known if name in present))
+    others = [name for name in present if name not in known]
+    return rows.selectExpr(*others, *(name for name in known if name in present))
 
 
 def attach_profiles(bouts: DataFrame, profiles: DataFrame, hot: HotKeys | None = None) -> DataFrame:
@@ -71,8 +72,8 @@ def matchup_table(bouts: DataFrame, profiles: DataFrame, hot: HotKeys | None = N
 def attach_profiles_as_of(bout_scrapes: DataFrame, profile_scrapes: DataFrame) -> DataFrame:
     """Give each bout the last profiles scraped strictly before it was `first_seen`.
 
-    Current career figures contain the bout's own result. These do not, so a model that is judged on
-    them is judged on a real forecast.
+    Current career figures contain the bout's own result. These do not, so a prediction from them is a
+    real forecast.
     """
     bouts = latest_bout_values(bout_scrapes, "red_url", "blue_url", "winner", first_seen=F.min("scraped_at"))
     bout_columns = ["fight_url", "first_seen", "red_url", "blue_url", "winner"]

@@ -1,4 +1,4 @@
-"""Judging predictions. A score has `model_name`, the label, `predicted` and `red_probability`.
+"""Evaluating predictions. A score has `model_name`, the label, `predicted` and `red_probability`.
 
 Everything about classes is derived from each model's four confusion counts, so the scores are
 aggregated once and on the map side.
@@ -22,7 +22,6 @@ HAS_PROBABILITY = f"{LABEL} IN (0, 1) AND red_probability BETWEEN 0 AND 1"
 
 # The least chance that log loss takes a model to have given, so that one miss is not infinitely bad.
 LEAST_CHANCE = 1e-15
-LOG_LOSS = f"-ln(greatest(IF({LABEL} = 1, red_probability, 1 - red_probability), {LEAST_CHANCE}))"
 
 CALIBRATION_BANDS = 10
 RESAMPLES = 20_000
@@ -51,6 +50,10 @@ def _share(part: str, whole: str) -> str:
     return f"coalesce(try_divide({part}, {whole}), 0)"
 
 
+def _log_loss(chance: str) -> str:
+    return f"-ln(greatest({chance}, {LEAST_CHANCE}))"
+
+
 def accuracy(scores: DataFrame) -> DataFrame:
     """Each model's accuracy, overall and per `weight_class`, beside that of naming the commoner class."""
     counts = confusion_counts(scores, "weight_class")
@@ -78,8 +81,8 @@ def confusion_matrix(scores: DataFrame) -> DataFrame:
         for actual in (0, 1)
         for predicted in (0, 1)
     )
-    matrix = confusion_counts(scores).selectExpr("model_name", f"stack(4, {cells}) AS (actual, predicted, scores, listed)")
-    return matrix.where("listed").drop("listed")
+    matrix = f"stack(4, {cells}) AS (actual, predicted, scores, listed)"
+    return confusion_counts(scores).selectExpr("model_name", matrix).where("listed").drop("listed")
 
 
 def classification_report(scores: DataFrame) -> DataFrame:
@@ -115,34 +118,58 @@ def accuracy_and_log_loss(scores: DataFrame, *groups: str) -> DataFrame:
     return scores.where(f"{HAS_CLASSES} AND {HAS_PROBABILITY}").groupBy(*groups).agg(
         F.expr("count(*) AS scores"),
         F.expr(f"avg(double(predicted = {LABEL})) AS accuracy"),
-        F.expr(f"avg({LOG_LOSS}) AS log_loss"),
+        F.expr(f"avg({_log_loss(f'IF({LABEL} = 1, red_probability, 1 - red_probability)')}) AS log_loss"),
     )
 
 
+def _along_probabilities(scores: DataFrame) -> DataFrame:
+    """Per model and distinct probability: the `reds` and `blues` that won at it, and below it."""
+    wins = {"reds": 1, "blues": 0}
+    ties = scores.where(HAS_PROBABILITY).groupBy("model_name", "red_probability")
+    ties = materialize(ties.agg(*(F.expr(f"count_if({LABEL} = {label}) AS {name}") for name, label in wins.items())))
+    below = {f"{name}_below": prior_sum(F.col(name)) for name in wins}
+    return with_priors(ties, ["model_name"], ["red_probability"], below)
+
+
 def probability_metrics(scores: DataFrame) -> DataFrame:
     """Each model's log loss, Brier score and exact area under the ROC curve.
 
     The area comes from a running count of blue wins along the distinct probabilities, not from pairs.
     """
-    ties = materialize(
-        scores.where(HAS_PROBABILITY)
-        .groupBy("model_name", "red_probability")
-        .agg(
-            F.expr(f"count_if({LABEL} = 1) AS reds"),
-            F.expr(f"count_if({LABEL} = 0) AS blues"),
-            F.expr(f"sum({LOG_LOSS}) AS log_losses"),
-            F.expr(f"sum(pow(red_probability - {LABEL}, 2)) AS squares"),
-        )
-    )
-    ranked = with_priors(ties, ["model_name"], ["red_probability"], {"blues_below": prior_sum(F.col("blues"))})
-    return ranked.groupBy("model_name").agg(
+    log_losses = f"reds * {_log_loss('red_probability')} + blues * {_log_loss('1 - red_probability')}"
+    squares = "reds * pow(1 - red_probability, 2) + blues * pow(red_probability, 2)"
+    models = _along_probabilities(scores).groupBy("model_name")
+    return models.agg(
         F.expr("sum(reds + blues) AS scores"),
-        F.expr("sum(log_losses) / sum(reds + blues) AS log_loss"),
-        F.expr("sum(squares) / sum(reds + blues) AS brier"),
+        F.expr(f"sum({log_losses}) / sum(reds + blues) AS log_loss"),
+        F.expr(f"sum({squares}) / sum(reds + blues) AS brier"),
         F.expr("try_divide(sum(reds * (blues_below + blues / 2)), double(sum(reds)) * sum(blues)) AS auc"),
     )
 
 
+def best_thresholds(scores: DataFrame) -> DataFrame:
+    """Per model, the `threshold` above which naming red is most often right, against the usual 0.5.
+
+    Every probability that the model gave is tried, and the lowest wins a tie.
+    """
+    # Naming blue up to a threshold gains the blue wins up to there, and loses the red wins.
+    gain = "blues_below + blues - reds_below - reds"
+    models = _along_probabilities(scores).groupBy("model_name")
+    best = models.agg(
+        F.expr("sum(reds + blues) AS scores"),
+        F.expr("sum(reds) AS red_wins"),
+        F.expr(f"max(struct({gain} AS gain, -red_probability, red_probability AS threshold)) AS best"),
+        F.expr("sum(IF(red_probability > 0.5, reds, blues)) AS usual"),
+    )
+    return best.selectExpr(
+        "model_name",
+        "scores",
+        "best.threshold",
+        "(red_wins + best.gain) / scores AS accuracy",
+        "usual / scores AS accuracy_at_half",
+    )
+
+
 def calibration_table(scores: DataFrame, bands: int = CALIBRATION_BANDS) -> DataFrame:
     """Per model and band of probability: the mean chance given to red, and how often red won."""
     band = F.expr(f"int(least(floor(red_probability * {bands}), {bands - 1})) AS band")

@@ -26,8 +26,8 @@ def bout_fields(pages: DataFrame, *carried: str) -> DataFrame:
     return pages.where("kind = 'bout'").selectExpr(
         "url AS fight_url",
         *carried,
-        "get(person_hrefs, 0) AS red_url",
-        "get(person_hrefs, 1) AS blue_url",
+        "nullif(get(person_hrefs, 0), '') AS red_url",
+        "nullif(get(person_hrefs, 1), '') AS blue_url",
         "get(event_names, 0) AS event_name",
         "names",
         "statuses",

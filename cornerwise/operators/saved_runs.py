@@ -10,6 +10,7 @@ from cornerwise.operators.matchups import corner_columns, in_matchup_order, with
 from cornerwise.operators.skew import salted_join
 from cornerwise.operators.timelines import prior_count, with_priors
 from cornerwise.schemas import BOUT, CORNERS, OLD_ATTEMPTS, OLD_TOTALS, PROFILE
+from cornerwise.sources.folders import materialize
 from cornerwise.sources.json_records import typed_value, with_records
 from cornerwise.sources.run_files import BOUT_FILE, BOUT_LIST, EVENT_LIST, FIGHTER_LIST, PROFILE_FILE
 from cornerwise.sources.url_lists import saved_url_lines
@@ -110,6 +111,24 @@ def pair_by_position(bouts: DataFrame, profiles: DataFrame) -> DataFrame:
     return with_differences(in_matchup_order(matchups))
 
 
+def pair_by_name(bouts: DataFrame, profiles: DataFrame) -> DataFrame:
+    """As `pair_by_position`, but each corner gets the profile that its run saved under that fighter's name.
+
+    A name with no profile in the run, or with several different ones, leaves the corner null.
+    """
+    profile = f"struct({', '.join(PROFILE)})"
+    named = profiles.groupBy(F.expr("concat(run_id, ':', name) AS fighter")).agg(
+        F.expr(f"min({profile}) AS profile"), F.expr(f"min({profile}) <=> max({profile}) AS unambiguous")
+    )
+    named = materialize(named.where("unambiguous"))
+    matchups = bouts.withColumnRenamed("pos", "bout_pos")
+    for corner in CORNERS:
+        side = named.selectExpr("fighter", *corner_columns(corner, qualifier="profile."))
+        keyed = matchups.withColumn("fighter", F.expr(f"concat(run_id, ':', {corner}_fighter_name)"))
+        matchups = salted_join(keyed, side, "fighter").drop("fighter")
+    return with_differences(in_matchup_order(matchups))
+
+
 def keyed_bouts(files: DataFrame) -> DataFrame:
     """One row per `fight_url` from aligned runs, whose lists give each record its URLs by place.
 

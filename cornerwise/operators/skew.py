@@ -5,8 +5,10 @@ side is usually the output of an aggregate, such as the newest profile per fight
 salted explicitly.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,16 +23,31 @@ MAX_HOT_KEYS = 10_000
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The 64-bit hashes of hot keys. A collision only treats one more key as hot."""
+    """The number of lanes that each hot key needs, by the key's 64-bit hash.
 
-    hashes: tuple[int, ...] = ()
+    Null is a key like any other, and a collision only treats one more key as hot.
+    """
+
+    lanes_by_hash: dict[int, int] = field(default_factory=dict)
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.lanes_by_hash)
 
     def holds(self, *key: str) -> Column:
-        """Whether the key made of these columns is hot. Null is a key like any other."""
-        return F.expr(f"xxhash64({', '.join(key)}) IN ({', '.join(map(str, self.hashes))})")
+        """Whether the key made of these columns is hot."""
+        return F.expr(_hash_in(key, self.lanes_by_hash))
+
+    def lanes(self, *key: str) -> Column:
+        """The number of lanes of the key made of these columns; 1 unless it is hot."""
+        alike = defaultdict(list)
+        for key_hash, lanes in self.lanes_by_hash.items():
+            alike[lanes].append(key_hash)
+        cases = " ".join(f"WHEN {_hash_in(key, hashes)} THEN {lanes}" for lanes, hashes in alike.items())
+        return F.expr(f"CASE {cases} ELSE 1 END")
+
+
+def _hash_in(key: Sequence[str], hashes: Iterable[int]) -> str:
+    return f"xxhash64({', '.join(key)}) IN ({', '.join(map(str, hashes))})"
 
 
 def hot_rows(spark: SparkSession) -> int:
@@ -39,11 +56,15 @@ def hot_rows(spark: SparkSession) -> int:
 
 
 def hot_keys(keys: DataFrame) -> HotKeys:
-    """The hot keys of a frame that holds only key columns, found in one pre-aggregated pass."""
-    sizes = keys.groupBy(F.expr("xxhash64(" + ", ".join(keys.columns) + ") AS hash")).count()
-    crowded = sizes.where(f"count > {hot_rows(keys.sparkSession)}")
-    largest = crowded.orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    return HotKeys(tuple(row["hash"] for row in largest.collect()))
+    """The hot keys of a frame that holds only key columns, found in one pre-aggregated pass.
+
+    A key gets lanes in proportion to its rows, as a power of two, up to a few per shuffle partition.
+    """
+    spark = keys.sparkSession
+    limit, most_lanes = hot_rows(spark), 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sizes = keys.groupBy(F.xxhash64(*keys.columns)).count().where(f"count > {limit}")
+    largest = sizes.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
+    return HotKeys({key: min(4 << int(math.log2(rows / limit)), most_lanes) for key, rows in largest})
 
 
 def salted_join(
@@ -54,18 +75,16 @@ def salted_join(
     hot: HotKeys | None = None,
     spread_by: Sequence[str] = ("*",),
 ) -> DataFrame:
-    """An inner, left, semi or anti join on `key` that spreads the hot keys of `rows` over all tasks.
+    """An inner, left, semi or anti join on `key` that spreads the hot keys of `rows` over many tasks.
 
-    The rows of a hot key are dealt into lanes by a hash of `spread_by`, which a retried task
+    The rows of a hot key are dealt into its lanes by a hash of `spread_by`, which a retried task
     reproduces, and the key's `lookup` rows are copied to each lane. Other keys are joined as usual.
     Pass `hot` where a cheaper frame than `rows` reveals the same keys.
     """
     hot = hot_keys(rows.select(key)) if hot is None else hot
     if not hot:
         return rows.join(lookup, key, how)
-    lanes = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = hot.holds(key)
-    own_lane = F.when(is_hot, F.expr(f"int(pmod(xxhash64({', '.join(spread_by)}), {lanes}))")).otherwise(0)
-    every_lane = F.explode(F.sequence(F.lit(0), F.when(is_hot, lanes - 1).otherwise(0)))
-    dealt, copied = rows.withColumn("_lane", own_lane), lookup.withColumn("_lane", every_lane)
+    lanes = hot.lanes(key)
+    dealt = rows.withColumn("_lane", F.pmod(F.hash(*spread_by), lanes))
+    copied = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     return dealt.join(copied, [key, "_lane"], how).drop("_lane")

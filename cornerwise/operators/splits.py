@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cornerwise.schemas import LABEL
+from cornerwise.schemas import LABEL, quoted
 
 SEED = 42
 TEST_SHARE = 0.2
@@ -56,6 +56,20 @@ def stratified_folds(rows: DataFrame, keys: Sequence[str], folds: int, seed: int
     return rows.withColumn("fold", _part(rows, keys, seed, cuts))
 
 
+def split_leakage(split: DataFrame, content: Sequence[str]) -> DataFrame:
+    """Per label: the test rows, and those of them that repeat a training row in all `content` columns.
+
+    A bout that was linked twice can land on both sides, where it flatters the held-out accuracy.
+    """
+    twins = split.groupBy(LABEL, F.expr(f"struct({', '.join(map(quoted, content))})")).agg(
+        F.expr("count_if(side = 'test') AS tested"), F.expr("bool_or(side = 'train') AS learned")
+    )
+    labels = twins.groupBy(LABEL).agg(
+        F.expr("sum(tested) AS test_rows"), F.expr("sum(IF(learned, tested, 0)) AS leaked_rows")
+    )
+    return labels.selectExpr("*", "try_divide(leaked_rows, test_rows) AS leaked_share")
+
+
 def _part(rows: DataFrame, keys: Sequence[str], seed: int, cuts: Cuts) -> Column:
     """The number of its label's cuts that a row's rank has reached."""
     draw = f"md5(concat_ws(':', '{seed}', {', '.join(f'string({key})' for key in keys)}))"
@@ -75,6 +89,7 @@ def _part(rows: DataFrame, keys: Sequence[str], seed: int, cuts: Cuts) -> Column
         .selectExpr("*", f"posexplode(map({ranks})[label]) AS (cut, rank)")
         .where("rank >= below AND rank < below + count")
     )
+    # There is at most one boundary per label and cut, and only their buckets are ranked.
     place = F.row_number().over(Window.partitionBy("label", "cut").orderBy("draw"))
     ranked = draws.join(F.broadcast(boundaries), ["label", "bucket"]).withColumn("place", place)
     thresholds = ranked.where("below + place - 1 = rank").select("label", "draw").collect()

@@ -1,9 +1,10 @@
-"""Checks that a bout record's links and numbers are possible."""
+"""Checks that the links and numbers of bouts are possible, and that profiles are up to date."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cornerwise.functions.missing import with_nulls
+from cornerwise.operators.careers import appearances
 from cornerwise.operators.matchups import fighters_of
 from cornerwise.operators.skew import HotKeys, hot_keys, salted_join
 from cornerwise.schemas import BOTH_TOTALS, CORNERS
@@ -50,6 +51,16 @@ def broken_rules(bouts: DataFrame, profiles: DataFrame, hot: HotKeys | None = No
     return checked.selectExpr("fight_url", f"explode(array({verdicts})) AS rule").where("rule IS NOT NULL")
 
 
+def stale_profiles(bouts: DataFrame, profile_scrapes: DataFrame) -> DataFrame:
+    """The fighters whose profile was not scraped since their last bout was `first_seen`, or never.
+
+    Their career figures lack that bout, so they are the only ones whose page needs fetching again.
+    """
+    fought = appearances(bouts, ["first_seen"]).groupBy("fighter_url").agg(F.max("first_seen").alias("last_bout_at"))
+    scraped = profile_scrapes.groupBy("fighter_url").agg(F.max("scraped_at").alias("last_scraped_at"))
+    return fought.join(scraped, "fighter_url", "left").where("(last_scraped_at >= last_bout_at) IS NOT TRUE")
+
+
 def findings_per_rule(findings: DataFrame, bouts: DataFrame) -> DataFrame:
     """`rule, findings, bouts_checked` for every rule, also those that no bout breaks."""
     checked = bouts.select("fight_url").distinct().selectExpr("string(NULL) AS rule")

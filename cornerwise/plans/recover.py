@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cornerwise.operators import saved_runs
-from cornerwise.operators.matchups import matchup_table
+from cornerwise.operators.matchups import fighters_of, matchup_table
 from cornerwise.operators.pages import parsed_pages
 from cornerwise.operators.rejects import by_stage, rejected_pages
 from cornerwise.operators.skew import hot_keys, salted_join
@@ -33,7 +33,8 @@ def build_from_saved_lists(files: DataFrame, fetches: DataFrame, folder: str, as
         spark,
         [lambda: materialize(parsed_pages(fetches, "event", "bout", "fighter"), "kind"), lambda: materialize(saved)],
     )
-    made = write_table(saved_runs.bout_list_of_events(saved.where("stage = 'event'"), pages), join(folder, "bout_lists"))
+    event_lines = saved.where("stage = 'event'")
+    made = write_table(saved_runs.bout_list_of_events(event_lines, pages), join(folder, "bout_lists"))
     entries = saved.unionByName(made.withColumn("stage", F.lit("bout")))
     hot = hot_keys(entries.select("url"))
     listed = entries.where("stage = 'bout'").selectExpr("run_id", "pos AS bout_pos", "url AS fight_url")
@@ -47,8 +48,7 @@ def build_from_saved_lists(files: DataFrame, fetches: DataFrame, folder: str, as
         return write_table(rejected, join(folder, "rejects"))
 
     def write_matchups() -> DataFrame:
-        fighters = bouts.selectExpr("explode(array(red_url, blue_url))")
-        profiles = materialize(profiles_at(pages, fighters, as_of or date.today()))
+        profiles = materialize(profiles_at(pages, fighters_of(bouts), as_of or date.today()))
         matchups = salted_join(listed, matchup_table(bouts, profiles), "fight_url", "inner", hot)
         return write_table(matchups.selectExpr("run_id", "bout_pos", *BOUT_URLS, *MATCHUP), join(folder, "matchups"))
 
@@ -76,6 +76,14 @@ def resume_from_saved_records(files: DataFrame, folder: str) -> DataFrame:
     return matchups
 
 
+def realign_saved_runs(files: DataFrame) -> DataFrame:
+    """Salvage the runs that `resume_from_saved_records` sets aside as misaligned, pairing by name."""
+    runs = materialize(saved_runs.pairing_faults(files).where("fault = 'misaligned'"))
+    misaligned = files.join(runs, "run_id", "left_semi")
+    bouts = materialize(saved_runs.saved_bouts(misaligned))
+    return saved_runs.pair_by_name(bouts, saved_runs.saved_profiles(misaligned))
+
+
 def key_saved_bouts(files: DataFrame, folder: str) -> DataFrame:
     """Merge the bouts of all aligned runs into the keyed table `bouts`, and write `runs_left_out`."""
     runs = materialize(saved_runs.audit_runs(files))

@@ -1,13 +1,14 @@
 """Cross-validation and the choice of settings. Their fits are independent and run side by side."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import partial, reduce
-from itertools import product
+from itertools import chain, product
+from operator import itemgetter
 from posixpath import join
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cornerwise.ml.boosting import Boosting, staged_metrics, training_examples, with_scores
@@ -33,6 +34,17 @@ TRIALS = {
 }
 
 
+class _Trial(NamedTuple):
+    """A setting and its result. Lower sorts as better: by loss, and on a tie by the simpler model."""
+
+    log_loss: float
+    trees: int
+    max_depth: int
+    learning_rate: float
+    accuracy: float
+    validation_rows: int
+
+
 def cross_validate(training: DataFrame, folder: str, folds: int = 5, boosting: Boosting = Boosting()) -> DataFrame:
     """Score every labelled row with a classifier that was fitted without its `fold`.
 
@@ -48,15 +60,18 @@ def cross_validate(training: DataFrame, folder: str, folds: int = 5, boosting: B
 
     parts = in_parallel(training.sparkSession, [partial(left_out, fold) for fold in range(folds)])
     scores = write_table(reduce(DataFrame.union, parts), join(folder, "scores"))
-    per_fold = accuracy_and_log_loss(scores, "fold").withColumn("fold", F.col("fold").cast("string"))
-    summaries = [
-        per_fold.select(F.lit(name).alias("fold"), summary("accuracy").alias("accuracy"), summary("log_loss").alias("log_loss"))
-        for name, summary in (("mean", F.avg), ("deviation", F.stddev_samp))
-    ]
-    write_csv(per_fold.unionByName(reduce(DataFrame.union, summaries), allowMissingColumns=True), join(folder, "fold_metrics"))
+    write_csv(_fold_metrics(scores), join(folder, "fold_metrics"))
     return scores
 
 
+def _fold_metrics(scores: DataFrame) -> DataFrame:
+    report = folds = accuracy_and_log_loss(scores.withColumn("fold", F.col("fold").cast("string")), "fold")
+    for name, summary in (("mean", "avg"), ("deviation", "stddev_samp")):
+        measures = (f"{summary}({measure}) AS {measure}" for measure in ("accuracy", "log_loss"))
+        report = report.unionByName(folds.selectExpr(f"'{name}' AS fold", *measures), allowMissingColumns=True)
+    return report
+
+
 def tune(
     training: DataFrame,
     folder: str,
@@ -75,17 +90,17 @@ def tune(
     inner = stratified_split(holdout.assembled("train"), holdout.keys)
     examples = training_examples(inner.where("side = 'train'"), holdout.keys)
 
-    def judge(longest: Boosting) -> dict[Boosting, Row]:
-        stages = staged_metrics(longest.fit(examples), inner.where("side = 'test'"))
-        return {replace(longest, trees=row.trees): row for row in stages.where(F.col("trees").isin(*tree_counts)).collect()}
+    def validate(depth: int, rate: float) -> list[_Trial]:
+        longest = Boosting(max(tree_counts), depth, rate).fit(examples)
+        stages = staged_metrics(longest, inner.where("side = 'test'")).where(F.col("trees").isin(*tree_counts))
+        return [_Trial(row.log_loss, row.trees, depth, rate, row.accuracy, row.scores) for row in stages.collect()]
+
+    fits = [partial(validate, depth, rate) for depth, rate in product(depths, learning_rates)]
+    trials = list(chain(*in_parallel(spark, fits)))
+    best = min(trials)
+    refitted = holdout.fit(Boosting(best.trees, best.max_depth, best.learning_rate))
+    evaluate_and_save(PipelineModel([holdout.assembler, refitted]), holdout.rows, folder, "tuned")
 
-    settings = [Boosting(max(tree_counts), depth, rate) for depth, rate in product(depths, learning_rates)]
-    trials = reduce(dict.__or__, in_parallel(spark, [partial(judge, setting) for setting in settings]))
-    best = min(trials, key=lambda tried: (trials[tried].log_loss, tried.trees, tried.max_depth, tried.learning_rate))
-    evaluate_and_save(PipelineModel([holdout.assembler, holdout.fit(best)]), holdout.rows, folder, "tuned")
     fit_rows = examples.count()
-    lines = [
-        (tried.max_depth, tried.learning_rate, tried.trees, fit_rows, row.scores, row.log_loss, row.accuracy, tried == best)
-        for tried, row in trials.items()
-    ]
-    return write_table(small_table(spark, lines, TRIALS), join(folder, "trials"))
+    lines = [trial._asdict() | {"fit_rows": fit_rows, "is_best": trial is best} for trial in trials]
+    return write_table(small_table(spark, map(itemgetter(*TRIALS), lines), TRIALS), join(folder, "trials"))

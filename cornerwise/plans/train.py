@@ -1,4 +1,4 @@
-"""The training jobs: fit boosted trees on part of a table and judge them on the rest."""
+"""The training jobs: fit boosted trees on part of a table and evaluate them on the rest."""
 
 from functools import partial
 from posixpath import join
@@ -60,7 +60,7 @@ def read_training_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def train_and_evaluate(training: DataFrame, folder: str, boosting: Boosting = Boosting()) -> DataFrame:
-    """Fit the classifier on a stratified 80% of the training table and judge it on the other 20%.
+    """Fit the classifier on a stratified 80% of the training table and evaluate it on the other 20%.
 
     Writes and returns what `evaluate_and_save` does. The saved model scores prepared rows.
     """

@@ -8,7 +8,8 @@ from cornerwise.schemas import CORNER_PROFILE, CORNERS, DIFFERENCES, HEADER, TOT
 
 EARLIER = f"scraped_at < TIMESTAMP '{CUTOFF}'"
 USABLE = "coalesce(status = 200 AND html IS NOT NULL, false)"
-KIND = "CASE " + " ".join(f"WHEN url LIKE '%{mark}%' THEN '{kind}'" for kind, mark in URL_MARKS.items()) + " ELSE 'other' END"
+_MARKED = " ".join(f"WHEN url LIKE '%{mark}%' THEN '{kind}'" for kind, mark in URL_MARKS.items())
+KIND = f"CASE {_MARKED} ELSE 'other' END"
 
 
 def newest(table: str, key: str, where: str = "true") -> str:

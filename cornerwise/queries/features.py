@@ -6,6 +6,7 @@ from posixpath import join
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from cornerwise.functions.times import is_before
 from cornerwise.ml.models import fit_assembler, fit_preparation, load_model, save_model
 from cornerwise.ml.stages import MATCHUP_FEATURES
 from cornerwise.operators import column_stats, labels, splits
@@ -68,7 +69,8 @@ def fit_scaling_statistics(spark: SparkSession, data_dir: str, output: str | Non
 
 def category_vocabularies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The sorted levels behind the indicators of stances, weight class and gender. Writes `levels`."""
-    return write_table(column_stats.vocabularies(_matchups(spark, data_dir)), join(output_folder(spark, output), "levels"))
+    levels = column_stats.vocabularies(_matchups(spark, data_dir))
+    return write_table(levels, join(output_folder(spark, output), "levels"))
 
 
 def label_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +84,12 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_stats.approximate_quartiles(_matchups(spark, data_dir), NUMERIC_FEATURES)
 
 
+def feature_drift(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+    """How far each numeric feature's distribution has moved since the cutoff, which tells when to refit."""
+    is_earlier = is_before("scraped_at", cutoff)
+    return column_stats.distribution_drift(_matchups(spark, data_dir), NUMERIC_FEATURES, is_earlier)
+
+
 def assemble_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The classifier's input for each training row. Writes `feature_names` in the same order."""
     training = input_table(spark, data_dir, "training_rows")
@@ -97,3 +105,9 @@ def stratified_split(
     """The side of each training row in a random split with exact sizes per label."""
     rows = input_table(spark, data_dir, "training_rows").select("row_id", LABEL)
     return splits.stratified_split(rows, ["row_id"], test_share, seed)
+
+
+def split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many test rows of the usual split are repeats of training rows."""
+    training = input_table(spark, data_dir, "training_rows")
+    return splits.split_leakage(splits.stratified_split(training, ["row_id"]), list(labels.feature_columns(training)))

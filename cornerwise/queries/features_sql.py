@@ -29,7 +29,8 @@ def _prepared(fitted_on: str, returned: str, label: str) -> str:
     flags = ", ".join(f"[level = coalesce({name}, 'Unknown') FOR level IN {name}s] AS {name}_flags" for name in STANCES)
     return f"""
     WITH scaled AS (
-        SELECT row_id, list((coalesce(value, median) - mean) / if(deviation = 0, 1, deviation) ORDER BY place) AS numbers
+        SELECT row_id,
+               list((coalesce(value, median) - mean) / if(deviation = 0, 1, deviation) ORDER BY place) AS numbers
         FROM {_cells(NUMERIC_FEATURES)} JOIN ({_statistics(fitted_on)}) USING (column_name) GROUP BY row_id
     )
     SELECT row_id, weight_class, gender, numbers AS numeric_features, {label} {flags}
@@ -48,8 +49,9 @@ FROM matchups WHERE winner IN ('Red', 'Blue')
 """
 
 MISSING_VALUE_REPORT = f"""
-SELECT column_name, 'numeric' AS kind, column_name IN {list(FEATURES)} AS is_feature, count(*) - count(value) AS missing,
-       count(DISTINCT value) AS distinct_values, min(value) AS minimum, max(value) AS maximum
+SELECT column_name, 'numeric' AS kind, column_name IN {list(FEATURES)} AS is_feature,
+       count(*) - count(value) AS missing, count(DISTINCT value) AS distinct_values,
+       min(value) AS minimum, max(value) AS maximum
 FROM {_cells(numeric(MATCHUP))} GROUP BY column_name
 UNION ALL
 SELECT column_name, 'text', column_name IN {list(FEATURES)}, count(*) - count(value), count(DISTINCT value), NULL, NULL
@@ -76,6 +78,20 @@ SELECT column_name, column_name = 'finish_round' OR contains(column_name, 'fight
 FROM {_cells(NUMERIC_FEATURES)} WHERE winner_encoded IS NOT NULL GROUP BY column_name
 """
 
+FEATURE_DRIFT = f"""
+WITH shares AS (
+    SELECT column_name,
+           count(*) FILTER ({EARLIER}) OVER feature AS earlier_values,
+           count(*) FILTER (NOT {EARLIER}) OVER feature AS new_values,
+           count(*) FILTER ({EARLIER}) OVER (feature ORDER BY value) / earlier_values AS earlier_share,
+           count(*) FILTER (NOT {EARLIER}) OVER (feature ORDER BY value) / new_values AS new_share
+    FROM {_cells(NUMERIC_FEATURES)} WHERE value IS NOT NULL WINDOW feature AS (PARTITION BY column_name)
+)
+SELECT column_name, earlier_values, new_values, max(abs(earlier_share - new_share)) AS distance,
+       2 * exp(-2 * distance ** 2 * earlier_values * new_values / (earlier_values + new_values)) < 0.001 AS drifted
+FROM shares GROUP BY 1, 2, 3
+"""
+
 _STANCE_FLAGS = [
     f"{corner}_stance_{level}"
     for corner in CORNERS
@@ -114,3 +130,16 @@ SELECT row_id, winner_encoded,
           'train', 'test') AS side
 FROM training_rows JOIN quotas USING (winner_encoded)
 """
+
+SPLIT_LEAKAGE = f"""
+WITH split AS (SELECT * EXCLUDE (row_id) FROM training_rows JOIN ({STRATIFIED_SPLIT}) USING (row_id, winner_encoded)),
+marked AS (
+    SELECT winner_encoded, side, bool_or(side = 'train') OVER (
+        PARTITION BY winner_encoded, weight_class, gender, {", ".join(NUMERIC_FEATURES + _STANCE_FLAGS)}
+    ) AS learned
+    FROM split
+)
+SELECT winner_encoded, count(*) AS test_rows, count(*) FILTER (learned) AS leaked_rows,
+       leaked_rows / test_rows AS leaked_share
+FROM marked WHERE side = 'test' GROUP BY winner_encoded
+"""

@@ -1,4 +1,4 @@
-"""Queries that fit winner models, judge them and put them to use."""
+"""Queries that fit winner models, evaluate them and put them to use."""
 
 from datetime import date, datetime
 from posixpath import join
@@ -108,7 +108,7 @@ def cross_validate_classifier(
 
 
 def tune_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Twelve settings judged on validation rows. Saves the best one's refitted model and test metrics."""
+    """Twelve settings tried on validation rows. Saves the best one's refitted model and test metrics."""
     return selection.tune(_training(spark, data_dir), output_folder(spark, output))
 
 

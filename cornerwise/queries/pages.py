@@ -42,26 +42,28 @@ def event_links(spark: SparkSession, data_dir: str, output: str | None = None) -
 
 
 def fight_links(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The bouts flagged on the event pages. Writes `fight_urls` and the `skipped` event URLs."""
+    """The bouts flagged on the event pages. Writes `fight_urls`, and `skipped` with the events without a page."""
     fetches, folder = _fetches(spark, data_dir), output_folder(spark, output)
-    parsed = materialize(pages.parsed_pages(fetches, "event"))
+    parsed = materialize(pages.parsed_pages(fetches, "index", "event"))
     found = links.fight_links(parsed)
+    skipped = rejects.skipped_urls(links.event_links(parsed), fetches, parsed, "event")
     writes = [
         lambda: write_url_list(found, ["event_url", "pos"], join(folder, "fight_urls")),
-        lambda: write_table(rejects.failed_urls(fetches, parsed, "event"), join(folder, "skipped")),
+        lambda: write_table(skipped, join(folder, "skipped")),
     ]
     in_parallel(spark, writes)
     return found
 
 
 def fighter_links(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The fighters linked from the bout pages. Writes `fighter_urls` and the `skipped` bout URLs."""
+    """The fighters linked from the bout pages. Writes `fighter_urls`, and `skipped` with the bouts without a page."""
     fetches, folder = _fetches(spark, data_dir), output_folder(spark, output)
-    parsed = materialize(pages.parsed_pages(fetches, layouts=pages.PERSON_LINKS_ONLY))
+    parsed = materialize(pages.parsed_pages(fetches, "event", "bout", layouts=pages.LAYOUTS | pages.PERSON_LINKS_ONLY))
     found = links.fighter_links(parsed)
+    skipped = rejects.skipped_urls(links.fight_links(parsed), fetches, parsed, "bout")
     writes = [
         lambda: write_url_list(found, ["fight_url", "pos"], join(folder, "fighter_urls")),
-        lambda: write_table(rejects.failed_urls(fetches, parsed, "bout"), join(folder, "skipped")),
+        lambda: write_table(skipped, join(folder, "skipped")),
     ]
     in_parallel(spark, writes)
     return found

@@ -1,4 +1,7 @@
-"""Queries over `stage_files`, the files of earlier runs, and round trips through our own files."""
+"""Queries over the files of earlier runs, and round trips through our own files.
+
+The runs come from the table `stage_files`, or from numbered folders of files in `data_dir`.
+"""
 
 from datetime import date
 from posixpath import join
@@ -17,17 +20,13 @@ from cornerwise.sources import saved_csv, url_lists
 from cornerwise.sources.csv_tables import write_csv
 from cornerwise.sources.folders import materialize
 from cornerwise.sources.json_records import read_json, write_json
-from cornerwise.sources.run_files import BOUT_FILE, PROFILE_FILE
+from cornerwise.sources.run_files import BOUT_FILE, PROFILE_FILE, run_files
 from cornerwise.sources.tables import input_table, write_table
 
 
-def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return input_table(spark, data_dir, "stage_files")
-
-
 def read_url_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of every saved URL list, with its place."""
-    return url_lists.saved_url_lines(_files(spark, data_dir))
+    return url_lists.saved_url_lines(run_files(spark, data_dir))
 
 
 def saved_url_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,26 +36,26 @@ def saved_url_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_saved_profiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The saved profiles, typed and with their corners. Writes invalid files to `quarantine`."""
-    files = _files(spark, data_dir)
+    files = run_files(spark, data_dir)
     write_table(saved_runs.invalid_files(files, PROFILE_FILE), join(output_folder(spark, output), "quarantine"))
     return saved_runs.saved_profiles(files)
 
 
 def migrate_saved_bouts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The saved bouts under the current column names. Writes invalid files to `quarantine`."""
-    files = _files(spark, data_dir)
+    files = run_files(spark, data_dir)
     write_table(saved_runs.invalid_files(files, BOUT_FILE), join(output_folder(spark, output), "quarantine"))
     return saved_runs.saved_bouts(files)
 
 
 def audit_saved_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run: which stages are readable, whether their lengths agree, and where to go on."""
-    return saved_runs.audit_runs(_files(spark, data_dir))
+    return saved_runs.audit_runs(run_files(spark, data_dir))
 
 
 def key_saved_bouts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The bouts of all aligned runs, given their URLs by place and merged into one keyed table."""
-    return recover.key_saved_bouts(_files(spark, data_dir), output_folder(spark, output))
+    return recover.key_saved_bouts(run_files(spark, data_dir), output_folder(spark, output))
 
 
 def build_from_saved_lists(
@@ -64,19 +63,24 @@ def build_from_saved_lists(
 ) -> DataFrame:
     """Matchups for the runs that saved only URL lists, built from the pages in `page_fetches`."""
     fetches = input_table(spark, data_dir, "page_fetches")
-    matchups = recover.build_from_saved_lists(_files(spark, data_dir), fetches, output_folder(spark, output), as_of)
+    matchups = recover.build_from_saved_lists(run_files(spark, data_dir), fetches, output_folder(spark, output), as_of)
     return packed(matchups, "run_id", "bout_pos", *BOUT_URLS)
 
 
 def resume_from_saved_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Matchups for the runs that saved their bouts with exactly two profiles each."""
-    matchups = recover.resume_from_saved_records(_files(spark, data_dir), output_folder(spark, output))
+    matchups = recover.resume_from_saved_records(run_files(spark, data_dir), output_folder(spark, output))
     return packed(matchups, "run_id", "bout_pos", trailing=OLD_ATTEMPTS | OLD_DIFFERENCE)
 
 
+def realign_saved_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matchups for the runs in which a skipped record broke the pairing by place, paired by name instead."""
+    return packed(recover.realign_saved_runs(run_files(spark, data_dir)), "run_id", "bout_pos")
+
+
 def read_matchup_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The typed rows of the saved matchup CSV files. Writes rejected records to `quarantine`."""
-    rows = materialize(saved_csv.saved_matchups(_files(spark, data_dir)))
+    rows = materialize(saved_csv.saved_matchups(run_files(spark, data_dir)))
     rejected = rows.where("fault IS NOT NULL").select("run_id", "pos", "fault", "record")
     write_table(rejected, join(output_folder(spark, output), "quarantine"))
     return packed(rows.where("fault IS NULL"), "run_id", "pos")
@@ -84,7 +88,7 @@ def read_matchup_csv(spark: SparkSession, data_dir: str, output: str | None = No
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each column of each saved CSV file would get without a declared schema."""
-    return saved_csv.inferred_types(_files(spark, data_dir))
+    return saved_csv.inferred_types(run_files(spark, data_dir))
 
 
 def write_url_list(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -30,6 +30,11 @@ def probability_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.probability_metrics(_scores(spark, data_dir, "red_probability"))
 
 
+def best_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each model, the cut-off on red's chance that gives the best accuracy."""
+    return metrics.best_thresholds(_scores(spark, data_dir, "red_probability"))
+
+
 def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's chances in ten bands, against how often red really won."""
     return metrics.calibration_table(_scores(spark, data_dir, "red_probability"))

@@ -56,6 +56,16 @@ SELECT model_name, count(*) AS scores,
 FROM ranked GROUP BY model_name
 """
 
+BEST_THRESHOLDS = f"""
+SELECT model_name, count(*) AS scores, threshold,
+       avg(((red_probability > threshold) = (winner_encoded = 1))::INT) AS accuracy,
+       avg(((red_probability > 0.5) = (winner_encoded = 1))::INT) AS accuracy_at_half
+FROM {_WITH_CHANCE}
+JOIN (SELECT DISTINCT model_name, red_probability AS threshold FROM {_WITH_CHANCE}) USING (model_name)
+GROUP BY model_name, threshold
+QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY accuracy DESC, threshold) = 1
+"""
+
 CALIBRATION_TABLE = f"""
 SELECT model_name, least(floor(red_probability * 10), 9)::INT AS band, count(*) AS scores,
        avg(red_probability) AS mean_probability, avg(winner_encoded) AS red_win_rate

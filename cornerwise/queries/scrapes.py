@@ -1,5 +1,6 @@
 """Queries over `bout_scrapes` and `profile_scrapes`: current tables, histories, outcomes and careers."""
 
+from collections.abc import Iterable
 from datetime import datetime
 from posixpath import join
 
@@ -33,7 +34,7 @@ def _hot_fighters(bout_scrapes: DataFrame) -> HotKeys:
 
 
 def _with_profiles(
-    spark: SparkSession, data_dir: str, of_bouts: tuple[str, ...] = (*BOUT,), of_profiles: tuple[str, ...] = (*PROFILE,)
+    spark: SparkSession, data_dir: str, of_bouts: Iterable[str] = BOUT, of_profiles: Iterable[str] = PROFILE
 ) -> DataFrame:
     """Current bouts beside current profiles, reading and shuffling only the named columns of each."""
     scrapes = _bouts(spark, data_dir)
@@ -49,7 +50,8 @@ def attach_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corner_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 26 red-minus-blue differences of each current bout."""
-    return matchups.with_differences(_with_profiles(spark, data_dir, (*BOTH_TOTALS,))).selectExpr("fight_url", *DIFFERENCES)
+    bouts = _with_profiles(spark, data_dir, BOTH_TOTALS)
+    return matchups.with_differences(bouts).selectExpr("fight_url", *DIFFERENCES)
 
 
 def attach_profiles_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,6 +114,12 @@ def validate_bouts(spark: SparkSession, data_dir: str, output: str | None = None
     return findings
 
 
+def stale_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fighters who have fought since their profile was last scraped, and so need fetching again."""
+    bouts = latest_bout_values(_bouts(spark, data_dir), "red_url", "blue_url", "winner", first_seen=F.min("scraped_at"))
+    return validation.stale_profiles(bouts, _profiles(spark, data_dir))
+
+
 def career_rates_from_bouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fighter's eight career rates, recomputed from the totals of their bouts."""
     columns = ("red_url", "blue_url", "winner", "finish_round", "fight_duration_seconds", *careers.COUNTED_TOTALS)

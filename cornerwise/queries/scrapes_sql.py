@@ -151,9 +151,12 @@ _BREACHES = {
     "round_over_limit": "finish_round > total_rounds",
 }
 
-BROKEN_RULES = f"WITH bouts AS (SELECT fight_url, red_url, blue_url, {cleaned(BOUT)} FROM {_LATEST})\n" + "UNION ALL ".join(
-    f"SELECT fight_url, '{rule}' AS rule FROM bouts WHERE {breach}\n" for rule, breach in _BREACHES.items()
-)
+_FINDINGS = [f"SELECT fight_url, '{rule}' AS rule FROM bouts WHERE {breach}" for rule, breach in _BREACHES.items()]
+
+BROKEN_RULES = f"""
+WITH bouts AS (SELECT fight_url, red_url, blue_url, {cleaned(BOUT)} FROM {_LATEST})
+{" UNION ALL ".join(_FINDINGS)}
+"""
 
 _APPEARANCES = " UNION ALL ".join(
     f"""SELECT *, '{own}' AS corner, {own}_url AS fighter_url, {other}_url AS opponent_url,
@@ -167,6 +170,15 @@ _APPEARANCES = " UNION ALL ".join(
     for own, other in (CORNERS, CORNERS[::-1])
 )
 
+STALE_PROFILES = f"""
+FROM (
+    SELECT fighter_url, max(first_seen) AS last_bout_at,
+           (SELECT max(scraped_at) FROM profile_scrapes WHERE fighter_url = sides.fighter_url) AS last_scraped_at
+    FROM ({_APPEARANCES}) sides JOIN {_FIRST_SEEN} USING (fight_url) GROUP BY fighter_url
+)
+WHERE last_scraped_at IS NULL OR last_scraped_at < last_bout_at
+"""
+
 CAREER_RATES = f"""
 SELECT fighter_url, count(*) AS appearances, sum((finish_round - 1) * 5 + fight_duration_seconds / 60) AS minutes,
        sum(landed) / nullif(minutes, 0) AS significant_strikes_landed_per_minute,

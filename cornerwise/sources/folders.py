@@ -33,9 +33,12 @@ class Folder:
     def child(self, name: str) -> "Folder":
         return Folder(self.spark, posixpath.join(self.path, name))
 
+    def exists(self) -> bool:
+        return self._files.exists(self._handle)
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries."""
-        if not self._files.exists(self._handle):
+        if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._handle))
 

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,20 @@ from cornerwise.operators.latest import latest
 from cornerwise.schemas import Columns, ddl
 from cornerwise.sources.folders import Folder
 
-_PART = re.compile(r"(?P<batch>\d{10})-(?P<kind>changes|whole)")
+_PART_NAME = re.compile(r"batches-(\d+)-(\d+)-folds-(\d+)")
+
+
+class _Part(NamedTuple):
+    """The reduced rows of a range of batches, and how often they have been folded together."""
+
+    first: int
+    last: int
+    folds: int
+    path: str = ""
+
+    @property
+    def name(self) -> str:
+        return f"batches-{self.first:08d}-{self.last:08d}-folds-{self.folds}"
 
 
 class MergedTable:
@@ -18,8 +32,9 @@ class MergedTable:
 
     `reduce` turns any rows of the table's columns into one row per key, whatever their order and
     grouping. A merge stores the reduced delivery as a part of its own, and reading reduces the parts
-    together. Beyond `max_parts` they are folded into one. A part counts only once it is complete, so
-    a stopped merge changes nothing. There must be only one writer at a time.
+    together. Every `parts_per_fold` parts of like age are folded into one, so a row is rewritten only
+    a few times however many merges follow. A part counts only once it is complete, so a stopped merge
+    changes nothing. There must be only one writer at a time.
     """
 
     def __init__(
@@ -29,14 +44,14 @@ class MergedTable:
         columns: Columns,
         keys: Sequence[str],
         reduce: Callable[[DataFrame], DataFrame],
-        max_parts: int = 32,
+        parts_per_fold: int = 16,
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._columns = columns
         self._keys = list(keys)
         self._reduce = reduce
-        self._max_parts = max_parts
+        self._parts_per_fold = parts_per_fold
 
     def merge(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Merge a delivery and return it as stored.
@@ -44,50 +59,52 @@ class MergedTable:
         A stream passes its batch id, so that a replay replaces the first attempt.
         """
         if batch is None:
-            batch = max((int(part["batch"]) for part in self._parts()), default=-1) + 1
-        paths = [self._write(self._delivered(rows, batch), f"{batch:010d}-changes"), *self._live_paths(before=batch)]
-        if len(paths) > self._max_parts:
-            self._write(self._reduce(self._scan(paths)), f"{batch:010d}-whole")
-        return self._scan(paths[:1])
+            batch = max((part.last for part in self._all_parts()), default=-1) + 1
+        delivered = newest = self._write(self._delivered(rows, batch), _Part(batch, batch, 0))
+        older, others = self._live_parts(before=batch), self._parts_per_fold - 1
+        while len(older) >= others and older[others - 1].folds <= newest.folds:
+            alike, older = [newest, *older[:others]], older[others:]
+            newest = self._write(self._reduce(self._scan(alike)), _Part(alike[-1].first, batch, newest.folds + 1))
+        return self._scan([delivered])
 
     def read(self, only: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """The table, or its rows with the keys in `only`; with `before`, as that batch found it."""
-        paths = self._live_paths(before)
-        rows = self._scan(paths)
-        if only is not None and paths:
+        parts = self._live_parts(before)
+        rows = self._scan(parts)
+        if only is not None and parts:
             rows = rows.join(only.select(*self._keys).distinct(), self._keys, "left_semi")
-        return (self._reduce(rows) if len(paths) > 1 else rows).selectExpr(*self._columns)
+        return (self._reduce(rows) if len(parts) > 1 else rows).selectExpr(*self._columns)
 
     def unreduced(self) -> DataFrame:
         """All current rows among some superseded ones, for searches that can spare the shuffle."""
-        return self._scan(self._live_paths())
+        return self._scan(self._live_parts())
 
     def is_new(self) -> bool:
         """Whether no merge has been completed yet."""
-        return not self._live_paths()
+        return not self._live_parts()
 
     def _delivered(self, rows: DataFrame, batch: int) -> DataFrame:
         """What to store of a delivery: one row per key."""
         return self._reduce(rows.selectExpr(*self._columns))
 
-    def _parts(self) -> list[re.Match]:
-        return [part for part in map(_PART.fullmatch, self._folder.names()) if part]
+    def _all_parts(self) -> list[_Part]:
+        matches = filter(None, map(_PART_NAME.fullmatch, self._folder.names()))
+        return [_Part(*map(int, match.groups())) for match in matches]
 
-    def _live_paths(self, before: int | None = None) -> list[str]:
-        """The complete parts, from the newest back to the last one that holds the whole table."""
-        paths = []
-        for part in reversed(self._parts()):
-            if (before is None or int(part["batch"]) < before) and (path := self._folder.child(part.string).current()):
-                paths.append(path)
-                if part["kind"] == "whole":
-                    break
-        return paths
+    def _live_parts(self, before: int | None = None) -> list[_Part]:
+        """The fewest complete parts that hold every batch before the given one, newest first."""
+        live = []
+        for part in sorted(self._all_parts(), key=lambda part: (part.last, part.folds), reverse=True):
+            if (before is None or part.last < before) and (path := self._folder.child(part.name).current()):
+                live.append(part._replace(path=path))
+                before = part.first
+        return live
 
-    def _write(self, rows: DataFrame, part: str) -> str:
-        return self._folder.child(part).publish(rows.write.parquet)
+    def _write(self, rows: DataFrame, part: _Part) -> _Part:
+        return part._replace(path=self._folder.child(part.name).publish(rows.write.parquet))
 
-    def _scan(self, paths: list[str]) -> DataFrame:
-        return self._spark.read.schema(ddl(self._columns)).parquet(*paths)
+    def _scan(self, parts: list[_Part]) -> DataFrame:
+        return self._spark.read.schema(ddl(self._columns)).parquet(*(part.path for part in parts))
 
 
 class RevisedTable(MergedTable):

@@ -1,9 +1,13 @@
 """The files that earlier build runs left behind, as a table with one row per file."""
 
 import posixpath
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cornerwise.sources.folders import Folder
+from cornerwise.sources.tables import input_table
+
 # The names under which a run saves its stages.
 EVENT_LIST = "event_urls.txt"
 BOUT_LIST = "fight_urls.txt"
@@ -12,30 +16,26 @@ PROFILE_FILE = "fighters_stats.json"
 BOUT_FILE = "fight_data.json"
 MATCHUP_FILE = "matchups.csv"
 
+_RUN_AND_NAME = (
+    "try_cast(element_at(split(path, '/'), -2) AS bigint) AS run_id",
+    "substring_index(path, '/', -1) AS file_name",
+)
+
+
+def run_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table `stage_files` of a folder or, if it has none, its numbered run folders."""
+    if Folder(spark, data_dir).child("stage_files.parquet").exists():
+        return input_table(spark, data_dir, "stage_files")
+    return read_run_folders(spark, data_dir)
+
 
 def read_run_folders(spark: SparkSession, root: str) -> DataFrame:
-    """`run_id, file_name, saved_at, content` of the UTF-8 files ``<root>/<run id>/<file name>``.
-
-    The result has the shape of the `stage_files` table, so every reader of saved runs takes either.
-    """
-    scan = spark.read.format("binaryFile").load(posixpath.join(root, "[0-9]*", "*.{txt,json,csv}"))
-    files = scan.selectExpr("path", "modificationTime", "string(content) AS content")
-    # A scan skips files of no bytes, yet an empty list is not the same as an absent one.
-    listed = spark.createDataFrame([(path,) for path in scan.inputFiles()], "path string")
-
-    def named(rows: DataFrame) -> DataFrame:
-        run_id = "try_cast(element_at(split(path, '/'), -2) AS bigint) AS run_id"
-        return rows.selectExpr(run_id, "substring_index(path, '/', -1) AS file_name", "*").drop("path")
-
-    decoded = listed.selectExpr("url_decode(replace(path, '+', '%2B')) AS path")
-    return (
-        named(decoded)
-        .where("run_id IS NOT NULL")
-        .join(named(files), ["run_id", "file_name"], "left")
-        .selectExpr(
-            "run_id",
-            "file_name",
-            "convert_timezone('UTC', modificationTime) AS saved_at",
-            "coalesce(content, '') AS content",
-        )
+    """`run_id, file_name, saved_at, content` of the UTF-8 files ``<root>/<run id>/<file name>``."""
+    scan = spark.read.format("binaryFile").load(posixpath.join(root, "[0-9]*"), pathGlobFilter="*.{txt,json,csv}")
+    files = scan.selectExpr(
+        *_RUN_AND_NAME, "convert_timezone('UTC', modificationTime) AS saved_at", "string(content) AS content"
     )
+    # A scan skips files of no bytes, yet an empty list is not an absent one. The listing has their names.
+    listed = spark.createDataFrame([(unquote(path),) for path in scan.inputFiles()], "path string")
+    empty = listed.selectExpr(*_RUN_AND_NAME, "'' AS content").join(files, ["run_id", "file_name"], "left_anti")
+    return files.unionByName(empty, allowMissingColumns=True).where("run_id IS NOT NULL")

@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from cornerwise import schemas
 from cornerwise.sources.folders import Folder, readable_path
 
-STREAM_SCHEMAS = {
+# The tables whose columns are fixed. Feature tables may have more or fewer columns than usual.
+FIXED_SCHEMAS = {
     "page_fetches": schemas.PAGE_FETCHES,
+    "stage_files": schemas.STAGE_FILES,
     "bout_scrapes": schemas.BOUT_SCRAPES,
     "profile_scrapes": schemas.PROFILE_SCRAPES,
-    "matchups": schemas.MATCHUPS,
     "holdout_scores": schemas.HOLDOUT_SCORES,
 }
+STREAM_SCHEMAS = FIXED_SCHEMAS | {"matchups": schemas.MATCHUPS}
 
 # A backlog is worked off in batches of this many files, so that a failure repeats only one of them.
 FILES_PER_BATCH = 10_000
@@ -24,7 +26,8 @@ FILES_PER_BATCH = 10_000
 
 def input_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, a file or a folder of files."""
-    return spark.read.parquet(posixpath.join(data_dir, f"{name}.parquet"))
+    reader = spark.read.schema(schemas.ddl(FIXED_SCHEMAS[name])) if name in FIXED_SCHEMAS else spark.read
+    return reader.parquet(posixpath.join(data_dir, f"{name}.parquet"))
 
 
 def input_stream(

@@ -139,7 +139,11 @@ def appearance_fetches(
 def fetch_health(fetches: DataFrame, folder: str, every: str | None = None) -> Maintained:
     """Count each day's fetches per kind of page: usable, throttled, unanswered and otherwise failed."""
     outcomes = fetches.select(
-        "fetch_id", F.to_date("fetched_at").alias("day"), page_kind().alias("kind"), is_usable().alias("is_usable"), "status"
+        "fetch_id",
+        "status",
+        F.to_date("fetched_at").alias("day"),
+        page_kind().alias("kind"),
+        is_usable().alias("is_usable"),
     )
     counts = outcomes.dropDuplicates(["fetch_id"]).groupBy("day", "kind").agg(
         F.expr("count(*) AS fetches"),

@@ -39,11 +39,11 @@ def feature_moments(
 
 def model_accuracy(scores: DataFrame, folder: str, every: str | None = None) -> Maintained:
     """Keep each model's accuracy over periods of four weeks that start every Monday."""
-    verdicts = scores.where(HAS_CLASSES).selectExpr("score_id", "model_name", "scored_at", f"predicted = {LABEL} AS hit")
+    verdicts = scores.where(HAS_CLASSES).select("score_id", "model_name", "scored_at", "predicted", LABEL)
     # Windows count from 1970-01-01, a Thursday.
     period = F.window("scored_at", "28 days", slideDuration="7 days", startTime="4 days")
     periods = verdicts.dropDuplicates(["score_id"]).groupBy("model_name", period).agg(
-        F.expr("count(*) AS scores"), F.expr("count_if(hit) AS correct")
+        F.expr("count(*) AS scores"), F.expr(f"count_if(predicted = {LABEL}) AS correct")
     )
     accuracy = periods.selectExpr(
         "model_name", "date(window.start) AS period_start", "scores", "correct", "correct / scores AS accuracy"

@@ -5,27 +5,18 @@ from pathlib import Path
 
 import pytest
 
-from cornerwise.operators.skew import HOT_ROWS_SETTING
 from cornerwise.session import start_session
-from tests.support.tables import settings, write_skewed_copy
+from tests.support.tables import AS_IF_LARGE, settings, write_skewed_copy
 
 pytest.register_assert_rewrite("tests.support.compare")
 
-# Makes small tables take the paths of large ones: keys turn hot early, no partitions are merged and
-# nothing is broadcast unasked. The odd time zone exposes any time that passes through it.
-AS_IF_LARGE = {
-    HOT_ROWS_SETTING: "25",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.session.timeZone": "America/St_Johns",
-}
-
 
 @pytest.fixture(scope="session")
 def spark():
     local = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }

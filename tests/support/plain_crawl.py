@@ -5,6 +5,7 @@ from collections import defaultdict
 from datetime import date, datetime, timedelta
 from functools import cache, cached_property
 from html.parser import HTMLParser
+from math import sumprod
 from xml.etree.ElementTree import Element, SubElement
 
 from cornerwise.operators.pages import LAYOUTS, URL_MARKS
@@ -101,7 +102,7 @@ def plain_profile(page: dict, as_of: date) -> dict | None:
         "weight_kg": (_numbers(r"(\d+) lbs\..*", values[1]), [0.453592]),
         "reach_cm": (_numbers(r'(\d+)"', values[2]), [2.54]),
     }
-    profile = {name: parts and round(sum(map(float.__mul__, parts, units)), 2) for name, (parts, units) in sizes.items()}
+    profile = {name: parts and round(sumprod(parts, units), 2) for name, (parts, units) in sizes.items()}
     profile |= {name: rate / (100 if name.endswith(("accuracy", "defense")) else 1) for name, rate in zip(RATES, rates)}
     profile |= {"name": page["names"][0] or None, "stance": values[3] or None, "age": None}
     if values[4] != "--":
@@ -115,7 +116,8 @@ def plain_profile(page: dict, as_of: date) -> dict | None:
 
 def plain_header(page: dict) -> dict | None:
     """The header of a bout page's fields, or None if they do not have the usual shape."""
-    details = re.fullmatch(r"Round:(\d+)\|Time:(\d+):(\d+)\|\D*(\d+)?.*\|Referee:(.*)", "|".join(page["details"][:4]), re.DOTALL)
+    shape = r"Round:(\d+)\|Time:(\d+):(\d+)\|\D*(\d+)?.*\|Referee:(.*)"
+    details = re.fullmatch(shape, "|".join(page["details"][:4]), re.DOTALL)
     if not (details and page["event_names"] and page["methods"] and page["names"][1:] and page["statuses"][1:]):
         return None
     title = "".join(page["titles"][:1])
@@ -192,9 +194,8 @@ class PlainCrawl:
     """The pages, links and records of a list of fetches."""
 
     def __init__(self, fetches: list[dict]):
-        self.fetches = sorted(
-            {fetch["fetch_id"]: fetch for fetch in fetches}.values(), key=lambda row: (row["fetched_at"], row["fetch_id"])
-        )
+        distinct = {fetch["fetch_id"]: fetch for fetch in fetches}.values()
+        self.fetches = sorted(distinct, key=lambda row: (row["fetched_at"], row["fetch_id"]))
         self.usable = [fetch for fetch in self.fetches if fetch["status"] == 200 and fetch["html"] is not None]
         self.pages = {url: with_plain_fields(page) for url, page in {row["url"]: row for row in self.usable}.items()}
         self.attempts = defaultdict(list)
@@ -233,7 +234,7 @@ class PlainCrawl:
 
     def matchups(self, links: list[dict]) -> list[dict]:
         bouts = [link | self.bouts[link["fight_url"]] for link in links if link["fight_url"] in self.bouts]
-        return [plain_matchup(bout, *(self.profiles.get(bout[f"{corner}_url"]) for corner in CORNERS)) for bout in bouts]
+        return [plain_matchup(bout, *map(self.profiles.get, [bout["red_url"], bout["blue_url"]])) for bout in bouts]
 
     def appearances(self, due: timedelta) -> list[tuple]:
         """Each fighter link of each bout fetch, with the first fetch of that fighter that followed in time."""

@@ -7,6 +7,7 @@ import pytest
 
 from cornerwise.operators import column_stats, metrics, sketches
 from cornerwise.queries import features, scores, scrapes
+from cornerwise.queries.scores_sql import CLASSIFIED
 from cornerwise.schemas import LABEL, NUMERIC_FEATURES
 from tests.support.compare import assert_rows, database, rows_of
 from tests.support.tables import frame, read_rows
@@ -39,16 +40,18 @@ def test_classification_report(spark):
 
 def test_ties_count_half_and_a_certain_miss_is_finite(spark):
     rows = [("m", 1, 0.5), ("m", 0, 0.5), ("m", 0, 0.0), ("m", 1, float("nan")), ("miss", 1, 0.0)]
-    found = metrics.probability_metrics(frame(spark, {"model_name": "string", LABEL: "int", "red_probability": "double"}, rows))
+    columns = {"model_name": "string", LABEL: "int", "red_probability": "double"}
+    found = metrics.probability_metrics(frame(spark, columns, rows))
     assert_rows(found, [("m", 3, 2 * np.log(2) / 3, 1 / 6, 0.75), ("miss", 1, -np.log(1e-15), 1, None)])
 
 
 def test_intervals_agree_with_resampling_the_rows(spark, data_dir):
     found = rows_of(scores.accuracy_intervals(spark, data_dir))
-    usable = {row["score_id"]: row for row in read_rows(data_dir, "holdout_scores") if {row[LABEL], row["predicted"]} <= {0, 1}}
-    assert len(found) == 2 * len({row["model_name"] for row in usable.values()})
+    per_model = f"SELECT model_name, list([{LABEL}, predicted] ORDER BY score_id) FROM {CLASSIFIED} GROUP BY 1"
+    usable = dict(database(data_dir).sql(per_model).fetchall())
+    assert len(found) == 2 * len(usable)
     for interval in found:
-        pairs = np.array([(row[LABEL], row["predicted"]) for row in usable.values() if row["model_name"] == interval["model_name"]])
+        pairs = np.array(usable[interval["model_name"]])
         truth, guess = np.concatenate([[pairs], np.random.default_rng(0).choice(pairs, (4_000, len(pairs)))]).T
         f1 = 2 * (truth & guess).sum(0) / np.maximum((truth + guess).sum(0), 1)
         exact, *resampled = (truth == guess).mean(0) if interval["metric"] == "accuracy" else f1

@@ -65,8 +65,10 @@ def test_a_constant_has_no_correlation(spark):
 def test_stages_fit_in_a_pipeline_and_survive_saving(spark, tmp_path):
     columns = {"id": "int", "x": "double", "same": "int", "stance": "string", "class": "string"}
     fitted_on = frame(spark, columns, [(0, 1, 7, "a.`b'", "Ж"), (1, 3, 7, "A.`b'", "${x}\\"), (2, None, 7, None, None)])
-    scaler, encoder = stages.MedianScaler(inputCols=["x", "same"]), stages.IndicatorEncoder(inputCols=["stance"], fill="U")
-    assembler = stages.FeatureAssembler(inputCols=["class", "x", "same", "stance_U", "stance_a.`b'_"], matchupFeatures=False)
+    scaler = stages.MedianScaler(inputCols=["x", "same"])
+    encoder = stages.IndicatorEncoder(inputCols=["stance"], fill="U")
+    inputs = ["class", "x", "same", "stance_U", "stance_a.`b'_"]
+    assembler = stages.FeatureAssembler(inputCols=inputs, matchupFeatures=False)
     save_model(spark, Pipeline(stages=[scaler, encoder, assembler]).fit(fitted_on), tmp_path)
 
     model = load_model(spark, tmp_path)

@@ -59,14 +59,16 @@ def test_groups_follow_a_long_chain(spark, as_if_large):
     chain = [f"c{number:03}" for number in range(300)]
     random.Random(1).shuffle(chain)
     spokes = [f"s{number:02}" for number in range(60)]
-    pairs = [*zip(chain, chain[1:]), *(("star", spoke) for spoke in spokes), ("self", "self"), (None, "alone"), (None, None)]
+    pairs = [*zip(chain, chain[1:]), *(("star", spoke) for spoke in spokes)]
+    pairs += [("self", "self"), (None, "alone"), (None, None)]
     expected = [(name, "c000", 300, 299) for name in chain] + [(name, "s00", 61, 60) for name in [*spokes, "star"]]
     found = graphs.opponent_groups(frame(spark, RESULT, [(*pair, "Draw") for pair in pairs]))
     assert_rows(found, [*expected, ("self", "self", 1, 1), ("alone", "alone", 1, 1)])
 
 
 def test_common_opponents_count_fighters_and_not_bouts(spark):
-    bouts = [("a", "b", "Red"), ("b", "a", "Draw"), ("a", "c", "Red"), ("a", "c", "Red"), ("b", "c", "Blue"), ("c", "c", "Red")]
+    bouts = [("a", "b", "Red"), ("b", "a", "Draw"), ("a", "c", "Red"), ("a", "c", "Red")]
+    bouts += [("b", "c", "Blue"), ("c", "c", "Red")]
     expected = [("a", "b", 2, 1, 0, 1, 1, 0), ("a", "c", 2, 2, 0, 1, 1, 1), ("b", "c", 1, 0, 1, 1, 0, 0)]
     assert_rows(graphs.head_to_head(frame(spark, RESULT, bouts)), expected)
 
@@ -75,4 +77,5 @@ def test_depths_have_no_limit_and_survive_cycles(spark):
     chain = [(depth, f"p{depth}", "other", [f"p{depth + 1}", "p1", "home", None]) for depth in range(1, 21)]
     pages = [(0, "home", "index", ["p1", "p1", "nowhere"]), *chain, (99, "island", "bout", ["p5", "island"])]
     table = frame(spark, {"fetch_id": "bigint", "url": "string", "kind": "string", "hrefs": "array<string>"}, pages)
-    assert_rows(graphs.link_depths(table), [(url, kind, None if depth == 99 else depth) for depth, url, kind, _ in pages])
+    expected = [(url, kind, None if url == "island" else depth) for depth, url, kind, _ in pages]
+    assert_rows(graphs.link_depths(table), expected)

@@ -59,11 +59,12 @@ def test_any_nesting_reads_as_a_full_tree_does(html):
 
 
 @pytest.mark.parametrize(
-    "html",
-    ["<a " * 100_000, "<!--" * 100_000, '<a b="' * 100_000, "<p>" * 50_000 + "</b>" * 50_000, "<tr class=row>" * 50_000],
+    "pieces",
+    [["<a "], ["<!--"], ['<a b="'], ["<p>", "</b>"], ["<tr class=row>"]],
     ids=["tags", "comments", "quotes", "stray end tags", "rows"],
 )
-def test_markup_that_never_closes_is_read_in_linear_time(html):
+def test_markup_that_never_closes_is_read_in_linear_time(pieces):
+    html = "".join(piece * 100_000 for piece in pieces)
     started = time.process_time()
     read_fields(html, LAYOUT)
     assert time.process_time() - started < 3

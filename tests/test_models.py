@@ -1,4 +1,4 @@
-"""The training jobs. Most tests fit few trees, since each tree costs several Spark jobs at any size."""
+"""The training jobs. The tests fit few trees, since each tree costs several Spark jobs at any size."""
 
 import math
 from collections import Counter
@@ -27,7 +27,8 @@ LABELS = {"Red": 1, "Blue": 0}
 
 
 def accuracy(scores: list[dict]) -> float:
-    assert all(row["predicted"] == (row["red_probability"] > 0.5) and 0 <= row["red_probability"] <= 1 for row in scores)
+    assert all(0 <= row["red_probability"] <= 1 for row in scores)
+    assert all(row["predicted"] == (row["red_probability"] > 0.5) for row in scores)
     return np.mean([row["predicted"] == row[LABEL] for row in scores])
 
 
@@ -37,8 +38,8 @@ def held_out(scores: list[dict]) -> list[dict]:
     return test
 
 
-def test_the_full_classifier_learns_reports_and_reloads(spark, data_dir, tmp_path):
-    scores = rows_of(models.train_and_evaluate(spark, data_dir, tmp_path))
+def test_the_classifier_learns_reports_and_reloads(spark, data_dir, tmp_path):
+    scores = rows_of(models.train_and_evaluate(spark, data_dir, tmp_path, Boosting(trees=20)))
     test = held_out(scores)
     assert accuracy(test) > 0.8
     assert_rows(features.stratified_split(spark, data_dir), scores)
@@ -51,7 +52,7 @@ def test_the_full_classifier_learns_reports_and_reloads(spark, data_dir, tmp_pat
     assert matrix == Counter((row[LABEL], row["predicted"]) for row in test)
 
     model = load_model(spark, tmp_path / "model")
-    assert model.stages[-1].getNumTrees == 200
+    assert model.stages[-1].getNumTrees == 20
     assert not {"row_id", LABEL, "side"} & set(model.stages[0].feature_names())
     assert_rows(with_scores(model, input_table(spark, data_dir, "training_rows").drop(LABEL), "row_id"), scores)
 
@@ -80,7 +81,8 @@ def test_a_saved_model_scores_any_row_alone_in_batch_and_stream(spark, skewed_di
 def test_pages_to_model_goes_on_after_a_stop(spark, small_dir, tmp_path):
     scores = models.pages_to_model(spark, small_dir, tmp_path, ONE_TREE)
     crawl = plain_crawl(small_dir)
-    decided = [row | {LABEL: LABELS[row["winner"]]} for row in crawl.matchups(crawl.bout_links) if row["winner"] in LABELS]
+    matchups = crawl.matchups(crawl.bout_links)
+    decided = [row | {LABEL: LABELS[row["winner"]]} for row in matchups if row["winner"] in LABELS]
     assert_rows(scores.drop("side", "predicted", "red_probability"), decided)
 
     unprepared = read_table(spark, tmp_path / "build/matchups").where("winner <> 'Draw'").drop("winner")
@@ -140,12 +142,14 @@ def test_staged_metrics_and_importances_describe_the_fitted_trees(spark, data_di
 
 
 def test_cross_validation_scores_each_row_once(spark, data_dir, tmp_path):
-    scores = rows_of(models.cross_validate_classifier(spark, data_dir, tmp_path, FEW_TREES))
-    assert sorted(row["row_id"] for row in scores) == sorted(row["row_id"] for row in read_rows(data_dir, "training_rows"))
+    found = models.cross_validate_classifier(spark, data_dir, tmp_path, FEW_TREES)
+    assert_rows(found.select("row_id", LABEL), read_rows(data_dir, "training_rows"))
+    scores = rows_of(found)
     assert accuracy(scores) > 0.7
     folds = [accuracy([row for row in scores if row["fold"] == fold]) for fold in range(5)]
     expected = dict(zip("01234", folds)) | {"mean": np.mean(folds), "deviation": np.std(folds, ddof=1)}
-    assert {line["fold"]: float(line["accuracy"]) for line in csv_records(tmp_path / "fold_metrics")} == pytest.approx(expected)
+    written = {line["fold"]: float(line["accuracy"]) for line in csv_records(tmp_path / "fold_metrics")}
+    assert written == pytest.approx(expected)
 
 
 def test_cross_validation_cannot_learn_random_labels(spark, data_dir, tmp_path):
@@ -153,7 +157,7 @@ def test_cross_validation_cannot_learn_random_labels(spark, data_dir, tmp_path):
     assert accuracy(rows_of(selection.cross_validate(noise, tmp_path, folds=2, boosting=FEW_TREES))) < 0.55
 
 
-def test_tuning_judges_on_validation_rows_and_saves_the_best(spark, small_dir, tmp_path):
+def test_tuning_uses_validation_rows_and_saves_the_best(spark, small_dir, tmp_path):
     training = input_table(spark, small_dir, "training_rows")
     trials = rows_of(selection.tune(training, tmp_path, depths=(1, 3), learning_rates=(0.1, 0.2), tree_counts=(2, 4)))
     side = training.count() * 4 // 5

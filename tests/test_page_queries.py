@@ -5,7 +5,9 @@ from datetime import timedelta
 
 from cornerwise.queries import pages, streams
 from cornerwise.schemas import CORNERS
+from cornerwise.sources.tables import read_table
 from tests.support.compare import assert_rows
+from tests.support.outputs import text_lines
 from tests.support.plain_crawl import (
     kind_of,
     plain_bout,
@@ -27,10 +29,15 @@ def test_event_links(spark, data_dir):
     assert_rows(pages.event_links(spark, data_dir), expected)
 
 
-def test_fight_links(spark, data_dir):
+def test_fight_links(spark, data_dir, tmp_path):
     crawl = plain_crawl(data_dir)
     expected = [(url, *link) for url in crawl.of_kind("event") for link in enumerate(crawl.bouts_of(url))]
-    assert_rows(pages.fight_links(spark, data_dir), expected)
+    assert_rows(pages.fight_links(spark, data_dir, tmp_path), expected)
+    assert text_lines(tmp_path / "fight_urls") == [url for _, _, url in sorted(expected)]
+    listed = {url for index in crawl.of_kind("index") for url in crawl.events_of(index)}
+    skipped = {url for url in [*listed, *crawl.attempts] if kind_of(url) == "event" and url not in crawl.pages}
+    reasons = [(url, "fetch_failed" if url in crawl.attempts else "not_fetched") for url in skipped]
+    assert_rows(read_table(spark, tmp_path / "skipped").drop("last_status"), reasons)
 
 
 def test_fighter_links(spark, data_dir):
@@ -106,7 +113,8 @@ def test_unreached_bouts(spark, data_dir):
     crawl = plain_crawl(data_dir)
     flagged = {url for event in crawl.of_kind("event") for url in crawl.bouts_of(event)}
     unreached = set(crawl.bouts) - {link["fight_url"] for link in crawl.bout_links}
-    expected = [crawl.bouts[url] | {"cause": "event_not_listed" if url in flagged else "not_flagged"} for url in unreached]
+    causes = {url: "event_not_listed" if url in flagged else "not_flagged" for url in unreached}
+    expected = [crawl.bouts[url] | {"cause": cause} for url, cause in causes.items()]
     assert_rows(pages.unreached_bouts(spark, data_dir), expected)
 
 
@@ -130,4 +138,5 @@ def test_stream_bout_records(spark, data_dir):
 
 
 def test_stream_appearance_fetches(spark, any_dir):
-    assert_rows(streams.stream_appearance_fetches(spark, any_dir), plain_crawl(any_dir).appearances(timedelta(hours=24)))
+    expected = plain_crawl(any_dir).appearances(timedelta(hours=24))
+    assert_rows(streams.stream_appearance_fetches(spark, any_dir), expected)

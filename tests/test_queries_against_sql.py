@@ -1,5 +1,7 @@
 """Every query that SQL can state gives DuckDB's result, on the given tables and on skewed ones."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cornerwise.queries import (
@@ -17,6 +19,7 @@ from cornerwise.queries import (
     streams_sql,
 )
 from tests.support.compare import assert_matches_sql
+from tests.support.tables import AS_IF_LARGE, settings
 
 SQL = {
     pages.current_pages: pages_sql.CURRENT_PAGES,
@@ -37,6 +40,7 @@ SQL = {
     scrapes.profile_history: scrapes_sql.PROFILE_HISTORY,
     scrapes.changed_results: scrapes_sql.CHANGED_RESULTS,
     scrapes.validate_bouts: scrapes_sql.BROKEN_RULES,
+    scrapes.stale_profiles: scrapes_sql.STALE_PROFILES,
     scrapes.career_rates_from_bouts: scrapes_sql.CAREER_RATES,
     scrapes.form_before_bout: scrapes_sql.FORM_BEFORE_BOUT,
     scrapes.head_to_head: scrapes_sql.HEAD_TO_HEAD,
@@ -48,12 +52,15 @@ SQL = {
     features.fit_scaling_statistics: features_sql.SCALING_STATISTICS,
     features.category_vocabularies: features_sql.VOCABULARIES,
     features.label_correlations: features_sql.LABEL_CORRELATIONS,
+    features.feature_drift: features_sql.FEATURE_DRIFT,
     features.assemble_features: features_sql.ASSEMBLED_FEATURES,
     features.stratified_split: features_sql.STRATIFIED_SPLIT,
+    features.split_leakage: features_sql.SPLIT_LEAKAGE,
     scores.model_accuracy: scores_sql.MODEL_ACCURACY,
     scores.classification_report: scores_sql.CLASSIFICATION_REPORT,
     scores.confusion_matrix: scores_sql.CONFUSION_MATRIX,
     scores.probability_metrics: scores_sql.PROBABILITY_METRICS,
+    scores.best_thresholds: scores_sql.BEST_THRESHOLDS,
     scores.calibration_table: scores_sql.CALIBRATION_TABLE,
     scores.compare_models: scores_sql.MODEL_COMPARISON,
     streams.stream_page_store: streams_sql.PAGE_STORE,
@@ -65,6 +72,19 @@ SQL = {
 }
 
 
+@pytest.fixture(scope="module", params=["given", "skewed"])
+def comparisons(request, spark, data_dir, skewed_dir):
+    """The selected comparisons, started together, since one small query leaves most cores idle."""
+    folder, changed = (data_dir, {}) if request.param == "given" else (skewed_dir, AS_IF_LARGE)
+    selected = {item.callspec.params["query"] for item in request.session.items if item.module is request.module}
+
+    def compare(query) -> None:
+        assert_matches_sql(query(spark, folder), SQL[query], folder)
+
+    with settings(spark, changed), ThreadPoolExecutor(4) as pool:
+        yield {query: pool.submit(compare, query) for query in SQL if query in selected}
+
+
 @pytest.mark.parametrize("query", SQL, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, any_dir, query):
-    assert_matches_sql(query(spark, any_dir), SQL[query], any_dir)
+def test_query_matches_its_sql(comparisons, query):
+    comparisons[query].result()

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cornerwise.queries import saved_files
-from cornerwise.schemas import CORNERS
+from cornerwise.schemas import CORNERS, STAGE_FILES
 from cornerwise.sources.run_files import (
     BOUT_FILE,
     BOUT_LIST,
@@ -20,22 +20,24 @@ from cornerwise.sources.tables import read_table
 from tests.support.compare import assert_rows, rows_of
 from tests.support.plain_crawl import plain_crawl, plain_matchup, with_arrays
 from tests.support.plain_files import plain_runs
-from tests.support.tables import STAGE_FILES, arrow_table, at
+from tests.support.tables import arrow_table, at
 
 NOT_ARRAYS_OF_OBJECTS = [
     *("", "null", '{"name": "A"}', "[1]", "[null]", '["{}"]', "[[{}]]", "[{}, 2]", "[{},]", "[{'name': 'A'}]"),
     *('[{"name": "A"}, {"na', "[{}] trailing", "[{}][{}]", "[{}]}", '[{"wins": 01}]', '[{"name": "a\nb"}]'),
 ]
 ODD_PROFILES = [
-    {"name": " Å \"q\" \\ \n\U0001f94a", "wins": 3.0, "losses": "4", "age": 3.5, "reach_cm": float("nan"), "x": {"y": 1}},
+    {"name": " Å \"q\" \\ \n\U0001f94a", "wins": 3.0, "losses": "4", "age": 3.5, "reach_cm": float("nan")},
     {"name": "NaN", "stance": float("nan"), "wins": True, "losses": 2**40, "height_cm": [1], "weight_kg": 0.1 + 0.2},
     {"name": "", "stance": None, "wins": 1e2, "height_cm": 180, "weight_kg": "NaN", "reach_cm": 1e-7},
-    {},
+    {"other": {"wins": 1}},
 ]
 ODD_BOUTS = [
     {"red_knockdowns": 2, "red_fight_knockdowns": 1, "blue_knockdowns": None, "blue_fight_knockdowns": 1},
     {"red_takedown_attempts": 5, "blue_takedown_attempts": 2, "red_reversals": float("nan"), "red_fight_reversals": 1},
 ]
+NAMESAKES = json.dumps([{"name": name, "wins": wins} for name, wins in zip("AABBC", (1, 1, 2, 3, 4))])
+NAMED_BOUTS = json.dumps([{"red_fighter_name": "A", "blue_fighter_name": "B"}, {"blue_fighter_name": "D"}])
 ODD_CSVS = [
     "",
     "winner,red_age\n",
@@ -46,9 +48,10 @@ ODD_RUNS = [
     *({PROFILE_FILE: text, BOUT_FILE: text} for text in NOT_ARRAYS_OF_OBJECTS),
     *({MATCHUP_FILE: text} for text in ODD_CSVS),
     {BOUT_LIST: "", FIGHTER_LIST: "", PROFILE_FILE: " [ ] ", BOUT_FILE: "[]\n", EVENT_LIST: "\n"},
-    {EVENT_LIST: "a\rb\r\n\n c d \t\r\r\nü e", PROFILE_FILE: "[{}]", BOUT_FILE: "[{}]"},
+    {EVENT_LIST: "a\rb\r\n\n c d \t\r\r\nü e", PROFILE_FILE: NAMESAKES, BOUT_FILE: NAMED_BOUTS},
     *(
-        {BOUT_LIST: urls, FIGHTER_LIST: "r\n\nr2\nb2", PROFILE_FILE: json.dumps(ODD_PROFILES), BOUT_FILE: json.dumps(ODD_BOUTS)}
+        {BOUT_LIST: urls, FIGHTER_LIST: "r\n\nr2\nb2"}
+        | {PROFILE_FILE: json.dumps(ODD_PROFILES), BOUT_FILE: json.dumps(ODD_BOUTS)}
         for urls in ("x\ny\n", "y\n\n", "z\nz")
     ),
 ]
@@ -126,6 +129,21 @@ def test_resume_from_saved_records(spark, runs_dir):
     assert_rows(saved_files.resume_from_saved_records(spark, runs_dir), expected)
 
 
+def test_realign_saved_runs(spark, runs_dir):
+    def saved_under(name: str | None, profiles: list[dict]) -> dict | None:
+        namesakes = [profile for profile in profiles if name and profile["name"] == name]
+        return namesakes[0] if namesakes and all(profile == namesakes[0] for profile in namesakes) else None
+
+    expected = []
+    for run_id, run in plain_runs(runs_dir).items():
+        bouts, profiles = run.bouts(), run.profiles()
+        for pos, bout in enumerate(bouts if run.lengths()["profiles"] not in (None, 2 * len(bouts)) else []):
+            corners = [saved_under(bout[f"{corner}_fighter_name"], profiles) for corner in CORNERS]
+            expected.append({"run_id": run_id, "bout_pos": pos} | plain_matchup(bout, *corners))
+    assert any(row["red_total_wins"] for row in expected)
+    assert_rows(saved_files.realign_saved_runs(spark, runs_dir), expected)
+
+
 def test_unusable_runs_are_quarantined_with_their_fault(spark, odd_dir, tmp_path):
     saved_files.resume_from_saved_records(spark, odd_dir, tmp_path)
     faults = read_table(spark, tmp_path / "quarantine").groupBy("fault").count()
@@ -152,7 +170,11 @@ def test_read_matchup_csv(spark, runs_dir):
 
 def test_rejected_csv_records_are_quarantined_with_their_fault(spark, odd_dir, tmp_path):
     saved_files.read_matchup_csv(spark, odd_dir, tmp_path)
-    expected = [(3, "too many fields", "Blue,1,2,3,4"), (4, "red_age is no int", "Blue,3.5"), (5, "red_age is no int", ",--")]
+    expected = [
+        (3, "too many fields", "Blue,1,2,3,4"),
+        (4, "red_age is no int", "Blue,3.5"),
+        (5, "red_age is no int", ",--"),
+    ]
     assert_rows(read_table(spark, tmp_path / "quarantine").drop("run_id"), expected)
 
 
@@ -161,7 +183,7 @@ def test_infer_csv_types(spark, runs_dir):
     assert_rows(saved_files.infer_csv_types(spark, runs_dir), expected)
 
 
-def test_run_folders_read_like_the_table(spark, tmp_path):
+def test_run_folders_read_like_the_table(spark, odd_dir, tmp_path):
     root = tmp_path / "saved runs"
     files = [(run_id, name, text) for run_id, run in enumerate(ODD_RUNS) for name, text in run.items()]
     for run_id, name, text in [*files, ("1-backup", BOUT_LIST, "skipped"), (0, "notes.md", "skipped")]:
@@ -171,3 +193,4 @@ def test_run_folders_read_like_the_table(spark, tmp_path):
     assert dict(read.dtypes) == STAGE_FILES
     assert_rows(read.drop("saved_at"), files)
     assert all(row["saved_at"] for row in rows_of(read.where("content <> ''")))
+    assert_rows(saved_files.audit_saved_runs(spark, root), rows_of(saved_files.audit_saved_runs(spark, odd_dir)))

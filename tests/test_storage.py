@@ -1,5 +1,6 @@
 """Versioned outputs, merged tables and round trips through files. The hostile texts are made up."""
 
+from functools import partial
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
@@ -21,7 +22,8 @@ from tests.support.tables import frame, settings
 
 VALUES = {"text": "string", "id": "bigint", "number": "double", "last": "string"}
 SPECIAL = ['"', ",", "\n", "\r", "\\", " ", "#", "'", "a"]
-TEXTS = [*("".join(parts) for size in (1, 2, 3) for parts in product(SPECIAL, repeat=size)), "Ж\U0001f94a\t", "x" * 70_000]
+TEXTS = ["".join(parts) for size in (1, 2, 3) for parts in product(SPECIAL, repeat=size)]
+TEXTS += ["Ж\U0001f94a\t", "x" * 70_000]
 NUMBERS = [0.1 + 0.2, 1e-320, 1.7976931348623157e308, -3.0, None]
 HOSTILE = [(text, 2**62 + row, NUMBERS[row % len(NUMBERS)], text) for row, text in enumerate(TEXTS)]
 
@@ -118,9 +120,10 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_merges_give_the_same_table_across_compactions_and_stops(spark, tmp_path):
-    table = MergedTable(spark, tmp_path, VERSIONED, ["key"], lambda rows: latest(rows, ["key"], ["version"]), max_parts=2)
+    newest = partial(latest, keys=["key"], order=["version"])
+    table = MergedTable(spark, tmp_path, VERSIONED, ["key"], newest, parts_per_fold=2)
     expected = {}
-    for delivery in ([("a", 2), ("a", 1)], [("b", 1)], [("a", 0), ("c", 1)], [], [("b", 5)]):
+    for delivery in ([("a", 2), ("a", 1)], [("b", 1)], [("a", 0), ("c", 1)], [], [("b", 5)], *[[("c", 3)]] * 3):
         with pytest.raises(PySparkException, match="stopped"):
             table.merge(failing(frame(spark, VERSIONED, [("a", 99)])))
         assert_rows(table.read(), expected.items())
