@@ -48,7 +48,11 @@ class Element(NamedTuple):
 
     def accepts(self, attributes: str) -> bool:
         wanted = self.classes.split()
-        found = (_attribute(attributes, "class") or "").split() if wanted or self.exact else []
+        if not wanted:
+            return True
+        if wanted[-1] not in unescape(attributes):
+            return False
+        found = (_attribute(attributes, "class") or "").split()
         return found == wanted if self.exact else set(wanted).issubset(found)
 
 

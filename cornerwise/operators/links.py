@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cornerwise.operators.pages import URL_MARKS
-from cornerwise.operators.skew import salted_join
+from cornerwise.operators.skew import HotKeys, salted_join
 
 
 def corner_at(place: Column) -> Column:
@@ -35,7 +35,7 @@ def fighter_links(pages: DataFrame) -> DataFrame:
     return links.select("fight_url", "pos", corner_at(F.col("pos")).alias("corner"), "url")
 
 
-def bouts_of_events(events: DataFrame, pages: DataFrame) -> DataFrame:
+def bouts_of_events(events: DataFrame, pages: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Follow a list of events (`pos`, `url` and any other columns) to the bouts of their pages.
 
     `pos` becomes `event_pos`, and each bout adds `bout_pos` and `fight_url`. An event that is listed
@@ -43,4 +43,4 @@ def bouts_of_events(events: DataFrame, pages: DataFrame) -> DataFrame:
     """
     listed = events.withColumnsRenamed({"pos": "event_pos", "url": "event_url"})
     bouts = fight_links(pages).withColumnsRenamed({"pos": "bout_pos", "url": "fight_url"})
-    return salted_join(listed, bouts, "event_url", "inner").drop("event_url")
+    return salted_join(listed, bouts, "event_url", "inner", hot).drop("event_url")

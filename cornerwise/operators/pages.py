@@ -47,6 +47,7 @@ LAYOUTS: dict[str, Layout] = {
         ),
     },
 }
+BOUTS_ONLY = {"bout": LAYOUTS["bout"]}
 PERSON_LINKS_ONLY = {"bout": {"person_hrefs": LAYOUTS["bout"]["person_hrefs"]}}
 EVERY_LINK = {kind: {"hrefs": Field(Element("a"), "href")} for kind in KINDS}
 
@@ -77,13 +78,21 @@ def current_pages(fetches: DataFrame, *kinds: str) -> DataFrame:
     return latest(usable_fetches(fetches, *kinds), ["url"], FETCH_ORDER)
 
 
-def parsed_pages(fetches: DataFrame, *kinds: str, layouts: dict[str, Layout] = LAYOUTS) -> DataFrame:
-    """The raw fields of the current pages, of `kinds` or else of every kind with a layout.
+def pages_at(pages: DataFrame, urls: DataFrame) -> DataFrame:
+    """The pages whose URL is in a single-column frame, which may repeat them."""
+    return pages.join(urls.toDF("url").distinct(), "url", "left_semi")
+
+
+def parsed_pages(
+    fetches: DataFrame, *kinds: str, only: DataFrame | None = None, layouts: dict[str, Layout] = LAYOUTS
+) -> DataFrame:
+    """The raw fields of the current pages; only of those of `kinds`, or at the URLs in `only`, if given.
 
     The log is reduced first, so a page is parsed once however often it was fetched or linked.
     """
-    layouts = {kind: layouts[kind] for kind in kinds or layouts}
-    return with_fields(current_pages(fetches, *layouts), layouts)
+    pages = current_pages(fetches, *kinds)
+    wanted = pages if only is None else pages_at(pages, only)
+    return with_fields(wanted, {kind: layouts[kind] for kind in kinds or layouts})
 
 
 def require_index(pages: DataFrame) -> None:

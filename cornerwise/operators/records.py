@@ -85,6 +85,16 @@ def malformed(records: DataFrame, url: str) -> DataFrame:
     return records.where("fault IS NOT NULL").selectExpr(f"{url} AS url", "fault")
 
 
+def good_bouts(pages: DataFrame, *carried: str) -> DataFrame:
+    """The record of each well-formed bout page."""
+    return well_formed(bout_records(bout_fields(pages, *carried), *carried))
+
+
+def good_profiles(pages: DataFrame, as_of: date) -> DataFrame:
+    """The profile of each well-formed fighter page."""
+    return well_formed(fighter_records(profile_fields(pages), as_of))
+
+
 def _typed_once(typed: DataFrame, *columns: str) -> DataFrame:
     """Select through a generator. A filter on a plain projection would get a copy of all its parsing."""
     return typed.selectExpr(f"inline(array(struct({', '.join(columns)})))")

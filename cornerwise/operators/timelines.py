@@ -104,22 +104,22 @@ def _by_window(
 def _by_slices(
     rows: DataFrame, keys: Sequence[str], order: Order, steps: Sequence[dict[str, Prior]]
 ) -> DataFrame:
-    # Range bounds are sampled, so the slices are stored: every reader must see the same ones. The
-    # keys are wrapped in a struct, which joins even where they are null or there are none.
-    slices = {"_key": F.struct(F.lit(0), *keys), "_slice": F.spark_partition_id()}
-    rows = materialize(rows.repartitionByRange(*keys, *order).withColumns(slices))
+    # The keys are wrapped in a struct, which joins even where they are null or there are none.
+    slices = {"_slice": F.spark_partition_id(), "_key": F.struct(F.lit(0), *keys)}
+    rows = rows.repartitionByRange(*keys, *order).withColumns(slices)
     within_slice = Window.partitionBy(*slices).orderBy(*order)
     across_slices = Window.partitionBy("_key").orderBy("_slice")
     for step in steps:
-        rows = _by_window(rows, list(slices), order, [step])
-        slice_ends = rows.withColumn("_next", F.lead("_slice").over(within_slice)).where("_next IS NULL")
+        # Range bounds are sampled, so the slices are stored: both uses below must see the same ones.
+        is_last = F.lead("_slice").over(within_slice).isNull()
+        rows = materialize(_by_window(rows, list(slices), order, [step]).withColumn("_last", is_last))
         carried = [
             prior.fold(prior.append(F.col(name), prior.value), across_slices).alias(name)
             for name, prior in step.items()
         ]
-        carries = slice_ends.select(*slices, F.struct(*carried).alias("_carry"))
+        carries = rows.where("_last").select(*slices, F.struct(*carried).alias("_carry"))
         whole = {name: prior.append(F.col(f"_carry.{name}"), F.col(name)) for name, prior in step.items()}
-        rows = rows.join(carries, list(slices)).withColumns(whole).drop("_carry")
+        rows = rows.join(carries, list(slices)).withColumns(whole).drop("_carry", "_last")
     return rows.drop(*slices)
 
 

@@ -6,12 +6,11 @@ from posixpath import join
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cornerwise.operators import saved_runs
+from cornerwise.operators import records, saved_runs
 from cornerwise.operators.matchups import fighters_of, matchup_table
-from cornerwise.operators.pages import parsed_pages
+from cornerwise.operators.pages import page_kind, parsed_pages
 from cornerwise.operators.rejects import by_stage, rejected_pages
 from cornerwise.operators.skew import hot_keys, salted_join
-from cornerwise.plans.build import bouts_at, profiles_at
 from cornerwise.schemas import BOUT_URLS, MATCHUP
 from cornerwise.session import in_parallel
 from cornerwise.sources.csv_tables import write_csv
@@ -23,36 +22,38 @@ from cornerwise.sources.tables import write_table
 def build_from_saved_lists(files: DataFrame, fetches: DataFrame, folder: str, as_of: date | None = None) -> DataFrame:
     """Build matchups keyed by `run_id, bout_pos` for the runs that saved URL lists but no records.
 
-    Writes `bout_lists` where they had to be made from event lists, `rejects` with each entry that
-    has no usable page, and `matchups`.
+    A list usually names a small part of the site, so only the pages that it leads to are parsed. Writes
+    `bout_lists` where they had to be made from event lists, `rejects` with each entry that has no
+    usable page, and `matchups`.
     """
-    spark = files.sparkSession
     stage = F.when(F.col("file_name") == BOUT_LIST, "bout").otherwise("event").alias("stage")
-    saved = saved_runs.starting_lists(files).select("run_id", stage, "pos", "url")
-    pages, saved = in_parallel(
-        spark,
-        [lambda: materialize(parsed_pages(fetches, "event", "bout", "fighter"), "kind"), lambda: materialize(saved)],
-    )
+    saved = materialize(saved_runs.starting_lists(files).select("run_id", stage, "pos", "url"))
     event_lines = saved.where("stage = 'event'")
-    made = write_table(saved_runs.bout_list_of_events(event_lines, pages), join(folder, "bout_lists"))
+    event_pages = materialize(parsed_pages(fetches, "event", only=event_lines.select("url")))
+    made = write_table(saved_runs.bout_list_of_events(event_lines, event_pages), join(folder, "bout_lists"))
+
     entries = saved.unionByName(made.withColumn("stage", F.lit("bout")))
     hot = hot_keys(entries.select("url"))
     listed = entries.where("stage = 'bout'").selectExpr("run_id", "pos AS bout_pos", "url AS fight_url")
-    bouts = materialize(bouts_at(pages, listed.select("fight_url")))
-
-    def write_rejects() -> DataFrame:
-        used = by_stage(event=pages.where("kind = 'event'").select("url"), bout=bouts.select("fight_url"))
-        lacking = rejected_pages(entries.select("stage", "url"), used, pages, fetches)
-        lacking = lacking.withColumnRenamed("stage", "needed_as")
-        rejected = salted_join(entries, lacking, "url", "inner", hot).where("stage = needed_as").drop("needed_as")
-        return write_table(rejected, join(folder, "rejects"))
+    bout_pages = parsed_pages(fetches, "bout", only=listed.select("fight_url"))
+    typed = materialize(records.bout_records(records.bout_fields(bout_pages)))
+    bouts = records.well_formed(typed)
 
     def write_matchups() -> DataFrame:
-        profiles = materialize(profiles_at(pages, fighters_of(bouts), as_of or date.today()))
+        fighter_pages = parsed_pages(fetches, "fighter", only=fighters_of(bouts))
+        profiles = materialize(records.good_profiles(fighter_pages, as_of or date.today()))
         matchups = salted_join(listed, matchup_table(bouts, profiles), "fight_url", "inner", hot)
         return write_table(matchups.selectExpr("run_id", "bout_pos", *BOUT_URLS, *MATCHUP), join(folder, "matchups"))
 
-    return in_parallel(spark, [write_matchups, write_rejects])[0]
+    def write_rejects() -> DataFrame:
+        used = by_stage(event=event_pages.select("url"), bout=bouts.select("fight_url"))
+        lacking = rejected_pages(entries.select("stage", "url"), used, records.malformed(typed, "fight_url"), fetches)
+        reason = F.when(page_kind() == F.col("stage"), F.col("reason")).otherwise("wrong_kind")
+        lacking = lacking.withColumn("reason", reason).withColumnRenamed("stage", "needed_as")
+        rejected = salted_join(entries, lacking, "url", "inner", hot).where("stage = needed_as").drop("needed_as")
+        return write_table(rejected, join(folder, "rejects"))
+
+    return in_parallel(files.sparkSession, [write_matchups, write_rejects])[0]
 
 
 def resume_from_saved_records(files: DataFrame, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cornerwise.operators import graphs, links, pages, records, rejects, sketches
 from cornerwise.operators.matchups import packed
-from cornerwise.plans.build import LINK_KEYS, MatchupBuild
+from cornerwise.plans import build
 from cornerwise.queries import AGES_AS_OF, output_folder
 from cornerwise.schemas import BOUT_URLS
 from cornerwise.session import in_parallel
@@ -116,13 +116,13 @@ def build_matchups(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: date = AGES_AS_OF
 ) -> DataFrame:
     """One matchup per link to a usable bout page, by a `MatchupBuild` in the output folder."""
-    build = MatchupBuild(_fetches(spark, data_dir), output_folder(spark, output), as_of)
-    return packed(build.run(), *LINK_KEYS, *BOUT_URLS)
+    job = build.MatchupBuild(_fetches(spark, data_dir), output_folder(spark, output), as_of)
+    return packed(job.run(), *build.LINK_KEYS, *BOUT_URLS)
 
 
 def crawl_rejects(spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False) -> DataFrame:
     """The pages that the build needs but cannot use. Writes `rejects`; if `strict`, any of them raises."""
-    found = MatchupBuild(_fetches(spark, data_dir), output_folder(spark, output), AGES_AS_OF).rejects
+    found = write_table(build.crawl_rejects(_fetches(spark, data_dir)), join(output_folder(spark, output), "rejects"))
     if strict:
         rejects.require_none(found)
     return found
@@ -130,8 +130,7 @@ def crawl_rejects(spark: SparkSession, data_dir: str, output: str | None = None,
 
 def unreached_bouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored bouts that the build never reaches, such as draws, which have no green flag."""
-    parsed = materialize(pages.parsed_pages(_fetches(spark, data_dir), "index", "event", "bout"), "kind")
-    return rejects.unreached_bouts(records.well_formed(records.bout_records(records.bout_fields(parsed))), parsed)
+    return rejects.unreached_bouts(_fetches(spark, data_dir))
 
 
 def link_depths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from cornerwise.functions.markup import with_fields
 from cornerwise.functions.times import time_literal
 from cornerwise.operators import records
 from cornerwise.operators.latest import latest
-from cornerwise.operators.pages import LAYOUTS, PERSON_LINKS_ONLY, is_usable, page_kind, usable_fetches
+from cornerwise.operators.pages import BOUTS_ONLY, PERSON_LINKS_ONLY, is_usable, page_kind, usable_fetches
 from cornerwise.operators.timelines import as_of_join
 from cornerwise.schemas import BOUT, BOUT_URLS, FETCH_ORDER, Columns
 from cornerwise.session import in_parallel
@@ -73,7 +73,7 @@ def bout_records(fetches: DataFrame, folder: str, every: str | None = None) -> M
     quarantine = quarantined_fetches(spark, folder)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = with_fields(over_all_slots(batch), {"bout": LAYOUTS["bout"]})
+        parsed = with_fields(over_all_slots(batch), BOUTS_ONLY)
         typed = materialize(records.bout_records(records.bout_fields(parsed, *_FETCH), *_FETCH))
         good, bad = records.well_formed(typed), typed.where("fault IS NOT NULL")
         in_parallel(spark, [lambda: bouts.merge(good, batch_id), lambda: quarantine.merge(bad, batch_id)])
