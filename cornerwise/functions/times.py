@@ -6,11 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def time_literal(moment: datetime) -> Column:
-    """A zoneless literal. `lit` would read the moment in the local zone of this machine."""
-    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
-
-
 def is_before(column: str, moment: datetime) -> Column:
-    """Whether a time column lies strictly before the moment."""
-    return F.col(column) < time_literal(moment)
+    """Whether a time column lies strictly before the moment, which `lit` would read as local time."""
+    return F.expr(f"{column} < TIMESTAMP_NTZ '{moment.isoformat()}'")

@@ -1,7 +1,7 @@
 """The saved stages of a job, which let a stopped run go on where it left off."""
 
 from collections.abc import Callable
-from threading import Lock
+from concurrent.futures import Future
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,14 +10,17 @@ from cornerwise.sources.tables import read_table, write_table
 
 
 def computed_once(method: Callable) -> property:
-    """A cached property that stages running side by side can share: the first computes, the others wait."""
-    name = method.__name__
+    """A cached property for stages that run side by side: one computes, all share its result or error."""
 
     def value(job):
-        with vars(job).setdefault(f"{name} lock", Lock()):
-            if name not in vars(job):
-                vars(job)[name] = method(job)
-        return vars(job)[name]
+        claim = Future()
+        outcome = vars(job).setdefault(method.__name__, claim)
+        if outcome is claim:
+            try:
+                outcome.set_result(method(job))
+            except BaseException as error:
+                outcome.set_exception(error)
+        return outcome.result()
 
     return property(value, doc=method.__doc__)
 

@@ -16,7 +16,7 @@ from cornerwise.queries.models import saved_winner_model
 from cornerwise.schemas import BOUT, BOUT_URLS
 from cornerwise.sources.folders import Folder
 from cornerwise.sources.tables import input_stream, input_table
-from cornerwise.streaming import crawl, monitoring, scrapes
+from cornerwise.streaming import appearances, crawl, monitoring, scrapes
 
 
 def stream_page_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -33,7 +33,8 @@ def stream_bout_records(spark: SparkSession, data_dir: str, output: str | None =
 
 def stream_appearance_fetches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Whether, and how soon, each fetched bout page was followed by its fighters' pages."""
-    return crawl.appearance_fetches(input_stream(spark, data_dir, "page_fetches"), output_folder(spark, output)).final()
+    fetches = input_stream(spark, data_dir, "page_fetches")
+    return appearances.appearance_fetches(fetches, output_folder(spark, output)).final()
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

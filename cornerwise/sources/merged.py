@@ -83,6 +83,14 @@ class MergedTable:
         """Whether no merge has been completed yet."""
         return not self._live_parts()
 
+    def superseded_paths(self) -> list[str]:
+        """The folders that neither a new reader nor a replay of the last merge needs. They may be deleted."""
+        parts = self._all_parts()
+        last_batch = max((part.last for part in parts), default=0)
+        needed = {part.name for part in [*self._live_parts(), *self._live_parts(before=last_batch)]}
+        spare = [part for part in parts if part.last < last_batch and part.name not in needed]
+        return [self._folder.child(part.name).path for part in spare]
+
     def _delivered(self, rows: DataFrame, batch: int) -> DataFrame:
         """What to store of a delivery: one row per key."""
         return self._reduce(rows.selectExpr(*self._columns))

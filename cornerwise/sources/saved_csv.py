@@ -15,7 +15,7 @@ from cornerwise.sources.run_files import MATCHUP_FILE
 # Possessive quantifiers keep the matching linear and off the call stack, however long a field is.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"\G\x{{FEFF}}?(?:[ \t]*+\r?\n)*+(?![ \t]*+\z)({_FIELD}(?:,{_FIELD})*+)"
+_RECORD = rf"\G(?:\A\x{{FEFF}})?+(?:[ \t]*+\r?\n)*+(?![ \t]*+\z)({_FIELD}(?:,{_FIELD})*+)"
 
 
 def _fields(record: str) -> str:

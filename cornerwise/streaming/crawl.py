@@ -1,17 +1,14 @@
 """Streams over the fetch log: the page store, bout records, and the health of the crawl."""
 
-from datetime import timedelta
 from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cornerwise.functions.markup import with_fields
-from cornerwise.functions.times import time_literal
 from cornerwise.operators import records
 from cornerwise.operators.latest import latest
-from cornerwise.operators.pages import BOUTS_ONLY, PERSON_LINKS_ONLY, is_usable, page_kind, usable_fetches
-from cornerwise.operators.timelines import as_of_join
+from cornerwise.operators.pages import BOUTS_ONLY, is_usable, page_kind, usable_fetches
 from cornerwise.schemas import BOUT, BOUT_URLS, FETCH_ORDER, Columns
 from cornerwise.session import in_parallel
 from cornerwise.sources.folders import materialize
@@ -19,10 +16,8 @@ from cornerwise.sources.merged import MergedTable
 from cornerwise.streaming.runner import Maintained, for_each_batch, maintain_aggregate, over_all_slots
 
 _FETCH: Columns = {"fetch_id": "bigint", "fetched_at": "timestamp_ntz"}
-_APPEARANCE: Columns = _FETCH | {"corner": "string", "fight_url": "string", "fighter_url": "string"}
 
 TOO_MANY_REQUESTS = 429
-PROFILE_DUE = timedelta(hours=24)
 
 
 def _fetch_log(spark: SparkSession, path: str, columns: Columns) -> MergedTable:
@@ -81,61 +76,6 @@ def bout_records(fetches: DataFrame, folder: str, every: str | None = None) -> M
     return Maintained(for_each_batch(usable_fetches(fetches, "bout"), handle, folder, every), bouts.read)
 
 
-def appearance_fetches(
-    fetches: DataFrame, folder: str, every: str | None = None, due: timedelta = PROFILE_DUE
-) -> Maintained:
-    """For both fighters of each fetched bout page, find the first fetch of their page within `due`.
-
-    Either fetch may arrive first. A join of two streams would need a watermark and drop late rows,
-    so both sides are stored, and each batch rematches the stretch of time that it can affect.
-    """
-    spark = fetches.sparkSession
-    keys = ["fetch_id", "corner"]
-    visits = _fetch_log(spark, join(folder, "visits"), {"fighter_url": "string"})
-    appearances = MergedTable(spark, join(folder, "appearances"), _APPEARANCE, keys, lambda rows: rows.distinct())
-    matches = MergedTable(
-        spark,
-        join(folder, "matches"),
-        _APPEARANCE | {"match": "struct<fetched_at: timestamp_ntz, fetch_id: bigint>"},
-        keys,
-        lambda rows: rows.groupBy(*_APPEARANCE).agg(F.min("match").alias("match")),
-    )
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(with_fields(over_all_slots(batch), PERSON_LINKS_ONLY))
-        corners = "stack(2, 'red', get(person_hrefs, 0), 'blue', get(person_hrefs, 1)) AS (corner, fighter_url)"
-        linked = batch.selectExpr(*_FETCH, "url AS fight_url", corners).where("fighter_url IS NOT NULL")
-        (first, last), _, _ = in_parallel(
-            spark,
-            [
-                batch.agg(F.min("fetched_at"), F.max("fetched_at")).first,
-                lambda: appearances.merge(linked, batch_id),
-                lambda: visits.merge(batch.withColumnRenamed("url", "fighter_url"), batch_id),
-            ],
-        )
-        if first is None:
-            return
-        time = F.col("fetched_at")
-        waiting = appearances.unreduced().where(time.between(time_literal(first - due), time_literal(last)))
-        offered = visits.unreduced().where(time.between(time_literal(first), time_literal(last + due)))
-        nearest = as_of_join(
-            waiting, offered.select("fighter_url", *FETCH_ORDER), "fighter_url", "fetched_at", FETCH_ORDER, forward=True
-        )
-        in_time = F.col("match.fetched_at") <= time + F.lit(due)
-        matches.merge(nearest.withColumn("match", F.when(in_time, F.col("match"))), batch_id)
-
-    def read() -> DataFrame:
-        return matches.read().selectExpr(
-            *keys,
-            "fight_url",
-            "fighter_url",
-            "match.fetch_id AS profile_fetch_id",
-            "bigint(match.fetched_at - fetched_at) AS delay_seconds",
-        )
-
-    return Maintained(for_each_batch(usable_fetches(fetches), handle, folder, every), read)
-
-
 def fetch_health(fetches: DataFrame, folder: str, every: str | None = None) -> Maintained:
     """Count each day's fetches per kind of page: usable, throttled, unanswered and otherwise failed."""
     outcomes = fetches.select(

@@ -71,7 +71,7 @@ class PlainRun:
 
     def csv_table(self) -> tuple[list[str], dict[int, dict]]:
         """The header, and by place the records that are not too long, with gaps as None."""
-        text = self.texts.get(MATCHUP_FILE, "")
+        text = self.texts.get(MATCHUP_FILE, "").removeprefix("\ufeff")
         header, *records = [record for record in csv.reader(io.StringIO(text, newline="")) if record] or [[]]
         table = {}
         for pos, record in enumerate(records):

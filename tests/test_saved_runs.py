@@ -41,6 +41,7 @@ NAMED_BOUTS = json.dumps([{"red_fighter_name": "A", "blue_fighter_name": "B"}, {
 ODD_CSVS = [
     "",
     "winner,red_age\n",
+    "\ufeffwinner\n\ufeffRed",
     'winner,red_age,extra,winner\r\nRed,3.0,1,second\r\n\r\n"a,""b""\r\nc", 4 ,"",\nshort\nBlue,1,2,3,4\nBlue,3.5\n,--',
     'event_name,red_reach_cm,method\nback\\slash,1e2,5"\n"N/A",-.5, x \n"' + "long " * 20_000 + '",+7.,\n,,\n',
 ]

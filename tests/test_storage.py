@@ -23,7 +23,7 @@ from tests.support.tables import frame, settings
 VALUES = {"text": "string", "id": "bigint", "number": "double", "last": "string"}
 SPECIAL = ['"', ",", "\n", "\r", "\\", " ", "#", "'", "a"]
 TEXTS = ["".join(parts) for size in (1, 2, 3) for parts in product(SPECIAL, repeat=size)]
-TEXTS += ["Ж\U0001f94a\t", "x" * 70_000]
+TEXTS += ["Ж\U0001f94a\t", "x" * 70_000, "\0", "a\0,b", "\ufeffa", "a\u2028\x85b"]
 NUMBERS = [0.1 + 0.2, 1e-320, 1.7976931348623157e308, -3.0, None]
 HOSTILE = [(text, 2**62 + row, NUMBERS[row % len(NUMBERS)], text) for row, text in enumerate(TEXTS)]
 
@@ -130,6 +130,9 @@ def test_merges_give_the_same_table_across_compactions_and_stops(spark, tmp_path
         table.merge(frame(spark, VERSIONED, delivery))
         expected = dict(sorted([*expected.items(), *delivery]))
     assert_rows(table.read(), expected.items())
+    needed = table.read().inputFiles() + table.read(before=15).inputFiles()
+    assert table.superseded_paths()
+    assert not any(spare in path for spare in table.superseded_paths() for path in needed)
     assert table.unreduced().count() == len(expected)
 
 
