@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from cornerwise.functions.missing import number_sql
 from cornerwise.functions.text import text_array
 from cornerwise.operators.column_stats import level_counts, scaling_statistics
-from cornerwise.schemas import quoted
 
 # Every level becomes a feature. A column with more than this is an identifier and not a category.
 MAX_LEVELS = 10_000
@@ -135,7 +134,7 @@ class FeatureAssemblerModel(_Stage, Model):
     """Adds the matchup features, the array `features`, and the same as the vector `feature_vector`.
 
     The order is: numbers and flags, an indicator per level of each text, then the matchup features.
-    Trees take no gaps, so in the vector a gap stands at 0, the mean of a scaled column.
+    Trees take no gaps, so a gap stands at 0, the mean of a scaled column.
     """
 
     levels = Param(Params._dummy(), "levels", "sorted levels of each text column")
@@ -149,16 +148,15 @@ class FeatureAssemblerModel(_Stage, Model):
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         def doubles(names: Iterable[str]) -> Column:
-            return F.expr(f"array({', '.join(f'double({quoted(name)})' for name in names)})")
+            return F.expr(f"array({', '.join(f'coalesce({number_sql(name)}, 0)' for name in names)})")
 
         def one_hot(name: str, levels: list[str]) -> Column:
             return F.transform(text_array(levels), lambda level: level.eqNullSafe(F.col(name)).cast("double"))
 
         compared = self.getOrDefault(self.compared)
         indicators = [one_hot(name, levels) for name, levels in self.getOrDefault(self.levels).items()]
-        finite = F.expr("transform(features, value -> IF(abs(value) < double('inf'), value, 0))")
         return (
             rows.selectExpr("*", *(f"red_{source} - blue_{source} AS {name}" for name, source in compared.items()))
             .withColumn("features", F.concat(doubles(self.getInputCols()), *indicators, doubles(compared)))
-            .withColumn("feature_vector", array_to_vector(finite))
+            .withColumn("feature_vector", array_to_vector("features"))
         )

@@ -13,6 +13,7 @@ from cornerwise.functions.missing import number_sql
 from cornerwise.functions.text import text_array
 from cornerwise.operators.labels import encode_winner, labelled_rows
 from cornerwise.operators.medians import exact_medians
+from cornerwise.operators.skew import for_sketching
 from cornerwise.operators.timelines import prior_count, prior_sum, with_priors
 from cornerwise.schemas import FEATURES, LABEL, STANCES, UNKNOWN_STANCE, Columns, is_in_bout, numeric, quoted, textual
 from cornerwise.sources.folders import materialize
@@ -132,7 +133,7 @@ def label_correlations(labelled: DataFrame, names: Sequence[str]) -> DataFrame:
 def approximate_quartiles(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per column: quartiles from a sketch of bounded size, each a value that occurs in the column."""
     sketched = _per_column(
-        stacked_numbers(rows, names),
+        stacked_numbers(for_sketching(rows), names),
         names,
         "count(value) AS present",
         f"percentile_approx(value, array(0.25, 0.5, 0.75), {QUANTILE_ACCURACY}) AS cuts",
@@ -152,6 +153,7 @@ def distribution_drift(rows: DataFrame, names: Sequence[str], is_earlier: Column
     sides = [F.expr("count_if(is_earlier) AS earlier"), F.expr("count_if(NOT is_earlier) AS new")]
     counts = materialize(values.groupBy("place", "value").agg(*sides))
     below = {f"{side}_below": prior_sum(F.col(side)) for side in ("earlier", "new")}
+    # There is one row of totals per column, whatever the number of rows.
     totals = counts.groupBy("place").agg(F.expr("sum(earlier) AS all_earlier"), F.expr("sum(new) AS all_new"))
     gap = "abs(try_divide(earlier_below + earlier, all_earlier) - try_divide(new_below + new, all_new))"
     drift = _per_column(

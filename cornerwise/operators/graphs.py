@@ -49,9 +49,10 @@ def _shared_opponents(pairings: DataFrame) -> DataFrame:
     ranked = ", ".join(
         f"struct({end}_degree AS degree, {end}_url AS url, {end}_wins > 0 AS won)" for end in ("first", "second")
     )
-    arcs = pairings.selectExpr(f"least({ranked}) AS low", f"greatest({ranked}) AS high").selectExpr(
-        "low.url AS a", "high.url AS b", "struct(low.won AS won, high.won AS lost) AS ab"
-    )
+    # A triangle's fighters are a, b and c from least to most active; ab tells how a fared against b.
+    ordered = pairings.selectExpr(f"least({ranked}) AS low", f"greatest({ranked}) AS high")
+    fared = "struct(low.won AS won, high.won AS lost)"
+    arcs = materialize(ordered.selectExpr("low.url AS a", "high.url AS b", f"{fared} AS ab"))
     lists = arcs.groupBy("a").agg(F.expr("map_from_entries(collect_list(struct(b, ab)))"))
     with_a = arcs.join(lists.toDF("a", "a_met"), "a")
     with_both = salted_join(with_a, lists.toDF("b", "b_met"), "b", "inner", hot, spread_by=["a"])

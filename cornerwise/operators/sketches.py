@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cornerwise.operators.pages import page_kind
+from cornerwise.operators.skew import for_sketching
 
 # A distinct count keeps 2 ** this many hashes: exact up to there, and about 0.8% off beyond.
 DISTINCT_SKETCH_BITS = 14
@@ -15,7 +16,7 @@ def active_fighters(scrapes: DataFrame) -> DataFrame:
     The scrapes are read once. The upper levels unite the sketches of the lowest, and a theta sketch
     depends only on the set of URLs, not on their order or repeats.
     """
-    corners = scrapes.selectExpr(
+    corners = for_sketching(scrapes).selectExpr(
         "nullif(weight_class, '') AS weight_class",
         "trunc(date(scraped_at), 'quarter') AS quarter",
         "stack(2, red_url, fight_url, blue_url, NULL) AS (fighters, bouts)",
@@ -42,7 +43,8 @@ def most_fetched(fetches: DataFrame, one_in: int = 1_000) -> DataFrame:
     """
     urls = fetches.select("url")
     total = urls.count()
-    candidates = urls.freqItems(["url"], 1 / (2 * one_in)).selectExpr("explode(url_freqItems) AS url")
+    sketch = for_sketching(urls).freqItems(["url"], 1 / (2 * one_in))
+    candidates = sketch.selectExpr("explode(url_freqItems) AS url")
     counts = urls.join(F.broadcast(candidates), "url", "left_semi").groupBy("url").count()
     return counts.where(F.col("count") * one_in > total).select(
         "url",

@@ -50,6 +50,10 @@ def _hash_in(key: Sequence[str], hashes: Iterable[int]) -> str:
     return f"xxhash64({', '.join(key)}) IN ({', '.join(map(str, hashes))})"
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def hot_rows(spark: SparkSession) -> int:
     """The number of rows above which a key is hot."""
     return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
@@ -61,7 +65,7 @@ def hot_keys(keys: DataFrame) -> HotKeys:
     A key gets lanes in proportion to its rows, as a power of two, up to a few per shuffle partition.
     """
     spark = keys.sparkSession
-    limit, most_lanes = hot_rows(spark), 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    limit, most_lanes = hot_rows(spark), 4 * _shuffle_partitions(spark)
     sizes = keys.groupBy(F.xxhash64(*keys.columns)).count().where(f"count > {limit}")
     largest = sizes.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
     return HotKeys({key: min(4 << int(math.log2(rows / limit)), most_lanes) for key, rows in largest})
@@ -88,3 +92,13 @@ def salted_join(
     dealt = rows.withColumn("_lane", F.pmod(F.hash(*spread_by), lanes))
     copied = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     return dealt.join(copied, [key, "_lane"], how).drop("_lane")
+
+
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Scan a table in no more tasks than keep the cluster busy.
+
+    Each task makes a sketch per group, and a single task merges all of a group's sketches. Their
+    number must therefore follow the cluster's size and not the table's.
+    """
+    spark = rows.sparkSession
+    return rows.coalesce(max(_shuffle_partitions(spark), spark.sparkContext.defaultParallelism))

@@ -17,7 +17,7 @@ from cornerwise.schemas import LABEL, quoted
 SEED = 42
 TEST_SHARE = 0.2
 MAX_LABELS = 1_000
-BUCKET_DIGITS = 4
+MOST_ROWS_PER_BUCKET = 1_000_000
 
 # From the number of rows per label to the ranks, per label, at which a further part begins.
 Cuts = Callable[[dict[int, int]], dict[int, list[int]]]
@@ -81,7 +81,8 @@ def _part(rows: DataFrame, keys: Sequence[str], seed: int, cuts: Cuts) -> Column
         return F.lit(0)
     ranks = ", ".join(f"{label}, array({', '.join(f'{rank}L' for rank in own)})" for label, own in cuts(sizes).items())
 
-    draws = labelled.selectExpr(f"{LABEL} AS label", f"{draw} AS draw", f"left(draw, {BUCKET_DIGITS}) AS bucket")
+    digits = max(2, math.ceil(math.log(max(sizes.values()) / MOST_ROWS_PER_BUCKET, 16)))
+    draws = labelled.selectExpr(f"{LABEL} AS label", f"{draw} AS draw", f"left(draw, {digits}) AS bucket")
     buckets = draws.groupBy("label", "bucket").count()
     below = F.sum("count").over(Window.partitionBy("label").orderBy("bucket")) - F.col("count")
     boundaries = (

@@ -144,6 +144,10 @@ def as_of_join(
     offered = candidates.where(f"{key} IS NOT NULL").selectExpr(
         key, f"{time} AS _time", "false AS _probe", f"{tie_break} AS _tie", f"struct({payload}) AS _offer"
     )
+    hot = hot_keys(probes.select(key).union(offered.select(key))) if hot is None else hot
+    if hot:
+        # Slices cannot part equal rows, so copies of a hot key's candidates are dropped first.
+        offered = offered.where(~hot.holds(key)).union(offered.where(hot.holds(key)).distinct())
     timeline = timeline.unionByName(offered, allowMissingColumns=True)
     order = [F.desc("_time"), "_probe", F.desc("_tie")] if forward else ["_time", F.desc("_probe"), "_tie"]
     matched = with_priors(timeline, [key], order, {"match": prior_value(F.col("_offer"))}, hot=hot)

@@ -68,11 +68,12 @@ def read_csv(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     reader = spark.read.options(**_READ_OPTIONS).schema(ddl(dict.fromkeys(header, "string")))
 
     def declared(name: str, kind: str) -> str:
-        text = present_value(quoted(name))
+        field = quoted(name)
+        text = present_value(field)
         if kind in ("int", "bigint"):
             # Tools without nullable integers write a count with gaps like 3.0.
-            text = rf"regexp_replace({text}, r'\.0*$', '')"
-        return f"CAST({text} AS {kind}) AS {quoted(name)}"
+            text = f"IF(endswith({field}, '.0'), left({field}, length({field}) - 2), {text})"
+        return f"CAST({text} AS {kind}) AS {field}"
 
     texts = reader.csv(readable_path(spark, path))
     return texts.selectExpr(*(declared(name, columns[name]) for name in header if name in columns))

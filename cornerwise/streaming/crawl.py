@@ -13,7 +13,7 @@ from cornerwise.schemas import BOUT, BOUT_URLS, FETCH_ORDER, Columns
 from cornerwise.session import in_parallel
 from cornerwise.sources.folders import materialize
 from cornerwise.sources.merged import MergedTable
-from cornerwise.streaming.runner import Maintained, for_each_batch, maintain_aggregate, over_all_slots
+from cornerwise.streaming.runner import Maintained, for_each_batch, maintain_aggregate, once_each, over_all_slots
 
 _FETCH: Columns = {"fetch_id": "bigint", "fetched_at": "timestamp_ntz"}
 
@@ -85,7 +85,7 @@ def fetch_health(fetches: DataFrame, folder: str, every: str | None = None) -> M
         page_kind().alias("kind"),
         is_usable().alias("is_usable"),
     )
-    counts = outcomes.dropDuplicates(["fetch_id"]).groupBy("day", "kind").agg(
+    counts = once_each(outcomes, "fetch_id").groupBy("day", "kind").agg(
         F.expr("count(*) AS fetches"),
         F.expr("count_if(is_usable) AS usable"),
         F.expr(f"count_if(status = {TOO_MANY_REQUESTS}) AS throttled"),

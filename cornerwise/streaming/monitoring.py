@@ -11,7 +11,7 @@ from cornerwise.ml.boosting import with_scores
 from cornerwise.operators.column_stats import name_at_place, stacked_numbers
 from cornerwise.operators.metrics import HAS_CLASSES
 from cornerwise.schemas import LABEL, NUMERIC_FEATURES
-from cornerwise.streaming.runner import Maintained, maintain_aggregate, start
+from cornerwise.streaming.runner import Maintained, maintain_aggregate, once_each, start
 
 
 def scoring(matchups: DataFrame, model: PipelineModel, folder: str, every: str | None = None) -> Maintained:
@@ -42,7 +42,7 @@ def model_accuracy(scores: DataFrame, folder: str, every: str | None = None) ->
     verdicts = scores.where(HAS_CLASSES).select("score_id", "model_name", "scored_at", "predicted", LABEL)
     # Windows count from 1970-01-01, a Thursday.
     period = F.window("scored_at", "28 days", slideDuration="7 days", startTime="4 days")
-    periods = verdicts.dropDuplicates(["score_id"]).groupBy("model_name", period).agg(
+    periods = once_each(verdicts, "score_id").groupBy("model_name", period).agg(
         F.expr("count(*) AS scores"), F.expr(f"count_if(predicted = {LABEL}) AS correct")
     )
     accuracy = periods.selectExpr(

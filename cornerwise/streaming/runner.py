@@ -5,10 +5,12 @@ checkpoint beside its tables, and passes its batch id to every merge: a batch th
 a stop replaces its first attempt, and no row is lost or doubled.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from posixpath import join
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -55,6 +57,21 @@ def over_all_slots(batch: DataFrame) -> DataFrame:
     return batch.repartition(slots) if 2 * batch.rdd.getNumPartitions() <= slots else batch
 
 
+def once_each(stream: DataFrame, row_id: str) -> DataFrame:
+    """Drop the rows that repeat an id, however far apart they arrive.
+
+    Spark's streaming deduplication shuffles every copy of a row to one task, so each task first thins
+    out the copies that it holds itself.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[row_id], return_index=True)
+            yield batch.take(firsts)
+
+    return stream.mapInArrow(thinned, stream.schema).dropDuplicates([row_id])
+
+
 def maintain_aggregate(aggregate: DataFrame, keys: list[str], folder: str, every: str | None) -> Maintained:
     """Keep `folder/table` equal to a streaming aggregate, writing only the groups that change.
 
