@@ -12,7 +12,7 @@ from cornerwise.operators.timelines import prior_count, with_priors
 from cornerwise.schemas import BOUT, CORNERS, OLD_ATTEMPTS, OLD_TOTALS, PROFILE
 from cornerwise.sources.folders import materialize
 from cornerwise.sources.json_records import typed_value, with_records
-from cornerwise.sources.run_files import BOUT_FILE, BOUT_LIST, EVENT_LIST, FIGHTER_LIST, PROFILE_FILE
+from cornerwise.sources.run_files import BOUT_FILE, BOUT_LIST, EVENT_LIST, FIGHTER_LIST, PROFILE_FILE, spread_records
 from cornerwise.sources.url_lists import saved_url_lines
 
 SAVED_BOUT = BOUT | OLD_ATTEMPTS
@@ -30,9 +30,7 @@ def _named(files: DataFrame, *file_names: str) -> DataFrame:
 
 def saved_profiles(files: DataFrame) -> DataFrame:
     """The typed profiles of every valid file, with the bout and corner that their place implies."""
-    records = with_records(_named(files, PROFILE_FILE), PROFILE).selectExpr(
-        "run_id", "posexplode(records) AS (pos, record)"
-    )
+    records = spread_records(with_records(_named(files, PROFILE_FILE), PROFILE))
     values = [f"{typed_value(f'record.{name}', kind)} AS {name}" for name, kind in PROFILE.items()]
     placed = records.withColumn("corner", corner_at(F.col("pos")))
     return placed.selectExpr("run_id", "pos", "int(pos DIV 2) AS bout_pos", "corner", *values)
@@ -47,8 +45,7 @@ def saved_bouts(files: DataFrame) -> DataFrame:
     def migrated(name: str) -> str:
         return f"coalesce(record.{OLD_NAMES[name]}, record.{name})" if name in OLD_NAMES else f"record.{name}"
 
-    arrays = with_records(_named(files, BOUT_FILE), [*SAVED_BOUT, *OLD_NAMES.values()])
-    records = arrays.selectExpr("run_id", "posexplode(records) AS (pos, record)")
+    records = spread_records(with_records(_named(files, BOUT_FILE), [*SAVED_BOUT, *OLD_NAMES.values()]))
     renamed = records.selectExpr("run_id", "pos", *(f"{migrated(name)} AS {name}" for name in SAVED_BOUT))
     values = [f"{typed_value(name, kind)} AS {name}" for name, kind in SAVED_BOUT.items()]
     return renamed.selectExpr("run_id", "pos", *values)

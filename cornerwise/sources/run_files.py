@@ -39,3 +39,11 @@ def read_run_folders(spark: SparkSession, root: str) -> DataFrame:
     listed = spark.createDataFrame([(unquote(path),) for path in scan.inputFiles()], "path string")
     empty = listed.selectExpr(*_RUN_AND_NAME, "'' AS content").join(files, ["run_id", "file_name"], "left_anti")
     return files.unionByName(empty, allowMissingColumns=True).where("run_id IS NOT NULL")
+
+
+def spread_records(files: DataFrame, *carried: str) -> DataFrame:
+    """`run_id, pos, record` for each element of the files' `records`, dealt out evenly over the tasks.
+
+    A file is one value and is split by one task. Its records need not be typed there, however many it has.
+    """
+    return files.selectExpr("run_id", *carried, "posexplode(records) AS (pos, record)").repartition("run_id", "pos")

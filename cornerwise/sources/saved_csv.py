@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cornerwise.functions.text import DECIMAL, INTEGER
 from cornerwise.schemas import MATCHUP, Columns
 from cornerwise.sources.csv_tables import present_value
-from cornerwise.sources.run_files import MATCHUP_FILE
+from cornerwise.sources.run_files import MATCHUP_FILE, spread_records
 
 # Possessive quantifiers keep the matching linear and off the call stack, however long a field is.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
@@ -58,8 +58,7 @@ def saved_matchups(files: DataFrame, columns: Columns = MATCHUP) -> DataFrame:
         "size(header) AS width",
         f"transform(array({names}), name -> int(array_position(header, name)) - 1) AS places",
     )
-    records = mapped.selectExpr("run_id", "width", "places", "posexplode(records) AS (pos, record)")
-    split = records.selectExpr("*", f"{_fields('record')} AS fields")
+    split = spread_records(mapped, "width", "places").selectExpr("*", f"{_fields('record')} AS fields")
     ordered = split.selectExpr(
         "run_id",
         "pos",
@@ -85,7 +84,7 @@ def inferred_types(files: DataFrame) -> DataFrame:
     into `float`. Records with too many fields are left out.
     """
     split = _split_files(files)
-    records = split.selectExpr("run_id", "size(header) AS width", "explode(records) AS record")
+    records = spread_records(split.withColumn("width", F.size("header")), "width")
     fields = records.selectExpr("run_id", "width", f"explode(array({_fields('record')})) AS fields")
     padded = fields.where("size(fields) <= width").selectExpr(
         "run_id", "posexplode(concat(fields, array_repeat('', width - size(fields)))) AS (pos, field)"
