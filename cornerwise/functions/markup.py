@@ -47,6 +47,7 @@ class Element(NamedTuple):
     exact: bool = False
 
     def accepts(self, attributes: str) -> bool:
+        """Whether a start tag with this attribute text has the classes."""
         wanted = self.classes.split()
         if not wanted:
             return True

@@ -117,7 +117,8 @@ def _by_slices(
             prior.fold(prior.append(F.col(name), prior.value), across_slices).alias(name)
             for name, prior in step.items()
         ]
-        carries = rows.where("_last").select(*slices, F.struct(*carried).alias("_carry"))
+        # Ranges follow the keys, so there are fewer slices than hot keys and partitions together.
+        carries = F.broadcast(rows.where("_last").select(*slices, F.struct(*carried).alias("_carry")))
         whole = {name: prior.append(F.col(f"_carry.{name}"), F.col(name)) for name, prior in step.items()}
         rows = rows.join(carries, list(slices)).withColumns(whole).drop("_carry", "_last")
     return rows.drop(*slices)

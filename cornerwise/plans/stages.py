@@ -40,6 +40,7 @@ class SavedStages:
         return self._folder.child(name).path
 
     def are_complete(self, *names: str) -> bool:
+        """Whether each of the named outputs has been written to its end."""
         return all(self._folder.child(name).current() for name in names)
 
     def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:

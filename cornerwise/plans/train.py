@@ -37,6 +37,7 @@ class Holdout(NamedTuple):
 
     @classmethod
     def of(cls, training: DataFrame) -> "Holdout":
+        """Split a training table, and fit the levels of its text columns on all of its rows."""
         require_columns(training, [LABEL])
         training, keys = with_keys(training)
         steps = [lambda: stratified_split(labelled_rows(training), keys), lambda: fit_assembler(training, keys)]

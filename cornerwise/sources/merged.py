@@ -56,10 +56,13 @@ class MergedTable:
     def merge(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Merge a delivery and return it as stored.
 
-        A stream passes its batch id, so that a replay replaces the first attempt.
+        A stream passes its batch id, so that a replay replaces the first attempt. It must therefore have
+        the table to itself. An id below the last one means that it has lost its checkpoint, and is refused.
         """
-        if batch is None:
-            batch = max((part.last for part in self._all_parts()), default=-1) + 1
+        last_batch = self._last_batch()
+        batch = last_batch + 1 if batch is None else batch
+        if batch < last_batch:
+            raise ValueError(f"{self._folder.path} already holds batch {last_batch}, so it cannot take batch {batch}")
         delivered = newest = self._write(self._delivered(rows, batch), _Part(batch, batch, 0))
         older, others = self._live_parts(before=batch), self._parts_per_fold - 1
         while len(older) >= others and older[others - 1].folds <= newest.folds:
@@ -85,10 +88,9 @@ class MergedTable:
 
     def superseded_paths(self) -> list[str]:
         """The folders that neither a new reader nor a replay of the last merge needs. They may be deleted."""
-        parts = self._all_parts()
-        last_batch = max((part.last for part in parts), default=0)
+        last_batch = self._last_batch()
         needed = {part.name for part in [*self._live_parts(), *self._live_parts(before=last_batch)]}
-        spare = [part for part in parts if part.last < last_batch and part.name not in needed]
+        spare = [part for part in self._all_parts() if part.last < last_batch and part.name not in needed]
         return [self._folder.child(part.name).path for part in spare]
 
     def _delivered(self, rows: DataFrame, batch: int) -> DataFrame:
@@ -99,6 +101,9 @@ class MergedTable:
         matches = filter(None, map(_PART_NAME.fullmatch, self._folder.names()))
         return [_Part(*map(int, match.groups())) for match in matches]
 
+    def _last_batch(self) -> int:
+        return max((part.last for part in self._all_parts()), default=-1)
+
     def _live_parts(self, before: int | None = None) -> list[_Part]:
         """The fewest complete parts that hold every batch before the given one, newest first."""
         live = []

@@ -142,3 +142,5 @@ def test_a_replayed_batch_replaces_its_first_attempt(spark, tmp_path):
         table.merge(frame(spark, VERSIONED, rows), batch)
     assert_rows(table.read(), [("a", 2), ("b", 9)])
     assert_rows(table.read(only=frame(spark, VERSIONED, [("a", 0)]), before=1), [("a", 9)])
+    with pytest.raises(ValueError, match="already holds batch 1"):
+        table.merge(frame(spark, VERSIONED, []), 0)
