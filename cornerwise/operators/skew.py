@@ -13,12 +13,16 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cornerwise.sources.folders import materialize_counted
+
 HOT_ROWS_SETTING = "spark.cornerwise.hotKeyRows"
 DEFAULT_HOT_ROWS = 20_000
 
-# Only this many keys get special treatment. Any other key then holds less than a ten-thousandth of
-# the rows, and takes the ordinary path with the same result.
-MAX_HOT_KEYS = 10_000
+BROADCAST_ROWS_SETTING = "spark.cornerwise.broadcastRows"
+DEFAULT_BROADCAST_ROWS = 500_000
+
+# A lane holds at most this fraction of a shuffle partition's fair share of the rows.
+LANES_PER_PARTITION = 4
 
 
 @dataclass(frozen=True)
@@ -50,25 +54,31 @@ def _hash_in(key: Sequence[str], hashes: Iterable[int]) -> str:
     return f"xxhash64({', '.join(key)}) IN ({', '.join(map(str, hashes))})"
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
+def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def hot_rows(spark: SparkSession) -> int:
-    """The number of rows above which a key is hot."""
+    """The number of rows up to which no key is hot."""
     return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
 
 
+def broadcast_rows(spark: SparkSession) -> int:
+    """The number of narrow rows up to which a counted table may be broadcast."""
+    return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+
+
 def hot_keys(keys: DataFrame) -> HotKeys:
     """The hot keys of a frame that holds only key columns, found in one pre-aggregated pass.
 
-    A key gets lanes in proportion to its rows, as a power of two, up to a few per shuffle partition.
+    A key is hot if it overflows a lane, and gets as many lanes as it fills, as a power of two. Lanes
+    are a fixed share of the table, so however large that is, only a few keys per partition are hot.
     """
     spark = keys.sparkSession
-    limit, most_lanes = hot_rows(spark), 4 * _shuffle_partitions(spark)
-    sizes = keys.groupBy(F.xxhash64(*keys.columns)).count().where(f"count > {limit}")
-    largest = sizes.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
-    return HotKeys({key: min(4 << int(math.log2(rows / limit)), most_lanes) for key, rows in largest})
+    sizes = keys.groupBy(F.xxhash64(*keys.columns).alias("key")).count()
+    share = sizes.agg(F.sum("count")).scalar() / (LANES_PER_PARTITION * shuffle_partitions(spark))
+    filled = sizes.select("key", (F.col("count") / F.greatest(share, F.lit(hot_rows(spark)))).alias("lanes"))
+    return HotKeys({key: 4 << int(math.log2(lanes)) for key, lanes in filled.where("lanes > 1").collect()})
 
 
 def salted_join(
@@ -94,6 +104,22 @@ def salted_join(
     return dealt.join(copied, [key, "_lane"], how).drop("_lane")
 
 
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", spread_by: Sequence[str] | None = ("*",)
+) -> DataFrame:
+    """Join `rows` with a table of narrow rows, without shuffling them if that table proves small.
+
+    The lookup is stored and counted. Up to `broadcast_rows` it is broadcast. Beyond that this is a
+    `salted_join`, or a plain one if `spread_by` is None because the key identifies a row.
+    """
+    lookup, size = materialize_counted(lookup)
+    if size <= broadcast_rows(rows.sparkSession):
+        return rows.join(F.broadcast(lookup), key, how)
+    if spread_by is None:
+        return rows.join(lookup, key, how)
+    return salted_join(rows, lookup, key, how, spread_by=spread_by)
+
+
 def for_sketching(rows: DataFrame) -> DataFrame:
     """Scan a table in no more tasks than keep the cluster busy.
 
@@ -101,4 +127,4 @@ def for_sketching(rows: DataFrame) -> DataFrame:
     number must therefore follow the cluster's size and not the table's.
     """
     spark = rows.sparkSession
-    return rows.coalesce(max(_shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+    return rows.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))

@@ -1,7 +1,8 @@
 """Starting a session, and running independent actions of one session side by side."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -23,6 +24,22 @@ def start_session(name: str = "cornerwise", settings: dict[str, str] | None = No
     return SparkSession.builder.appName(name).config(map=defaults | (settings or {})).getOrCreate()
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions at once, so that each fills the slots the others leave idle."""
     with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:

@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,10 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._handle)
 
+    def uri(self) -> str:
+        """The path with its file system spelled out, which means the same on every machine."""
+        return self._files.makeQualified(self._handle).toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries."""
         if not self.exists():
@@ -101,6 +106,7 @@ class _Scratch(Folder):
     """A new folder of this run's own making, and therefore the only kind that is ever removed."""
 
     in_scope: ContextVar[list["_Scratch"]] = ContextVar("scratch folders")
+    behind: WeakKeyDictionary[DataFrame, "_Scratch"] = WeakKeyDictionary()
 
     def __init__(self, spark: SparkSession):
         super().__init__(spark, fresh_folder(spark, "scratch"))
@@ -126,16 +132,19 @@ def scratch_scope() -> Iterator[None]:
             scratch.remove()
 
 
-def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
+def materialize(frame: DataFrame, *partition_by: str, compression: str | None = None) -> DataFrame:
     """Compute a frame once into a scratch table in the shared folder, and read it from there.
 
     The result survives the loss of executors, has no lineage, and lets each reader prune columns.
-    The scratch table is removed at the end of the enclosing `scratch_scope`, or of the application.
+    The scratch table is removed by `release`, or else at the end of the enclosing `scratch_scope` or
+    of the application.
     """
     spark = frame.sparkSession
     scratch = _Scratch(spark)
-    frame.write.parquet(scratch.path, mode="append", partitionBy=list(partition_by) or None)
-    return spark.read.schema(frame.schema).parquet(scratch.path)
+    frame.write.parquet(scratch.path, "append", list(partition_by) or None, compression)
+    stored = spark.read.schema(frame.schema).parquet(scratch.path)
+    _Scratch.behind[stored] = scratch
+    return stored
 
 
 def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
@@ -143,3 +152,18 @@ def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     written = Observation()
     stored = materialize(frame.observe(written, F.count("*").alias("rows")))
     return stored, written.get["rows"]
+
+
+def materialize_result(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the frame that `compute` returns, and remove the scratch tables it made on the way."""
+    outer = _Scratch.in_scope.get([])
+    with scratch_scope():
+        result = materialize(compute())
+        outer.append(_Scratch.in_scope.get().pop())
+    return result
+
+
+def release(*stored: DataFrame) -> None:
+    """Remove the scratch tables behind frames that `materialize` returned and that nothing will read again."""
+    for frame in stored:
+        _Scratch.behind.pop(frame).remove()
