@@ -5,7 +5,7 @@ from concurrent.futures import Future
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cornerwise.sources.folders import Folder
+from cornerwise.sources.folders import Folder, finished_output
 from cornerwise.sources.tables import read_table, write_table
 
 
@@ -41,7 +41,7 @@ class SavedStages:
 
     def are_complete(self, *names: str) -> bool:
         """Whether each of the named outputs has been written to its end."""
-        return all(self._folder.child(name).current() for name in names)
+        return all(finished_output(self._folder.spark, self.path(name)) for name in names)
 
     def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The stage's Parquet table; `build` is called only if it has to be made."""

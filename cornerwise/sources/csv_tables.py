@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cornerwise.functions.missing import with_nulls
+from cornerwise.functions.text import DECIMAL
 from cornerwise.schemas import Columns, ddl, quoted
-from cornerwise.sources.folders import Folder, readable_path
+from cornerwise.sources.folders import Export, readable_path
 
 # Besides the empty field, the texts that spreadsheets and data frame libraries write for "missing".
 MISSING_TOKENS = (
@@ -50,7 +51,7 @@ def write_csv(table: DataFrame, path: str) -> None:
     """Write UTF-8 CSV with a header, replacing an earlier output. Null and NaN are empty fields."""
     writer = with_nulls(table, empty_texts=False).write
     writer = writer.options(**_DIALECT, emptyValue="", maxRecordsPerFile=RECORDS_PER_FILE)
-    Folder(table.sparkSession, path).publish(writer.csv)
+    Export(table.sparkSession, path).publish(writer.csv)
 
 
 def csv_header(spark: SparkSession, path: str) -> list[str]:
@@ -58,6 +59,16 @@ def csv_header(spark: SparkSession, path: str) -> list[str]:
     return spark.read.options(**_READ_OPTIONS).csv(readable_path(spark, path)).columns
 
 
+def with_further_columns(spark: SparkSession, path: str, columns: Columns) -> Columns:
+    """`columns` and all others of the header: as doubles if they hold nothing but numbers, and else as texts."""
+    further = [name for name in csv_header(spark, path) if name not in columns]
+    if not further:
+        return columns
+    checks = (rf"bool_and({quoted(name)} RLIKE r'\A *{DECIMAL} *\z') IS NOT FALSE" for name in further)
+    is_numeric = read_csv(spark, path, dict.fromkeys(further, "string")).selectExpr(*checks).first()
+    return columns | {name: "double" if numeric else "string" for name, numeric in zip(further, is_numeric)}
+
+
 def read_csv(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     """Read CSV files that share a header, giving each column the type declared for its name.
 

@@ -3,7 +3,7 @@
 An output is never overwritten in place. Each write goes to the next numbered version inside the
 output's folder (``matchups/v000002``), and readers take the newest version that is marked complete.
 A write that is stopped therefore leaves the previous result readable, and no job has to delete
-anything at a path it was given.
+anything at a path it was given. An `Export`, which other tools read, shows only its current files.
 """
 
 import posixpath
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 COMPLETE_MARKER = "_SUCCESS"
 _VERSION = re.compile(r"v\d{6}")
+_SHOWN_FILE = re.compile(r"part-(?P<version>v\d{6})-(?P<rest>.+)")
 
 
 class Folder:
@@ -30,6 +31,7 @@ class Folder:
         self.path = str(path)
         self._handle = spark._jvm.org.apache.hadoop.fs.Path(self.path)
         self._files = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._published: list[str] = []
 
     def child(self, name: str) -> "Folder":
         return Folder(self.spark, posixpath.join(self.path, name))
@@ -37,6 +39,10 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._handle)
 
+    def touch(self) -> None:
+        """Put an empty file at this path."""
+        self._files.createNewFile(self._handle)
+
     def uri(self) -> str:
         """The path with its file system spelled out, which means the same on every machine."""
         return self._files.makeQualified(self._handle).toUri().toASCIIString()
@@ -66,19 +72,69 @@ class Folder:
         target = posixpath.join(self.path, version)
         write(target)
         self._files.createNewFile(self._marker(version))
+        self._published.append(version)
+        return target
+
+    def republish(self, write: Callable[[str], None]) -> str:
+        """Publish again, and then remove the version that this very object published last, as a mere draft."""
+        draft = self._published.pop()
+        target = self.publish(write)
+        self._files.delete(self._handle.suffix(f"/{draft}"), True)
         return target
 
     def _marker(self, version: str):
         return self._handle.suffix(f"/{version}/{COMPLETE_MARKER}")
 
 
+class Export(Folder):
+    """A folder of text files that any tool can load, because it shows the current version and no other.
+
+    Versions are written under `_versions`, which readers skip for its underscore. Once one is complete,
+    the files on show move back to their own version and the new ones move out. The version is part of
+    their names, so no other file in the folder is touched. Whoever comes next finishes a stopped move.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._history = self.child("_versions")
+
+    def versions(self) -> list[str]:
+        return self._history.versions()
+
+    def current(self) -> str | None:
+        """A pattern for the files of the newest complete version, if there is one."""
+        newest = self._history.current()
+        return newest and self._show(posixpath.basename(newest))
+
+    def publish(self, write: Callable[[str], None]) -> str:
+        return self._show(posixpath.basename(self._history.publish(write)))
+
+    def _show(self, version: str) -> str:
+        waiting = [name for name in self._history.child(version).names() if name.startswith("part-")]
+        for shown in filter(None, map(_SHOWN_FILE.fullmatch, self.names() if waiting else [])):
+            if shown["version"] != version:
+                self._move(shown[0], f"_versions/{shown['version']}/part-{shown['rest']}")
+        for name in waiting:
+            self._move(f"_versions/{version}/{name}", name.replace("part-", f"part-{version}-", 1))
+        return posixpath.join(self.path, f"part-{version}-*")
+
+    def _move(self, source: str, target: str) -> None:
+        source, target = (self._handle.suffix(f"/{name}") for name in (source, target))
+        if not self._files.rename(source, target) and not self._files.exists(target):
+            raise OSError(f"could not move {source} to {target}")
+
+
+def finished_output(spark: SparkSession, path: str) -> str | None:
+    """What to read for the newest complete write to `path`, be it a table or an export."""
+    return Export(spark, path).current() or Folder(spark, path).current()
+
+
 def readable_path(spark: SparkSession, path: str) -> str:
     """What to read for `path`: its current version, or the path itself if another tool wrote it."""
-    folder = Folder(spark, path)
-    current = folder.current()
-    if current is None and folder.versions():
+    current = finished_output(spark, path)
+    if current is None and (Folder(spark, path).versions() or Export(spark, path).versions()):
         raise FileNotFoundError(f"no write to {path} has finished")
-    return current or folder.path
+    return current or str(path)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -103,7 +159,7 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 class _Scratch(Folder):
-    """A new folder of this run's own making, and therefore the only kind that is ever removed."""
+    """A new folder of this run's own making, which may therefore be removed."""
 
     in_scope: ContextVar[list["_Scratch"]] = ContextVar("scratch folders")
     behind: WeakKeyDictionary[DataFrame, "_Scratch"] = WeakKeyDictionary()
@@ -147,10 +203,10 @@ def materialize(frame: DataFrame, *partition_by: str, compression: str | None =
     return stored
 
 
-def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
-    """As `materialize`, and the number of rows, which is counted while they are written."""
+def materialize_counted(frame: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+    """As `materialize`, and the number of rows, or of those that meet a condition, counted while they are written."""
     written = Observation()
-    stored = materialize(frame.observe(written, F.count("*").alias("rows")))
+    stored = materialize(frame.observe(written, F.count_if(F.expr(condition)).alias("rows")))
     return stored, written.get["rows"]
 
 

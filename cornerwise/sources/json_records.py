@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cornerwise.functions.missing import with_nulls
 from cornerwise.schemas import Columns, ddl
-from cornerwise.sources.folders import Folder, readable_path
+from cornerwise.sources.folders import Export, readable_path
 
 _STANDARD_JSON_WITH_NAN = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 
@@ -15,7 +15,7 @@ _STANDARD_JSON_WITH_NAN = {"allowSingleQuotes": "false", "allowNonNumericNumbers
 def write_json(records: DataFrame, path: str) -> None:
     """Write JSON Lines, replacing an earlier output. Every object has every key, and NaN is null."""
     writer = with_nulls(records, empty_texts=False).write.option("ignoreNullFields", False)
-    Folder(records.sparkSession, path).publish(writer.json)
+    Export(records.sparkSession, path).publish(writer.json)
 
 
 def read_json(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
@@ -29,14 +29,18 @@ def with_records(files: DataFrame, keys: Iterable[str]) -> DataFrame:
     The declared `keys` are read as variants. That tells an absent key from a null one, and a value
     of the wrong type then spoils neither its record nor its file.
     """
-    # Spark would take a lone object for an array and overlook text after the array. The wrapper
-    # exposes both: its closing member is reached only if the content is a single value.
-    wrapped = F.concat(F.lit('{"records":'), "content", F.lit(',"closed":true}'))
-    schema = f"records array<struct<{', '.join(f'{key}: variant' for key in keys)}>>, closed boolean"
+    # Spark would take a lone object for an array and overlook text after the array. A wrapper exposes
+    # both: its only other member is reached just if the content is a single value. The content cannot
+    # forge that member, whose name is its own hash. The second, strict parse allows no constant but NaN.
+    seal = F.xxhash64("content").cast("string")
+    wrapped = F.concat(F.lit('{"records":'), "content", F.lit(',"'), seal, F.lit('":0}'))
+    members = F.json_object_keys(F.replace(wrapped, F.lit("NaN"), F.lit("null")))
+    schema = f"records array<struct<{', '.join(f'{key}: variant' for key in keys)}>>"
+    whole = F.when(members == F.array(F.lit("records"), seal), F.from_json(wrapped, schema, _STANDARD_JSON_WITH_NAN))
     # As a generator the parse runs once per file; filters on its result cannot copy it.
-    parsed = files.select("*", F.inline_outer(F.array(F.from_json(wrapped, schema, _STANDARD_JSON_WITH_NAN))))
-    checked = F.expr("IF(closed AND forall(records, record -> record IS NOT NULL), records, NULL)")
-    return parsed.withColumn("records", checked).drop("content", "closed")
+    parsed = files.select("*", F.inline_outer(F.array(whole)))
+    checked = F.expr("IF(forall(records, record -> record IS NOT NULL), records, NULL)")
+    return parsed.withColumn("records", checked).drop("content")
 
 
 def typed_value(variant: str, kind: str) -> str:

@@ -52,6 +52,11 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(readable_path(spark, path))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of a frame's size. For a plain scan that is the size of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: schemas.Columns) -> DataFrame:
     """A few rows of plain values, such as a model's weights, as one partition made in the JVM."""
     text = json.dumps([dict(zip(columns, row)) for row in rows])

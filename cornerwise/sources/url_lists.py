@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cornerwise.functions.text import lines, strip
 from cornerwise.operators.timelines import with_position
-from cornerwise.sources.folders import Folder, readable_path
+from cornerwise.sources.folders import Export, readable_path
 
 
 def saved_url_lines(files: DataFrame, *file_names: str) -> DataFrame:
@@ -27,7 +27,7 @@ def write_url_list(links: DataFrame, order: Sequence[str], path: str, column: st
     Every row gives exactly one line: line breaks are removed, and null becomes a blank line.
     """
     line = strip(F.translate(F.coalesce(column, F.lit("")), "\r\n", ""))
-    Folder(links.sparkSession, path).publish(links.orderBy(*order).select(line.alias("url")).write.text)
+    Export(links.sparkSession, path).publish(links.orderBy(*order).select(line.alias("url")).write.text)
 
 
 def read_url_list(spark: SparkSession, path: str) -> DataFrame:

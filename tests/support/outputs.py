@@ -7,17 +7,13 @@ from pathlib import Path
 from cornerwise.sources.folders import COMPLETE_MARKER
 
 
-def _newest_marker(folder: Path) -> Path:
-    return max(folder.glob(f"v*/{COMPLETE_MARKER}"))
-
-
 def part_files(folder: Path) -> list[Path]:
-    return sorted(_newest_marker(folder).parent.glob("part-*"))
+    return sorted(folder.glob("part-*"))
 
 
 def unmark(folder: Path) -> None:
-    """Make the newest version of an output look as if its write had been stopped."""
-    _newest_marker(folder).unlink()
+    """Make the newest version of a table look as if its write had been stopped."""
+    max(folder.glob(f"v*/{COMPLETE_MARKER}")).unlink()
 
 
 def text_lines(folder: Path) -> list[str]:
