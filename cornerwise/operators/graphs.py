@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cornerwise.operators.matchups import fighters_of
-from cornerwise.operators.skew import HotKeys, hot_keys, hot_rows, salted_join
-from cornerwise.sources.folders import materialize, materialize_counted
+from cornerwise.operators.skew import HotKeys, hot_keys, hot_rows, in_tasks_for, lookup_join, salted_join
+from cornerwise.sources.folders import materialize, materialize_counted, materialize_result, release
 
-# The levels of a search are stored together this often, so that its plan stays small at any depth.
+# A search drops the links into reached pages once those have grown by this share of the unreached
+# ones, and at the latest after this many levels, so that its plan stays small at any depth.
+PRUNING_SHARE = 0.25
 LEVELS_PER_PLAN = 8
 
 
@@ -74,24 +76,27 @@ def _shared_opponents(pairings: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, size: int | None = None) -> DataFrame:
     """`node, component` for the nodes of a two-column edge table, without loops and null ends.
 
     In each pass every node merges into its neighbour of lowest hash, and the edges between merged
     nodes vanish. The graph shrinks geometrically, so even a long chain takes few passes (Bögeholz,
-    Brand and Todor, 2020).
+    Brand and Todor, 2020). `size` is a bound on the number of edges, if one is known.
     """
-    merges = []
+    merges, spent = [], []
     edges = edges.toDF("node", "other")
     for step in count():
         both_ways = edges.where("node <> other").selectExpr("stack(2, node, other, other, node) AS (node, other)")
-        arcs, size = materialize_counted(both_ways.distinct())
+        arcs = both_ways.distinct()
+        arcs, size = materialize_counted(arcs if size is None else in_tasks_for(arcs, 2 * size))
+        release(*spent)
+        spent = [arcs]
         if size == 0:
             break
         # One order serves two passes: the first pulls a hub down, the second its remaining spokes.
         ranked = (f"struct(xxhash64({step // 2}, {end}) AS rank, {end} AS name)" for end in ("node", "other"))
         lowest = F.expr(f"min(least({', '.join(ranked)})).name AS component")
-        merge = materialize(arcs.groupBy("node").agg(lowest))
+        merge = materialize(in_tasks_for(arcs.groupBy("node").agg(lowest), size))
         hot = hot_keys(arcs.select("node")) if size > hot_rows(edges.sparkSession) else HotKeys()
         for end in ("node", "other"):
             arcs = salted_join(arcs, merge.toDF(end, f"{end}_into"), end, "inner", hot)
@@ -131,22 +136,30 @@ def opponent_groups(bouts: DataFrame) -> DataFrame:
 def link_depths(pages: DataFrame) -> DataFrame:
     """`url, kind, depth`: the fewest links from an index page, for pages with their `hrefs`.
 
-    The search goes breadth first until a level is empty, and writes only that level each time. Pages
-    go by the id of their fetch, which is far shorter than their URL.
+    The search goes breadth first until a level is empty. The links stay where they are while a level is
+    small enough to broadcast, and they shrink as their targets are reached. Pages go by the id of their
+    fetch, which is far shorter than their URL.
     """
-    pages = materialize(pages.selectExpr("fetch_id AS page", "url", "kind", "array_distinct(hrefs) AS hrefs"))
+    return materialize_result(lambda: _search(pages))
+
+
+def _search(pages: DataFrame) -> DataFrame:
+    numbered = pages.selectExpr("fetch_id AS page", "url", "kind", "array_distinct(hrefs) AS hrefs")
+    pages, unreached = materialize_counted(numbered)
     anchors = pages.selectExpr("page", "explode(hrefs) AS url")
     targets = pages.where("kind <> 'index'").selectExpr("url", "page AS target")
     links = materialize(salted_join(anchors, targets, "url", "inner").drop("url"))
-    hot = hot_keys(links.select("page"))
 
-    level = reached = pages.where("kind = 'index'").selectExpr("page", "0 AS depth")
+    level = settled = pages.where("kind = 'index'").selectExpr("page", "0 AS depth")
+    recent, n_recent = level.limit(0), 0
     for depth in count(1):
-        linked = salted_join(links, level, "page", "left_semi", hot).selectExpr("target AS page").distinct()
-        level, size = materialize_counted(linked.join(reached, "page", "left_anti"))
+        linked = lookup_join(links, level.select("page"), "page", "left_semi").selectExpr("target AS page").distinct()
+        level, size = materialize_counted(linked.join(recent, "page", "left_anti").withColumn("depth", F.lit(depth)))
         if size == 0:
-            break
-        reached = reached.union(level.withColumn("depth", F.lit(depth)))
-        if depth % LEVELS_PER_PLAN == 0:
-            reached = materialize(reached)
-    return pages.join(reached, "page", "left").select("url", "kind", "depth")
+            return pages.join(settled.union(recent), "page", "left").select("url", "kind", "depth")
+        recent, n_recent = recent.union(level), n_recent + size
+        if n_recent >= PRUNING_SHARE * unreached or depth % LEVELS_PER_PLAN == 0:
+            pruned = materialize(lookup_join(links, recent.selectExpr("page AS target"), "target", "left_anti"))
+            release(links)
+            links, settled, unreached = pruned, materialize(settled.union(recent)), unreached - n_recent
+            recent, n_recent = level.limit(0), 0

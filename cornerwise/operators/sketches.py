@@ -1,29 +1,33 @@
 """Overviews of the scrapes and the fetch log from sketches of bounded size."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cornerwise.operators.pages import page_kind
 from cornerwise.operators.skew import for_sketching
+from cornerwise.sources.folders import materialize
 
 # A distinct count keeps 2 ** this many hashes: exact up to there, and about 0.8% off beyond.
 DISTINCT_SKETCH_BITS = 14
+SKETCHES_PER_UNION = 1_000
 
 
 def active_fighters(scrapes: DataFrame) -> DataFrame:
     """Estimated distinct fighters and bouts per class and quarter (`level` 2), per class (1) and overall (0).
 
     The scrapes are read once. The upper levels unite the sketches of the lowest, and a theta sketch
-    depends only on the set of URLs, not on their order or repeats.
+    depends only on the set of URLs, not on their order or repeats. The sketches of neighbouring splits
+    are united first, so that no task gets one from every split.
     """
-    corners = for_sketching(scrapes).selectExpr(
+    corners = scrapes.selectExpr(
+        f"spark_partition_id() DIV {SKETCHES_PER_UNION} AS splits",
         "nullif(weight_class, '') AS weight_class",
         "trunc(date(scraped_at), 'quarter') AS quarter",
         "stack(2, red_url, fight_url, blue_url, NULL) AS (fighters, bouts)",
     )
     counted = ("fighters", "bouts")
     # A sketch skips empty texts, so every URL gets a suffix.
-    quarters = corners.groupBy("weight_class", "quarter").agg(
+    quarters = corners.groupBy("weight_class", "quarter", "splits").agg(
         F.count("bouts").alias("row_count"),
         *(F.theta_sketch_agg(F.concat(name, F.lit("/")), DISTINCT_SKETCH_BITS).alias(name) for name in counted),
     )
@@ -41,10 +45,10 @@ def most_fetched(fetches: DataFrame, one_in: int = 1_000) -> DataFrame:
     A frequent-items sketch first names at most `2 * one_in` candidates, among them every such URL.
     Only those are then counted, so the long tail of URLs is never shuffled.
     """
-    urls = fetches.select("url")
-    total = urls.count()
-    sketch = for_sketching(urls).freqItems(["url"], 1 / (2 * one_in))
-    candidates = sketch.selectExpr("explode(url_freqItems) AS url")
+    urls, scanned = fetches.select("url"), Observation()
+    sketch = for_sketching(urls).observe(scanned, F.count("*").alias("rows")).freqItems(["url"], 1 / (2 * one_in))
+    candidates = materialize(sketch.selectExpr("explode(url_freqItems) AS url"))
+    total = scanned.get["rows"]
     counts = urls.join(F.broadcast(candidates), "url", "left_semi").groupBy("url").count()
     return counts.where(F.col("count") * one_in > total).select(
         "url",

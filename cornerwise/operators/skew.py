@@ -14,16 +14,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cornerwise.sources.folders import materialize_counted
+from cornerwise.sources.tables import estimated_bytes
 
 HOT_ROWS_SETTING = "spark.cornerwise.hotKeyRows"
 DEFAULT_HOT_ROWS = 20_000
 
 BROADCAST_ROWS_SETTING = "spark.cornerwise.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 500_000
+# A word of a bitmap is two longs, so this many take no more room than one of those rows may.
+BITMAP_WORDS_PER_ROW = 8
 
 # A lane holds at most this fraction of a shuffle partition's fair share of the rows.
 LANES_PER_PARTITION = 4
 
+NARROW_ROWS_PER_TASK = 1_000_000
+SKETCH_TASK_BYTES = 1 << 30
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -120,11 +126,52 @@ def lookup_join(
     return salted_join(rows, lookup, key, how, spread_by=spread_by)
 
 
+def with_group_totals(rows: DataFrame, key: str, spread_by: str, *totals: Column) -> DataFrame:
+    """Add aggregates over each row's group, as a window would, but without gathering a group in one task.
+
+    Rows are dealt into 64 lanes by `spread_by`, and a group's totals go to just the lanes that it uses.
+    That needs no count beforehand, and both sides of the join then come straight from a shuffle, so
+    adaptive execution splits a lane that is still too large. Rows with a null key are dropped.
+    """
+    dealt = rows.withColumn("_lane", F.expr(f"pmod(hash({spread_by}), 64)"))
+    groups = dealt.groupBy(key).agg(F.expr("bit_or(shiftleft(1L, _lane)) AS _lane"), *totals)
+    used = F.expr("filter(sequence(0, 63), lane -> getbit(_lane, lane) = 1)")
+    return dealt.join(groups.withColumn("_lane", F.explode(used)), [key, "_lane"]).drop("_lane")
+
+
+def thinned_to(rows: DataFrame, wanted: DataFrame, size: int | None = None) -> DataFrame:
+    """The rows whose key is in the one-column frame `wanted`, with nearly all others dropped in the scan.
+
+    A few keys are broadcast. Many are hashed into a bitmap of a bounded size, which is broadcast in
+    their place, and only the rows that it lets through are shuffled for the exact join. Pass `size`
+    if `wanted` is already stored and counted.
+    """
+    (key,) = wanted.columns
+    if size is None:
+        wanted, size = materialize_counted(wanted)
+    most = broadcast_rows(rows.sparkSession)
+    if size <= most:
+        return rows.join(F.broadcast(wanted), key, "left_semi")
+    word = F.expr(f"pmod(xxhash64({key}), {min(size, BITMAP_WORDS_PER_ROW * most)}) AS _word")
+    bit = F.expr(f"shiftleft(1L, pmod(hash({key}), 64))")
+    bitmap = wanted.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    probed = rows.select("*", word).join(F.broadcast(bitmap), "_word")
+    return probed.where(F.col("_bits").bitwiseAND(bit) != 0).drop("_word", "_bits").join(wanted, key, "left_semi")
+
+
+def in_tasks_for(rows: DataFrame, size: int) -> DataFrame:
+    """Finish a step over at most `size` narrow rows in no more tasks than they need, or than there are cores.
+
+    A job of many small steps would otherwise spend its time on a task and a file per shuffle partition.
+    """
+    return rows.coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(size / NARROW_ROWS_PER_TASK)))
+
+
 def for_sketching(rows: DataFrame) -> DataFrame:
-    """Scan a table in no more tasks than keep the cluster busy.
+    """Scan a table in tasks of `SKETCH_TASK_BYTES` each, or in as many as keep the cluster busy.
 
-    Each task makes a sketch per group, and a single task merges all of a group's sketches. Their
-    number must therefore follow the cluster's size and not the table's.
+    This is for sketches that Spark merges in a single task per group, which should not get one from
+    every small split. The tasks still grow in number with the table, and not in size.
     """
-    spark = rows.sparkSession
-    return rows.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+    busy = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(max(busy, min(math.ceil(estimated_bytes(rows) / SKETCH_TASK_BYTES), 2**31 - 1)))

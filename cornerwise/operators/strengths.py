@@ -1,19 +1,23 @@
 """Bradley-Terry strengths: a fighter of strength s beats one of strength t with chance s / (s + t)."""
 
+import math
+from itertools import count
+
 import numpy as np
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cornerwise.operators.skew import HotKeys, hot_keys, salted_join
-from cornerwise.sources.folders import materialize
+from cornerwise.sources.folders import materialize, release
 
 # Every fighter has this many imagined wins, and as many losses, against a strength of 1. That keeps
 # unbeaten fighters finite and gives unconnected groups a common scale.
 IMAGINED_WINS = 2
 
 REMEMBERED_PASSES = 8
-MAX_PASSES = 1_000
 MAX_EXTRAPOLATION = 3
+# Mixed steps do not lower the error in every pass. This many passes without a new low mean that it is stuck.
+STALLED_PASSES = 100
 
 
 def fighter_strengths(bouts: DataFrame, tolerance: float = 0.005) -> DataFrame:
@@ -22,7 +26,7 @@ def fighter_strengths(bouts: DataFrame, tolerance: float = 0.005) -> DataFrame:
     Each pass is a join and an aggregate that apply the fixed-point update of Newman (2023) to the log
     strengths. The last few updates are then mixed so that their steps cancel (Anderson, 1965), which
     needs only the steps' inner products. The passes end once the relative error of every strength is
-    bounded by `tolerance`.
+    bounded by `tolerance`, and fail only if that bound stops falling.
     """
     records, results = _numbered(bouts)
     hot = hot_keys(results.selectExpr("explode(array(victor, loser)) AS id"))
@@ -31,7 +35,8 @@ def fighter_strengths(bouts: DataFrame, tolerance: float = 0.005) -> DataFrame:
         f"ln((wins + {IMAGINED_WINS}) / (losses + {IMAGINED_WINS})) AS rating",
         "CAST(array() AS array<struct<step: double, target: double>>) AS updates",
     )
-    for done in range(MAX_PASSES):
+    lowest_error, lowest_at, stored = math.inf, 0, []
+    for done in count():
         remembered = min(done + 1, REMEMBERED_PASSES)
         products = ", ".join(
             f"sum(weight * updates[{i}].step * updates[{j}].step)" for i, j in zip(*np.triu_indices(remembered))
@@ -41,13 +46,18 @@ def fighter_strengths(bouts: DataFrame, tolerance: float = 0.005) -> DataFrame:
             progress, F.expr("coalesce(max(error_bound), 0) AS error"), F.expr(f"array({products}) AS products")
         )
         fighters = materialize(updated.select("id", "rating", "updates"))
+        release(*stored)
+        stored = [fighters]
         if progress.get["error"] <= tolerance:
+            release(results)
             return records.join(fighters, "id").selectExpr("fighter_url", "wins", "losses", "exp(rating) AS strength")
+        lowest_error, lowest_at = min((lowest_error, lowest_at), (progress.get["error"], done))
+        if done - lowest_at >= STALLED_PASSES:
+            raise ArithmeticError(f"the error of the strengths stopped falling at {lowest_error:.3g}")
         shares = _mixing_shares(progress.get["products"], remembered)
         mixed = " + ".join(f"{share!r}d * updates[{i}].target" for i, share in enumerate(shares))
         lowest, highest = (f"updates[0].target {sign} {MAX_EXTRAPOLATION}" for sign in "-+")
         fighters = fighters.withColumn("rating", F.expr(f"least(greatest({mixed}, {lowest}), {highest})"))
-    raise ArithmeticError(f"strengths did not settle within {MAX_PASSES} passes")
 
 
 def _numbered(bouts: DataFrame) -> tuple[DataFrame, DataFrame]:
