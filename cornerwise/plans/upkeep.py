@@ -3,6 +3,7 @@
 The newest scrape of a key always wins, so deliveries may come in any order and more than once.
 """
 
+from functools import partial
 from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from cornerwise.operators.history import with_actions
 from cornerwise.operators.latest import current_bouts, current_profiles, latest
 from cornerwise.operators.matchups import fighters_of, matchup_table
-from cornerwise.operators.skew import salted_join
+from cornerwise.operators.skew import lookup_join
 from cornerwise.schemas import BOUT, BOUT_SCRAPES, BOUT_URLS, MATCHUP, PROFILE, SCRAPE_ORDER
 from cornerwise.session import in_parallel
 from cornerwise.sources.folders import materialize
@@ -23,6 +24,7 @@ _STORED_PROFILE = {
     "scraped_at": "timestamp_ntz",
     "first_scraped_at": "timestamp_ntz",
 } | PROFILE
+_CORNER = {"fighter_url": "string", "fight_url": "string"}
 
 
 class ProfileTable(MergedTable):
@@ -54,15 +56,16 @@ class BoutTable(MergedTable):
 class MatchupStore:
     """The matchup table, with the current bouts and profiles from which it is made.
 
-    A delivery recomputes only the bouts that it holds and the bouts of the fighters that it holds.
-    The matchups are merged last, so after a stop they are the previous ones, and applying the same
-    delivery again completes the work.
+    A delivery reads and recomputes only the bouts that it holds and, as the index `corners` lists them,
+    the bouts of the fighters that it holds. The matchups are merged last, so after a stop they are the
+    previous ones, and applying the same delivery again completes the work.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self.bouts = BoutTable(spark, join(folder, "bouts"))
         self.profiles = ProfileTable(spark, join(folder, "profiles"))
+        self.corners = MergedTable(spark, join(folder, "corners"), _CORNER, ["fighter_url"], DataFrame.distinct)
         self.matchups = RevisedTable(spark, join(folder, "matchups"), BOUT_URLS | MATCHUP, ["fight_url"])
 
     def read(self) -> DataFrame:
@@ -72,12 +75,14 @@ class MatchupStore:
     def apply(self, bout_scrapes: DataFrame, profile_scrapes: DataFrame, batch: int | None = None) -> None:
         """Merge a delivery of both kinds of scrapes. A stream passes its batch id."""
         is_first = self.bouts.is_new() and self.profiles.is_new()
-        merges = [lambda: self.bouts.merge(bout_scrapes, batch), lambda: self.profiles.merge(profile_scrapes, batch)]
-        bouts, profiles = in_parallel(self._spark, merges)
+        corners = bout_scrapes.selectExpr("fight_url", "explode(array(red_url, blue_url)) AS fighter_url").dropna()
+        deliveries = {self.bouts: bout_scrapes, self.profiles: profile_scrapes, self.corners: corners}
+        merges = [partial(table.merge, rows, batch) for table, rows in deliveries.items()]
+        bouts, profiles, _ = in_parallel(self._spark, merges)
         if not is_first:
-            corners = self.bouts.unreduced().selectExpr("fight_url", "explode(array(red_url, blue_url)) AS fighter_url")
-            reached = salted_join(corners, profiles, "fighter_url", "left_semi").select("fight_url")
-            bouts = materialize(self.bouts.read(only=reached.union(bouts.select("fight_url"))))
+            listed = self.corners.unreduced(near=profiles)
+            reached = lookup_join(listed, profiles.select("fighter_url"), "fighter_url", "left_semi")
+            bouts = materialize(self.bouts.read(only=reached.select("fight_url").union(bouts.select("fight_url"))))
             profiles = self.profiles.read(only=fighters_of(bouts))
         self.matchups.merge(matchup_table(bouts, profiles), batch)
 

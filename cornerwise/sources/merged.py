@@ -4,14 +4,19 @@ import re
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cornerwise.operators.latest import latest
 from cornerwise.schemas import Columns, ddl
 from cornerwise.sources.folders import Folder
 
+SLICE_ROWS_SETTING = "spark.cornerwise.sliceRows"
+DEFAULT_SLICE_ROWS = 1_000_000
+
 _PART_NAME = re.compile(r"batches-(\d+)-(\d+)-folds-(\d+)")
+_SLICE_NAME = re.compile(r"slice=(\d+)-of-(\d+)")
+_STREAM_MARK = "stream-"
 
 
 class _Part(NamedTuple):
@@ -35,6 +40,9 @@ class MergedTable:
     together. Every `parts_per_fold` parts of like age are folded into one, so a row is rewritten only
     a few times however many merges follow. A part counts only once it is complete, so a stopped merge
     changes nothing. There must be only one writer at a time.
+
+    A large part is cut into slices of about `spark.cornerwise.sliceRows` rows by each row's `slot`, a
+    hash of the keys unless another whole number is given. A lookup reads only the slices of its slots.
     """
 
     def __init__(
@@ -45,6 +53,7 @@ class MergedTable:
         keys: Sequence[str],
         reduce: Callable[[DataFrame], DataFrame],
         parts_per_fold: int = 16,
+        slot: Column | None = None,
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
@@ -52,19 +61,24 @@ class MergedTable:
         self._keys = list(keys)
         self._reduce = reduce
         self._parts_per_fold = parts_per_fold
+        self._slot = F.xxhash64(*keys) if slot is None else slot
 
     def merge(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Merge a delivery and return it as stored.
 
         A stream passes its batch id, so that a replay replaces the first attempt. It must therefore have
-        the table to itself. An id below the last one means that it has lost its checkpoint, and is refused.
+        the table to itself: it is refused a table that anyone else has filled, itself with a lost
+        checkpoint included, and nobody else can merge into its table.
         """
-        last_batch = self._last_batch()
+        names = self._folder.names()
+        parts = _parts_among(names)
+        last_batch = _last_batch(parts)
+        self._claim(names, is_stream=batch is not None)
         batch = last_batch + 1 if batch is None else batch
         if batch < last_batch:
             raise ValueError(f"{self._folder.path} already holds batch {last_batch}, so it cannot take batch {batch}")
         delivered = newest = self._write(self._delivered(rows, batch), _Part(batch, batch, 0))
-        older, others = self._live_parts(before=batch), self._parts_per_fold - 1
+        older, others = self._live_parts(batch, parts), self._parts_per_fold - 1
         while len(older) >= others and older[others - 1].folds <= newest.folds:
             alike, older = [newest, *older[:others]], older[others:]
             newest = self._write(self._reduce(self._scan(alike)), _Part(alike[-1].first, batch, newest.folds + 1))
@@ -73,14 +87,14 @@ class MergedTable:
     def read(self, only: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """The table, or its rows with the keys in `only`; with `before`, as that batch found it."""
         parts = self._live_parts(before)
-        rows = self._scan(parts)
+        rows = self._scan(parts, only)
         if only is not None and parts:
             rows = rows.join(only.select(*self._keys).distinct(), self._keys, "left_semi")
         return (self._reduce(rows) if len(parts) > 1 else rows).selectExpr(*self._columns)
 
-    def unreduced(self) -> DataFrame:
-        """All current rows among some superseded ones, for searches that can spare the shuffle."""
-        return self._scan(self._live_parts())
+    def unreduced(self, near: DataFrame | None = None) -> DataFrame:
+        """All current rows, or at least those in the slots of `near`, among some superseded ones."""
+        return self._scan(self._live_parts(), near)
 
     def is_new(self) -> bool:
         """Whether no merge has been completed yet."""
@@ -88,36 +102,68 @@ class MergedTable:
 
     def superseded_paths(self) -> list[str]:
         """The folders that neither a new reader nor a replay of the last merge needs. They may be deleted."""
-        last_batch = self._last_batch()
-        needed = {part.name for part in [*self._live_parts(), *self._live_parts(before=last_batch)]}
-        spare = [part for part in self._all_parts() if part.last < last_batch and part.name not in needed]
+        parts = _parts_among(self._folder.names())
+        last_batch = _last_batch(parts)
+        needed = {part.name for before in (None, last_batch) for part in self._live_parts(before, parts)}
+        spare = [part for part in parts if part.last < last_batch and part.name not in needed]
         return [self._folder.child(part.name).path for part in spare]
 
     def _delivered(self, rows: DataFrame, batch: int) -> DataFrame:
         """What to store of a delivery: one row per key."""
         return self._reduce(rows.selectExpr(*self._columns))
 
-    def _all_parts(self) -> list[_Part]:
-        matches = filter(None, map(_PART_NAME.fullmatch, self._folder.names()))
-        return [_Part(*map(int, match.groups())) for match in matches]
-
-    def _last_batch(self) -> int:
-        return max((part.last for part in self._all_parts()), default=-1)
-
-    def _live_parts(self, before: int | None = None) -> list[_Part]:
+    def _claim(self, names: list[str], is_stream: bool) -> None:
+        """Mark an empty table with the id of the stream that fills it, and refuse every other writer."""
+        stream = self._spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "without-id"
+        own = [_STREAM_MARK + stream] if is_stream else []
+        marks = [name for name in names if name.startswith(_STREAM_MARK)]
+        if marks == own:
+            return
+        if marks or _parts_among(names):
+            raise ValueError(f"{self._folder.path} belongs to another writer, whose rows this merge could replace")
+        self._folder.child(*own).touch()
+
+    def _live_parts(self, before: int | None = None, parts: list[_Part] | None = None) -> list[_Part]:
         """The fewest complete parts that hold every batch before the given one, newest first."""
-        live = []
-        for part in sorted(self._all_parts(), key=lambda part: (part.last, part.folds), reverse=True):
+        parts, live = _parts_among(self._folder.names()) if parts is None else parts, []
+        for part in sorted(parts, key=lambda part: (part.last, part.folds), reverse=True):
             if (before is None or part.last < before) and (path := self._folder.child(part.name).current()):
                 live.append(part._replace(path=path))
                 before = part.first
         return live
 
     def _write(self, rows: DataFrame, part: _Part) -> _Part:
-        return part._replace(path=self._folder.child(part.name).publish(rows.write.parquet))
-
-    def _scan(self, parts: list[_Part]) -> DataFrame:
-        return self._spark.read.schema(ddl(self._columns)).parquet(*(part.path for part in parts))
+        folder, written = self._folder.child(part.name), Observation()
+        stored = part._replace(path=folder.publish(rows.observe(written, F.count("*").alias("rows")).write.parquet))
+        slice_rows = int(self._spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+        if written.get["rows"] <= slice_rows:
+            return stored
+        slices = 1 << ((written.get["rows"] - 1) // slice_rows).bit_length()
+        name = F.concat(F.pmod(self._slot, F.lit(slices)).cast("string"), F.lit(f"-of-{slices}"))
+        sliced = self._scan([stored]).withColumn("slice", name).hint("rebalance", "slice")
+        return part._replace(path=folder.republish(sliced.write.partitionBy("slice").parquet))
+
+    def _scan(self, parts: list[_Part], near: DataFrame | None = None) -> DataFrame:
+        paths, slices = [], {}
+        for part in parts:
+            own = list(filter(None, map(_SLICE_NAME.fullmatch, Folder(self._spark, part.path).names())))
+            slices |= {f"{part.path}/{name[0]}": (int(name[1]), int(name[2])) for name in own}
+            paths += [] if own else [part.path]
+        if slices and near is not None:
+            # The numbers of slices are powers of two, so a row's slice in the finest cut tells all others.
+            cuts = {of for _, of in slices.values()}
+            finest = near.select(F.pmod(self._slot, F.lit(max(cuts)))).dropna().distinct().collect()
+            touched = {(number % of, of) for (number,) in finest for of in cuts}
+            slices = [path for path, place in slices.items() if place in touched]
+        return self._spark.read.schema(ddl(self._columns)).parquet(*paths, *slices)
+
+
+def _parts_among(names: list[str]) -> list[_Part]:
+    return [_Part(*map(int, match.groups())) for match in filter(None, map(_PART_NAME.fullmatch, names))]
+
+
+def _last_batch(parts: list[_Part]) -> int:
+    return max((part.last for part in parts), default=-1)
 
 
 class RevisedTable(MergedTable):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cornerwise.functions.markup import with_fields
 from cornerwise.operators.pages import PERSON_LINKS_ONLY, usable_fetches
-from cornerwise.operators.skew import salted_join
+from cornerwise.operators.skew import lookup_join
 from cornerwise.operators.timelines import as_of_join
 from cornerwise.schemas import FETCH_ORDER, Columns
 from cornerwise.session import in_parallel
@@ -31,7 +31,7 @@ def appearance_fetches(
     """For both fighters of each fetched bout page, find the first fetch of their page within `due`.
 
     Either fetch may arrive first. A join of two streams would need a watermark and drop late rows,
-    so both sides are stored, and a batch rematches only its own fighters around its own days.
+    so both sides are stored by day, and a batch reads and rematches only its own fighters around its own days.
     """
     matcher = _Matcher(fetches.sparkSession, folder, due)
     return Maintained(for_each_batch(usable_fetches(fetches), matcher.add, folder, every), matcher.read)
@@ -46,8 +46,9 @@ class _Matcher:
             return rows.distinct()
 
         self._spark, self._due = spark, due
-        self._visits = MergedTable(spark, join(folder, "visits"), _VISIT, ["fetch_id"], once)
-        self._appearances = MergedTable(spark, join(folder, "appearances"), _APPEARANCE, _KEYS, once)
+        day = F.unix_date(F.col("fetched_at").cast("date"))
+        self._visits = MergedTable(spark, join(folder, "visits"), _VISIT, ["fetch_id"], once, slot=day)
+        self._appearances = MergedTable(spark, join(folder, "appearances"), _APPEARANCE, _KEYS, once, slot=day)
         self._matches = MergedTable(spark, join(folder, "matches"), _MATCH, _KEYS, earliest_match)
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
@@ -78,7 +79,8 @@ class _Matcher:
     def _near(self, table: MergedTable, arrived: DataFrame) -> DataFrame:
         """The stored rows that share a fighter with an arrived row and lie close enough to match it."""
         days = self._due.days + 1
-        around = arrived.selectExpr("*", f"explode(sequence(-{days}, {days})) AS shift")
-        touched = around.selectExpr("xxhash64(fighter_url, date(fetched_at) + shift) AS fighter_day").distinct()
-        stored = table.unreduced().selectExpr("*", "xxhash64(fighter_url, date(fetched_at)) AS fighter_day")
-        return materialize(salted_join(stored, touched, "fighter_day", "left_semi").drop("fighter_day"))
+        shifted = arrived.selectExpr("*", f"explode(sequence(-{days}, {days})) AS shift")
+        around = shifted.selectExpr("fighter_url", "date(fetched_at) + shift AS fetched_at")
+        fighter_day = F.expr("xxhash64(fighter_url, date(fetched_at)) AS fighter_day")
+        stored, touched = table.unreduced(near=around).select("*", fighter_day), around.select(fighter_day).distinct()
+        return materialize(lookup_join(stored, touched, "fighter_day", "left_semi").drop("fighter_day"))
