@@ -10,17 +10,18 @@ import pandas as pd
 from pyspark.ml import Transformer
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import DecisionTreeRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cornerwise.operators.metrics import LEAST_CHANCE
 from cornerwise.operators.splits import SEED
 from cornerwise.schemas import LABEL
-from cornerwise.sources.folders import shared_folder
+from cornerwise.sources.folders import materialize_counted, scratch_scope
 
-# Every tree level is a Spark job in which each task sends a full set of histograms. Tasks should
-# therefore be few, but small enough for their binned rows to stay in memory.
-FEWEST_ROWS_PER_TASK = 2_500
+# Every tree level is a Spark job in which each task sends a full set of histograms, which costs about
+# as much as this many rows. Tasks should also be small enough for their binned rows to stay in memory.
+ROWS_WORTH_A_TASK = 1_000
 MOST_ROWS_PER_TASK = 1_000_000
 
 
@@ -34,8 +35,22 @@ class Boosting:
     least_leaf_rows: int = 10
     seed: int = SEED
 
-    def fit(self, examples: DataFrame) -> GBTClassificationModel:
-        """Fit the trees by log loss on the result of `training_examples`."""
+    def fit(self, assembled: DataFrame, keys: Sequence[str]) -> GBTClassificationModel:
+        """Fit the trees on assembled rows, which are stored for as long as that takes."""
+        with scratch_scope():
+            examples, size = materialize_counted(assembled.select(*keys, "feature_vector", LABEL))
+            return self.fit_stored(examples, keys, size)
+
+    def fit_stored(self, examples: DataFrame, keys: Sequence[str], size: int) -> GBTClassificationModel:
+        """Fit the trees by log loss on `size` assembled rows that are cheap to read again.
+
+        Candidate splits are sampled by task and position. The layout therefore follows from the rows
+        alone, their number and their keys, so that the model is the same on any cluster.
+        """
+        if size == 0:
+            raise ValueError("there are no labelled rows to fit a classifier on")
+        tasks = math.ceil(max(math.sqrt(size / ROWS_WORTH_A_TASK), size / MOST_ROWS_PER_TASK))
+        laid_out = examples.repartition(tasks, *keys).sortWithinPartitions(*keys)
         classifier = GBTClassifier(
             featuresCol="feature_vector",
             labelCol=LABEL,
@@ -46,24 +61,7 @@ class Boosting:
             minInstancesPerNode=self.least_leaf_rows,
             seed=self.seed,
         )
-        return classifier.fit(examples)
-
-
-def training_examples(assembled: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The vectors and labels of assembled rows, checkpointed in tasks of a good size.
-
-    Candidate splits are sampled by position. The rows are therefore laid out by their keys, so that
-    the model does not depend on how its input happened to be stored.
-    """
-    spark = assembled.sparkSession
-    size = assembled.count()
-    if size == 0:
-        raise ValueError("there are no labelled rows to fit a classifier on")
-    busy_slots = min(math.ceil(size / FEWEST_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
-    tasks = max(busy_slots, math.ceil(size / MOST_ROWS_PER_TASK))
-    shared_folder(spark)
-    laid_out = assembled.select(*keys, "feature_vector", LABEL).repartition(tasks, *keys).sortWithinPartitions(*keys)
-    return laid_out.select("feature_vector", LABEL).checkpoint()
+        return classifier.fit(laid_out.select("feature_vector", LABEL))
 
 
 def with_scores(model: Transformer, rows: DataFrame, *columns: str) -> DataFrame:
@@ -74,17 +72,21 @@ def with_scores(model: Transformer, rows: DataFrame, *columns: str) -> DataFrame
     )
 
 
+def _leaf_values(tree: DecisionTreeRegressionModel) -> np.ndarray:
+    """A tree shows its leaf values only in its description, in the order of the leaves' ids."""
+    values = re.findall(r"Predict: (\S+)", tree.toDebugString)
+    if 2 * len(values) - 1 != tree.numNodes:
+        raise RuntimeError(f"the description of a tree with {tree.numNodes} nodes shows {len(values)} leaves")
+    return np.array(values, dtype=float)
+
+
 def staged_metrics(model: GBTClassificationModel, assembled: DataFrame) -> DataFrame:
     """`trees, scores, log_loss, accuracy` of the model cut off after each number of trees.
 
     One pass serves all sizes: a row's leaves give its running margin, and each batch of rows passes
     on only its sums.
     """
-    # The trees show their leaf values only in their description, in the order of the leaves' ids.
-    leaf_values = [
-        weight * np.array(re.findall(r"Predict: (\S+)", tree.toDebugString), dtype=float)
-        for tree, weight in zip(model.trees, model.treeWeights)
-    ]
+    leaf_values = [weight * _leaf_values(tree) for tree, weight in zip(model.trees, model.treeWeights)]
     worst_loss, label = -math.log(LEAST_CHANCE), LABEL
 
     def batch_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import GBTClassificationModel, LogisticRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cornerwise.ml.boosting import staged_metrics
@@ -16,12 +16,16 @@ from cornerwise.sources.tables import small_table
 TOP_FEATURES = 15
 
 
-def feature_importance(
-    spark: SparkSession, classifier: GBTClassificationModel, names: Sequence[str], top: int = TOP_FEATURES
-) -> DataFrame:
-    """`rank, feature, importance, in_bout` of the features with the largest share of the splits' gain."""
-    ranked = sorted(zip(names, classifier.featureImportances.toArray().tolist()), key=lambda pair: (-pair[1], pair[0]))
-    lines = [(rank, name, share, is_in_bout(name)) for rank, (name, share) in enumerate(ranked[:top], 1)]
+def feature_importance(classifier: GBTClassificationModel, names: DataFrame, top: int = TOP_FEATURES) -> DataFrame:
+    """`rank, feature, importance, in_bout` of the features with the largest share of the splits' gain.
+
+    `names` has each feature's `pos`. Only those that some tree splits on have a share at all.
+    """
+    spark, shares = names.sparkSession, classifier.featureImportances
+    used = zip(shares.indices.tolist(), shares.values.tolist())
+    weighed = names.join(small_table(spark, used, {"pos": "int", "share": "double"}), "pos", "left").fillna(0.0)
+    ranked = weighed.orderBy(F.desc("share"), "feature").select("feature", "share").take(top)
+    lines = [(rank, name, share, is_in_bout(name)) for rank, (name, share) in enumerate(ranked, 1)]
     return small_table(spark, lines, {"rank": "int", "feature": "string", "importance": "double", "in_bout": "boolean"})
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from cornerwise.ml.boosting import Boosting, training_examples
+from cornerwise.ml.boosting import Boosting
 from cornerwise.ml.stages import FeatureAssembler, FeatureAssemblerModel, IndicatorEncoder, MedianScaler
 from cornerwise.operators.labels import feature_columns, labelled_rows
 from cornerwise.schemas import FEATURES, LABEL, STANCES, UNKNOWN_STANCE, Columns, numeric
@@ -42,7 +42,7 @@ def fit_winner_model(
     preparation = fit_preparation(inputs, features)
     training = labelled_rows(preparation.transform(inputs))
     assembler = fit_assembler(training, keys, matchup_features)
-    classifier = boosting.fit(training_examples(assembler.transform(training), keys))
+    classifier = boosting.fit(assembler.transform(training), keys)
     return PipelineModel([*preparation.stages, assembler, classifier])
 
 

@@ -1,25 +1,34 @@
 """Pipeline stages that fill, scale, encode and assemble features.
 
-Each fits by distributed aggregates and keeps a few numbers or texts per column. Each fitted model is
-a plain projection, so it treats every row alone, works on streams, and saves with its pipeline.
+Each fits by distributed aggregates. Each fitted model treats every row alone, works on streams, and
+saves with its pipeline.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
+from itertools import accumulate
+from posixpath import join
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Param, Params
 from pyspark.ml.param.shared import HasInputCols
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cornerwise.functions.missing import number_sql
 from cornerwise.functions.text import text_array
 from cornerwise.operators.column_stats import level_counts, scaling_statistics
+from cornerwise.operators.skew import lookup_join
+from cornerwise.operators.timelines import prior_count, with_priors
+from cornerwise.schemas import quoted
+from cornerwise.sources.folders import materialize
+from cornerwise.sources.tables import small_table
 
-# Every level becomes a feature. A column with more than this is an identifier and not a category.
-MAX_LEVELS = 10_000
+# Up to this many levels are written into an assembler's plan. More stay in a table and are joined.
+INLINE_LEVELS = 1_000
 
 # Features made of red minus blue of career columns that are already scaled.
 MATCHUP_FEATURES = {
@@ -29,14 +38,9 @@ MATCHUP_FEATURES = {
     "defense_diff": "significant_strike_defense",
 }
 
-Levels = dict[str, list[str]]
 
-
-def fit_levels(rows: DataFrame, names: Sequence[str]) -> Levels:
-    """Each named column's distinct texts in code-point order. None is dropped, however rare."""
-    found = level_counts(rows, names).limit(MAX_LEVELS + 1).collect() if names else []
-    if len(found) > MAX_LEVELS:
-        raise ValueError(f"{', '.join(names)} have more than {MAX_LEVELS} levels")
+def _by_column(found: Iterable, names: Iterable[str]) -> dict[str, list[str]]:
+    """Rows of `level_counts` as each column's levels in code-point order."""
     return {name: sorted(row.level for row in found if row.column_name == name) for name in names}
 
 
@@ -76,11 +80,15 @@ class _HasFill(Params):
 
 
 class IndicatorEncoder(_Stage, _HasFill, Estimator):
-    """Finds the levels of text columns, with null counted as the level `fill`."""
+    """Finds the levels of text columns, with null counted as the level `fill`.
+
+    Each level becomes a column, and so a part of the schema. `FeatureAssembler` suits texts of many levels.
+    """
 
     def _fit(self, rows: DataFrame) -> "IndicatorEncoderModel":
         names, fill = self.getInputCols(), self.getOrDefault(self.fill)
-        return IndicatorEncoderModel(inputCols=names, fill=fill, levels=fit_levels(rows.fillna(fill, names), names))
+        levels = _by_column(level_counts(rows.fillna(fill, names), names).collect(), names)
+        return IndicatorEncoderModel(inputCols=names, fill=fill, levels=levels)
 
 
 class IndicatorEncoderModel(_Stage, _HasFill, Model):
@@ -123,11 +131,25 @@ class FeatureAssembler(_Stage, Estimator):
 
     def _fit(self, rows: DataFrame) -> "FeatureAssemblerModel":
         kinds = dict(rows.dtypes)
-        return FeatureAssemblerModel(
-            inputCols=[name for name in self.getInputCols() if kinds[name] != "string"],
-            levels=fit_levels(rows, [name for name in self.getInputCols() if kinds[name] == "string"]),
-            compared=MATCHUP_FEATURES if self.getOrDefault(self.matchupFeatures) else {},
-        )
+        texts = [name for name in self.getInputCols() if kinds[name] == "string"]
+        shared = {
+            "inputCols": [name for name in self.getInputCols() if name not in texts],
+            "compared": MATCHUP_FEATURES if self.getOrDefault(self.matchupFeatures) else {},
+        }
+        few = level_counts(rows, texts).take(INLINE_LEVELS + 1) if texts else []
+        if len(few) <= INLINE_LEVELS:
+            return FeatureAssemblerModel(levels=_by_column(few, texts), **shared)
+        levels = level_counts(rows, texts).drop("row_count")
+        table = materialize(with_priors(levels, ["column_name"], ["level"], {"pos": prior_count()}))
+        sizes = dict(table.groupBy("column_name").count().collect())
+        return SparseAssemblerModel(table, sizes={name: sizes.get(name, 0) for name in texts}, **shared)
+
+
+def _doubles(names: Iterable[str]) -> Column:
+    return F.expr(f"array({', '.join(f'coalesce({number_sql(name)}, 0)' for name in names)})")
+
+
+_FEATURE_NAMES = {"pos": "int", "feature": "string"}
 
 
 class FeatureAssemblerModel(_Stage, Model):
@@ -140,23 +162,92 @@ class FeatureAssemblerModel(_Stage, Model):
     levels = Param(Params._dummy(), "levels", "sorted levels of each text column")
     compared = Param(Params._dummy(), "compared", "the career column behind each matchup feature")
 
-    def feature_names(self) -> list[str]:
-        """The name of each element of `features`."""
+    def feature_names(self, spark: SparkSession) -> DataFrame:
+        """`pos, feature`: the name of each element of `features`."""
         levels = self.getOrDefault(self.levels)
         indicators = [f"{name}_{level}" for name in levels for level in levels[name]]
-        return [*self.getInputCols(), *indicators, *self.getOrDefault(self.compared)]
+        names = [*self.getInputCols(), *indicators, *self.getOrDefault(self.compared)]
+        return small_table(spark, enumerate(names), _FEATURE_NAMES)
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        def doubles(names: Iterable[str]) -> Column:
-            return F.expr(f"array({', '.join(f'coalesce({number_sql(name)}, 0)' for name in names)})")
+        compared = self.getOrDefault(self.compared)
+        differences = (f"red_{source} - blue_{source} AS {name}" for name, source in compared.items())
+        widened = rows.drop(*compared).selectExpr("*", *differences)
+        return self._with_features(widened, _doubles(self.getInputCols()), _doubles(compared))
 
+    def _with_features(self, rows: DataFrame, numbers: Column, differences: Column) -> DataFrame:
         def one_hot(name: str, levels: list[str]) -> Column:
-            return F.transform(text_array(levels), lambda level: level.eqNullSafe(F.col(name)).cast("double"))
+            return F.transform(text_array(levels), lambda level: level.eqNullSafe(F.col(quoted(name))).cast("double"))
 
-        compared = self.getOrDefault(self.compared)
         indicators = [one_hot(name, levels) for name, levels in self.getOrDefault(self.levels).items()]
-        return (
-            rows.selectExpr("*", *(f"red_{source} - blue_{source} AS {name}" for name, source in compared.items()))
-            .withColumn("features", F.concat(doubles(self.getInputCols()), *indicators, doubles(compared)))
-            .withColumn("feature_vector", array_to_vector("features"))
+        dense = rows.withColumn("features", F.concat(numbers, *indicators, differences))
+        return dense.withColumn("feature_vector", array_to_vector("features"))
+
+
+class SparseAssemblerModel(FeatureAssemblerModel):
+    """The same features for any number of levels, which stay in the table `column_name, level, pos`.
+
+    Rows get their levels' places by a join, and `feature_vector` stores only the indicators that are set.
+    """
+
+    sizes = Param(Params._dummy(), "sizes", "the number of levels of each text column")
+
+    def __init__(self, table: DataFrame | None = None, **params):
+        super().__init__(**params)
+        self.table = table
+
+    def _places(self) -> tuple[dict[str, DataFrame], int]:
+        """Each text column's `level, pos` within the whole vector, and the place after the last indicator."""
+        sizes = self.getOrDefault(self.sizes)
+        *firsts, end = accumulate(sizes.values(), initial=len(self.getInputCols()))
+        own = (self.table.where(F.col("column_name") == name) for name in sizes)
+        placed = (levels.selectExpr("level", f"int(pos + {first}) AS pos") for levels, first in zip(own, firsts))
+        return dict(zip(sizes, placed)), end
+
+    def feature_names(self, spark: SparkSession) -> DataFrame:
+        places, end = self._places()
+        fixed = [*enumerate(self.getInputCols()), *enumerate(self.getOrDefault(self.compared), end)]
+        names = small_table(spark, fixed, _FEATURE_NAMES)
+        for name, levels in places.items():
+            names = names.union(levels.select("pos", F.concat(F.lit(f"{name}_"), "level")))
+        return names.orderBy("pos")
+
+    def _with_features(self, rows: DataFrame, numbers: Column, differences: Column) -> DataFrame:
+        places, end = self._places()
+        size = end + len(self.getOrDefault(self.compared))
+        rows = rows.withColumn("_set", F.array().cast("array<int>"))
+        for name, levels in places.items():
+            join_levels = DataFrame.join if rows.isStreaming else lookup_join
+            rows = rows.withColumn("_level", F.col(quoted(name)))
+            rows = join_levels(rows, levels.toDF("_level", "_pos"), "_level", "left")
+            rows = rows.withColumn("_set", F.expr("array_compact(array_append(_set, _pos))")).drop("_level", "_pos")
+        before, after = (F.lit([*own]) for own in (range(len(self.getInputCols())), range(end, size)))
+        sparse = F.struct(
+            F.lit(0).alias("type"),
+            F.lit(size).alias("size"),
+            F.concat(before, "_set", after).alias("indices"),
+            F.concat(numbers, F.array_repeat(F.lit(1.0), F.size("_set")), differences).alias("values"),
         )
+        # No SQL function makes a sparse vector, but the JSON reader knows how one is stored.
+        vector = F.from_json(F.to_json(F.struct(sparse.alias("it"))), StructType().add("it", VectorUDT()))["it"]
+        return rows.withColumns({"features": vector_to_array(vector), "feature_vector": vector}).drop("_set")
+
+    def write(self) -> DefaultParamsWriter:
+        return _WriterWithLevels(self)
+
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        return _ReaderWithLevels(cls)
+
+
+class _WriterWithLevels(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        self.instance.table.write.parquet(join(path, "levels"))
+
+
+class _ReaderWithLevels(DefaultParamsReader):
+    def load(self, path: str) -> SparseAssemblerModel:
+        model = super().load(path)
+        model.table = self.sparkSession.read.parquet(join(path, "levels"))
+        return model

@@ -25,11 +25,17 @@ def identifiers(rows: DataFrame) -> list[str]:
 
 
 def with_keys(rows: DataFrame) -> tuple[DataFrame, list[str]]:
-    """A table and the columns that identify its rows. A table without any is given a `row_id`."""
+    """A table and the columns that identify its rows.
+
+    A table without any is given a `row_id`: a hash of the row's content and of its number among equal
+    rows, which is the same under any order or partitioning.
+    """
     for keys in _KEY_SETS:
         if set(keys) <= set(rows.columns):
             return rows, keys
-    return materialize(rows.select(F.monotonically_increasing_id().alias("row_id"), "*")), ["row_id"]
+    copies = rows.select(F.struct("*").alias("content")).groupBy("content").count()
+    numbered = copies.selectExpr("content", "explode(sequence(1L, count)) AS copy")
+    return materialize(numbered.selectExpr("xxhash64(to_json(content), copy) AS row_id", "content.*")), ["row_id"]
 
 
 def encode_winner(matchups: DataFrame) -> DataFrame:

@@ -5,33 +5,41 @@ which small bucket a label's quota runs out, and only that bucket is sorted. The
 a threshold, so the split itself is a projection, and the same under any order or partitioning.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cornerwise.operators.skew import HotKeys, hot_rows, lookup_join
+from cornerwise.operators.timelines import prior_count, with_priors
 from cornerwise.schemas import LABEL, quoted
+from cornerwise.sources.folders import materialize, materialize_result
 
 SEED = 42
 TEST_SHARE = 0.2
-MAX_LABELS = 1_000
-MOST_ROWS_PER_BUCKET = 1_000_000
 
-# From the number of rows per label to the ranks, per label, at which a further part begins.
-Cuts = Callable[[dict[int, int]], dict[int, list[int]]]
+# The leading hexadecimal digits that name a draw's bucket, which thus holds a 65,536th of a label.
+BUCKET_DIGITS = 4
+# Up to this many labels, their thresholds are written into the plan. Those of more labels are joined.
+INLINE_LABELS = 100
 
+# From `label, size` to `label, ranks`: the ranks within each label at which a further part begins.
+Cuts = Callable[[DataFrame], DataFrame]
 
-def training_quotas(sizes: dict[int, int], test_share: float) -> dict[int, int]:
-    """Training rows per label. The test side is rounded up, the rest shared by largest remainder."""
-    total = sum(sizes.values())
-    training = total - math.ceil(total * Fraction(str(test_share)))
-    quotas = {label: training * size // total for label, size in sizes.items()}
-    by_remainder = sorted(sizes, key=lambda label: (-(training * sizes[label] % total), label))
-    for label in by_remainder[: training - sum(quotas.values())]:
-        quotas[label] += 1
-    return quotas
+
+def training_quotas(sizes: DataFrame, test_share: float) -> DataFrame:
+    """`label, quota` of training rows. The test side is rounded up, the rest shared by largest remainder."""
+    total, labels = sizes.agg(F.expr("coalesce(sum(size), 1)"), F.count("*")).first()
+    training = int(total * (1 - Fraction(str(test_share))))
+    product = f"CAST(size AS decimal(19, 0)) * {training}L"
+    shares = sizes.selectExpr(
+        "label", f"{product} DIV {total}L AS floor", f"{product} % {total}L AS remainder", "0 AS pool"
+    )
+    hot = None if labels > hot_rows(sizes.sparkSession) else HotKeys()
+    ranked = with_priors(shares, ["pool"], [F.desc("remainder"), "label"], {"rank": prior_count()}, hot=hot)
+    spare = training - shares.agg(F.sum("floor")).scalar()
+    return ranked.select("label", (F.col("floor") + (F.col("rank") < spare).cast("int")).alias("quota"))
 
 
 def stratified_split(
@@ -41,19 +49,21 @@ def stratified_split(
     if not 0 <= test_share <= 1:
         raise ValueError(f"the test share must be from 0 to 1, not {test_share}")
 
-    def cuts(sizes: dict[int, int]) -> dict[int, list[int]]:
-        return {label: [quota] for label, quota in training_quotas(sizes, test_share).items()}
+    def cuts(sizes: DataFrame) -> DataFrame:
+        return training_quotas(sizes, test_share).selectExpr("label", "array(quota) AS ranks")
 
-    return rows.withColumn("side", F.when(_part(rows, keys, seed, cuts) == 0, "train").otherwise("test"))
+    parted = _with_part(rows, keys, seed, cuts, "side")
+    return parted.withColumn("side", F.when(F.col("side") == 0, "train").otherwise("test"))
 
 
 def stratified_folds(rows: DataFrame, keys: Sequence[str], folds: int, seed: int = SEED) -> DataFrame:
     """Add `fold`, from 0, such that each label's fold sizes differ by at most one."""
 
-    def cuts(sizes: dict[int, int]) -> dict[int, list[int]]:
-        return {label: [size * fold // folds for fold in range(1, folds)] for label, size in sizes.items()}
+    def cuts(sizes: DataFrame) -> DataFrame:
+        ranks = ", ".join(f"size * {fold} DIV {folds}" for fold in range(1, folds + 1))
+        return sizes.selectExpr("label", f"array({ranks}) AS ranks")
 
-    return rows.withColumn("fold", _part(rows, keys, seed, cuts))
+    return _with_part(rows, keys, seed, cuts, "fold")
 
 
 def split_leakage(split: DataFrame, content: Sequence[str]) -> DataFrame:
@@ -70,29 +80,32 @@ def split_leakage(split: DataFrame, content: Sequence[str]) -> DataFrame:
     return labels.selectExpr("*", "try_divide(leaked_rows, test_rows) AS leaked_share")
 
 
-def _part(rows: DataFrame, keys: Sequence[str], seed: int, cuts: Cuts) -> Column:
-    """The number of its label's cuts that a row's rank has reached."""
+def _with_part(rows: DataFrame, keys: Sequence[str], seed: int, cuts: Cuts, name: str) -> DataFrame:
+    """Add the number of its label's cuts that each row's rank has reached."""
     draw = f"md5(concat_ws(':', '{seed}', {', '.join(f'string({key})' for key in keys)}))"
-    labelled = rows.where(f"{LABEL} IS NOT NULL")
-    sizes = dict(labelled.groupBy(LABEL).count().limit(MAX_LABELS + 1).collect())
-    if len(sizes) > MAX_LABELS:
-        raise ValueError(f"cannot stratify by more than {MAX_LABELS} labels")
-    if not sizes:
-        return F.lit(0)
-    ranks = ", ".join(f"{label}, array({', '.join(f'{rank}L' for rank in own)})" for label, own in cuts(sizes).items())
-
-    digits = max(2, math.ceil(math.log(max(sizes.values()) / MOST_ROWS_PER_BUCKET, 16)))
-    draws = labelled.selectExpr(f"{LABEL} AS label", f"{draw} AS draw", f"left(draw, {digits}) AS bucket")
-    buckets = draws.groupBy("label", "bucket").count()
+    draws = rows.where(f"{LABEL} IS NOT NULL").selectExpr(f"{LABEL} AS label", f"{draw} AS draw")
+    thresholds = materialize_result(lambda: _thresholds(draws, cuts))
+    few = thresholds.take(INLINE_LABELS + 1)
+    if len(few) <= INLINE_LABELS:
+        reached = [f"int({LABEL} <=> {label} AND {draw} >= '{start}')" for label, own in sorted(few) for start in own]
+        return rows.withColumn(name, F.expr(" + ".join(["0", *reached])))
+    joined = lookup_join(rows.drop(name), thresholds.toDF(LABEL, name), LABEL, "left", spread_by=keys)
+    reached = F.expr(f"coalesce(array_size(filter({name}, start -> {draw} >= start)), 0) AS {name}")
+    return joined.select(*map(quoted, rows.drop(name).columns), reached)
+
+
+def _thresholds(draws: DataFrame, cuts: Cuts) -> DataFrame:
+    """`label, starts`: the draws at which each label's further parts begin. The table is read twice."""
+    draws = draws.withColumn("bucket", F.left("draw", F.lit(BUCKET_DIGITS)))
+    buckets = materialize(draws.groupBy("label", "bucket").count())
+    ranks = cuts(buckets.groupBy("label").agg(F.sum("count").alias("size")))
     below = F.sum("count").over(Window.partitionBy("label").orderBy("bucket")) - F.col("count")
     boundaries = (
         buckets.withColumn("below", below)
-        .selectExpr("*", f"posexplode(map({ranks})[label]) AS (cut, rank)")
+        .join(ranks.selectExpr("label", "posexplode(ranks) AS (cut, rank)"), "label")
         .where("rank >= below AND rank < below + count")
+        .selectExpr("struct(label, bucket) AS place", "cut", "rank - below + 1 AS wanted")
     )
-    # There is at most one boundary per label and cut, and only their buckets are ranked.
-    place = F.row_number().over(Window.partitionBy("label", "cut").orderBy("draw"))
-    ranked = draws.join(F.broadcast(boundaries), ["label", "bucket"]).withColumn("place", place)
-    thresholds = ranked.where("below + place - 1 = rank").select("label", "draw").collect()
-    reached = [f"int({LABEL} <=> {label} AND {draw} >= '{threshold}')" for label, threshold in sorted(thresholds)]
-    return F.expr(" + ".join(["0", *reached]))
+    near = lookup_join(draws.withColumn("place", F.struct("label", "bucket")), boundaries, "place")
+    ranked = near.withColumn("rank", F.row_number().over(Window.partitionBy("label", "cut").orderBy("draw")))
+    return ranked.where("rank = wanted").groupBy("label").agg(F.sort_array(F.collect_list("draw")).alias("starts"))

@@ -18,9 +18,9 @@ from cornerwise.operators.labels import (
     require_columns,
     with_keys,
 )
-from cornerwise.schemas import IDENTIFIERS, MATCHUP, OLD_ATTEMPTS, OLD_DIFFERENCE, STANCES
+from cornerwise.schemas import IDENTIFIERS, MATCHUP, OLD_ATTEMPTS, OLD_DIFFERENCE, STANCES, Columns
 from cornerwise.session import in_parallel
-from cornerwise.sources.csv_tables import read_csv, write_csv
+from cornerwise.sources.csv_tables import read_csv, with_further_columns, write_csv
 
 OUTPUTS = ("training_table", "label_lookup", "preparation")
 
@@ -32,9 +32,13 @@ class Prepared(NamedTuple):
     preparation: PipelineModel
 
 
-def read_matchups_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A matchup table from CSV, with whatever identifiers it has and with declared types."""
-    return read_csv(spark, path, IDENTIFIERS | MATCHUP | OLD_ATTEMPTS | OLD_DIFFERENCE)
+def read_matchups_csv(spark: SparkSession, path: str, extra: Columns | None = None) -> DataFrame:
+    """A matchup table from CSV, with whatever identifiers it has and with declared types.
+
+    Further columns become features too. Their types are those in `extra`, or else found from their values.
+    """
+    declared = IDENTIFIERS | MATCHUP | OLD_ATTEMPTS | OLD_DIFFERENCE | (extra or {})
+    return read_csv(spark, path, with_further_columns(spark, path, declared))
 
 
 def prepare_training(matchups: DataFrame, folder: str, also_drop: Iterable[str] = ()) -> Prepared:

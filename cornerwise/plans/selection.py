@@ -1,5 +1,6 @@
 """Cross-validation and the choice of settings. Their fits are independent and run side by side."""
 
+from collections import Counter
 from collections.abc import Sequence
 from functools import partial, reduce
 from itertools import chain, product
@@ -11,7 +12,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cornerwise.ml.boosting import Boosting, staged_metrics, training_examples, with_scores
+from cornerwise.ml.boosting import Boosting, staged_metrics, with_scores
 from cornerwise.ml.models import fit_assembler
 from cornerwise.operators.labels import labelled_rows, with_keys
 from cornerwise.operators.metrics import accuracy_and_log_loss
@@ -20,6 +21,7 @@ from cornerwise.plans.train import Holdout, evaluate_and_save
 from cornerwise.schemas import LABEL
 from cornerwise.session import in_parallel
 from cornerwise.sources.csv_tables import write_csv
+from cornerwise.sources.folders import materialize, release
 from cornerwise.sources.tables import small_table, write_table
 
 TRIALS = {
@@ -45,6 +47,12 @@ class _Trial(NamedTuple):
     validation_rows: int
 
 
+def _stored_parts(assembled: DataFrame, keys: Sequence[str], part: str) -> tuple[DataFrame, Counter]:
+    """The examples, stored once for all fits, and how many there are in each part."""
+    stored = materialize(assembled.select(*keys, part, "feature_vector", LABEL))
+    return stored, Counter(dict(stored.groupBy(part).count().collect()))
+
+
 def cross_validate(training: DataFrame, folder: str, folds: int = 5, boosting: Boosting = Boosting()) -> DataFrame:
     """Score every labelled row with a classifier that was fitted without its `fold`.
 
@@ -52,14 +60,16 @@ def cross_validate(training: DataFrame, folder: str, folds: int = 5, boosting: B
     sample deviation.
     """
     training, keys = with_keys(training)
-    rows = fit_assembler(training, keys).transform(stratified_folds(labelled_rows(training), keys, folds))
+    assembled = fit_assembler(training, keys).transform(stratified_folds(labelled_rows(training), keys, folds))
+    rows, sizes = _stored_parts(assembled, keys, "fold")
 
     def left_out(fold: int) -> DataFrame:
-        classifier = boosting.fit(training_examples(rows.where(f"fold <> {fold}"), keys))
+        classifier = boosting.fit_stored(rows.where(f"fold <> {fold}"), keys, sizes.total() - sizes[fold])
         return with_scores(classifier, rows.where(f"fold = {fold}"), *keys, "fold", LABEL)
 
     parts = in_parallel(training.sparkSession, [partial(left_out, fold) for fold in range(folds)])
     scores = write_table(reduce(DataFrame.union, parts), join(folder, "scores"))
+    release(rows)
     write_csv(_fold_metrics(scores), join(folder, "fold_metrics"))
     return scores
 
@@ -87,20 +97,21 @@ def tune(
     """
     spark = training.sparkSession
     holdout = Holdout.of(training)
-    inner = stratified_split(holdout.assembled("train"), holdout.keys)
-    examples = training_examples(inner.where("side = 'train'"), holdout.keys)
+    keys = holdout.keys
+    inner, sizes = _stored_parts(stratified_split(holdout.assembled("train"), keys), keys, "side")
+    fitting = inner.where("side = 'train'")
 
     def validate(depth: int, rate: float) -> list[_Trial]:
-        longest = Boosting(max(tree_counts), depth, rate).fit(examples)
+        longest = Boosting(max(tree_counts), depth, rate).fit_stored(fitting, keys, sizes["train"])
         stages = staged_metrics(longest, inner.where("side = 'test'")).where(F.col("trees").isin(*tree_counts))
         return [_Trial(row.log_loss, row.trees, depth, rate, row.accuracy, row.scores) for row in stages.collect()]
 
     fits = [partial(validate, depth, rate) for depth, rate in product(depths, learning_rates)]
     trials = list(chain(*in_parallel(spark, fits)))
     best = min(trials)
-    refitted = holdout.fit(Boosting(best.trees, best.max_depth, best.learning_rate))
+    refitted = Boosting(best.trees, best.max_depth, best.learning_rate).fit_stored(inner, keys, sizes.total())
+    release(inner)
     evaluate_and_save(PipelineModel([holdout.assembler, refitted]), holdout.rows, folder, "tuned")
 
-    fit_rows = examples.count()
-    lines = [trial._asdict() | {"fit_rows": fit_rows, "is_best": trial is best} for trial in trials]
+    lines = [trial._asdict() | {"fit_rows": sizes["train"], "is_best": trial is best} for trial in trials]
     return write_table(small_table(spark, map(itemgetter(*TRIALS), lines), TRIALS), join(folder, "trials"))

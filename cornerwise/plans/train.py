@@ -9,15 +9,15 @@ from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cornerwise.ml.boosting import Boosting, training_examples, with_scores
+from cornerwise.ml.boosting import Boosting, with_scores
 from cornerwise.ml.models import fit_assembler, fit_winner_model, save_model
 from cornerwise.ml.stages import FeatureAssemblerModel
 from cornerwise.operators import metrics
 from cornerwise.operators.labels import encode_winner, identifiers, labelled_rows, require_columns, with_keys
 from cornerwise.operators.splits import stratified_split
-from cornerwise.schemas import FEATURES, IDENTIFIERS, LABEL, PRE_FIGHT_FEATURES, STANCES, textual
+from cornerwise.schemas import FEATURES, IDENTIFIERS, LABEL, NUMERIC_FEATURES, PRE_FIGHT_FEATURES, STANCES, Columns
 from cornerwise.session import in_parallel
-from cornerwise.sources.csv_tables import csv_header, read_csv, write_csv
+from cornerwise.sources.csv_tables import csv_header, read_csv, with_further_columns, write_csv
 from cornerwise.sources.tables import write_table
 
 REPORTS = {
@@ -50,14 +50,18 @@ class Holdout(NamedTuple):
 
     def fit(self, boosting: Boosting) -> GBTClassificationModel:
         """A classifier that has seen the training side only."""
-        return boosting.fit(training_examples(self.assembled("train"), self.keys))
+        return boosting.fit(self.assembled("train"), self.keys)
 
 
-def read_training_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A training table from CSV. Stance indicators are booleans, and all other features doubles or texts."""
-    flags = tuple(f"{stance}_" for stance in STANCES)
-    columns = {name: "boolean" if name.startswith(flags) else "double" for name in csv_header(spark, path)}
-    return read_csv(spark, path, columns | IDENTIFIERS | dict.fromkeys(textual(FEATURES), "string") | {LABEL: "int"})
+def read_training_csv(spark: SparkSession, path: str, extra: Columns | None = None) -> DataFrame:
+    """A training table from CSV. Stance indicators are booleans, and all other features doubles or texts.
+
+    The types of further columns are those in `extra`, or else found from their values.
+    """
+    prefixes = tuple(f"{stance}_" for stance in STANCES)
+    flags = {name: "boolean" for name in csv_header(spark, path) if name.startswith(prefixes)}
+    declared = FEATURES | dict.fromkeys(NUMERIC_FEATURES, "double") | flags | IDENTIFIERS | {LABEL: "int"}
+    return read_csv(spark, path, with_further_columns(spark, path, declared | (extra or {})))
 
 
 def train_and_evaluate(training: DataFrame, folder: str, boosting: Boosting = Boosting()) -> DataFrame:

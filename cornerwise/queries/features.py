@@ -14,7 +14,7 @@ from cornerwise.plans import prepare
 from cornerwise.queries import CUTOFF, earlier_and_new, output_folder
 from cornerwise.schemas import LABEL, MATCHUP, NUMERIC_FEATURES, STANCES, quoted
 from cornerwise.sources.csv_tables import write_csv
-from cornerwise.sources.tables import input_table, small_table, write_table
+from cornerwise.sources.tables import input_table, write_table
 
 
 def _matchups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,8 +94,7 @@ def assemble_features(spark: SparkSession, data_dir: str, output: str | None = N
     """The classifier's input for each training row. Writes `feature_names` in the same order."""
     training = input_table(spark, data_dir, "training_rows")
     assembler = fit_assembler(training, ["row_id"])
-    names = small_table(spark, enumerate(assembler.feature_names()), {"pos": "int", "feature": "string"})
-    write_csv(names, join(output_folder(spark, output), "feature_names"))
+    write_csv(assembler.feature_names(spark), join(output_folder(spark, output), "feature_names"))
     return assembler.transform(training).select("row_id", LABEL, *MATCHUP_FEATURES, "features")
 
 

@@ -1,5 +1,6 @@
 """Queries that fit winner models, evaluate them and put them to use."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 from posixpath import join
 
@@ -91,7 +92,7 @@ def predict_contender_pairings(spark: SparkSession, data_dir: str, boosting: Boo
 def feature_importance(spark: SparkSession, data_dir: str, boosting: Boosting = Boosting()) -> DataFrame:
     """The 15 features on which the trained classifier relies most, and whether they leak the bout."""
     holdout = train.Holdout.of(_training(spark, data_dir))
-    return diagnostics.feature_importance(spark, holdout.fit(boosting), holdout.assembler.feature_names())
+    return diagnostics.feature_importance(holdout.fit(boosting), holdout.assembler.feature_names(spark))
 
 
 def boosting_loss_curve(spark: SparkSession, data_dir: str, boosting: Boosting = Boosting()) -> DataFrame:
@@ -107,9 +108,9 @@ def cross_validate_classifier(
     return selection.cross_validate(_training(spark, data_dir), output_folder(spark, output), boosting=boosting)
 
 
-def tune_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Twelve settings tried on validation rows. Saves the best one's refitted model and test metrics."""
-    return selection.tune(_training(spark, data_dir), output_folder(spark, output))
+def tune_classifier(spark: SparkSession, data_dir: str, output: str | None = None, **grid: Sequence) -> DataFrame:
+    """Twelve settings, or another `grid`, tried on validation rows. Saves the best one's model and test metrics."""
+    return selection.tune(_training(spark, data_dir), output_folder(spark, output), **grid)
 
 
 def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
