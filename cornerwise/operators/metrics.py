@@ -150,7 +150,8 @@ def probability_metrics(scores: DataFrame) -> DataFrame:
 def best_thresholds(scores: DataFrame) -> DataFrame:
     """Per model, the `threshold` above which naming red is most often right, against the usual 0.5.
 
-    Every probability that the model gave is tried, and the lowest wins a tie.
+    Every probability that the model gave is tried, and so is -1, which always names red. The lowest
+    threshold wins a tie.
     """
     # Naming blue up to a threshold gains the blue wins up to there, and loses the red wins.
     gain = "blues_below + blues - reds_below - reds"
@@ -164,8 +165,8 @@ def best_thresholds(scores: DataFrame) -> DataFrame:
     return best.selectExpr(
         "model_name",
         "scores",
-        "best.threshold",
-        "(red_wins + best.gain) / scores AS accuracy",
+        "IF(best.gain > 0, best.threshold, -1) AS threshold",
+        "(red_wins + greatest(best.gain, 0)) / scores AS accuracy",
         "usual / scores AS accuracy_at_half",
     )
 

@@ -61,7 +61,7 @@ SELECT model_name, count(*) AS scores, threshold,
        avg(((red_probability > threshold) = (winner_encoded = 1))::INT) AS accuracy,
        avg(((red_probability > 0.5) = (winner_encoded = 1))::INT) AS accuracy_at_half
 FROM {_WITH_CHANCE}
-JOIN (SELECT DISTINCT model_name, red_probability AS threshold FROM {_WITH_CHANCE}) USING (model_name)
+JOIN (SELECT DISTINCT model_name, unnest([red_probability, -1]) AS threshold FROM {_WITH_CHANCE}) USING (model_name)
 GROUP BY model_name, threshold
 QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY accuracy DESC, threshold) = 1
 """
