@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cornerwise.operators.pages import URL_MARKS
 from cornerwise.operators.skew import HotKeys, salted_join
+from cornerwise.operators.timelines import with_position
 
 
 def corner_at(place: Column) -> Column:
@@ -21,6 +22,13 @@ def event_links(pages: DataFrame) -> DataFrame:
     return pages.where("kind = 'index'").selectExpr("url AS index_url", _links_to("event", "event_hrefs"))
 
 
+def given_event_links(events: DataFrame) -> DataFrame:
+    """A caller's event URLs in the form of `event_links`, numbered by their `pos`, if any, and then by `url`."""
+    order = ["pos", "url"] if "pos" in events.columns else ["url"]
+    numbered = with_position(events.select(*order), order, "place")
+    return numbered.selectExpr("string(NULL) AS index_url", "int(place) AS pos", "url")
+
+
 def fight_links(pages: DataFrame) -> DataFrame:
     """`event_url, pos, url`: the bout behind the first green flag of each row of an event page."""
     return pages.where("kind = 'event'").selectExpr("url AS event_url", _links_to("bout", "flag_hrefs"))

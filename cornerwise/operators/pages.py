@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cornerwise.functions.markup import Element, Field, Layout, with_fields
 from cornerwise.operators.latest import latest
-from cornerwise.operators.skew import salted_join
+from cornerwise.operators.skew import salted_join, thinned_to
 from cornerwise.schemas import FETCH_ORDER
 
 # The part of a URL that tells the kind of page, in the order in which they are tried.
@@ -73,9 +73,17 @@ def usable_fetches(fetches: DataFrame, *kinds: str) -> DataFrame:
     return usable.where(F.col("kind").isin(*kinds)) if kinds else usable
 
 
-def current_pages(fetches: DataFrame, *kinds: str) -> DataFrame:
-    """The latest usable fetch of each URL. A later failure does not displace it."""
-    return latest(usable_fetches(fetches, *kinds), ["url"], FETCH_ORDER)
+def current_fetches(fetches: DataFrame, *kinds: str) -> DataFrame:
+    """`url, kind, fetched_at, fetch_id` of each URL's latest usable fetch. A later failure does not displace it."""
+    return latest(usable_fetches(fetches, *kinds).drop("html"), ["url"], FETCH_ORDER)
+
+
+def pages_of(fetches: DataFrame, chosen: DataFrame, *kinds: str) -> DataFrame:
+    """The pages of the `chosen` ones among the `current_fetches`.
+
+    All other HTML is dropped where it is read. The one shuffle merges the repeats of a chosen fetch.
+    """
+    return latest(thinned_to(usable_fetches(fetches, *kinds), chosen.select("fetch_id")), ["url"], FETCH_ORDER)
 
 
 def pages_at(pages: DataFrame, urls: DataFrame) -> DataFrame:
@@ -84,15 +92,21 @@ def pages_at(pages: DataFrame, urls: DataFrame) -> DataFrame:
 
 
 def parsed_pages(
-    fetches: DataFrame, *kinds: str, only: DataFrame | None = None, layouts: dict[str, Layout] = LAYOUTS
+    fetches: DataFrame,
+    *kinds: str,
+    only: DataFrame | None = None,
+    current: DataFrame | None = None,
+    layouts: dict[str, Layout] = LAYOUTS,
 ) -> DataFrame:
     """The raw fields of the current pages; only of those of `kinds`, or at the URLs in `only`, if given.
 
-    The log is reduced first, so a page is parsed once however often it was fetched or linked.
+    The pages are chosen on narrow rows, so each is moved and parsed once however often it was fetched
+    or linked. A job that asks several times passes the stored `current_fetches` as `current`.
     """
-    pages = current_pages(fetches, *kinds)
-    wanted = pages if only is None else pages_at(pages, only)
-    return with_fields(wanted, {kind: layouts[kind] for kind in kinds or layouts})
+    kinds = kinds or tuple(layouts)
+    current = current_fetches(fetches, *kinds) if current is None else current.where(F.col("kind").isin(*kinds))
+    pages = pages_of(fetches, current if only is None else pages_at(current, only), *kinds)
+    return with_fields(pages, {kind: layouts[kind] for kind in kinds})
 
 
 def require_index(pages: DataFrame) -> None:

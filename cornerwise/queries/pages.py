@@ -9,7 +9,7 @@ from cornerwise.operators import graphs, links, pages, records, rejects, sketche
 from cornerwise.operators.matchups import packed
 from cornerwise.plans import build
 from cornerwise.queries import AGES_AS_OF, output_folder
-from cornerwise.schemas import BOUT_URLS
+from cornerwise.schemas import BOUT_URLS, FETCH_ORDER
 from cornerwise.session import in_parallel
 from cornerwise.sources.folders import materialize
 from cornerwise.sources.json_records import write_json
@@ -28,8 +28,10 @@ def _bout_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each URL's current page, attempts and failures. Writes `pages` with the HTML."""
     fetches = _fetches(spark, data_dir)
-    write_table(pages.current_pages(fetches), join(output_folder(spark, output), "pages"))
-    return pages.fetch_history(fetches)
+    history = materialize(pages.fetch_history(fetches))
+    current = pages.pages_of(fetches, history.where("fetch_id IS NOT NULL"))
+    write_table(current.select("url", "kind", *FETCH_ORDER, "html"), join(output_folder(spark, output), "pages"))
+    return history
 
 
 def event_links(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
