@@ -13,20 +13,22 @@ from cornerwise.operators.labels import with_keys
 from cornerwise.plans.build import MatchupBuild
 from cornerwise.plans.end_to_end import pages_to_model
 from cornerwise.plans.prepare import prepare_training, read_matchups_csv
-from cornerwise.plans.recover import build_from_saved_lists, resume_from_saved_records
+from cornerwise.plans.recover import build_from_saved_lists, finish_half_saved_runs, resume_from_saved_records
 from cornerwise.plans.train import REPORTS, read_training_csv, train_and_evaluate
 from cornerwise.schemas import IDENTIFIERS, is_in_bout
 from cornerwise.session import start_session
 from cornerwise.sources.csv_tables import csv_header, read_csv, write_csv
-from cornerwise.sources.run_files import read_run_folders
+from cornerwise.sources.run_files import read_run_folders, run_folder_names
 from cornerwise.sources.tables import read_table
+from cornerwise.sources.url_lists import read_url_list
 
 Job = Callable[[SparkSession, argparse.Namespace], None]
 
 
 def build(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build the matchup table from a Parquet fetch log, reusing the stages saved in the output."""
-    job = MatchupBuild(read_table(spark, options.input), options.output, options.as_of)
+    events = options.events and read_url_list(spark, options.events)
+    job = MatchupBuild(read_table(spark, options.input), options.output, options.as_of, events)
     matchups = job.run(options.strict)
     for stage, outcome in job.stages.outcomes.items():
         print(f"{stage}: {outcome}")
@@ -34,12 +36,14 @@ def build(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def resume(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Finish earlier runs from their numbered folders of JSON records and URL lists."""
+    """Finish earlier runs from their folders of JSON records and URL lists."""
     files = read_run_folders(spark, options.input)
+    write_csv(run_folder_names(spark, options.input), join(options.output, "runs_found"))
     resume_from_saved_records(files, join(options.output, "from_records"))
     if options.fetches:
         fetches = read_table(spark, options.fetches)
         build_from_saved_lists(files, fetches, join(options.output, "from_lists"), options.as_of)
+        finish_half_saved_runs(files, fetches, join(options.output, "from_profiles"))
 
 
 def prepare(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -69,7 +73,9 @@ def score(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _table(spark: SparkSession, options: argparse.Namespace, read_as_csv: Callable) -> DataFrame:
-    return (read_as_csv if options.format == "csv" else read_table)(spark, options.input)
+    if options.format == "parquet":
+        return read_table(spark, options.input)
+    return read_as_csv(spark, options.input, dict(options.column))
 
 
 def _boosting(options: argparse.Namespace) -> Boosting:
@@ -100,8 +106,11 @@ def _parser() -> argparse.ArgumentParser:
 
     option([build, resume, run], "--as-of", type=date.fromisoformat, help="the day for ages; today by default")
     option([build], "--strict", action="store_true", help="fail if any needed page is unusable")
-    option([resume], "--fetches", help="the fetch log, for runs that saved only URL lists")
+    option([build], "--events", help="a list of event URLs to start from instead of the index pages")
+    option([resume], "--fetches", help="the fetch log, for runs that saved no bouts")
     option([prepare, train, score], "--format", choices=["csv", "parquet"], default="csv", help="that of the input")
+    declared = {"action": "append", "nargs": 2, "default": [], "metavar": ("NAME", "TYPE")}
+    option([prepare, train, score], "--column", **declared, help="the type of a further CSV column; may be repeated")
     option([prepare], "--pre-fight", action="store_true", help="drop the features that describe the bout itself")
     option([train, run], "--trees", type=int, default=Boosting.trees)
     option([train, run], "--max-depth", type=int, default=Boosting.max_depth)

@@ -1,5 +1,7 @@
 """Making sense of earlier runs, whose records have no keys and are linked by their places alone."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -100,11 +102,11 @@ def pairing_faults(files: DataFrame) -> DataFrame:
 
 
 def pair_by_position(bouts: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Matchups keyed by `run_id, bout_pos` from `saved_bouts` and `saved_profiles` of sound runs."""
+    """Matchups keyed by `run_id, bout_pos` from numbered bouts and `saved_profiles`, null where those run out."""
     matchups = bouts.withColumnRenamed("pos", "bout_pos")
     for corner in CORNERS:
         side = profiles.where(f"corner = '{corner}'").selectExpr("run_id", "bout_pos", *corner_columns(corner))
-        matchups = matchups.join(side, ["run_id", "bout_pos"])
+        matchups = matchups.join(side, ["run_id", "bout_pos"], "left")
     return with_differences(in_matchup_order(matchups))
 
 
@@ -145,6 +147,13 @@ def keyed_bouts(files: DataFrame) -> DataFrame:
     return newest.selectExpr("fight_url", "red_url", "blue_url", "run_id", "pos", "copies", *SAVED_BOUT)
 
 
+def files_of_runs(files: DataFrame, having: Iterable[str], lacking: Iterable[str]) -> DataFrame:
+    """The files of the runs that saved every file in `having` and none in `lacking`."""
+    saved = files.groupBy("run_id").agg(F.collect_set("file_name").alias("names"))
+    has_all = F.size(F.array_except(F.lit(list(having)), "names")) == 0
+    return files.join(saved.where(has_all & ~F.arrays_overlap("names", F.lit(list(lacking)))), "run_id", "left_semi")
+
+
 def starting_lists(files: DataFrame) -> DataFrame:
     """The list from which each run without saved records starts: of bouts if it has one, else of events."""
     runs = files.groupBy("run_id").agg(

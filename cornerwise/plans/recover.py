@@ -1,6 +1,7 @@
 """Jobs that finish or salvage earlier runs from the files they saved. Runs never affect each other."""
 
 from datetime import date
+from functools import partial
 from posixpath import join
 
 from pyspark.sql import DataFrame
@@ -8,15 +9,20 @@ from pyspark.sql import functions as F
 
 from cornerwise.operators import records, saved_runs
 from cornerwise.operators.matchups import fighters_of, matchup_table
-from cornerwise.operators.pages import page_kind, parsed_pages
+from cornerwise.operators.pages import current_fetches, page_kind, parsed_pages
 from cornerwise.operators.rejects import by_stage, rejected_pages
 from cornerwise.operators.skew import hot_keys, salted_join
+from cornerwise.plans.stages import SavedStages
 from cornerwise.schemas import BOUT_URLS, MATCHUP
 from cornerwise.session import in_parallel
 from cornerwise.sources.csv_tables import write_csv
 from cornerwise.sources.folders import materialize
-from cornerwise.sources.run_files import BOUT_LIST
+from cornerwise.sources.run_files import BOUT_FILE, BOUT_LIST, PROFILE_FILE
 from cornerwise.sources.tables import write_table
+from cornerwise.sources.url_lists import saved_url_lines
+
+# What `finish_half_saved_runs` tells about a line besides its matchup columns.
+FINISHED_LINE = ("run_id", "bout_pos", "fight_url", "outcome", "red_url", "blue_url")
 
 
 def build_from_saved_lists(files: DataFrame, fetches: DataFrame, folder: str, as_of: date | None = None) -> DataFrame:
@@ -29,18 +35,19 @@ def build_from_saved_lists(files: DataFrame, fetches: DataFrame, folder: str, as
     stage = F.when(F.col("file_name") == BOUT_LIST, "bout").otherwise("event").alias("stage")
     saved = materialize(saved_runs.starting_lists(files).select("run_id", stage, "pos", "url"))
     event_lines = saved.where("stage = 'event'")
-    event_pages = materialize(parsed_pages(fetches, "event", only=event_lines.select("url")))
+    parsed = partial(parsed_pages, fetches, current=materialize(current_fetches(fetches)))
+    event_pages = materialize(parsed("event", only=event_lines.select("url")))
     made = write_table(saved_runs.bout_list_of_events(event_lines, event_pages), join(folder, "bout_lists"))
 
     entries = saved.unionByName(made.withColumn("stage", F.lit("bout")))
     hot = hot_keys(entries.select("url"))
     listed = entries.where("stage = 'bout'").selectExpr("run_id", "pos AS bout_pos", "url AS fight_url")
-    bout_pages = parsed_pages(fetches, "bout", only=listed.select("fight_url"))
+    bout_pages = parsed("bout", only=listed.select("fight_url"))
     typed = materialize(records.bout_records(records.bout_fields(bout_pages)))
     bouts = records.well_formed(typed)
 
     def write_matchups() -> DataFrame:
-        fighter_pages = parsed_pages(fetches, "fighter", only=fighters_of(bouts))
+        fighter_pages = parsed("fighter", only=fighters_of(bouts))
         profiles = materialize(records.good_profiles(fighter_pages, as_of or date.today()))
         matchups = salted_join(listed, matchup_table(bouts, profiles), "fight_url", "inner", hot)
         return write_table(matchups.selectExpr("run_id", "bout_pos", *BOUT_URLS, *MATCHUP), join(folder, "matchups"))
@@ -56,6 +63,44 @@ def build_from_saved_lists(files: DataFrame, fetches: DataFrame, folder: str, as
     return in_parallel(files.sparkSession, [write_matchups, write_rejects])[0]
 
 
+def finish_half_saved_runs(files: DataFrame, fetches: DataFrame, folder: str) -> DataFrame:
+    """Finish the runs that stopped after saving their profiles, with a row for each line of their bout lists.
+
+    The saved profiles are paired with the lines by place, however stale they are, and no fighter page is
+    read. The bouts come from the stored pages and are saved as the stage `bouts`, which a later call
+    reuses. A line's `outcome` is `ok` or the reason why its page is unusable. Also writes:
+
+    - `matchups`, the lines that are ok, and `rejects`, the others;
+    - `quarantine`, the invalid profile files, whose runs are left out;
+    - `uneven_runs`, the runs without exactly two profiles per line.
+    """
+    spark = files.sparkSession
+    files = saved_runs.files_of_runs(files, having=[BOUT_LIST, PROFILE_FILE], lacking=[BOUT_FILE])
+    files = materialize(files.where(F.col("file_name").isin(BOUT_LIST, PROFILE_FILE)))
+    runs = materialize(saved_runs.audit_runs(files).where("profiles IS NOT NULL"))
+    listed = saved_url_lines(files.join(runs, "run_id", "left_semi"), BOUT_LIST)
+    lines = materialize(listed.selectExpr("run_id", "pos", "url AS fight_url").repartition("run_id", "pos"))
+    urls, current = lines.select("fight_url"), materialize(current_fetches(fetches))
+    bouts = SavedStages(spark, folder).table(
+        "bouts", lambda: records.good_bouts(parsed_pages(fetches, "bout", only=urls, current=current))
+    )
+    lacking = rejected_pages(by_stage(bout=urls), by_stage(bout=bouts.select("fight_url")), current, fetches)
+    outcomes = bouts.withColumn("outcome", F.lit("ok")).unionByName(
+        lacking.selectExpr("url AS fight_url", "reason AS outcome"), allowMissingColumns=True
+    )
+    judged = salted_join(lines, outcomes, "fight_url", "inner")
+    finished = materialize(saved_runs.pair_by_position(judged, saved_runs.saved_profiles(files)))
+    keys = ("run_id", "bout_pos")
+    outputs = {
+        "matchups": finished.where("outcome = 'ok'").selectExpr(*keys, *BOUT_URLS, *MATCHUP),
+        "rejects": finished.where("outcome <> 'ok'").selectExpr(*keys, "fight_url", "outcome AS reason"),
+        "quarantine": saved_runs.invalid_files(files, PROFILE_FILE),
+        "uneven_runs": runs.where("profiles <> 2L * fight_urls").select("run_id", "fight_urls", "profiles"),
+    }
+    in_parallel(spark, [partial(write_table, rows, join(folder, name)) for name, rows in outputs.items()])
+    return finished
+
+
 def resume_from_saved_records(files: DataFrame, folder: str) -> DataFrame:
     """Build matchups keyed by `run_id, bout_pos` from saved bouts and profiles, pairing them by place.
 

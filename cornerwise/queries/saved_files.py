@@ -1,6 +1,6 @@
 """Queries over the files of earlier runs, and round trips through our own files.
 
-The runs come from the table `stage_files`, or from numbered folders of files in `data_dir`.
+The runs come from the table `stage_files`, or from folders of files in `data_dir`.
 """
 
 from datetime import date
@@ -12,7 +12,7 @@ from cornerwise.operators import saved_runs
 from cornerwise.operators.latest import latest_bout_values, latest_bouts
 from cornerwise.operators.matchups import packed
 from cornerwise.operators.pages import page_lookup
-from cornerwise.plans import recover
+from cornerwise.plans import csv_features, recover
 from cornerwise.plans.prepare import read_matchups_csv
 from cornerwise.queries import AGES_AS_OF, output_folder
 from cornerwise.schemas import BOUT, BOUT_URLS, MATCHUP, OLD_ATTEMPTS, OLD_DIFFERENCE, SCRAPE_ORDER
@@ -67,6 +67,13 @@ def build_from_saved_lists(
     return packed(matchups, "run_id", "bout_pos", *BOUT_URLS)
 
 
+def finish_half_saved_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each listed bout of the runs that saved profiles but no bouts, built from the pages in `page_fetches`."""
+    fetches = input_table(spark, data_dir, "page_fetches")
+    finished = recover.finish_half_saved_runs(run_files(spark, data_dir), fetches, output_folder(spark, output))
+    return packed(finished, *recover.FINISHED_LINE)
+
+
 def resume_from_saved_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Matchups for the runs that saved their bouts with exactly two profiles each."""
     matchups = recover.resume_from_saved_records(run_files(spark, data_dir), output_folder(spark, output))
@@ -75,7 +82,8 @@ def resume_from_saved_records(spark: SparkSession, data_dir: str, output: str |
 
 def realign_saved_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matchups for the runs in which a skipped record broke the pairing by place, paired by name instead."""
-    return packed(recover.realign_saved_runs(run_files(spark, data_dir)), "run_id", "bout_pos")
+    matchups = recover.realign_saved_runs(run_files(spark, data_dir))
+    return packed(matchups, "run_id", "bout_pos", trailing=OLD_ATTEMPTS | OLD_DIFFERENCE)
 
 
 def read_matchup_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -91,6 +99,11 @@ def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved_csv.inferred_types(run_files(spark, data_dir))
 
 
+def features_from_saved_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Labelled features from each saved CSV file, whatever its columns. Writes them with what was fitted."""
+    return csv_features.features_from_csv(run_files(spark, data_dir), output_folder(spark, output))
+
+
 def write_url_list(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write `fighter_urls`, red and blue in turns for each bout of `bout_scrapes`, and read it back."""
     path = join(output_folder(spark, output), "fighter_urls")

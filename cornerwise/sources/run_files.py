@@ -1,7 +1,6 @@
 """The files that earlier build runs left behind, as a table with one row per file."""
 
 import posixpath
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,29 +15,49 @@ PROFILE_FILE = "fighters_stats.json"
 BOUT_FILE = "fight_data.json"
 MATCHUP_FILE = "matchups.csv"
 
-_RUN_AND_NAME = (
-    "try_cast(element_at(split(path, '/'), -2) AS bigint) AS run_id",
-    "substring_index(path, '/', -1) AS file_name",
-)
+# A folder that is named by a number has that id. Any other gets a negative one from a hash of its name.
+_RUN_ID = """
+    IF(folder RLIKE '^(0|[1-9][0-9]{0,17})$', bigint(folder), -1 - shiftrightunsigned(xxhash64(folder), 1)) AS run_id"""
 
 
 def run_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table `stage_files` of a folder or, if it has none, its numbered run folders."""
+    """The table `stage_files` of a folder or, if it has none, its run folders."""
     if Folder(spark, data_dir).child("stage_files.parquet").exists():
         return input_table(spark, data_dir, "stage_files")
     return read_run_folders(spark, data_dir)
 
 
+def _scan_runs(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.format("binaryFile").load(posixpath.join(root, "*", "*.{txt,json,csv}"))
+
+
+def _located(files: DataFrame) -> DataFrame:
+    folder, name = "element_at(split(path, '/'), -2) AS folder", "substring_index(path, '/', -1) AS file_name"
+    return files.selectExpr("*", folder, name, _RUN_ID)
+
+
+def _listing(scan: DataFrame) -> DataFrame:
+    """The files that Spark has listed for a scan, as a table that never leaves the JVM."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
+    return _located(DataFrame(listed, spark).selectExpr("url_decode(replace(value, '+', '%2B')) AS path"))
+
+
+def run_folder_names(spark: SparkSession, root: str) -> DataFrame:
+    """`run_id, folder` for each run that `read_run_folders` finds."""
+    return _listing(_scan_runs(spark, root)).select("run_id", "folder").distinct()
+
+
 def read_run_folders(spark: SparkSession, root: str) -> DataFrame:
-    """`run_id, file_name, saved_at, content` of the UTF-8 files ``<root>/<run id>/<file name>``."""
-    scan = spark.read.format("binaryFile").load(posixpath.join(root, "[0-9]*"), pathGlobFilter="*.{txt,json,csv}")
-    files = scan.selectExpr(
-        *_RUN_AND_NAME, "convert_timezone('UTC', modificationTime) AS saved_at", "string(content) AS content"
+    """`run_id, file_name, saved_at, content` of the UTF-8 text, JSON and CSV files in every folder of `root`."""
+    scan = _scan_runs(spark, root)
+    files = _located(scan).selectExpr(
+        "run_id", "file_name", "convert_timezone('UTC', modificationTime) AS saved_at", "string(content) AS content"
     )
     # A scan skips files of no bytes, yet an empty list is not an absent one. The listing has their names.
-    listed = spark.createDataFrame([(unquote(path),) for path in scan.inputFiles()], "path string")
-    empty = listed.selectExpr(*_RUN_AND_NAME, "'' AS content").join(files, ["run_id", "file_name"], "left_anti")
-    return files.unionByName(empty, allowMissingColumns=True).where("run_id IS NOT NULL")
+    listed = _listing(scan).selectExpr("run_id", "file_name", "'' AS content")
+    return files.unionByName(listed.join(files, ["run_id", "file_name"], "left_anti"), allowMissingColumns=True)
 
 
 def spread_records(files: DataFrame, *carried: str) -> DataFrame:

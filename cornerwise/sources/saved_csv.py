@@ -77,33 +77,48 @@ def saved_matchups(files: DataFrame, columns: Columns = MATCHUP) -> DataFrame:
     return checked.selectExpr("run_id", "pos", *columns, "fault", "nvl2(fault, record, NULL) AS record")
 
 
+def saved_columns(files: DataFrame) -> DataFrame:
+    """`run_id, column_name, place` for each distinct name in a file's header. Of a repeated name, the first counts."""
+    first = f"explode(array(regexp_extract(content, r'{_RECORD}'))) AS record"
+    records = files.where(F.col("file_name") == MATCHUP_FILE).selectExpr("run_id", first).where("record <> ''")
+    headers = records.selectExpr("run_id", f"{_fields('record')} AS header")
+    named = headers.selectExpr("*", "explode(array_distinct(header)) AS column_name")
+    return named.selectExpr("run_id", "column_name", "int(array_position(header, column_name)) - 1 AS place")
+
+
+def saved_records(files: DataFrame) -> DataFrame:
+    """`run_id, pos, record, fields, width` for each data record, where `width` is that of its header."""
+    records = spread_records(_split_files(files).withColumn("width", F.size("header")), "width")
+    return records.selectExpr("*", f"explode(array({_fields('record')})) AS fields")
+
+
+def cells_of(records: DataFrame, *carried: str) -> DataFrame:
+    """`run_id, pos, place, value` for the `saved_records` without too many fields, padded and with gaps as null."""
+    padded = "posexplode(concat(fields, array_repeat('', width - size(fields)))) AS (place, field)"
+    cells = records.where("size(fields) <= width").selectExpr("run_id", "pos", *carried, padded)
+    return cells.selectExpr("run_id", "pos", *carried, "place", f"{present_value('field')} AS value")
+
+
+def column_types(columns: DataFrame, cells: DataFrame) -> DataFrame:
+    """The `saved_columns` with the values `present` and `missing` in their cells, and their `inferred_type`."""
+    tallies = cells.groupBy("run_id", "place").agg(
+        F.expr("count(value) AS present"),
+        F.expr("count_if(value IS NULL) AS missing"),
+        F.expr(rf"count_if(value RLIKE r'\A *{INTEGER} *\z') AS integers"),
+        F.expr(rf"count_if(value RLIKE r'\A *{DECIMAL} *\z') AS numbers"),
+    )
+    inferred = """
+        CASE WHEN present > 0 AND missing = 0 AND integers = present THEN 'integer'
+             WHEN numbers = present THEN 'float'
+             ELSE 'string' END AS inferred_type"""
+    counted = columns.join(tallies, ["run_id", "place"], "left").fillna(0)
+    return counted.selectExpr("run_id", "column_name", "place", "present", "missing", inferred)
+
+
 def inferred_types(files: DataFrame) -> DataFrame:
     """The type that a reader without a schema would give each column of each file.
 
     One placeholder such as `--` turns a numeric column into `string`, and one gap turns a count
     into `float`. Records with too many fields are left out.
     """
-    split = _split_files(files)
-    records = spread_records(split.withColumn("width", F.size("header")), "width")
-    fields = records.selectExpr("run_id", "width", f"explode(array({_fields('record')})) AS fields")
-    padded = fields.where("size(fields) <= width").selectExpr(
-        "run_id", "posexplode(concat(fields, array_repeat('', width - size(fields)))) AS (pos, field)"
-    )
-    tallies = (
-        padded.selectExpr("run_id", "pos", f"{present_value('field')} AS value")
-        .groupBy("run_id", "pos")
-        .agg(
-            F.expr("count(value) AS present"),
-            F.expr("count_if(value IS NULL) AS missing"),
-            F.expr(rf"count_if(value RLIKE r'\A *{INTEGER} *\z') AS integers"),
-            F.expr(rf"count_if(value RLIKE r'\A *{DECIMAL} *\z') AS numbers"),
-        )
-    )
-    named = split.selectExpr("run_id", "header", "explode(array_distinct(header)) AS column_name")
-    placed = named.selectExpr("run_id", "column_name", "int(array_position(header, column_name)) - 1 AS pos")
-    inferred = """
-        CASE WHEN present > 0 AND missing = 0 AND integers = present THEN 'integer'
-             WHEN numbers = present THEN 'float'
-             ELSE 'string' END AS inferred_type"""
-    counted = placed.join(tallies, ["run_id", "pos"], "left").fillna(0)
-    return counted.selectExpr("run_id", "column_name", "pos", "present", "missing", inferred)
+    return column_types(saved_columns(files), cells_of(saved_records(files))).withColumnRenamed("place", "pos")
