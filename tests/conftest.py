@@ -5,8 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from cornerwise.session import start_session
-from tests.support.tables import AS_IF_LARGE, settings, write_skewed_copy
+from cornerwise.session import configured, start_session
+from tests.support.tables import AS_IF_LARGE, write_skewed_copy
 
 pytest.register_assert_rewrite("tests.support.compare")
 
@@ -27,18 +27,24 @@ def spark():
 
 @pytest.fixture
 def as_if_large(spark):
-    with settings(spark, AS_IF_LARGE):
+    with configured(spark, AS_IF_LARGE):
         yield
 
 
+def sample_tables(scale: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -8,7 +8,7 @@ from html.parser import HTMLParser
 from math import sumprod
 from xml.etree.ElementTree import Element, SubElement
 
-from cornerwise.operators.pages import LAYOUTS, URL_MARKS
+from cornerwise.functions import markup
 from cornerwise.queries import AGES_AS_OF
 from cornerwise.schemas import (
     BOTH_TOTALS,
@@ -22,6 +22,45 @@ from cornerwise.schemas import (
 )
 from tests.support.tables import read_rows
 
+URL_MARKS = {
+    "index": "/events/completed",
+    "event": "/event-details/",
+    "bout": "/fight-details/",
+    "fighter": "/fighter-details/",
+}
+
+
+def _field(selector: str, take: str, first_in: str | None = None) -> markup.Field:
+    """A field from a selector like ``tag class class``, with ``=`` after the tag for exactly these classes."""
+
+    def element(text: str) -> markup.Element:
+        tag, classes = text.split(" ", 1)
+        return markup.Element(tag.removesuffix("="), classes, exact=tag.endswith("="))
+
+    return markup.Field(element(selector), take, first_in and element(first_in))
+
+
+# The site's markup, stated apart from the library's own table so that a slip in either shows.
+LAYOUTS = {
+    "index": {"event_hrefs": _field("a b-link b-link_style_black", "href")},
+    "event": {"flag_hrefs": _field("a= b-flag b-flag_style_green", "href", "tr b-fight-details__table-row__hover")},
+    "bout": {
+        "person_hrefs": _field("a= b-link b-fight-details__person-link", "href"),
+        "event_names": _field("h2 b-content__title", "ends"),
+        "names": _field("h3 b-fight-details__person-name", "nodes"),
+        "statuses": _field("i b-fight-details__person-status", "nodes"),
+        "titles": _field("i b-fight-details__fight-title", "ends"),
+        "methods": _field("i b-fight-details__text-item_first", "ends"),
+        "details": _field("i b-fight-details__text-item", "nodes"),
+        "cells": _field("p b-fight-details__table-text", "ends"),
+    },
+    "fighter": {
+        "names": _field("span b-content__title-highlight", "ends"),
+        "records": _field("span b-content__title-record", "ends"),
+        "list_items": _field("li= b-list__box-list-item b-list__box-list-item_type_block", "nodes"),
+    },
+}
+
 
 class _Tree(HTMLParser):
     """Builds a tree in which each run of text is a node `#text` of its own."""
@@ -94,7 +133,8 @@ def plain_profile(page: dict, as_of: date) -> dict | None:
     if not (page["names"] and page["records"] and len(values) >= 14):
         return None
     record = _numbers(r"Record:\s*(\d+)-(\d+)(?:-.*)?", page["records"][0])
-    rates = _numbers(r"# #% # #% # #% #% #".replace("#", r"(\d+\.?\d*)"), " ".join(values[5:9] + values[10:14]))
+    shapes = [r"(\d+\.?\d*)%" if name.endswith(("accuracy", "defense")) else r"(\d+\.?\d*)" for name in RATES]
+    rates = _numbers(" ".join(shapes), " ".join(values[5:9] + values[10:14]))
     if not (record and rates and re.fullmatch(r'--|\d+"', values[2])):
         return None
     sizes = {
@@ -110,7 +150,8 @@ def plain_profile(page: dict, as_of: date) -> dict | None:
             born = datetime.strptime(values[4], "%b %d, %Y")
         except ValueError:
             return None
-        profile["age"] = sum(f"{year}{born:%m%d}" <= f"{as_of:%Y%m%d}" for year in range(born.year + 1, 2100))
+        had_birthday = f"{as_of:%m-%d}" >= f"{born:%m-%d}"
+        profile["age"] = as_of.year - born.year if had_birthday else as_of.year - born.year - 1
     return profile | {"wins": int(record[0]), "losses": int(record[1])}
 
 
@@ -121,13 +162,14 @@ def plain_header(page: dict) -> dict | None:
     if not (details and page["event_names"] and page["methods"] and page["names"][1:] and page["statuses"][1:]):
         return None
     title = "".join(page["titles"][:1])
+    red_status, blue_status = page["statuses"][:2]
     texts = {
         "event_name": page["event_names"][0],
         "red_fighter_name": page["names"][0],
         "blue_fighter_name": page["names"][1],
-        "winner": ["Red", "Blue", "Draw"][[*page["statuses"][:2], "W"].index("W")],
+        "winner": "Red" if red_status == "W" else "Blue" if blue_status == "W" else "Draw",
         "weight_class": title.partition(" Bout")[0],
-        "gender": ["Men", "Women"]["Women's" in title],
+        "gender": "Women" if "Women's" in title else "Men",
         "method": page["methods"][0].removeprefix("Method:"),
         "referee_name": details[5],
     }
@@ -143,7 +185,9 @@ def plain_totals(page: dict) -> dict | None:
     """The totals of a bout page's fields, or None if they do not have the usual shape."""
     if len(page["cells"]) < 11:
         return dict.fromkeys(BOTH_TOTALS)
-    row = r"#;# of #;(?:#%|---);# of #();# of #;(?:#%|---);#;#;(?:#:#|[^:;]*)".replace("#", r"(\d+)")
+    count, landed_of, percent, clock = r"(\d+)", r"(\d+) of (\d+)", r"(?:(\d+)%|---)", r"(?:(\d+):(\d+)|[^:;]*)"
+    # No cell shows the accuracy of total strikes. An empty group keeps its place until it is computed.
+    row = ";".join([count, landed_of, percent, landed_of + "()", landed_of, percent, count, count, clock])
     totals = {}
     for first, corner in enumerate(CORNERS, 2):
         numbers = _numbers(row, ";".join(page["cells"][first:20:2]))

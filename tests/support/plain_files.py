@@ -5,8 +5,11 @@ import io
 import json
 from collections import defaultdict
 
+import numpy as np
+
+from cornerwise.ml.stages import MATCHUP_FEATURES
 from cornerwise.operators.saved_runs import SAVED_BOUT
-from cornerwise.schemas import MATCHUP, PROFILE
+from cornerwise.schemas import LABEL, MATCHUP, NON_FEATURES, PROFILE, STANCES
 from cornerwise.sources.csv_tables import MISSING_TOKENS
 from cornerwise.sources.run_files import BOUT_FILE, BOUT_LIST, FIGHTER_LIST, MATCHUP_FILE, PROFILE_FILE
 from tests.support.tables import read_rows
@@ -22,6 +25,15 @@ def _saved_value(value, kind: str):
     return float(value)
 
 
+def _json_with_nan(text: str):
+    def constant(name: str) -> float:
+        if name != "NaN":
+            raise ValueError(f"{name} is not allowed")
+        return float(name)
+
+    return json.loads(text, parse_constant=constant)
+
+
 def _fits(text: str, convert) -> bool:
     try:
         convert(text)
@@ -42,7 +54,7 @@ class PlainRun:
 
     def objects(self, name: str) -> list[dict] | None:
         text = self.texts.get(name, "")
-        parsed = json.loads(text) if _fits(text, json.loads) else None
+        parsed = _json_with_nan(text) if _fits(text, _json_with_nan) else None
         return parsed if isinstance(parsed, list) and all(isinstance(item, dict) for item in parsed) else None
 
     def profiles(self) -> list[dict]:
@@ -103,6 +115,31 @@ class PlainRun:
             found.append((name, header.index(name), len(values), len(table) - len(values), kind))
         return found
 
+    def csv_features(self) -> list[tuple]:
+        """`pos, column_name, feature, value, label` of the decided records."""
+        header, table = self.csv_table()
+        if not (table and {"winner", *STANCES} <= set(header)):
+            return []
+        columns, scaled = {}, {}
+        for name, *_, kind in self.csv_types():
+            texts = [record[name] or ("Unknown" if name in STANCES else None) for record in table.values()]
+            if kind == "string" or name in STANCES:
+                columns[name] = [text and (f"{name}_{text}", 1) for text in texts]
+                continue
+            median = np.median([float(text) for text in texts if text] or [0])
+            filled = np.array([float(text) if text else median for text in texts])
+            scaled[name] = (filled - filled.mean()) / filled.std() if filled.std() >= 1e-9 else 0 * filled
+        for name, source in MATCHUP_FEATURES.items():
+            if {f"red_{source}", f"blue_{source}"} <= set(scaled):
+                scaled[name] = scaled[f"red_{source}"] - scaled[f"blue_{source}"]
+        columns |= {name: [(name, value) for value in values] for name, values in scaled.items()}
+        return [
+            (pos, name, *cell, int(record["winner"] == "Red"))
+            for name in columns.keys() - {LABEL, *NON_FEATURES}
+            for (pos, record), cell in zip(table.items(), columns[name])
+            if cell and record["winner"] in ("Red", "Blue")
+        ]
+
 
 def plain_runs(data_dir: str) -> dict[int, PlainRun]:
     runs = defaultdict(PlainRun)

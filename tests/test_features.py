@@ -1,22 +1,26 @@
 """Differences, preparation and splits on small tables."""
 
 from collections import Counter
+from statistics import fmean, pstdev
 
 import pytest
 from pyspark.ml import Pipeline
+from pyspark.sql import functions as F
 
 from cornerwise.ml import stages
-from cornerwise.ml.models import load_model, save_model
+from cornerwise.ml.models import fit_assembler, load_model, save_model
 from cornerwise.operators import column_stats, splits
+from cornerwise.operators.labels import with_keys
 from cornerwise.operators.matchups import with_differences
 from cornerwise.plans.prepare import prepare_training, read_matchups_csv
 from cornerwise.plans.train import read_training_csv
+from cornerwise.queries import features
 from cornerwise.schemas import DIFFERENCES, LABEL, MATCHUP, MATCHUPS, NUMERIC_FEATURES, is_in_bout
 from cornerwise.sources.csv_tables import write_csv
 from cornerwise.sources.tables import input_table
 from tests.support.compare import assert_rows, rows_of
 from tests.support.outputs import csv_records
-from tests.support.tables import frame
+from tests.support.tables import frame, read_rows
 
 NAN = float("nan")
 NUMBERS = {"id": "int", "gaps": "double", "constant": "double", "empty": "double", "huge": "double"}
@@ -62,7 +66,9 @@ def test_a_constant_has_no_correlation(spark):
     assert_rows(found, [("x", 3, None), ("y", 2, 1)])
 
 
-def test_stages_fit_in_a_pipeline_and_survive_saving(spark, tmp_path):
+@pytest.mark.parametrize("inline_levels", [stages.INLINE_LEVELS, 1])
+def test_stages_fit_in_a_pipeline_and_survive_saving(spark, tmp_path, monkeypatch, inline_levels):
+    monkeypatch.setattr(stages, "INLINE_LEVELS", inline_levels)
     columns = {"id": "int", "x": "double", "same": "int", "stance": "string", "class": "string"}
     fitted_on = frame(spark, columns, [(0, 1, 7, "a.`b'", "Ж"), (1, 3, 7, "A.`b'", "${x}\\"), (2, None, 7, None, None)])
     scaler = stages.MedianScaler(inputCols=["x", "same"])
@@ -75,12 +81,31 @@ def test_stages_fit_in_a_pipeline_and_survive_saving(spark, tmp_path):
     new = frame(spark, columns, [(0, NAN, 9, None, "Ж"), (1, 3, 7, "a.`b'", "new"), (2, 2, None, "new", "${x}\\")])
     expected = [(0, [0, 2, 1, 0, 0, 1]), (1, [1.5**0.5, 0, 0, 1, 0, 0]), (2, [0, 0, 0, 0, 1, 0])]
     assert_rows(model.transform(new).select("id", "features"), expected)
-    assert model.stages[-1].feature_names()[-2:] == ["class_${x}\\", "class_Ж"]
+    assert_rows(model.stages[-1].feature_names(spark).where("pos >= 4"), [(4, "class_${x}\\"), (5, "class_Ж")])
 
 
-def test_an_identifier_is_refused_as_a_category(spark):
-    with pytest.raises(ValueError, match="levels"):
-        stages.fit_levels(spark.range(stages.MAX_LEVELS + 1).selectExpr("string(id) AS name"), ["name"])
+def test_any_number_of_classes_is_assembled(spark, small_dir, tmp_path):
+    template = input_table(spark, small_dir, "training_rows").limit(1).withColumn("gender", F.lit("Men"))
+    many = template.withColumn("row_id", F.expr("explode(sequence(0L, 10499L))"))
+    many = many.withColumn("weight_class", F.format_string("%05d", "row_id")).repartition(8)
+    many.write.parquet(str(tmp_path / "training_rows.parquet"))
+    found = features.assemble_features(spark, tmp_path, tmp_path).selectExpr(
+        "size(features) AS size", "array_position(slice(features, 89, 10500), 1D) - row_id AS own_place"
+    )
+    assert_rows(found.groupBy("size", "own_place").count(), [(88 + 10_500 + 1 + 4, 1, 10_500)])
+    assert csv_records(tmp_path / "feature_names")[88 + 10_499] == {"pos": "10587", "feature": "weight_class_10499"}
+
+
+def test_further_csv_columns_become_features(spark, small_dir, tmp_path):
+    further = {"odds": F.expr("row_id % 7"), "city": F.expr("IF(row_id % 2 = 0, 'Rome', NULL)"), "zip": F.lit("01")}
+    write_csv(input_table(spark, small_dir, "matchups").withColumns(further), tmp_path / "matchups")
+    prepare_training(read_matchups_csv(spark, tmp_path / "matchups", {"zip": "string"}), tmp_path)
+    training = read_training_csv(spark, tmp_path / "training_table", {"zip": "string"})
+    odds = {row["row_id"]: row["row_id"] % 7 for row in read_rows(small_dir, "matchups")}
+    mean, deviation = fmean(odds.values()), pstdev(odds.values())
+    assert all(row.odds == pytest.approx((odds[row.row_id] - mean) / deviation) for row in training.collect())
+    names = {row.feature for row in fit_assembler(training, ["row_id"]).feature_names(spark).collect()}
+    assert {"odds", "city_Rome", "zip_01"} <= names
 
 
 def test_preparation_names_the_columns_it_lacks(spark, small_dir, tmp_path):
@@ -107,10 +132,29 @@ def test_preparation_from_keyless_csv_writes_matching_outputs(spark, data_dir, t
         ({0: 15}, 0.2, {0: 12}),
         ({0: 100}, 0.07, {0: 93}),
         ({0: 1}, 0.2, {0: 0}),
+        ({0: 10**12 + 1, 1: 10**12}, 0.5, {0: 5 * 10**11, 1: 5 * 10**11}),
     ],
 )
-def test_training_quotas(sizes, share, quotas):
-    assert splits.training_quotas(sizes, share) == quotas
+def test_training_quotas(spark, sizes, share, quotas):
+    sizes = frame(spark, {"label": "int", "size": "bigint"}, sizes.items())
+    assert_rows(splits.training_quotas(sizes, share), quotas.items())
+
+
+def test_any_number_of_labels_is_stratified(spark):
+    rows = spark.range(7_500).selectExpr("id AS row_id", f"int(id % 1500) AS {LABEL}")
+    tested = splits.stratified_split(rows, ["row_id"]).where("side = 'test'")
+    assert_rows(tested.select(LABEL), zip(range(1_500)))
+
+
+def test_a_keyless_table_splits_alike_under_any_layout(spark):
+    def split(rows):
+        return splits.stratified_split(*with_keys(rows))
+
+    content = [(row % 40 or None, None if row % 40 else 1, row % 2) for row in range(100)]
+    rows = frame(spark, {"a": "int", "count": "int", LABEL: "int"}, content)
+    first = rows_of(split(rows))
+    assert len({row["row_id"] for row in first}) == 100 and sum(row["side"] == "test" for row in first) == 20
+    assert_rows(split(rows.repartition(3).sortWithinPartitions("a")), first)
 
 
 def test_a_split_depends_on_the_seed_but_not_on_the_layout(spark):

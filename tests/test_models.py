@@ -1,11 +1,17 @@
 """The training jobs. The tests fit few trees, since each tree costs several Spark jobs at any size."""
 
 import math
+import subprocess
+import sys
 from collections import Counter
 from itertools import permutations
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
 from cornerwise.ml import diagnostics
@@ -15,7 +21,8 @@ from cornerwise.operators.metrics import accuracy_and_log_loss
 from cornerwise.plans import selection, train
 from cornerwise.queries import CUTOFF, features, models, scrapes_sql, streams
 from cornerwise.schemas import LABEL, MATCHUP, PRE_FIGHT_FEATURES, is_in_bout, numeric
-from cornerwise.sources.tables import input_table, read_table
+from cornerwise.sources.tables import input_stream, input_table, read_table
+from cornerwise.streaming import monitoring
 from tests.support.compare import assert_rows, database, rows_of
 from tests.support.outputs import csv_records, unmark
 from tests.support.plain_crawl import plain_crawl
@@ -53,7 +60,7 @@ def test_the_classifier_learns_reports_and_reloads(spark, data_dir, tmp_path):
 
     model = load_model(spark, tmp_path / "model")
     assert model.stages[-1].getNumTrees == 20
-    assert not {"row_id", LABEL, "side"} & set(model.stages[0].feature_names())
+    assert not {"row_id", LABEL, "side"} & {row.feature for row in model.stages[0].feature_names(spark).collect()}
     assert_rows(with_scores(model, input_table(spark, data_dir, "training_rows").drop(LABEL), "row_id"), scores)
 
 
@@ -65,6 +72,14 @@ def test_a_pre_fight_model_ignores_the_bout_and_the_layout_of_its_input(spark, d
     assert_rows(train.train_pre_fight_model(matchups, tmp_path, FEW_TREES).drop("fight_url", "scraped_at"), scores)
 
 
+def test_the_model_is_the_same_on_two_cores_and_on_four():
+    command, root = [sys.executable, "-m", "tests.support.fit_alone"], Path(__file__).parents[1]
+    runs = [subprocess.Popen([*command, cores], cwd=root, stdout=subprocess.PIPE) for cores in ("2", "4")]
+    two, four = (np.array(run.communicate(timeout=600)[0].splitlines()[-1].split(), float) for run in runs)
+    assert len(two) == 12_000 and len(set(two)) > 100
+    assert ((two > 0.5) == (four > 0.5)).all() and np.allclose(two, four, rtol=0, atol=1e-9)
+
+
 def test_a_saved_model_scores_any_row_alone_in_batch_and_stream(spark, skewed_dir, tmp_path):
     scores = rows_of(models.score_with_saved_model(spark, skewed_dir, tmp_path, FEW_TREES))
     matchups = read_rows(skewed_dir, "matchups")
@@ -72,6 +87,10 @@ def test_a_saved_model_scores_any_row_alone_in_batch_and_stream(spark, skewed_di
     assert {row["row_id"]: row[LABEL] for row in scores} == new
     assert accuracy([row for row in scores if row[LABEL] is not None]) > 0.7
 
+    stop = SQLTransformer(statement=f"SELECT * FROM __THIS__ WHERE assert_true(row_id < {max(new)}, 'stopped') IS NULL")
+    stopping = PipelineModel([stop, *load_model(spark, tmp_path / "model").stages])
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        monitoring.scoring(input_stream(spark, skewed_dir, "matchups"), stopping, tmp_path).final()
     for _ in range(2):
         streamed = streams.stream_scoring(spark, skewed_dir, tmp_path)
     assert streamed.count() == len(matchups)
@@ -91,7 +110,7 @@ def test_pages_to_model_goes_on_after_a_stop(spark, small_dir, tmp_path):
 
     unmark(tmp_path / "train/model")
     assert_rows(models.pages_to_model(spark, small_dir, tmp_path, ONE_TREE), rows_of(scores))
-    rewritten = {path.relative_to(tmp_path).parent.as_posix() for path in tmp_path.glob("*/*/v000002")}
+    rewritten = {"/".join(path.relative_to(tmp_path).parts[:2]) for path in tmp_path.rglob("v000002")}
     assert rewritten == {"build/stage_report", *(f"train/{name}" for name in ("scores", "model", *train.REPORTS))}
 
 
@@ -131,14 +150,15 @@ def test_staged_metrics_and_importances_describe_the_fitted_trees(spark, data_di
     shorter = accuracy_and_log_loss(with_scores(holdout.fit(Boosting(trees=3)), test, LABEL))
     assert_rows(staged_metrics(classifier, test).where("trees = 3").drop("trees"), rows_of(shorter))
 
-    curve = diagnostics.loss_curve(classifier, holdout.assembled("train"), test).orderBy("trees").toPandas()
+    curve = models.boosting_loss_curve(spark, data_dir, FEW_TREES).orderBy("trees").toPandas()
     assert list(2 * curve.test_log_loss) == pytest.approx(list(classifier.evaluateEachIteration(test)))
     assert curve.train_log_loss.is_monotonic_decreasing
     assert list(curve.index[curve.is_best]) == [curve.test_log_loss.idxmin()]
 
-    ranked = diagnostics.feature_importance(spark, classifier, holdout.assembler.feature_names()).toPandas()
+    ranked = models.feature_importance(spark, data_dir, FEW_TREES).toPandas()
     assert list(ranked["rank"]) == list(range(1, 16))
     assert ranked.importance.is_monotonic_decreasing and ranked.in_bout[0]
+    assert list(ranked.importance) == pytest.approx(sorted(classifier.featureImportances.toArray())[:-16:-1])
 
 
 def test_cross_validation_scores_each_row_once(spark, data_dir, tmp_path):
@@ -159,7 +179,7 @@ def test_cross_validation_cannot_learn_random_labels(spark, data_dir, tmp_path):
 
 def test_tuning_uses_validation_rows_and_saves_the_best(spark, small_dir, tmp_path):
     training = input_table(spark, small_dir, "training_rows")
-    trials = rows_of(selection.tune(training, tmp_path, depths=(1, 3), learning_rates=(0.1, 0.2), tree_counts=(2, 4)))
+    trials = rows_of(models.tune_classifier(spark, small_dir, tmp_path, depths=(1, 3), tree_counts=(2, 4)))
     side = training.count() * 4 // 5
     assert [(row["fit_rows"], row["validation_rows"]) for row in trials] == [(side * 4 // 5, math.ceil(side / 5))] * 8
     (best,) = [row for row in trials if row["is_best"]]

@@ -24,11 +24,11 @@ def nodes(plan: str) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
 
-def test_pages_are_filtered_in_the_scan_reduced_before_the_shuffle_and_parsed_once(spark, small_dir, explain):
+def test_pages_are_filtered_in_the_scan_chosen_before_the_shuffle_and_parsed_once(spark, small_dir, explain):
     plan = explain(pages.bout_headers(spark, small_dir))
     assert "EqualTo(status,200)" in plan
-    heavy = [node for node in nodes(plan) if node in ("SortAggregate", "Exchange", "MapInArrow")]
-    assert heavy == ["SortAggregate", "Exchange", "SortAggregate", "MapInArrow"]
+    heavy = ["BroadcastHashJoin", "SortAggregate", "Exchange", "SortAggregate", "MapInArrow"]
+    assert [node for node in nodes(plan) if node in heavy] == heavy
     assert not re.search(r"^Condition.*regexp_extract", plan, re.MULTILINE)
 
 

@@ -18,8 +18,9 @@ from cornerwise.queries import (
     streams,
     streams_sql,
 )
+from cornerwise.session import configured
 from tests.support.compare import assert_matches_sql
-from tests.support.tables import AS_IF_LARGE, settings
+from tests.support.tables import AS_IF_LARGE
 
 SQL = {
     pages.current_pages: pages_sql.CURRENT_PAGES,
@@ -81,7 +82,7 @@ def comparisons(request, spark, data_dir, skewed_dir):
     def compare(query) -> None:
         assert_matches_sql(query(spark, folder), SQL[query], folder)
 
-    with settings(spark, changed), ThreadPoolExecutor(4) as pool:
+    with configured(spark, changed), ThreadPoolExecutor(4) as pool:
         yield {query: pool.submit(compare, query) for query in SQL if query in selected}
 
 

@@ -5,6 +5,8 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
+from cornerwise.plans.csv_features import features_from_csv
+from cornerwise.plans.recover import finish_half_saved_runs
 from cornerwise.queries import saved_files
 from cornerwise.schemas import CORNERS, STAGE_FILES
 from cornerwise.sources.run_files import (
@@ -15,16 +17,19 @@ from cornerwise.sources.run_files import (
     MATCHUP_FILE,
     PROFILE_FILE,
     read_run_folders,
+    run_folder_names,
 )
 from cornerwise.sources.tables import read_table
 from tests.support.compare import assert_rows, rows_of
+from tests.support.pages import bout, bout_page, fetch_log, fighter, fighter_page
 from tests.support.plain_crawl import plain_crawl, plain_matchup, with_arrays
 from tests.support.plain_files import plain_runs
-from tests.support.tables import arrow_table, at
+from tests.support.tables import arrow_table, at, frame
 
 NOT_ARRAYS_OF_OBJECTS = [
     *("", "null", '{"name": "A"}', "[1]", "[null]", '["{}"]', "[[{}]]", "[{}, 2]", "[{},]", "[{'name': 'A'}]"),
     *('[{"name": "A"}, {"na', "[{}] trailing", "[{}][{}]", "[{}]}", '[{"wins": 01}]', '[{"name": "a\nb"}]'),
+    *('[{"name":"a"}], "x": 1', '[{"name":"a"}],"closed":true} junk', '[{}], "records": [{}]', '[{"age": +INF}]'),
 ]
 ODD_PROFILES = [
     {"name": " Å \"q\" \\ \n\U0001f94a", "wins": 3.0, "losses": "4", "age": 3.5, "reach_cm": float("nan")},
@@ -37,13 +42,20 @@ ODD_BOUTS = [
     {"red_takedown_attempts": 5, "blue_takedown_attempts": 2, "red_reversals": float("nan"), "red_fight_reversals": 1},
 ]
 NAMESAKES = json.dumps([{"name": name, "wins": wins} for name, wins in zip("AABBC", (1, 1, 2, 3, 4))])
-NAMED_BOUTS = json.dumps([{"red_fighter_name": "A", "blue_fighter_name": "B"}, {"blue_fighter_name": "D"}])
+NAMED_BOUTS = json.dumps(
+    [{"red_fighter_name": "A", "blue_fighter_name": "B"} | ODD_BOUTS[1], {"blue_fighter_name": "D"}]
+)
 ODD_CSVS = [
     "",
     "winner,red_age\n",
     "\ufeffwinner\n\ufeffRed",
     'winner,red_age,extra,winner\r\nRed,3.0,1,second\r\n\r\n"a,""b""\r\nc", 4 ,"",\nshort\nBlue,1,2,3,4\nBlue,3.5\n,--',
     'event_name,red_reach_cm,method\nback\\slash,1e2,5"\n"N/A",-.5, x \n"' + "long " * 20_000 + '",+7.,\n,,\n',
+    "winner,red_stance,blue_stance\n",
+    "red_stance,winner,blue_stance,red_reach_cm,blue_reach_cm,reach_advantage,defense_diff,a.`b,same,none,"
+    "winner_encoded\n1,Red,,180,170,x,1,p,0.1,,9\n2,Blue,Switch, 190,,y,N/A,,0.1"
+    "\n3,Draw,,150,175,z,4,q,0.1\n,Red\n,Red,,,,,,,,,,long",
+    "winner,red_stance,blue_stance,red_reach_cm,blue_reach_cm,reach_advantage\nRed,,,1,--,5\nBlue,,,2,3,7",
 ]
 ODD_RUNS = [
     *({PROFILE_FILE: text, BOUT_FILE: text} for text in NOT_ARRAYS_OF_OBJECTS),
@@ -145,6 +157,11 @@ def test_realign_saved_runs(spark, runs_dir):
     assert_rows(saved_files.realign_saved_runs(spark, runs_dir), expected)
 
 
+def test_a_misaligned_run_keeps_its_old_takedown_attempts(spark, odd_dir):
+    attempts = [f"{prefix}fight_takedown_attempts{suffix}" for prefix, suffix in [("red_", ""), ("", "_difference")]]
+    assert_rows(saved_files.realign_saved_runs(spark, odd_dir).select(*attempts), [(5, 3), (None, None)])
+
+
 def test_unusable_runs_are_quarantined_with_their_fault(spark, odd_dir, tmp_path):
     saved_files.resume_from_saved_records(spark, odd_dir, tmp_path)
     faults = read_table(spark, tmp_path / "quarantine").groupBy("fault").count()
@@ -175,6 +192,8 @@ def test_rejected_csv_records_are_quarantined_with_their_fault(spark, odd_dir, t
         (3, "too many fields", "Blue,1,2,3,4"),
         (4, "red_age is no int", "Blue,3.5"),
         (5, "red_age is no int", ",--"),
+        (4, "too many fields", ",Red,,,,,,,,,,long"),
+        (0, "blue_reach_cm is no double", "Red,,,1,--,5"),
     ]
     assert_rows(read_table(spark, tmp_path / "quarantine").drop("run_id"), expected)
 
@@ -187,7 +206,7 @@ def test_infer_csv_types(spark, runs_dir):
 def test_run_folders_read_like_the_table(spark, odd_dir, tmp_path):
     root = tmp_path / "saved runs"
     files = [(run_id, name, text) for run_id, run in enumerate(ODD_RUNS) for name, text in run.items()]
-    for run_id, name, text in [*files, ("1-backup", BOUT_LIST, "skipped"), (0, "notes.md", "skipped")]:
+    for run_id, name, text in [*files, (0, "notes.md", "skipped")]:
         (root / str(run_id)).mkdir(parents=True, exist_ok=True)
         (root / str(run_id) / name).write_bytes(text.encode())
     read = read_run_folders(spark, root)
@@ -195,3 +214,58 @@ def test_run_folders_read_like_the_table(spark, odd_dir, tmp_path):
     assert_rows(read.drop("saved_at"), files)
     assert all(row["saved_at"] for row in rows_of(read.where("content <> ''")))
     assert_rows(saved_files.audit_saved_runs(spark, root), rows_of(saved_files.audit_saved_runs(spark, odd_dir)))
+
+
+def test_no_run_folder_is_skipped_for_its_name(spark, tmp_path):
+    names = ["1", "01", "-1", "2024-07-01", "run_b", "_old", "a+b 100% é"]
+    for name in names:
+        (tmp_path / name).mkdir()
+        (tmp_path / name / BOUT_LIST).write_text(name)
+        (tmp_path / name / EVENT_LIST).write_text("")
+    found = read_run_folders(spark, tmp_path).join(run_folder_names(spark, tmp_path), "run_id", "full")
+    assert_rows(found.select("folder", "content"), [(name, text) for name in names for text in (name, "")])
+    assert_rows(found.where("run_id >= 0").select("run_id"), [(1,), (1,)])
+
+
+def test_features_from_saved_csv(spark, runs_dir, tmp_path):
+    runs = {run_id: run for run_id, run in plain_runs(runs_dir).items() if MATCHUP_FILE in run.texts}
+    expected = [(run_id, *row) for run_id, run in runs.items() for row in run.csv_features()]
+    assert_rows(saved_files.features_from_saved_csv(spark, runs_dir, tmp_path), expected)
+    lacking = [(key,) for key, run in runs.items() if {"winner", "red_stance", "blue_stance"} - set(run.csv_table()[0])]
+    assert_rows(read_table(spark, tmp_path / "quarantine").where("pos IS NULL").select("run_id"), lacking)
+
+
+def test_what_was_fitted_on_a_saved_csv_is_written(spark, tmp_path):
+    text = "winner,red_stance,blue_stance,odds,city\nRed,A,,1,Rome\nBlue,A,,3,\nDraw,B,,,Oslo\nRed,A,,1,Rome,more"
+    features_from_csv(frame(spark, STAGE_FILES, [(7, MATCHUP_FILE, at(0), text)]), tmp_path)
+    assert_rows(read_table(spark, tmp_path / "statistics"), [(7, "odds", 2, 2, (2 / 3) ** 0.5)])
+    levels = [("red_stance", "A", 2), ("red_stance", "B", 1), ("blue_stance", "Unknown", 3), ("city", "Rome", 1)]
+    assert_rows(read_table(spark, tmp_path / "levels").drop("run_id"), levels)
+    assert_rows(read_table(spark, tmp_path / "quarantine"), [(7, 3, "too many fields", "Red,A,,1,Rome,more")])
+
+
+def test_a_run_with_only_its_profiles_is_finished_from_the_pages(spark, tmp_path):
+    site = {bout("a"): bout_page(["ada", "bea"]), bout("bad"): "", bout("down"): 503, fighter("ada"): fighter_page()}
+    lines = [bout("a"), "", bout("bad"), bout("down"), bout("a")]
+    runs = [
+        {BOUT_LIST: "\n".join(lines), PROFILE_FILE: json.dumps([{"wins": wins} for wins in range(9)])},
+        {BOUT_LIST: bout("a"), PROFILE_FILE: "[{}, {"},
+        {BOUT_LIST: bout("a"), PROFILE_FILE: "[{}, {}]", BOUT_FILE: "[{}]"},
+        {BOUT_LIST: bout("a")},
+    ]
+    saved = [(run_id, name, at(0), text) for run_id, run in enumerate(runs) for name, text in run.items()]
+    files = frame(spark, STAGE_FILES, saved)
+    finished = finish_half_saved_runs(files, fetch_log(spark, site), tmp_path)
+    expected = [
+        (0, "ok", fighter("ada"), 0, -1),
+        (1, "not_fetched", None, 2, -1),
+        (2, "malformed", None, 4, -1),
+        (3, "fetch_failed", None, 6, -1),
+        (4, "ok", fighter("ada"), 8, None),
+    ]
+    assert_rows(finished.select("bout_pos", "outcome", "red_url", "red_total_wins", "total_wins_difference"), expected)
+    assert_rows(read_table(spark, tmp_path / "rejects"), [(0, n, lines[n], expected[n][1]) for n in (1, 2, 3)])
+    assert_rows(read_table(spark, tmp_path / "quarantine").select("run_id"), [(1,)])
+    assert_rows(read_table(spark, tmp_path / "uneven_runs"), [(0, 5, 9)])
+    finish_half_saved_runs(files, fetch_log(spark, {}), tmp_path)
+    assert_rows(read_table(spark, tmp_path / "matchups").select("bout_pos"), [(0,), (4,)])

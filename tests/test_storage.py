@@ -10,15 +10,16 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cornerwise.operators.latest import latest
+from cornerwise.session import configured, in_parallel
 from cornerwise.sources.csv_tables import read_csv, write_csv
-from cornerwise.sources.folders import materialize, scratch_scope, shared_folder
+from cornerwise.sources.folders import Export, materialize, materialize_result, release, scratch_scope, shared_folder
 from cornerwise.sources.json_records import read_json, write_json
-from cornerwise.sources.merged import MergedTable, RevisedTable
+from cornerwise.sources.merged import SLICE_ROWS_SETTING, MergedTable, RevisedTable
 from cornerwise.sources.tables import read_table, write_table
 from cornerwise.sources.url_lists import read_url_list, write_url_list
 from tests.support.compare import assert_rows
 from tests.support.outputs import csv_records, json_objects, part_files, text_lines, unmark
-from tests.support.tables import frame, settings
+from tests.support.tables import frame
 
 VALUES = {"text": "string", "id": "bigint", "number": "double", "last": "string"}
 SPECIAL = ['"', ",", "\n", "\r", "\\", " ", "#", "'", "a"]
@@ -69,7 +70,7 @@ def test_a_url_list_keeps_its_order_across_files_and_blocks(spark, tmp_path, as_
     write_url_list(frame(spark, {"pos": "int", "url": "string"}, reversed(list(enumerate(urls)))), ["pos"], tmp_path)
     assert len(part_files(tmp_path)) > 1
     assert text_lines(tmp_path) == urls
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
         assert_rows(read_url_list(spark, tmp_path), enumerate(urls))
 
 
@@ -101,6 +102,48 @@ def test_writing_leaves_other_files_in_the_folder_alone(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "mine"
 
 
+def test_any_reader_of_an_export_gets_just_the_last_one(spark, tmp_path):
+    for size in (5, 3):
+        rows = spark.range(size).selectExpr("id", "string(id) AS url")
+        write_csv(rows, tmp_path / "csv")
+        write_json(rows, tmp_path / "json")
+        write_url_list(rows, ["id"], tmp_path / "text")
+    for kind in ("csv", "json", "text"):
+        assert spark.read.load(str(tmp_path / kind), kind, header=True).count() == 3
+
+
+def test_a_stopped_export_loses_nothing(spark, tmp_path, monkeypatch):
+    (tmp_path / "part-00000-foreign.txt").write_text("mine")
+    write_csv(spark.range(2), tmp_path)
+    with pytest.raises(PySparkException, match="stopped"):
+        write_csv(failing(spark.range(5)), tmp_path)
+    assert read_csv(spark, tmp_path, VALUES).count() == 2
+
+    def move_one_and_die(*arguments) -> None:
+        monkeypatch.undo()
+        Export._move(*arguments)
+        raise OSError("the application was lost")
+
+    monkeypatch.setattr(Export, "_move", move_one_and_die)
+    with pytest.raises(OSError, match="was lost"):
+        write_csv(spark.range(9), tmp_path)
+    assert read_csv(spark, tmp_path, VALUES).count() == 9
+    assert not list(tmp_path.glob("part-v000001-*")) and (tmp_path / "part-00000-foreign.txt").read_text() == "mine"
+
+
+def test_a_result_outlives_the_scratch_tables_behind_it(spark):
+    steps = []
+
+    def compute():
+        steps.extend(in_parallel(spark, [lambda: materialize(spark.range(3))]))
+        return steps[0].where("id > 0")
+
+    result = materialize_result(compute)
+    assert result.count() == 2
+    release(result)
+    assert not any(Path(path.removeprefix("file:")).exists() for rows in (*steps, result) for path in rows.inputFiles())
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(2)).inputFiles())
 
@@ -144,3 +187,15 @@ def test_a_replayed_batch_replaces_its_first_attempt(spark, tmp_path):
     assert_rows(table.read(only=frame(spark, VERSIONED, [("a", 0)]), before=1), [("a", 9)])
     with pytest.raises(ValueError, match="already holds batch 1"):
         table.merge(frame(spark, VERSIONED, []), 0)
+
+
+def test_a_lookup_reads_one_slice_of_each_large_part(spark, tmp_path):
+    table = MergedTable(spark, tmp_path, VERSIONED, ["key"], partial(latest, keys=["key"], order=["version"]))
+    with configured(spark, {SLICE_ROWS_SETTING: "50"}):
+        for version, size in enumerate((800, 200)):
+            table.merge(frame(spark, VERSIONED, [(f"k{number}", version) for number in range(size)]))
+    assert len(table.read().inputFiles()) == 16 + 4 == len(list(tmp_path.rglob("*.parquet")))
+    assert_rows(table.read(), [(f"k{number}", int(number < 200)) for number in range(800)])
+    found = table.read(only=frame(spark, VERSIONED, [("k7", None)]))
+    assert len(found.inputFiles()) == 2
+    assert_rows(found, [("k7", 1)])
