@@ -109,13 +109,13 @@ def write_token_shards(
     key: int = 42,
     sequence_tokens: int = 2048,
     shard_sequences: int = 8192,
-    passes: int = 3,
+    passes: int = 2,
 ) -> TokenShards:
     """Write the shards of a corpus as a new version in `folder`, which PyArrow must be able to reach.
 
     Every row is a document, also where its id is null or repeated; an empty text is the end id alone,
     and an empty table gives no shard. The bytes depend only on the rows, the key and the two sizes.
-    The slots are written in `passes` ranges, so that only that fraction of the ids is in shuffle
+    The slots are written in up to `passes` ranges, so that only that fraction of the ids is in shuffle
     files while the shards fill the disk.
     """
     spark = docs.sparkSession
@@ -125,7 +125,7 @@ def write_token_shards(
         layout = ShardLayout(tokens, sequence_tokens, shard_sequences, vocabulary.id_bytes, vocabulary.end_id, key)
         stretches = _stretches(stream, layout)
         stretches.drop("ids").write.parquet(posixpath.join(path, "placements"))
-        per_pass = max(1, math.ceil(layout.shards / passes))
+        per_pass = max(spark.sparkContext.defaultParallelism, math.ceil(layout.shards / passes))
         for first in range(0, layout.shards, per_pass):
             _write_range(stretches, layout, range(first, min(first + per_pass, layout.shards)), path)
         fields = dict.fromkeys(asdict(layout), "bigint")

@@ -3,12 +3,12 @@
 import json
 import os
 from collections.abc import Callable, Iterator
-from contextlib import suppress
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -18,9 +18,13 @@ from cornerwise.llm.corpus import texts_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# How byte-level BPE splits a text before merging. The atomic group changes no match, but lets the
-# alternatives without a look-ahead run as one automaton.
-_BYTE_LEVEL_SPLIT = r"(?>'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
+# How byte-level BPE splits a text before merging, but for its rule that the last white space before a
+# word goes with that word. That rule needs a look-ahead, which would rule out the regex engine's fast
+# automaton. It is applied beforehand instead, by putting a cut, a noncharacter, into runs of white space.
+_BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
+_WHITE = r"\t-\r\x{85}\p{Z}"
+_END_OF_WHITE_RUN = f"([{_WHITE}])([{_WHITE}][^{_WHITE}])"
+_CUT = "\uffff"
 _CHUNK_BYTES = 2 << 20
 
 
@@ -78,29 +82,34 @@ class Vocabulary:
         """The width of the narrowest usual integer that holds every id."""
         return 2 if self.size <= 1 << 16 else 4
 
-    def encoder(self) -> Callable[[str], np.ndarray]:
-        """A function that gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`.
+    def encoder(self) -> Callable[[pa.Array], list[np.ndarray]]:
+        """A function that gives for each of many texts the ids of `Tokenizer.encode(text, add_special_tokens=False)`.
 
-        Plain byte-level BPE runs on `tiktoken`, which applies the same merges several times faster.
-        Other models, texts that spell an added token, and texts that `tiktoken` refuses for their
-        huge runs of white space go through `tokenizers` itself.
+        Plain byte-level BPE runs on `tiktoken`, which applies the same merges ten times as fast. Other
+        models, and texts that spell an added token or the cut, go through `tokenizers` itself.
         """
         fast = general = None
         if self.merge_ranks:
-            fast = tiktoken.Encoding("", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=self.merge_ranks, special_tokens={})
+            fast = tiktoken.Encoding(
+                "", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=self.merge_ranks, special_tokens={_CUT: self.size}
+            )
 
-        def encode(text: str) -> np.ndarray:
+        def encode(text: str, with_cuts: str) -> np.ndarray:
             nonlocal general
-            if fast and not any(token in text for token in self.added_tokens):
-                with suppress(ValueError):
-                    return fast.encode_to_numpy(text, disallowed_special=())
+            if fast and not any(token in text for token in (_CUT, *self.added_tokens)):
+                ids = fast.encode_to_numpy(with_cuts, allowed_special={_CUT}, disallowed_special=())
+                return ids[ids != self.size]
             if general is None:
                 general = Tokenizer.from_str(self.definition)
                 general.no_truncation()
                 general.no_padding()
             return np.array(general.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
-        return encode
+        def encode_all(texts: pa.Array) -> list[np.ndarray]:
+            with_cuts = pc.replace_substring_regex(texts, _END_OF_WHITE_RUN, rf"\1{_CUT}\2")
+            return list(map(encode, texts.to_pylist(), with_cuts.to_pylist()))
+
+        return encode_all
 
 
 def tokenize(docs: DataFrame, vocabulary: Vocabulary, id_bytes: int) -> DataFrame:
@@ -110,7 +119,7 @@ def tokenize(docs: DataFrame, vocabulary: Vocabulary, id_bytes: int) -> DataFram
         encode, end = vocabulary.encoder(), vocabulary.end_id.to_bytes(id_bytes, "little")
         for batch in batches:
             for rows in byte_slices(batch["text"], _CHUNK_BYTES):
-                ids = [encode(text).astype(f"<u{id_bytes}").tobytes() + end for text in batch["text"][rows].to_pylist()]
+                ids = [own.astype(f"<u{id_bytes}").tobytes() + end for own in encode(batch["text"][rows])]
                 counts = [len(own) // id_bytes for own in ids]
                 yield pa.record_batch({"doc_id": batch["doc_id"][rows], "n_tokens": counts, "ids": ids})
 
