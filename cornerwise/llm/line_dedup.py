@@ -155,7 +155,8 @@ def _probe_at_shards(docs: DataFrame, index: LineIndex, min_documents: int) -> D
 
     A shard is copied to as many lanes as its probes fill, so a very common line overloads no task.
     """
-    lines = docs.select(row_key().alias("row"), _ordered_id().alias("id"), _hashed_lines(index.min_chars))
+    keyed = docs.select(row_key().alias("row"), _ordered_id().alias("id"), "text")
+    lines = keyed.select("row", "id", _hashed_lines(index.min_chars))
     probes = materialize(lines.drop("is_first").withColumn("shard", F.pmod("hash", F.lit(index.n_shards))))
     lanes = materialize(probes.groupBy("shard").agg(F.ceil(F.count("*") / _PROBES_PER_TASK).alias("lanes")))
     if index.n_shards <= broadcast_rows(docs.sparkSession):
