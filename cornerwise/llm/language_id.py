@@ -141,13 +141,18 @@ def language_of(text: Column, profiles: LanguageProfiles) -> Column:
 
 
 def keep_languages(
-    docs: DataFrame, profiles: LanguageProfiles, wanted: Collection[str] | None = None, min_score: float = 0.1
+    docs: DataFrame,
+    profiles: LanguageProfiles,
+    wanted: Collection[str] | None = None,
+    min_score: float = 0.1,
+    min_margin: float = 0.02,
 ) -> DataFrame:
-    """The documents in one of the `wanted` languages, by default any learned one.
+    """The documents that are clearly in one of the `wanted` languages, by default any learned one.
 
-    Rejected are also texts without a letter, and those that score below `min_score`, as texts in an
-    unknown script do. Each row is judged by its text alone.
+    Rejected are also texts without a letter, those below `min_score`, as in an unknown script, and those
+    below `min_margin`, as ties and even mixtures of two languages are. Each row is judged by its text alone.
     """
     languages = list(profiles.languages if wanted is None else wanted)
     guess = language_of(whole_text(), profiles)
-    return docs.where(guess["lang_pred"].isin(languages) & (guess["score"] >= min_score))
+    is_clear = (guess["score"] >= min_score) & (guess["margin"] >= min_margin)
+    return docs.where(guess["lang_pred"].isin(languages) & is_clear)
