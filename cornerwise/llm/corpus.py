@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cornerwise.operators.skew import lookup_join
-from cornerwise.sources.tables import input_table
+from cornerwise.sources.tables import estimated_bytes, input_table
 
 # Below this many stored bytes per core, Spark scans a table in fewer tasks than there are cores.
 _SMALLEST_SPLIT = 4 << 20
@@ -16,10 +16,8 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table `documents`, dealt out over all cores if it is too small to be scanned by all of them."""
     docs = input_table(spark, data_dir, "documents")
     cores = spark.sparkContext.defaultParallelism
-    if len(docs.inputFiles()) < cores:
-        stored_bytes = int(str(docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-        if stored_bytes < cores * _SMALLEST_SPLIT:
-            return docs.repartition(cores, "doc_id")
+    if len(docs.inputFiles()) < cores and estimated_bytes(docs) < cores * _SMALLEST_SPLIT:
+        return docs.repartition(cores, "doc_id")
     return docs
 
 

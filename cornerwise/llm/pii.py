@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cornerwise.llm.corpus import for_every_row, let, row_key, texts_of, whole_text, window_starts
-from cornerwise.operators.skew import broadcast_rows, lookup_join
+from cornerwise.operators.skew import broadcast_rows, lookup_join, with_group_totals
 from cornerwise.sources.folders import materialize, materialize_counted, materialize_result
 
 # The base formats, in the order in which they are reported. The look-behinds and possessive repeats
@@ -161,15 +161,11 @@ def _pattern_graph(docs: DataFrame, mentions: DataFrame, rules: Bootstrap) -> Da
     """
     beside = mentions.selectExpr("value", "stack(2, 'before', before, 'after', after) AS (side, phrases)")
     touching = beside.selectExpr("value", "side", "explode(phrases) AS words")
-    edges = materialize(touching.groupBy(F.struct("side", "words").alias("pattern"), "value").count())
-    patterns = materialize(
-        edges.groupBy("pattern")
-        .agg(F.count("*").alias("instances"))
-        .where(F.col("instances") >= rules.min_support)
-        .select("pattern", F.xxhash64("pattern.words").alias("phrase"))
-    )
-    counted = patterns.join(_phrase_counts(docs, patterns.select("phrase").distinct()), "phrase")
-    joined = lookup_join(edges, counted.select("pattern", "occurrences"), "pattern")
+    edges = touching.groupBy(F.struct("side", "words").alias("pattern"), "value").count()
+    varied = with_group_totals(edges, "pattern", "value", F.count("*").alias("instances"))
+    edges = materialize(varied.where(F.col("instances") >= rules.min_support))
+    edges = edges.withColumn("phrase", F.xxhash64("pattern.words"))
+    joined = lookup_join(edges, _phrase_counts(docs, edges.select("phrase").distinct()), "phrase")
     return materialize(joined.selectExpr("pattern", "value", "count / (occurrences + 1) AS share"))
 
 
@@ -179,7 +175,7 @@ def _known_instances(graph: DataFrame, seeds: DataFrame, rules: Bootstrap) -> Da
     shown = "format_string(IF(pattern.side = 'before', '%s _', '_ %s'), pattern.words)"
     best = F.expr(f"max(struct(confidence, {shown} AS found_by))")
     while True:
-        backed = lookup_join(graph, known.select("value", "confidence"), "value")
+        backed = graph.join(known, "value")
         scored = backed.groupBy("pattern").agg(
             F.count("*").alias("support"), F.expr("least(round(sum(share * confidence), 9), 1D) AS confidence")
         )
@@ -198,7 +194,7 @@ def _spans(docs: DataFrame, rules: Bootstrap) -> DataFrame:
     seeds = mentions.where(is_base | is_labelled).select("value").distinct()
     known = _known_instances(_pattern_graph(docs, mentions, rules), seeds, rules)
     base = mentions.where(is_base).select(*_KEY, "kind", F.lit(1.0).alias("confidence"))
-    discovered = lookup_join(mentions.where(~is_base).select(*_KEY, "kind", "value"), known, "value").drop("value")
+    discovered = mentions.where(~is_base).select(*_KEY, "kind", "value").join(known, "value").drop("value")
     spans = base.unionByName(discovered, allowMissingColumns=True)
     ranked = F.struct(
         F.array_position(F.lit(KINDS), F.col("kind")),
