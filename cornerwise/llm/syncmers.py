@@ -21,61 +21,61 @@ _WORD = r"[^\s\u2E80-\u9FFF]+|\S"
 
 
 def anchors(text: Column, k: int = KMER_WORDS, s: int = INNER_WORDS) -> Column:
-    """The closed syncmers of a text in order: `position`, the words before it, and its 32-bit `hash`.
+    """The closed syncmers of a text in order, as a struct of arrays.
 
-    Inner runs are compared by hash, and a tie with an edge counts for the edge. A text too short to
-    hold a syncmer, such as a null or empty one, has a single anchor made of all its words.
+    `positions` counts the words before each, and `hashes` has its 32-bit hash. `features` is what
+    `likeness` compares. Inner runs are ordered by hash, and a tie with an edge counts for the edge. A text
+    too short to hold a syncmer, such as a null or empty one, has a single anchor made of all its words.
     """
-    if not 0 < s < k:
-        raise ValueError("an inner run must have at least one word and fewer than the k-mer")
+    if not 0 < s < k - 1:
+        raise ValueError("an inner run must have at least one word and two fewer than the k-mer")
     last = k - s
 
-    def from_inner_runs(runs: Column) -> Column:
-        def is_closed(at: Column) -> Column:
-            return F.least(runs[at], runs[at + last]) == F.array_min(F.slice(runs, at + 1, last + 1))
+    def from_words(words: Column) -> Column:
+        def from_inner_runs(runs: Column) -> Column:
+            def is_closed(at: Column) -> Column:
+                inner = [runs[at + n] for n in range(1, last)]
+                return F.least(runs[at], runs[at + last]) <= (F.least(*inner) if last > 2 else inner[0])
 
-        def anchor(at: Column) -> Column:
-            return F.struct(at.alias("position"), F.hash(F.slice(runs, at + 1, last + 1)).alias("hash"))
+            def kmer_hash(at: Column) -> Column:
+                return F.hash(runs[at], *(runs[at + n] for n in (*range(s, last, s), last)))
 
-        return F.transform(F.filter(window_starts(runs, last + 1), is_closed), anchor)
+            def from_positions(positions: Column) -> Column:
+                has_any = F.size(positions) > 0
+                hashes = F.when(has_any, F.transform(positions, kmer_hash)).otherwise(F.array(F.hash(words)))
+                return let(hashes, lambda own: _with_features(F.when(has_any, positions).otherwise(F.lit([0])), own))
 
-    def from_words(words: Column) -> Column:
-        runs = F.transform(window_starts(words, s), lambda at: F.xxhash64(*(words[at + n] for n in range(s))))
-        whole = F.array(F.struct(F.lit(0).alias("position"), F.hash(words).alias("hash")))
-        return let(let(runs, from_inner_runs), lambda found: F.when(F.size(found) > 0, found).otherwise(whole))
+            return let(F.filter(window_starts(runs, last + 1), is_closed), from_positions)
 
-    return let(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_WORD), 0), from_words)
+        def run_hash(at: Column) -> Column:
+            return F.xxhash64(words[at], *(words[at + n] for n in range(1, s)))
 
+        return let(F.transform(window_starts(words, s), run_hash), from_inner_runs)
 
-def fingerprint(found: Column) -> Column:
-    """Anchors as text, such as ``0:9F03A1C2,3:41D7E``, for storing and for comparing whole documents."""
-    unsigned = F.lit(0xFFFFFFFF)
-    return F.array_join(
-        F.transform(found, lambda one: F.concat_ws(":", one["position"], F.hex(one["hash"].bitwiseAND(unsigned)))), ","
-    )
+    return let(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_WORD), 0), from_words)
 
 
-def _placed_features(found: Column) -> Column:
-    """The distinct anchors, and each anchor together with the next one and the distance to it."""
+def _with_features(positions: Column, hashes: Column) -> Column:
+    """The features are the distinct anchors, and each anchor together with the next one and the distance to it."""
 
-    def steps(hashes: Column, positions: Column) -> Column:
-        def step(n: Column) -> Column:
-            return F.hash(hashes[n], hashes[n + 1], positions[n + 1] - positions[n])
+    def step(n: Column) -> Column:
+        return F.hash(hashes[n], hashes[n + 1], positions[n + 1] - positions[n])
 
-        return F.array_union(hashes, F.transform(window_starts(hashes, 2), step))
+    features = F.array_union(hashes, F.transform(window_starts(hashes, 2), step))
+    return F.struct(positions.alias("positions"), hashes.alias("hashes"), features.alias("features"))
 
-    return let(found["hash"], lambda hashes: let(found["position"], lambda positions: steps(hashes, positions)))
+
+def fingerprint(found: Column) -> Column:
+    """The positions and hashes of `anchors` as JSON text, for storing and for comparing whole documents."""
+    return F.to_json(F.struct(found["positions"].alias("positions"), found["hashes"].alias("hashes")))
 
 
 def likeness(first: Column, second: Column) -> Column:
-    """From 0 to 1, about the share of two texts that they have in common, given their anchors.
+    """From 0 to 1, about the share of two texts that they have in common, given the columns of their `anchors`.
 
     Half of it is for anchors that both have, and half for neighbouring anchors that lie equally far
     apart in both. Shifting a passage thus costs nothing, whereas scattering its pieces does. It is
     the Dice coefficient of these features, and takes time linear in the anchors.
     """
-
-    def dice(both: Column) -> Column:
-        return 2 * F.size(F.array_intersect(both[0], both[1])) / (F.size(both[0]) + F.size(both[1]))
-
-    return let(F.transform(F.array(first, second), _placed_features), dice)
+    own, other = first["features"], second["features"]
+    return 2 * F.size(F.array_intersect(own, other)) / (F.size(own) + F.size(other))
