@@ -87,7 +87,7 @@ class MergedTable:
     def read(self, only: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """The table, or its rows with the keys in `only`; with `before`, as that batch found it."""
         parts = self._live_parts(before)
-        rows = self._scan(parts, only)
+        rows = self._scan(parts, None if only is None else only.dropna(subset=self._keys))
         if only is not None and parts:
             rows = rows.join(only.select(*self._keys).distinct(), self._keys, "left_semi")
         return (self._reduce(rows) if len(parts) > 1 else rows).selectExpr(*self._columns)
