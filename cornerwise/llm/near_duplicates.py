@@ -15,22 +15,25 @@ no table of pairs is ever made:
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cornerwise.llm import probminhash
 from cornerwise.llm.batches import byte_slices
 from cornerwise.llm.corpus import own_columns, texts_of, unused_name, whole_text, without_rows
 from cornerwise.operators.graphs import connected_components
-from cornerwise.operators.skew import lookup_join, salted_join
+from cornerwise.operators.skew import in_tasks_for, lookup_join, thinned_to, with_group_totals
 from cornerwise.sources.folders import materialize, materialize_counted, materialize_result
 
 _CHUNK_BYTES = 1 << 20
 _BAGS_PER_CALL = 48
+# Verifying a document takes about as long as shuffling this many narrow rows.
+_NARROW_ROWS_PER_DOCUMENT = 500
 # Keeps rounding from deciding a pair that lies exactly on the threshold.
 _TOLERANCE = 1e-9
 
@@ -89,21 +92,13 @@ def _duplicates(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
 
     def compute() -> DataFrame:
         texts = texts_of(docs).where("doc_id IS NOT NULL")
-        sketches = materialize(_sketch(texts, resemblance))
-        originals = materialize(
-            sketches.groupBy("content").agg(
-                F.min("doc_id").alias("doc_id"),
-                F.count("*").alias("copies"),
-                *(F.any_value(name).alias(name) for name in ("n_words", "bands")),
-            )
-        )
-        copied = originals.where("copies > 1").selectExpr("content", "doc_id AS root")
-        copies = lookup_join(sketches.select("doc_id", "content"), copied, "content").select("doc_id", "root")
-        links = copies.union(_verified_links(texts, _circles(originals), resemblance))
-        members = materialize(connected_components(links))
-        smallest = members.groupBy("component").agg(F.min("node").alias("class_id"))
-        named = lookup_join(members, smallest, "component")
-        return named.where("node <> class_id").selectExpr("node AS doc_id", "class_id")
+        sketches, size = materialize_counted(_sketch(texts, resemblance))
+        copies = with_group_totals(sketches.select("doc_id", "content"), "content", "doc_id", F.min("doc_id"))
+        circles, n_members = materialize_counted(_circles(sketches, size * resemblance.bands, resemblance))
+        links = copies.drop("content").union(_verified_links(texts, circles, n_members, resemblance))
+        members = materialize(in_tasks_for(connected_components(links, size + n_members), size))
+        named = with_group_totals(members, "component", "node", F.min("node").alias("class_id"))
+        return in_tasks_for(named.where("node <> class_id").selectExpr("node AS doc_id", "class_id"), size)
 
     return materialize_result(compute)
 
@@ -131,22 +126,28 @@ def _sketch(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
     return texts.mapInArrow(sketch_batches, "doc_id bigint, content binary, n_words bigint, bands array<bigint>")
 
 
-def _circles(originals: DataFrame) -> DataFrame:
-    """`leader, doc_id, n_words` for every member of every circle, leaders included."""
-    entries = originals.select("doc_id", "n_words", F.explode("bands").alias("band"))
-    crowded = entries.groupBy("band").count().where("count > 1")
-    buckets = materialize(lookup_join(entries, crowded, "band"))
-    standing = buckets.groupBy("doc_id").agg(F.sum("count").alias("mates"))
-    ranked = lookup_join(buckets.select("band", "doc_id"), standing, "doc_id", spread_by=None)
-    leaders = ranked.groupBy("band").agg(F.expr("min(struct(-mates, doc_id)).doc_id AS leader"))
-    return materialize(lookup_join(buckets, leaders, "band").select("leader", "doc_id", "n_words").distinct())
+def _blocks_for(members: Column, block_documents: int, resemblance: Resemblance) -> Column:
+    """The number of blocks that the rows of a group which are `members` fill, by their count or by their words."""
+    words = F.sum(F.when(members, F.col("n_words")))
+    return F.ceil(F.greatest(F.count_if(members) / block_documents, words / resemblance.block_words)).cast("int")
 
 
-def _blocks_for(documents: Column, words: Column, block_documents: int, resemblance: Resemblance) -> Column:
-    return F.ceil(F.greatest(documents / block_documents, words / resemblance.block_words)).cast("int")
+def _circles(sketches: DataFrame, n_entries: int, resemblance: Resemblance) -> DataFrame:
+    """`leader, doc_id, n_words` for every member of every circle, leaders included, and the circle's `blocks`."""
+    originals = sketches.groupBy("content").agg(
+        F.min("doc_id").alias("doc_id"), *(F.any_value(name).alias(name) for name in ("n_words", "bands"))
+    )
+    sized = partial(in_tasks_for, size=n_entries)
+    entries = sized(originals).select("doc_id", "n_words", F.explode("bands").alias("band"))
+    buckets = lookup_join(entries, sized(entries.groupBy("band").count().where("count > 1")), "band")
+    ranked = materialize(sized(buckets.withColumn("mates", F.sum("count").over(Window.partitionBy("doc_id")))))
+    led = with_group_totals(ranked, "band", "doc_id", F.expr("min(struct(-mates, doc_id)).doc_id AS leader"))
+    blocks = _blocks_for(F.lit(True), resemblance.block_documents, resemblance).alias("blocks")
+    members = materialize(sized(sized(led).select("leader", "doc_id", "n_words").distinct()))
+    return sized(with_group_totals(members, "leader", "doc_id", blocks))
 
 
-def _verified_links(texts: DataFrame, circles: DataFrame, resemblance: Resemblance) -> DataFrame:
+def _verified_links(texts: DataFrame, circles: DataFrame, size: int, resemblance: Resemblance) -> DataFrame:
     """`doc_id, root`: enough verified links to connect whatever is similar within a circle."""
 
     def hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,34 +156,39 @@ def _verified_links(texts: DataFrame, circles: DataFrame, resemblance: Resemblan
                 hashed = [own.tobytes() for own in probminhash.word_hashes(batch["text"][rows])]
                 yield pa.record_batch({"doc_id": batch["doc_id"][rows], "words": hashed})
 
-    wanted = lookup_join(texts, circles.select("doc_id").distinct(), "doc_id", "left_semi", spread_by=None)
+    wanted = thinned_to(texts, circles.select("doc_id"), size)
     words = materialize(wanted.mapInArrow(hash_batches, "doc_id bigint, words binary"))
 
-    blocks = _blocks_for(F.count("*"), F.sum("n_words"), resemblance.block_documents, resemblance)
-    members = materialize(lookup_join(circles, circles.groupBy("leader").agg(blocks.alias("blocks")), "leader"))
-    places = members.selectExpr(
-        "leader",
-        "doc_id",
+    places = circles.selectExpr(
+        "*",
         "true AS probes",
         "explode(IF(doc_id = leader, sequence(0, blocks - 1), array(pmod(hash(doc_id), blocks)))) AS task",
     )
-    roots = materialize(_link_within_tasks(places, words, resemblance))
-    links = roots.select("doc_id", "root")
-
-    settled = roots.where("root = leader").selectExpr("leader", "doc_id", "false AS probes").distinct()
-    split = members.where("blocks > 1 AND doc_id <> leader").join(settled, ["leader", "doc_id"], "left").fillna(True)
-    with_strays, n_open = materialize_counted(split.where("probes").select("leader").distinct())
-    if n_open:
-        undecided = materialize(lookup_join(split.drop("blocks"), with_strays, "leader", "left_semi"))
-        tiles = _tiles(_without_loners(undecided, words, resemblance), resemblance)
-        links = links.union(_link_within_tasks(tiles, words, resemblance).select("doc_id", "root"))
-    return links.where("doc_id <> root")
+    roots = in_tasks_for(_link_within_tasks(places, words, resemblance), size * _NARROW_ROWS_PER_DOCUMENT)
+    roots, n_strays = materialize_counted(roots, "blocks > 1 AND root <> leader")
+    if n_strays:
+        split = roots.where("blocks > 1 AND doc_id <> leader").withColumn("probes", F.expr("root <> leader"))
+        undecided = in_tasks_for(_with_tile_sides(split, resemblance), size)
+        undecided, n_crowded = materialize_counted(undecided, "stray_blocks > 1")
+        if n_crowded:
+            remaining = materialize(in_tasks_for(_without_loners(undecided, words, resemblance), size))
+            undecided = in_tasks_for(_with_tile_sides(remaining, resemblance), size)
+        roots = roots.union(_link_within_tasks(_tiles(undecided), words, resemblance))
+    return roots.select("doc_id", "root")
+
+
+def _with_tile_sides(members: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """The members of the circles that have strays, which are the `probes`, and the blocks that either side fills."""
+    sides = {"stray_blocks": F.col("probes"), "other_blocks": ~F.col("probes")}
+    blocks = (_blocks_for(side, resemblance.tile_documents, resemblance).alias(name) for name, side in sides.items())
+    return with_group_totals(members.drop(*sides), "leader", "doc_id", *blocks).where("stray_blocks > 0")
 
 
 def _without_loners(members: DataFrame, words: DataFrame, resemblance: Resemblance) -> DataFrame:
     """Drop the members whose shingles that nobody else in the circle has already keep them below the threshold.
 
-    This costs a row per shingle, and so is done only where the strays fill more than one tile.
+    This costs a row per shingle, and so is done only where the strays fill more than one tile. An id
+    with several texts is a member once for each, so it holds each shingle twice and is never dropped.
     """
 
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,14 +200,7 @@ def _without_loners(members: DataFrame, words: DataFrame, resemblance: Resemblan
                 listed = batch[rows].select(["leader", "doc_id"]).take(owners)
                 yield listed.append_column("shingle", shingles.view(np.int64)).append_column("weight", weights)
 
-    crowded = members.where("probes").groupBy("leader").count().where(F.col("count") > resemblance.tile_documents)
-    crowded, n_crowded = materialize_counted(crowded.select("leader"))
-    if not n_crowded:
-        return members
-    # The weights of an id with several texts do not add up to 1, so the bound does not hold for it.
-    single = words.groupBy("doc_id").count().where("count = 1").select("doc_id")
-    examined = lookup_join(members, crowded, "leader", "left_semi").join(single, "doc_id", "left_semi")
-    shingles = examined.join(words, "doc_id").mapInArrow(
+    shingles = members.where("stray_blocks > 1").join(words, "doc_id").mapInArrow(
         list_shingles, "leader bigint, doc_id bigint, shingle bigint, weight double"
     )
     holders = shingles.groupBy("leader", "shingle").agg(
@@ -209,43 +208,37 @@ def _without_loners(members: DataFrame, words: DataFrame, resemblance: Resemblan
     )
     private = holders.where("holders = 1").groupBy("leader", "doc_id").agg(F.sum("weight").alias("weight"))
     loners = private.where(1 - F.col("weight") < resemblance.threshold - _TOLERANCE)
-    return materialize(members.join(loners, ["leader", "doc_id"], "left_anti"))
+    return members.join(loners, ["leader", "doc_id"], "left_anti")
 
 
-def _tiles(members: DataFrame, resemblance: Resemblance) -> DataFrame:
+def _tiles(members: DataFrame) -> DataFrame:
     """Place the members so that every block of strays meets every block of its circle in one task."""
-
-    def blocks(side: Column) -> Column:
-        words = F.sum(F.when(side, F.col("n_words")))
-        return _blocks_for(F.count_if(side), words, resemblance.tile_documents, resemblance)
-
-    sizes = members.groupBy("leader").agg(blocks(F.col("probes")), blocks(~F.col("probes")))
-    blocked = lookup_join(members, sizes.toDF("leader", "stray_blocks", "other_blocks"), "leader").selectExpr(
+    blocked = members.selectExpr(
         "*",
         "IF(probes, pmod(hash(doc_id), stray_blocks), stray_blocks + pmod(hash(doc_id), other_blocks)) AS block",
         "explode(sequence(0, stray_blocks - 1 + IF(probes, other_blocks, 0))) AS partner",
     )
-    return blocked.selectExpr(
-        "leader", "doc_id", "probes", "bigint(greatest(block, partner)) * stray_blocks + least(block, partner) AS task"
-    )
+    return blocked.selectExpr("*", "bigint(greatest(block, partner)) * stray_blocks + least(block, partner) AS task")
 
 
 def _link_within_tasks(places: DataFrame, words: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """`leader, doc_id, root` for each place, where `root` names the document's class among those of its task.
+    """`leader, doc_id, n_words, blocks` of each place, and the `root` that names its class within its task.
 
     The leader is the root of its own class.
     """
+    kept = ["leader", "doc_id", "n_words", "blocks"]
 
     def link(rows: pa.Table) -> pa.Table:
         ids = rows["doc_id"].to_numpy()
         order = np.lexsort((ids, ids != rows["leader"][0].as_py()))
         packed = rows["words"].to_pylist()
         bags = [resemblance.bag(packed[row]) for row in order]
-        roots = _connect(bags, rows["probes"].to_numpy()[order], resemblance.threshold - _TOLERANCE)
-        return pa.table({"leader": rows["leader"], "doc_id": ids[order], "root": ids[order][roots]})
+        roots = np.empty_like(ids)
+        roots[order] = ids[order][_connect(bags, rows["probes"].to_numpy()[order], resemblance.threshold - _TOLERANCE)]
+        return rows.select(kept).append_column("root", [roots])
 
-    loaded = salted_join(places, words, "doc_id", "inner")
-    return loaded.groupBy("leader", "task").applyInArrow(link, "leader bigint, doc_id bigint, root bigint")
+    tasks = places.select(*kept, "probes", "task").join(words, "doc_id").groupBy("leader", "task")
+    return tasks.applyInArrow(link, "leader bigint, doc_id bigint, n_words bigint, blocks int, root bigint")
 
 
 def _connect(bags: list[probminhash.Bag], probes: np.ndarray, threshold: float) -> np.ndarray:
