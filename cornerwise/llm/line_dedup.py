@@ -171,7 +171,7 @@ def _probe_at_shards(docs: DataFrame, index: LineIndex, min_documents: int) -> D
             drops = _Shard.load(row).drops(*columns, min_documents)
         return lines.select(["row", "line"]).filter(drops)
 
-    together = dealt.groupBy("shard", "lane").cogroup(copied.groupBy("shard", "lane"))
+    together = dealt.drop("lanes").groupBy("shard", "lane").cogroup(copied.drop("lanes").groupBy("shard", "lane"))
     return together.applyInArrow(probe, probes.select("row", "line").schema).groupBy("row").agg(F.collect_set("line"))
 
 
