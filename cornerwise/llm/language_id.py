@@ -150,9 +150,12 @@ def keep_languages(
     """The documents that are clearly in one of the `wanted` languages, by default any learned one.
 
     Rejected are also texts without a letter, those below `min_score`, as in an unknown script, and those
-    below `min_margin`, as ties and even mixtures of two languages are. Each row is judged by its text alone.
+    below `min_margin`, as ties and even mixtures of two languages are. A few words fit several languages
+    without being a mixture, so a text with fewer characters than a profile has n-grams needs only that
+    share of the margin. Each row is judged by its text alone.
     """
     languages = list(profiles.languages if wanted is None else wanted)
     guess = language_of(whole_text(), profiles)
-    is_clear = (guess["score"] >= min_score) & (guess["margin"] >= min_margin)
+    evidence = F.least(F.length(whole_text()) / profiles.grams.shape[1], F.lit(1.0))
+    is_clear = (guess["score"] >= min_score) & (guess["margin"] >= min_margin * evidence)
     return docs.where(guess["lang_pred"].isin(languages) & is_clear)

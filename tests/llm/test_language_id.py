@@ -71,6 +71,13 @@ def test_the_filter_rejects_other_scripts_and_keeps_all_columns(spark):
     assert_rows(keep_languages(docs, profiles, wanted=["en"]), rows_of(docs)[:1])
 
 
+def test_a_narrow_lead_rejects_a_long_text_but_not_a_short_one(spark):
+    profiles = fit_profiles(frame(spark, LABELLED, LESSONS))
+    docs = documents(spark, [(1, "dog"), (2, "dog " * 200)])
+    (lead,) = {row[0] for row in docs.select(language_of(F.col("text"), profiles)["margin"]).collect()}
+    assert_rows(keep_languages(docs, profiles, min_margin=2 * lead).select("doc_id"), [(1,)])
+
+
 def test_held_out_documents_are_recognised(spark, data_dir):
     truth = {row["doc_id"]: row["lang"] for row in read_rows(data_dir, "documents")}
     found = rows_of(queries.predicted_languages(spark, data_dir))
