@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cornerwise.llm.batches import byte_slices, run_starts
+from cornerwise.llm.batches import byte_slices, run_starts, use_small_batches
 from cornerwise.llm.corpus import whole_text
 
 UNDETERMINED = "und"
@@ -102,6 +102,7 @@ def fit_profiles(labelled: DataFrame, size: int = PROFILE_SIZE) -> LanguageProfi
     Rows with a null label or no letter teach nothing, and repeated rows count each time. Of equally
     frequent n-grams, the shorter and then the alphabetically earlier one ranks first.
     """
+    use_small_batches(labelled.sparkSession)
     texts = labelled.select(F.col("lang").cast("string"), whole_text().alias("text")).where("lang IS NOT NULL")
     counts = texts.mapInArrow(_count_by_language, "lang string, gram bigint, n bigint").groupBy("lang", "gram").sum("n")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("sum(n)"), "gram"))
@@ -154,6 +155,7 @@ def keep_languages(
     without being a mixture, so a text with fewer characters than a profile has n-grams needs only that
     share of the margin. Each row is judged by its text alone.
     """
+    use_small_batches(docs.sparkSession)
     languages = list(profiles.languages if wanted is None else wanted)
     guess = language_of(whole_text(), profiles)
     evidence = F.least(F.length(whole_text()) / profiles.grams.shape[1], F.lit(1.0))

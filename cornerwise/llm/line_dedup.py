@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cornerwise.llm.batches import use_small_batches
 from cornerwise.llm.corpus import let, own_columns, row_key, texts_of, unused_name, whole_text, window_starts
 from cornerwise.llm.perfect_hash import PerfectHash
 from cornerwise.operators.skew import broadcast_rows
@@ -119,6 +120,7 @@ def build_line_index(docs: DataFrame, min_chars: int = MIN_CHARS, shard_keys: in
     Texts are split at line feeds. A line's key is the line without ASCII white space at its ends and
     with A-Z in lower case. Every row counts as a document, also where its id is null or repeated.
     """
+    use_small_batches(docs.sparkSession)
     lines = docs.select(_ordered_id().alias("id"), _hashed_lines(min_chars)).where("is_first")
     counted = lines.groupBy("hash", "fingerprint").agg(F.count("*").alias("count"), F.max("id").alias("keeper"))
     repeated, n_keys = materialize_counted(counted.where("count > 1"))

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cornerwise.llm import probminhash
-from cornerwise.llm.batches import byte_slices
+from cornerwise.llm.batches import byte_slices, use_small_batches
 from cornerwise.llm.corpus import own_columns, texts_of, unused_name, whole_text, without_rows
 from cornerwise.operators.graphs import connected_components
 from cornerwise.operators.skew import in_tasks_for, lookup_join, thinned_to, with_group_totals
@@ -100,6 +100,7 @@ def _duplicates(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
         named = with_group_totals(members, "component", "node", F.min("node").alias("class_id"))
         return in_tasks_for(named.where("node <> class_id").selectExpr("node AS doc_id", "class_id"), size)
 
+    use_small_batches(docs.sparkSession)
     return materialize_result(compute)
 
 

@@ -13,7 +13,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from cornerwise.llm.batches import byte_slices
+from cornerwise.llm.batches import byte_slices, use_small_batches
 from cornerwise.llm.corpus import texts_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -123,4 +123,5 @@ def tokenize(docs: DataFrame, vocabulary: Vocabulary, id_bytes: int) -> DataFram
                 counts = [len(own) // id_bytes for own in ids]
                 yield pa.record_batch({"doc_id": batch["doc_id"][rows], "n_tokens": counts, "ids": ids})
 
+    use_small_batches(docs.sparkSession)
     return texts_of(docs).mapInArrow(encode_batches, "doc_id bigint, n_tokens bigint, ids binary")

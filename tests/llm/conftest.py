@@ -2,11 +2,14 @@
 
 import pytest
 
+from cornerwise.llm.batches import BATCH_BYTES_SETTING
 from cornerwise.llm.vocabulary import Vocabulary
 from cornerwise.operators.skew import BROADCAST_ROWS_SETTING
 from cornerwise.session import configured
 from tests.support.tables import AS_IF_LARGE
 
+AS_IF_LARGE_CORPUS = AS_IF_LARGE | {BROADCAST_ROWS_SETTING: "1", BATCH_BYTES_SETTING: "4096"}
+
 
 @pytest.fixture(scope="session")
 def vocabulary() -> Vocabulary:
@@ -16,5 +19,5 @@ def vocabulary() -> Vocabulary:
 @pytest.fixture(params=["small", "large"])
 def at_any_size(request, spark):
     """Run a test with the plans of a small corpus, and again with those of one too large to broadcast from."""
-    with configured(spark, {} if request.param == "small" else AS_IF_LARGE | {BROADCAST_ROWS_SETTING: "1"}):
+    with configured(spark, {} if request.param == "small" else AS_IF_LARGE_CORPUS):
         yield
