@@ -22,17 +22,20 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cornerwise.llm.corpus import texts_of
 from cornerwise.llm.feistel import permuted
 from cornerwise.llm.vocabulary import Vocabulary, tokenize
-from cornerwise.operators.skew import shuffle_partitions
+from cornerwise.operators.skew import lookup_join, shuffle_partitions
 from cornerwise.session import configured
-from cornerwise.sources.folders import Folder, materialize, readable_path, scratch_scope
+from cornerwise.sources.folders import Folder, materialize, materialize_counted, readable_path, scratch_scope
 from cornerwise.sources.tables import small_table
 
 # Has Spark delete a query's shuffle files when it ends, instead of at some later garbage collection.
 _PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _RANGES_PER_PARTITION = 8
 _READ_BYTES = 4 << 20
+# The copies of a repeated row are made in blocks of about this many ids.
+_BLOCK_TOKENS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -115,6 +118,7 @@ def write_token_shards(
 
     Every row is a document, also where its id is null or repeated; an empty text is the end id alone,
     and an empty table gives no shard. The bytes depend only on the rows, the key and the two sizes.
+    Repeats of a row are scattered over the corpus like any other documents.
     The slots are written in up to `passes` ranges, so that only that fraction of the ids is in shuffle
     files while the shards fill the disk.
     """
@@ -135,6 +139,30 @@ def write_token_shards(
         return TokenShards.open(spark, Folder(spark, folder).publish(write))
 
 
+def _tokenized_copies(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """`doc_id, n_tokens, ids, copy` for each row, where `copy` numbers the rows that are equal in all else.
+
+    Such rows are counted where they are read and made again in blocks, so no task gets a whole heap
+    of them. Only rows that share an id take this way.
+    """
+    texts = texts_of(docs).withColumn("key", F.struct("doc_id"))
+    shared, n_shared = materialize_counted(texts.groupBy("key").count().where("count > 1").select("key"))
+
+    def tokenized(how: str) -> DataFrame:
+        rows = lookup_join(texts, shared, "key", how, spread_by=None) if n_shared else texts
+        return tokenize(rows, vocabulary, vocabulary.id_bytes)
+
+    singles = tokenized("left_anti").selectExpr("*", "0L AS copy")
+    if not n_shared:
+        return singles
+    heaps = tokenized("left_semi").groupBy("doc_id", "n_tokens", "ids").count()
+    stepped = heaps.selectExpr("*", f"{_BLOCK_TOKENS} DIV n_tokens + 1 AS step")
+    blocks = stepped.selectExpr("*", "explode(sequence(0L, count - 1, step)) AS block")
+    dealt = blocks.repartition(shuffle_partitions(docs.sparkSession), "doc_id", "ids", "block")
+    copy = "explode(sequence(block, least(block + step, count) - 1)) AS copy"
+    return singles.union(dealt.selectExpr("doc_id", "n_tokens", "ids", copy))
+
+
 def _token_stream(docs: DataFrame, vocabulary: Vocabulary, key: int) -> tuple[DataFrame, int]:
     """`doc_id, n_tokens, ids, first`, where `first` counts the ids of all earlier documents; and the total.
 
@@ -143,8 +171,8 @@ def _token_stream(docs: DataFrame, vocabulary: Vocabulary, key: int) -> tuple[Da
     """
     spark = docs.sparkSession
     range_bits = (_RANGES_PER_PARTITION * shuffle_partitions(spark)).bit_length()
-    drawn = tokenize(docs, vocabulary, vocabulary.id_bytes).withColumn("draw", F.xxhash64(F.lit(key), "doc_id", "ids"))
-    ranged = drawn.withColumn("range", F.shiftrightunsigned("draw", 64 - range_bits))
+    drawn = _tokenized_copies(docs, vocabulary).withColumn("draw", F.xxhash64(F.lit(key), "doc_id", "ids", "copy"))
+    ranged = drawn.drop("copy").withColumn("range", F.shiftrightunsigned("draw", 64 - range_bits))
     so_far = Window.partitionBy("range").orderBy("draw", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     summed = ranged.withColumn("first", F.sum("n_tokens").over(so_far) - F.col("n_tokens"))
     stored = materialize(summed.drop("draw"), compression="zstd")

@@ -1,6 +1,7 @@
 """The Feistel permutation, and an exact round trip from texts through shard files back to texts."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import groupby
 from pathlib import Path
 from zlib import crc32
 
@@ -80,6 +81,15 @@ def test_the_bytes_do_not_depend_on_layout_or_passes(spark, shards, vocabulary,
     assert (stored_ids(again) == stored_ids(shards)).all()
 
 
+def test_heaps_of_equal_rows_are_kept_whole_and_scattered(spark, vocabulary, tmp_path, at_any_size):
+    rows = [(7, prose(7, 900))] * 400 + [(None, None)] * 400 + [(n, prose(n, 5)) for n in range(10, 810)]
+    shards = write_token_shards(documents(spark, rows), tmp_path, vocabulary)
+    starts = shards.placements().where("start = 0").orderBy("sequence_id", "offset")
+    order = [row["doc_id"] for row in rows_of(starts)]
+    assert Counter(order) == Counter(doc_id for doc_id, _ in rows)
+    assert max(len(list(run)) for _, run in groupby(order)) < 15
+
+
 def test_an_empty_table_gives_no_shard(spark, vocabulary, tmp_path):
     empty = write_token_shards(documents(spark, []), tmp_path, vocabulary)
     assert empty.layout.shards == 0 and empty.read().isEmpty() and empty.placements().isEmpty()
