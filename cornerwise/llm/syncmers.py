@@ -79,3 +79,43 @@ def likeness(first: Column, second: Column) -> Column:
     """
     own, other = first["features"], second["features"]
     return 2 * F.size(F.array_intersect(own, other)) / (F.size(own) + F.size(other))
+
+
+def shared_passages(first: Column, second: Column, k: int = KMER_WORDS) -> Column:
+    """`first_at, second_at, words` of the passages that two texts share, given the columns of their `anchors`.
+
+    Equal anchors are paired, and pairs that touch and are shifted alike chain into a passage. Its ends
+    are those of its outer anchors, so they lie up to k - s words inside the true ones. An anchor that
+    repeats pairs only its last place in `first` with its first in `second`, which keeps the work to a sort.
+    Equal texts that are too short for a syncmer share one passage of k words.
+    """
+
+    def sided(found: Column, side: int) -> Column:
+        def entry(own: Column, at: Column) -> Column:
+            return F.struct(own.alias("hash"), F.lit(side).alias("side"), at.alias("at"))
+
+        return F.zip_with(found["hashes"], found["positions"], entry)
+
+    def paired(both: Column) -> Column:
+        def pair(n: Column) -> Column:
+            own, other = both[n], both[n + 1]
+            is_match = (own["hash"] == other["hash"]) & (own["side"] < other["side"])
+            return F.when(is_match, F.struct((other["at"] - own["at"]).alias("shift"), own["at"].alias("at")))
+
+        return F.sort_array(F.array_compact(F.transform(window_starts(both, 2), pair)))
+
+    def chained(pairs: Column) -> Column:
+        def is_bound(n: Column) -> Column:
+            before, after = F.get(pairs, n - 1), F.get(pairs, n)
+            return ~((before["shift"] == after["shift"]) & (after["at"] - before["at"] <= k)).eqNullSafe(True)
+
+        def passage(start: Column, last: Column) -> Column:
+            places = start["at"].alias("first_at"), (start["at"] + start["shift"]).alias("second_at")
+            return F.struct(*places, (last["at"] + k - start["at"]).alias("words"))
+
+        def between(bounds: Column) -> Column:
+            return F.transform(window_starts(bounds, 2), lambda n: passage(pairs[bounds[n]], pairs[bounds[n + 1] - 1]))
+
+        return F.sort_array(let(F.filter(window_starts(pairs, 0), is_bound), between))
+
+    return let(let(F.sort_array(F.concat(sided(first, 0), sided(second, 1))), paired), chained)

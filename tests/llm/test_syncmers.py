@@ -7,7 +7,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from cornerwise.llm.syncmers import anchors, fingerprint, likeness
+from cornerwise.llm.syncmers import anchors, fingerprint, likeness, shared_passages
 from tests.llm.support import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support.tables import frame
 
@@ -72,3 +72,21 @@ def test_odd_texts_have_a_fingerprint_that_only_equal_words_share(spark):
     assert len(pairs) == len(dict(pairs)) == len({value for _, value in pairs})
     assert likeness_of(spark, [(None, ""), ("", "word")]) == [1, 0]
     assert anchors_of(spark, []) == []
+
+
+def test_shared_passages_are_found_where_they_were_put(spark):
+    one, two = prose(1, 60), prose(2, 25)
+    pairs = [
+        (0, f"{prose(3, 10)} {one} {prose(4, 30)} {two}", f"{two} {prose(5, 15)} {one} {prose(6, 5)}"),
+        (1, one, two),
+        (2, None, one),
+        (3, None, ""),
+        (4, "again " * 50_000, "again " * 50_000),
+    ]
+    texts = spark.createDataFrame(pairs, "pair int, first string, second string")
+    anchored = texts.select("pair", *(anchors(F.col(side)).alias(side) for side in ("first", "second")))
+    found = dict(anchored.select("pair", shared_passages(F.col("first"), F.col("second"))).collect())
+    assert [len(found[pair]) for pair in range(5)] == [2, 0, 0, 1, 1]
+    for passage, (first_at, second_at, words) in zip(found[0], [(10, 40, 60), (100, 0, 25)]):
+        assert passage.second_at - passage.first_at == second_at - first_at
+        assert 0 <= passage.first_at - first_at <= 4 and 0 <= first_at + words - passage.first_at - passage.words <= 4
