@@ -21,6 +21,11 @@ def start_session(name: str = "cornerwise", settings: dict[str, str] | None = No
         "spark.ui.enabled": "false",
         # Recording the Python call site of every expression slows the planning of wide tables.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # A job has hundreds of generated classes. One class loader and a larger cache compile each of them once.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        # A megabyte of compressed HTML takes seconds to parse, so small shuffles should not leave cores idle.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     }
     return SparkSession.builder.appName(name).config(map=defaults | (settings or {})).getOrCreate()
 

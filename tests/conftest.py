@@ -16,7 +16,6 @@ def spark():
     local = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
