@@ -2,9 +2,10 @@
 
 Texts become templates, in which such words are typed placeholders. Windows of the documents' templates
 are hash-joined with those of the items. The matches that lie equally far apart in both are one
-occurrence of the item, and it counts if its slots are filled consistently: what is the same in the
-item is the same in the document, and different people stay different. Windows of plain lower-cased
-words are matched too, so that a literal copy is caught whatever its case and punctuation.
+occurrence of the item. It counts if it has the item's wording, which a mere table or list has not, and
+if its slots are filled consistently: what is the same in the item is the same in the document, and
+different people stay different. Windows of plain lower-cased words are matched too, so that a literal
+copy is caught whatever its case and punctuation.
 
 The corpus is never shuffled, and everything here runs in the JVM.
 """
@@ -37,6 +38,11 @@ UNITS = """
     degree degrees celsius fahrenheit kb mb gb tb
 """.split()
 PRONOUNS = "he she they him her them his hers their himself herself themselves".split()
+# Words that open a question or a task. Their capital puts them in a name's slot, but they are wording.
+OPENERS = """
+    what which who whom whose when where why how if is are was were do does did can
+    add subtract multiply divide calculate compute convert evaluate express find round simplify solve sort
+""".split()
 
 _TOKEN = r"[\p{L}\p{M}]+|[0-9]+(?:[.,][0-9]+)*+|[%\p{Sc}]"
 _OCCURRENCE = ["row", "item", "shift"]
@@ -47,7 +53,9 @@ class Matching:
     """When a document leaks an item: its windows cover `min_tokens` of the item's tokens, or `min_share` of them.
 
     An item shorter than the window must occur whole. One below `min_item_tokens` is a stock phrase,
-    which proves nothing, and never matches.
+    which proves nothing, and never matches. An occurrence with changed slots must keep half a window of
+    the item's words, however far apart, or else span the whole item and keep its wording. An item without
+    any wording, such as a bare row of numbers, is like every table and so matches only literally.
     """
 
     window: int = 8
@@ -83,37 +91,48 @@ def canonical_forms(text: Column) -> Column:
 
 
 def _windows(forms: DataFrame, key: str, widths: list[int]) -> DataFrame:
-    """`key, at, is_literal, window, tokens, words` for every window of each width in both forms.
+    """`key, at, width, is_literal, window` and the fields of `forms`, for every window of each width in both forms.
 
-    `window` is the hash of the window's `tokens` in its form. Spark computes the two arrays only for
-    the rows that a following broadcast join keeps.
+    `window` is the hash of the window's tokens in its form. Spark does not copy the text's arrays on
+    their way through a following broadcast join.
     """
     shapes = ", ".join(f"{width}, true, {width}, false" for width in widths)
     shaped = forms.selectExpr(key, "forms.*", f"stack({2 * len(widths)}, {shapes}) AS (width, is_literal)")
     formed = shaped.withColumn("form", F.when(F.col("is_literal"), F.col("words")).otherwise(F.col("template")))
     placed = formed.select("*", F.explode(window_starts(F.col("form"), F.col("width"))).alias("at"))
     hashed = ", ".join(f"IF({n} < width, form[at + {n}], NULL)" for n in range(max(widths)))
-    return placed.selectExpr(
-        key,
-        "at",
-        "is_literal",
-        f"xxhash64(is_literal, {hashed}) AS window",
-        "slice(form, at + 1, width) AS tokens",
-        "slice(words, at + 1, width) AS words",
-    )
+    return placed.selectExpr("*", f"xxhash64(is_literal, {hashed}) AS window").drop("form")
 
 
 def _item_windows(items: DataFrame, widths: list[int]) -> DataFrame:
-    """`window, item, item_at` for the windows of the items.
+    """`window, item, item_at, before, after` for the windows of the items.
 
-    Each item also has a template without names, for copies that have lost their case. A template
-    window that is mostly placeholders would match any table or list, and is left to the literal form.
+    Each item also has a template without names, for copies that have lost their case. A window of
+    nothing but placeholders would match all along any table or list, so it reaches out to the nearest
+    fixed words: `before` and `after` have each one's `word` and its `step` from the window's start.
+    Other windows have neither. In a template without fixed words, the names stand in for them.
     """
+
+    def fixed_word(step: str) -> Column:
+        word = F.struct(F.col(step).alias("step"), F.get("words", F.col("at") + F.col(step)).alias("word"))
+        return F.when(F.col(step).isNotNull(), word)
+
     uncased = F.expr(f"zip_with(forms.words, forms.template, (word, slot) -> IF(slot = '{NAME}', word, slot))")
     variants = items.union(items.withColumn("forms", F.col("forms").withField("template", uncased)))
-    by_width = (_windows(variants.where(F.col("width") == width), "item", [width]) for width in widths)
-    is_telling = "is_literal OR 2 * size(filter(tokens, token -> startswith(token, '<'))) <= size(tokens)"
-    return reduce(DataFrame.union, by_width).where(is_telling).selectExpr("window", "item", "at AS item_at").distinct()
+    is_word = F.transform("forms.template", lambda slot: ~slot.startswith("<"))
+    is_name = F.transform("forms.template", lambda slot: slot == NAME)
+    is_fixed = F.when(F.array_contains(is_word, True), is_word).otherwise(is_name)
+    marked = variants.withColumn("forms", F.col("forms").withField("is_fixed", is_fixed))
+    by_width = (_windows(marked.where(F.col("width") == width), "item", [width]) for width in widths)
+    worded = reduce(DataFrame.union, by_width).where("is_literal OR array_contains(is_fixed, true)")
+    reaching = worded.selectExpr(
+        "*",
+        "NOT is_literal AND NOT array_contains(slice(is_fixed, at + 1, width), true) AS is_bare",
+        "IF(is_bare, -int(nullif(array_position(reverse(slice(is_fixed, 1, at)), true), 0)), NULL) AS back",
+        "IF(is_bare, int(nullif(array_position(slice(is_fixed, at + 2, size(is_fixed)), true), 0)), NULL) AS ahead",
+    )
+    sides = fixed_word("back").alias("before"), fixed_word("ahead").alias("after")
+    return reaching.select("window", "item", F.col("at").alias("item_at"), *sides).distinct()
 
 
 def _window_matches(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -126,11 +145,15 @@ def _window_matches(docs: DataFrame, items: DataFrame) -> DataFrame:
     index, size = materialize_counted(_item_windows(items, widths))
     blocks = max(1, math.ceil(size / broadcast_rows(docs.sparkSession)))
     probes = _windows(docs.select(row_key().alias("row"), canonical_forms(whole_text()).alias("forms")), "row", widths)
+    has_fixed_word = """
+        before IS NULL AND after IS NULL
+        OR get(words, at + before.step) = before.word OR get(words, at + after.step) = after.word
+    """
+    matched = ["row", "item", "at - item_at AS shift", "item_at", "is_literal", "slice(words, at + 1, width) AS words"]
     found = []
     for block in range(blocks):
         own = index.where(F.pmod(F.xxhash64(*index.columns), F.lit(blocks)) == block)
-        joined = probes.join(F.broadcast(own), "window").withColumn("shift", F.col("at") - F.col("item_at"))
-        found.append(materialize(joined.select(*_OCCURRENCE, "item_at", "is_literal", "words")))
+        found.append(materialize(probes.join(F.broadcast(own), "window").where(has_fixed_word).selectExpr(*matched)))
     return reduce(DataFrame.union, found)
 
 
@@ -138,13 +161,14 @@ def _occurrences(matches: DataFrame, items: DataFrame) -> DataFrame:
     """Each matched token of each occurrence with its `slot`, both its fillers, and the occurrence's `consistency`.
 
     Only a slot that repeats in the item, or a name merged with another, can tell anything. The
-    consistency is the share of these that are filled rightly, and 1 if there are none.
+    consistency is the share of these that are filled rightly, and 1 if there are none. `has_wording`
+    says whether the occurrence keeps enough fixed words and unchanged names, as `Matching` describes.
     """
     tokens = matches.select(*_OCCURRENCE, "item_at", "is_literal", F.posexplode("words").alias("step", "word"))
     place = F.struct("item", (F.col("item_at") + F.col("step")).alias("at")).alias("place")
     covered = tokens.groupBy(*_OCCURRENCE, place, "word").agg(F.bool_or("is_literal").alias("is_literal"))
     originals = items.selectExpr("*", "posexplode(forms.template) AS (at, slot)").selectExpr(
-        "struct(item, at) AS place", "item_id", "n_tokens", "slot", "forms.words[at] AS original"
+        "struct(item, at) AS place", "item_id", "n_tokens", "n_wording", "width", "slot", "forms.words[at] AS original"
     )
     paired = lookup_join(covered, originals, "place").repartition("row", "item")
 
@@ -154,17 +178,27 @@ def _occurrences(matches: DataFrame, items: DataFrame) -> DataFrame:
     is_merged = (F.col("slot") == NAME) & (F.min("original").over(same_filler) != F.max("original").over(same_filler))
     is_telling = F.col("slot").isin(NUMBER, NAME, UNIT) & ((F.count("*").over(same_original) > 1) | is_merged)
     judged = paired.withColumn("is_right", F.when(is_telling, ~is_split & ~is_merged).cast("int"))
-    share_right = F.avg("is_right").over(Window.partitionBy(*_OCCURRENCE))
-    return judged.withColumn("consistency", F.coalesce(share_right, F.lit(1.0)))
+    occurrence = Window.partitionBy(*_OCCURRENCE)
+    consistency = F.coalesce(F.avg("is_right").over(occurrence), F.lit(1.0))
+    is_kept = ~F.col("slot").isin(NUMBER, UNIT, PRONOUN) & (F.col("word") == F.col("original"))
+    kept, is_whole = F.count_if(is_kept).over(occurrence), F.count("*").over(occurrence) == F.col("n_tokens")
+    has_wording = (2 * kept >= F.col("width")) | is_whole & (kept >= F.col("n_wording"))
+    return judged.withColumns({"consistency": consistency, "has_wording": has_wording})
 
 
 def _items(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """`item, item_id, forms, n_tokens, width`, where `item` tells even those items apart that share an id."""
+    """`item, item_id, forms, n_tokens, width, n_wording`, where `item` tells even those items apart that share an id.
+
+    An item's wording is its fixed words and openers or, if it has none, its names.
+    """
     distinct = benchmark.select("item_id", whole_text().alias("text")).distinct()
     forms = canonical_forms(F.col("text")).alias("forms")
     stored = materialize(distinct.select(F.xxhash64("item_id", "text").alias("item"), "item_id", forms))
     sized = stored.selectExpr("*", "size(forms.words) AS n_tokens", f"least(n_tokens, {matching.window}) AS width")
-    return sized.where(F.col("n_tokens") >= matching.min_item_tokens)
+    wording = F.filter("forms.words", lambda word, at: (F.col("forms.template")[at] == word) | word.isin(OPENERS))
+    names = F.filter("forms.template", lambda slot: slot == NAME)
+    n_wording = F.size(F.when(F.size(wording) > 0, wording).otherwise(names))
+    return sized.withColumn("n_wording", n_wording).where(F.col("n_tokens") >= matching.min_item_tokens)
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
@@ -173,7 +207,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
     def compute() -> DataFrame:
         items = _items(benchmark, matching)
         tokens = _occurrences(_window_matches(docs, items), items)
-        proven = tokens.where(F.col("is_literal") | (F.col("consistency") >= matching.min_consistency))
+        is_variant = F.col("has_wording") & (F.col("consistency") >= matching.min_consistency)
+        proven = tokens.where(F.col("is_literal") | is_variant)
         pair = ["row", "item", "item_id", "n_tokens"]
         places = proven.groupBy(*pair, "place").agg(F.expr("bool_and(word <> original) AS is_changed"))
         pairs = places.groupBy(*pair).agg(

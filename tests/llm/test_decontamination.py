@@ -71,6 +71,47 @@ def test_the_filter_keeps_the_clean_rows_as_they_are(spark):
     assert_rows(drop_contaminated(docs, benchmark(spark)), [row for row, own in zip(rows_of(docs), LEAKS) if not own])
 
 
+def test_questions_that_are_mostly_slots_are_caught_and_tables_are_not(spark):
+    def numbers(first: int, count: int = 20) -> str:
+        return ", ".join(map(str, range(first, first + count)))
+
+    # The questions and their variants are made up for this test.
+    items = [
+        "Tom has 5 dollars and Mary has 3 dollars. How many dollars do they have?",
+        "Tom ran 5 miles in 2 hours. Mary ran 3 miles in 1 hour. Who was faster?",
+        "What is 15% of 80?",
+        f"Find the median of {numbers(1)}.",
+        f"{numbers(31)}: which comes next?",
+        f"Sort {numbers(61)}.",
+        "Tom Buys 5 Pens At 3 Dollars Each. What Does He Pay?",
+        "Tom owes Mary 5 dollars.",
+    ]
+    cases = {
+        "Tom has 7 dollars and Mary has 9 dollars. How many dollars do they have?": [(0, 15, 2)],
+        "Ann has 7 euros and Bob has 9 euros. How many euros do they have?": [(0, 15, 7)],
+        "Ann has 7 euros and Bob has 9 euros. How many euros": [(0, 12, 7)],
+        "Ann has 7 euros and Ann has 9 miles. How many hours do they have?": [],
+        "Ann ran 8 km in 4 hours. Bob ran 6 km in 1 hour. Who was faster?": [(1, 17, 7)],
+        "What is 20% of 50?": [(2, 6, 2)],
+        "Revenue is 20% of 50.": [],
+        f"Find the median of {numbers(100)}.": [(3, 24, 20)],
+        f"{numbers(100, 5_000)}: which comes next?": [(4, 23, 20)],
+        f"Sort {numbers(100)}.": [(5, 21, 20)],
+        "Ann Buys 7 Pens At 2 Euros Each. What Does She Pay?": [(6, 12, 5)],
+        "Ann owes Bob 7 euros.": [(7, 5, 4)],
+        f"a table of {numbers(100, 5_000)}": [],
+        f"Pages {numbers(100)}": [],
+        "Ann 7 euros Bob 9 euros Cy 4 euros and Dee 2 euros Eve 6 euros": [],
+        "Ann Lee 7 Oak Road 2 km North Bob Ray Her Flat": [],
+    }
+    docs = documents(spark, [(n, f"{prose(n, n)} {text} {prose(n + 50, n % 2)}") for n, text in enumerate(cases)])
+    found = dict(contamination(docs, benchmark(spark, list(enumerate(items)))).collect())
+    for n, (text, expected) in enumerate(cases.items()):
+        assert [(leak.item_id, leak.matched_tokens, leak.changed_slots) for leak in found[n]] == expected, text[:80]
+    kept = drop_contaminated(docs, benchmark(spark, list(enumerate(items)))).select("doc_id")
+    assert_rows(kept, [(n,) for n, leaks in enumerate(cases.values()) if not leaks])
+
+
 def test_empty_tables(spark):
     assert contamination(documents(spark, []), benchmark(spark)).isEmpty()
     assert_rows(contamination(documents(spark, [(1, ORIGINAL)]), benchmark(spark, [])), [(1, [])])
