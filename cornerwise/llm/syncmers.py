@@ -3,7 +3,8 @@
 A k-mer, here a run of k words, is a closed syncmer if the smallest of its inner runs of s words is the
 first or the last one. That depends on the k-mer alone, so a passage yields the same anchors wherever
 it stands and whatever surrounds it. About 2 / (k - s + 1) of the k-mers are anchors, and any passage
-of 2k - s - 1 words holds one.
+of 2k - s - 1 words holds one. Half of a short text is less than that, so `likeness` compares such a text
+by its k-mers of characters, and by all of them, since they are too few to sample.
 
 Everything here is a column expression that runs in the JVM and needs no shuffle.
 """
@@ -15,6 +16,7 @@ from cornerwise.llm.corpus import let, window_starts
 
 KMER_WORDS = 6
 INNER_WORDS = 2
+KMER_CHARACTERS = 6
 
 # A word ends at white space. In the East Asian scripts, which do without it, each character is one.
 _WORD = r"[^\s\u2E80-\u9FFF]+|\S"
@@ -26,10 +28,11 @@ def anchors(text: Column, k: int = KMER_WORDS, s: int = INNER_WORDS) -> Column:
     `positions` counts the words before each, and `hashes` has its 32-bit hash. `features` is what
     `likeness` compares. Inner runs are ordered by hash, and a tie with an edge counts for the edge. A text
     too short to hold a syncmer, such as a null or empty one, has a single anchor made of all its words.
+    `is_short` says that half of the `text` need not hold a syncmer.
     """
     if not 0 < s < k - 1:
         raise ValueError("an inner run must have at least one word and two fewer than the k-mer")
-    last = k - s
+    last, whole = k - s, F.coalesce(text, F.lit(""))
 
     def from_words(words: Column) -> Column:
         def from_inner_runs(runs: Column) -> Column:
@@ -43,7 +46,9 @@ def anchors(text: Column, k: int = KMER_WORDS, s: int = INNER_WORDS) -> Column:
             def from_positions(positions: Column) -> Column:
                 has_any = F.size(positions) > 0
                 hashes = F.when(has_any, F.transform(positions, kmer_hash)).otherwise(F.array(F.hash(words)))
-                return let(hashes, lambda own: _with_features(F.when(has_any, positions).otherwise(F.lit([0])), own))
+                places = F.when(has_any, positions).otherwise(F.lit([0]))
+                is_short = _is_short(words, 2 * k - s - 1).alias("is_short")
+                return let(hashes, lambda own: _with_features(places, own, is_short, whole.alias("text")))
 
             return let(F.filter(window_starts(runs, last + 1), is_closed), from_positions)
 
@@ -52,17 +57,39 @@ def anchors(text: Column, k: int = KMER_WORDS, s: int = INNER_WORDS) -> Column:
 
         return let(F.transform(window_starts(words, s), run_hash), from_inner_runs)
 
-    return let(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_WORD), 0), from_words)
+    return let(F.regexp_extract_all(whole, F.lit(_WORD), 0), from_words)
 
 
-def _with_features(positions: Column, hashes: Column) -> Column:
+def _is_short(words: Column, sure: int) -> Column:
+    """Whether the first or the last half of a text, in words or in characters, has fewer than `sure` whole words."""
+
+    def length(part: Column) -> Column:
+        return F.length(F.array_join(part, " "))
+
+    longer_end = F.greatest(length(F.slice(words, 1, sure)), length(F.slice(words, -sure, sure)))
+    return (F.size(words) < 2 * sure) | (2 * longer_end > length(words))
+
+
+def _with_features(positions: Column, hashes: Column, *fields: Column) -> Column:
     """The features are the distinct anchors, and each anchor together with the next one and the distance to it."""
 
     def step(n: Column) -> Column:
         return F.hash(hashes[n], hashes[n + 1], positions[n + 1] - positions[n])
 
     features = F.array_union(hashes, F.transform(window_starts(hashes, 2), step))
-    return F.struct(positions.alias("positions"), hashes.alias("hashes"), features.alias("features"))
+    return F.struct(positions.alias("positions"), hashes.alias("hashes"), features.alias("features"), *fields)
+
+
+def _character_kmers(text: Column) -> Column:
+    """The distinct hashes of a text's k-mers of characters. Padding gives even a single letter some."""
+
+    def hashes(letters: Column) -> Column:
+        starts = window_starts(letters, KMER_CHARACTERS)
+        return F.transform(starts, lambda at: F.xxhash64(*(letters[at + n] for n in range(KMER_CHARACTERS))))
+
+    padding = F.lit(" " * (KMER_CHARACTERS - 1))
+    padded = F.concat(padding, F.array_join(F.regexp_extract_all(text, F.lit(_WORD), 0), " "), padding)
+    return F.array_distinct(let(F.split(padded, ""), hashes))
 
 
 def fingerprint(found: Column) -> Column:
@@ -75,10 +102,17 @@ def likeness(first: Column, second: Column) -> Column:
 
     Half of it is for anchors that both have, and half for neighbouring anchors that lie equally far
     apart in both. Shifting a passage thus costs nothing, whereas scattering its pieces does. It is
-    the Dice coefficient of these features, and takes time linear in the anchors.
+    the Dice coefficient of these features, and takes time linear in the anchors. If either text is
+    short, the features of both are their k-mers of characters, however long the other is.
     """
-    own, other = first["features"], second["features"]
-    return 2 * F.size(F.array_intersect(own, other)) / (F.size(own) + F.size(other))
+
+    def dice(own: Column, other: Column) -> Column:
+        return 2 * F.size(F.array_intersect(own, other)) / (F.size(own) + F.size(other))
+
+    finer = F.transform(F.array(first["text"], second["text"]), _character_kmers)
+    by_characters = let(finer, lambda both: dice(both[0], both[1]))
+    by_words = dice(first["features"], second["features"])
+    return F.when(first["is_short"] | second["is_short"], by_characters).otherwise(by_words)
 
 
 def shared_passages(first: Column, second: Column, k: int = KMER_WORDS) -> Column:

@@ -60,6 +60,16 @@ def test_likeness_follows_the_share_in_common(spark):
     assert 0.5 < scattered < 0.75
 
 
+def test_short_texts_have_a_graded_likeness(spark):
+    halves = [[prose(3 * words + n, words) for n in range(3)] for words in range(1, 9)]
+    edited = [(f"{kept} {old}", f"{kept} {new}") for kept, old, new in halves]
+    unrelated = [(f"{kept} {old}", prose(99, 10)) for kept, old, _ in halves]
+    contained = [(prose(1, 5), prose(1, words)) for words in (5, 6, 12, 17, 18, 40, 400)]
+    found = likeness_of(spark, [*edited, *unrelated, *contained, (" two\n words", "two words")])
+    assert all(0.25 < value < 0.7 for value in found[:8]) and max(found[8:16]) < 0.1
+    assert all(more > less > 0 for more, less in pairwise(found[16:-1])) and found[16] == found[-1] == 1
+
+
 def test_texts_without_spaces_have_anchors_too(spark):
     text = "".join(map(chr, random.Random(1).choices(range(0x4E00, 0x9000), k=600)))
     assert likeness_of(spark, [(text[:400], text[200:])]) == [pytest.approx(0.5, abs=0.06)]
