@@ -119,8 +119,9 @@ def shared_passages(first: Column, second: Column, k: int = KMER_WORDS) -> Colum
     """`first_at, second_at, words` of the passages that two texts share, given the columns of their `anchors`.
 
     Equal anchors are paired, and pairs that touch and are shifted alike chain into a passage. Its ends
-    are those of its outer anchors, so they lie up to k - s words inside the true ones. An anchor that
-    repeats pairs only its last place in `first` with its first in `second`, which keeps the work to a sort.
+    are those of its outer anchors, so they lie up to k - s words inside the true ones. The places of an
+    anchor that repeats are paired in order, and the text with fewer starts over when they run out. Every
+    occurrence in either text is thus reported with a partner, if perhaps in pieces, and the work is a sort.
     Equal texts that are too short for a syncmer share one passage of k words.
     """
 
@@ -131,12 +132,22 @@ def shared_passages(first: Column, second: Column, k: int = KMER_WORDS) -> Colum
         return F.zip_with(found["hashes"], found["positions"], entry)
 
     def paired(both: Column) -> Column:
-        def pair(n: Column) -> Column:
-            own, other = both[n], both[n + 1]
-            is_match = (own["hash"] == other["hash"]) & (own["side"] < other["side"])
-            return F.when(is_match, F.struct((other["at"] - own["at"]).alias("shift"), own["at"].alias("at")))
+        def is_bound(n: Column) -> Column:
+            before, after = F.get(both, n - 1), F.get(both, n)
+            return ~((before["hash"] == after["hash"]) & (before["side"] == after["side"])).eqNullSafe(True)
+
+        def partners(start: Column, middle: Column, end: Column) -> Column:
+            def pair(n: Column) -> Column:
+                own, other = both[start + n % (middle - start)], both[middle + n % (end - middle)]
+                return F.struct((other["at"] - own["at"]).alias("shift"), own["at"].alias("at"))
+
+            turns = F.sequence(F.lit(0), F.greatest(middle - start, end - middle) - 1)
+            return F.when(both[start]["hash"] == both[middle]["hash"], F.transform(turns, pair))
+
+        def between(bounds: Column) -> Column:
+            return F.transform(window_starts(bounds, 3), lambda n: partners(bounds[n], bounds[n + 1], bounds[n + 2]))
 
-        return F.sort_array(F.array_compact(F.transform(window_starts(both, 2), pair)))
+        return F.sort_array(F.flatten(F.array_compact(let(F.filter(window_starts(both, 0), is_bound), between))))
 
     def chained(pairs: Column) -> Column:
         def is_bound(n: Column) -> Column:

@@ -100,3 +100,21 @@ def test_shared_passages_are_found_where_they_were_put(spark):
     for passage, (first_at, second_at, words) in zip(found[0], [(10, 40, 60), (100, 0, 25)]):
         assert passage.second_at - passage.first_at == second_at - first_at
         assert 0 <= passage.first_at - first_at <= 4 and 0 <= first_at + words - passage.first_at - passage.words <= 4
+
+
+def test_every_occurrence_of_a_repeated_passage_is_reported(spark):
+    def with_copies(seed: int, copies: int) -> str:
+        return " ".join(f"{prose(1, 40)} {prose(seed + n, 10)}" for n in range(copies))
+
+    counts = [(2, 1), (1, 3), (2, 2), (3, 5), (500, 400)]
+    rows = [(n, with_copies(1_000, own), with_copies(2_000, other)) for n, (own, other) in enumerate(counts)]
+    texts = spark.createDataFrame(rows, "pair int, first string, second string")
+    anchored = texts.select("pair", *(anchors(F.col(side)).alias(side) for side in ("first", "second")))
+    found = dict(anchored.select("pair", shared_passages(F.col("first"), F.col("second"))).collect())
+    for (pair, first, second), (own, other) in zip(rows, counts):
+        assert len(found[pair]) == max(own, other)
+        assert {passage.first_at // 50 for passage in found[pair]} == set(range(own))
+        assert {passage.second_at // 50 for passage in found[pair]} == set(range(other))
+        first, second = first.split(), second.split()
+        for first_at, second_at, words in found[pair]:
+            assert words >= 32 and first[first_at : first_at + words] == second[second_at : second_at + words]
