@@ -1,12 +1,23 @@
 """Ready-made corpus queries: functions of `(spark, data_dir)` over whole tables, with the usual parameters.
 
-The folder holds `documents.parquet` (`doc_id, text, lang`) and `benchmark.parquet` (`item_id, text`).
+The folder holds the Parquet tables `documents` (`doc_id, text, lang, source`), `benchmark` (`item_id, text`)
+and `labels` (`doc_id, quality, toxic`).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cornerwise.llm import decontamination, language_id, line_dedup, near_duplicates, packing, pii
+from cornerwise.llm import (
+    credentials,
+    decontamination,
+    filter_audit,
+    language_id,
+    line_dedup,
+    near_duplicates,
+    packing,
+    pii,
+    spelling,
+)
 from cornerwise.llm.corpus import read_documents
 from cornerwise.llm.token_counts import UnigramModel, count_tokens
 from cornerwise.llm.token_shards import write_token_shards
@@ -64,23 +75,29 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's base spans, counted and digested, and all its spans as `kind:start:end`."""
+def _of_kinds(*kinds: str) -> Column:
+    return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
-    def of_kinds(*kinds: str) -> Column:
-        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+def _span_digest(*base_kinds: str) -> list[Column]:
+    """The number of `spans` of each base kind, a hash of these, and all spans as `kind:start:end`."""
 
     def listed(spans: Column) -> Column:
         written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
         return F.array_join(written, ",")
 
-    return pii.personal_data(read_documents(spark, data_dir)).select(
-        "doc_id",
-        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in pii.FORMATS),
-        F.sha2(listed(of_kinds(*pii.FORMATS)), 256).alias("base_sha256"),
+    return [
+        *(F.size(_of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(listed(_of_kinds(*base_kinds)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
-        F.size(of_kinds(pii.DISCOVERED)).cast("bigint").alias("n_discovered"),
-    )
+    ]
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's base spans, counted and digested, and all its spans as `kind:start:end`."""
+    found = pii.personal_data(read_documents(spark, data_dir))
+    n_discovered = F.size(_of_kinds(pii.DISCOVERED)).cast("bigint").alias("n_discovered")
+    return found.select("doc_id", *_span_digest(*pii.FORMATS), n_discovered)
 
 
 def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,3 +116,22 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         "aggregate(leaks.changed_slots, 0L, (total, slots) -> total + slots) AS changed_slots",
         "array_join(leaks.item_id, ',') AS items",
     )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, what five usual filters remove at each step of each order, and how much of it is good or toxic."""
+    marks = {"good": F.col("quality") == 1, "toxic": F.col("toxic") == 1}
+    labels = filter_audit.Labels(input_table(spark, data_dir, "labels"), marks)
+    return filter_audit.audit_filters(read_documents(spark, data_dir), filter_audit.usual_filters(), labels)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's base secrets, counted and digested, and all its spans with the parts of linked credentials."""
+    found = credentials.secret_spans(read_documents(spark, data_dir))
+    n_linked = F.expr("bigint(size(filter(spans, span -> span.is_linked))) AS n_linked")
+    return found.select("doc_id", *_span_digest(*credentials.BASE_KINDS), n_linked)
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every repeated word of seven letters or more, with the far more frequent word that it may be a misspelling of."""
+    return spelling.spelling_variants(spelling.words_of(read_documents(spark, data_dir)))
