@@ -11,7 +11,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 COMPLETE_MARKER = "_SUCCESS"
+SHOWN = "export=current"
 _VERSION = re.compile(r"v\d{6}")
-_SHOWN_FILE = re.compile(r"part-(?P<version>v\d{6})-(?P<rest>.+)")
+_COPY_BUFFER_BYTES = 1 << 20
 
 
 class Folder:
@@ -31,7 +32,6 @@ class Folder:
         self.path = str(path)
         self._handle = spark._jvm.org.apache.hadoop.fs.Path(self.path)
         self._files = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._published: list[str] = []
 
     def child(self, name: str) -> "Folder":
         return Folder(self.spark, posixpath.join(self.path, name))
@@ -39,89 +39,84 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._handle)
 
-    def touch(self) -> None:
-        """Put an empty file at this path."""
-        self._files.createNewFile(self._handle)
+    def is_complete(self) -> bool:
+        """Whether a write into this very folder has finished."""
+        return self._files.exists(self._handle.suffix(f"/{COMPLETE_MARKER}"))
 
-    def uri(self) -> str:
+    def touch(self, name: str) -> None:
+        """Put an empty file into the folder."""
+        self._files.createNewFile(self._handle.suffix(f"/{name}"))
+
+    def move_to(self, target: "Folder") -> None:
+        """Rename the folder to one that does not exist yet."""
+        if target.exists() or not self._files.rename(self._handle, target._handle):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
+    def absolute(self) -> str:
         """The path with its file system spelled out, which means the same on every machine."""
+        return self._files.makeQualified(self._handle).toString()
+
+    def uri(self) -> str:
+        """The `absolute` path with its special characters escaped."""
         return self._files.makeQualified(self._handle).toUri().toASCIIString()
 
-    def names(self) -> list[str]:
-        """The sorted names of the folder's entries."""
-        if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._handle))
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names of the folder's entries that match a glob pattern."""
+        found = self._files.globStatus(self._handle.suffix(f"/{pattern}")) or []
+        return sorted(entry.getPath().getName() for entry in found)
 
     def versions(self) -> list[str]:
         """The names of all versions, complete or not, oldest first."""
-        found = self._files.globStatus(self._handle.suffix("/v[0-9]*")) or []
-        return sorted(filter(_VERSION.fullmatch, (entry.getPath().getName() for entry in found)))
+        return list(filter(_VERSION.fullmatch, self.names("v[0-9]*")))
 
     def current(self) -> str | None:
         """The path of the newest complete version, if there is one."""
-        for version in reversed(self.versions()):
-            if self._files.exists(self._marker(version)):
-                return posixpath.join(self.path, version)
-        return None
+        newest_first = map(self.child, reversed(self.versions()))
+        return next((version.path for version in newest_first if version.is_complete()), None)
 
     def publish(self, write: Callable[[str], None]) -> str:
         """Have `write` fill a new version, which replaces the current one once it is complete."""
-        last = max((int(version[1:]) for version in self.versions()), default=0)
-        version = f"v{last + 1:06d}"
-        target = posixpath.join(self.path, version)
-        write(target)
-        self._files.createNewFile(self._marker(version))
-        self._published.append(version)
-        return target
+        return self._new_version()._filled(write).path
 
-    def republish(self, write: Callable[[str], None]) -> str:
-        """Publish again, and then remove the version that this very object published last, as a mere draft."""
-        draft = self._published.pop()
-        target = self.publish(write)
-        self._files.delete(self._handle.suffix(f"/{draft}"), True)
-        return target
+    def _new_version(self, skip: int = 0) -> "Folder":
+        last = max((int(version[1:]) for version in self.versions()), default=0)
+        return self.child(f"v{last + 1 + skip:06d}")
 
-    def _marker(self, version: str):
-        return self._handle.suffix(f"/{version}/{COMPLETE_MARKER}")
+    def _filled(self, write: Callable[[str], None]) -> "Folder":
+        write(self.path)
+        self.touch(COMPLETE_MARKER)
+        return self
 
 
 class Export(Folder):
-    """A folder of text files that any tool can load, because it shows the current version and no other.
+    """A folder that any tool can load, because it shows the last finished write and no other.
 
-    Versions are written under `_versions`, which readers skip for its underscore. Once one is complete,
-    the files on show move back to their own version and the new ones move out. The version is part of
-    their names, so no other file in the folder is touched. Whoever comes next finishes a stopped move.
+    Spark's own committer writes the files into the subfolder `shown`. Its usual name is that of a partition,
+    so readers of the folder descend into it. A replacement is written under `_versions`, which readers skip
+    for its underscore. It then changes places with the shown subfolder, in two renames however many files
+    there are. Reading moves nothing: after a stop between the two, it finds the replacement where it lies.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, shown: str = SHOWN):
         super().__init__(spark, path)
+        self._shown = self.child(shown)
         self._history = self.child("_versions")
 
-    def versions(self) -> list[str]:
-        return self._history.versions()
+    def is_begun(self) -> bool:
+        """Whether any write has been started, finished or not."""
+        return self._shown.exists() or self._history.exists()
 
     def current(self) -> str | None:
-        """A pattern for the files of the newest complete version, if there is one."""
-        newest = self._history.current()
-        return newest and self._show(posixpath.basename(newest))
+        return self._shown.path if self._shown.is_complete() else self._history.current()
 
     def publish(self, write: Callable[[str], None]) -> str:
-        return self._show(posixpath.basename(self._history.publish(write)))
-
-    def _show(self, version: str) -> str:
-        waiting = [name for name in self._history.child(version).names() if name.startswith("part-")]
-        for shown in filter(None, map(_SHOWN_FILE.fullmatch, self.names() if waiting else [])):
-            if shown["version"] != version:
-                self._move(shown[0], f"_versions/{shown['version']}/part-{shown['rest']}")
-        for name in waiting:
-            self._move(f"_versions/{version}/{name}", name.replace("part-", f"part-{version}-", 1))
-        return posixpath.join(self.path, f"part-{version}-*")
-
-    def _move(self, source: str, target: str) -> None:
-        source, target = (self._handle.suffix(f"/{name}") for name in (source, target))
-        if not self._files.rename(source, target) and not self._files.exists(target):
-            raise OSError(f"could not move {source} to {target}")
+        if not self._shown.exists():
+            return self._shown._filled(write).path
+        retired, replacement = self._history._new_version(), self._history._new_version(skip=1)
+        replacement._filled(write)
+        self._shown.move_to(retired)
+        replacement.move_to(self._shown)
+        return self._shown.path
 
 
 def finished_output(spark: SparkSession, path: str) -> str | None:
@@ -132,7 +127,7 @@ def finished_output(spark: SparkSession, path: str) -> str | None:
 def readable_path(spark: SparkSession, path: str) -> str:
     """What to read for `path`: its current version, or the path itself if another tool wrote it."""
     current = finished_output(spark, path)
-    if current is None and (Folder(spark, path).versions() or Export(spark, path).versions()):
+    if current is None and (Folder(spark, path).versions() or Export(spark, path).is_begun()):
         raise FileNotFoundError(f"no write to {path} has finished")
     return current or str(path)
 
@@ -164,8 +159,9 @@ class _Scratch(Folder):
     in_scope: ContextVar[list["_Scratch"]] = ContextVar("scratch folders")
     behind: WeakKeyDictionary[DataFrame, "_Scratch"] = WeakKeyDictionary()
 
-    def __init__(self, spark: SparkSession):
-        super().__init__(spark, fresh_folder(spark, "scratch"))
+    def __init__(self, spark: SparkSession, inside: str | None = None):
+        hidden = inside and posixpath.join(inside, f"_scratch-{uuid.uuid4().hex}")
+        super().__init__(spark, hidden or fresh_folder(spark, "scratch"))
         self._files.mkdirs(self._handle)
         self._files.deleteOnExit(self._handle)
         self.in_scope.get([]).append(self)
@@ -174,6 +170,52 @@ class _Scratch(Folder):
         self._files.delete(self._handle, True)
         self._files.cancelDeleteOnExit(self._handle)
 
+    def put(self, name: str, text: str) -> None:
+        with closing(self._files.create(self._handle.suffix(f"/{name}"))) as file:
+            file.write(text.encode())
+
+    def join_files(self, names: list[str]) -> Folder:
+        """Put files of this folder end to end, and return the result."""
+        context, joined = self.spark.sparkContext, self.child("joined")
+        sources = [self._handle.suffix(f"/{name}") for name in names]
+        sources = [source for source in sources if self._files.getFileStatus(source).getLen()]
+        if sources and self._files.hasPathCapability(self._handle, "fs.capability.paths.concat"):
+            listed = context._gateway.new_array(context._jvm.org.apache.hadoop.fs.Path, len(sources))
+            listed[:] = sources
+            self.touch("joined")
+            self._files.concat(joined._handle, listed)
+            return joined
+        with closing(self._files.create(joined._handle)) as target:
+            for source in sources:
+                with closing(self._files.open(source)) as part:
+                    context._jvm.org.apache.hadoop.io.IOUtils.copyBytes(part, target, _COPY_BUFFER_BYTES)
+        return joined
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """An empty folder that is removed at the end of the enclosing `scratch_scope` or of the application."""
+    return _Scratch(spark).path
+
+
+def write_single_file(
+    spark: SparkSession, path: str, write_parts: Callable[[str], None], head: str = "", tail: str = ""
+) -> None:
+    """Make the new file `path` of `head`, the ordered part files that `write_parts` adds to a folder, and `tail`.
+
+    Tasks sort, format and write the parts side by side. A file system that can join files, as HDFS can,
+    then does so without moving a byte. On any other, the parts are streamed through one small buffer.
+    The file appears only when it is whole.
+    """
+    target = Folder(spark, path)
+    if target.exists():
+        raise FileExistsError(f"{path} exists already")
+    with scratch_scope():
+        parts = _Scratch(spark, posixpath.dirname(target.path) or ".")
+        write_parts(parts.path)
+        parts.put("head", head)
+        parts.put("tail", tail)
+        parts.join_files(["head", *sorted(parts.names("part-*"), key=len), "tail"]).move_to(target)
+
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:

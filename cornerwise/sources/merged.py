@@ -1,48 +1,24 @@
-"""Stored tables with one row per key, into which deliveries are merged."""
+"""Keyed tables that take deliveries: plain partitioned Parquet that is appended to, and reduced when it is read."""
 
-import re
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cornerwise.operators.latest import latest
 from cornerwise.schemas import Columns, ddl
-from cornerwise.sources.folders import Folder
+from cornerwise.sources.folders import Export, Folder
 
-SLICE_ROWS_SETTING = "spark.cornerwise.sliceRows"
-DEFAULT_SLICE_ROWS = 1_000_000
-
-_PART_NAME = re.compile(r"batches-(\d+)-(\d+)-folds-(\d+)")
-_SLICE_NAME = re.compile(r"slice=(\d+)-of-(\d+)")
-_STREAM_MARK = "stream-"
-
-
-class _Part(NamedTuple):
-    """The reduced rows of a range of batches, and how often they have been folded together."""
-
-    first: int
-    last: int
-    folds: int
-    path: str = ""
-
-    @property
-    def name(self) -> str:
-        return f"batches-{self.first:08d}-{self.last:08d}-folds-{self.folds}"
+BUCKETS = 16
 
 
 class MergedTable:
-    """A keyed Parquet table whose merges cost as much as the delivery, not as the table.
+    """A Parquet table partitioned by `writer`, `batch` and `bucket`, whose merges cost as much as their delivery.
 
     `reduce` turns any rows of the table's columns into one row per key, whatever their order and
-    grouping. A merge stores the reduced delivery as a part of its own, and reading reduces the parts
-    together. Every `parts_per_fold` parts of like age are folded into one, so a row is rewritten only
-    a few times however many merges follow. A part counts only once it is complete, so a stopped merge
-    changes nothing. There must be only one writer at a time.
-
-    A large part is cut into slices of about `spark.cornerwise.sliceRows` rows by each row's `slot`, a
-    hash of the keys unless another whole number is given. A lookup reads only the slices of its slots.
+    grouping. A merge writes the reduced delivery as the next batch, and reading reduces the batches
+    together. A batch counts once Spark has committed it, so a stopped merge changes nothing. `bucket` is a
+    hash of the keys unless another number is given, and Spark skips the buckets that a lookup has no key in.
     """
 
     def __init__(
@@ -52,16 +28,14 @@ class MergedTable:
         columns: Columns,
         keys: Sequence[str],
         reduce: Callable[[DataFrame], DataFrame],
-        parts_per_fold: int = 16,
-        slot: Column | None = None,
+        bucket: Column | None = None,
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._columns = columns
         self._keys = list(keys)
         self._reduce = reduce
-        self._parts_per_fold = parts_per_fold
-        self._slot = F.xxhash64(*keys) if slot is None else slot
+        self._bucket = F.pmod(F.hash(*keys), F.lit(BUCKETS)) if bucket is None else bucket
 
     def merge(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Merge a delivery and return it as stored.
@@ -70,100 +44,68 @@ class MergedTable:
         the table to itself: it is refused a table that anyone else has filled, itself with a lost
         checkpoint included, and nobody else can merge into its table.
         """
-        names = self._folder.names()
-        parts = _parts_among(names)
-        last_batch = _last_batch(parts)
-        self._claim(names, is_stream=batch is not None)
-        batch = last_batch + 1 if batch is None else batch
-        if batch < last_batch:
-            raise ValueError(f"{self._folder.path} already holds batch {last_batch}, so it cannot take batch {batch}")
-        delivered = newest = self._write(self._delivered(rows, batch), _Part(batch, batch, 0))
-        older, others = self._live_parts(batch, parts), self._parts_per_fold - 1
-        while len(older) >= others and older[others - 1].folds <= newest.folds:
-            alike, older = [newest, *older[:others]], older[others:]
-            newest = self._write(self._reduce(self._scan(alike)), _Part(alike[-1].first, batch, newest.folds + 1))
-        return self._scan([delivered])
+        stream = self._spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "stream"
+        writer = f"writer={'job' if batch is None else stream}"
+        if self._writers() not in ([], [writer]):
+            raise ValueError(f"{self._folder.path} belongs to another writer, whose rows this merge could replace")
+        following = self._next_batch()
+        batch = following if batch is None else batch
+        if batch < following - 1:
+            raise ValueError(f"{self._folder.path} already holds batch {following - 1}, so it cannot take {batch}")
+        written = self._write(self._delivered(rows, batch), self._folder.child(writer), batch)
+        return self._parquet(written).selectExpr(*self._columns)
 
     def read(self, only: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """The table, or its rows with the keys in `only`; with `before`, as that batch found it."""
-        parts = self._live_parts(before)
-        rows = self._scan(parts, None if only is None else only.dropna(subset=self._keys))
-        if only is not None and parts:
-            rows = rows.join(only.select(*self._keys).distinct(), self._keys, "left_semi")
-        return (self._reduce(rows) if len(parts) > 1 else rows).selectExpr(*self._columns)
-
-    def unreduced(self, near: DataFrame | None = None) -> DataFrame:
-        """All current rows, or at least those in the slots of `near`, among some superseded ones."""
-        return self._scan(self._live_parts(), near)
+        before = self._next_batch() if before is None else before
+        keys = None if only is None else only.select(*self._keys).dropna()
+        rows = self.unreduced(keys, before)
+        if keys is not None:
+            rows = rows.join(keys.distinct(), self._keys, "left_semi")
+        return (self._reduce(rows) if before > 1 else rows).selectExpr(*self._columns)
+
+    def unreduced(self, near: DataFrame | None = None, before: int | None = None) -> DataFrame:
+        """All current rows, or at least those in the buckets of `near`, among the superseded ones."""
+        rows = self._stored().where(F.col("batch") < (self._next_batch() if before is None else before))
+        if near is not None:
+            rows = rows.where(F.array_contains(near.agg(F.collect_set(self._bucket)).scalar(), F.col("bucket")))
+        return rows.selectExpr(*self._columns)
 
     def is_new(self) -> bool:
         """Whether no merge has been completed yet."""
-        return not self._live_parts()
+        return self._next_batch() == 0
 
-    def superseded_paths(self) -> list[str]:
-        """The folders that neither a new reader nor a replay of the last merge needs. They may be deleted."""
-        parts = _parts_among(self._folder.names())
-        last_batch = _last_batch(parts)
-        needed = {part.name for before in (None, last_batch) for part in self._live_parts(before, parts)}
-        spare = [part for part in parts if part.last < last_batch and part.name not in needed]
-        return [self._folder.child(part.name).path for part in spare]
+    def copy_to(self, path: str) -> None:
+        """Write the table without its superseded rows to a new folder, in which its writer can go on.
+
+        The last batch stays apart, since a stream may replay it.
+        """
+        last = self._next_batch() - 1
+        for writer in self._writers():
+            target = Folder(self._spark, path).child(writer)
+            self._write(self._reduce(self.unreduced(before=last)), target, last - 1)
+            self._write(self._stored().where(F.col("batch") == last).selectExpr(*self._columns), target, last)
 
     def _delivered(self, rows: DataFrame, batch: int) -> DataFrame:
         """What to store of a delivery: one row per key."""
         return self._reduce(rows.selectExpr(*self._columns))
 
-    def _claim(self, names: list[str], is_stream: bool) -> None:
-        """Mark an empty table with the id of the stream that fills it, and refuse every other writer."""
-        stream = self._spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "without-id"
-        own = [_STREAM_MARK + stream] if is_stream else []
-        marks = [name for name in names if name.startswith(_STREAM_MARK)]
-        if marks == own:
-            return
-        if marks or _parts_among(names):
-            raise ValueError(f"{self._folder.path} belongs to another writer, whose rows this merge could replace")
-        self._folder.child(*own).touch()
-
-    def _live_parts(self, before: int | None = None, parts: list[_Part] | None = None) -> list[_Part]:
-        """The fewest complete parts that hold every batch before the given one, newest first."""
-        parts, live = _parts_among(self._folder.names()) if parts is None else parts, []
-        for part in sorted(parts, key=lambda part: (part.last, part.folds), reverse=True):
-            if (before is None or part.last < before) and (path := self._folder.child(part.name).current()):
-                live.append(part._replace(path=path))
-                before = part.first
-        return live
-
-    def _write(self, rows: DataFrame, part: _Part) -> _Part:
-        folder, written = self._folder.child(part.name), Observation()
-        stored = part._replace(path=folder.publish(rows.observe(written, F.count("*").alias("rows")).write.parquet))
-        slice_rows = int(self._spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-        if written.get["rows"] <= slice_rows:
-            return stored
-        slices = 1 << ((written.get["rows"] - 1) // slice_rows).bit_length()
-        name = F.concat(F.pmod(self._slot, F.lit(slices)).cast("string"), F.lit(f"-of-{slices}"))
-        sliced = self._scan([stored]).withColumn("slice", name).hint("rebalance", "slice")
-        return part._replace(path=folder.republish(sliced.write.partitionBy("slice").parquet))
-
-    def _scan(self, parts: list[_Part], near: DataFrame | None = None) -> DataFrame:
-        paths, slices = [], {}
-        for part in parts:
-            own = list(filter(None, map(_SLICE_NAME.fullmatch, Folder(self._spark, part.path).names())))
-            slices |= {f"{part.path}/{name[0]}": (int(name[1]), int(name[2])) for name in own}
-            paths += [] if own else [part.path]
-        if slices and near is not None:
-            # The numbers of slices are powers of two, so a row's slice in the finest cut tells all others.
-            cuts = {of for _, of in slices.values()}
-            finest = near.select(F.pmod(self._slot, F.lit(max(cuts)))).dropna().distinct().collect()
-            touched = {(number % of, of) for (number,) in finest for of in cuts}
-            slices = [path for path, place in slices.items() if place in touched]
-        return self._spark.read.schema(ddl(self._columns)).parquet(*paths, *slices)
-
-
-def _parts_among(names: list[str]) -> list[_Part]:
-    return [_Part(*map(int, match.groups())) for match in filter(None, map(_PART_NAME.fullmatch, names))]
-
-
-def _last_batch(parts: list[_Part]) -> int:
-    return max((part.last for part in parts), default=-1)
+    def _writers(self) -> list[str]:
+        return self._folder.names("writer=*")
+
+    def _next_batch(self) -> int:
+        begun = max((int(name.removeprefix("batch=")) for name in self._folder.names("writer=*/batch=*")), default=0)
+        return begun + any(self._folder.child(f"{writer}/batch={begun}").is_complete() for writer in self._writers())
+
+    def _write(self, rows: DataFrame, folder: Folder, batch: int) -> str:
+        by_bucket = rows.withColumn("bucket", self._bucket).hint("rebalance", "bucket").write.partitionBy("bucket")
+        return Export(self._spark, folder.path, f"batch={batch}").publish(by_bucket.parquet)
+
+    def _stored(self) -> DataFrame:
+        return self._parquet(*(self._folder.child(writer).path for writer in self._writers()))
+
+    def _parquet(self, *paths: str) -> DataFrame:
+        return self._spark.read.schema(ddl(self._columns | {"batch": "bigint", "bucket": "int"})).parquet(*paths)
 
 
 class RevisedTable(MergedTable):

@@ -31,7 +31,7 @@ def appearance_fetches(
     """For both fighters of each fetched bout page, find the first fetch of their page within `due`.
 
     Either fetch may arrive first. A join of two streams would need a watermark and drop late rows,
-    so both sides are stored by day, and a batch reads and rematches only its own fighters around its own days.
+    so both sides are stored by month, and a batch rematches only its own fighters around its own days.
     """
     matcher = _Matcher(fetches.sparkSession, folder, due)
     return Maintained(for_each_batch(usable_fetches(fetches), matcher.add, folder, every), matcher.read)
@@ -46,9 +46,9 @@ class _Matcher:
             return rows.distinct()
 
         self._spark, self._due = spark, due
-        day = F.unix_date(F.col("fetched_at").cast("date"))
-        self._visits = MergedTable(spark, join(folder, "visits"), _VISIT, ["fetch_id"], once, slot=day)
-        self._appearances = MergedTable(spark, join(folder, "appearances"), _APPEARANCE, _KEYS, once, slot=day)
+        month = F.expr("100 * year(fetched_at) + month(fetched_at)")
+        self._visits = MergedTable(spark, join(folder, "visits"), _VISIT, ["fetch_id"], once, month)
+        self._appearances = MergedTable(spark, join(folder, "appearances"), _APPEARANCE, _KEYS, once, month)
         self._matches = MergedTable(spark, join(folder, "matches"), _MATCH, _KEYS, earliest_match)
 
     def add(self, batch: DataFrame, batch_id: int) -> None:

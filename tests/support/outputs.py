@@ -4,11 +4,11 @@ import csv
 import json
 from pathlib import Path
 
-from cornerwise.sources.folders import COMPLETE_MARKER
+from cornerwise.sources.folders import COMPLETE_MARKER, SHOWN
 
 
 def part_files(folder: Path) -> list[Path]:
-    return sorted(folder.glob("part-*"))
+    return sorted(folder.glob(f"{SHOWN}/part-*"))
 
 
 def unmark(folder: Path) -> None:

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from cornerwise.operators.latest import latest
 from cornerwise.session import configured, in_parallel
 from cornerwise.sources.csv_tables import read_csv, write_csv
-from cornerwise.sources.folders import Export, materialize, materialize_result, release, scratch_scope, shared_folder
+from cornerwise.sources.folders import Folder, materialize, materialize_result, release, scratch_scope, shared_folder
 from cornerwise.sources.json_records import read_json, write_json
-from cornerwise.sources.merged import SLICE_ROWS_SETTING, MergedTable, RevisedTable
+from cornerwise.sources.merged import BUCKETS, MergedTable, RevisedTable
 from cornerwise.sources.tables import read_table, write_table
 from cornerwise.sources.url_lists import read_url_list, write_url_list
 from tests.support.compare import assert_rows
+from tests.support.executions import recorded, total
 from tests.support.outputs import csv_records, json_objects, part_files, text_lines, unmark
 from tests.support.tables import frame
 
@@ -121,14 +122,35 @@ def test_a_stopped_export_loses_nothing(spark, tmp_path, monkeypatch):
 
     def move_one_and_die(*arguments) -> None:
         monkeypatch.undo()
-        Export._move(*arguments)
+        Folder.move_to(*arguments)
         raise OSError("the application was lost")
 
-    monkeypatch.setattr(Export, "_move", move_one_and_die)
+    monkeypatch.setattr(Folder, "move_to", move_one_and_die)
     with pytest.raises(OSError, match="was lost"):
         write_csv(spark.range(9), tmp_path)
+    files = set(tmp_path.rglob("*"))
     assert read_csv(spark, tmp_path, VALUES).count() == 9
-    assert not list(tmp_path.glob("part-v000001-*")) and (tmp_path / "part-00000-foreign.txt").read_text() == "mine"
+    assert set(tmp_path.rglob("*")) == files
+    write_csv(spark.range(4), tmp_path)
+    assert read_csv(spark, tmp_path, VALUES).count() == len(csv_records(tmp_path)) == 4
+    assert (tmp_path / "part-00000-foreign.txt").read_text() == "mine"
+
+
+def test_a_stopped_first_export_is_never_read(spark, tmp_path):
+    write_csv(spark.range(5), tmp_path)
+    next(tmp_path.glob("*/_SUCCESS")).unlink()
+    with pytest.raises(FileNotFoundError):
+        read_csv(spark, tmp_path, VALUES)
+    write_csv(spark.range(3), tmp_path)
+    assert len(csv_records(tmp_path)) == 3
+
+
+def test_an_export_is_replaced_in_two_renames_however_many_files_it_has(spark, tmp_path, monkeypatch):
+    moves, move = [], Folder.move_to
+    monkeypatch.setattr(Folder, "move_to", lambda *folders: moves.append(move(*folders)))
+    for expected in (0, 2):
+        write_json(spark.range(40, numPartitions=40), tmp_path)
+        assert len(part_files(tmp_path)) == 40 and len(moves) == expected
 
 
 def test_a_result_outlives_the_scratch_tables_behind_it(spark):
@@ -162,9 +184,9 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster)
 
 
-def test_merges_give_the_same_table_across_compactions_and_stops(spark, tmp_path):
+def test_merges_give_the_same_table_across_stops_and_in_a_copy(spark, tmp_path):
     newest = partial(latest, keys=["key"], order=["version"])
-    table = MergedTable(spark, tmp_path, VERSIONED, ["key"], newest, parts_per_fold=2)
+    table = MergedTable(spark, tmp_path / "table", VERSIONED, ["key"], newest)
     expected = {}
     for delivery in ([("a", 2), ("a", 1)], [("b", 1)], [("a", 0), ("c", 1)], [], [("b", 5)], *[[("c", 3)]] * 3):
         with pytest.raises(PySparkException, match="stopped"):
@@ -173,10 +195,23 @@ def test_merges_give_the_same_table_across_compactions_and_stops(spark, tmp_path
         table.merge(frame(spark, VERSIONED, delivery))
         expected = dict(sorted([*expected.items(), *delivery]))
     assert_rows(table.read(), expected.items())
-    needed = table.read().inputFiles() + table.read(before=15).inputFiles()
-    assert table.superseded_paths()
-    assert not any(spare in path for spare in table.superseded_paths() for path in needed)
-    assert table.unreduced().count() == len(expected)
+    assert_rows(newest(spark.read.parquet(str(tmp_path / "table")).select(*VERSIONED)), expected.items())
+
+    table.copy_to(tmp_path / "copy")
+    copy = MergedTable(spark, tmp_path / "copy", VERSIONED, ["key"], newest)
+    assert copy.unreduced().count() == len(expected) + 1
+    copy.merge(frame(spark, VERSIONED, [("d", 1)]))
+    assert_rows(copy.read(), [*expected.items(), ("d", 1)])
+
+
+def test_a_merge_that_was_stopped_while_it_committed_does_not_count(spark, tmp_path):
+    table = RevisedTable(spark, tmp_path, VERSIONED, ["key"])
+    for rows in ([("a", 1)], [("a", 2), ("b", 2)]):
+        table.merge(frame(spark, VERSIONED, rows))
+    next(tmp_path.glob("*/batch=1/_SUCCESS")).unlink()
+    assert_rows(table.read(), [("a", 1)])
+    table.merge(frame(spark, VERSIONED, [("c", 3)]))
+    assert_rows(table.read(), [("a", 1), ("c", 3)])
 
 
 def test_a_replayed_batch_replaces_its_first_attempt(spark, tmp_path):
@@ -189,13 +224,12 @@ def test_a_replayed_batch_replaces_its_first_attempt(spark, tmp_path):
         table.merge(frame(spark, VERSIONED, []), 0)
 
 
-def test_a_lookup_reads_one_slice_of_each_large_part(spark, tmp_path):
+def test_a_lookup_reads_one_bucket_of_each_batch(spark, tmp_path):
     table = MergedTable(spark, tmp_path, VERSIONED, ["key"], partial(latest, keys=["key"], order=["version"]))
-    with configured(spark, {SLICE_ROWS_SETTING: "50"}):
-        for version, size in enumerate((800, 200)):
-            table.merge(frame(spark, VERSIONED, [(f"k{number}", version) for number in range(size)]))
-    assert len(table.read().inputFiles()) == 16 + 4 == len(list(tmp_path.rglob("*.parquet")))
+    for version, size in enumerate((800, 200)):
+        table.merge(frame(spark, VERSIONED, [(f"k{number}", version) for number in range(size)]))
+    assert len(table.read().inputFiles()) == 2 * BUCKETS == len(list(tmp_path.rglob("*.parquet")))
     assert_rows(table.read(), [(f"k{number}", int(number < 200)) for number in range(800)])
-    found = table.read(only=frame(spark, VERSIONED, [("k7", None)]))
-    assert len(found.inputFiles()) == 2
-    assert_rows(found, [("k7", 1)])
+    with recorded(spark, "Scan parquet") as scans:
+        assert_rows(table.read(only=frame(spark, VERSIONED, [("k7", None)])), [("k7", 1)])
+    assert total(scans, "number of files read") == 2
