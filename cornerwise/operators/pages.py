@@ -69,44 +69,37 @@ def is_usable() -> Column:
 
 def usable_fetches(fetches: DataFrame, *kinds: str) -> DataFrame:
     """The fetches that brought a page, with its `kind`; only those of `kinds` if any are given."""
+    if kinds and set(kinds) <= set(URL_MARKS):
+        # Unlike the test of the kind itself, this one reaches the Parquet reader.
+        fetches = fetches.where(" OR ".join(f"contains(url, '{URL_MARKS[kind]}')" for kind in kinds))
     usable = fetches.where(is_usable()).select("url", page_kind().alias("kind"), *FETCH_ORDER, "html")
     return usable.where(F.col("kind").isin(*kinds)) if kinds else usable
 
 
-def current_fetches(fetches: DataFrame, *kinds: str) -> DataFrame:
-    """`url, kind, fetched_at, fetch_id` of each URL's latest usable fetch. A later failure does not displace it."""
-    return latest(usable_fetches(fetches, *kinds).drop("html"), ["url"], FETCH_ORDER)
+def current_pages(fetches: DataFrame, *kinds: str, chosen: DataFrame | None = None) -> DataFrame:
+    """`url, kind, fetched_at, fetch_id, html` of each URL's latest usable fetch, which no later failure displaces.
 
-
-def pages_of(fetches: DataFrame, chosen: DataFrame, *kinds: str) -> DataFrame:
-    """The pages of the `chosen` ones among the `current_fetches`.
-
-    All other HTML is dropped where it is read. The one shuffle merges the repeats of a chosen fetch.
+    The fetches are chosen on narrow rows, unless `chosen` has their `fetch_id` already. All other HTML is
+    dropped where it is read, and the one shuffle merges the repeats of a chosen fetch.
     """
-    return latest(thinned_to(usable_fetches(fetches, *kinds), chosen.select("fetch_id")), ["url"], FETCH_ORDER)
+    usable = usable_fetches(fetches, *kinds)
+    chosen = latest(usable.select("url", *FETCH_ORDER), ["url"], FETCH_ORDER) if chosen is None else chosen
+    return latest(thinned_to(usable, chosen.select("fetch_id")), ["url"], FETCH_ORDER)
 
 
-def pages_at(pages: DataFrame, urls: DataFrame) -> DataFrame:
-    """The pages whose URL is in a single-column frame, which may repeat them."""
-    return pages.join(urls.toDF("url").distinct(), "url", "left_semi")
+def pages_at(pages: DataFrame, urls: DataFrame | None) -> DataFrame:
+    """The pages whose URL is in the first column of a frame, which may repeat them; without a frame, all."""
+    return pages if urls is None else pages.join(urls.select(urls[0].alias("url")).distinct(), "url", "left_semi")
 
 
-def parsed_pages(
-    fetches: DataFrame,
-    *kinds: str,
-    only: DataFrame | None = None,
-    current: DataFrame | None = None,
-    layouts: dict[str, Layout] = LAYOUTS,
-) -> DataFrame:
-    """The raw fields of the current pages; only of those of `kinds`, or at the URLs in `only`, if given.
+def parsed_pages(fetches: DataFrame, *kinds: str, layouts: dict[str, Layout] = LAYOUTS) -> DataFrame:
+    """The raw fields of the current pages; only of those of `kinds` if any are given.
 
-    The pages are chosen on narrow rows, so each is moved and parsed once however often it was fetched
-    or linked. A job that asks several times passes the stored `current_fetches` as `current`.
+    Each page is moved and parsed once, however often it was fetched. A job that follows links from page
+    to page, and so would ask several times, uses a `PageStore`.
     """
     kinds = kinds or tuple(layouts)
-    current = current_fetches(fetches, *kinds) if current is None else current.where(F.col("kind").isin(*kinds))
-    pages = pages_of(fetches, current if only is None else pages_at(current, only), *kinds)
-    return with_fields(pages, {kind: layouts[kind] for kind in kinds})
+    return with_fields(current_pages(fetches, *kinds), {kind: layouts[kind] for kind in kinds})
 
 
 def require_index(pages: DataFrame) -> None:

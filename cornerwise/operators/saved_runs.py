@@ -14,7 +14,15 @@ from cornerwise.operators.timelines import prior_count, with_priors
 from cornerwise.schemas import BOUT, CORNERS, OLD_ATTEMPTS, OLD_TOTALS, PROFILE
 from cornerwise.sources.folders import materialize
 from cornerwise.sources.json_records import typed_value, with_records
-from cornerwise.sources.run_files import BOUT_FILE, BOUT_LIST, EVENT_LIST, FIGHTER_LIST, PROFILE_FILE, spread_records
+from cornerwise.sources.run_files import (
+    BOUT_FILE,
+    BOUT_LIST,
+    EVENT_LIST,
+    FIGHTER_LIST,
+    PROFILE_FILE,
+    first_pos,
+    spread_records,
+)
 from cornerwise.sources.url_lists import saved_url_lines
 
 SAVED_BOUT = BOUT | OLD_ATTEMPTS
@@ -35,7 +43,7 @@ def saved_profiles(files: DataFrame) -> DataFrame:
     records = spread_records(with_records(_named(files, PROFILE_FILE), PROFILE))
     values = [f"{typed_value(f'record.{name}', kind)} AS {name}" for name, kind in PROFILE.items()]
     placed = records.withColumn("corner", corner_at(F.col("pos")))
-    return placed.selectExpr("run_id", "pos", "int(pos DIV 2) AS bout_pos", "corner", *values)
+    return placed.selectExpr("run_id", "pos", "shiftright(pos, 1) AS bout_pos", "corner", *values)
 
 
 def saved_bouts(files: DataFrame) -> DataFrame:
@@ -54,7 +62,7 @@ def saved_bouts(files: DataFrame) -> DataFrame:
 
 
 def record_counts(files: DataFrame) -> DataFrame:
-    """`run_id, file_name, saved_at, entries` of the JSON files; `entries` is null for an invalid one."""
+    """`run_id, file_name, saved_at, entries` of the rows of JSON files; `entries` is null for an invalid file."""
     arrays = with_records(_named(files, PROFILE_FILE, BOUT_FILE), ["name"])
     return arrays.selectExpr("run_id", "file_name", "saved_at", "array_size(records) AS entries")
 
@@ -74,7 +82,7 @@ def audit_runs(files: DataFrame) -> DataFrame:
     )
     arrays = record_counts(files).selectExpr("run_id", "file_name", "entries", "entries IS NULL AS corrupt")
     lengths = [
-        F.expr(f"max(entries) FILTER (WHERE file_name = '{name}') AS {stage}") for stage, name in STAGE_FILES.items()
+        F.expr(f"sum(entries) FILTER (WHERE file_name = '{name}') AS {stage}") for stage, name in STAGE_FILES.items()
     ]
     runs = (
         arrays.unionByName(others, allowMissingColumns=True)
@@ -90,8 +98,8 @@ def audit_runs(files: DataFrame) -> DataFrame:
 def pairing_faults(files: DataFrame) -> DataFrame:
     """`run_id, fault` for each run with saved records; no fault means two profiles for every bout."""
     runs = record_counts(files).groupBy("run_id").agg(
-        F.expr(f"max(entries) FILTER (WHERE file_name = '{PROFILE_FILE}') AS profiles"),
-        F.expr(f"max(entries) FILTER (WHERE file_name = '{BOUT_FILE}') AS bouts"),
+        F.expr(f"sum(entries) FILTER (WHERE file_name = '{PROFILE_FILE}') AS profiles"),
+        F.expr(f"sum(entries) FILTER (WHERE file_name = '{BOUT_FILE}') AS bouts"),
         F.expr("bool_or(entries IS NULL) AS corrupt"),
     )
     fault = """
@@ -128,25 +136,37 @@ def pair_by_name(bouts: DataFrame, profiles: DataFrame) -> DataFrame:
     return with_differences(in_matchup_order(matchups))
 
 
-def keyed_bouts(files: DataFrame) -> DataFrame:
-    """One row per `fight_url` from aligned runs, whose lists give each record its URLs by place.
-
-    The record of the most recently saved file is kept whole, and `copies` counts all of them.
-    """
+def listed_urls(files: DataFrame) -> DataFrame:
+    """`run_id, pos, fight_url, red_url, blue_url`: the URLs that a run's two lists give each place. Blank is null."""
     entries = saved_url_lines(files, BOUT_LIST, FIGHTER_LIST).withColumn("url", unless_empty(F.col("url")))
     is_bout = f"file_name = '{BOUT_LIST}'"
-    urls = entries.groupBy("run_id", F.expr(f"IF({is_bout}, pos, int(pos DIV 2)) AS bout_pos")).agg(
+    urls = entries.groupBy("run_id", F.expr(f"IF({is_bout}, pos, shiftright(pos, 1)) AS bout_pos")).agg(
         F.expr(f"max(url) FILTER (WHERE {is_bout}) AS fight_url"),
         F.expr(f"max(url) FILTER (WHERE NOT {is_bout} AND pos % 2 = 0) AS red_url"),
         F.expr(f"max(url) FILTER (WHERE NOT {is_bout} AND pos % 2 = 1) AS blue_url"),
     )
-    urls = urls.where("fight_url IS NOT NULL").withColumnRenamed("bout_pos", "pos")
-    dated = salted_join(urls, _named(files, BOUT_FILE).select("run_id", "saved_at"), "run_id")
+    return urls.withColumnRenamed("bout_pos", "pos")
+
+
+def keyed_bouts(files: DataFrame) -> DataFrame:
+    """One row per `fight_url` from aligned runs, whose lists give each record its URLs by place.
+
+    The record of the most recently saved file is kept whole, and `copies` counts all of them.
+    """
+    times = _named(files, BOUT_FILE).where(first_pos(files) == 0).select("run_id", "saved_at")
+    dated = salted_join(listed_urls(files).where("fight_url IS NOT NULL"), times, "run_id")
     records = dated.join(saved_bouts(files), ["run_id", "pos"])
     newest = latest(records, ["fight_url"], ["saved_at", "run_id", "pos"], copies=F.count("*"))
     return newest.selectExpr("fight_url", "red_url", "blue_url", "run_id", "pos", "copies", *SAVED_BOUT)
 
 
+def with_current_attempts(bouts: DataFrame) -> DataFrame:
+    """Fill each corner's attempted takedowns from their old column where they are null, and drop that one."""
+    current = (f"{corner}_fight_takedowns_attempted" for corner in CORNERS)
+    filled = {name: F.coalesce(name, old) for name, old in zip(current, OLD_ATTEMPTS)}
+    return bouts.withColumns(filled).drop(*OLD_ATTEMPTS)
+
+
 def files_of_runs(files: DataFrame, having: Iterable[str], lacking: Iterable[str]) -> DataFrame:
     """The files of the runs that saved every file in `having` and none in `lacking`."""
     saved = files.groupBy("run_id").agg(F.collect_set("file_name").alias("names"))

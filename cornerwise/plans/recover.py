@@ -4,50 +4,54 @@ from datetime import date
 from functools import partial
 from posixpath import join
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cornerwise.operators import records, saved_runs
 from cornerwise.operators.matchups import fighters_of, matchup_table
-from cornerwise.operators.pages import current_fetches, page_kind, parsed_pages
+from cornerwise.operators.page_store import PageStore
+from cornerwise.operators.pages import page_kind
 from cornerwise.operators.rejects import by_stage, rejected_pages
 from cornerwise.operators.skew import hot_keys, salted_join
 from cornerwise.plans.stages import SavedStages
-from cornerwise.schemas import BOUT_URLS, MATCHUP
+from cornerwise.schemas import BOUT, BOUT_URLS, MATCHUP, PROFILE
 from cornerwise.session import in_parallel
 from cornerwise.sources.csv_tables import write_csv
-from cornerwise.sources.folders import materialize
-from cornerwise.sources.run_files import BOUT_FILE, BOUT_LIST, PROFILE_FILE
+from cornerwise.sources.folders import Export, materialize, scratch_scope
+from cornerwise.sources.json_records import write_json_array
+from cornerwise.sources.run_files import BOUT_FILE, BOUT_LIST, FIGHTER_LIST, PROFILE_FILE, read_run_folder
 from cornerwise.sources.tables import write_table
-from cornerwise.sources.url_lists import saved_url_lines
+from cornerwise.sources.url_lists import saved_url_lines, write_url_file
 
 # What `finish_half_saved_runs` tells about a line besides its matchup columns.
 FINISHED_LINE = ("run_id", "bout_pos", "fight_url", "outcome", "red_url", "blue_url")
 
 
-def build_from_saved_lists(files: DataFrame, fetches: DataFrame, folder: str, as_of: date | None = None) -> DataFrame:
+def build_from_saved_lists(
+    files: DataFrame, fetches: DataFrame, folder: str, as_of: date | None = None, store: PageStore | None = None
+) -> DataFrame:
     """Build matchups keyed by `run_id, bout_pos` for the runs that saved URL lists but no records.
 
     A list usually names a small part of the site, so only the pages that it leads to are parsed. Writes
     `bout_lists` where they had to be made from event lists, `rejects` with each entry that has no
-    usable page, and `matchups`.
+    usable page, and `matchups`. Pass `store` if the pages of `fetches` are stored already.
     """
     stage = F.when(F.col("file_name") == BOUT_LIST, "bout").otherwise("event").alias("stage")
     saved = materialize(saved_runs.starting_lists(files).select("run_id", stage, "pos", "url"))
     event_lines = saved.where("stage = 'event'")
-    parsed = partial(parsed_pages, fetches, current=materialize(current_fetches(fetches)))
-    event_pages = materialize(parsed("event", only=event_lines.select("url")))
+    store = store or PageStore.of(fetches)
+    event_pages = materialize(store.parsed("event", only=event_lines.select("url")))
     made = write_table(saved_runs.bout_list_of_events(event_lines, event_pages), join(folder, "bout_lists"))
 
     entries = saved.unionByName(made.withColumn("stage", F.lit("bout")))
     hot = hot_keys(entries.select("url"))
     listed = entries.where("stage = 'bout'").selectExpr("run_id", "pos AS bout_pos", "url AS fight_url")
-    bout_pages = parsed("bout", only=listed.select("fight_url"))
+    bout_pages = store.parsed("bout", only=listed.select("fight_url"))
     typed = materialize(records.bout_records(records.bout_fields(bout_pages)))
     bouts = records.well_formed(typed)
 
     def write_matchups() -> DataFrame:
-        fighter_pages = parsed("fighter", only=fighters_of(bouts))
+        fighter_pages = store.parsed("fighter", only=fighters_of(bouts))
         profiles = materialize(records.good_profiles(fighter_pages, as_of or date.today()))
         matchups = salted_join(listed, matchup_table(bouts, profiles), "fight_url", "inner", hot)
         return write_table(matchups.selectExpr("run_id", "bout_pos", *BOUT_URLS, *MATCHUP), join(folder, "matchups"))
@@ -63,12 +67,14 @@ def build_from_saved_lists(files: DataFrame, fetches: DataFrame, folder: str, as
     return in_parallel(files.sparkSession, [write_matchups, write_rejects])[0]
 
 
-def finish_half_saved_runs(files: DataFrame, fetches: DataFrame, folder: str) -> DataFrame:
+def finish_half_saved_runs(
+    files: DataFrame, fetches: DataFrame, folder: str, store: PageStore | None = None
+) -> DataFrame:
     """Finish the runs that stopped after saving their profiles, with a row for each line of their bout lists.
 
     The saved profiles are paired with the lines by place, however stale they are, and no fighter page is
-    read. The bouts come from the stored pages and are saved as the stage `bouts`, which a later call
-    reuses. A line's `outcome` is `ok` or the reason why its page is unusable. Also writes:
+    read. The bouts come from the stored pages and are saved as the stage `bouts`, so a later call parses
+    only the pages fetched since. A line's `outcome` is `ok` or the reason why its page is unusable. Also writes:
 
     - `matchups`, the lines that are ok, and `rejects`, the others;
     - `quarantine`, the invalid profile files, whose runs are left out;
@@ -80,11 +86,13 @@ def finish_half_saved_runs(files: DataFrame, fetches: DataFrame, folder: str) ->
     runs = materialize(saved_runs.audit_runs(files).where("profiles IS NOT NULL"))
     listed = saved_url_lines(files.join(runs, "run_id", "left_semi"), BOUT_LIST)
     lines = materialize(listed.selectExpr("run_id", "pos", "url AS fight_url").repartition("run_id", "pos"))
-    urls, current = lines.select("fight_url"), materialize(current_fetches(fetches))
-    bouts = SavedStages(spark, folder).table(
-        "bouts", lambda: records.good_bouts(parsed_pages(fetches, "bout", only=urls, current=current))
+    urls, store = lines.select("fight_url"), store or PageStore.of(fetches)
+    bouts = SavedStages(spark, folder, update=True).keyed_table(
+        "bouts",
+        lambda: store.listed("bout", only=urls).toDF("fight_url", "fetch_id"),
+        lambda some: records.good_bouts(store.parsed("bout", only=urls if some is None else some)),
     )
-    lacking = rejected_pages(by_stage(bout=urls), by_stage(bout=bouts.select("fight_url")), current, fetches)
+    lacking = rejected_pages(by_stage(bout=urls), by_stage(bout=bouts.select("fight_url")), store.pages, fetches)
     outcomes = bouts.withColumn("outcome", F.lit("ok")).unionByName(
         lacking.selectExpr("url AS fight_url", "reason AS outcome"), allowMissingColumns=True
     )
@@ -130,15 +138,62 @@ def realign_saved_runs(files: DataFrame) -> DataFrame:
     return saved_runs.pair_by_name(bouts, saved_runs.saved_profiles(misaligned))
 
 
+def _aligned_files(files: DataFrame, folder: str) -> DataFrame:
+    """The files of the runs whose four stages agree in length. Writes the audit of the others as `runs_left_out`."""
+    runs = materialize(saved_runs.audit_runs(files))
+    write_table(runs.where("aligned IS NOT TRUE"), join(folder, "runs_left_out"))
+    return files.join(runs.where("aligned"), "run_id", "left_semi")
+
+
 def key_saved_bouts(files: DataFrame, folder: str) -> DataFrame:
     """Merge the bouts of all aligned runs into the keyed table `bouts`, and write `runs_left_out`."""
-    runs = materialize(saved_runs.audit_runs(files))
-    aligned = files.join(runs.where("aligned"), "run_id", "left_semi")
-    bouts, _ = in_parallel(
-        files.sparkSession,
-        [
-            lambda: write_table(saved_runs.keyed_bouts(aligned), join(folder, "bouts")),
-            lambda: write_table(runs.where("aligned IS NOT TRUE"), join(folder, "runs_left_out")),
-        ],
-    )
-    return bouts
+    return write_table(saved_runs.keyed_bouts(_aligned_files(files, folder)), join(folder, "bouts"))
+
+
+def consolidate_saved_runs(files: DataFrame, folder: str) -> DataFrame:
+    """Merge all aligned runs into the one run `runs/merged`, and `finish_saved_run` from its files alone.
+
+    Each bout is that of `key_saved_bouts` and keeps the two profiles that its own run saved beside it. The
+    new run has the four usual files, in the order of the bouts' URLs and with the current keys, so any tool
+    that reads a run can go on from it. Also writes `runs_left_out`.
+    """
+    spark = files.sparkSession
+    with scratch_scope():
+        aligned = _aligned_files(files, folder)
+        bouts = materialize(saved_runs.with_current_attempts(saved_runs.keyed_bouts(aligned)))
+        origins = bouts.selectExpr("fight_url", "run_id", "pos AS bout_pos")
+        profiles = materialize(saved_runs.saved_profiles(aligned).join(origins, ["run_id", "bout_pos"]))
+        corners = bouts.selectExpr("fight_url", "posexplode(array(red_url, blue_url)) AS (pos, url)")
+        by_bout, by_corner = ["fight_url"], ["fight_url", "pos"]
+        writers = {
+            BOUT_LIST: partial(write_url_file, bouts, by_bout, column="fight_url"),
+            FIGHTER_LIST: partial(write_url_file, corners, by_corner),
+            BOUT_FILE: partial(write_json_array, bouts.select(*by_bout, *BOUT), by_bout),
+            PROFILE_FILE: partial(write_json_array, profiles.select(*by_corner, *PROFILE), by_corner),
+        }
+
+        def write_files(run: str) -> None:
+            in_parallel(spark, [partial(write, join(run, name)) for name, write in writers.items()])
+
+        merged = Export(spark, join(folder, "runs"), "merged").publish(write_files)
+    return finish_saved_run(spark, merged, folder)
+
+
+def finish_saved_run(spark: SparkSession, run: str, folder: str) -> DataFrame:
+    """`bout_pos`, the URLs and the 94 columns from the folder `run`, whose four files may have any size.
+
+    Nothing but their places links its records, so a `ValueError` is raised unless all four files are
+    readable and each bout has one URL, two fighter URLs and two profiles. Writes `matchups` and `matchups_csv`.
+    """
+    with scratch_scope():
+        files = read_run_folder(spark, run)
+        (audit,) = saved_runs.audit_runs(files).collect()
+        if not audit.aligned:
+            lengths = ", ".join(f"{stage}: {audit[stage]}" for stage in saved_runs.STAGE_FILES)
+            raise ValueError(f"{run} has not exactly two fighters and two profiles for each bout ({lengths})")
+        bouts = saved_runs.listed_urls(files).join(saved_runs.saved_bouts(files), ["run_id", "pos"])
+        paired = saved_runs.pair_by_position(bouts, saved_runs.saved_profiles(files))
+        flat = paired.selectExpr("bigint(bout_pos) AS bout_pos", *BOUT_URLS, *MATCHUP)
+        matchups = write_table(flat, join(folder, "matchups"))
+    write_csv(matchups, join(folder, "matchups_csv"))
+    return matchups

@@ -2,12 +2,17 @@
 
 from collections.abc import Callable
 from concurrent.futures import Future
+from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cornerwise.sources.folders import Folder, finished_output
+from cornerwise.session import in_parallel
+from cornerwise.sources.folders import Folder, finished_output, materialize_counted
 from cornerwise.sources.tables import read_table, write_table
 
+# Where a version of a keyed table lists its inputs, out of the sight of the table's readers.
+_COVERED = "_covered/inputs"
+
 
 def computed_once(method: Callable) -> property:
     """A cached property for stages that run side by side: one computes, all share its result or error."""
@@ -28,25 +33,28 @@ def computed_once(method: Callable) -> property:
 class SavedStages:
     """Named outputs in one folder. A complete one is reused as it is, even if its input has changed.
 
-    A half-written one counts as absent. To start afresh, use another folder. `outcomes` tells for
-    each stage that was asked for whether it was `reused` or `built`.
+    A half-written one counts as absent. With `update`, nothing stale is reused: a `keyed_table` builds just
+    the keys that it has not covered, and any other stage is made anew. `outcomes` tells for each stage that
+    was asked for whether it was `reused`, `extended` or `built`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, update: bool = False):
+        self._spark = spark
         self._folder = Folder(spark, folder)
+        self._update = update
         self.outcomes: dict[str, str] = {}
 
     def path(self, name: str) -> str:
-        return self._folder.child(name).path
+        return join(self._folder.path, name)
 
     def are_complete(self, *names: str) -> bool:
         """Whether each of the named outputs has been written to its end."""
-        return all(finished_output(self._folder.spark, self.path(name)) for name in names)
+        return all(finished_output(self._spark, self.path(name)) for name in names)
 
     def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The stage's Parquet table; `build` is called only if it has to be made."""
         if self._reuses(name):
-            return read_table(self._folder.spark, self.path(name))
+            return read_table(self._spark, self.path(name))
         return write_table(build(), self.path(name))
 
     def export(self, name: str, write: Callable[[str], None]) -> None:
@@ -54,7 +62,51 @@ class SavedStages:
         if not self._reuses(name):
             write(self.path(name))
 
+    def keyed_table(
+        self, name: str, inputs: Callable[[], DataFrame], build: Callable[[DataFrame | None], DataFrame]
+    ) -> DataFrame:
+        """A table that is made key by key, and is saved together with the inputs that it covers.
+
+        `inputs` gives a row per key. Its first column is the key, which the table has too, and the others
+        tell the version of that key's input. `build` makes the rows of some of these inputs, or of all if
+        given None. An input that gave no row is covered like any other, a new version replaces all rows
+        of its key, and a key that is no longer among the inputs keeps its rows.
+        """
+        if self._reuses(name):
+            return read_table(self._spark, self.path(name))
+        wanted = inputs()
+        uncovered = self.uncovered(name, wanted)
+        if uncovered is None:
+            return self._save(name, build(None), wanted)
+        saved, key = read_table(self._spark, self.path(name)), wanted.columns[0]
+        uncovered, size = materialize_counted(uncovered)
+        self.outcomes[name] = "extended" if size else "reused"
+        if not size:
+            return saved
+        rows, covered = (old.join(uncovered, key, "left_anti") for old in (saved, self._covered(name)))
+        return self._save(name, build(uncovered).unionByName(rows), uncovered.unionByName(covered))
+
+    def uncovered(self, name: str, inputs: DataFrame) -> DataFrame | None:
+        """The inputs that a `keyed_table` has yet to build, or None if it has covered none so far."""
+        covered = self._covered(name)
+        return None if covered is None else inputs.join(covered, inputs.columns, "left_anti")
+
+    def _covered(self, name: str) -> DataFrame | None:
+        saved = self._folder.child(name).current()
+        if saved and Folder(self._spark, saved).child(_COVERED).is_complete():
+            return self._spark.read.parquet(join(saved, _COVERED))
+        return None
+
+    def _save(self, name: str, rows: DataFrame, covered: DataFrame) -> DataFrame:
+        def write_both(version: str) -> None:
+            # The version must not count as complete before both are.
+            unmarked = rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+            writes = [lambda: unmarked.parquet(version), lambda: covered.write.parquet(join(version, _COVERED))]
+            in_parallel(self._spark, writes)
+
+        return self._spark.read.schema(rows.schema).parquet(self._folder.child(name).publish(write_both))
+
     def _reuses(self, name: str) -> bool:
-        complete = self.are_complete(name)
-        self.outcomes[name] = "reused" if complete else "built"
-        return complete
+        reuses = not self._update and self.are_complete(name)
+        self.outcomes[name] = "reused" if reuses else "built"
+        return reuses

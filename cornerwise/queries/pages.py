@@ -1,15 +1,17 @@
 """Queries over the fetch log `page_fetches`: its pages, links and records, and the whole build."""
 
-from datetime import date
+from datetime import date, datetime
 from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cornerwise.functions.times import is_before
 from cornerwise.operators import graphs, links, pages, records, rejects, sketches
 from cornerwise.operators.matchups import packed
+from cornerwise.operators.page_store import PageStore
 from cornerwise.plans import build
-from cornerwise.queries import AGES_AS_OF, output_folder
-from cornerwise.schemas import BOUT_URLS, FETCH_ORDER
+from cornerwise.queries import AGES_AS_OF, CUTOFF, output_folder
+from cornerwise.schemas import BOUT_URLS
 from cornerwise.session import in_parallel
 from cornerwise.sources.folders import materialize
 from cornerwise.sources.json_records import write_json
@@ -26,11 +28,10 @@ def _bout_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Each URL's current page, attempts and failures. Writes `pages` with the HTML."""
+    """Each URL's current page, attempts and failures. Writes `pages` with the HTML, as a `PageStore`."""
     fetches = _fetches(spark, data_dir)
     history = materialize(pages.fetch_history(fetches))
-    current = pages.pages_of(fetches, history.where("fetch_id IS NOT NULL"))
-    write_table(current.select("url", "kind", *FETCH_ORDER, "html"), join(output_folder(spark, output), "pages"))
+    PageStore.of(fetches, join(output_folder(spark, output), "pages"), history.where("fetch_id IS NOT NULL"))
     return history
 
 
@@ -122,6 +123,15 @@ def build_matchups(
     return packed(job.run(), *build.LINK_KEYS, *BOUT_URLS)
 
 
+def update_matchup_build(
+    spark: SparkSession, data_dir: str, output: str | None = None, as_of: date = AGES_AS_OF, cutoff: datetime = CUTOFF
+) -> DataFrame:
+    """The matchups of a build made at the cutoff and then updated, which parses only new and refetched pages."""
+    fetches, folder = _fetches(spark, data_dir), output_folder(spark, output)
+    build.MatchupBuild(fetches.where(is_before("fetched_at", cutoff)), folder, as_of).run()
+    return packed(build.MatchupBuild(fetches, folder, as_of, update=True).run(), *build.LINK_KEYS, *BOUT_URLS)
+
+
 def crawl_rejects(spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False) -> DataFrame:
     """The pages that the build needs but cannot use. Writes `rejects`; if `strict`, any of them raises."""
     found = write_table(build.crawl_rejects(_fetches(spark, data_dir)), join(output_folder(spark, output), "rejects"))

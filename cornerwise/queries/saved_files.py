@@ -50,7 +50,8 @@ def migrate_saved_bouts(spark: SparkSession, data_dir: str, output: str | None =
 
 def audit_saved_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run: which stages are readable, whether their lengths agree, and where to go on."""
-    return saved_runs.audit_runs(run_files(spark, data_dir))
+    runs = saved_runs.audit_runs(run_files(spark, data_dir))
+    return runs.withColumns({stage: runs[stage].cast("int") for stage in saved_runs.STAGE_FILES})
 
 
 def key_saved_bouts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -58,6 +59,12 @@ def key_saved_bouts(spark: SparkSession, data_dir: str, output: str | None = Non
     return recover.key_saved_bouts(run_files(spark, data_dir), output_folder(spark, output))
 
 
+def consolidate_saved_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The matchups of one new run of four single files, `runs/merged`, into which all aligned runs are merged."""
+    matchups = recover.consolidate_saved_runs(run_files(spark, data_dir), output_folder(spark, output))
+    return packed(matchups, "bout_pos", *BOUT_URLS)
+
+
 def build_from_saved_lists(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: date = AGES_AS_OF
 ) -> DataFrame:

@@ -3,6 +3,8 @@
 A column set is a dict from name to Spark SQL type, so sets combine with ``|`` and keep their order.
 """
 
+from collections.abc import Iterable
+
 Columns = dict[str, str]
 
 CORNERS = ("red", "blue")
@@ -25,6 +27,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unused_name(name: str, taken: Iterable[str]) -> str:
+    """`name`, with as many trailing underscores as make it differ from all `taken` ones. Spark ignores case."""
+    folded = {other.casefold() for other in taken}
+    while name.casefold() in folded:
+        name += "_"
+    return name
+
+
 def prefixed(prefix: str, columns: Columns) -> Columns:
     """The same columns, named ``<prefix>_<name>``."""
     return {f"{prefix}_{name}": kind for name, kind in columns.items()}
@@ -170,6 +180,8 @@ PROFILE_FEATURES: Columns = {
     name: kind for name, kind in PRE_FIGHT_FEATURES.items() if name not in HEADER
 }
 NUMERIC_FEATURES = numeric(FEATURES)
+# The columns of a prepared table, besides its stance indicators.
+TRAINING: Columns = FEATURES | dict.fromkeys(NUMERIC_FEATURES, "double") | {LABEL: "int"}
 
 # Columns that identify a row or date it. They travel with a table and never become features.
 IDENTIFIERS: Columns = {

@@ -1,11 +1,17 @@
-"""Tables as CSV folders, the form in which the jobs hand them to each other and to other tools."""
+"""Tables as CSV folders or single files, the form in which the jobs hand them to each other and to other tools."""
 
-from pyspark.sql import DataFrame, SparkSession
+import csv
+import io
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from cornerwise.functions.missing import with_nulls
 from cornerwise.functions.text import DECIMAL
 from cornerwise.schemas import Columns, ddl, quoted
-from cornerwise.sources.folders import Export, readable_path
+from cornerwise.sources.folders import Export, materialize, readable_path, write_single_file
+from cornerwise.sources.split_records import Syntax, split_records, whole_file_bytes
 
 # Besides the empty field, the texts that spreadsheets and data frame libraries write for "missing".
 MISSING_TOKENS = (
@@ -29,7 +35,7 @@ MISSING_TOKENS = (
     "-1.#QNAN",
 )
 
-# A file whose fields may hold line breaks is read by one task, so files are kept small.
+# Other tools read a file whose fields may hold line breaks in one task, so files are kept small.
 RECORDS_PER_FILE = 250_000
 
 _DIALECT = {
@@ -40,6 +46,20 @@ _DIALECT = {
 }
 _READ_OPTIONS = _DIALECT | {"multiLine": True, "enforceSchema": False}
 
+# A quote opens a field only at its start. Elsewhere, as in 5' 11", it is an ordinary character.
+# Possessive quantifiers keep the matching linear and off the call stack, however long a field is.
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+FIELD = rf'(?:"{_QUOTED_TEXT}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
+_ENDS_IN_QUOTES = rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
+CSV_RECORDS = Syntax(
+    separator="\n",
+    effect=lambda line: (f"""contains({line}, '"') AND {line} RLIKE r'{_ENDS_IN_QUOTES}'""", "0"),
+    is_blank=lambda line: rf"{line} RLIKE r'\A[ \t]*+\r?\z'",
+)
+
+# What all values of an undeclared column must look like for it to get a type other than text.
+_INFERRED = {"double": rf"\A *{DECIMAL} *\z", "boolean": r"\A(?i:true|false)\z"}
+
 
 def present_value(text: str) -> str:
     """SQL for a field's text, or null if it stands for a missing value."""
@@ -47,6 +67,14 @@ def present_value(text: str) -> str:
     return f"IF({text} IN ({tokens}), NULL, {text})"
 
 
+def split_fields(record: str) -> str:
+    """SQL for the array of a record's fields. Unlike `from_csv`, it keeps every character, even NUL."""
+    inside, after = (f"regexp_extract(field, r'(?s)\"({_QUOTED_TEXT})\"?(.*)', {group})" for group in (1, 2))
+    unquoted = f"""IF(startswith(field, '"'), concat(replace({inside}, '""', '"'), {after}), field)"""
+    with_quotes = f"transform(regexp_extract_all(concat(',', {record}), r',({FIELD})'), field -> {unquoted})"
+    return f"""IF(contains({record}, '"'), {with_quotes}, split({record}, ','))"""
+
+
 def write_csv(table: DataFrame, path: str) -> None:
     """Write UTF-8 CSV with a header, replacing an earlier output. Null and NaN are empty fields."""
     writer = with_nulls(table, empty_texts=False).write
@@ -54,29 +82,67 @@ def write_csv(table: DataFrame, path: str) -> None:
     Export(table.sparkSession, path).publish(writer.csv)
 
 
+def write_csv_file(table: DataFrame, order: Sequence[str], path: str) -> None:
+    """Write the same as one new file, with the rows sorted by the columns `order`, which are left out."""
+    rows, header = with_nulls(table.orderBy(*order).drop(*order), empty_texts=False), io.StringIO()
+    csv.writer(header, lineterminator="\n").writerow(rows.columns)
+    writer = rows.write.mode("append").options(**_DIALECT | {"header": False}, emptyValue="")
+    write_single_file(table.sparkSession, path, writer.csv, header.getvalue())
+
+
 def csv_header(spark: SparkSession, path: str) -> list[str]:
     """The column names of a CSV file, or of a folder of files that share a header."""
     return spark.read.options(**_READ_OPTIONS).csv(readable_path(spark, path)).columns
 
 
-def with_further_columns(spark: SparkSession, path: str, columns: Columns) -> Columns:
-    """`columns` and all others of the header: as doubles if they hold nothing but numbers, and else as texts."""
-    further = [name for name in csv_header(spark, path) if name not in columns]
-    if not further:
-        return columns
-    checks = (rf"bool_and({quoted(name)} RLIKE r'\A *{DECIMAL} *\z') IS NOT FALSE" for name in further)
-    is_numeric = read_csv(spark, path, dict.fromkeys(further, "string")).selectExpr(*checks).first()
-    return columns | {name: "double" if numeric else "string" for name, numeric in zip(further, is_numeric)}
+def _split_texts(spark: SparkSession, source: str, header: list[str], position: str | None) -> DataFrame:
+    """The fields of files that many tasks read together, and under the name `position` each record's place."""
+
+    def fields(text: str) -> str:
+        named = ", ".join(f"get(fields, {place}) AS {quoted(name)}" for place, name in enumerate(header))
+        unless_blank = rf"array_remove(array(regexp_replace({text}, r'\A(?:[ \t]*+\r?\n)++', '')), '')"
+        record = rf"transform({unless_blank}, lines -> left(lines, length(lines) - IF(endswith(lines, '\r\n'), 2, 1)))"
+        return f"get(transform(transform({record}, own -> {split_fields('own')}), fields -> struct({named})), 0)"
+
+    records = split_records(spark, source, CSV_RECORDS, fields).where("record IS NOT NULL")
+    if len(records.where("pos = 0").select(F.to_json("record")).distinct().take(2)) > 1:
+        raise ValueError(f"the CSV files in {source} have different headers")
+    data = records.where("pos > 0")
+    if position is None:
+        return data.select("record.*")
+    # The window spans one row per file. Shorter names come first, so that part 100000 follows part 99999.
+    earlier = F.sum("size").over(Window.orderBy(F.length("file"), "file")) - F.col("size")
+    offsets = materialize(data.groupBy("file").agg(F.max("pos").alias("size")).select("file", earlier.alias("earlier")))
+    return data.join(F.broadcast(offsets), "file").select(F.expr("earlier + pos - 1").alias(position), "record.*")
+
+
+def _inferred_types(texts: DataFrame, names: Sequence[str]) -> Columns:
+    def kind_of(name: str) -> str:
+        fits = {kind: f"bool_and({quoted(name)} RLIKE r'{shape}') IS NOT FALSE" for kind, shape in _INFERRED.items()}
+        return " ".join(["CASE", *(f"WHEN {test} THEN '{kind}'" for kind, test in fits.items()), "ELSE 'string' END"])
+
+    return dict(zip(names, texts.selectExpr(*map(kind_of, names)).first())) if names else {}
 
 
-def read_csv(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
-    """Read CSV files that share a header, giving each column the type declared for its name.
+def read_csv(
+    spark: SparkSession, path: str, columns: Columns, further: bool = False, position: str | None = None
+) -> DataFrame:
+    """Read a CSV file, or files that share a header, giving each column the type declared for its name.
 
-    Undeclared columns are left out. A file with another header, or in ANSI mode a value that does
-    not fit its type, fails the job; `saved_csv` reads files that may be broken.
+    Undeclared columns are left out unless `further`. Then they are doubles if they hold nothing but numbers,
+    booleans if nothing but true and false, and else texts. `position` names a new first column for each
+    record's 0-based place. Many tasks share a file above `whole_file_bytes`, even if its fields hold line
+    breaks. A file with another header, or in ANSI mode a value that does not fit its type, fails the job;
+    `saved_csv` reads files that may be broken.
     """
-    header = csv_header(spark, path)
-    reader = spark.read.options(**_READ_OPTIONS).schema(ddl(dict.fromkeys(header, "string")))
+    source, header = readable_path(spark, path), csv_header(spark, path)
+    large = spark.read.format("binaryFile").load(source).where(F.col("length") > whole_file_bytes(spark))
+    if position is None and large.isEmpty():
+        texts = spark.read.options(**_READ_OPTIONS).schema(ddl(dict.fromkeys(header, "string"))).csv(source)
+    else:
+        texts = _split_texts(spark, source, header, position)
+    if further:
+        columns = columns | _inferred_types(texts, [name for name in header if name not in columns])
 
     def declared(name: str, kind: str) -> str:
         field = quoted(name)
@@ -86,5 +152,5 @@ def read_csv(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
             text = f"IF(endswith({field}, '.0'), left({field}, length({field}) - 2), {text})"
         return f"CAST({text} AS {kind}) AS {field}"
 
-    texts = reader.csv(readable_path(spark, path))
-    return texts.selectExpr(*(declared(name, columns[name]) for name in header if name in columns))
+    typed = [declared(name, columns[name]) for name in header if name in columns]
+    return texts.selectExpr(*([] if position is None else [quoted(position)]), *typed)

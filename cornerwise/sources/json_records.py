@@ -1,15 +1,32 @@
-"""Records as JSON: whole-file arrays saved by earlier runs, and JSON Lines for our own output."""
+"""Records as JSON: one array to a file, as runs save them, and JSON Lines for tables."""
 
-from collections.abc import Iterable
+import json
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cornerwise.functions.missing import with_nulls
-from cornerwise.schemas import Columns, ddl
-from cornerwise.sources.folders import Export, readable_path
+from cornerwise.functions.missing import number_sql, with_nulls
+from cornerwise.operators.skew import lookup_join
+from cornerwise.schemas import Columns, ddl, quoted
+from cornerwise.sources.folders import Export, materialize, readable_path, write_single_file
+from cornerwise.sources.split_records import Syntax, split_records
 
 _STANDARD_JSON_WITH_NAN = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
+# The bare constants that Python writes beyond standard JSON.
+_CONSTANTS = ("NaN", "-Infinity", "Infinity")
+_SPACE = r"[ \t\r\n]*+"
+_INDENT = " " * 4
+
+
+def _bracket_effect(piece: str) -> tuple[str, str]:
+    marks = rf"""concat(regexp_replace({piece}, r'(?s)\\.|[^"\[\]{{\\]++', ''), '}}')"""
+    brackets = f"""regexp_replace({marks}, '"[^"]*+"?', '')"""
+    return f"NOT endswith({brackets}, '}}')", f"2 * length(translate({brackets}, ']}}', '')) - length({brackets})"
+
+
+# Pieces end at closing braces and not at line ends, so the layout of an array does not matter.
+_ARRAY_ELEMENTS = Syntax("}", _bracket_effect, depth=1)
 
 
 def write_json(records: DataFrame, path: str) -> None:
@@ -18,6 +35,23 @@ def write_json(records: DataFrame, path: str) -> None:
     Export(records.sparkSession, path).publish(writer.json)
 
 
+def write_json_array(records: DataFrame, order: Sequence[str], path: str) -> None:
+    """Write one new file with an indented array of objects, sorted by the columns `order`, which are left out.
+
+    `order` must tell the records apart. Every object has every key, NaN is null, and infinities are bare.
+    """
+
+    def member(name: str, kind: str) -> Column:
+        listed = f"to_json(array({quoted(name)}))"
+        value = f"string({number_sql(name)})" if kind == "double" else f"substr({listed}, 2, length({listed}) - 2)"
+        return F.concat(F.lit(f"{2 * _INDENT}{json.dumps(name)}: "), F.expr(f"coalesce({value}, 'null')"))
+
+    members = F.concat_ws(",\n", *(member(name, kind) for name, kind in records.drop(*order).dtypes))
+    comma = F.when(F.struct(*order) == records.agg(F.max(F.struct(*order))).scalar(), "").otherwise(",")
+    objects = records.orderBy(*order).select(F.concat(F.lit(_INDENT + "{\n"), members, F.lit(f"\n{_INDENT}}}"), comma))
+    write_single_file(records.sparkSession, path, objects.write.mode("append").text, "[\n", "]\n")
+
+
 def read_json(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     """Read JSON Lines with a declared schema, and fail on a line that does not fit it."""
     return spark.read.json(readable_path(spark, path), schema=ddl(columns), mode="FAILFAST")
@@ -31,10 +65,12 @@ def with_records(files: DataFrame, keys: Iterable[str]) -> DataFrame:
     """
     # Spark would take a lone object for an array and overlook text after the array. A wrapper exposes
     # both: its only other member is reached just if the content is a single value. The content cannot
-    # forge that member, whose name is its own hash. The second, strict parse allows no constant but NaN.
+    # forge that member, whose name is its own hash. The second, strict parse allows only `_CONSTANTS`.
     seal = F.xxhash64("content").cast("string")
-    wrapped = F.concat(F.lit('{"records":'), "content", F.lit(',"'), seal, F.lit('":0}'))
-    members = F.json_object_keys(F.replace(wrapped, F.lit("NaN"), F.lit("null")))
+    wrapped = standard = F.concat(F.lit('{"records":'), "content", F.lit(',"'), seal, F.lit('":0}'))
+    for constant in _CONSTANTS:
+        standard = F.replace(standard, F.lit(constant), F.lit("null"))
+    members = F.json_object_keys(standard)
     schema = f"records array<struct<{', '.join(f'{key}: variant' for key in keys)}>>"
     whole = F.when(members == F.array(F.lit("records"), seal), F.from_json(wrapped, schema, _STANDARD_JSON_WITH_NAN))
     # As a generator the parse runs once per file; filters on its result cannot copy it.
@@ -43,6 +79,34 @@ def with_records(files: DataFrame, keys: Iterable[str]) -> DataFrame:
     return parsed.withColumn("records", checked).drop("content")
 
 
+def split_arrays(spark: SparkSession, path: str, larger_than: int = 0) -> DataFrame:
+    """`file, pos, content`: each object of each file's array as an array of its own, and an empty one for its end.
+
+    No file is ever one value, so it may have any size. One that `with_records` would refuse, for a fault
+    anywhere in it, gives a single row with a null content.
+    """
+    elements = split_records(spark, path, _ARRAY_ELEMENTS, larger_than=larger_than, keep_unfinished=False).selectExpr(
+        "file",
+        "pos",
+        "octet_length(record) AS bytes",
+        rf"regexp_extract(record, r'\A{_SPACE}[\[,]?', 0) AS lead",
+        rf"substr(record, length(lead) + 1) RLIKE r'\A{_SPACE}\]{_SPACE}\}}\z' AS closes",
+        "regexp_replace(lead, r'\\s', '') = CASE WHEN pos = 0 THEN '[' WHEN closes THEN '' ELSE ',' END AS is_led",
+        "IF(closes, '[]', concat('[', substr(record, length(lead) + 1), ']')) AS content",
+    )
+    # The last piece of a sound file is the only one whose closing brace is not its own.
+    verdicts = with_records(elements, ["name"]).groupBy("file").agg(
+        F.expr("bool_and((is_led AND array_size(records) = int(NOT closes)) <=> true) AS all_parse"),
+        F.expr("min(IF(closes, pos, NULL)) = max(pos) AS ends_once"),
+        F.expr("sum(bytes) - 1 AS found_length"),
+    )
+    listed = spark.read.format("binaryFile").load(path).where(F.col("length") > larger_than)
+    files = listed.selectExpr("_metadata.file_path AS file", "length").join(verdicts, "file", "left")
+    refused = materialize(files.where("(all_parse AND ends_once AND found_length = length) IS NOT TRUE").select("file"))
+    kept = lookup_join(elements.select("file", "pos", "content"), refused, "file", "left_anti", spread_by=["pos"])
+    return kept.union(refused.selectExpr("file", "0L", "NULL"))
+
+
 def typed_value(variant: str, kind: str) -> str:
     """SQL for a saved value as `kind`. NaN, empty texts and values of another type become null."""
     if kind == "string":

@@ -1,10 +1,20 @@
-"""The files that earlier build runs left behind, as a table with one row per file."""
+"""The files that earlier build runs left behind, as a table of their contents.
+
+A large file comes in many rows. Each is a small file of the same format, and its `first_pos` is the place
+that its first line or record has in the whole. A table in which every file is one row needs no such column.
+"""
 
 import posixpath
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cornerwise.operators.skew import lookup_join
+from cornerwise.sources.csv_tables import CSV_RECORDS
 from cornerwise.sources.folders import Folder
+from cornerwise.sources.json_records import split_arrays
+from cornerwise.sources.split_records import Syntax, split_records, whole_file_bytes
 from cornerwise.sources.tables import input_table
 
 # The names under which a run saves its stages.
@@ -15,6 +25,9 @@ PROFILE_FILE = "fighters_stats.json"
 BOUT_FILE = "fight_data.json"
 MATCHUP_FILE = "matchups.csv"
 
+# Every row of a large CSV file repeats the header, and so should hold many records.
+CSV_RECORDS_PER_ROW = 500
+
 # A folder that is named by a number has that id. Any other gets a negative one from a hash of its name.
 _RUN_ID = """
     IF(folder RLIKE '^(0|[1-9][0-9]{0,17})$', bigint(folder), -1 - shiftrightunsigned(xxhash64(folder), 1)) AS run_id"""
@@ -27,12 +40,31 @@ def run_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_run_folders(spark, data_dir)
 
 
-def _scan_runs(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.format("binaryFile").load(posixpath.join(root, "*", "*.{txt,json,csv}"))
+def _split_lists(spark: SparkSession, path: str, larger_than: int) -> DataFrame:
+    return split_records(spark, path, Syntax(), larger_than=larger_than)
+
+
+def _split_tables(spark: SparkSession, path: str, larger_than: int) -> DataFrame:
+    records = split_records(spark, path, CSV_RECORDS, larger_than=larger_than)
+    first = F.expr(f"greatest(pos - 1, 0) DIV {CSV_RECORDS_PER_ROW} * {CSV_RECORDS_PER_ROW} AS first")
+    body = F.expr("array_join(sort_array(collect_list(IF(pos > 0, struct(pos, record), NULL))).record, '') AS body")
+    headers = records.where("pos = 0").selectExpr("file", "record AS header")
+    headed = lookup_join(records.groupBy("file", first).agg(body), headers, "file", spread_by=["first"])
+    return headed.selectExpr("file", "first", "concat(header, body)")
+
+
+# How the large files with each extension are cut into rows of their URI, first place and content.
+_SPLITTERS = {"txt": _split_lists, "json": split_arrays, "csv": _split_tables}
+
+
+def _scan_runs(spark: SparkSession, folders: str) -> DataFrame:
+    return spark.read.format("binaryFile").load(posixpath.join(folders, f"*.{{{','.join(_SPLITTERS)}}}"))
 
 
 def _located(files: DataFrame) -> DataFrame:
-    folder, name = "element_at(split(path, '/'), -2) AS folder", "substring_index(path, '/', -1) AS file_name"
+    """Add `folder, file_name, run_id`, as told by the URI `file`."""
+    path = "url_decode(replace(file, '+', '%2B'))"
+    folder, name = f"element_at(split({path}, '/'), -2) AS folder", f"substring_index({path}, '/', -1) AS file_name"
     return files.selectExpr("*", folder, name, _RUN_ID)
 
 
@@ -41,28 +73,57 @@ def _listing(scan: DataFrame) -> DataFrame:
     spark = scan.sparkSession
     uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
     listed = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
-    return _located(DataFrame(listed, spark).selectExpr("url_decode(replace(value, '+', '%2B')) AS path"))
+    return _located(DataFrame(listed, spark).toDF("file"))
 
 
 def run_folder_names(spark: SparkSession, root: str) -> DataFrame:
     """`run_id, folder` for each run that `read_run_folders` finds."""
-    return _listing(_scan_runs(spark, root)).select("run_id", "folder").distinct()
+    return _listing(_scan_runs(spark, posixpath.join(root, "*"))).select("run_id", "folder").distinct()
 
 
 def read_run_folders(spark: SparkSession, root: str) -> DataFrame:
-    """`run_id, file_name, saved_at, content` of the UTF-8 text, JSON and CSV files in every folder of `root`."""
-    scan = _scan_runs(spark, root)
-    files = _located(scan).selectExpr(
-        "run_id", "file_name", "convert_timezone('UTC', modificationTime) AS saved_at", "string(content) AS content"
-    )
+    """What `read_run_folder` gives for every folder of `root`."""
+    return read_run_folder(spark, posixpath.join(root, "*"))
+
+
+def read_run_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """`run_id, file_name, saved_at, content` of the UTF-8 text, JSON and CSV files in a run's folder.
+
+    Files above `whole_file_bytes` are read by many tasks and come in many rows. Such a JSON file that is
+    no valid array of objects is one row with a null content.
+    """
+    scan, most = _scan_runs(spark, folder), whole_file_bytes(spark)
+    saved_at = "convert_timezone('UTC', modificationTime) AS saved_at"
+    found = _located(scan.selectExpr("*", "_metadata.file_path AS file", saved_at))
+    described = ["run_id", "file_name", "saved_at"]
+    small, large = found.where(F.col("length") <= most), found.where(F.col("length") > most)
     # A scan skips files of no bytes, yet an empty list is not an absent one. The listing has their names.
     listed = _listing(scan).selectExpr("run_id", "file_name", "'' AS content")
-    return files.unionByName(listed.join(files, ["run_id", "file_name"], "left_anti"), allowMissingColumns=True)
+    sources = [
+        small.selectExpr(*described, "string(content) AS content"),
+        listed.join(found, ["run_id", "file_name"], "left_anti"),
+    ]
+    for (extension,) in large.selectExpr("substring_index(file_name, '.', -1)").distinct().collect():
+        rows = _SPLITTERS[extension](spark, posixpath.join(folder, f"*.{extension}"), most)
+        rows, files = rows.toDF("file", "first_pos", "content"), large.select("file", *described)
+        sources.append(lookup_join(rows, files, "file", spread_by=["first_pos"]).drop("file"))
+    return reduce(lambda all_rows, rows: all_rows.unionByName(rows, allowMissingColumns=True), sources)
+
+
+def first_pos(files: DataFrame) -> Column:
+    """The place in its file of each row's first line or record."""
+    return F.coalesce("first_pos", F.lit(0)) if "first_pos" in files.columns else F.lit(0)
+
+
+def numbered(files: DataFrame, entries: Column, name: str, *carried: str) -> DataFrame:
+    """The `carried` columns, `pos` within the file and `name` for each element of an array of each row's entries."""
+    listed = files.select(*carried, first_pos(files).alias("first"), F.posexplode(entries).alias("pos", name))
+    return listed.selectExpr(*carried, "first + pos AS pos", name)
 
 
 def spread_records(files: DataFrame, *carried: str) -> DataFrame:
     """`run_id, pos, record` for each element of the files' `records`, dealt out evenly over the tasks.
 
-    A file is one value and is split by one task. Its records need not be typed there, however many it has.
+    A row is one value and is split by one task. Its records need not be typed there, however many it has.
     """
-    return files.selectExpr("run_id", *carried, "posexplode(records) AS (pos, record)").repartition("run_id", "pos")
+    return numbered(files, F.col("records"), "record", "run_id", *carried).repartition("run_id", "pos")

@@ -9,20 +9,10 @@ from pyspark.sql import functions as F
 
 from cornerwise.functions.text import DECIMAL, INTEGER
 from cornerwise.schemas import MATCHUP, Columns
-from cornerwise.sources.csv_tables import present_value
-from cornerwise.sources.run_files import MATCHUP_FILE, spread_records
+from cornerwise.sources.csv_tables import FIELD, present_value, split_fields
+from cornerwise.sources.run_files import MATCHUP_FILE, first_pos, spread_records
 
-# Possessive quantifiers keep the matching linear and off the call stack, however long a field is.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"\G(?:\A\x{{FEFF}})?+(?:[ \t]*+\r?\n)*+(?![ \t]*+\z)({_FIELD}(?:,{_FIELD})*+)"
-
-
-def _fields(record: str) -> str:
-    inside, after = (f"regexp_extract(field, r'(?s)\"({_QUOTED_TEXT})\"?(.*)', {group})" for group in (1, 2))
-    unquoted = f"""IF(startswith(field, '"'), concat(replace({inside}, '""', '"'), {after}), field)"""
-    with_quotes = f"transform(regexp_extract_all(concat(',', {record}), r',({_FIELD})'), field -> {unquoted})"
-    return f"""IF(contains({record}, '"'), {with_quotes}, split({record}, ','))"""
+_RECORD = rf"\G(?:\A\x{{FEFF}})?+(?:[ \t]*+\r?\n)*+(?![ \t]*+\z)({FIELD}(?:,{FIELD})*+)"
 
 
 def _typed(text: str, kind: str) -> str:
@@ -36,12 +26,11 @@ def _typed(text: str, kind: str) -> str:
 
 
 def _split_files(files: DataFrame) -> DataFrame:
-    """`run_id, header, records`: each file's column names and its data records, blank lines skipped."""
-    texts = files.where(F.col("file_name") == MATCHUP_FILE).selectExpr(
-        "run_id", f"explode(array(regexp_extract_all(content, r'{_RECORD}'))) AS records"
-    )
-    return texts.where("size(records) > 0").selectExpr(
-        "run_id", f"{_fields('records[0]')} AS header", "slice(records, 2, size(records)) AS records"
+    """`run_id, first_pos, header, records`: each file's column names and its data records, blank lines skipped."""
+    texts = files.where(F.col("file_name") == MATCHUP_FILE).withColumn("first_pos", first_pos(files))
+    split = texts.selectExpr("*", f"explode(array(regexp_extract_all(content, r'{_RECORD}'))) AS records")
+    return split.where("size(records) > 0").selectExpr(
+        "run_id", "first_pos", f"{split_fields('records[0]')} AS header", "slice(records, 2, size(records)) AS records"
     )
 
 
@@ -54,11 +43,12 @@ def saved_matchups(files: DataFrame, columns: Columns = MATCHUP) -> DataFrame:
     names = ", ".join(f"'{name}'" for name in columns)
     mapped = _split_files(files).selectExpr(
         "run_id",
+        "first_pos",
         "records",
         "size(header) AS width",
         f"transform(array({names}), name -> int(array_position(header, name)) - 1) AS places",
     )
-    split = spread_records(mapped, "width", "places").selectExpr("*", f"{_fields('record')} AS fields")
+    split = spread_records(mapped, "width", "places").selectExpr("*", f"{split_fields('record')} AS fields")
     ordered = split.selectExpr(
         "run_id",
         "pos",
@@ -80,8 +70,9 @@ def saved_matchups(files: DataFrame, columns: Columns = MATCHUP) -> DataFrame:
 def saved_columns(files: DataFrame) -> DataFrame:
     """`run_id, column_name, place` for each distinct name in a file's header. Of a repeated name, the first counts."""
     first = f"explode(array(regexp_extract(content, r'{_RECORD}'))) AS record"
-    records = files.where(F.col("file_name") == MATCHUP_FILE).selectExpr("run_id", first).where("record <> ''")
-    headers = records.selectExpr("run_id", f"{_fields('record')} AS header")
+    beginnings = files.where((F.col("file_name") == MATCHUP_FILE) & (first_pos(files) == 0))
+    records = beginnings.selectExpr("run_id", first).where("record <> ''")
+    headers = records.selectExpr("run_id", f"{split_fields('record')} AS header")
     named = headers.selectExpr("*", "explode(array_distinct(header)) AS column_name")
     return named.selectExpr("run_id", "column_name", "int(array_position(header, column_name)) - 1 AS place")
 
@@ -89,7 +80,7 @@ def saved_columns(files: DataFrame) -> DataFrame:
 def saved_records(files: DataFrame) -> DataFrame:
     """`run_id, pos, record, fields, width` for each data record, where `width` is that of its header."""
     records = spread_records(_split_files(files).withColumn("width", F.size("header")), "width")
-    return records.selectExpr("*", f"explode(array({_fields('record')})) AS fields")
+    return records.selectExpr("*", f"explode(array({split_fields('record')})) AS fields")
 
 
 def cells_of(records: DataFrame, *carried: str) -> DataFrame:

@@ -2,12 +2,16 @@
 
 import json
 import posixpath
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cornerwise import schemas
+from cornerwise.session import configured
 from cornerwise.sources.folders import Folder, readable_path
 
 # The tables whose columns are fixed. Feature tables may have more or fewer columns than usual.
@@ -23,6 +27,10 @@ STREAM_SCHEMAS = FIXED_SCHEMAS | {"matchups": schemas.MATCHUPS}
 # A backlog is worked off in batches of this many files, so that a failure repeats only one of them.
 FILES_PER_BATCH = 10_000
 
+_BUCKETS_MARK = "_buckets-"
+_PARTITIONS_FROM_FOLDERS = {"spark.sql.hive.manageFilesourcePartitions": "false"}
+_DECLARING_A_TABLE = Lock()
+
 
 def input_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, a file or a folder of files."""
@@ -52,6 +60,37 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(readable_path(spark, path))
 
 
+@contextmanager
+def _passing_name(spark: SparkSession) -> Iterator[str]:
+    """A name for an external table, for the length of a block. Spark knows of buckets only through its catalog."""
+    name = f"cornerwise_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def write_bucketed(frame: DataFrame, path: str, partition: str, key: str, buckets: int) -> None:
+    """Write Parquet into an empty folder, with a subfolder per value of `partition` and files by a hash of `key`."""
+    folder = Folder(frame.sparkSession, path)
+    with _passing_name(folder.spark) as name:
+        frame.write.bucketBy(buckets, key).saveAsTable(name, "parquet", partitionBy=partition, path=folder.absolute())
+    folder.touch(f"{_BUCKETS_MARK}{buckets}")
+
+
+def read_bucketed(spark: SparkSession, path: str, columns: schemas.Columns, partition: str, key: str) -> DataFrame:
+    """What `write_bucketed` wrote. Spark prunes its partitions and buckets, and joins on `key` in place."""
+    folder = Folder(spark, path)
+    marks = folder.names(f"{_BUCKETS_MARK}*")
+    if not marks:
+        raise FileNotFoundError(f"{path} holds no bucketed table")
+    layout = f"PARTITIONED BY ({partition}) CLUSTERED BY ({key}) INTO {marks[0].removeprefix(_BUCKETS_MARK)} BUCKETS"
+    location = folder.absolute().replace("\\", "\\\\").replace("'", "\\'")
+    with _DECLARING_A_TABLE, configured(spark, _PARTITIONS_FROM_FOLDERS), _passing_name(spark) as name:
+        spark.sql(f"CREATE TABLE {name} ({schemas.ddl(columns)}) USING parquet {layout} LOCATION '{location}'")
+        return spark.table(name)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of a frame's size. For a plain scan that is the size of its files."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from cornerwise.functions.text import lines, strip
 from cornerwise.operators.timelines import with_position
-from cornerwise.sources.folders import Export, readable_path
+from cornerwise.sources.folders import Export, readable_path, write_single_file
+from cornerwise.sources.run_files import numbered
 
 
 def saved_url_lines(files: DataFrame, *file_names: str) -> DataFrame:
@@ -17,8 +18,12 @@ def saved_url_lines(files: DataFrame, *file_names: str) -> DataFrame:
     """
     name = F.col("file_name")
     lists = files.where(name.isin(*file_names) if file_names else name.endswith(".txt"))
-    numbered = lists.select("run_id", "file_name", F.posexplode(lines(F.col("content"))).alias("pos", "url"))
-    return numbered.withColumn("url", strip(F.col("url")))
+    found = numbered(lists, lines(F.col("content")), "url", "run_id", "file_name")
+    return found.withColumn("url", strip(F.col("url")))
+
+
+def _ordered_lines(links: DataFrame, order: Sequence[str], column: str) -> DataFrame:
+    return links.orderBy(*order).select(strip(F.translate(F.coalesce(column, F.lit("")), "\r\n", "")).alias("url"))
 
 
 def write_url_list(links: DataFrame, order: Sequence[str], path: str, column: str = "url") -> None:
@@ -26,8 +31,12 @@ def write_url_list(links: DataFrame, order: Sequence[str], path: str, column: st
 
     Every row gives exactly one line: line breaks are removed, and null becomes a blank line.
     """
-    line = strip(F.translate(F.coalesce(column, F.lit("")), "\r\n", ""))
-    Export(links.sparkSession, path).publish(links.orderBy(*order).select(line.alias("url")).write.text)
+    Export(links.sparkSession, path).publish(_ordered_lines(links, order, column).write.text)
+
+
+def write_url_file(links: DataFrame, order: Sequence[str], path: str, column: str = "url") -> None:
+    """Write the same lines as one new file."""
+    write_single_file(links.sparkSession, path, _ordered_lines(links, order, column).write.mode("append").text)
 
 
 def read_url_list(spark: SparkSession, path: str) -> DataFrame:

@@ -86,10 +86,10 @@ def fighter_page(name: str | None = "Ada", record: str | None = "Record: 20-3-1"
     )
 
 
-def fetch_log(spark: SparkSession, pages: dict[str, str | int]) -> DataFrame:
-    """One fetch per URL, which brings the given HTML or fails with the given status."""
+def fetch_log(spark: SparkSession, *crawls: dict[str, str | int]) -> DataFrame:
+    """One fetch per URL in each crawl in turn, which brings the given HTML or fails with the given status."""
     rows = [
         (number, url, at(number), *((page, None) if isinstance(page, int) else (200, page)))
-        for number, (url, page) in enumerate(pages.items())
+        for number, (url, page) in enumerate(fetch for pages in crawls for fetch in pages.items())
     ]
     return frame(spark, PAGE_FETCHES, rows)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cornerwise.operators.skew import HOT_ROWS_SETTING
 from cornerwise.schemas import Columns
+from cornerwise.sources.split_records import WHOLE_FILE_BYTES_SETTING
 
 # Makes small tables take the paths of large ones: keys turn hot early, no partitions are merged and
 # nothing is broadcast unasked. The odd time zone exposes any time that passes through it.
@@ -41,6 +42,12 @@ _FILLED = {
 }
 
 
+def in_blocks_of(size: int) -> dict[str, str]:
+    """Settings under which every file counts as large, and a task reads `size` bytes."""
+    splits = {"spark.sql.files.maxPartitionBytes": str(size), "spark.sql.files.openCostInBytes": "1"}
+    return splits | {"spark.sql.files.minPartitionNum": "1", WHOLE_FILE_BYTES_SETTING: "0"}
+
+
 def at(hours: float) -> datetime:
     """A time some hours into 2024."""
     return datetime(2024, 1, 1) + timedelta(hours=hours)

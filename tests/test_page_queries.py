@@ -91,6 +91,11 @@ def test_build_matchups(spark, any_dir):
     assert_rows(pages.build_matchups(spark, any_dir), crawl.matchups(crawl.bout_links))
 
 
+def test_update_matchup_build(spark, data_dir):
+    crawl = plain_crawl(data_dir)
+    assert_rows(pages.update_matchup_build(spark, data_dir), crawl.matchups(crawl.bout_links))
+
+
 def test_crawl_rejects(spark, any_dir):
     crawl = plain_crawl(any_dir)
     fighters = {row[f"{corner}_url"] for row in crawl.matchups(crawl.bout_links) for corner in CORNERS}

@@ -1,14 +1,19 @@
 """The queries over saved runs give what plain parsers give, also on files made up to be broken."""
 
 import json
+import math
 
 import pyarrow.parquet as pq
 import pytest
 
+from cornerwise.operators import saved_runs
 from cornerwise.plans.csv_features import features_from_csv
-from cornerwise.plans.recover import finish_half_saved_runs
+from cornerwise.plans.recover import consolidate_saved_runs, finish_half_saved_runs, finish_saved_run
 from cornerwise.queries import saved_files
-from cornerwise.schemas import CORNERS, STAGE_FILES
+from cornerwise.schemas import BOUT, CORNERS, STAGE_FILES
+from cornerwise.session import configured
+from cornerwise.sources import run_files, saved_csv
+from cornerwise.sources.folders import materialize
 from cornerwise.sources.run_files import (
     BOUT_FILE,
     BOUT_LIST,
@@ -20,22 +25,25 @@ from cornerwise.sources.run_files import (
     run_folder_names,
 )
 from cornerwise.sources.tables import read_table
+from cornerwise.sources.url_lists import saved_url_lines
 from tests.support.compare import assert_rows, rows_of
+from tests.support.outputs import csv_records
 from tests.support.pages import bout, bout_page, fetch_log, fighter, fighter_page
 from tests.support.plain_crawl import plain_crawl, plain_matchup, with_arrays
-from tests.support.plain_files import plain_runs
-from tests.support.tables import arrow_table, at, frame
+from tests.support.plain_files import PlainRun, plain_runs
+from tests.support.tables import arrow_table, at, frame, in_blocks_of
 
 NOT_ARRAYS_OF_OBJECTS = [
     *("", "null", '{"name": "A"}', "[1]", "[null]", '["{}"]', "[[{}]]", "[{}, 2]", "[{},]", "[{'name': 'A'}]"),
     *('[{"name": "A"}, {"na', "[{}] trailing", "[{}][{}]", "[{}]}", '[{"wins": 01}]', '[{"name": "a\nb"}]'),
     *('[{"name":"a"}], "x": 1', '[{"name":"a"}],"closed":true} junk', '[{}], "records": [{}]', '[{"age": +INF}]'),
+    *("[,{}]", "[{}{}]", "[{}", "[{}}]", "[{]}]", '[{"a": "}]', ",{}]", '{"a": [{}]}[]', "[2, {}]", "\ufeff[{}]", "}"),
 ]
 ODD_PROFILES = [
     {"name": " Å \"q\" \\ \n\U0001f94a", "wins": 3.0, "losses": "4", "age": 3.5, "reach_cm": float("nan")},
     {"name": "NaN", "stance": float("nan"), "wins": True, "losses": 2**40, "height_cm": [1], "weight_kg": 0.1 + 0.2},
     {"name": "", "stance": None, "wins": 1e2, "height_cm": 180, "weight_kg": "NaN", "reach_cm": 1e-7},
-    {"other": {"wins": 1}},
+    {"other": {"wins": 1}, "name": "}]Infinity[{", "age": math.inf, "height_cm": math.inf, "reach_cm": -math.inf},
 ]
 ODD_BOUTS = [
     {"red_knockdowns": 2, "red_fight_knockdowns": 1, "blue_knockdowns": None, "blue_fight_knockdowns": 1},
@@ -121,18 +129,57 @@ def test_audit_saved_runs(spark, runs_dir):
     assert_rows(saved_files.audit_saved_runs(spark, runs_dir), expected)
 
 
-def test_key_saved_bouts(spark, runs_dir, tmp_path):
-    runs, kept = plain_runs(runs_dir), {}
+def plain_keyed_bouts(runs: dict[int, PlainRun]) -> list[dict]:
+    kept = {}
     for _, run_id in sorted((run.times[BOUT_FILE], key) for key, run in runs.items() if run.is_aligned()):
         fighters = iter(runs[run_id].lines(FIGHTER_LIST))
         for pos, (url, bout) in enumerate(zip(runs[run_id].lines(BOUT_LIST), runs[run_id].bouts())):
             urls = {"fight_url": url, "red_url": next(fighters) or None, "blue_url": next(fighters) or None}
             kept[url] = bout | urls | {"run_id": run_id, "pos": pos, "copies": kept.get(url, {}).get("copies", 0) + 1}
-    assert_rows(saved_files.key_saved_bouts(spark, runs_dir, tmp_path), [row for url, row in kept.items() if url])
+    return [kept[url] for url in sorted(kept) if url]
+
+
+def test_key_saved_bouts(spark, runs_dir, tmp_path):
+    runs = plain_runs(runs_dir)
+    assert_rows(saved_files.key_saved_bouts(spark, runs_dir, tmp_path), plain_keyed_bouts(runs))
     left_out = [(run_id,) for run_id, run in runs.items() if not run.is_aligned()]
     assert_rows(read_table(spark, tmp_path / "runs_left_out").select("run_id"), left_out)
 
 
+def test_consolidate_saved_runs(spark, runs_dir, tmp_path):
+    runs, bouts, profiles, expected = plain_runs(runs_dir), [], [], []
+    for place, kept in enumerate(plain_keyed_bouts(runs)):
+        for corner in CORNERS:
+            if kept[f"{corner}_fight_takedowns_attempted"] is None:
+                kept[f"{corner}_fight_takedowns_attempted"] = kept[f"{corner}_fight_takedown_attempts"]
+        bouts.append({name: kept[name] for name in BOUT})
+        profiles += runs[kept["run_id"]].profiles()[2 * kept["pos"] :][:2]
+        expected.append(plain_matchup(kept, *profiles[-2:]) | {"bout_pos": place})
+    assert_rows(saved_files.consolidate_saved_runs(spark, runs_dir, tmp_path), expected)
+    assert len(csv_records(tmp_path / "matchups_csv")) == len(expected) > 0
+    assert read_table(spark, tmp_path / "runs_left_out").count() == sum(not run.is_aligned() for run in runs.values())
+
+    saved = {path.name: path.read_bytes().decode() for path in (tmp_path / "runs/merged").glob("[a-z]*")}
+    assert set(saved) == {BOUT_LIST, FIGHTER_LIST, BOUT_FILE, PROFILE_FILE}
+    assert json.loads(saved[BOUT_FILE]) == bouts and json.loads(saved[PROFILE_FILE]) == profiles
+    assert saved[PROFILE_FILE].startswith('[\n    {\n        "name": ')
+    assert saved[FIGHTER_LIST] == "".join(f"{row[f'{corner}_url'] or ''}\n" for row in expected for corner in CORNERS)
+    with configured(spark, in_blocks_of(len(saved[BOUT_FILE]) // 9)):
+        assert_rows(saved_files.consolidate_saved_runs(spark, tmp_path / "runs", tmp_path), expected)
+
+
+def test_without_an_aligned_run_the_merged_one_is_empty(spark, tmp_path):
+    assert rows_of(consolidate_saved_runs(frame(spark, STAGE_FILES, [(1, BOUT_LIST, at(0), "a")]), tmp_path)) == []
+    assert json.loads((tmp_path / "runs/merged" / BOUT_FILE).read_text()) == []
+
+
+def test_a_run_with_a_skipped_profile_is_not_finished(spark, tmp_path):
+    for name, text in {BOUT_LIST: "a", FIGHTER_LIST: "r\nb", BOUT_FILE: "[{}]", PROFILE_FILE: "[{}]"}.items():
+        (tmp_path / name).write_text(text)
+    with pytest.raises(ValueError, match="profiles: 1, bouts: 1"):
+        finish_saved_run(spark, tmp_path, tmp_path / "out")
+
+
 def test_resume_from_saved_records(spark, runs_dir):
     expected = []
     for run_id, run in plain_runs(runs_dir).items():
@@ -216,6 +263,24 @@ def test_run_folders_read_like_the_table(spark, odd_dir, tmp_path):
     assert_rows(saved_files.audit_saved_runs(spark, root), rows_of(saved_files.audit_saved_runs(spark, odd_dir)))
 
 
+def test_files_that_are_split_over_tasks_read_like_whole_ones(spark, odd_dir, tmp_path, monkeypatch):
+    root = tmp_path / "saved + runs"
+    for run_id, run in enumerate(ODD_RUNS):
+        (root / str(run_id)).mkdir(parents=True)
+        for name, text in run.items():
+            (root / str(run_id) / name).write_bytes(text.encode())
+    monkeypatch.setattr(run_files, "CSV_RECORDS_PER_ROW", 2)
+    with configured(spark, in_blocks_of(20_000) | {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        split = materialize(read_run_folders(spark, root))
+    whole = run_files.run_files(spark, odd_dir)
+    assert split.count() > whole.count()
+    readers = [saved_runs.saved_profiles, saved_runs.saved_bouts, saved_runs.audit_runs, saved_runs.pairing_faults]
+    for read in (*readers, saved_url_lines, saved_csv.saved_matchups, saved_csv.inferred_types):
+        assert_rows(read(split), rows_of(read(whole)))
+    invalid = rows_of(saved_runs.invalid_files(whole, PROFILE_FILE))
+    assert_rows(saved_runs.invalid_files(split, PROFILE_FILE).drop("content"), invalid)
+
+
 def test_no_run_folder_is_skipped_for_its_name(spark, tmp_path):
     names = ["1", "01", "-1", "2024-07-01", "run_b", "_old", "a+b 100% é"]
     for name in names:
@@ -269,3 +334,14 @@ def test_a_run_with_only_its_profiles_is_finished_from_the_pages(spark, tmp_path
     assert_rows(read_table(spark, tmp_path / "uneven_runs"), [(0, 5, 9)])
     finish_half_saved_runs(files, fetch_log(spark, {}), tmp_path)
     assert_rows(read_table(spark, tmp_path / "matchups").select("bout_pos"), [(0,), (4,)])
+
+
+def test_pages_fetched_since_a_run_was_finished_count_when_it_is_finished_again(spark, tmp_path):
+    lines = [bout(name) for name in ("kept", "late", "mended", "broken")]
+    files = frame(spark, STAGE_FILES, [(1, BOUT_LIST, at(0), "\n".join(lines)), (1, PROFILE_FILE, at(0), "[]")])
+    earlier = {bout("kept"): bout_page(), bout("mended"): "", bout("broken"): bout_page()}
+    later = {bout("late"): bout_page(), bout("mended"): bout_page(), bout("broken"): ""}
+    for crawls, outcomes in [([earlier], "ok not_fetched malformed ok"), ([earlier, later], "ok ok ok malformed")]:
+        finished = finish_half_saved_runs(files, fetch_log(spark, *crawls), tmp_path)
+        assert_rows(finished.select("bout_pos", "outcome"), enumerate(outcomes.split()))
+    assert_rows(read_table(spark, tmp_path / "matchups").select("bout_pos"), [(0,), (1,), (2,)])
