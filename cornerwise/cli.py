@@ -10,14 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from cornerwise.ml.boosting import Boosting, with_scores
 from cornerwise.ml.models import load_model
 from cornerwise.operators.labels import with_keys
-from cornerwise.plans.build import MatchupBuild
-from cornerwise.plans.end_to_end import pages_to_model
+from cornerwise.operators.page_store import PageStore
+from cornerwise.plans import recover
+from cornerwise.plans.build import LINK_KEYS, MatchupBuild
+from cornerwise.plans.end_to_end import csv_file_to_model, pages_to_model
 from cornerwise.plans.prepare import prepare_training, read_matchups_csv
-from cornerwise.plans.recover import build_from_saved_lists, finish_half_saved_runs, resume_from_saved_records
-from cornerwise.plans.train import REPORTS, read_training_csv, train_and_evaluate
-from cornerwise.schemas import IDENTIFIERS, is_in_bout
+from cornerwise.plans.train import REPORTS, explain_predictions, read_training_csv, train_and_evaluate
+from cornerwise.schemas import IDENTIFIERS, MATCHUP, is_in_bout
 from cornerwise.session import start_session
-from cornerwise.sources.csv_tables import csv_header, read_csv, write_csv
+from cornerwise.sources.csv_tables import csv_header, read_csv, write_csv, write_csv_file
+from cornerwise.sources.folders import materialize_result
 from cornerwise.sources.run_files import read_run_folders, run_folder_names
 from cornerwise.sources.tables import read_table
 from cornerwise.sources.url_lists import read_url_list
@@ -28,8 +30,10 @@ Job = Callable[[SparkSession, argparse.Namespace], None]
 def build(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build the matchup table from a Parquet fetch log, reusing the stages saved in the output."""
     events = options.events and read_url_list(spark, options.events)
-    job = MatchupBuild(read_table(spark, options.input), options.output, options.as_of, events)
+    job = MatchupBuild(read_table(spark, options.input), options.output, options.as_of, events, options.update)
     matchups = job.run(options.strict)
+    if options.csv_file:
+        write_csv_file(matchups.select(*LINK_KEYS, *MATCHUP), LINK_KEYS, options.csv_file)
     for stage, outcome in job.stages.outcomes.items():
         print(f"{stage}: {outcome}")
     print(f"{matchups.count()} matchups, {job.rejects.count()} rejected pages")
@@ -39,11 +43,22 @@ def resume(spark: SparkSession, options: argparse.Namespace) -> None:
     """Finish earlier runs from their folders of JSON records and URL lists."""
     files = read_run_folders(spark, options.input)
     write_csv(run_folder_names(spark, options.input), join(options.output, "runs_found"))
-    resume_from_saved_records(files, join(options.output, "from_records"))
+    recover.resume_from_saved_records(files, join(options.output, "from_records"))
     if options.fetches:
         fetches = read_table(spark, options.fetches)
-        build_from_saved_lists(files, fetches, join(options.output, "from_lists"), options.as_of)
-        finish_half_saved_runs(files, fetches, join(options.output, "from_profiles"))
+        store = PageStore.of(fetches)
+        recover.build_from_saved_lists(files, fetches, join(options.output, "from_lists"), options.as_of, store)
+        recover.finish_half_saved_runs(files, fetches, join(options.output, "from_profiles"), store)
+
+
+def consolidate(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the aligned ones of a folder of runs into one run of four single files, and build its matchups."""
+    print(f"{recover.consolidate_saved_runs(read_run_folders(spark, options.input), options.output).count()} matchups")
+
+
+def finish(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Build the matchups of one run from its two URL lists and two JSON arrays, which may have any size."""
+    print(f"{recover.finish_saved_run(spark, options.input, options.output).count()} matchups")
 
 
 def prepare(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -59,6 +74,17 @@ def train(spark: SparkSession, options: argparse.Namespace) -> None:
     _print_reports(spark, options.output)
 
 
+def fit(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Prepare and train from one keyless CSV file, in which every kept column but the label is a feature."""
+    csv_file_to_model(spark, options.input, options.output, _boosting(options), dict(options.column))
+    _print_reports(spark, join(options.output, "train"))
+
+
+def explain(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fit the classifier on a training table, and write what each feature contributes to each prediction."""
+    explain_predictions(_table(spark, options, read_training_csv), options.output, _boosting(options))
+
+
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build, prepare and train in turn from a Parquet fetch log, going on after an earlier stop."""
     pages_to_model(read_table(spark, options.input), options.output, options.as_of, _boosting(options))
@@ -75,7 +101,7 @@ def score(spark: SparkSession, options: argparse.Namespace) -> None:
 def _table(spark: SparkSession, options: argparse.Namespace, read_as_csv: Callable) -> DataFrame:
     if options.format == "parquet":
         return read_table(spark, options.input)
-    return read_as_csv(spark, options.input, dict(options.column))
+    return materialize_result(lambda: read_as_csv(spark, options.input, dict(options.column)))
 
 
 def _boosting(options: argparse.Namespace) -> Boosting:
@@ -94,7 +120,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cornerwise")
     subcommands = parser.add_subparsers(required=True)
     commands: dict[Job, argparse.ArgumentParser] = {}
-    for job in (build, resume, prepare, train, run, score):
+    for job in (build, resume, consolidate, finish, prepare, train, fit, explain, run, score):
         command = commands[job] = subcommands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
         command.add_argument("input", help="the file or folder to read")
         command.add_argument("output", help="the folder to write to")
@@ -107,14 +133,17 @@ def _parser() -> argparse.ArgumentParser:
     option([build, resume, run], "--as-of", type=date.fromisoformat, help="the day for ages; today by default")
     option([build], "--strict", action="store_true", help="fail if any needed page is unusable")
     option([build], "--events", help="a list of event URLs to start from instead of the index pages")
+    option([build], "--update", action="store_true", help="bring the saved stages up to date instead of reusing them")
+    option([build], "--csv-file", help="a new file to which the 94 columns are also written, in the site's order")
     option([resume], "--fetches", help="the fetch log, for runs that saved no bouts")
-    option([prepare, train, score], "--format", choices=["csv", "parquet"], default="csv", help="that of the input")
+    readers, fitters = [prepare, train, explain, score], [train, fit, explain, run]
+    option(readers, "--format", choices=["csv", "parquet"], default="csv", help="that of the input")
     declared = {"action": "append", "nargs": 2, "default": [], "metavar": ("NAME", "TYPE")}
-    option([prepare, train, score], "--column", **declared, help="the type of a further CSV column; may be repeated")
+    option([*readers, fit], "--column", **declared, help="the type of a further CSV column; may be repeated")
     option([prepare], "--pre-fight", action="store_true", help="drop the features that describe the bout itself")
-    option([train, run], "--trees", type=int, default=Boosting.trees)
-    option([train, run], "--max-depth", type=int, default=Boosting.max_depth)
-    option([train, run], "--learning-rate", type=float, default=Boosting.learning_rate)
+    option(fitters, "--trees", type=int, default=Boosting.trees)
+    option(fitters, "--max-depth", type=int, default=Boosting.max_depth)
+    option(fitters, "--learning-rate", type=float, default=Boosting.learning_rate)
     option([score], "--model", action="append", required=True, help="a saved model; repeat to apply several in turn")
     return parser
 

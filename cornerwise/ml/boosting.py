@@ -1,28 +1,35 @@
 """The boosted-tree classifier: its settings, its fitting and its scores, also tree by tree."""
 
 import math
-import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import Transformer
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import DecisionTreeRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cornerwise.ml.stages import CHANCES, LEAVES, USABLE_FEATURES, nonzero_places
+from cornerwise.ml.trees import fitted_trees, with_leaves
 from cornerwise.operators.metrics import LEAST_CHANCE
 from cornerwise.operators.splits import SEED
 from cornerwise.schemas import LABEL
 from cornerwise.sources.folders import materialize_counted, scratch_scope
 
 # Every tree level is a Spark job in which each task sends a full set of histograms, which costs about
-# as much as this many rows. Tasks should also be small enough for their binned rows to stay in memory.
+# as much as this many rows.
 ROWS_WORTH_A_TASK = 1_000
-MOST_ROWS_PER_TASK = 1_000_000
+# MLlib bins every row into a dense array, of four bytes a feature even where the vector is sparse.
+MOST_CELLS_PER_TASK = 25_000_000
+
+
+def fitting_tasks(rows: int, features: int) -> int:
+    """How many tasks share the examples: enough for each one's binned rows to stay in memory."""
+    return math.ceil(max(math.sqrt(rows / ROWS_WORTH_A_TASK), rows * features / MOST_CELLS_PER_TASK))
 
 
 @dataclass(frozen=True)
@@ -35,25 +42,37 @@ class Boosting:
     least_leaf_rows: int = 10
     seed: int = SEED
 
-    def fit(self, assembled: DataFrame, keys: Sequence[str]) -> GBTClassificationModel:
-        """Fit the trees on assembled rows, which are stored for as long as that takes."""
+    def fit(self, assembled: DataFrame, keys: Sequence[str]) -> PipelineModel:
+        """Fit a classifier on assembled rows, which are stored for as long as that takes."""
         with scratch_scope():
             examples, size = materialize_counted(assembled.select(*keys, "feature_vector", LABEL))
             return self.fit_stored(examples, keys, size)
 
-    def fit_stored(self, examples: DataFrame, keys: Sequence[str], size: int) -> GBTClassificationModel:
-        """Fit the trees by log loss on `size` assembled rows that are cheap to read again.
+    def usable_features(self, examples: DataFrame) -> list[int]:
+        """The places of the features on which a tree could split.
+
+        Any split puts only rows in which the feature is not 0 on one of its sides. So a feature with fewer
+        such rows than a leaf needs, such as the indicator of a rare level, can be left out without changing a tree.
+        """
+        counts = examples.select(F.explode(nonzero_places("feature_vector")).alias("pos")).groupBy("pos").count()
+        return sorted(row.pos for row in counts.where(F.col("count") >= self.least_leaf_rows).collect())
+
+    def fit_stored(self, examples: DataFrame, keys: Sequence[str], size: int) -> PipelineModel:
+        """Fit by log loss on `size` assembled rows that are cheap to read again.
 
-        Candidate splits are sampled by task and position. The layout therefore follows from the rows
-        alone, their number and their keys, so that the model is the same on any cluster.
+        The classifier has two stages: one slices the `usable_features` out of the vector, and one holds the
+        trees. Candidate splits are sampled by task and position. The layout therefore follows from the rows
+        alone, their number, width and keys, so that the model is the same on any cluster.
         """
         if size == 0:
             raise ValueError("there are no labelled rows to fit a classifier on")
-        tasks = math.ceil(max(math.sqrt(size / ROWS_WORTH_A_TASK), size / MOST_ROWS_PER_TASK))
-        laid_out = examples.repartition(tasks, *keys).sortWithinPartitions(*keys)
-        classifier = GBTClassifier(
-            featuresCol="feature_vector",
+        usable = self.usable_features(examples) or [0]
+        slicer = VectorSlicer(inputCol="feature_vector", outputCol=USABLE_FEATURES, indices=usable)
+        laid_out = slicer.transform(examples).repartition(fitting_tasks(size, len(usable)), *keys)
+        trees = GBTClassifier(
+            featuresCol=USABLE_FEATURES,
             labelCol=LABEL,
+            predictionCol="",
             lossType="logistic",
             maxIter=self.trees,
             maxDepth=self.max_depth,
@@ -61,54 +80,44 @@ class Boosting:
             minInstancesPerNode=self.least_leaf_rows,
             seed=self.seed,
         )
-        return classifier.fit(laid_out.select("feature_vector", LABEL))
+        trees.setRawPredictionCol("").setProbabilityCol(CHANCES)
+        return PipelineModel([slicer, trees.fit(laid_out.sortWithinPartitions(*keys).select(USABLE_FEATURES, LABEL))])
 
 
-def with_scores(model: Transformer, rows: DataFrame, *columns: str) -> DataFrame:
-    """The named columns of each row, the class `predicted`, and red's chance `red_probability`."""
-    chance = vector_to_array("probability")[1]
+def with_scores(model: PipelineModel, rows: DataFrame, *columns: str | Column) -> DataFrame:
+    """The given columns of each row, the class `predicted`, and red's chance `red_probability`."""
+    chance = vector_to_array(model.stages[-1].getProbabilityCol())[1]
     return model.transform(rows).select(
         *columns, (chance > 0.5).cast("int").alias("predicted"), chance.alias("red_probability")
     )
 
 
-def _leaf_values(tree: DecisionTreeRegressionModel) -> np.ndarray:
-    """A tree shows its leaf values only in its description, in the order of the leaves' ids."""
-    values = re.findall(r"Predict: (\S+)", tree.toDebugString)
-    if 2 * len(values) - 1 != tree.numNodes:
-        raise RuntimeError(f"the description of a tree with {tree.numNodes} nodes shows {len(values)} leaves")
-    return np.array(values, dtype=float)
-
+def staged_metrics(classifier: PipelineModel, assembled: DataFrame) -> DataFrame:
+    """`trees, scores, log_loss, accuracy` of the classifier cut off after each number of trees.
 
-def staged_metrics(model: GBTClassificationModel, assembled: DataFrame) -> DataFrame:
-    """`trees, scores, log_loss, accuracy` of the model cut off after each number of trees.
-
-    One pass serves all sizes: a row's leaves give its running margin, and each batch of rows passes
+    One pass serves all sizes: a row's leaves give its running log odds, and each batch of rows passes
     on only its sums.
     """
-    leaf_values = [weight * _leaf_values(tree) for tree, weight in zip(model.trees, model.treeWeights)]
+    leaf_values = [tree.leaf_values for tree in fitted_trees(classifier)]
     worst_loss, label = -math.log(LEAST_CHANCE), LABEL
 
     def batch_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            leaves = np.stack(batch["leaves"]).astype(int).T
-            margins = np.cumsum([values[reached] for values, reached in zip(leaf_values, leaves)], axis=0)
+            leaves = np.stack(batch["leaves"]).T
+            log_odds = np.cumsum([values[reached] for values, reached in zip(leaf_values, leaves)], axis=0)
             red_won = batch[label].to_numpy() == 1
-            # MLlib's margin is half the log odds.
-            losses = np.logaddexp(0, np.where(red_won, -2, 2) * margins)
+            losses = np.logaddexp(0, np.where(red_won, -log_odds, log_odds))
             yield pd.DataFrame(
                 {
                     "trees": np.arange(1, len(leaf_values) + 1),
                     "scores": len(batch),
                     "losses": np.minimum(losses, worst_loss).sum(axis=1),
-                    "correct": ((margins > 0) == red_won).sum(axis=1),
+                    "correct": ((log_odds > 0) == red_won).sum(axis=1),
                 }
             )
 
-    with_leaves = model.transform(assembled, {model.leafCol: "leaves"})
-    sums = with_leaves.select(LABEL, vector_to_array("leaves").alias("leaves")).mapInPandas(
-        batch_sums, "trees int, scores bigint, losses double, correct bigint"
-    )
+    reached = with_leaves(classifier, assembled).select(LABEL, F.col(LEAVES).alias("leaves"))
+    sums = reached.mapInPandas(batch_sums, "trees int, scores bigint, losses double, correct bigint")
     return sums.groupBy("trees").agg(
         F.expr("sum(scores) AS scores"),
         F.expr("sum(losses) / sum(scores) AS log_loss"),

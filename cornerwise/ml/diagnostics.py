@@ -1,35 +1,65 @@
-"""Looking into the winner model: what it relies on, when it overfits, and a linear baseline."""
+"""Looking into the winner model: what it is given, what it relies on, when it overfits, and a linear baseline."""
 
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.classification import GBTClassificationModel, LogisticRegression
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cornerwise.ml.boosting import staged_metrics
-from cornerwise.ml.stages import FeatureAssembler
+from cornerwise.ml.stages import FeatureAssembler, nonzero_places
 from cornerwise.operators.labels import labelled_rows
+from cornerwise.operators.skew import lookup_join
 from cornerwise.schemas import LABEL, is_in_bout
+from cornerwise.sources.folders import materialize
 from cornerwise.sources.tables import small_table
 
 TOP_FEATURES = 15
 
 
-def feature_importance(classifier: GBTClassificationModel, names: DataFrame, top: int = TOP_FEATURES) -> DataFrame:
+def classifier_inputs(model: PipelineModel, matchups: DataFrame, key: str) -> DataFrame:
+    """`key, numeric_features, indicators` of unprepared matchups, read from the vectors that a whole model makes.
+
+    These are the scaled numbers in the table's order, and the sorted names `<column>_<level>` of the
+    indicators that are set.
+    """
+    scaler, stances, assembler, *_ = model.stages
+    inputs, texts = assembler.getInputCols(), assembler.indicator_places()
+    flags = [
+        (inputs.index(flag), f"{stance}_{level}")
+        for stance in stances.getInputCols()
+        for flag, level in stances.indicators(stance).items()
+    ]
+    names = assembler.feature_names(matchups.sparkSession).where(F.col("pos").between(texts.start, texts.stop - 1))
+    names = names.union(small_table(matchups.sparkSession, flags, dict(names.dtypes)))
+    vectors = PipelineModel([scaler, stances, assembler]).transform(matchups)
+    vectors = materialize(vectors.select(F.col(key).alias("key"), "feature_vector"))
+    # Numbers come first in a vector, and even a sparse one stores them all.
+    values = F.unwrap_udt("feature_vector")["values"]
+    numbers = F.array(*(values[inputs.index(name)] for name in scaler.getInputCols())).alias("numeric_features")
+    found = lookup_join(vectors.select("key", F.explode(nonzero_places("feature_vector")).alias("pos")), names, "pos")
+    indicators = found.groupBy("key").agg(F.sort_array(F.collect_list("feature")).alias("indicators"))
+    described = vectors.select("key", numbers).join(indicators, "key", "left")
+    return described.withColumn("indicators", F.coalesce("indicators", F.array())).withColumnRenamed("key", key)
+
+
+def feature_importance(classifier: PipelineModel, names: DataFrame, top: int = TOP_FEATURES) -> DataFrame:
     """`rank, feature, importance, in_bout` of the features with the largest share of the splits' gain.
 
     `names` has each feature's `pos`. Only those that some tree splits on have a share at all.
     """
-    spark, shares = names.sparkSession, classifier.featureImportances
-    used = zip(shares.indices.tolist(), shares.values.tolist())
+    slicer, boosted = classifier.stages[-2:]
+    spark, places, shares = names.sparkSession, slicer.getIndices(), boosted.featureImportances
+    used = zip((places[sliced] for sliced in shares.indices), shares.values.tolist())
     weighed = names.join(small_table(spark, used, {"pos": "int", "share": "double"}), "pos", "left").fillna(0.0)
     ranked = weighed.orderBy(F.desc("share"), "feature").select("feature", "share").take(top)
     lines = [(rank, name, share, is_in_bout(name)) for rank, (name, share) in enumerate(ranked, 1)]
     return small_table(spark, lines, {"rank": "int", "feature": "string", "importance": "double", "in_bout": "boolean"})
 
 
-def loss_curve(classifier: GBTClassificationModel, train: DataFrame, test: DataFrame) -> DataFrame:
+def loss_curve(classifier: PipelineModel, train: DataFrame, test: DataFrame) -> DataFrame:
     """Each side's log loss after each tree. `is_best` marks the first lowest loss of the test side."""
     train, test = (
         staged_metrics(classifier, rows).selectExpr("trees", f"scores AS {side}_rows", f"log_loss AS {side}_log_loss")

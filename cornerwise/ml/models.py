@@ -1,6 +1,6 @@
 """Whole models as MLlib pipelines: the preparation, the classifier, or both in one."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cornerwise.ml.boosting import Boosting
 from cornerwise.ml.stages import FeatureAssembler, FeatureAssemblerModel, IndicatorEncoder, MedianScaler
 from cornerwise.operators.labels import feature_columns, labelled_rows
-from cornerwise.schemas import FEATURES, LABEL, STANCES, UNKNOWN_STANCE, Columns, numeric
+from cornerwise.schemas import FEATURES, IDENTIFIERS, LABEL, STANCES, UNKNOWN_STANCE, Columns, numeric
 from cornerwise.session import in_parallel
 from cornerwise.sources.folders import Folder, readable_path
 
@@ -21,9 +21,11 @@ def fit_preparation(matchups: DataFrame, features: Columns = FEATURES) -> Pipeli
     return PipelineModel(in_parallel(matchups.sparkSession, fits))
 
 
-def fit_assembler(training: DataFrame, keys: Sequence[str], matchup_features: bool = True) -> FeatureAssemblerModel:
-    """Fit the assembly of all columns of a prepared table, except its label and identifiers."""
-    inputs = list(feature_columns(training, keys))
+def fit_assembler(
+    training: DataFrame, carried: Collection[str] = tuple(IDENTIFIERS), matchup_features: bool = True
+) -> FeatureAssemblerModel:
+    """Fit the assembly of all columns of a prepared table, except its label and the `carried` ones."""
+    inputs = list(feature_columns(training, carried))
     return FeatureAssembler(inputCols=inputs, matchupFeatures=matchup_features).fit(training)
 
 
@@ -43,7 +45,7 @@ def fit_winner_model(
     training = labelled_rows(preparation.transform(inputs))
     assembler = fit_assembler(training, keys, matchup_features)
     classifier = boosting.fit(assembler.transform(training), keys)
-    return PipelineModel([*preparation.stages, assembler, classifier])
+    return PipelineModel([*preparation.stages, assembler, *classifier.stages])
 
 
 def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:

@@ -23,7 +23,7 @@ from cornerwise.functions.text import text_array
 from cornerwise.operators.column_stats import level_counts, scaling_statistics
 from cornerwise.operators.skew import lookup_join
 from cornerwise.operators.timelines import prior_count, with_priors
-from cornerwise.schemas import quoted
+from cornerwise.schemas import quoted, unused_name
 from cornerwise.sources.folders import materialize
 from cornerwise.sources.tables import small_table
 
@@ -38,6 +38,9 @@ MATCHUP_FEATURES = {
     "defense_diff": "significant_strike_defense",
 }
 
+# The columns that a classifier adds. An assembler reads any input of these names and then clears it away.
+USABLE_FEATURES, CHANCES, LEAVES = CLASSIFIER_COLUMNS = ("_usable_features", "_chances", "_leaves")
+
 
 def _by_column(found: Iterable, names: Iterable[str]) -> dict[str, list[str]]:
     """Rows of `level_counts` as each column's levels in code-point order."""
@@ -88,27 +91,25 @@ class IndicatorEncoder(_Stage, _HasFill, Estimator):
     def _fit(self, rows: DataFrame) -> "IndicatorEncoderModel":
         names, fill = self.getInputCols(), self.getOrDefault(self.fill)
         levels = _by_column(level_counts(rows.fillna(fill, names), names).collect(), names)
-        return IndicatorEncoderModel(inputCols=names, fill=fill, levels=levels)
+        alike = [other for other in rows.columns if other.casefold().startswith(tuple(map(str.casefold, names)))]
+        return IndicatorEncoderModel(inputCols=names, fill=fill, levels=levels, taken=alike)
 
 
 class IndicatorEncoderModel(_Stage, _HasFill, Model):
     """Replaces each column by one boolean column per level. An unseen text is false in all of them."""
 
     levels = Param(Params._dummy(), "levels", "sorted levels of each column")
+    taken = Param(Params._dummy(), "taken", "the table's own columns whose names an indicator could get")
 
     def indicators(self, name: str) -> dict[str, str]:
         """The indicator columns of one column, each with its level.
 
-        They are named `<column>_<level>`. Spark ignores case in names, so a level that differs from
-        an earlier one in case alone gets trailing underscores.
+        They are named `<column>_<level>`, with trailing underscores where the table has such a column.
+        Spark ignores case in names, so a level that differs from an earlier one in case alone gets them too.
         """
-        named, taken = {}, set()
+        named, taken = {}, self.getOrDefault(self.taken) if self.isSet(self.taken) else []
         for level in self.getOrDefault(self.levels)[name]:
-            indicator = f"{name}_{level}"
-            while indicator.casefold() in taken:
-                indicator += "_"
-            taken.add(indicator.casefold())
-            named[indicator] = level
+            named[unused_name(f"{name}_{level}", [*taken, *named])] = level
         return named
 
     def _transform(self, rows: DataFrame) -> DataFrame:
@@ -132,10 +133,10 @@ class FeatureAssembler(_Stage, Estimator):
     def _fit(self, rows: DataFrame) -> "FeatureAssemblerModel":
         kinds = dict(rows.dtypes)
         texts = [name for name in self.getInputCols() if kinds[name] == "string"]
-        shared = {
-            "inputCols": [name for name in self.getInputCols() if name not in texts],
-            "compared": MATCHUP_FEATURES if self.getOrDefault(self.matchupFeatures) else {},
-        }
+        numbers = [name for name in self.getInputCols() if name not in texts]
+        wanted = MATCHUP_FEATURES if self.getOrDefault(self.matchupFeatures) else {}
+        compared = {name: own for name, own in wanted.items() if {f"red_{own}", f"blue_{own}"} <= set(numbers)}
+        shared = {"inputCols": numbers, "compared": compared}
         few = level_counts(rows, texts).take(INLINE_LEVELS + 1) if texts else []
         if len(few) <= INLINE_LEVELS:
             return FeatureAssemblerModel(levels=_by_column(few, texts), **shared)
@@ -145,8 +146,15 @@ class FeatureAssembler(_Stage, Estimator):
         return SparseAssemblerModel(table, sizes={name: sizes.get(name, 0) for name in texts}, **shared)
 
 
-def _doubles(names: Iterable[str]) -> Column:
-    return F.expr(f"array({', '.join(f'coalesce({number_sql(name)}, 0)' for name in names)})")
+def _doubles(values: Iterable[str]) -> Column:
+    return F.expr(f"array({', '.join(f'coalesce(nanvl(double({value}), NULL), 0)' for value in values)})")
+
+
+def nonzero_places(vector: str) -> Column:
+    """The places at which a vector, dense or sparse, is not 0."""
+    stored = F.unwrap_udt(vector)
+    places = F.coalesce(stored["indices"], F.transform(stored["values"], lambda _, place: place))
+    return F.array_compact(F.zip_with(places, stored["values"], lambda place, value: F.when(value != 0, place)))
 
 
 _FEATURE_NAMES = {"pos": "int", "feature": "string"}
@@ -155,29 +163,48 @@ _FEATURE_NAMES = {"pos": "int", "feature": "string"}
 class FeatureAssemblerModel(_Stage, Model):
     """Adds the matchup features, the array `features`, and the same as the vector `feature_vector`.
 
-    The order is: numbers and flags, an indicator per level of each text, then the matchup features.
-    Trees take no gaps, so a gap stands at 0, the mean of a scaled column.
+    The order is: numbers and flags, an indicator per level of each text, then the matchup features whose
+    two sources are among the numbers. Trees take no gaps, so a gap stands at 0, the mean of a scaled column.
+    An input may have any name: all are read before a column is added, and the vector's ML attributes
+    carry their names from there on.
     """
 
     levels = Param(Params._dummy(), "levels", "sorted levels of each text column")
     compared = Param(Params._dummy(), "compared", "the career column behind each matchup feature")
 
+    def indicator_places(self) -> range:
+        """The places in `features` of the indicators of all texts."""
+        first = len(self.getInputCols())
+        return range(first, first + sum(self._sizes().values()))
+
+    def width(self) -> int:
+        """The length of `features`."""
+        return self.indicator_places().stop + len(self.getOrDefault(self.compared))
+
     def feature_names(self, spark: SparkSession) -> DataFrame:
         """`pos, feature`: the name of each element of `features`."""
-        levels = self.getOrDefault(self.levels)
-        indicators = [f"{name}_{level}" for name in levels for level in levels[name]]
-        names = [*self.getInputCols(), *indicators, *self.getOrDefault(self.compared)]
-        return small_table(spark, enumerate(names), _FEATURE_NAMES)
+        return small_table(spark, self._names_in_plan().items(), _FEATURE_NAMES)
+
+    def _sizes(self) -> dict[str, int]:
+        return {name: len(levels) for name, levels in self.getOrDefault(self.levels).items()}
+
+    def _names_in_plan(self) -> dict[int, str]:
+        levels = self.getOrDefault(self.levels) if self.isSet(self.levels) else {}
+        leading = [*self.getInputCols(), *(f"{name}_{level}" for name in levels for level in levels[name])]
+        return dict([*enumerate(leading), *enumerate(self.getOrDefault(self.compared), self.indicator_places().stop)])
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        compared = self.getOrDefault(self.compared)
-        differences = (f"red_{source} - blue_{source} AS {name}" for name, source in compared.items())
-        widened = rows.drop(*compared).selectExpr("*", *differences)
-        return self._with_features(widened, _doubles(self.getInputCols()), _doubles(compared))
+        differences = {name: f"red_{own} - blue_{own}" for name, own in self.getOrDefault(self.compared).items()}
+        numbers = _doubles(map(quoted, self.getInputCols()))
+        assembled = self._with_features(rows, numbers, _doubles(differences.values()))
+        named = [{"idx": place, "name": name} for place, name in self._names_in_plan().items()]
+        attributes = {"ml_attr": {"attrs": {"numeric": named}, "num_attrs": self.width()}}
+        widened = assembled.withColumns({name: F.expr(difference) for name, difference in differences.items()})
+        return widened.drop(*CLASSIFIER_COLUMNS).withMetadata("feature_vector", attributes)
 
     def _with_features(self, rows: DataFrame, numbers: Column, differences: Column) -> DataFrame:
         def one_hot(name: str, levels: list[str]) -> Column:
-            return F.transform(text_array(levels), lambda level: level.eqNullSafe(F.col(quoted(name))).cast("double"))
+            return F.transform(text_array(levels), lambda level: level.eqNullSafe(rows[quoted(name)]).cast("double"))
 
         indicators = [one_hot(name, levels) for name, levels in self.getOrDefault(self.levels).items()]
         dense = rows.withColumn("features", F.concat(numbers, *indicators, differences))
@@ -188,6 +215,7 @@ class SparseAssemblerModel(FeatureAssemblerModel):
     """The same features for any number of levels, which stay in the table `column_name, level, pos`.
 
     Rows get their levels' places by a join, and `feature_vector` stores only the indicators that are set.
+    Their names are in `feature_names` but not among the vector's attributes.
     """
 
     sizes = Param(Params._dummy(), "sizes", "the number of levels of each text column")
@@ -196,41 +224,47 @@ class SparseAssemblerModel(FeatureAssemblerModel):
         super().__init__(**params)
         self.table = table
 
-    def _places(self) -> tuple[dict[str, DataFrame], int]:
-        """Each text column's `level, pos` within the whole vector, and the place after the last indicator."""
-        sizes = self.getOrDefault(self.sizes)
-        *firsts, end = accumulate(sizes.values(), initial=len(self.getInputCols()))
-        own = (self.table.where(F.col("column_name") == name) for name in sizes)
-        placed = (levels.selectExpr("level", f"int(pos + {first}) AS pos") for levels, first in zip(own, firsts))
-        return dict(zip(sizes, placed)), end
+    def _sizes(self) -> dict[str, int]:
+        return self.getOrDefault(self.sizes)
+
+    def _places(self) -> dict[str, DataFrame]:
+        """Each text column's `level, pos` within the whole vector."""
+        firsts = accumulate(self._sizes().values(), initial=self.indicator_places().start)
+        return {
+            name: self.table.where(F.col("column_name") == name).selectExpr("level", f"int(pos + {first}) AS pos")
+            for name, first in zip(self._sizes(), firsts)
+        }
 
     def feature_names(self, spark: SparkSession) -> DataFrame:
-        places, end = self._places()
-        fixed = [*enumerate(self.getInputCols()), *enumerate(self.getOrDefault(self.compared), end)]
-        names = small_table(spark, fixed, _FEATURE_NAMES)
-        for name, levels in places.items():
+        names = super().feature_names(spark)
+        for name, levels in self._places().items():
             names = names.union(levels.select("pos", F.concat(F.lit(f"{name}_"), "level")))
         return names.orderBy("pos")
 
     def _with_features(self, rows: DataFrame, numbers: Column, differences: Column) -> DataFrame:
-        places, end = self._places()
-        size = end + len(self.getOrDefault(self.compared))
-        rows = rows.withColumn("_set", F.array().cast("array<int>"))
+        places, indicators = self._places(), self.indicator_places()
+        # The row is wrapped while its levels are looked up, so that none of its names meets a working one.
+        working = rows.select(
+            F.struct("*").alias("row"),
+            numbers.alias("numbers"),
+            differences.alias("differences"),
+            F.array().cast("array<int>").alias("set"),
+        )
+        join_levels = DataFrame.join if rows.isStreaming else lookup_join
         for name, levels in places.items():
-            join_levels = DataFrame.join if rows.isStreaming else lookup_join
-            rows = rows.withColumn("_level", F.col(quoted(name)))
-            rows = join_levels(rows, levels.toDF("_level", "_pos"), "_level", "left")
-            rows = rows.withColumn("_set", F.expr("array_compact(array_append(_set, _pos))")).drop("_level", "_pos")
-        before, after = (F.lit([*own]) for own in (range(len(self.getInputCols())), range(end, size)))
+            found = join_levels(working.withColumn("level", F.col("row")[name]), levels, "level", "left")
+            working = found.withColumn("set", F.array_compact(F.array_append("set", F.col("pos")))).drop("level", "pos")
+        before, after = (F.lit([*own]) for own in (range(indicators.start), range(indicators.stop, self.width())))
         sparse = F.struct(
             F.lit(0).alias("type"),
-            F.lit(size).alias("size"),
-            F.concat(before, "_set", after).alias("indices"),
-            F.concat(numbers, F.array_repeat(F.lit(1.0), F.size("_set")), differences).alias("values"),
+            F.lit(self.width()).alias("size"),
+            F.concat(before, "set", after).alias("indices"),
+            F.concat("numbers", F.array_repeat(F.lit(1.0), F.size("set")), "differences").alias("values"),
         )
         # No SQL function makes a sparse vector, but the JSON reader knows how one is stored.
         vector = F.from_json(F.to_json(F.struct(sparse.alias("it"))), StructType().add("it", VectorUDT()))["it"]
-        return rows.withColumns({"features": vector_to_array(vector), "feature_vector": vector}).drop("_set")
+        kept = (F.col("row")[name].alias(name) for name in rows.drop("features", "feature_vector").columns)
+        return working.select(*kept, vector_to_array(vector).alias("features"), vector.alias("feature_vector"))
 
     def write(self) -> DefaultParamsWriter:
         return _WriterWithLevels(self)

@@ -1,12 +1,15 @@
 """The training label, and the choice of the columns from which it may be predicted."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cornerwise.operators.skew import shuffle_partitions, with_bitmap_probe
 from cornerwise.schemas import IDENTIFIERS, LABEL, NON_FEATURES, Columns
-from cornerwise.sources.folders import materialize
+from cornerwise.sources.folders import materialize, materialize_counted
+
+COPIES_PER_TASK = 100_000
 
 # The sets of columns that identify a row in the tables that the jobs write.
 _KEY_SETS = (["row_id"], ["index_url", "event_pos", "bout_pos"], ["run_id", "bout_pos"])
@@ -19,23 +22,41 @@ def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
         raise ValueError(f"the table lacks the columns {', '.join(absent)}")
 
 
-def identifiers(rows: DataFrame) -> list[str]:
-    """The columns of a table that identify or date its rows."""
-    return [name for name in rows.columns if name in IDENTIFIERS]
+def identifiers(rows: DataFrame, keys: Sequence[str] | None = None) -> list[str]:
+    """The columns of a table that are no features: just `keys` if given, else all that identify or date rows."""
+    return [name for name in rows.columns if name in (keys or IDENTIFIERS)]
+
+
+def with_keys(rows: DataFrame, keys: Sequence[str] | None = None) -> tuple[DataFrame, list[str]]:
+    """A table and the columns that identify its rows: `keys` if given, else the usual ones, else a new `row_id`."""
+    if keys:
+        require_columns(rows, keys)
+        return rows, list(keys)
+    for usual in _KEY_SETS:
+        if set(usual) <= set(rows.columns):
+            return rows, usual
+    return with_row_ids(rows), ["row_id"]
 
 
-def with_keys(rows: DataFrame) -> tuple[DataFrame, list[str]]:
-    """A table and the columns that identify its rows.
+def with_row_ids(rows: DataFrame, copies_per_task: int = COPIES_PER_TASK) -> DataFrame:
+    """Add `row_id`: a hash of a row's content and of its number among equal rows, whatever the table's layout.
 
-    A table without any is given a `row_id`: a hash of the row's content and of its number among equal
-    rows, which is the same under any order or partitioning.
+    Every row is first stored as number 1, and counting these narrow ids shows which contents repeat. All
+    other rows stay where they are. Each task passes on a repeated content once, with its count, and the
+    copies are then made anew in runs of `copies_per_task`, so that no task holds a whole heap of them.
     """
-    for keys in _KEY_SETS:
-        if set(keys) <= set(rows.columns):
-            return rows, keys
-    copies = rows.select(F.struct("*").alias("content")).groupBy("content").count()
-    numbered = copies.selectExpr("content", "explode(sequence(1L, count)) AS copy")
-    return materialize(numbered.selectExpr("xxhash64(to_json(content), copy) AS row_id", "content.*")), ["row_id"]
+    contents = rows.select(F.struct("*").alias("content"))
+    stored = materialize(contents.selectExpr("xxhash64(to_json(content), 1L) AS row_id", "content"))
+    repeated, size = materialize_counted(stored.groupBy("row_id").count().where("count > 1").drop("count"))
+    if size:
+        probed = with_bitmap_probe(stored, repeated, size, "may_repeat")
+        counted = probed.where("may_repeat").groupBy("row_id", "content").count()
+        runs = counted.selectExpr("*", f"explode(sequence(1L, count, {copies_per_task})) AS first")
+        number = f"explode(sequence(first, least(first + {copies_per_task} - 1, count))) AS number"
+        copies = runs.repartition(shuffle_partitions(rows.sparkSession), "row_id", "first").selectExpr("*", number)
+        numbered = copies.selectExpr("IF(number = 1, row_id, xxhash64(row_id, number)) AS row_id", "content")
+        stored = probed.where("NOT may_repeat").drop("may_repeat").unionByName(materialize(numbered))
+    return stored.select("row_id", "content.*")
 
 
 def encode_winner(matchups: DataFrame) -> DataFrame:
@@ -59,6 +80,6 @@ def drop_non_features(matchups: DataFrame, names: Iterable[str] = NON_FEATURES)
     return matchups.drop(*names)
 
 
-def feature_columns(rows: DataFrame, keys: Sequence[str] = ()) -> Columns:
-    """All columns of a table but the label, the `keys` and the well-known identifiers."""
-    return {name: kind for name, kind in rows.dtypes if name not in (LABEL, *keys, *IDENTIFIERS)}
+def feature_columns(rows: DataFrame, carried: Collection[str] = tuple(IDENTIFIERS)) -> Columns:
+    """All columns of a table but the label and the `carried` ones, by default the well-known identifiers."""
+    return {name: kind for name, kind in rows.dtypes if name not in (LABEL, *carried)}

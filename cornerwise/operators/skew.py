@@ -139,24 +139,32 @@ def with_group_totals(rows: DataFrame, key: str, spread_by: str, *totals: Column
     return dealt.join(groups.withColumn("_lane", F.explode(used)), [key, "_lane"]).drop("_lane")
 
 
+def with_bitmap_probe(rows: DataFrame, wanted: DataFrame, size: int, name: str) -> DataFrame:
+    """Add the flag `name`: true if a row's key is among the `size` rows of the one-column frame `wanted`.
+
+    It is true for a few other rows too, since the keys are hashed into a bitmap. That has a bounded size
+    however many they are, so it is broadcast and `rows` are not shuffled.
+    """
+    (key,) = wanted.columns
+    words = min(size, BITMAP_WORDS_PER_ROW * broadcast_rows(rows.sparkSession))
+    word, bit = F.expr(f"pmod(xxhash64({key}), {words}) AS _word"), F.expr(f"shiftleft(1L, pmod(hash({key}), 64))")
+    bitmap = wanted.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    probed = rows.select("*", word).join(F.broadcast(bitmap), "_word", "left")
+    return probed.withColumn(name, F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0).drop("_word", "_bits")
+
+
 def thinned_to(rows: DataFrame, wanted: DataFrame, size: int | None = None) -> DataFrame:
     """The rows whose key is in the one-column frame `wanted`, with nearly all others dropped in the scan.
 
-    A few keys are broadcast. Many are hashed into a bitmap of a bounded size, which is broadcast in
-    their place, and only the rows that it lets through are shuffled for the exact join. Pass `size`
-    if `wanted` is already stored and counted.
+    A few keys are broadcast. For many, only the rows that pass `with_bitmap_probe` are shuffled for the
+    exact join. Pass `size` if `wanted` is already stored and counted.
     """
     (key,) = wanted.columns
     if size is None:
         wanted, size = materialize_counted(wanted)
-    most = broadcast_rows(rows.sparkSession)
-    if size <= most:
+    if size <= broadcast_rows(rows.sparkSession):
         return rows.join(F.broadcast(wanted), key, "left_semi")
-    word = F.expr(f"pmod(xxhash64({key}), {min(size, BITMAP_WORDS_PER_ROW * most)}) AS _word")
-    bit = F.expr(f"shiftleft(1L, pmod(hash({key}), 64))")
-    bitmap = wanted.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
-    probed = rows.select("*", word).join(F.broadcast(bitmap), "_word")
-    return probed.where(F.col("_bits").bitwiseAND(bit) != 0).drop("_word", "_bits").join(wanted, key, "left_semi")
+    return with_bitmap_probe(rows, wanted, size, "_may").where("_may").drop("_may").join(wanted, key, "left_semi")
 
 
 def in_tasks_for(rows: DataFrame, size: int) -> DataFrame:

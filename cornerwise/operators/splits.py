@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cornerwise.operators.skew import HotKeys, hot_rows, lookup_join
 from cornerwise.operators.timelines import prior_count, with_priors
-from cornerwise.schemas import LABEL, quoted
+from cornerwise.schemas import LABEL, quoted, unused_name
 from cornerwise.sources.folders import materialize, materialize_result
 
 SEED = 42
@@ -43,17 +43,17 @@ def training_quotas(sizes: DataFrame, test_share: float) -> DataFrame:
 
 
 def stratified_split(
-    rows: DataFrame, keys: Sequence[str], test_share: float = TEST_SHARE, seed: int = SEED
+    rows: DataFrame, keys: Sequence[str], test_share: float = TEST_SHARE, seed: int = SEED, name: str = "side"
 ) -> DataFrame:
-    """Add `side`, `train` or `test`, keeping each label's share. `keys` must identify a row."""
+    """Add the column `name`, `train` or `test`, keeping each label's share. `keys` must identify a row."""
     if not 0 <= test_share <= 1:
         raise ValueError(f"the test share must be from 0 to 1, not {test_share}")
 
     def cuts(sizes: DataFrame) -> DataFrame:
         return training_quotas(sizes, test_share).selectExpr("label", "array(quota) AS ranks")
 
-    parted = _with_part(rows, keys, seed, cuts, "side")
-    return parted.withColumn("side", F.when(F.col("side") == 0, "train").otherwise("test"))
+    parted = _with_part(rows, keys, seed, cuts, name)
+    return parted.withColumn(name, F.when(F.col(name) == 0, "train").otherwise("test"))
 
 
 def stratified_folds(rows: DataFrame, keys: Sequence[str], folds: int, seed: int = SEED) -> DataFrame:
@@ -82,16 +82,18 @@ def split_leakage(split: DataFrame, content: Sequence[str]) -> DataFrame:
 
 def _with_part(rows: DataFrame, keys: Sequence[str], seed: int, cuts: Cuts, name: str) -> DataFrame:
     """Add the number of its label's cuts that each row's rank has reached."""
-    draw = f"md5(concat_ws(':', '{seed}', {', '.join(f'string({key})' for key in keys)}))"
+    if unused_name(name, rows.columns) != name:
+        raise ValueError(f"the table has a column {name} already, so its parts need another name")
+    draw = f"md5(concat_ws(':', '{seed}', {', '.join(f'string({quoted(key)})' for key in keys)}))"
     draws = rows.where(f"{LABEL} IS NOT NULL").selectExpr(f"{LABEL} AS label", f"{draw} AS draw")
     thresholds = materialize_result(lambda: _thresholds(draws, cuts))
     few = thresholds.take(INLINE_LABELS + 1)
     if len(few) <= INLINE_LABELS:
         reached = [f"int({LABEL} <=> {label} AND {draw} >= '{start}')" for label, own in sorted(few) for start in own]
         return rows.withColumn(name, F.expr(" + ".join(["0", *reached])))
-    joined = lookup_join(rows.drop(name), thresholds.toDF(LABEL, name), LABEL, "left", spread_by=keys)
+    joined = lookup_join(rows, thresholds.toDF(LABEL, name), LABEL, "left", spread_by=keys)
     reached = F.expr(f"coalesce(array_size(filter({name}, start -> {draw} >= start)), 0) AS {name}")
-    return joined.select(*map(quoted, rows.drop(name).columns), reached)
+    return joined.select(*map(quoted, rows.columns), reached)
 
 
 def _thresholds(draws: DataFrame, cuts: Cuts) -> DataFrame:

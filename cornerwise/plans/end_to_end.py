@@ -1,16 +1,19 @@
-"""All three jobs in turn: from the fetch log to a saved winner model and its metrics."""
+"""The jobs in turn: from the fetch log, or from one CSV file, to a saved winner model and its metrics."""
 
 from datetime import date
 from posixpath import join
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cornerwise.ml.boosting import Boosting
+from cornerwise.ml.diagnostics import classifier_inputs
+from cornerwise.ml.models import load_model
 from cornerwise.plans import prepare, train
 from cornerwise.plans.build import LINK_KEYS, MatchupBuild
 from cornerwise.plans.stages import SavedStages
-from cornerwise.schemas import LABEL
-from cornerwise.sources.folders import materialize
+from cornerwise.schemas import LABEL, TRAINING, Columns, unused_name
+from cornerwise.sources.csv_tables import csv_header, read_csv
+from cornerwise.sources.folders import materialize, materialize_result
 from cornerwise.sources.tables import read_table
 
 
@@ -32,3 +35,30 @@ def pages_to_model(
         train.train_and_evaluate(training, trained, boosting)
     scores = read_table(spark, join(trained, "scores"))
     return scores.select(*LINK_KEYS, "fight_url", "side", LABEL, "predicted", "red_probability")
+
+
+def csv_file_to_model(
+    spark: SparkSession, path: str, folder: str, boosting: Boosting = Boosting(), extra: Columns | None = None
+) -> DataFrame:
+    """Prepare and train, into the subfolders `prepare` and `train`, from one keyless CSV file of any size.
+
+    Every column that preparation keeps is a feature, whatever its name. The types of further ones are those
+    in `extra`, or else found from their values. Each labelled record is returned with its 0-based `pos` in the
+    file, its label, its `classifier_inputs`, its `split` and its score. In the written tables its place is
+    `row_id`, with trailing underscores if the file has such a column.
+
+    A file with the label and without `winner` is taken for a training table. It is not prepared again,
+    and its inputs, which are its own values, are not returned.
+    """
+    header = csv_header(spark, path)
+    key, is_prepared = unused_name("row_id", header), LABEL in header and "winner" not in header
+    declared = (TRAINING if is_prepared else prepare.DECLARED) | (extra or {})
+    records = materialize_result(lambda: read_csv(spark, path, declared, further=True, position=key))
+    prepared, trained = join(folder, "prepare"), join(folder, "train")
+    training = records if is_prepared else prepare.prepare_training(records, prepared, keys=[key]).table
+    scores, shown = train.train_and_evaluate(training, trained, boosting, [key]), []
+    if not is_prepared:
+        model = load_model(spark, join(prepared, "preparation"), join(trained, "model"))
+        inputs = classifier_inputs(model, records, key)
+        scores, shown = scores.join(inputs, key), inputs.drop(key).columns
+    return scores.selectExpr(f"{key} AS pos", LABEL, *shown, "side AS split", "predicted", "red_probability")

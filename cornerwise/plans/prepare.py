@@ -1,6 +1,6 @@
 """The preparation job: from the matchup table to the training table and its label lookup."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from posixpath import join
 from typing import NamedTuple
 
@@ -20,9 +20,10 @@ from cornerwise.operators.labels import (
 )
 from cornerwise.schemas import IDENTIFIERS, MATCHUP, OLD_ATTEMPTS, OLD_DIFFERENCE, STANCES, Columns
 from cornerwise.session import in_parallel
-from cornerwise.sources.csv_tables import read_csv, with_further_columns, write_csv
+from cornerwise.sources.csv_tables import read_csv, write_csv
 
 OUTPUTS = ("training_table", "label_lookup", "preparation")
+DECLARED = MATCHUP | OLD_ATTEMPTS | OLD_DIFFERENCE
 
 
 class Prepared(NamedTuple):
@@ -37,25 +38,28 @@ def read_matchups_csv(spark: SparkSession, path: str, extra: Columns | None = No
 
     Further columns become features too. Their types are those in `extra`, or else found from their values.
     """
-    declared = IDENTIFIERS | MATCHUP | OLD_ATTEMPTS | OLD_DIFFERENCE | (extra or {})
-    return read_csv(spark, path, with_further_columns(spark, path, declared))
+    return read_csv(spark, path, IDENTIFIERS | DECLARED | (extra or {}), further=True)
 
 
-def prepare_training(matchups: DataFrame, folder: str, also_drop: Iterable[str] = ()) -> Prepared:
+def prepare_training(
+    matchups: DataFrame, folder: str, also_drop: Iterable[str] = (), keys: Sequence[str] | None = None
+) -> Prepared:
     """Label the matchups, drop the non-features, fill, scale and encode, and keep the labelled rows.
 
     Statistics and stance levels come from all rows, draws included. Writes `training_table` and
-    `label_lookup` as CSV, and the fitted `preparation`.
+    `label_lookup` as CSV, and the fitted `preparation`. The well-known identifiers pass unchanged or, if
+    `keys` are given, just these do.
     """
     spark = matchups.sparkSession
     require_columns(matchups, ["winner", *STANCES])
-    matchups, _ = with_keys(matchups)
+    matchups, _ = with_keys(matchups, keys)
+    carried = identifiers(matchups, keys)
     inputs = drop_non_features(encode_winner(matchups)).drop(*also_drop)
-    preparation = fit_preparation(inputs, feature_columns(inputs))
+    preparation = fit_preparation(inputs, feature_columns(inputs, carried))
     table = labelled_rows(preparation.transform(inputs))
     writes = [
         lambda: write_csv(table, join(folder, "training_table")),
-        lambda: write_csv(label_lookup(matchups, identifiers(matchups)), join(folder, "label_lookup")),
+        lambda: write_csv(label_lookup(matchups, carried), join(folder, "label_lookup")),
         lambda: save_model(spark, preparation, join(folder, "preparation")),
     ]
     in_parallel(spark, writes)

@@ -8,7 +8,6 @@ from operator import itemgetter
 from posixpath import join
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +16,7 @@ from cornerwise.ml.models import fit_assembler
 from cornerwise.operators.labels import labelled_rows, with_keys
 from cornerwise.operators.metrics import accuracy_and_log_loss
 from cornerwise.operators.splits import stratified_folds, stratified_split
-from cornerwise.plans.train import Holdout, evaluate_and_save
+from cornerwise.plans.train import Holdout
 from cornerwise.schemas import LABEL
 from cornerwise.session import in_parallel
 from cornerwise.sources.csv_tables import write_csv
@@ -60,8 +59,8 @@ def cross_validate(training: DataFrame, folder: str, folds: int = 5, boosting: B
     sample deviation.
     """
     training, keys = with_keys(training)
-    assembled = fit_assembler(training, keys).transform(stratified_folds(labelled_rows(training), keys, folds))
-    rows, sizes = _stored_parts(assembled, keys, "fold")
+    examples = fit_assembler(training).transform(labelled_rows(training)).select(*keys, "feature_vector", LABEL)
+    rows, sizes = _stored_parts(stratified_folds(examples, keys, folds), keys, "fold")
 
     def left_out(fold: int) -> DataFrame:
         classifier = boosting.fit_stored(rows.where(f"fold <> {fold}"), keys, sizes.total() - sizes[fold])
@@ -111,7 +110,7 @@ def tune(
     best = min(trials)
     refitted = Boosting(best.trees, best.max_depth, best.learning_rate).fit_stored(inner, keys, sizes.total())
     release(inner)
-    evaluate_and_save(PipelineModel([holdout.assembler, refitted]), holdout.rows, folder, "tuned")
+    holdout.evaluate_and_save(refitted, folder, "tuned")
 
     lines = [trial._asdict() | {"fit_rows": sizes["train"], "is_best": trial is best} for trial in trials]
     return write_table(small_table(spark, map(itemgetter(*TRIALS), lines), TRIALS), join(folder, "trials"))

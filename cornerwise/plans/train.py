@@ -1,23 +1,24 @@
 """The training jobs: fit boosted trees on part of a table and evaluate them on the rest."""
 
+from collections.abc import Sequence
 from functools import partial
 from posixpath import join
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cornerwise.ml.boosting import Boosting, with_scores
+from cornerwise.ml.explanations import Explainer
 from cornerwise.ml.models import fit_assembler, fit_winner_model, save_model
 from cornerwise.ml.stages import FeatureAssemblerModel
 from cornerwise.operators import metrics
 from cornerwise.operators.labels import encode_winner, identifiers, labelled_rows, require_columns, with_keys
 from cornerwise.operators.splits import stratified_split
-from cornerwise.schemas import FEATURES, IDENTIFIERS, LABEL, NUMERIC_FEATURES, PRE_FIGHT_FEATURES, STANCES, Columns
+from cornerwise.schemas import IDENTIFIERS, LABEL, PRE_FIGHT_FEATURES, TRAINING, Columns, unused_name
 from cornerwise.session import in_parallel
-from cornerwise.sources.csv_tables import csv_header, read_csv, with_further_columns, write_csv
+from cornerwise.sources.csv_tables import read_csv, write_csv
 from cornerwise.sources.tables import write_table
 
 REPORTS = {
@@ -29,49 +30,73 @@ OUTPUTS = ("scores", "model", *REPORTS)
 
 
 class Holdout(NamedTuple):
-    """The labelled rows of a training table with their `side`, and how their features are assembled."""
+    """The labelled rows of a training table as `examples`, and how their features were assembled.
 
-    rows: DataFrame
+    An example has the `carried` columns, its `side`, `weight_class` and label, and its `feature_vector`. The
+    table's features are only in that vector, so their names cannot meet those that training works with.
+    """
+
+    examples: DataFrame
     keys: list[str]
+    carried: list[str]
     assembler: FeatureAssemblerModel
 
     @classmethod
-    def of(cls, training: DataFrame) -> "Holdout":
+    def of(cls, training: DataFrame, keys: Sequence[str] | None = None) -> "Holdout":
         """Split a training table, and fit the levels of its text columns on all of its rows."""
         require_columns(training, [LABEL])
-        training, keys = with_keys(training)
-        steps = [lambda: stratified_split(labelled_rows(training), keys), lambda: fit_assembler(training, keys)]
-        rows, assembler = in_parallel(training.sparkSession, steps)
-        return cls(rows, keys, assembler)
+        training, own_keys = with_keys(training, keys)
+        carried, side = identifiers(training, keys), unused_name("side", training.columns)
+        split = partial(stratified_split, labelled_rows(training), own_keys, name=side)
+        rows, assembler = in_parallel(training.sparkSession, [split, partial(fit_assembler, training, carried)])
+        weight_class = "weight_class" if "weight_class" in training.columns else "string(NULL) AS weight_class"
+        described = (*carried, f"{side} AS side", weight_class, LABEL, "feature_vector")
+        return cls(assembler.transform(rows).selectExpr(*described), own_keys, carried, assembler)
 
     def assembled(self, side: str) -> DataFrame:
-        """One side's rows with their features."""
-        return self.assembler.transform(self.rows.where(F.col("side") == side))
+        """One side's examples."""
+        return self.examples.where(F.col("side") == side).drop("side")
 
-    def fit(self, boosting: Boosting) -> GBTClassificationModel:
+    def fit(self, boosting: Boosting) -> PipelineModel:
         """A classifier that has seen the training side only."""
         return boosting.fit(self.assembled("train"), self.keys)
 
+    def evaluate_and_save(self, classifier: PipelineModel, folder: str, model_name: str = "winner") -> DataFrame:
+        """Score both sides and `save_results`, with a model that scores prepared rows."""
+        scores = with_scores(classifier, self.examples, *self.carried, "side", "weight_class", LABEL)
+        return save_results(PipelineModel([self.assembler, *classifier.stages]), scores, folder, model_name)
+
 
 def read_training_csv(spark: SparkSession, path: str, extra: Columns | None = None) -> DataFrame:
     """A training table from CSV. Stance indicators are booleans, and all other features doubles or texts.
 
     The types of further columns are those in `extra`, or else found from their values.
     """
-    prefixes = tuple(f"{stance}_" for stance in STANCES)
-    flags = {name: "boolean" for name in csv_header(spark, path) if name.startswith(prefixes)}
-    declared = FEATURES | dict.fromkeys(NUMERIC_FEATURES, "double") | flags | IDENTIFIERS | {LABEL: "int"}
-    return read_csv(spark, path, with_further_columns(spark, path, declared | (extra or {})))
+    return read_csv(spark, path, TRAINING | IDENTIFIERS | (extra or {}), further=True)
 
 
-def train_and_evaluate(training: DataFrame, folder: str, boosting: Boosting = Boosting()) -> DataFrame:
+def train_and_evaluate(
+    training: DataFrame, folder: str, boosting: Boosting = Boosting(), keys: Sequence[str] | None = None
+) -> DataFrame:
     """Fit the classifier on a stratified 80% of the training table and evaluate it on the other 20%.
 
-    Writes and returns what `evaluate_and_save` does. The saved model scores prepared rows.
+    Every column but the label and the well-known identifiers is a feature. Given `keys`, every column but
+    the label and these is, whatever its name. Writes and returns what `save_results` does.
+    """
+    holdout = Holdout.of(training, keys)
+    return holdout.evaluate_and_save(holdout.fit(boosting), folder)
+
+
+def explain_predictions(training: DataFrame, folder: str, boosting: Boosting = Boosting()) -> DataFrame:
+    """Fit as `train_and_evaluate` does, and tell how far each feature moves each row's odds towards red.
+
+    Writes and returns the `explanations` of both sides, and writes `feature_names` in the order of their lists.
     """
     holdout = Holdout.of(training)
-    model = PipelineModel([holdout.assembler, holdout.fit(boosting)])
-    return evaluate_and_save(model, holdout.rows, folder)
+    explainer = Explainer(holdout.assembler, holdout.fit(boosting), holdout.assembled("train"))
+    write_csv(holdout.assembler.feature_names(training.sparkSession), join(folder, "feature_names"))
+    explained = explainer.explain(holdout.examples, *holdout.carried, "side", LABEL)
+    return write_table(explained, join(folder, "explanations"))
 
 
 def train_pre_fight_model(matchups: DataFrame, folder: str, boosting: Boosting = Boosting()) -> DataFrame:
@@ -81,17 +106,20 @@ def train_pre_fight_model(matchups: DataFrame, folder: str, boosting: Boosting =
     Career figures still include the bout, so the accuracy is not that of a forecast.
     """
     matchups, keys = with_keys(matchups)
-    split = stratified_split(labelled_rows(encode_winner(matchups)), keys)
+    carried = identifiers(matchups)
+    split = stratified_split(labelled_rows(encode_winner(matchups)).select(*carried, *PRE_FIGHT_FEATURES, LABEL), keys)
     model = fit_winner_model(split.where("side = 'train'"), keys, PRE_FIGHT_FEATURES, boosting)
-    return evaluate_and_save(model, split, folder, "pre_fight")
+    return save_results(model, with_scores(model, split, *carried, "side", "weight_class", LABEL), folder, "pre_fight")
 
 
-def evaluate_and_save(model: PipelineModel, split: DataFrame, folder: str, model_name: str = "winner") -> DataFrame:
+def save_results(model: PipelineModel, scores: DataFrame, folder: str, model_name: str) -> DataFrame:
     """Write and return the `scores` of both sides. Also write the test side's `REPORTS` and the `model`."""
-    spark = split.sparkSession
-    scores = with_scores(model, split, *identifiers(split), "side", "weight_class", LABEL)
-    scores = write_table(scores, join(folder, "scores"))
-    held_out = scores.where("side = 'test'").withColumn("model_name", F.lit(model_name))
-    writes = [partial(write_csv, report(held_out), join(folder, name)) for name, report in REPORTS.items()]
-    in_parallel(spark, [*writes, partial(save_model, spark, model, join(folder, "model"))])
-    return scores.drop("weight_class")
+    spark = scores.sparkSession
+
+    def write_scores() -> DataFrame:
+        stored = write_table(scores, join(folder, "scores"))
+        held_out = stored.where("side = 'test'").withColumn("model_name", F.lit(model_name))
+        in_parallel(spark, [partial(write_csv, made(held_out), join(folder, name)) for name, made in REPORTS.items()])
+        return stored.drop("weight_class")
+
+    return in_parallel(spark, [write_scores, partial(save_model, spark, model, join(folder, "model"))])[0]

@@ -95,6 +95,13 @@ def feature_importance(spark: SparkSession, data_dir: str, boosting: Boosting =
     return diagnostics.feature_importance(holdout.fit(boosting), holdout.assembler.feature_names(spark))
 
 
+def explain_predictions(
+    spark: SparkSession, data_dir: str, output: str | None = None, boosting: Boosting = Boosting()
+) -> DataFrame:
+    """How far each feature moves each training row's odds towards red or blue. Writes `feature_names`."""
+    return train.explain_predictions(_training(spark, data_dir), output_folder(spark, output), boosting)
+
+
 def boosting_loss_curve(spark: SparkSession, data_dir: str, boosting: Boosting = Boosting()) -> DataFrame:
     """Training and held-out log loss after each tree, which shows where overfitting starts."""
     holdout = train.Holdout.of(_training(spark, data_dir))

@@ -1,6 +1,7 @@
 """The subcommands hand their files to each other."""
 
 from cornerwise.cli import main
+from cornerwise.sources.tables import read_table
 from tests.support.outputs import csv_records
 from tests.support.tables import read_rows
 
@@ -24,3 +25,14 @@ def test_resume(spark, data_dir, tmp_path):
         (folder / file["file_name"]).write_bytes(file["content"].encode())
     main(["resume", f"{tmp_path}/runs", str(tmp_path)])
     assert csv_records(tmp_path / "from_records/matchups_csv")
+
+    main(["consolidate", f"{tmp_path}/runs", f"{tmp_path}/one"])
+    main(["finish", f"{tmp_path}/one/runs/merged", f"{tmp_path}/again"])
+    assert len(csv_records(tmp_path / "again/matchups_csv")) == len(csv_records(tmp_path / "one/matchups_csv")) > 0
+
+
+def test_one_file_goes_from_the_build_to_a_model_and_its_explanations(spark, small_dir, tmp_path):
+    main(["build", f"{small_dir}/page_fetches.parquet", str(tmp_path), "--update", "--csv-file", f"{tmp_path}/all.csv"])
+    main(["fit", f"{tmp_path}/all.csv", str(tmp_path), "--trees", "1"])
+    main(["explain", f"{tmp_path}/prepare/training_table", str(tmp_path), "--trees", "1"])
+    assert read_table(spark, tmp_path / "explanations").count() == len(csv_records(tmp_path / "prepare/label_lookup"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cornerwise.ml import stages
 from cornerwise.ml.models import fit_assembler, load_model, save_model
 from cornerwise.operators import column_stats, splits
-from cornerwise.operators.labels import with_keys
+from cornerwise.operators.labels import with_keys, with_row_ids
 from cornerwise.operators.matchups import with_differences
 from cornerwise.plans.prepare import prepare_training, read_matchups_csv
 from cornerwise.plans.train import read_training_csv
@@ -19,6 +19,7 @@ from cornerwise.schemas import DIFFERENCES, LABEL, MATCHUP, MATCHUPS, NUMERIC_FE
 from cornerwise.sources.csv_tables import write_csv
 from cornerwise.sources.tables import input_table
 from tests.support.compare import assert_rows, rows_of
+from tests.support.executions import recorded, total
 from tests.support.outputs import csv_records
 from tests.support.tables import frame, read_rows
 
@@ -104,7 +105,7 @@ def test_further_csv_columns_become_features(spark, small_dir, tmp_path):
     odds = {row["row_id"]: row["row_id"] % 7 for row in read_rows(small_dir, "matchups")}
     mean, deviation = fmean(odds.values()), pstdev(odds.values())
     assert all(row.odds == pytest.approx((odds[row.row_id] - mean) / deviation) for row in training.collect())
-    names = {row.feature for row in fit_assembler(training, ["row_id"]).feature_names(spark).collect()}
+    names = {row.feature for row in fit_assembler(training).feature_names(spark).collect()}
     assert {"odds", "city_Rome", "zip_01"} <= names
 
 
@@ -157,6 +158,22 @@ def test_a_keyless_table_splits_alike_under_any_layout(spark):
     assert_rows(split(rows.repartition(3).sortWithinPartitions("a")), first)
 
 
+def test_numbering_leaves_unique_rows_in_place_and_spreads_a_heap_of_equal_ones(spark):
+    rows = spark.range(30_000).selectExpr("IF(id % 3 = 0, -1, id) AS `a.b`", "'same' AS content", "1 AS count")
+    with recorded(spark, "Exchange") as shuffles:
+        numbered = with_row_ids(rows, copies_per_task=100)
+    assert 0 < total(shuffles, "shuffle records written", "content") < 1_000
+    found = rows_of(numbered.withColumn("task", F.spark_partition_id()))
+    assert len({row["row_id"] for row in found}) == 30_000
+    assert Counter(row["a.b"] for row in found) == Counter(row["a.b"] for row in rows_of(rows))
+    assert max(Counter(row["task"] for row in found if row["a.b"] == -1).values()) < 3_000
+
+
+def test_a_split_never_overwrites_a_column(spark):
+    with pytest.raises(ValueError, match="another name"):
+        splits.stratified_split(frame(spark, LABELLED | {"Side": "string"}, []), ["row_id"])
+
+
 def test_a_split_depends_on_the_seed_but_not_on_the_layout(spark):
     rows = frame(spark, LABELLED, [(row, int(row < 60)) for row in range(100)] + [(100, 2)])
     split = rows_of(splits.stratified_split(rows, ["row_id"]))

@@ -110,7 +110,8 @@ def test_pages_to_model_goes_on_after_a_stop(spark, small_dir, tmp_path):
 
     unmark(tmp_path / "train/model")
     assert_rows(models.pages_to_model(spark, small_dir, tmp_path, ONE_TREE), rows_of(scores))
-    rewritten = {"/".join(path.relative_to(tmp_path).parts[:2]) for path in tmp_path.rglob("v000002")}
+    second_writes = [*tmp_path.rglob("v000002"), *tmp_path.rglob("_versions")]
+    rewritten = {"/".join(path.relative_to(tmp_path).parts[:2]) for path in second_writes}
     assert rewritten == {"build/stage_report", *(f"train/{name}" for name in ("scores", "model", *train.REPORTS))}
 
 
@@ -147,18 +148,19 @@ def test_contenders_are_paired_within_their_class(spark, data_dir):
 def test_staged_metrics_and_importances_describe_the_fitted_trees(spark, data_dir):
     holdout = train.Holdout.of(input_table(spark, data_dir, "training_rows"))
     classifier, test = holdout.fit(FEW_TREES), holdout.assembled("test")
+    slicer, trees = classifier.stages
     shorter = accuracy_and_log_loss(with_scores(holdout.fit(Boosting(trees=3)), test, LABEL))
     assert_rows(staged_metrics(classifier, test).where("trees = 3").drop("trees"), rows_of(shorter))
 
     curve = models.boosting_loss_curve(spark, data_dir, FEW_TREES).orderBy("trees").toPandas()
-    assert list(2 * curve.test_log_loss) == pytest.approx(list(classifier.evaluateEachIteration(test)))
+    assert list(2 * curve.test_log_loss) == pytest.approx(list(trees.evaluateEachIteration(slicer.transform(test))))
     assert curve.train_log_loss.is_monotonic_decreasing
     assert list(curve.index[curve.is_best]) == [curve.test_log_loss.idxmin()]
 
     ranked = models.feature_importance(spark, data_dir, FEW_TREES).toPandas()
     assert list(ranked["rank"]) == list(range(1, 16))
     assert ranked.importance.is_monotonic_decreasing and ranked.in_bout[0]
-    assert list(ranked.importance) == pytest.approx(sorted(classifier.featureImportances.toArray())[:-16:-1])
+    assert list(ranked.importance) == pytest.approx(sorted(trees.featureImportances.toArray())[:-16:-1])
 
 
 def test_cross_validation_scores_each_row_once(spark, data_dir, tmp_path):
