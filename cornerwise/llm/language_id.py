@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 
 from cornerwise.llm.batches import byte_slices, run_starts, use_small_batches
 from cornerwise.llm.corpus import whole_text
+from cornerwise.sources.folders import materialize
 
 UNDETERMINED = "und"
 PROFILE_SIZE = 400
+MIN_SCORE = 0.1
+MIN_MARGIN = 0.02
 
 # More labels than the world has languages mean that the column holds something else.
-_MOST_LANGUAGES = 10_000
+MOST_LANGUAGES = 10_000
 # An n-gram is one number that holds this many bits per code point, so no two n-grams collide.
 _BITS = 21
 _SPACE = ord(" ")
@@ -70,8 +73,8 @@ class LanguageProfiles:
     languages: list[str]
     grams: np.ndarray
 
-    def nearest(self, grams: np.ndarray, counts: np.ndarray) -> tuple[str, float, float]:
-        """The language nearest to a text with these n-gram counts, its score, and its lead over the next."""
+    def nearest(self, grams: np.ndarray, counts: np.ndarray, is_rival: np.ndarray) -> tuple[str, float, float]:
+        """The language nearest to a text with these n-gram counts, its score, and its lead over the next rival."""
         size = self.grams.shape[1]
         top = np.argsort(-counts, kind="stable")[:size]
         ranks = np.argsort(top)
@@ -80,8 +83,9 @@ class LanguageProfiles:
         shared = grams[places] == self.grams
         out_of_place = (np.abs(ranks[places] - np.arange(size)) * shared).sum(axis=1)
         distances = out_of_place + (len(grams) - shared.sum(axis=1)) * size
-        scores = [*sorted((1 - distances / (len(grams) * size)).tolist(), reverse=True), 0.0]
-        return self.languages[distances.argmin()], scores[0], scores[0] - scores[1]
+        scores, best = 1 - distances / (len(grams) * size), distances.argmin()
+        runner_up = np.delete(scores * is_rival, best).max(initial=0.0)
+        return self.languages[best], float(scores[best]), float(scores[best] - runner_up)
 
 
 def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,11 +100,14 @@ def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
                 yield pa.record_batch({"lang": pa.repeat(language, len(grams)), "gram": grams, "n": counts})
 
 
-def fit_profiles(labelled: DataFrame, size: int = PROFILE_SIZE) -> LanguageProfiles:
+def fit_profiles(
+    labelled: DataFrame, size: int = PROFILE_SIZE, most_languages: int | None = MOST_LANGUAGES
+) -> LanguageProfiles:
     """The `size` most frequent n-grams of each `lang`, counted over every labelled `text`.
 
     Rows with a null label or no letter teach nothing, and repeated rows count each time. Of equally
-    frequent n-grams, the shorter and then the alphabetically earlier one ranks first.
+    frequent n-grams, the shorter and then the alphabetically earlier one ranks first. More labels than
+    `most_languages` raise a `ValueError`, as a guard against the wrong column; None lifts it.
     """
     use_small_batches(labelled.sparkSession)
     texts = labelled.select(F.col("lang").cast("string"), whole_text().alias("text")).where("lang IS NOT NULL")
@@ -108,22 +115,24 @@ def fit_profiles(labelled: DataFrame, size: int = PROFILE_SIZE) -> LanguageProfi
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("sum(n)"), "gram"))
     top = counts.withColumn("rank", rank).where(F.col("rank") <= size)
     ranked = top.groupBy("lang").agg(F.expr("array_sort(collect_list(struct(rank, gram))).gram"))
-    profiles = ranked.orderBy("lang").take(_MOST_LANGUAGES + 1)
-    if len(profiles) > _MOST_LANGUAGES:
-        raise ValueError(f"the column lang holds over {_MOST_LANGUAGES} values, so they cannot be languages")
+    ranked = ranked.orderBy("lang")
+    profiles = ranked.collect() if most_languages is None else ranked.take(most_languages + 1)
+    if most_languages is not None and len(profiles) > most_languages:
+        raise ValueError(f"the column lang holds over {most_languages} values; lift most_languages if that is right")
     grams = np.full((len(profiles), size), -1)
     for row, (_, own) in zip(grams, profiles):
         row[: len(own)] = own
     return LanguageProfiles([language for language, _ in profiles], grams)
 
 
-def language_of(text: Column, profiles: LanguageProfiles) -> Column:
+def language_of(text: Column, profiles: LanguageProfiles, rivals: Collection[str] | None = None) -> Column:
     """The struct `lang_pred, score, margin` of a text.
 
     `score` is 1 minus the distance as a share of the largest possible one, and `margin` is its lead
-    over the next language. A tie goes to the alphabetically first language. A null text, one without
-    a letter, or any text when nothing was learned, is `und` with score 0.
+    over the next language, or over the next of the `rivals`. A tie goes to the alphabetically first
+    language. A null text, one without a letter, or any text when nothing was learned, is `und` with score 0.
     """
+    is_rival = np.array([rivals is None or language in rivals for language in profiles.languages])
 
     @F.arrow_udf("lang_pred string, score double, margin double")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -131,7 +140,7 @@ def language_of(text: Column, profiles: LanguageProfiles) -> Column:
 
         def guess(text: str | None) -> tuple[str, float, float]:
             if profiles.languages and any(map(str.isalpha, text or "")):
-                return profiles.nearest(*counter.count(text))
+                return profiles.nearest(*counter.count(text), is_rival)
             return UNDETERMINED, 0.0, 0.0
 
         kind = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "margin": pa.float64()})
@@ -141,23 +150,47 @@ def language_of(text: Column, profiles: LanguageProfiles) -> Column:
     return predict(text)
 
 
+def _rejection(
+    docs: DataFrame,
+    profiles: LanguageProfiles,
+    wanted: Collection[str] | None = None,
+    min_score: float = MIN_SCORE,
+    min_margin: float = MIN_MARGIN,
+) -> Column:
+    """Why a row of `docs` is rejected, or null."""
+    if not profiles.languages and not docs.where(whole_text().rlike(r"\p{L}")).isEmpty():
+        raise ValueError("no language was learned, so every text would be rejected; label some in the column lang")
+    use_small_batches(docs.sparkSession)
+    unwanted = [] if wanted is None else [language for language in profiles.languages if language not in wanted]
+    guess = language_of(whole_text(), profiles, unwanted)
+    return (
+        F.when(guess["lang_pred"] == UNDETERMINED, "no_letter")
+        .when(guess["score"] < min_score, "unknown_language")
+        .when(guess["lang_pred"].isin(unwanted), "unwanted_language")
+        .when(guess["margin"] < min_margin, "too_close_to_call")
+    )
+
+
 def keep_languages(
     docs: DataFrame,
     profiles: LanguageProfiles,
     wanted: Collection[str] | None = None,
-    min_score: float = 0.1,
-    min_margin: float = 0.02,
+    min_score: float = MIN_SCORE,
+    min_margin: float = MIN_MARGIN,
 ) -> DataFrame:
     """The documents that are clearly in one of the `wanted` languages, by default any learned one.
 
-    Rejected are also texts without a letter, those below `min_score`, as in an unknown script, and those
-    below `min_margin`, as ties and even mixtures of two languages are. A few words fit several languages
-    without being a mixture, so a text with fewer characters than a profile has n-grams needs only that
-    share of the margin. Each row is judged by its text alone.
+    Rejected are also null texts and those without a letter, those below `min_score`, as in an unknown
+    script, and those that lead an unwanted language by less than `min_margin`. A tie between two wanted
+    languages does no harm. Each row is judged by its text alone. If no language was learned although some
+    text has a letter, a `ValueError` is raised rather than the corpus emptied.
     """
-    use_small_batches(docs.sparkSession)
-    languages = list(profiles.languages if wanted is None else wanted)
-    guess = language_of(whole_text(), profiles)
-    evidence = F.least(F.length(whole_text()) / profiles.grams.shape[1], F.lit(1.0))
-    is_clear = (guess["score"] >= min_score) & (guess["margin"] >= min_margin * evidence)
-    return docs.where(guess["lang_pred"].isin(languages) & is_clear)
+    return docs.where(_rejection(docs, profiles, wanted, min_score, min_margin).isNull())
+
+
+def rejections(
+    docs: DataFrame, profiles: LanguageProfiles, wanted: Collection[str] | None = None, **thresholds: float
+) -> DataFrame:
+    """`reason, documents`: how many rows `keep_languages` drops with the same arguments, and why."""
+    reasons = docs.select(_rejection(docs, profiles, wanted, **thresholds).alias("reason"))
+    return materialize(reasons.groupBy("reason").agg(F.count("*").alias("documents"))).dropna()

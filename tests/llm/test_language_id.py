@@ -3,11 +3,13 @@
 from collections import Counter
 from zlib import crc32
 
+import pytest
 import regex
 from pyspark.sql import functions as F
 
 from cornerwise.llm import queries
-from cornerwise.llm.language_id import fit_profiles, keep_languages, language_of
+from cornerwise.llm.language_id import fit_profiles, keep_languages, language_of, rejections
+from cornerwise.sources.tables import input_table
 from tests.llm.support import ODD_ROWS, documents, with_clashing_columns
 from tests.support.compare import assert_rows, rows_of
 from tests.support.tables import frame, read_rows
@@ -53,13 +55,15 @@ def test_a_tie_goes_to_the_first_language(spark):
     profiles = fit_profiles(frame(spark, LABELLED, [("nb", "samme tekst"), ("da", "samme tekst")]))
     guessed = spark.range(1).select(language_of(F.lit("samme tekst"), profiles).alias("guess"))
     assert_rows(guessed.select("guess.*"), [("da", 1.0, 0.0)])
-    assert keep_languages(documents(spark, [(1, "samme tekst")]), profiles).isEmpty()
+    docs = documents(spark, [(1, "samme tekst")])
+    assert keep_languages(docs, profiles, wanted=["da"]).isEmpty() and keep_languages(docs, profiles).count() == 1
 
 
 def test_without_labels_everything_is_undetermined(spark):
     profiles = fit_profiles(frame(spark, LABELLED, []))
     assert spark.range(1).select(language_of(F.lit("words"), profiles)).first()[0] == ("und", 0.0, 0.0)
-    assert keep_languages(documents(spark, ODD_ROWS), profiles).isEmpty()
+    with pytest.raises(ValueError, match="no language was learned"):
+        keep_languages(documents(spark, ODD_ROWS), profiles)
     assert keep_languages(documents(spark, []), profiles).isEmpty()
 
 
@@ -69,13 +73,28 @@ def test_the_filter_rejects_other_scripts_and_keeps_all_columns(spark):
     docs = with_clashing_columns(documents(spark, rows))
     assert_rows(keep_languages(docs, profiles), rows_of(docs)[:2])
     assert_rows(keep_languages(docs, profiles, wanted=["en"]), rows_of(docs)[:1])
+    reasons = [("no_letter", 2), ("unknown_language", 1), ("unwanted_language", 1)]
+    assert_rows(rejections(docs, profiles, wanted=["en"]), reasons)
 
 
-def test_a_narrow_lead_rejects_a_long_text_but_not_a_short_one(spark):
+def test_the_same_lead_gets_the_same_verdict_at_any_length(spark):
     profiles = fit_profiles(frame(spark, LABELLED, LESSONS))
     docs = documents(spark, [(1, "dog"), (2, "dog " * 200)])
     (lead,) = {row[0] for row in docs.select(language_of(F.col("text"), profiles)["margin"]).collect()}
-    assert_rows(keep_languages(docs, profiles, min_margin=2 * lead).select("doc_id"), [(1,)])
+    assert [keep_languages(docs, profiles, ["en"], min_margin=lead * times).count() for times in (0.5, 2)] == [2, 0]
+
+
+def test_a_language_is_not_lost_to_a_second_label_for_it(spark, data_dir):
+    docs = input_table(spark, data_dir, "documents")
+    relabelled = docs.withColumn("lang", F.expr("IF(lang = 'en' AND doc_id % 20 = 0, 'en-GB', lang)"))
+    english = docs.where("lang = 'en' AND text RLIKE '[a-z]'")
+    assert keep_languages(english, fit_profiles(relabelled)).count() == english.count() > 0
+
+
+def test_the_guard_on_the_number_of_languages_can_be_lifted(spark):
+    with pytest.raises(ValueError, match="over 1 values"):
+        fit_profiles(frame(spark, LABELLED, LESSONS), most_languages=1)
+    assert fit_profiles(frame(spark, LABELLED, LESSONS), most_languages=None).languages == ["de", "en"]
 
 
 def test_held_out_documents_are_recognised(spark, data_dir):
