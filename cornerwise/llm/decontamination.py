@@ -5,12 +5,12 @@ are hash-joined with those of the items. The matches that lie equally far apart
 occurrence of the item. It counts if it has the item's wording, which a mere table or list has not, and
 if its slots are filled consistently: what is the same in the item is the same in the document, and
 different people stay different. Windows of plain lower-cased words are matched too, so that a literal
-copy is caught whatever its case and punctuation.
+copy is caught whatever its case and punctuation. What many different items share, such as an
+instruction, is no evidence of any of them.
 
-The corpus is never shuffled, and everything here runs in the JVM.
+The corpus is canonicalised once and never shuffled, and everything here runs in the JVM.
 """
 
-import math
 from dataclasses import dataclass
 from functools import reduce
 
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cornerwise.llm.corpus import for_every_row, let, row_key, whole_text, window_starts, without_rows
-from cornerwise.operators.skew import broadcast_rows, lookup_join
+from cornerwise.operators.skew import broadcast_rows, lookup_join, salted_join, with_bitmap_probe
 from cornerwise.sources.folders import materialize, materialize_counted, materialize_result
 
 NUMBER, NAME, UNIT, PRONOUN = "<number>", "<name>", "<unit>", "<pronoun>"
@@ -44,7 +44,9 @@ OPENERS = """
     add subtract multiply divide calculate compute convert evaluate express find round simplify solve sort
 """.split()
 
-_TOKEN = r"[\p{L}\p{M}]+|[0-9]+(?:[.,][0-9]+)*+|[%\p{Sc}]"
+# Thai, Lao, Chinese and Japanese do without spaces, so each of their letters is a token.
+_UNSPACED = r"\u0E00-\u0EFF\u2E80-\u9FFF"
+_TOKEN = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]+|[0-9]+(?:[.,][0-9]+)*+|[%\p{{Sc}}\p{{L}}]"
 _OCCURRENCE = ["row", "item", "shift"]
 
 
@@ -52,17 +54,20 @@ _OCCURRENCE = ["row", "item", "shift"]
 class Matching:
     """When a document leaks an item: its windows cover `min_tokens` of the item's tokens, or `min_share` of them.
 
-    An item shorter than the window must occur whole. One below `min_item_tokens` is a stock phrase,
-    which proves nothing, and never matches. An occurrence with changed slots must keep half a window of
-    the item's words, however far apart, or else span the whole item and keep its wording. An item without
-    any wording, such as a bare row of numbers, is like every table and so matches only literally.
+    An item shorter than the window must occur whole. An occurrence with changed slots must keep half a
+    window of the item's words, however far apart, or else span the whole item and keep its wording. An item
+    below `min_template_tokens` or without any wording, such as a bare row of numbers, matches only literally.
+
+    A window of more than `most_templates` items that differ in more than their slots is stock. The tokens
+    that stock phrases cover count neither as matched nor among the item's own, unless it has no others.
     """
 
     window: int = 8
     min_tokens: int = 13
     min_share: float = 0.5
     min_consistency: float = 0.75
-    min_item_tokens: int = 4
+    min_template_tokens: int = 4
+    most_templates: int = 10
 
 
 def canonical_forms(text: Column) -> Column:
@@ -105,7 +110,7 @@ def _windows(forms: DataFrame, key: str, widths: list[int]) -> DataFrame:
 
 
 def _item_windows(items: DataFrame, widths: list[int]) -> DataFrame:
-    """`window, item, item_at, before, after` for the windows of the items.
+    """`window, is_literal, item, item_at, before, after` for the windows of the items.
 
     Each item also has a template without names, for copies that have lost their case. A window of
     nothing but placeholders would match all along any table or list, so it reaches out to the nearest
@@ -122,6 +127,7 @@ def _item_windows(items: DataFrame, widths: list[int]) -> DataFrame:
     is_word = F.transform("forms.template", lambda slot: ~slot.startswith("<"))
     is_name = F.transform("forms.template", lambda slot: slot == NAME)
     is_fixed = F.when(F.array_contains(is_word, True), is_word).otherwise(is_name)
+    is_fixed = F.when(F.col("may_vary"), is_fixed).otherwise(F.array())
     marked = variants.withColumn("forms", F.col("forms").withField("is_fixed", is_fixed))
     by_width = (_windows(marked.where(F.col("width") == width), "item", [width]) for width in widths)
     worded = reduce(DataFrame.union, by_width).where("is_literal OR array_contains(is_fixed, true)")
@@ -132,43 +138,68 @@ def _item_windows(items: DataFrame, widths: list[int]) -> DataFrame:
         "IF(is_bare, int(nullif(array_position(slice(is_fixed, at + 2, size(is_fixed)), true), 0)), NULL) AS ahead",
     )
     sides = fixed_word("back").alias("before"), fixed_word("ahead").alias("after")
-    return reaching.select("window", "item", F.col("at").alias("item_at"), *sides).distinct()
-
-
-def _window_matches(docs: DataFrame, items: DataFrame) -> DataFrame:
+    return reaching.select("window", "is_literal", "item", F.col("at").alias("item_at"), *sides).distinct()
+
+
+def _without_stock(items: DataFrame, windows: DataFrame, matching: Matching) -> tuple[DataFrame, DataFrame]:
+    """The items with the places of their `stock` tokens, and those of their stored windows that are evidence."""
+    holders = windows.join(items.selectExpr("item", "xxhash64(forms.template) AS template"), "item")
+    shared = holders.groupBy("window").agg(F.count_distinct("template").alias("templates"))
+    shared, n_shared = materialize_counted(shared.where(F.col("templates") > matching.most_templates))
+    no_stock = F.array().cast("array<int>")
+    if not n_shared:
+        return items.withColumn("stock", no_stock), windows
+    windows = lookup_join(windows, shared, "window", "left")
+    starts = F.collect_set("item_at").alias("starts")
+    phrases = windows.where("is_literal AND templates IS NOT NULL").groupBy("item").agg(starts)
+    covered = F.expr("array_distinct(flatten(transform(starts, at -> sequence(at, at + width - 1))))")
+    judged = items.join(phrases, "item", "left").withColumn("all_stock", F.array_size(covered) == F.col("n_tokens"))
+    items = materialize(judged.withColumn("stock", F.when(~F.col("all_stock"), covered).otherwise(no_stock)))
+    evidence = windows.join(items.select("item", "all_stock"), "item").where("templates IS NULL OR all_stock")
+    return items, materialize(evidence.drop("templates", "all_stock"))
+
+
+def _window_matches(docs: DataFrame, index: DataFrame, size: int, widths: list[int]) -> DataFrame:
     """`row, item, shift, item_at, is_literal, words` for each window that a document shares with an item.
 
-    The items' windows are counted and broadcast in blocks of a bounded size. A benchmark too large for
-    one block costs another scan of the corpus per block, which is far less than shuffling its windows.
+    `index` has at most `size` windows of the items, and is broadcast if they are few. Else a bitmap of them
+    is, and only the windows that it lets through are shuffled, with the words around them.
     """
-    widths = sorted(items.agg(F.collect_set("width")).first()[0]) or [1]
-    index, size = materialize_counted(_item_windows(items, widths))
-    blocks = max(1, math.ceil(size / broadcast_rows(docs.sparkSession)))
     probes = _windows(docs.select(row_key().alias("row"), canonical_forms(whole_text()).alias("forms")), "row", widths)
+    index = index.drop("is_literal")
+    if size <= broadcast_rows(docs.sparkSession):
+        joined = probes.withColumn("inside", F.col("at")).join(F.broadcast(index), "window")
+    else:
+        back, ahead = index.selectExpr("coalesce(-min(before.step), 0)", "coalesce(max(after.step), 0)").first()
+        likely = with_bitmap_probe(probes, index.select("window"), size, "is_likely").where("is_likely")
+        around = f"slice(words, at - inside + 1, inside + {max(ahead + 1, *widths)}) AS words"
+        likely = likely.selectExpr("row", "at", "width", "is_literal", "window", f"least(at, {back}) AS inside", around)
+        joined = salted_join(materialize(likely), index, "window", "inner", spread_by=["row", "at"])
     has_fixed_word = """
         before IS NULL AND after IS NULL
-        OR get(words, at + before.step) = before.word OR get(words, at + after.step) = after.word
+        OR get(words, inside + before.step) = before.word OR get(words, inside + after.step) = after.word
     """
-    matched = ["row", "item", "at - item_at AS shift", "item_at", "is_literal", "slice(words, at + 1, width) AS words"]
-    found = []
-    for block in range(blocks):
-        own = index.where(F.pmod(F.xxhash64(*index.columns), F.lit(blocks)) == block)
-        found.append(materialize(probes.join(F.broadcast(own), "window").where(has_fixed_word).selectExpr(*matched)))
-    return reduce(DataFrame.union, found)
+    matched = ["row", "item", "at - item_at AS shift", "item_at", "is_literal"]
+    return materialize(joined.where(has_fixed_word).selectExpr(*matched, "slice(words, inside + 1, width) AS words"))
 
 
 def _occurrences(matches: DataFrame, items: DataFrame) -> DataFrame:
     """Each matched token of each occurrence with its `slot`, both its fillers, and the occurrence's `consistency`.
 
     Only a slot that repeats in the item, or a name merged with another, can tell anything. The
-    consistency is the share of these that are filled rightly, and 1 if there are none. `has_wording`
+    consistency is the share of these that are filled rightly, and 1 if there are none. Numbers are often
+    equal by mere chance, so they are judged apart, with every kept word in their favour. `has_wording`
     says whether the occurrence keeps enough fixed words and unchanged names, as `Matching` describes.
     """
     tokens = matches.select(*_OCCURRENCE, "item_at", "is_literal", F.posexplode("words").alias("step", "word"))
     place = F.struct("item", (F.col("item_at") + F.col("step")).alias("at")).alias("place")
     covered = tokens.groupBy(*_OCCURRENCE, place, "word").agg(F.bool_or("is_literal").alias("is_literal"))
     originals = items.selectExpr("*", "posexplode(forms.template) AS (at, slot)").selectExpr(
-        "struct(item, at) AS place", "item_id", "n_tokens", "n_wording", "width", "slot", "forms.words[at] AS original"
+        "struct(item, at) AS place",
+        *("item_id", "n_tokens", "n_wording", "width", "slot"),
+        "forms.words[at] AS original",
+        "array_contains(stock, at) AS is_stock",
+        "n_tokens - size(stock) AS n_own",
     )
     paired = lookup_join(covered, originals, "place").repartition("row", "item")
 
@@ -179,15 +210,17 @@ def _occurrences(matches: DataFrame, items: DataFrame) -> DataFrame:
     is_telling = F.col("slot").isin(NUMBER, NAME, UNIT) & ((F.count("*").over(same_original) > 1) | is_merged)
     judged = paired.withColumn("is_right", F.when(is_telling, ~is_split & ~is_merged).cast("int"))
     occurrence = Window.partitionBy(*_OCCURRENCE)
-    consistency = F.coalesce(F.avg("is_right").over(occurrence), F.lit(1.0))
     is_kept = ~F.col("slot").isin(NUMBER, UNIT, PRONOUN) & (F.col("word") == F.col("original"))
     kept, is_whole = F.count_if(is_kept).over(occurrence), F.count("*").over(occurrence) == F.col("n_tokens")
+    numbers, others = (F.when(test, F.col("is_right")) for test in (F.col("slot") == NUMBER, F.col("slot") != NUMBER))
+    of_numbers = F.try_divide(F.sum(numbers).over(occurrence) + kept, F.count(numbers).over(occurrence) + kept)
+    consistency = F.least(of_numbers, F.avg(others).over(occurrence), F.lit(1.0))
     has_wording = (2 * kept >= F.col("width")) | is_whole & (kept >= F.col("n_wording"))
     return judged.withColumns({"consistency": consistency, "has_wording": has_wording})
 
 
 def _items(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """`item, item_id, forms, n_tokens, width, n_wording`, where `item` tells even those items apart that share an id.
+    """`item, item_id, forms, n_tokens, width, n_wording, may_vary`. `item` tells even items with one id apart.
 
     An item's wording is its fixed words and openers or, if it has none, its names.
     """
@@ -198,7 +231,8 @@ def _items(benchmark: DataFrame, matching: Matching) -> DataFrame:
     wording = F.filter("forms.words", lambda word, at: (F.col("forms.template")[at] == word) | word.isin(OPENERS))
     names = F.filter("forms.template", lambda slot: slot == NAME)
     n_wording = F.size(F.when(F.size(wording) > 0, wording).otherwise(names))
-    return sized.withColumn("n_wording", n_wording).where(F.col("n_tokens") >= matching.min_item_tokens)
+    may_vary = F.col("n_tokens") >= matching.min_template_tokens
+    return sized.withColumns({"n_wording": n_wording, "may_vary": may_vary}).where("n_tokens > 0")
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
@@ -206,18 +240,21 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
 
     def compute() -> DataFrame:
         items = _items(benchmark, matching)
-        tokens = _occurrences(_window_matches(docs, items), items)
+        widths = sorted(items.agg(F.collect_set("width")).first()[0]) or [1]
+        windows, size = materialize_counted(_item_windows(items, widths))
+        items, index = _without_stock(items, windows, matching)
+        tokens = _occurrences(_window_matches(docs, index, size, widths), items)
         is_variant = F.col("has_wording") & (F.col("consistency") >= matching.min_consistency)
-        proven = tokens.where(F.col("is_literal") | is_variant)
-        pair = ["row", "item", "item_id", "n_tokens"]
+        proven = tokens.where((F.col("is_literal") | is_variant) & ~F.col("is_stock"))
+        pair = ["row", "item", "item_id", "n_own"]
         places = proven.groupBy(*pair, "place").agg(F.expr("bool_and(word <> original) AS is_changed"))
         pairs = places.groupBy(*pair).agg(
             F.expr("count(*) AS matched_tokens"),
-            F.expr("count(*) / n_tokens AS share"),
+            F.expr("count(*) / n_own AS share"),
             F.expr("count_if(is_changed) AS changed_slots"),
         )
         is_leak = (F.col("matched_tokens") >= matching.min_tokens) | (F.col("share") >= matching.min_share)
-        return pairs.where(is_leak).drop("item", "n_tokens")
+        return pairs.where(is_leak).drop("item", "n_own")
 
     return materialize_result(compute)
 
@@ -227,6 +264,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Ma
 
     `benchmark` has `item_id` and `text`. Null and empty texts on either side match nothing, and a
     repeated item counts once. Rows and items with a null or shared id are judged by their own texts.
+    No item is too short to match, so leave out of `benchmark` those that are everyday phrases.
     """
     leak = F.struct("item_id", "matched_tokens", "share", "changed_slots")
     by_row = _leaks(docs, benchmark, matching).groupBy("row").agg(F.sort_array(F.collect_list(leak)).alias("leaks"))

@@ -1,13 +1,16 @@
 """Literal and re-parameterised leaks of made-up questions, and the corpus against a plain search."""
 
+import random
 import re
 
 from cornerwise.llm import queries
 from cornerwise.llm.decontamination import contamination, drop_contaminated
 from cornerwise.operators.skew import BROADCAST_ROWS_SETTING
 from cornerwise.session import configured
+from cornerwise.sources.tables import input_table
 from tests.llm.support import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support.compare import assert_rows, rows_of
+from tests.support.executions import recorded
 from tests.support.tables import frame, read_rows
 
 QUESTION = (
@@ -15,6 +18,8 @@ QUESTION = (
     "Then {} carries {} baskets home for {}. How many {} has {} walked in all?"
 )
 ORIGINAL = QUESTION.format("Ada", 3, "miles", "Ben", "Ada", 12, "Ben", "miles", "she")
+CHINESE = "一个农夫有3只鸭子，每天能得到几个蛋？"
+DUCKS = "{} has {} ducks and each duck lays {} eggs. How many eggs are there altogether?"
 ITEMS = [
     (1, ORIGINAL),
     (1, ORIGINAL),
@@ -24,6 +29,8 @@ ITEMS = [
     (None, prose(0, 40)),
     (5, None),
     (6, ""),
+    (7, CHINESE),
+    (8, DUCKS.format("Janet", 3, 3)),
 ]
 # Each text, and the item, matched tokens and changed slots of its leaks.
 CASES = {
@@ -39,7 +46,11 @@ CASES = {
     "What is 5 times 6, exactly?": [(2, 6, 2)],
     "1 2 3 5 8 13 21 34 55 89 144 233 377 610": [(3, 14, 0)],
     " ".join(map(str, range(100, 140))): [],
-    "Yes or no?": [],
+    "Yes or no?": [(4, 3, 0)],
+    "Maybe or no?": [],
+    f"今天的问题是{CHINESE}请回答": [(7, 17, 0)],
+    CHINESE.replace("3", "12"): [(7, 17, 1)],
+    DUCKS.format("Carla", 4, 6): [(8, 16, 3)],
     f"{prose(5, 80_000)} {prose(0, 40)}": [(None, 40, 0)],
 }
 ROWS = [(n, f"{prose(n + 10, n)} {text} {prose(n + 50, 9)}") for n, text in enumerate(CASES)]
@@ -61,7 +72,7 @@ def test_consistent_variants_are_caught_and_lookalikes_are_not(spark):
     assert_leaks(spark)
 
 
-def test_a_benchmark_too_large_to_broadcast_is_matched_in_blocks(spark, as_if_large):
+def test_a_benchmark_too_large_to_broadcast_gives_the_same_leaks(spark, as_if_large):
     with configured(spark, {BROADCAST_ROWS_SETTING: "60"}):
         assert_leaks(spark)
 
@@ -112,6 +123,49 @@ def test_questions_that_are_mostly_slots_are_caught_and_tables_are_not(spark):
     assert_rows(kept, [(n,) for n, leaks in enumerate(cases.values()) if not leaks])
 
 
+def test_a_large_benchmark_costs_no_further_scan_of_the_corpus(spark, small_dir):
+    docs, items = (input_table(spark, small_dir, name) for name in ("documents", "benchmark"))
+    with configured(spark, {BROADCAST_ROWS_SETTING: "100"}), recorded(spark, "Scan parquet") as scans:
+        drop_contaminated(docs, items)
+    assert sum("documents.parquet" in scan.description for scan in scans) == 1
+
+
+def test_an_instruction_that_many_items_share_leaks_none_of_them(spark):
+    instruction = prose(1, 18)
+    items = [(n, f"{instruction} {prose(100 + n, 2 + n % 20).capitalize()}") for n in range(200)]
+    rows = [(-1, f"{instruction} Then {prose(2, 30)}"), (-2, instruction), *items[:20]]
+    found = contamination(documents(spark, rows), benchmark(spark, items))
+    assert_rows(found.select("doc_id", "leaks.item_id"), [(n, [n] if n >= 0 else []) for n, _ in rows])
+    alone = contamination(documents(spark, rows[1:2]), benchmark(spark, [*items, (999, instruction)]))
+    assert_rows(alone.select("leaks.item_id"), [([999],)])
+
+
+def test_generated_variants_leak_what_a_plain_template_matcher_finds(spark):
+    chance, names = random.Random(6), ["Ada", "Ben", "Cy", "Dee", "Eve", "Flo"]
+    slots = {"first": "[A-Z][a-z]+", "second": "[A-Z][a-z]+", "unit": "(?:km|euros|cups)"}
+
+    def filled(template: list[str]) -> str:
+        fillers = dict(zip(slots, [*chance.sample(names, 2), chance.choice(["km", "euros", "cups"])]))
+        return " ".join(str(chance.randint(2, 4)) if word == "#" else fillers.get(word, word) for word in template)
+
+    def pattern(template: list[str]) -> str:
+        def part(place: int, word: str) -> str:
+            if word in slots:
+                return f"(?P={word})" if word in template[:place] else f"(?P<{word}>{slots[word]})"
+            return word.replace("#", "[0-9]+")
+
+        return " ".join(part(place, word) for place, word in enumerate(template))
+
+    parts = [prose(n, chance.randint(9, 25)).split() + ["#"] * 3 + chance.choices([*slots], k=5) for n in range(40)]
+    templates = [chance.sample(own, len(own)) for own in parts]
+    quoted = (map(filled, chance.sample(templates, n % 3)) for n in range(300))
+    rows = [(n, " ".join([prose(500 + n, 9), *own, prose(900 + n, 9)])) for n, own in enumerate(quoted)]
+    expected = [(n, [item for item, own in enumerate(templates) if re.search(pattern(own), text)]) for n, text in rows]
+    found = contamination(documents(spark, rows), benchmark(spark, list(enumerate(map(filled, templates)))))
+    assert sum(len(items) for _, items in expected) == 300
+    assert_rows(found.select("doc_id", "leaks.item_id"), expected)
+
+
 def test_empty_tables(spark):
     assert contamination(documents(spark, []), benchmark(spark)).isEmpty()
     assert_rows(contamination(documents(spark, [(1, ORIGINAL)]), benchmark(spark, [])), [(1, [])])
