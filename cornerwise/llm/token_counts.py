@@ -7,6 +7,7 @@ Nothing is shuffled.
 """
 
 import math
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,6 +30,8 @@ _UNKNOWN_PENALTY = 10.0
 # The text whose pre-tokens are made distinct together, and the pre-tokens that go into one trie.
 _CHUNK_BYTES = 24 << 20
 _TRIE_BYTES = 1 << 17
+# Longer prefixes are hardly ever shared, and get no nodes.
+TRIE_DEPTH = 4_096
 
 
 @dataclass(frozen=True)
@@ -64,11 +67,12 @@ class UnigramModel:
 class ForwardTrie:
     """A trie of pre-tokens. Each node holds the best score of its prefix, and the tokens that this takes."""
 
-    def __init__(self, model: UnigramModel):
+    def __init__(self, model: UnigramModel, depth: int = TRIE_DEPTH):
         # Whatever ends a piece is listed, so that a search backwards stops at the first miss.
         self._endings = {piece[cut:]: -math.inf for piece in model.scores for cut in range(1, len(piece))}
         self._endings |= model.scores
         self._unknown_score, self._byte_fallback = model.unknown_score, model.byte_fallback
+        self._depth, self._longest_piece = depth, max(map(len, model.scores), default=1)
         self.clear()
 
     def clear(self) -> None:
@@ -83,13 +87,13 @@ class ForwardTrie:
         """Score those prefixes of a pre-token that are new, and return the count at its terminal."""
         children, scores, counts, endings = self._children, self._scores, self._counts, self._endings
         node, path = 0, [0]
-        for end, char in enumerate(pre_token, 1):
+        for end, char in enumerate(pre_token[: self._depth], 1):
             parent, edge = node, node << 21 | ord(char)
             node = children.get(edge)
             if node is None:
                 score, tokens = endings.get(char, -math.inf), 1
                 if score == -math.inf:
-                    score, tokens = self._unknown_score, len(char.encode()) if self._byte_fallback else 1
+                    score, tokens = self._unknown(char)
                 best, count = scores[parent] + score, counts[parent] + tokens
                 start = end - 2
                 while start >= 0 and (score := endings.get(pre_token[start:end])) is not None:
@@ -102,7 +106,26 @@ class ForwardTrie:
                 scores.append(best)
                 counts.append(count)
             path.append(node)
-        return counts[node]
+        return counts[node] if len(pre_token) <= self._depth else self._count_with_tail(pre_token, path)
+
+    def _unknown(self, char: str) -> tuple[float, int]:
+        return self._unknown_score, len(char.encode()) if self._byte_fallback else 1
+
+    def _count_with_tail(self, pre_token: str, path: list[int]) -> int:
+        """Go on beyond the trie, keeping only the scores that the longest piece can reach back to."""
+        # Counts are negated, so that the largest pair is the likeliest and then the shortest segmentation.
+        recent = deque(((self._scores[node], -self._counts[node]) for node in path), self._longest_piece)
+        for end in range(len(path), len(pre_token) + 1):
+            ways = []
+            for length, (earlier_score, earlier_count) in enumerate(reversed(recent), 1):
+                score, tokens = self._endings.get(pre_token[end - length : end]), 1
+                if length == 1 and score in (None, -math.inf):
+                    score, tokens = self._unknown(pre_token[end - 1])
+                if score is None:
+                    break
+                ways.append((earlier_score + score, earlier_count - tokens))
+            recent.append(max(ways))
+        return -recent[-1][1]
 
 
 def _terminal_counts(words: pa.Array, trie: ForwardTrie) -> np.ndarray:
