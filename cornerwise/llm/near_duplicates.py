@@ -246,7 +246,8 @@ def _connect(bags: list[probminhash.Bag], probes: np.ndarray, threshold: float)
     """The first member of each bag's class, where every link has at least one end among the `probes`.
 
     A pair is skipped only if it is already connected, or if the weight that its two documents share
-    with anyone here cannot reach the threshold.
+    with anyone here, or with each other, cannot reach the threshold. One pass over the shingles tells the
+    latter for all partners of a probe, so pages that only share a template are never compared one by one.
     """
     roots = np.arange(len(bags))
     shares = np.ones(len(bags))
@@ -259,7 +260,14 @@ def _connect(bags: list[probminhash.Bag], probes: np.ndarray, threshold: float)
     for probe in np.flatnonzero(probes):
         untried[probe] = False
         possible = probminhash.similarity_bound(shares[probe], shares) >= threshold
-        for other in np.flatnonzero(untried & possible & (roots != roots[probe])):
+        possible &= untried & (roots != roots[probe])
+        if possible.sum() > 3:
+            in_probe = np.zeros(len(holders))
+            in_probe[distinct[firsts[probe] :][: len(bags[probe].shingles)]] = bags[probe].weights
+            in_probe = in_probe[distinct]
+            own, others = (np.add.reduceat(shared, firsts) for shared in (in_probe, weights * (in_probe > 0)))
+            possible &= probminhash.similarity_bound(own, others) >= threshold
+        for other in np.flatnonzero(possible):
             low, high = sorted((roots[probe], roots[other]))
             if low != high and probminhash.probability_jaccard(bags[probe], bags[other]) >= threshold:
                 roots[roots == high] = low

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cornerwise.llm import probminhash, queries
+from cornerwise.llm import near_duplicates, probminhash, queries
 from cornerwise.llm.near_duplicates import Resemblance, drop_near_duplicates, near_duplicate_classes
 from tests.llm.support import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support.compare import assert_rows, rows_of
@@ -113,3 +113,15 @@ def test_the_corpus_has_the_classes_of_comparing_all_pairs(spark, small_dir):
     expected = plain_classes([(row["doc_id"], row["text"]) for row in read_rows(small_dir, "documents")])
     assert any(is_duplicate for *_, is_duplicate in expected)
     assert_rows(queries.duplicate_classes(spark, small_dir), expected)
+
+
+def test_pages_of_one_template_are_not_compared_pair_by_pair(monkeypatch):
+    chance, compared, exact = random.Random(9), [], probminhash.probability_jaccard
+    fields = ([prose(100 * field + chance.randrange(20), 12) for field in range(1, 7)] for _ in range(300))
+    texts = [" ".join([prose(0, 200), *own]) for own in fields]
+    bags = [probminhash.shingle_bag(own, 5) for own in probminhash.word_hashes(pa.array([*texts, f"{texts[7]} more"]))]
+    linked = [(a, b) for b in range(301) for a in range(b) if exact(bags[a], bags[b]) >= 0.8]
+    monkeypatch.setattr(probminhash, "probability_jaccard", lambda *pair: compared.append(pair) or exact(*pair))
+    roots = near_duplicates._connect(bags, np.ones(301, bool), 0.8)
+    assert (7, 300) in linked and all(roots[a] == roots[b] for a, b in linked)
+    assert len(set(roots)) >= 301 - len(linked) and len(compared) < 300
