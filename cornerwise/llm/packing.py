@@ -7,10 +7,12 @@ size, each a fair sample of all lengths, and every group is packed by a task of
 import math
 from bisect import bisect_right, insort
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,21 +20,29 @@ from pyspark.sql.types import StructType
 from cornerwise.llm.corpus import unused_name
 from cornerwise.llm.vocabulary import Vocabulary, tokenize
 from cornerwise.operators.skew import hot_keys, hot_rows, shuffle_partitions
+from cornerwise.schemas import ddl
 from cornerwise.sources.folders import materialize_counted
 
 SEQUENCE_TOKENS = 2048
 GROUP_PIECES = 20_000
+# Groups are smaller where a task holds the ids too.
+GROUP_PIECES_WITH_IDS = 4_000
 ID_BYTES = 4
 
+_LISTS = dict.fromkeys(["doc_ids", "starts", "lengths"], "array<bigint>")
+_SEQUENCE = {"sequence_id": "bigint", **_LISTS, "ids": "binary"}
 
-def document_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+
+def document_pieces(
+    docs: DataFrame, vocabulary: Vocabulary, capacity: int = SEQUENCE_TOKENS, id_bytes: int = ID_BYTES
+) -> DataFrame:
     """`doc_id, piece, start, length, ids`: each row's ids and end id in pieces of at most `capacity`.
 
     Only the first piece of a document can be shorter than `capacity`, and an empty text is the end id
-    alone. `ids` holds unsigned little-endian 32-bit numbers. Every row is a document of its own,
+    alone. `ids` holds unsigned little-endian numbers of `id_bytes`. Every row is a document of its own,
     also where its id is null or repeated.
     """
-    pieces = tokenize(docs, vocabulary, ID_BYTES).selectExpr(
+    pieces = tokenize(docs, vocabulary, id_bytes).selectExpr(
         "*",
         f"(n_tokens - 1) % {capacity} + 1 AS first_length",
         f"explode(sequence(0, int((n_tokens - 1) DIV {capacity}))) AS piece",
@@ -42,7 +52,7 @@ def document_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = SEQ
         "piece",
         f"IF(piece = 0, 0, first_length + (piece - 1L) * {capacity}) AS start",
         f"IF(piece = 0, first_length, {capacity}) AS length",
-        f"substring(ids, int(start * {ID_BYTES} + 1), int(length * {ID_BYTES})) AS ids",
+        f"substring(ids, int(start * {id_bytes} + 1), int(length * {id_bytes})) AS ids",
     )
 
 
@@ -107,16 +117,15 @@ def fill_bins(lengths: Sequence[int], capacity: int) -> Iterator[list[int]]:
         yield items
 
 
-def best_two_fit(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces: int = GROUP_PIECES) -> DataFrame:
-    """Add `sequence_id` and the gapless `offset` there to pieces with `doc_id`, `piece` and `length`.
-
-    Other columns travel with their piece, except that the two new ones replace their namesakes.
-    Equally long pieces are taken in the order of a hash. A task holds about `group_pieces` rows, and
-    each group leaves at most one sequence half empty.
-    """
+def _pack_in_groups(
+    pieces: DataFrame,
+    capacity: int,
+    group_pieces: int,
+    described: Callable[[pa.Table, dict[int, list[int]]], pa.Table],
+    schema: StructType | str,
+) -> DataFrame:
+    """What `described` makes of each group's pieces and of its sequences, which list their rows under their id."""
     spark = pieces.sparkSession
-    pieces = pieces.drop("sequence_id", "offset")
-    schema = StructType(list(pieces.schema.toNullable())).add("sequence_id", "long").add("offset", "long")
     draw, group = unused_name(pieces, "draw"), unused_name(pieces, "group")
     stored, count = materialize_counted(pieces.withColumn(draw, F.xxhash64("doc_id", "piece", "length")))
     groups = max(1, math.ceil(count / group_pieces))
@@ -127,30 +136,52 @@ def best_two_fit(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_piece
 
     def pack(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
         rows = rows.sort_by(draw).drop_columns([draw, group])
-        lengths, first_id = rows["length"].to_pylist(), key[0].as_py()
+        bins = enumerate(fill_bins(rows["length"].to_pylist(), capacity))
+        return described(rows, {key[0].as_py() + number * groups: items for number, items in bins})
+
+    dealt = stored.withColumn(group, F.pmod(dealt_by, F.lit(groups)).cast("int"))
+    evenly = dealt.repartitionById(min(groups, shuffle_partitions(spark)), group)
+    return evenly.groupBy(group).applyInArrow(pack, schema)
+
+
+def best_two_fit(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces: int = GROUP_PIECES) -> DataFrame:
+    """Add `sequence_id` and the gapless `offset` there to pieces with `doc_id`, `piece` and `length`.
+
+    Other columns travel with their piece, except that the two new ones replace their namesakes.
+    Equally long pieces are taken in the order of a hash. A task holds about `group_pieces` rows, and
+    each group leaves at most one sequence half empty. Only the places of pieces that agree in all three
+    columns can depend on the layout of the table.
+    """
+
+    def with_places(rows: pa.Table, sequences: dict[int, list[int]]) -> pa.Table:
+        lengths = rows["length"].to_pylist()
         sequence_ids, offsets = [0] * len(lengths), [0] * len(lengths)
-        for number, items in enumerate(fill_bins(lengths, capacity)):
+        for sequence_id, items in sequences.items():
             offset = 0
             for item in items:
-                sequence_ids[item], offsets[item] = first_id + number * groups, offset
+                sequence_ids[item], offsets[item] = sequence_id, offset
                 offset += lengths[item]
         return rows.append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
 
-    dealt = stored.withColumn(group, F.pmod(dealt_by, F.lit(groups)).cast("int"))
-    evenly = dealt.repartitionById(min(groups, shuffle_partitions(spark)), group)
-    return evenly.groupBy(group).applyInArrow(pack, schema)
+    pieces = pieces.drop("sequence_id", "offset")
+    schema = StructType(list(pieces.schema.toNullable())).add("sequence_id", "long").add("offset", "long")
+    return _pack_in_groups(pieces, capacity, group_pieces, with_places, schema)
 
 
-def packed_sequences(packed: DataFrame) -> DataFrame:
-    """`sequence_id, doc_ids, lengths, ids`: the packed pieces joined up, with the bounds for an attention mask."""
-    pieces = F.expr("array_sort(collect_list(struct(offset, doc_id, length, ids))) AS pieces")
-    return (
-        packed.groupBy("sequence_id")
-        .agg(pieces)
-        .selectExpr(
-            "sequence_id",
-            "pieces.doc_id AS doc_ids",
-            "pieces.length AS lengths",
-            "aggregate(pieces.ids, X'', (joined, ids) -> concat(joined, ids)) AS ids",
-        )
-    )
+def packed_sequences(
+    pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces: int = GROUP_PIECES_WITH_IDS
+) -> DataFrame:
+    """`sequence_id, doc_ids, starts, lengths, ids`: `document_pieces` placed as by `best_two_fit`, and joined up.
+
+    The three lists describe a sequence's pieces in order, and so give the bounds for an attention mask.
+    Sequences are joined in the task that packs them, so the ids are shuffled only once.
+    """
+
+    def joined(rows: pa.Table, sequences: dict[int, list[int]]) -> pa.Table:
+        bounds, order = [0, *accumulate(map(len, sequences.values()))], [*chain(*sequences.values())]
+        columns = (rows[name].take(order).combine_chunks() for name in ("doc_id", "start", "length", "ids"))
+        *lists, ids = (pa.ListArray.from_arrays(bounds, column) for column in columns)
+        return pa.table([list(sequences), *lists, pc.binary_join(ids, b"")], list(_SEQUENCE))
+
+    needed = pieces.select("doc_id", "piece", "start", "length", "ids")
+    return _pack_in_groups(needed, capacity, group_pieces, joined, ddl(_SEQUENCE))

@@ -1,13 +1,14 @@
 """Ready-made corpus queries: functions of `(spark, data_dir)` over whole tables, with the usual parameters.
 
-The folder holds the Parquet tables `documents` (`doc_id, text, lang, source`), `benchmark` (`item_id, text`)
-and `labels` (`doc_id, quality, toxic`).
+The folder holds the Parquet tables `documents` (`doc_id, text, lang, source`), `benchmark` (`item_id, text`),
+`labels` (`doc_id, quality, toxic`) and `conversations` (`conv_id, turn, role, text`).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cornerwise.llm import (
+    chat,
     credentials,
     decontamination,
     filter_audit,
@@ -17,6 +18,7 @@ from cornerwise.llm import (
     packing,
     pii,
     spelling,
+    syncmers,
 )
 from cornerwise.llm.corpus import read_documents
 from cornerwise.llm.token_counts import UnigramModel, count_tokens
@@ -52,15 +54,10 @@ def training_shards(spark: SparkSession, data_dir: str, output: str | None = Non
     return stored.join(contents.hint("merge"), "slot")
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """Each piece of each document with its place in a packed sequence, and a checksum in place of its ids."""
-    pieces = packing.document_pieces(docs, Vocabulary.load())
-    return packing.best_two_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
-
-
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The `packing_plan` of all documents, for sequences of 2,048 tokens."""
-    return packing_plan(read_documents(spark, data_dir))
+    """Each piece of each document with its place in a sequence of 2,048 tokens, and a checksum in place of its ids."""
+    pieces = packing.document_pieces(read_documents(spark, data_dir), Vocabulary.load())
+    return packing.best_two_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +102,17 @@ def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicate_classes(read_documents(spark, data_dir))
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation in the chat template, with the spans of the assistant's texts, on which a model is trained."""
+    return chat.format_conversations(input_table(spark, data_dir, "conversations"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint of closed syncmers, from which its likeness to any other can be told."""
+    anchored = read_documents(spark, data_dir).select("doc_id", syncmers.anchors(F.col("text")).alias("anchors"))
+    return anchored.select("doc_id", syncmers.fingerprint(F.col("anchors")).alias("fingerprint"))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document leaks benchmark items, the largest share of an item that it holds, and the items."""
     found = decontamination.contamination(read_documents(spark, data_dir), input_table(spark, data_dir, "benchmark"))

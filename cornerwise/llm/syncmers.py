@@ -3,8 +3,8 @@
 A k-mer, here a run of k words, is a closed syncmer if the smallest of its inner runs of s words is the
 first or the last one. That depends on the k-mer alone, so a passage yields the same anchors wherever
 it stands and whatever surrounds it. About 2 / (k - s + 1) of the k-mers are anchors, and any passage
-of 2k - s - 1 words holds one. Half of a short text is less than that, so `likeness` compares such a text
-by its k-mers of characters, and by all of them, since they are too few to sample.
+of 2k - s - 1 words holds one. Such anchors cover a text's first and last words poorly, and a short text
+has no others. Every fingerprint therefore also has the closed syncmers of the characters at both ends.
 
 Everything here is a column expression that runs in the JVM and needs no shuffle.
 """
@@ -16,103 +16,107 @@ from cornerwise.llm.corpus import let, window_starts
 
 KMER_WORDS = 6
 INNER_WORDS = 2
-KMER_CHARACTERS = 6
+KMER_CHARACTERS = 4
+INNER_CHARACTERS = 2
+END_CHARACTERS = 32
+
+# A feature of words stands for about this many times as much text as a syncmer of characters.
+_WORD_WEIGHT = 5
+_STORED = ("positions", "hashes", "ends")
 
 # A word ends at white space. In the East Asian scripts, which do without it, each character is one.
 _WORD = r"[^\s\u2E80-\u9FFF]+|\S"
 
 
-def anchors(text: Column, k: int = KMER_WORDS, s: int = INNER_WORDS) -> Column:
-    """The closed syncmers of a text in order, as a struct of arrays.
+def _closed_syncmers(units: Column, k: int, s: int) -> Column:
+    """The struct `positions, hashes` of the closed syncmers in an array of words or characters."""
+    last = k - s
 
-    `positions` counts the words before each, and `hashes` has its 32-bit hash. `features` is what
-    `likeness` compares. Inner runs are ordered by hash, and a tie with an edge counts for the edge. A text
-    too short to hold a syncmer, such as a null or empty one, has a single anchor made of all its words.
-    `is_short` says that half of the `text` need not hold a syncmer.
-    """
-    if not 0 < s < k - 1:
-        raise ValueError("an inner run must have at least one word and two fewer than the k-mer")
-    last, whole = k - s, F.coalesce(text, F.lit(""))
+    def from_inner_runs(runs: Column) -> Column:
+        def is_closed(at: Column) -> Column:
+            inner = [runs[at + n] for n in range(1, last)]
+            return F.least(runs[at], runs[at + last]) <= (F.least(*inner) if last > 2 else inner[0])
 
-    def from_words(words: Column) -> Column:
-        def from_inner_runs(runs: Column) -> Column:
-            def is_closed(at: Column) -> Column:
-                inner = [runs[at + n] for n in range(1, last)]
-                return F.least(runs[at], runs[at + last]) <= (F.least(*inner) if last > 2 else inner[0])
+        def kmer_hash(at: Column) -> Column:
+            return F.hash(runs[at], *(runs[at + n] for n in (*range(s, last, s), last)))
 
-            def kmer_hash(at: Column) -> Column:
-                return F.hash(runs[at], *(runs[at + n] for n in (*range(s, last, s), last)))
+        def hashed(positions: Column) -> Column:
+            return F.struct(positions.alias("positions"), F.transform(positions, kmer_hash).alias("hashes"))
 
-            def from_positions(positions: Column) -> Column:
-                has_any = F.size(positions) > 0
-                hashes = F.when(has_any, F.transform(positions, kmer_hash)).otherwise(F.array(F.hash(words)))
-                places = F.when(has_any, positions).otherwise(F.lit([0]))
-                is_short = _is_short(words, 2 * k - s - 1).alias("is_short")
-                return let(hashes, lambda own: _with_features(places, own, is_short, whole.alias("text")))
+        return let(F.filter(window_starts(runs, last + 1), is_closed), hashed)
 
-            return let(F.filter(window_starts(runs, last + 1), is_closed), from_positions)
+    def run_hash(at: Column) -> Column:
+        return F.xxhash64(units[at], *(units[at + n] for n in range(1, s)))
 
-        def run_hash(at: Column) -> Column:
-            return F.xxhash64(words[at], *(words[at + n] for n in range(1, s)))
+    return let(F.transform(window_starts(units, s), run_hash), from_inner_runs)
 
-        return let(F.transform(window_starts(words, s), run_hash), from_inner_runs)
 
-    return let(F.regexp_extract_all(whole, F.lit(_WORD), 0), from_words)
+def _end_syncmers(words: Column) -> Column:
+    """The distinct closed syncmers of a text's first and last characters. Padding gives even a single letter some."""
 
+    def hashes(end: Column) -> Column:
+        return let(F.split(end, ""), lambda own: _closed_syncmers(own, KMER_CHARACTERS, INNER_CHARACTERS)["hashes"])
 
-def _is_short(words: Column, sure: int) -> Column:
-    """Whether the first or the last half of a text, in words or in characters, has fewer than `sure` whole words."""
+    def padded(first: int | Column) -> Column:
+        padding = F.lit("\n" * (KMER_CHARACTERS - 1))
+        return F.concat(padding, F.array_join(F.slice(words, first, END_CHARACTERS), " "), padding)
 
-    def length(part: Column) -> Column:
-        return F.length(F.array_join(part, " "))
+    length, last_words = F.lit(END_CHARACTERS), F.greatest(F.size(words) - END_CHARACTERS, F.lit(0)) + 1
+    both = F.array(F.left(padded(1), length), F.right(padded(last_words), length))
+    return F.array_distinct(F.flatten(F.transform(both, hashes)))
 
-    longer_end = F.greatest(length(F.slice(words, 1, sure)), length(F.slice(words, -sure, sure)))
-    return (F.size(words) < 2 * sure) | (2 * longer_end > length(words))
 
+def anchors(text: Column, k: int = KMER_WORDS, s: int = INNER_WORDS) -> Column:
+    """The closed syncmers of a text in order, as a struct of arrays.
 
-def _with_features(positions: Column, hashes: Column, *fields: Column) -> Column:
-    """The features are the distinct anchors, and each anchor together with the next one and the distance to it."""
+    `positions` counts the words before each, and `hashes` has its 32-bit hash. `ends` has the hashes of those
+    of characters, and `features` follows from the first two. Inner runs are ordered by hash, and a tie with an
+    edge counts for the edge. A text too short to hold a syncmer of words, such as a null or empty one, has
+    a single anchor made of all its words.
+    """
+    if not 0 < s < k - 1:
+        raise ValueError("an inner run must have at least one word and two fewer than the k-mer")
 
-    def step(n: Column) -> Column:
-        return F.hash(hashes[n], hashes[n + 1], positions[n + 1] - positions[n])
+    def from_words(words: Column) -> Column:
+        def completed(found: Column) -> Column:
+            whole = F.struct(F.lit([0]).alias("positions"), F.array(F.hash(words)).alias("hashes"))
+            return F.when(F.size(found["hashes"]) > 0, found).otherwise(whole).withField("ends", _end_syncmers(words))
+
+        return let(_closed_syncmers(words, k, s), completed)
 
-    features = F.array_union(hashes, F.transform(window_starts(hashes, 2), step))
-    return F.struct(positions.alias("positions"), hashes.alias("hashes"), features.alias("features"), *fields)
+    return let(let(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_WORD), 0), from_words), _with_features)
 
 
-def _character_kmers(text: Column) -> Column:
-    """The distinct hashes of a text's k-mers of characters. Padding gives even a single letter some."""
+def _with_features(found: Column) -> Column:
+    """The features are the distinct anchors, and each anchor together with the next one and the distance to it."""
+    positions, hashes = found["positions"], found["hashes"]
 
-    def hashes(letters: Column) -> Column:
-        starts = window_starts(letters, KMER_CHARACTERS)
-        return F.transform(starts, lambda at: F.xxhash64(*(letters[at + n] for n in range(KMER_CHARACTERS))))
+    def step(n: Column) -> Column:
+        return F.hash(hashes[n], hashes[n + 1], positions[n + 1] - positions[n])
 
-    padding = F.lit(" " * (KMER_CHARACTERS - 1))
-    padded = F.concat(padding, F.array_join(F.regexp_extract_all(text, F.lit(_WORD), 0), " "), padding)
-    return F.array_distinct(let(F.split(padded, ""), hashes))
+    return found.withField("features", F.array_union(hashes, F.transform(window_starts(hashes, 2), step)))
 
 
 def fingerprint(found: Column) -> Column:
-    """The positions and hashes of `anchors` as JSON text, for storing and for comparing whole documents."""
-    return F.to_json(F.struct(found["positions"].alias("positions"), found["hashes"].alias("hashes")))
+    """`anchors` as JSON text, for storing and for comparing whole documents."""
+    return F.to_json(F.struct(*(found[name].alias(name) for name in _STORED)))
+
+
+def stored_anchors(stored: Column) -> Column:
+    """The `anchors` that a `fingerprint` was made of."""
+    return let(F.from_json(stored, ", ".join(f"{name} array<int>" for name in _STORED)), _with_features)
 
 
 def likeness(first: Column, second: Column) -> Column:
     """From 0 to 1, about the share of two texts that they have in common, given the columns of their `anchors`.
 
-    Half of it is for anchors that both have, and half for neighbouring anchors that lie equally far
-    apart in both. Shifting a passage thus costs nothing, whereas scattering its pieces does. It is
-    the Dice coefficient of these features, and takes time linear in the anchors. If either text is
-    short, the features of both are their k-mers of characters, however long the other is.
+    It is the weighted Dice coefficient of their features and their ends, by one rule for texts of any
+    length. Neighbouring anchors must lie equally far apart in both, so shifting a passage costs nothing,
+    whereas scattering its pieces does. It needs only the two fingerprints, and time linear in their size.
     """
-
-    def dice(own: Column, other: Column) -> Column:
-        return 2 * F.size(F.array_intersect(own, other)) / (F.size(own) + F.size(other))
-
-    finer = F.transform(F.array(first["text"], second["text"]), _character_kmers)
-    by_characters = let(finer, lambda both: dice(both[0], both[1]))
-    by_words = dice(first["features"], second["features"])
-    return F.when(first["is_short"] | second["is_short"], by_characters).otherwise(by_words)
+    weights = {"features": _WORD_WEIGHT, "ends": 1}.items()
+    shared = sum(weight * F.size(F.array_intersect(first[name], second[name])) for name, weight in weights)
+    return 2 * shared / sum(weight * (F.size(first[name]) + F.size(second[name])) for name, weight in weights)
 
 
 def shared_passages(first: Column, second: Column, k: int = KMER_WORDS) -> Column:

@@ -1,10 +1,11 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. All but the
-last return the columns of `docs`. Nulls, repeated rows and empty tables get the results that the
-operators of `cornerwise.llm` state.
+last return the columns of `docs`, whatever their names. Every text is read whole, and an empty table
+gives an empty one.
 """
 
+import warnings
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,18 +16,31 @@ from cornerwise.llm.decontamination import drop_contaminated
 from cornerwise.llm.language_id import fit_profiles, keep_languages
 from cornerwise.llm.line_dedup import drop_repeated_lines
 from cornerwise.llm.near_duplicates import drop_near_duplicates
-from cornerwise.llm.queries import packing_plan
+from cornerwise.llm.packing import document_pieces, packed_sequences
+from cornerwise.llm.vocabulary import Vocabulary
 from cornerwise.sources.folders import materialize_result, release
 from cornerwise.sources.tables import input_table
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents whose text is in one of the languages that the column `lang` teaches."""
-    return keep_languages(docs, fit_profiles(docs))
+    """Keep the documents whose text is in one of the languages that the column `lang` teaches.
+
+    Null and empty texts go, as do those without a letter. A tie between languages stays, and a repeated row
+    stays or goes each time. If no row teaches a language, there is nothing to judge by and all rows stay.
+    """
+    profiles = fit_profiles(docs)
+    if not profiles.languages:
+        warnings.warn("no text is labelled in the column lang, so no document is judged by its language", stacklevel=2)
+        return docs
+    return keep_languages(docs, profiles)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the long lines that five or more documents share, and bring `n_chars` up to date."""
+    """Remove the long lines that five or more documents share, and bring `n_chars` up to date.
+
+    The rows with the largest id keep such a line, and a null id is the smallest. A repeated row counts as
+    another document. No row is dropped, and a null text stays null.
+    """
     cleaned = drop_repeated_lines(docs)
     if "n_chars" not in docs.columns:
         return cleaned
@@ -34,18 +48,30 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact and near copies."""
+    """Keep one document of each group of exact and near copies.
+
+    It is that with the smallest id and, of rows that share it, the first text, so a repeated row stays once.
+    Null and empty texts are copies of each other. Rows without an id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that leak an item of the table `benchmark`."""
+    """Drop the documents that leak an item of the table `benchmark`.
+
+    Each row is judged by its own text, whatever its id. Null and empty texts and items match nothing.
+    """
     return drop_contaminated(docs, input_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of 2,048 tokens."""
-    return packing_plan(docs)
+    """`sequence_id, doc_ids, starts, lengths, ids`: all documents as sequences of at most 2,048 token ids.
+
+    `ids` holds little-endian numbers of the vocabulary's `id_bytes`. Every row is a document that ends with
+    the end id, also one that is repeated or has no id, and a null or empty text is the end id alone.
+    """
+    vocabulary = Vocabulary.load()
+    return packed_sequences(document_pieces(docs, vocabulary, id_bytes=vocabulary.id_bytes))
 
 
 STAGES = [

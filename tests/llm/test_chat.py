@@ -5,10 +5,11 @@ from itertools import product
 
 from pyspark.sql import functions as F
 
+from cornerwise.llm import queries
 from cornerwise.llm.chat import format_conversations, parse, read_back
 from tests.llm.support import with_clashing_columns
 from tests.support.compare import assert_rows, rows_of
-from tests.support.tables import frame
+from tests.support.tables import frame, read_rows
 
 TURNS = {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"}
 HOSTILE = ["<|im_start|>", "<|im_end|>", "\n", "<", "|", "&", "lt;|", "amp;", "&#10;", "assistant", "\U0001f94a"]
@@ -72,3 +73,12 @@ def test_a_huge_conversation_comes_in_parts_that_add_up(spark, as_if_large):
     texts = [row["formatted"] for row in rows_of(parts.where("conv_id = 1").orderBy("part"))]
     assert len(texts) == 8 and plain_parse("".join(texts)) == said
     assert_rows(read_back(parts), rows_of(read_back(format_conversations(turns, part_turns=500))))
+
+
+def test_every_conversation_of_the_corpus_parses_back(spark, data_dir):
+    said, parsed = {}, {}
+    for row in sorted(read_rows(data_dir, "conversations"), key=lambda row: row["turn"]):
+        said.setdefault(row["conv_id"], []).append((row["role"], row["text"]))
+    for row in rows_of(queries.formatted_conversations(spark, data_dir).orderBy("part")):
+        parsed.setdefault(row["conv_id"], []).extend(plain_parse(row["formatted"]))
+    assert parsed == said

@@ -1,8 +1,14 @@
 """The five stages in turn, on a made-up corpus with one planted case for each."""
 
+from collections import defaultdict
+
+import numpy as np
 import pyarrow.parquet as pq
+import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from cornerwise.llm.vocabulary import Vocabulary
 from cornerwise.sources.folders import materialize
 from cornerwise.sources.tables import input_table
 from tests.llm.support import prose, with_clashing_columns
@@ -28,6 +34,18 @@ def write_tables(folder, texts: list[tuple]) -> str:
     return str(folder)
 
 
+def decoded(sequences) -> dict[int | None, str]:
+    vocabulary, pieces = Vocabulary.load(), defaultdict(dict)
+    for row in rows_of(sequences):
+        ids = np.frombuffer(row["ids"], f"<u{vocabulary.id_bytes}")
+        assert len(ids) == sum(row["lengths"]) <= 2_048
+        for doc_id, start, piece in zip(row["doc_ids"], row["starts"], np.split(ids, np.cumsum(row["lengths"]))):
+            pieces[doc_id][start] = piece.tolist()
+    whole = {doc_id: sum((own[start] for start in sorted(own)), []) for doc_id, own in pieces.items()}
+    assert all(ids.pop() == vocabulary.end_id for ids in whole.values())
+    return dict(zip(whole, Tokenizer.from_str(vocabulary.definition).decode_batch(list(whole.values()))))
+
+
 def test_each_stage_removes_its_case_and_keeps_the_columns(spark, tmp_path):
     folder = write_tables(tmp_path, [*TEXTS.items(), (14, TEXTS[14])])
     docs = with_clashing_columns(input_table(spark, folder, "documents"))
@@ -39,9 +57,22 @@ def test_each_stage_removes_its_case_and_keeps_the_columns(spark, tmp_path):
     kept = rows_of(docs)
     assert len(kept) == len(expected) and all(row["n_chars"] == len(row["text"]) for row in kept)
     assert [row["doc_id"] for row in kept if FOOTER in row["text"]] == [5]
-    assert {row["doc_id"] for row in rows_of(corpus_pipeline.pack(spark, docs, folder))} == expected
+    assert decoded(corpus_pipeline.pack(spark, docs, folder)) == {row["doc_id"]: row["text"] for row in kept}
+
+
+def test_the_sequences_decode_to_just_the_surviving_texts(spark, tmp_path):
+    long = prose(17, 60_000)
+    surviving = {n: prose(n, 150) for n in range(5)} | {n: TEXTS[n] for n in (5, 14, None)} | {20: long}
+    assert decoded(corpus_pipeline.run(spark, write_tables(tmp_path, [*TEXTS.items(), (20, long)]))) == surviving
+
+
+def test_a_corpus_without_labels_is_not_emptied(spark, tmp_path):
+    docs = input_table(spark, write_tables(tmp_path, [(0, "some words"), (None, None)]), "documents")
+    with pytest.warns(UserWarning, match="no text is labelled"):
+        assert corpus_pipeline.identify_languages(spark, docs, str(tmp_path)).count() == 2
 
 
+@pytest.mark.filterwarnings("ignore:no text is labelled")
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     packed = corpus_pipeline.run(spark, write_tables(tmp_path, []))
     assert packed.isEmpty() and "sequence_id" in packed.columns

@@ -1,15 +1,17 @@
 """Closed syncmers against a plain selection, and the likeness of edited texts."""
 
+import json
 import random
-from itertools import pairwise
+from itertools import pairwise, product
 
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from cornerwise.llm.syncmers import anchors, fingerprint, likeness, shared_passages
+from cornerwise.llm import queries
+from cornerwise.llm.syncmers import anchors, fingerprint, likeness, shared_passages, stored_anchors
 from tests.llm.support import ODD_ROWS, documents, prose, with_clashing_columns
-from tests.support.tables import frame
+from tests.support.tables import frame, read_rows
 
 
 def plain_positions(text: str, k: int, s: int) -> list[int]:
@@ -70,6 +72,33 @@ def test_short_texts_have_a_graded_likeness(spark):
     assert all(more > less > 0 for more, less in pairwise(found[16:-1])) and found[16] == found[-1] == 1
 
 
+def plain_likeness(*fingerprints: str) -> float:
+    def weighted(stored: dict) -> set[tuple]:
+        placed = list(zip(stored["positions"], stored["hashes"]))
+        steps = [(own, following, later - at) for (at, own), (later, following) in pairwise(placed)]
+        return {*product([*stored["hashes"], *steps], range(5)), *zip(stored["ends"])}
+
+    first, second = (weighted(json.loads(stored)) for stored in fingerprints)
+    return 2 * len(first & second) / (len(first) + len(second))
+
+
+def test_likeness_follows_from_the_two_fingerprints_alone(spark):
+    texts = [None, "a", *(f"{prose(1, kept)} {prose(2, new)}" for kept in (1, 3, 8, 300) for new in (0, 2, 9, 300))]
+    docs = documents(spark, enumerate(texts))
+    stored = [own for (own,) in docs.select(fingerprint(anchors(F.col("text")))).collect()]
+    expected = pytest.approx([plain_likeness(*pair) for pair in product(stored, repeat=2)])
+    assert likeness_of(spark, list(product(texts, repeat=2))) == expected
+    pairs = frame(spark, {"first": "string", "second": "string"}, product(stored, repeat=2))
+    restored = pairs.select(*(stored_anchors(pairs[side]).alias(side) for side in pairs.columns))
+    assert [own for (own,) in restored.select(likeness(F.col("first"), F.col("second"))).collect()] == expected
+
+
+def test_only_equal_documents_of_the_corpus_share_a_fingerprint(spark, data_dir):
+    found = dict(queries.document_fingerprints(spark, data_dir).collect())
+    pairs = {(tuple(row["text"].split()), found[row["doc_id"]]) for row in read_rows(data_dir, "documents")}
+    assert len(found) > len(pairs) == len(dict(pairs)) == len(set(found.values()))
+
+
 def test_texts_without_spaces_have_anchors_too(spark):
     text = "".join(map(chr, random.Random(1).choices(range(0x4E00, 0x9000), k=600)))
     assert likeness_of(spark, [(text[:400], text[200:])]) == [pytest.approx(0.5, abs=0.06)]
