@@ -36,7 +36,8 @@ def plain_spans(text: str, reach: int) -> list[dict]:
     ]
     breaks = [match.start() for match in re.finditer(r"\n[ \t\r]*(\n|\[[^\]\n]*\]|```|---)|\}\s*,?\s*\{", text)]
     parts = sorted(base + weak)
-    outer = [part for part in parts if not any(own < part and own[3] == "secret" and own[2] >= part[2] for own in parts)]
+    secrets = [part for part in parts if part[3] == "secret"]
+    outer = [part for part in parts if not any(own < part and own[2] >= part[2] for own in secrets)]
     linked = set()
     for secret in (part for part in outer if part[3] == "secret"):
         nearest = {}
@@ -47,7 +48,7 @@ def plain_spans(text: str, reach: int) -> list[dict]:
         if "identifier" in nearest or (nearest and KINDS[secret[1]] in ("assign", "password")):
             linked |= {secret, *nearest.values()}
     reported = sorted({*base, *linked})
-    return [{"kind": KINDS[part[1]], "start": part[0], "end": part[2], "is_linked": part in linked} for part in reported]
+    return [{"kind": KINDS[own[1]], "start": own[0], "end": own[2], "is_linked": own in linked} for own in reported]
 
 
 def test_weak_candidates_are_reported_only_with_their_complements(spark):
@@ -72,12 +73,9 @@ def test_weak_candidates_are_reported_only_with_their_complements(spark):
         "toKen=abcdefghijkl to\u212aen=abcdefghijkl token=abcdefghijk": [("assign", "toKen=abcdefghijkl")],
         f"{ACCESS[:17]} {ACCESS[:18]} {HEX[:15]}": [("access", ACCESS[:18])],
     }
-    texts = list(cases)
-    found = {
-        texts[row["doc_id"]]: [(span["kind"], texts[row["doc_id"]][span["start"] : span["end"]]) for span in row["spans"]]
-        for row in rows_of(secret_spans(documents(spark, enumerate(texts))))
-    }
-    assert found == cases
+    found = dict(secret_spans(documents(spark, enumerate(cases))).collect())
+    for n, (text, expected) in enumerate(cases.items()):
+        assert [(span.kind, text[span.start : span.end]) for span in found[n]] == expected, text
 
 
 def test_each_profile_of_a_file_is_a_credential_of_its_own(spark):
@@ -91,8 +89,9 @@ def test_each_profile_of_a_file_is_a_credential_of_its_own(spark):
 
 def test_spans_equal_those_of_comparing_all_parts(spark, at_any_size):
     chance = random.Random(5)
-    pieces = [ACCESS, KEY, HEX, "ASIA" + ACCESS[4:], "user=", "Login: '", "pwd=", "token = ", "API_KEY\":\"", "host=", "a://"]
-    pieces += ["ada", "hunter2", "db.example", ":", "@", "\n\n", "\n[x]", "},{", "\U0001f94a", "é", "\n", *[" "] * 12]
+    pieces = [ACCESS, KEY, HEX, "ASIA" + ACCESS[4:], "user=", "Login: '", "pwd=", "token = ", 'API_KEY":"']
+    pieces += ["host=", "a://", "ada", "hunter2", "db.example", ":", "@"]
+    pieces += ["\n\n", "\n[x]", "},{", "\U0001f94a", "é", "\n", *[" "] * 12]
     rows = [(n, "".join(chance.choices(pieces, k=chance.randint(1, 60)))) for n in range(400)] + ODD_ROWS
     rows += [(None, f"{ACCESS} {KEY}")] * 40 + [(9006, "user=ada"), (9006, "pwd=hunter2")]
     expected = [(doc_id, plain_spans(text or "", 25)) for doc_id, text in rows]
@@ -118,4 +117,5 @@ def test_the_corpus_scan_matches_plain_python_and_sql(spark, data_dir):
         expected.append((row["doc_id"], sha256(listed.encode()).hexdigest(), listed))
     assert any(listed for *_, listed in expected)
     assert_rows(found.select("doc_id", "base_sha256", "spans"), expected)
-    assert_matches_sql(found.select("doc_id", "n_assign", "n_access", "n_hex"), queries_sql.BASE_SECRET_COUNTS, data_dir)
+    counts = found.select("doc_id", "n_assign", "n_access", "n_hex")
+    assert_matches_sql(counts, queries_sql.BASE_SECRET_COUNTS, data_dir)

@@ -95,12 +95,10 @@ def test_the_audit_equals_applying_every_order(spark, at_any_size):
     chance = random.Random(3)
     bodies = [prose(seed, words) for seed in range(12) for words in (199, 200)] + ["a b " * 150, "a\va\fb\u00a0b\rb"]
     bodies += ["A" + "x" * 49, "A" + "x" * 48, "a a b b", prose(0, 150_000)]
-    rows = [
-        (7 * n * n, chance.choice(bodies[:-1]) + chance.choice(["", "", "|", "X" * 60]), chance.choice(["hot", "hot", "", None]))
-        for n in range(250)
-    ]
+    endings, sources = ["", "", "|", "X" * 60], ["hot", "hot", "", None]
+    rows = [(7 * n * n, chance.choice(bodies[:-1]) + chance.choice(endings), sources[n % 4]) for n in range(250)]
     rows += [(*row, "odd") for row in ODD_ROWS] + [(5, bodies[-1], "long")] + [(28, "a heap", "hot")] * 120
-    labels = [(doc_id, chance.choice([0, 1, None]), chance.choice([0, 1])) for doc_id, *_ in chance.choices(rows, k=200)]
+    labels = [(row[0], chance.choice([0, 1, None]), chance.choice([0, 1])) for row in chance.choices(rows, k=200)]
     docs = with_clashing_columns(frame(spark, DOCUMENTS, rows)).withColumn("flags", F.lit(0)).repartition(3)
     found = audit_filters(docs, usual_filters(), marked(spark, [*labels, (None, 1, 1)]), range_documents=16)
     assert_rows(found, plain_audit(rows, labels))
@@ -118,7 +116,8 @@ def test_a_caller_chooses_filters_parts_and_orders(spark):
     docs = frame(spark, DOCUMENTS, [(1, "a", "x"), (2, "A", "y"), (3, "bb", "y"), (4, "BB", "y"), (5, None, "y")])
     filters = {"short": F.length("text") < 2, "copy": Repeats(F.lower("text"))}
     found = audit_filters(docs, filters, part=F.lit("all"), orders=[["copy", "short"]])
-    assert_rows(found, [("all", "copy,short", 1, 3, 2, 0, 1, 3, "copy"), ("all", "copy,short", 2, 2, 1, 1, 1, 3, "short")])
+    steps = [(1, 3, 2, 0, 1, 3, "copy"), (2, 2, 1, 1, 1, 3, "short")]
+    assert_rows(found, [("all", "copy,short", *step) for step in steps])
     with pytest.raises(ValueError, match="repeats a filter"):
         audit_filters(docs, filters, orders=[["copy", "copy"]])
 

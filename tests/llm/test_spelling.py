@@ -34,9 +34,8 @@ def plain_variants(counts: dict[str, int]) -> list[tuple]:
     def root(word: str) -> str:
         return root(forms[word]) if word in forms else word
 
-    return [
-        (word, forms.get(word), root(word), n, len(near[word]), counts.get(forms.get(word))) for word, n in counts.items()
-    ]
+    formed = ((word, forms.get(word)) for word in counts)
+    return [(word, form, root(word), counts[word], len(near[word]), counts.get(form)) for word, form in formed]
 
 
 def occurrences(spark, counts: dict[str | None, int]):
@@ -50,7 +49,8 @@ def test_tiles_find_just_the_single_edits(data, length):
     words = data.draw(st.lists(st.text("ab\0\U0001f94a", min_size=length - 1, max_size=length), unique=True))
     tiles = single_edits(pa.array(words, pa.string()), np.zeros(len(words)), length)
     found = [(words[own], words[other]) for first, second, _ in tiles for own, other in zip(first, second)]
-    assert sorted(found) == sorted(pair for pair in combinations(words, 2) if is_near(*pair) and length in map(len, pair))
+    expected = [pair for pair in combinations(words, 2) if is_near(*pair) and length in map(len, pair)]
+    assert sorted(found) == sorted(expected)
 
 
 def test_a_group_may_span_many_blocks():
@@ -91,7 +91,8 @@ def test_odd_documents_and_very_long_words(spark):
     words = words_of(with_clashing_columns(documents(spark, rows)))
     assert Counter(row["word"] for row in rows_of(words.where("doc_id = 1"))) == {"Écolier": 2, "écolier": 2}
     expected = [(word, None, word, 2, 1, None) for word in ("Écolier", "écolier")]
-    assert_rows(spelling_variants(words), [*expected, (long, None, long, 20, 1, None), (long[1:], long, long, 2, 1, 20)])
+    expected += [(long, None, long, 20, 1, None), (long[1:], long, long, 2, 1, 20)]
+    assert_rows(spelling_variants(words), expected)
 
 
 def test_an_empty_table_has_no_words_and_forms_must_dominate(spark):
