@@ -118,7 +118,8 @@ def _split_texts(spark: SparkSession, source: str, header: list[str], position:
 
 def _inferred_types(texts: DataFrame, names: Sequence[str]) -> Columns:
     def kind_of(name: str) -> str:
-        fits = {kind: f"bool_and({quoted(name)} RLIKE r'{shape}') IS NOT FALSE" for kind, shape in _INFERRED.items()}
+        text = present_value(quoted(name))
+        fits = {kind: f"bool_and({text} RLIKE r'{shape}') IS NOT FALSE" for kind, shape in _INFERRED.items()}
         return " ".join(["CASE", *(f"WHEN {test} THEN '{kind}'" for kind, test in fits.items()), "ELSE 'string' END"])
 
     return dict(zip(names, texts.selectExpr(*map(kind_of, names)).first())) if names else {}

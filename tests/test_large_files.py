@@ -74,6 +74,15 @@ def test_a_large_csv_file_is_read_by_many_tasks_and_not_shuffled(spark, tmp_path
     assert sum(step.name == "Scan text" for step in steps) == 2
 
 
+@pytest.mark.parametrize("settings", [{}, in_blocks_of(20)], ids=["whole", "split"])
+def test_gaps_do_not_change_the_type_found_for_a_column(spark, tmp_path, settings):
+    (tmp_path / "one.csv").write_text('id,odds,flag,city,none\n1,2.5,True,7,\n2,,N/A,Rome,""\n3,N/A,,,null\n')
+    with configured(spark, settings):
+        found = read_csv(spark, tmp_path / "one.csv", VALUES, further=True)
+    assert [kind for _, kind in found.dtypes] == ["bigint", "double", "boolean", "string", "double"]
+    assert_rows(found, [(1, 2.5, True, "7", None), (2, None, None, "Rome", None), (3, None, None, None, None)])
+
+
 def test_the_files_of_a_folder_are_numbered_on_and_must_share_their_header(spark, tmp_path):
     for name, text in {"part-9.csv": "id\n1\n2\n\n", "part-10.csv": "id\n", "part-11.csv": "id\n3"}.items():
         (tmp_path / name).write_text(text)
