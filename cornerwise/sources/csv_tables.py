@@ -50,11 +50,11 @@ _READ_OPTIONS = _DIALECT | {"multiLine": True, "enforceSchema": False}
 # Possessive quantifiers keep the matching linear and off the call stack, however long a field is.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 FIELD = rf'(?:"{_QUOTED_TEXT}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_ENDS_IN_QUOTES = rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
+_ENDS_IN_QUOTES = rf'\A(?:[^"]++|(?<=[^,])"|"{_QUOTED_TEXT}")*+"'
 CSV_RECORDS = Syntax(
     separator="\n",
     effect=lambda line: (f"""contains({line}, '"') AND {line} RLIKE r'{_ENDS_IN_QUOTES}'""", "0"),
-    is_blank=lambda line: rf"{line} RLIKE r'\A[ \t]*+\r?\z'",
+    is_blank=lambda line: rf"btrim({line}, ' \t\r') = '' AND {line} RLIKE r'\A[ \t]*+\r?\z'",
 )
 
 # What all values of an undeclared column must look like for it to get a type other than text.
