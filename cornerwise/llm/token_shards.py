@@ -12,8 +12,9 @@ after a stop it goes on from any slot with a single seek.
 
 import math
 import posixpath
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, astuple, dataclass
 from itertools import accumulate, groupby
 
@@ -36,6 +37,25 @@ _RANGES_PER_PARTITION = 8
 _READ_BYTES = 4 << 20
 # The copies of a repeated row are made in blocks of about this many ids.
 _BLOCK_TOKENS = 1 << 20
+_PROBE = "_reachable"
+
+# From the URI that Spark has for a folder to the PyArrow file system and path under which tasks reach it.
+Reach = Callable[[str], tuple[FileSystem, str]]
+
+
+def reach_by_scheme(uri: str) -> tuple[FileSystem, str]:
+    """PyArrow's own file system for a URI, with Hadoop's names for S3 and Azure storage translated."""
+    return FileSystem.from_uri(re.sub("^wasb", "abfs", re.sub("^s3[an]:", "s3:", uri)))
+
+
+def _require_reachable(folder: Folder, reach: Reach) -> None:
+    """Raise an `OSError` unless `reach` finds a file that Spark has just put into the folder."""
+    folder.touch(_PROBE)
+    try:
+        files, path = reach(folder.uri())
+        files.open_input_file(f"{path}/{_PROBE}").close()
+    except (pa.ArrowException, OSError) as error:
+        raise OSError(f"PyArrow cannot reach {folder.uri()}; pass a file system for it as `reach`") from error
 
 
 @dataclass(frozen=True)
@@ -75,11 +95,12 @@ class TokenShards:
     spark: SparkSession
     path: str
     layout: ShardLayout
+    reach: Reach
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> "TokenShards":
+    def open(cls, spark: SparkSession, folder: str, reach: Reach = reach_by_scheme) -> "TokenShards":
         path = readable_path(spark, folder)
-        return cls(spark, path, ShardLayout(**spark.read.json(posixpath.join(path, "layout")).first().asDict()))
+        return cls(spark, path, ShardLayout(**spark.read.json(posixpath.join(path, "layout")).first().asDict()), reach)
 
     def placements(self) -> DataFrame:
         """`doc_id, start, length, sequence_id, slot, offset` for each stretch of a document in a sequence."""
@@ -87,10 +108,10 @@ class TokenShards:
 
     def read(self, from_slot: int = 0) -> DataFrame:
         """`slot, ids` for every sequence from a slot on. Nothing before that slot is read."""
-        layout, uri = self.layout, Folder(self.spark, self.path).uri()
+        layout, reach, uri = self.layout, self.reach, Folder(self.spark, self.path).uri()
 
         def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            files, folder = FileSystem.from_uri(uri)
+            files, folder = reach(uri)
             for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
                 slot = max(from_slot, shard * layout.shard_sequences)
                 name, offset = layout.locate(slot)
@@ -113,8 +134,12 @@ def write_token_shards(
     sequence_tokens: int = 2048,
     shard_sequences: int = 8192,
     passes: int = 2,
+    reach: Reach = reach_by_scheme,
 ) -> TokenShards:
-    """Write the shards of a corpus as a new version in `folder`, which PyArrow must be able to reach.
+    """Write the shards of a corpus as a new version in `folder`.
+
+    Tasks write through the PyArrow file system that `reach` gives, so pass your own for a store or
+    credentials that only Hadoop knows. It is tried before any text is read.
 
     Every row is a document, also where its id is null or repeated; an empty text is the end id alone,
     and an empty table gives no shard. The bytes depend only on the rows, the key and the two sizes.
@@ -125,18 +150,19 @@ def write_token_shards(
     spark = docs.sparkSession
 
     def write(path: str) -> None:
+        _require_reachable(Folder(spark, path), reach)
         stream, tokens = _token_stream(docs, vocabulary, key)
         layout = ShardLayout(tokens, sequence_tokens, shard_sequences, vocabulary.id_bytes, vocabulary.end_id, key)
         stretches = _stretches(stream, layout)
         stretches.drop("ids").write.parquet(posixpath.join(path, "placements"))
         per_pass = max(spark.sparkContext.defaultParallelism, math.ceil(layout.shards / passes))
         for first in range(0, layout.shards, per_pass):
-            _write_range(stretches, layout, range(first, min(first + per_pass, layout.shards)), path)
+            _write_range(stretches, layout, range(first, min(first + per_pass, layout.shards)), path, reach)
         fields = dict.fromkeys(asdict(layout), "bigint")
         small_table(spark, [astuple(layout)], fields).write.json(posixpath.join(path, "layout"))
 
     with scratch_scope(), configured(spark, _PROMPT_CLEANUP):
-        return TokenShards.open(spark, Folder(spark, folder).publish(write))
+        return TokenShards.open(spark, Folder(spark, folder).publish(write), reach)
 
 
 def _tokenized_copies(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -199,7 +225,7 @@ def _stretches(stream: DataFrame, layout: ShardLayout) -> DataFrame:
     return stretches.select("doc_id", "start", "length", "sequence_id", slot.alias("slot"), "offset", "ids")
 
 
-def _write_range(stretches: DataFrame, layout: ShardLayout, shards: range, path: str) -> None:
+def _write_range(stretches: DataFrame, layout: ShardLayout, shards: range, path: str, reach: Reach) -> None:
     """Write some consecutive shards, each as a stream from the one task that gets its slots.
 
     A file appears under its name only when it is whole, and a repeated task writes the same bytes.
@@ -209,7 +235,7 @@ def _write_range(stretches: DataFrame, layout: ShardLayout, shards: range, path:
     padding = layout.end_id.to_bytes(layout.id_bytes, "little") * (-layout.tokens % layout.sequence_tokens)
 
     def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, folder = FileSystem.from_uri(uri)
+        files, folder = reach(uri)
         rows = (row for batch in batches for row in zip(batch["shard"].to_pylist(), batch["ids"]))
         for shard, own in groupby(rows, lambda row: row[0]):
             name, _ = layout.locate(shard * layout.shard_sequences)

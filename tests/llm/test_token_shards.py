@@ -1,5 +1,7 @@
 """The Feistel permutation, and an exact round trip from texts through shard files back to texts."""
 
+import math
+import struct
 from collections import Counter, defaultdict
 from itertools import groupby
 from pathlib import Path
@@ -7,6 +9,8 @@ from zlib import crc32
 
 import numpy as np
 import pytest
+import xxhash
+from pyarrow.fs import LocalFileSystem
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -43,6 +47,38 @@ def test_every_number_gets_a_slot_of_its_own(spark, size):
     assert sorted(permutation(spark, size, key=7)) == list(range(size))
 
 
+def plain_slot(number: int, size: int, key: int) -> int:
+    side = math.ceil(math.sqrt(size))
+    left, right = divmod(number, side)
+    for round_number in range(1, 7):
+        state = 42
+        for part in (struct.pack("<i", key), struct.pack("<i", round_number), struct.pack("<q", right)):
+            state = xxhash.xxh64_intdigest(part, seed=state)
+        left, right = right, (left + state - (state >> 63 << 64)) % side
+    slot = left * side + right
+    return slot if slot < size else plain_slot(slot, size, key)
+
+
+def test_slots_are_those_of_a_plain_feistel_network(spark, shards):
+    assert permutation(spark, 1_025, key=7) == [plain_slot(number, 1_025, 7) for number in range(1_025)]
+    size, key = shards.layout.sequences, shards.layout.key
+    placed = shards.placements().select("sequence_id", "slot").distinct()
+    assert_rows(placed, [(number, plain_slot(number, size, key)) for number in range(size)])
+
+
+def test_a_store_that_only_hadoop_knows_needs_the_callers_file_system(spark, vocabulary, shards, tmp_path):
+    def reach(uri: str) -> tuple:
+        return LocalFileSystem(), uri.replace(mounted, local)
+
+    mounted, local = "viewfs://corpus/mounted", str(tmp_path)
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.corpus.link./mounted", tmp_path.as_uri())
+    unread = spark.range(1).select(F.raise_error("the corpus was read").cast("bigint").alias("doc_id"))
+    with pytest.raises(OSError, match="PyArrow cannot reach"):
+        write_token_shards(unread, f"{mounted}/shards", vocabulary)
+    written = write_token_shards(documents(spark, ROWS), f"{mounted}/shards", vocabulary, **SIZES, reach=reach)
+    assert_rows(written.read(), rows_of(shards.read()))
+
+
 def test_the_key_selects_an_unrelated_order(spark):
     orders = [range(5_000), permutation(spark, 5_000, key=1), permutation(spark, 5_000, key=2)]
     assert np.abs(np.corrcoef(orders) - np.eye(3)).max() < 0.05
