@@ -18,7 +18,7 @@ from cornerwise.ml.trees import fitted_trees, with_leaves
 from cornerwise.operators.metrics import LEAST_CHANCE
 from cornerwise.operators.splits import SEED
 from cornerwise.schemas import LABEL
-from cornerwise.sources.folders import materialize_counted, scratch_scope
+from cornerwise.sources.folders import checkpointed, materialize_counted, scratch_scope
 
 # Every tree level is a Spark job in which each task sends a full set of histograms, which costs about
 # as much as this many rows.
@@ -68,7 +68,9 @@ class Boosting:
             raise ValueError("there are no labelled rows to fit a classifier on")
         usable = self.usable_features(examples) or [0]
         slicer = VectorSlicer(inputCol="feature_vector", outputCol=USABLE_FEATURES, indices=usable)
-        laid_out = slicer.transform(examples).repartition(fitting_tasks(size, len(usable)), *keys)
+        dealt = slicer.transform(examples).repartition(fitting_tasks(size, len(usable)), *keys)
+        # Each of MLlib's many jobs would otherwise send the whole plan of these rows to its tasks.
+        laid_out = checkpointed(dealt.sortWithinPartitions(*keys).select(USABLE_FEATURES, LABEL))
         trees = GBTClassifier(
             featuresCol=USABLE_FEATURES,
             labelCol=LABEL,
@@ -81,7 +83,7 @@ class Boosting:
             seed=self.seed,
         )
         trees.setRawPredictionCol("").setProbabilityCol(CHANCES)
-        return PipelineModel([slicer, trees.fit(laid_out.sortWithinPartitions(*keys).select(USABLE_FEATURES, LABEL))])
+        return PipelineModel([slicer, trees.fit(laid_out)])
 
 
 def with_scores(model: PipelineModel, rows: DataFrame, *columns: str | Column) -> DataFrame:

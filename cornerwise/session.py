@@ -24,6 +24,8 @@ def start_session(name: str = "cornerwise", settings: dict[str, str] | None = No
         # A job has hundreds of generated classes. One class loader and a larger cache compile each of them once.
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
+        # Each fit leaves a checkpoint of its examples, which Spark removes once nothing refers to it.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # A megabyte of compressed HTML takes seconds to parse, so small shuffles should not leave cores idle.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     }

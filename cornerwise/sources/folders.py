@@ -261,6 +261,12 @@ def materialize_result(compute: Callable[[], DataFrame]) -> DataFrame:
     return result
 
 
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """Store a frame in the shared folder task by task. Unlike `materialize`, this keeps its layout and order."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
 def release(*stored: DataFrame) -> None:
     """Remove the scratch tables behind frames that `materialize` returned and that nothing will read again."""
     for frame in stored:
