@@ -2,36 +2,44 @@
 
 Spark counts the documents of every distinct line hash. The hashes are cut into shards, and each shard
 gets a perfect hash that indexes three flat arrays: fingerprints, counts and keepers. Documents probe
-these arrays, so no line is ever joined or shuffled. Lines of a single document, which are most lines,
-need no entry: their probes meet a wrong fingerprint and read as a count of one.
+these arrays where they lie, so no text is ever joined or shuffled. Lines of too few documents, which are
+most lines, need no entry: their probes meet a wrong fingerprint.
 
-A small index travels to the documents. For a large one, the hashes travel to their shards, and only
-the numbers of the dropped lines come back.
+A small index travels whole to every task. Of a large one, each block of stored documents gets an excerpt:
+the block's hashes go to their shards, and the entries that they hit become one small shard of its own.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import xxhash
+from pyarrow.fs import FileSelector
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cornerwise.llm.batches import use_small_batches
-from cornerwise.llm.corpus import let, own_columns, row_key, texts_of, unused_name, whole_text, window_starts
+from cornerwise.llm.corpus import let, own_columns, texts_of, unused_name, whole_text, window_starts
 from cornerwise.llm.perfect_hash import PerfectHash
+from cornerwise.llm.task_files import Reach, reach_by_scheme, reached, require_reachable
 from cornerwise.operators.skew import broadcast_rows
-from cornerwise.sources.folders import materialize, materialize_counted, materialize_result, release
+from cornerwise.sources.folders import Folder, materialize, materialize_counted, release, scratch_folder
 
 MIN_CHARS = 40
 MIN_DOCUMENTS = 5
 SHARD_KEYS = 100_000
+BLOCK_ROWS = 32_768
 
 _PROBES_PER_TASK = 500_000
 # Stands for a null id, which is thus the smallest.
 _NO_ID = -(1 << 63)
 _STORED_ARRAYS = {"words": "<u8", "level_words": "<i8", "fingerprints": "<i8", "counts": "<u4", "keepers": "<i8"}
+_SHARD_ROW = ", ".join(["shard bigint", *(f"{name} binary" for name in _STORED_ARRAYS)])
+_ENTRY = "shard bigint, hash bigint, fingerprint bigint, count bigint, keeper bigint"
 
 
 def _hash_lines(texts: pa.Array, min_chars: int) -> pa.ListArray:
@@ -97,96 +105,149 @@ class _Shard:
         words, level_words, *arrays = (np.frombuffer(row[name], kind) for name, kind in _STORED_ARRAYS.items())
         return cls(PerfectHash(words, level_words), *arrays)
 
-    def drops(self, hashes: np.ndarray, fingerprints: np.ndarray, ids: np.ndarray, min_documents: int) -> np.ndarray:
-        """Whether each line must leave the document with the id beside it."""
+    def find(self, hashes: np.ndarray, fingerprints: np.ndarray, min_documents: int) -> tuple[np.ndarray, np.ndarray]:
+        """The places of those keys that at least `min_documents` hold, and their slots."""
         slots = self.slot_of.slots(hashes, fingerprints)
         is_indexed = (slots >= 0) & (self.fingerprints[slots] == fingerprints)
-        return is_indexed & (self.counts[slots] >= min_documents) & (self.keepers[slots] != ids)
+        hits = np.flatnonzero(is_indexed & (self.counts[slots] >= min_documents))
+        return hits, slots[hits]
 
 
 @dataclass(frozen=True)
 class LineIndex:
-    """A table with a row per shard, of about 20 bytes a key. It serves any threshold of two documents or more."""
+    """A table with a row per shard, of about 20 bytes a key. It serves any threshold from `min_documents` up."""
 
     shards: DataFrame
     n_shards: int
     n_keys: int
     min_chars: int
+    min_documents: int
 
 
-def build_line_index(docs: DataFrame, min_chars: int = MIN_CHARS, shard_keys: int = SHARD_KEYS) -> LineIndex:
-    """Index how many documents hold each line key of at least `min_chars` code points, and their largest id.
+def build_line_index(
+    docs: DataFrame, min_chars: int = MIN_CHARS, shard_keys: int = SHARD_KEYS, min_documents: int = 2
+) -> LineIndex:
+    """Index the line keys of at least `min_chars` code points that `min_documents` hold: how many, and the largest id.
 
     Texts are split at line feeds. A line's key is the line without ASCII white space at its ends and
     with A-Z in lower case. Every row counts as a document, also where its id is null or repeated.
     """
+    if min_documents < 2:
+        raise ValueError("a line must be in at least two documents to be a repeat")
     use_small_batches(docs.sparkSession)
     lines = docs.select(_ordered_id().alias("id"), _hashed_lines(min_chars)).where("is_first")
     counted = lines.groupBy("hash", "fingerprint").agg(F.count("*").alias("count"), F.max("id").alias("keeper"))
-    repeated, n_keys = materialize_counted(counted.where("count > 1"))
+    repeated, n_keys = materialize_counted(counted.where(F.col("count") >= min_documents))
     n_shards = max(1, math.ceil(n_keys / shard_keys))
-    schema = ", ".join(["shard bigint", *(f"{name} binary" for name in _STORED_ARRAYS)])
     by_shard = repeated.withColumn("shard", F.pmod("hash", F.lit(n_shards))).groupBy("shard")
-    shards = materialize(by_shard.applyInArrow(_Shard.stored, schema))
+    shards = materialize(by_shard.applyInArrow(_Shard.stored, _SHARD_ROW))
     release(repeated)
-    return LineIndex(shards, n_shards, n_keys, min_chars)
+    return LineIndex(shards, n_shards, n_keys, min_chars, min_documents)
+
+
+# How a task gets the shard or the excerpt with a given number. There is none where it would have no entry.
+_Loader = Callable[[int], _Shard | None]
+
+
+def _shipped_shards(index: LineIndex) -> _Loader:
+    rows = {row["shard"]: row for row in index.shards.toArrow().to_pylist()}
+    shipped = index.shards.sparkSession.sparkContext.broadcast(rows)
+    return lambda number: _Shard.load(shipped.value[number]) if number in shipped.value else None
+
+
+def _with_blocks(docs: DataFrame, name: str) -> DataFrame:
+    """Add a number that `BLOCK_ROWS` consecutive rows of a Parquet file share, however a later scan is split.
+
+    Rows that do not come from Parquet files have no such place, and are stored first.
+    """
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        place = rows.metadataColumn("_metadata")
+        return rows.withColumn(name, F.xxhash64(place["file_path"], F.floor(place["row_index"] / BLOCK_ROWS)))
 
+    try:
+        return numbered(docs)
+    except AnalysisException:
+        return numbered(materialize(docs))
 
-def _probe_in_place(index: LineIndex, min_documents: int) -> Column:
-    """The numbers of a row's dropped lines, from a copy of the whole index in each task."""
-    shipped = index.shards.sparkSession.sparkContext.broadcast(index.shards.toArrow().to_pylist())
-    n_shards, min_chars = index.n_shards, index.min_chars
+
+def _excerpts(probes: DataFrame, n_probes: int, index: LineIndex, min_documents: int) -> DataFrame:
+    """For each `block` of the probes, the row of a shard with that number and just the entries that they hit.
+
+    The shards are copied to as many lanes as the probes fill, and blocks are dealt into the lanes, so a
+    very common line overloads no task.
+    """
+
+    def hit_entries(asked: pa.Table, stored: pa.Table) -> pa.Table:
+        keys = asked.group_by(["block", "hash", "fingerprint"], use_threads=False).aggregate([])
+        hits = counts = keepers = np.zeros(0, np.int64)
+        for shard in map(_Shard.load, stored.to_pylist()):
+            hits, slots = shard.find(keys["hash"].to_numpy(), keys["fingerprint"].to_numpy(), min_documents)
+            counts, keepers = shard.counts[slots].astype(np.int64), shard.keepers[slots]
+        columns = [*keys.take(hits).columns, counts, keepers]
+        return pa.table(columns, ["shard", "hash", "fingerprint", "count", "keeper"])
+
+    lanes = max(1, math.ceil(n_probes / index.n_shards / _PROBES_PER_TASK))
+    dealt = probes.selectExpr("*", f"pmod(hash, {index.n_shards}) AS shard", f"pmod(block, {lanes}) AS lane")
+    copied = index.shards.selectExpr("*", f"explode(sequence(0L, {lanes - 1})) AS lane")
+    together = dealt.groupBy("shard", "lane").cogroup(copied.groupBy("shard", "lane"))
+    return together.applyInArrow(hit_entries, _ENTRY).groupBy("shard").applyInArrow(_Shard.stored, _SHARD_ROW)
+
+
+def _stored_excerpts(docs: DataFrame, block: Column, index: LineIndex, min_documents: int, reach: Reach) -> _Loader:
+    """Write each block's excerpt to the shared folder. A task reads those of its own rows, and holds one at a time."""
+    folder = Folder(docs.sparkSession, scratch_folder(docs.sparkSession))
+    require_reachable(folder, reach)
+    lines = docs.select(block.alias("block"), _hashed_lines(index.min_chars)).where("is_first")
+    probes, n_probes = materialize_counted(lines.select("block", "hash", "fingerprint"))
+    _excerpts(probes, n_probes, index, min_documents).write.parquet(folder.path, "append", "shard")
+    release(probes)
+    uri, held = folder.uri(), {}
+
+    def load(number: int) -> _Shard | None:
+        if number not in held:
+            files, path = reached(uri, reach)
+            listed = files.get_file_info(FileSelector(f"{path}/shard={number}", allow_not_found=True))
+            parts = [pq.ParquetFile(part.path, filesystem=files) for part in listed if part.extension == "parquet"]
+            held.clear()
+            held[number] = _Shard.load(parts[0].read(use_threads=False).to_pylist()[0]) if parts else None
+        return held[number]
+
+    return load
+
+
+def _dropped_lines(index: LineIndex, min_documents: int, load: _Loader, block: Column | None = None) -> Column:
+    """The numbers of a row's dropped lines. They probe the excerpt of its `block`, or else the shard of their hash."""
+    n_shards, min_chars, by_block = index.n_shards, index.min_chars, block is not None
 
     @F.arrow_udf("array<int>")
-    def dropped_lines(ids: pa.Array, texts: pa.Array) -> pa.Array:
+    def dropped_lines(ids: pa.Array, texts: pa.Array, blocks: pa.Array) -> pa.Array:
         lines = _hash_lines(texts, min_chars)
         numbers, hashes, fingerprints = (field.to_numpy() for field in lines.values.flatten()[:3])
-        owners = ids.take(lines.value_parent_indices()).to_numpy()
-        drops, shard_of = np.zeros(len(numbers), bool), hashes % n_shards
-        for row in shipped.value:
-            own = shard_of == row["shard"]
-            drops[own] = _Shard.load(row).drops(hashes[own], fingerprints[own], owners[own], min_documents)
+        owners, blocks = (column.take(lines.value_parent_indices()).to_numpy() for column in (ids, blocks))
+        drops, shard_of = np.zeros(len(numbers), bool), blocks if by_block else hashes % n_shards
+        for number in np.unique(shard_of).tolist():
+            if shard := load(number):
+                own = np.flatnonzero(shard_of == number)
+                hits, slots = shard.find(hashes[own], fingerprints[own], min_documents)
+                drops[own[hits]] = shard.keepers[slots] != owners[own[hits]]
         bounds = np.append(0, np.cumsum(drops))[lines.offsets.to_numpy()]
         return pa.ListArray.from_arrays(bounds.astype(np.int32), numbers[drops])
 
-    return dropped_lines(_ordered_id(), whole_text())
-
+    return dropped_lines(_ordered_id(), whole_text(), block if by_block else F.lit(0))
 
-def _probe_at_shards(docs: DataFrame, index: LineIndex, min_documents: int) -> DataFrame:
-    """The row key and the numbers of the dropped lines of each row that loses any.
 
-    A shard is copied to as many lanes as its probes fill, so a very common line overloads no task.
-    """
-    keyed = docs.select(row_key().alias("row"), _ordered_id().alias("id"), "text")
-    lines = keyed.select("row", "id", _hashed_lines(index.min_chars))
-    probes = materialize(lines.drop("is_first").withColumn("shard", F.pmod("hash", F.lit(index.n_shards))))
-    lanes = materialize(probes.groupBy("shard").agg(F.ceil(F.count("*") / _PROBES_PER_TASK).alias("lanes")))
-    if index.n_shards <= broadcast_rows(docs.sparkSession):
-        lanes = F.broadcast(lanes)
-    dealt = probes.join(lanes, "shard").withColumn("lane", F.expr("pmod(xxhash64(row, line), lanes)"))
-    copied = index.shards.join(lanes, "shard").withColumn("lane", F.expr("explode(sequence(0L, lanes - 1))"))
-
-    def probe(lines: pa.Table, shard: pa.Table) -> pa.Table:
-        drops = np.zeros(len(lines), bool)
-        for row in shard.to_pylist():
-            columns = (lines[name].to_numpy() for name in ("hash", "fingerprint", "id"))
-            drops = _Shard.load(row).drops(*columns, min_documents)
-        return lines.select(["row", "line"]).filter(drops)
-
-    together = dealt.drop("lanes").groupBy("shard", "lane").cogroup(copied.drop("lanes").groupBy("shard", "lane"))
-    return together.applyInArrow(probe, probes.select("row", "line").schema).groupBy("row").agg(F.collect_set("line"))
-
-
-def _with_dropped_lines(docs: DataFrame, index: LineIndex | None, min_documents: int, name: str) -> DataFrame:
-    if min_documents < 2:
-        raise ValueError("a line must be in at least two documents to be a repeat")
-    index = index or build_line_index(docs)
+def _with_dropped_lines(
+    docs: DataFrame, index: LineIndex | None, min_documents: int, reach: Reach, name: str
+) -> DataFrame:
+    index = index or build_line_index(docs, min_documents=min_documents)
+    if min_documents < index.min_documents:
+        raise ValueError(f"the index holds only the lines of {index.min_documents} documents or more")
     if index.n_keys <= broadcast_rows(docs.sparkSession):
-        return docs.withColumn(name, _probe_in_place(index, min_documents))
-    key = unused_name(docs, "key")
-    drops = materialize_result(lambda: _probe_at_shards(docs, index, min_documents).toDF(key, name))
-    joined = docs.withColumn(key, row_key()).join(drops, key, "left").drop(key)
-    return joined.withColumn(name, F.coalesce(F.sort_array(name), F.array().cast("array<int>")))
+        return docs.withColumn(name, _dropped_lines(index, min_documents, _shipped_shards(index)))
+    docs, block = _with_blocks(docs, name), F.col(name)
+    load = _stored_excerpts(docs, block, index, min_documents, reach)
+    return docs.withColumn(name, _dropped_lines(index, min_documents, load, block))
 
 
 def _kept_text(dropped: Column) -> Column:
@@ -196,22 +257,24 @@ def _kept_text(dropped: Column) -> Column:
     return F.when(F.size(dropped) > 0, let(F.split("text", "\n"), kept)).otherwise(F.col("text"))
 
 
-def repeated_lines(docs: DataFrame, index: LineIndex | None = None, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+def repeated_lines(
+    docs: DataFrame, index: LineIndex | None = None, min_documents: int = MIN_DOCUMENTS, reach: Reach = reach_by_scheme
+) -> DataFrame:
     """`doc_id, n_lines, dropped, text` for each row: the 0-based numbers of its dropped lines, and the rest.
 
     A key that is in `min_documents` or more loses all its lines, except in the rows with the largest
     id that hold it; a null id is the smallest. A null or empty text is one empty line. By default the
-    index is that of `docs`.
+    index is that of `docs`. If it has more keys than `broadcast_rows`, tasks open the shared folder by `reach`.
     """
-    probed = _with_dropped_lines(texts_of(docs), index, min_documents, "dropped")
+    probed = _with_dropped_lines(texts_of(docs), index, min_documents, reach, "dropped")
     n_lines = F.expr("bigint(octet_length(text) - octet_length(replace(text, '\n')) + 1) AS n_lines")
     return probed.select("doc_id", n_lines, "dropped", _kept_text(F.col("dropped")).alias("text"))
 
 
 def drop_repeated_lines(
-    docs: DataFrame, index: LineIndex | None = None, min_documents: int = MIN_DOCUMENTS
+    docs: DataFrame, index: LineIndex | None = None, min_documents: int = MIN_DOCUMENTS, reach: Reach = reach_by_scheme
 ) -> DataFrame:
     """All rows and columns of `docs`, with `text` as in `repeated_lines`, except that a null text stays null."""
     dropped = unused_name(docs, "dropped")
-    probed = _with_dropped_lines(docs, index, min_documents, dropped)
+    probed = _with_dropped_lines(docs, index, min_documents, reach, dropped)
     return probed.withColumn("text", _kept_text(F.col(dropped))).select(*own_columns(docs))

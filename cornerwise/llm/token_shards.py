@@ -12,19 +12,18 @@ after a stop it goes on from any slot with a single seek.
 
 import math
 import posixpath
-import re
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, astuple, dataclass
 from itertools import accumulate, groupby
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cornerwise.llm.corpus import texts_of
 from cornerwise.llm.feistel import permuted
+from cornerwise.llm.task_files import Reach, reach_by_scheme, require_reachable
 from cornerwise.llm.vocabulary import Vocabulary, tokenize
 from cornerwise.operators.skew import lookup_join, shuffle_partitions
 from cornerwise.session import configured
@@ -37,25 +36,6 @@ _RANGES_PER_PARTITION = 8
 _READ_BYTES = 4 << 20
 # The copies of a repeated row are made in blocks of about this many ids.
 _BLOCK_TOKENS = 1 << 20
-_PROBE = "_reachable"
-
-# From the URI that Spark has for a folder to the PyArrow file system and path under which tasks reach it.
-Reach = Callable[[str], tuple[FileSystem, str]]
-
-
-def reach_by_scheme(uri: str) -> tuple[FileSystem, str]:
-    """PyArrow's own file system for a URI, with Hadoop's names for S3 and Azure storage translated."""
-    return FileSystem.from_uri(re.sub("^wasb", "abfs", re.sub("^s3[an]:", "s3:", uri)))
-
-
-def _require_reachable(folder: Folder, reach: Reach) -> None:
-    """Raise an `OSError` unless `reach` finds a file that Spark has just put into the folder."""
-    folder.touch(_PROBE)
-    try:
-        files, path = reach(folder.uri())
-        files.open_input_file(f"{path}/{_PROBE}").close()
-    except (pa.ArrowException, OSError) as error:
-        raise OSError(f"PyArrow cannot reach {folder.uri()}; pass a file system for it as `reach`") from error
 
 
 @dataclass(frozen=True)
@@ -150,7 +130,7 @@ def write_token_shards(
     spark = docs.sparkSession
 
     def write(path: str) -> None:
-        _require_reachable(Folder(spark, path), reach)
+        require_reachable(Folder(spark, path), reach)
         stream, tokens = _token_stream(docs, vocabulary, key)
         layout = ShardLayout(tokens, sequence_tokens, shard_sequences, vocabulary.id_bytes, vocabulary.end_id, key)
         stretches = _stretches(stream, layout)
