@@ -1,6 +1,6 @@
 """Finding personal data by bootstrapping from seed entities (Brin, 1998; Agichtein and Gravano, 2000).
 
-Seeds are the identifiers that can be recognised on sight. The words beside them become patterns. A
+Seeds are the identifiers that are known or recognised on sight. The words beside them become patterns. A
 pattern is trusted if it stands beside known identifiers in a large share of all its occurrences in
 the corpus, and the identifier-like strings beside a trusted pattern become known in turn. Scoring
 goes back and forth over this graph of patterns and instances until nothing new is found.
@@ -30,14 +30,19 @@ DISCOVERED = "identifier"
 KINDS = [*FORMATS, DISCOVERED]
 
 # Labels after which an identifier-like string is a seed too.
-SEED_LABELS = ("account number", "api key", "iban", "passport", "passport number", "password", "ssn", "token")
+SEED_LABELS = ("account number", "api key", "iban", "passport", "passport number", "password", "ssn")
+
+# The form of a generated key. Such a string backs the patterns beside it, but is reported only if one is trusted.
+KEY_FORMAT = r"(?i)\A(?=[0-9]*+[a-f])[0-9a-f]{32,}+\z"
+# Checksums have the same form, so the words that introduce them make no pattern.
+CHECKSUM_WORDS = ("checksum", "commit", "digest", "etag", "hash", "revision", "sha", "sum")
 
 # What patterns may extract: six or more digits in groups, a handle, or six or more characters with a digit or an @.
 _IDENTIFIER_LIKE = (
     r"(?<![\p{L}\p{N}_@+(])(?<![A-Za-z0-9][./-])(?:"
     r"\+?\(?[0-9](?:[ ().-]{0,2}[0-9]){5,}+(?![\p{L}_@])"
     r"|@[A-Za-z0-9_]{3,}+"
-    r"|(?=[A-Za-z._/+-]{0,64}[0-9@])(?=[A-Za-z0-9._@/+-]{5}[._@/+-]?[A-Za-z0-9])"
+    r"|(?=(?:[A-Za-z]++[._/+-]?+)*+[0-9@])(?=[A-Za-z0-9._@/+-]{5}[._@/+-]?[A-Za-z0-9])"
     r"[A-Za-z0-9]++(?:[._@/+-][A-Za-z0-9]++)*+)"
 )
 _CONTEXT_CHARS = 80
@@ -53,11 +58,18 @@ class Bootstrap:
     A pattern's confidence is the summed confidence of the instances at its occurrences, divided by one
     more than the occurrences of its words anywhere. Seeds have confidence 1, and a discovery has that
     of its best pattern. Confidence thus falls with each step away from the seeds, which stops drift.
+
+    The seeds are the base spans, the `seed_entities` and what follows one of the `seed_labels`. Strings of
+    the `key_format` are weak seeds: they count with `key_confidence`, and must be discovered to be reported.
     """
 
     min_support: int = 3
     min_confidence: float = 0.4
     seed_labels: Sequence[str] = SEED_LABELS
+    seed_entities: Sequence[str] = ()
+    key_format: str | None = KEY_FORMAT
+    key_confidence: float = 0.8
+    ignored_words: Sequence[str] = CHECKSUM_WORDS
 
 
 def _passes_luhn(digits: Column) -> Column:
@@ -161,6 +173,7 @@ def _pattern_graph(docs: DataFrame, mentions: DataFrame, rules: Bootstrap) -> Da
     """
     beside = mentions.selectExpr("value", "stack(2, 'before', before, 'after', after) AS (side, phrases)")
     touching = beside.selectExpr("value", "side", "explode(phrases) AS words")
+    touching = touching.where(~F.exists(F.split("words", " "), lambda word: word.isin(list(rules.ignored_words))))
     edges = touching.groupBy(F.struct("side", "words").alias("pattern"), "value").count()
     varied = with_group_totals(edges, "pattern", "value", F.count("*").alias("instances"))
     edges = materialize(varied.where(F.col("instances") >= rules.min_support))
@@ -169,14 +182,24 @@ def _pattern_graph(docs: DataFrame, mentions: DataFrame, rules: Bootstrap) -> Da
     return materialize(joined.selectExpr("pattern", "value", "count / (occurrences + 1) AS share"))
 
 
+def _seeds(mentions: DataFrame, rules: Bootstrap) -> DataFrame:
+    """`value, kind, is_weak` for each different seed."""
+    is_labelled = F.exists("before", lambda words: words.isin(list(rules.seed_labels)))
+    is_sure = (F.col("kind") != DISCOVERED) | is_labelled | F.col("value").isin(list(rules.seed_entities))
+    is_key = F.col("value").rlike(rules.key_format) if rules.key_format else F.lit(False)
+    by_value = mentions.withColumn("is_weak", ~is_sure).where(is_key | ~F.col("is_weak")).groupBy("value")
+    return materialize(by_value.agg(F.min("kind").alias("kind"), F.bool_and("is_weak").alias("is_weak")))
+
+
 def _known_instances(graph: DataFrame, seeds: DataFrame, rules: Bootstrap) -> DataFrame:
-    """`value, confidence, found_by` for the seeds and all that they lead to."""
-    known = materialize(seeds.selectExpr("value", "1D AS confidence", "string(NULL) AS found_by"))
+    """`value, confidence, found_by` for the sure seeds and all that a trusted pattern stands beside."""
+    known = seeds.where("NOT is_weak").selectExpr("value", "1D AS confidence", "string(NULL) AS found_by")
+    weak = seeds.where("is_weak").select("value", F.lit(rules.key_confidence))
     shown = "format_string(IF(pattern.side = 'before', '%s _', '_ %s'), pattern.words)"
     best = F.expr(f"max(struct(confidence, {shown} AS found_by))")
     while True:
-        backed = graph.join(known, "value")
-        scored = backed.groupBy("pattern").agg(
+        evidence = known.drop("found_by").union(weak).groupBy("value").agg(F.max("confidence").alias("confidence"))
+        scored = graph.join(evidence, "value").groupBy("pattern").agg(
             F.count("*").alias("support"), F.expr("least(round(sum(share * confidence), 9), 1D) AS confidence")
         )
         trusted = scored.where((F.col("support") >= rules.min_support) & (F.col("confidence") >= rules.min_confidence))
@@ -190,11 +213,9 @@ def _known_instances(graph: DataFrame, seeds: DataFrame, rules: Bootstrap) -> Da
 def _spans(docs: DataFrame, rules: Bootstrap) -> DataFrame:
     mentions = materialize(_mentions(docs))
     is_base = F.col("kind") != DISCOVERED
-    is_labelled = F.exists("before", lambda words: words.isin(*rules.seed_labels))
-    seeds = mentions.where(is_base | is_labelled).select("value").distinct()
-    known = _known_instances(_pattern_graph(docs, mentions, rules), seeds, rules)
+    known = _known_instances(_pattern_graph(docs, mentions, rules), _seeds(mentions, rules), rules)
     base = mentions.where(is_base).select(*_KEY, "kind", F.lit(1.0).alias("confidence"))
-    discovered = mentions.where(~is_base).select(*_KEY, "kind", "value").join(known, "value").drop("value")
+    discovered = lookup_join(mentions.where(~is_base).select(*_KEY, "kind", "value"), known, "value").drop("value")
     spans = base.unionByName(discovered, allowMissingColumns=True)
     ranked = F.struct(
         F.array_position(F.lit(KINDS), F.col("kind")),
@@ -215,6 +236,23 @@ def personal_data(docs: DataFrame, rules: Bootstrap = Bootstrap()) -> DataFrame:
     return for_every_row(docs, materialize_result(lambda: _spans(docs, rules)), "spans")
 
 
+def withheld_recall(docs: DataFrame, rules: Bootstrap = Bootstrap(), one_in: int = 5) -> DataFrame:
+    """`kind, withheld, rediscovered`: how many different seeds the patterns find again if they are not given.
+
+    A seed is withheld if `one_in` divides its CRC-32. The share that comes back estimates the recall on unseen
+    identifiers of that kind, without any labels. A kind of which no seed is withheld has no row.
+    """
+
+    def tally() -> DataFrame:
+        mentions = materialize(_mentions(docs))
+        seeds, is_withheld = _seeds(mentions, rules), F.crc32("value") % one_in == 0
+        known = _known_instances(_pattern_graph(docs, mentions, rules), seeds.where(~is_withheld), rules)
+        by_kind = seeds.where(is_withheld).join(known, "value", "left").groupBy("kind")
+        return by_kind.agg(F.count("*").alias("withheld"), F.count("found_by").alias("rediscovered"))
+
+    return materialize_result(tally)
+
+
 def _masked(text: Column, spans: Column) -> Column:
     """With starts and ends each sorted, a span overlaps an earlier one just if it starts before the end before it."""
 
