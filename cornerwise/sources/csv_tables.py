@@ -95,25 +95,31 @@ def csv_header(spark: SparkSession, path: str) -> list[str]:
     return spark.read.options(**_READ_OPTIONS).csv(readable_path(spark, path)).columns
 
 
-def _split_texts(spark: SparkSession, source: str, header: list[str], position: str | None) -> DataFrame:
-    """The fields of files that many tasks read together, and under the name `position` each record's place."""
+def _bare_record(text: str) -> str:
+    """SQL for a record without its line end and the blank lines before it, or null if that leaves nothing."""
+    lines = rf"string(substr(binary({text}), 1, octet_length({text}) - IF(endswith({text}, '\r\n'), 2, 1)))"
+    unless_blank = rf"nullif(regexp_replace({lines}, r'\A(?:[ \t]*+(?:\r?\n|\z))++', ''), '')"
+    return f"IF(ascii({text}) > ascii(' '), {lines}, {unless_blank})"
+
 
-    def fields(text: str) -> str:
-        named = ", ".join(f"get(fields, {place}) AS {quoted(name)}" for place, name in enumerate(header))
-        unless_blank = rf"array_remove(array(regexp_replace({text}, r'\A(?:[ \t]*+\r?\n)++', '')), '')"
-        record = rf"transform({unless_blank}, lines -> left(lines, length(lines) - IF(endswith(lines, '\r\n'), 2, 1)))"
-        return f"get(transform(transform({record}, own -> {split_fields('own')}), fields -> struct({named})), 0)"
+def _split_texts(spark: SparkSession, source: str, header: list[str], position: str | None) -> DataFrame:
+    """The fields of files that many tasks read together, and under the name `position` each record's place.
 
-    records = split_records(spark, source, CSV_RECORDS, fields).where("record IS NOT NULL")
-    if len(records.where("pos = 0").select(F.to_json("record")).distinct().take(2)) > 1:
+    A record is stored as one text and split when it is read, which costs far less than storing each field.
+    """
+    records, fields = split_records(spark, source, CSV_RECORDS, _bare_record).dropna(), split_fields("record")
+    of_file = F.max("pos").alias("size"), F.expr(f"max(IF(pos = 0, xxhash64({fields}), NULL)) AS header")
+    files = materialize(records.groupBy("file").agg(*of_file))
+    if files.selectExpr("min(header) < max(header)").first()[0]:
         raise ValueError(f"the CSV files in {source} have different headers")
-    data = records.where("pos > 0")
+    data = records.where("pos > 0").selectExpr("file", "pos", f"{fields} AS fields")
+    named = [f"get(fields, {place}) AS {quoted(name)}" for place, name in enumerate(header)]
     if position is None:
-        return data.select("record.*")
+        return data.selectExpr(*named)
     # The window spans one row per file. Shorter names come first, so that part 100000 follows part 99999.
     earlier = F.sum("size").over(Window.orderBy(F.length("file"), "file")) - F.col("size")
-    offsets = materialize(data.groupBy("file").agg(F.max("pos").alias("size")).select("file", earlier.alias("earlier")))
-    return data.join(F.broadcast(offsets), "file").select(F.expr("earlier + pos - 1").alias(position), "record.*")
+    offsets = F.broadcast(files.select("file", earlier.alias("earlier")))
+    return data.join(offsets, "file").selectExpr(f"earlier + pos - 1 AS {quoted(position)}", *named)
 
 
 def _inferred_types(texts: DataFrame, names: Sequence[str]) -> Columns:

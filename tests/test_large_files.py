@@ -92,6 +92,13 @@ def test_the_files_of_a_folder_are_numbered_on_and_must_share_their_header(spark
         read_csv(spark, tmp_path, VALUES, position="pos")
 
 
+def test_a_header_that_only_begins_like_the_others_is_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id\n" + "1\n" * 50)
+    (tmp_path / "b.csv").write_text("id,text\n2,lost\n")
+    with pytest.raises(ValueError, match="different headers"):
+        read_csv(spark, tmp_path, VALUES, position="pos")
+
+
 def test_an_array_is_split_in_any_layout_and_refused_for_a_fault_anywhere(spark, tmp_path):
     chance = random.Random(8)
     texts = ["".join(chance.choices('{}[]",\\ \nЖ', k=chance.randint(0, 9))) for _ in range(300)] + ["},{" * 3_000]
