@@ -27,10 +27,16 @@ from cornerwise.sources.url_lists import read_url_list
 Job = Callable[[SparkSession, argparse.Namespace], None]
 
 
+def deliver(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take a Parquet table of new fetches into the page store in the output, or start one there."""
+    print(f"{PageStore.update(read_table(spark, options.input), options.output).pages.count()} pages")
+
+
 def build(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build the matchup table from a Parquet fetch log, reusing the stages saved in the output."""
     events = options.events and read_url_list(spark, options.events)
-    job = MatchupBuild(read_table(spark, options.input), options.output, options.as_of, events, options.update)
+    store = options.pages and PageStore.open(spark, options.pages)
+    job = MatchupBuild(read_table(spark, options.input), options.output, options.as_of, events, options.update, store)
     matchups = job.run(options.strict)
     if options.csv_file:
         write_csv_file(matchups.select(*LINK_KEYS, *MATCHUP), LINK_KEYS, options.csv_file)
@@ -120,7 +126,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cornerwise")
     subcommands = parser.add_subparsers(required=True)
     commands: dict[Job, argparse.ArgumentParser] = {}
-    for job in (build, resume, consolidate, finish, prepare, train, fit, explain, run, score):
+    for job in (deliver, build, resume, consolidate, finish, prepare, train, fit, explain, run, score):
         command = commands[job] = subcommands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
         command.add_argument("input", help="the file or folder to read")
         command.add_argument("output", help="the folder to write to")
@@ -133,6 +139,7 @@ def _parser() -> argparse.ArgumentParser:
     option([build, resume, run], "--as-of", type=date.fromisoformat, help="the day for ages; today by default")
     option([build], "--strict", action="store_true", help="fail if any needed page is unusable")
     option([build], "--events", help="a list of event URLs to start from instead of the index pages")
+    option([build], "--pages", help="a page store that holds all of the log, to use instead of making one")
     option([build], "--update", action="store_true", help="bring the saved stages up to date instead of reusing them")
     option([build], "--csv-file", help="a new file to which the 94 columns are also written, in the site's order")
     option([resume], "--fetches", help="the fetch log, for runs that saved no bouts")

@@ -7,13 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cornerwise.functions.markup import with_fields
-from cornerwise.operators.pages import LAYOUTS, current_pages, pages_at
+from cornerwise.operators.latest import latest
+from cornerwise.operators.pages import LAYOUTS, current_pages, pages_at, usable_fetches
 from cornerwise.operators.skew import shuffle_partitions
-from cornerwise.sources.folders import Folder, readable_path, scratch_folder, scratch_scope
-from cornerwise.sources.tables import read_bucketed, write_bucketed
+from cornerwise.schemas import FETCH_ORDER
+from cornerwise.session import configured
+from cornerwise.sources.folders import Folder, materialize, readable_path, scratch_folder, scratch_scope
+from cornerwise.sources.tables import read_bucketed, stored_buckets, write_bucketed
 
 PAGE = {"url": "string", "fetched_at": "timestamp_ntz", "fetch_id": "bigint", "html": "string", "kind": "string"}
 _LAYOUT = {"partition": "kind", "key": "url"}
+# One task copies all files of a bucket, so their number does not grow from one delivery to the next.
+_TASK_PER_BUCKET = {"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"}
 
 
 class PageStore(NamedTuple):
@@ -41,6 +46,32 @@ class PageStore(NamedTuple):
         """The store that an earlier job left at `path`."""
         return cls(read_bucketed(spark, readable_path(spark, path), PAGE, **_LAYOUT))
 
+    @classmethod
+    def update(cls, fetches: DataFrame, path: str) -> "PageStore":
+        """Take a delivery of fetches into the store at `path`, or start one there, without reading the earlier log.
+
+        The result is the store of all deliveries together, whatever their order and however often one comes.
+        Only the pages that displace another or are new are shuffled; the rest is copied bucket by bucket
+        into the next version. A delivery without such a page writes nothing, and a stopped one changes nothing.
+        """
+        spark, folder = fetches.sparkSession, Folder(fetches.sparkSession, path)
+        if (current := folder.current()) is None:
+            return cls.of(fetches, path)
+        store, buckets = cls.open(spark, current), stored_buckets(spark, current)
+        with scratch_scope(), configured(spark, _TASK_PER_BUCKET | {"spark.sql.shuffle.partitions": str(buckets)}):
+            newer = materialize(store.newer(fetches))
+            if newer.isEmpty():
+                return store
+            pages = store.pages.join(newer, "url", "left_anti").unionByName(current_pages(fetches, chosen=newer))
+            stored = folder.publish(partial(write_bucketed, pages, **_LAYOUT, buckets=buckets))
+        return cls.open(spark, stored)
+
+    def newer(self, fetches: DataFrame) -> DataFrame:
+        """`url, fetch_id` of each URL's latest usable fetch, unless the store has that one or a later one."""
+        offered = latest(usable_fetches(fetches).select("url", *FETCH_ORDER), ["url"], FETCH_ORDER)
+        both = offered.join(self.pages.select("url", F.struct(*FETCH_ORDER).alias("held")), "url", "left")
+        return both.where(F.col("held").isNull() | (F.struct(*FETCH_ORDER) > F.col("held"))).select("url", "fetch_id")
+
     def listed(self, *kinds: str, only: DataFrame | None = None) -> DataFrame:
         """`url, fetch_id` of the pages of some kinds, or just of those at the URLs in `only`. No HTML is read."""
         return self._among(kinds, only).select("url", "fetch_id")

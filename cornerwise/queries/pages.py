@@ -35,6 +35,18 @@ def current_pages(spark: SparkSession, data_dir: str, output: str | None = None)
     return history
 
 
+def update_page_store(
+    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = CUTOFF
+) -> DataFrame:
+    """The store `pages`, made at the cutoff and then given the later fetches alone, with each page's `change`."""
+    fetches, is_earlier = _fetches(spark, data_dir), is_before("fetched_at", cutoff)
+    path = join(output_folder(spark, output), "pages")
+    before = PageStore.of(fetches.where(is_earlier), path).pages.selectExpr("url", "fetch_id AS before")
+    change = "CASE WHEN before IS NULL THEN 'new' WHEN before = fetch_id THEN 'kept' ELSE 'replaced' END AS change"
+    both = PageStore.update(fetches.where(~is_earlier), path).pages.join(before, "url", "left")
+    return both.selectExpr("url", "kind", "fetch_id", "fetched_at", "length(html) AS html_length", change)
+
+
 def event_links(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The events listed on the index pages. Writes `event_urls`, and fails without an index page."""
     parsed = materialize(pages.parsed_pages(_fetches(spark, data_dir), "index"))

@@ -1,5 +1,6 @@
 """DuckDB SQL for the queries of `pages` that do not read HTML."""
 
+from cornerwise.queries import CUTOFF
 from cornerwise.queries.common_sql import KIND, USABLE
 
 CURRENT_PAGES = f"""
@@ -15,6 +16,15 @@ SELECT url, {KIND} AS kind, fetch_id, fetched_at, length(html)::INT AS html_leng
 FROM tallies LEFT JOIN pages USING (url)
 """
 
+UPDATED_PAGE_STORE = f"""
+SELECT url, {KIND} AS kind, fetch_id, fetched_at, length(html)::INT AS html_length,
+    CASE WHEN fetched_at < TIMESTAMP '{CUTOFF}' THEN 'kept'
+         WHEN min(fetched_at) OVER (PARTITION BY url) < TIMESTAMP '{CUTOFF}' THEN 'replaced'
+         ELSE 'new' END AS change
+FROM page_fetches WHERE {USABLE}
+QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) = 1
+"""
+
 MOST_FETCHED = f"""
 SELECT url, {KIND} AS kind, count(*) AS estimated_rows, (SELECT count(*) FROM page_fetches) AS total_rows
 FROM page_fetches GROUP BY url HAVING count(*) * 1000 > (SELECT count(*) FROM page_fetches)

@@ -78,13 +78,18 @@ def write_bucketed(frame: DataFrame, path: str, partition: str, key: str, bucket
     folder.touch(f"{_BUCKETS_MARK}{buckets}")
 
 
+def stored_buckets(spark: SparkSession, path: str) -> int:
+    """The number of buckets that `write_bucketed` wrote."""
+    marks = Folder(spark, path).names(f"{_BUCKETS_MARK}*")
+    if not marks:
+        raise FileNotFoundError(f"{path} holds no bucketed table")
+    return int(marks[0].removeprefix(_BUCKETS_MARK))
+
+
 def read_bucketed(spark: SparkSession, path: str, columns: schemas.Columns, partition: str, key: str) -> DataFrame:
     """What `write_bucketed` wrote. Spark prunes its partitions and buckets, and joins on `key` in place."""
     folder = Folder(spark, path)
-    marks = folder.names(f"{_BUCKETS_MARK}*")
-    if not marks:
-        raise FileNotFoundError(f"{path} holds no bucketed table")
-    layout = f"PARTITIONED BY ({partition}) CLUSTERED BY ({key}) INTO {marks[0].removeprefix(_BUCKETS_MARK)} BUCKETS"
+    layout = f"PARTITIONED BY ({partition}) CLUSTERED BY ({key}) INTO {stored_buckets(spark, path)} BUCKETS"
     location = folder.absolute().replace("\\", "\\\\").replace("'", "\\'")
     with _DECLARING_A_TABLE, configured(spark, _PARTITIONS_FROM_FOLDERS), _passing_name(spark) as name:
         spark.sql(f"CREATE TABLE {name} ({schemas.ddl(columns)}) USING parquet {layout} LOCATION '{location}'")

@@ -18,6 +18,13 @@ def test_build_prepare_train_and_score(spark, small_dir, tmp_path, capsys):
     assert len(csv_records(tmp_path / "predictions")) == len(csv_records(tmp_path / "matchups_csv")) > 0
 
 
+def test_a_build_takes_its_pages_from_a_delivered_store(spark, small_dir, tmp_path):
+    fetches = f"{small_dir}/page_fetches.parquet"
+    main(["deliver", fetches, f"{tmp_path}/pages"])
+    main(["build", fetches, f"{tmp_path}/build", "--pages", f"{tmp_path}/pages"])
+    assert csv_records(tmp_path / "build/matchups_csv")
+
+
 def test_resume(spark, data_dir, tmp_path):
     for file in read_rows(data_dir, "stage_files"):
         folder = tmp_path / "runs" / str(file["run_id"])
