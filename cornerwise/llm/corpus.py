@@ -60,6 +60,17 @@ def without_rows(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame
     return lookup_join(docs.withColumn(name, key), unwanted.toDF(name), name, "left_anti", spread_by=None).drop(name)
 
 
+def rewritten(docs: DataFrame, changes: DataFrame, apply: Callable[[Column, Column], Column]) -> DataFrame:
+    """`docs` with `apply(text, change)` as the text of each row whose `row_key` has a change in a two-column table.
+
+    That table should be stored, so that Spark knows its size, and can split a heap of equal rows if it is large.
+    """
+    key, change = unused_name(docs, "key"), unused_name(docs, "change")
+    text = F.when(F.col(change).isNull(), F.col("text")).otherwise(apply(F.col("text"), F.col(change)))
+    joined = docs.withColumn(key, row_key()).join(changes.toDF(key, change), key, "left")
+    return joined.withColumn("text", text).drop(key, change)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` computed once.
 

@@ -4,7 +4,7 @@ A few formats are reported on sight. A user name, a short password or a host pro
 these are only candidates. An interval join gives each secret the nearest access identifier and the
 nearest endpoint in its scope, and candidates are reported just where they complete a credential.
 
-Texts are scanned once and never shuffled. Everything here runs in the JVM, and no result holds a secret itself.
+The search scans texts once and never shuffles them. It runs in the JVM, and no report holds a secret itself.
 """
 
 from collections.abc import Callable
@@ -14,8 +14,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cornerwise.llm.corpus import let, texts_of
-from cornerwise.sources.folders import materialize
+from cornerwise.llm.corpus import let, row_key, texts_of, whole_text
+from cornerwise.llm.masks import with_masks
+from cornerwise.sources.folders import materialize, materialize_result
 
 SECRET, IDENTIFIER, ENDPOINT, BREAK = "secret", "identifier", "endpoint", "break"
 
@@ -112,7 +113,7 @@ def _in_scopes(found: Column) -> Column:
     return F.filter(judged, lambda part: part["role"] != BREAK)
 
 
-def _scanned(docs: DataFrame) -> DataFrame:
+def _scanned(texts: DataFrame) -> DataFrame:
     """`row, doc_id, parts`, stored. Only a text with a possible secret is searched for weak partners and scopes."""
     always = [*BASE_FORMATS, *(known for known in WEAK_FORMATS if known.role == SECRET)]
     partners = [*(known for known in WEAK_FORMATS if known.role != SECRET), _SCOPE_BREAK]
@@ -122,7 +123,7 @@ def _scanned(docs: DataFrame) -> DataFrame:
         return F.sort_array(F.when(has_secret, F.concat(found, *map(_matches, partners))).otherwise(found))
 
     parts = let(let(F.concat(*map(_matches, always)), completed), _in_scopes).alias("parts")
-    return materialize(texts_of(docs).select(F.monotonically_increasing_id().alias("row"), "doc_id", parts))
+    return materialize(texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", parts))
 
 
 def _linked(scanned: DataFrame, reach: int) -> DataFrame:
@@ -164,10 +165,20 @@ def credentials(docs: DataFrame, reach: int = REACH) -> DataFrame:
     counts, and on a tie the earlier. A part within an earlier secret, such as the hex digits of an assigned
     token, is not linked on its own. Odd rows are treated as in `secret_spans`.
     """
-    linked = _linked(_scanned(docs), reach)
+    linked = _linked(_scanned(texts_of(docs)), reach)
     return linked.select("doc_id", *(_shown(F.col(role)).alias(role) for role in (SECRET, IDENTIFIER, ENDPOINT)))
 
 
+def _spans(scanned: DataFrame, reach: int) -> DataFrame:
+    members = _linked(scanned, reach).select("row", F.explode(F.array(SECRET, IDENTIFIER, ENDPOINT)).alias("part"))
+    base = scanned.selectExpr("row", "explode(parts) AS part").where(F.col("part.kind").isin(BASE_KINDS))
+    found = members.dropna().withColumn("is_linked", F.lit(True)).union(base.withColumn("is_linked", F.lit(False)))
+    spans = found.groupBy("row", "part").agg(F.bool_or("is_linked").alias("is_linked"))
+    ranked = F.struct("part", _shown(F.col("part"), F.col("is_linked")).alias("span"))
+    by_row = spans.groupBy("row").agg(F.sort_array(F.collect_list(ranked))["span"].alias("spans"))
+    return scanned.join(by_row, "row", "left").select("doc_id", F.coalesce("spans", F.array()).alias("spans"))
+
+
 def secret_spans(docs: DataFrame, reach: int = REACH) -> DataFrame:
     """`doc_id, spans` for each row: `kind, start, end, is_linked`, by start and then by `KINDS`.
 
@@ -176,11 +187,20 @@ def secret_spans(docs: DataFrame, reach: int = REACH) -> DataFrame:
     A null or empty text has none. Each row is scanned alone, also one that is repeated or whose id is
     null or shared, and other columns are ignored.
     """
-    scanned = _scanned(docs)
-    members = _linked(scanned, reach).select("row", F.explode(F.array(SECRET, IDENTIFIER, ENDPOINT)).alias("part"))
-    base = scanned.selectExpr("row", "explode(parts) AS part").where(F.col("part.kind").isin(BASE_KINDS))
-    found = members.dropna().withColumn("is_linked", F.lit(True)).union(base.withColumn("is_linked", F.lit(False)))
-    spans = found.groupBy("row", "part").agg(F.bool_or("is_linked").alias("is_linked"))
-    ranked = F.struct("part", _shown(F.col("part"), F.col("is_linked")).alias("span"))
-    by_row = spans.groupBy("row").agg(F.sort_array(F.collect_list(ranked))["span"].alias("spans"))
-    return scanned.join(by_row, "row", "left").select("doc_id", F.coalesce("spans", F.array()).alias("spans"))
+    return _spans(_scanned(texts_of(docs)), reach)
+
+
+def redact(docs: DataFrame, reach: int = REACH, spare_checksums: bool = True) -> DataFrame:
+    """All rows and columns of `docs`, with each of the `secret_spans` replaced by its kind, as in `<password>`.
+
+    With `spare_checksums`, hex digits that are no part of a credential stay. Overlapping spans become one
+    mask, named after the first and then the longest. A text without spans, even a null one, stays as it is.
+    """
+
+    def unwanted() -> DataFrame:
+        found = _spans(_scanned(docs.select(row_key().alias("doc_id"), whole_text().alias("text"))), reach)
+        if spare_checksums:
+            found = found.withColumn("spans", F.expr("filter(spans, span -> span.is_linked OR span.kind <> 'hex')"))
+        return found.where("size(spans) > 0").distinct()
+
+    return with_masks(docs, materialize_result(unwanted))

@@ -185,3 +185,25 @@ def audit_filters(
     lost = (F.col(name).alias(shown) for name, shown in losses.items())
     audit = sizes.withColumns(overall).join(steps, list(_STEP))
     return audit.select("part", "filter_order", "step", *_SIZES, "unique_fails", *lost, "shapley", "filter_name")
+
+
+def removals(docs: DataFrame, filters: Filters, part: str | Column = "source") -> DataFrame:
+    """`part, doc_id, removed_by, fails` for each row that the filters remove, applied in the order given.
+
+    These are the documents behind the audit's counts. `fails` names all filters that a row fails, of which
+    `removed_by` is the first. Odd rows are treated as in `audit_filters`.
+    """
+    rows = _verdicts(docs, filters, None, F.col(part) if isinstance(part, str) else part)
+    failed = rows.withColumn("fails", F.filter(F.lit(list(filters)), lambda _, number: F.col("flags")[number]))
+    return failed.where("size(fails) > 0").selectExpr("part", "doc_id", "fails[0] AS removed_by", "fails")
+
+
+def order_costs(audit: DataFrame, costs: Mapping[str, float]) -> DataFrame:
+    """`part, filter_order, cost, rank` from an audit, if each filter has a cost for every document that reaches it.
+
+    All orders keep the same documents, so the one to run is the cheapest, which has rank 1. Equal costs
+    share a rank, and a filter that `costs` does not name is free.
+    """
+    each = sum((F.when(F.col("filter_name") == name, cost).otherwise(0) for name, cost in costs.items()), F.lit(0.0))
+    totals = audit.groupBy("part", "filter_order").agg(F.sum(each * F.expr("kept + removed")).alias("cost"))
+    return totals.withColumn("rank", F.rank().over(Window.partitionBy("part").orderBy("cost")))

@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cornerwise.llm.corpus import for_every_row, let, row_key, texts_of, unused_name, whole_text, window_starts
+from cornerwise.llm.corpus import for_every_row, let, row_key, texts_of, whole_text, window_starts
+from cornerwise.llm.masks import with_masks
 from cornerwise.operators.skew import broadcast_rows, lookup_join, with_group_totals
 from cornerwise.sources.folders import materialize, materialize_counted, materialize_result
 
@@ -253,29 +254,10 @@ def withheld_recall(docs: DataFrame, rules: Bootstrap = Bootstrap(), one_in: int
     return materialize_result(tally)
 
 
-def _masked(text: Column, spans: Column) -> Column:
-    """With starts and ends each sorted, a span overlaps an earlier one just if it starts before the end before it."""
-
-    def from_ends(ordered: Column, ends: Column) -> Column:
-        def gap_and_mask(span: Column, n: Column) -> Column:
-            gap = F.substr(text, ends[n] + 1, span["start"] - ends[n])
-            return F.when(span["start"] >= ends[n], F.concat(gap, F.lit("<"), span["kind"], F.lit(">")))
-
-        return F.concat(F.array_join(F.transform(ordered, gap_and_mask), ""), F.substr(text, F.array_max(ends) + 1))
-
-    longest_first = F.transform(spans, lambda span: F.struct(span["start"], -span["end"], span["kind"]))
-    by_start = F.sort_array(longest_first.cast("array<struct<start bigint, rank bigint, kind string>>"))
-    ends = F.sort_array(F.array_append(spans["end"].cast("array<int>"), 0))
-    return let(by_start, lambda ordered: let(ends, lambda own: from_ends(ordered, own)))
-
-
 def redact(docs: DataFrame, rules: Bootstrap = Bootstrap()) -> DataFrame:
     """All rows and columns of `docs`, with each span of `personal_data` replaced by its kind, as in `<email>`.
 
     Overlapping spans become one mask, named after the first and then the longest of them. A text without
     spans, even a null one, stays as it is.
     """
-    key, name = unused_name(docs, "key"), unused_name(docs, "spans")
-    found = materialize_result(lambda: _spans(docs, rules)).toDF(key, name)
-    masked = F.when(F.col(name).isNull(), F.col("text")).otherwise(_masked(F.col("text"), F.col(name)))
-    return docs.withColumn(key, row_key()).join(found, key, "left").withColumn("text", masked).drop(key, name)
+    return with_masks(docs, materialize_result(lambda: _spans(docs, rules)))

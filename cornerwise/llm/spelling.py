@@ -12,11 +12,11 @@ from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cornerwise.llm.batches import run_starts
-from cornerwise.llm.corpus import texts_of
+from cornerwise.llm.corpus import let, rewritten, row_key, texts_of, whole_text
 from cornerwise.llm.edit_tiles import single_edits
 from cornerwise.operators.skew import lookup_join
 from cornerwise.sources.folders import materialize, materialize_counted, materialize_result
@@ -142,3 +142,35 @@ def spelling_variants(
     words = materialize_result(forms)
     rooted = lookup_join(words, _roots(words), "form", "left")
     return rooted.selectExpr("word", "form", "coalesce(root, form, word) AS root", "n", "n_near", "form_n")
+
+
+def respell(docs: DataFrame, variants: DataFrame, min_length: int = MIN_LENGTH, letters: str = LETTERS) -> DataFrame:
+    """All rows and columns of `docs`, with each of `words_of` replaced by its `root` in the `spelling_variants`.
+
+    A word in capitals stays so, and so does a first capital, as far as A-Z go. A text without a variant,
+    even a null one, stays as it is. Rows that are repeated or share an id are each respelt.
+    """
+    pattern = f"[{letters}]{{{max(min_length, 1)},}}+"
+    runs = F.regexp_extract_all(whole_text(), F.lit(pattern), 0)
+
+    def corrections() -> DataFrame:
+        run, root = F.col("run"), F.col("root")
+        placed = docs.select(row_key().alias("row"), "text").select("row", F.posexplode(runs).alias("place", "run"))
+        words = placed.withColumn("word", F.translate(run, ascii_uppercase, ascii_lowercase))
+        found = lookup_join(words, variants.where("word <> root").select("word", "root"), "word")
+        capitals = F.translate(root, ascii_lowercase, ascii_uppercase)
+        capitalised = F.when(run.rlike("[a-z]"), F.overlay(root, F.substring(capitals, 1, 1), 1)).otherwise(capitals)
+        correction = F.struct("place", F.when(run.rlike("^[A-Z]"), capitalised).otherwise(root).alias("run"))
+        return found.groupBy("row").agg(F.collect_set(correction))
+
+    def corrected(text: Column, changes: Column) -> Column:
+        def ranked(place: Column, rank: int, run: Column) -> Column:
+            return F.struct(place.alias("place"), F.lit(rank).alias("rank"), run.alias("run"))
+
+        # Sorting puts each correction just before the run that it replaces.
+        new = F.transform(changes, lambda change: ranked(change["place"], 0, change["run"]))
+        both = F.sort_array(F.concat(new, F.transform(runs, lambda run, place: ranked(place, 1, run))))
+        kept = let(both, lambda own: F.filter(own, lambda run, n: ~F.get(own, n - 1)["rank"].eqNullSafe(0)))
+        return F.array_join(F.zip_with(F.split(text, pattern), kept["run"], lambda a, b: F.concat_ws("", a, b)), "")
+
+    return rewritten(docs, materialize_result(corrections), corrected)
