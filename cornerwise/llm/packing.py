@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cornerwise.llm.corpus import unused_name
+from cornerwise.llm.corpus import own_columns
 from cornerwise.llm.vocabulary import Vocabulary, tokenize
+from cornerwise.operators.labels import with_row_ids
 from cornerwise.operators.skew import hot_keys, hot_rows, shuffle_partitions
 from cornerwise.schemas import ddl
 from cornerwise.sources.folders import materialize_counted
@@ -125,23 +126,26 @@ def _pack_in_groups(
     schema: StructType | str,
 ) -> DataFrame:
     """What `described` makes of each group's pieces and of its sequences, which list their rows under their id."""
-    spark = pieces.sparkSession
-    draw, group = unused_name(pieces, "draw"), unused_name(pieces, "group")
-    stored, count = materialize_counted(pieces.withColumn(draw, F.xxhash64("doc_id", "piece", "length")))
+    spark, names = pieces.sparkSession, pieces.columns
+    # Columns travel under their numbers, so that their own names may be anything.
+    numbered = [f"column_{number}" for number in range(len(names))]
+    drawn = pieces.select(*own_columns(pieces), F.xxhash64("doc_id", "piece", "length")).toDF(*numbered, "draw")
+    stored, count = materialize_counted(drawn)
     groups = max(1, math.ceil(count / group_pieces))
-    dealt_by = F.col(draw)
-    if count > hot_rows(spark) and (hot := hot_keys(stored.select(draw))):
-        # Nothing but their place in the stored table tells a heap of repeated rows apart.
-        dealt_by = F.when(hot.holds(draw), F.monotonically_increasing_id()).otherwise(dealt_by)
+    if count > hot_rows(spark) and (hot := hot_keys(stored.select("draw"))):
+        # The rows of a heap draw again, by their content and their number among equal rows.
+        heaps = with_row_ids(stored.where(hot.holds("draw")).drop("draw"))
+        stored = stored.where(~hot.holds("draw")).unionByName(heaps.withColumnRenamed("row_id", "draw"))
 
     def pack(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by(draw).drop_columns([draw, group])
+        rows = rows.sort_by([("draw", "ascending"), ("tie", "ascending")]).select(numbered).rename_columns(names)
         bins = enumerate(fill_bins(rows["length"].to_pylist(), capacity))
         return described(rows, {key[0].as_py() + number * groups: items for number, items in bins})
 
-    dealt = stored.withColumn(group, F.pmod(dealt_by, F.lit(groups)).cast("int"))
-    evenly = dealt.repartitionById(min(groups, shuffle_partitions(spark)), group)
-    return evenly.groupBy(group).applyInArrow(pack, schema)
+    content = F.xxhash64(*(part for name in numbered for part in (F.isnull(name), F.col(name).cast("string"))))
+    dealt = stored.withColumns({"tie": content, "group": F.pmod("draw", F.lit(groups)).cast("int")})
+    evenly = dealt.repartitionById(min(groups, shuffle_partitions(spark)), "group")
+    return evenly.groupBy("group").applyInArrow(pack, schema)
 
 
 def best_two_fit(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces: int = GROUP_PIECES) -> DataFrame:
@@ -149,8 +153,8 @@ def best_two_fit(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_piece
 
     Other columns travel with their piece, except that the two new ones replace their namesakes.
     Equally long pieces are taken in the order of a hash. A task holds about `group_pieces` rows, and
-    each group leaves at most one sequence half empty. Only the places of pieces that agree in all three
-    columns can depend on the layout of the table.
+    each group leaves at most one sequence half empty. The result never depends on the layout of the
+    table, not even where many rows are repeated or have no id.
     """
 
     def with_places(rows: pa.Table, sequences: dict[int, list[int]]) -> pa.Table:
