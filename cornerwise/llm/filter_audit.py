@@ -6,23 +6,27 @@ depends only on which filters came before it: it is its own list less the union
 merged on their own, in any number of tasks, and only the sizes of the results are added up.
 """
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import permutations
 from math import factorial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cornerwise.llm.corpus import let, whole_text
-from cornerwise.llm.postings import difference, union
+from cornerwise.llm.postings import common_size, difference, layers, union
 from cornerwise.operators.skew import lookup_join
 from cornerwise.schemas import ddl
 from cornerwise.sources.folders import materialize, materialize_result
 from cornerwise.sources.tables import small_table
 
 RANGE_DOCUMENTS = 65_536
+# A set of filters is held in the bits of a long.
+MOST_FILTERS = 63
 
 # `earlier` has a bit for each filter that came before the one numbered `filter`.
 _STEP = {"earlier": "bigint", "filter": "bigint"}
@@ -45,6 +49,8 @@ class Labels:
 
 
 Filters = Mapping[str, Column | Repeats]
+# From a range's number of documents and its lists to lines of numbers.
+_Merge = Callable[[int, list[list[int]]], Iterable[tuple[int, ...]]]
 
 
 def usual_filters() -> Filters:
@@ -106,30 +112,48 @@ def posting_lists(
     return ranges.selectExpr("part", "members.doc_id AS doc_ids", lists)
 
 
-def _step_sizes(documents: int, failing: list[list[int]], marked: list[list[int]]) -> Iterator[tuple[int, ...]]:
-    """One range's `_STEP`, `_SIZES` and marked losses, for every filter after every set of other filters."""
-    for earlier in range(1 << len(failing)):
+def _step_sizes(
+    steps: Mapping[int, Collection[int]], n_filters: int, documents: int, lists: list[list[int]]
+) -> Iterator[tuple[int, ...]]:
+    """One range's sizes for the filters that `steps` names after each set of earlier ones.
+
+    A line has `_STEP`, `_SIZES`, the marked losses, and the filter's documents by how many filters they fail.
+    """
+    failing, marked = lists[:n_filters], lists[n_filters:]
+    by_depth = layers(*failing)
+    depths = [[common_size(ids, layer) for layer in by_depth] for ids in failing]
+    for earlier, numbers in steps.items():
         gone = union(*(ids for number, ids in enumerate(failing) if earlier >> number & 1))
-        for number, ids in enumerate(failing):
-            if not earlier >> number & 1:
-                removed = difference(ids, gone)
-                sizes = documents - len(gone) - len(removed), len(removed), len(ids) - len(removed)
-                yield earlier, number, *sizes, *(len(removed) - len(difference(removed, own)) for own in marked)
+        for number in numbers:
+            removed = difference(failing[number], gone)
+            sizes = documents - len(gone) - len(removed), len(removed), len(failing[number]) - len(removed)
+            yield earlier, number, *sizes, *(common_size(removed, own) for own in marked), *depths[number]
 
 
-def _summed_sizes(postings: DataFrame, n_filters: int, losses: Sequence[str]) -> DataFrame:
-    columns = _STEP | _SIZES | dict.fromkeys(losses, "bigint")
+def _summed(postings: DataFrame, merge: _Merge, keys: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """Per part and `keys`, the sums of the `counts` in the lines that `merge` makes of each range."""
+    columns = [*keys, *counts]
 
     def merge_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, documents, lists in zip(*batch.columns):
-                lists = lists.as_py()
-                steps = list(_step_sizes(documents.as_py(), lists[:n_filters], lists[n_filters:]))
-                yield pa.record_batch([pa.repeat(part, len(steps)), *map(pa.array, zip(*steps))], ["part", *columns])
+                lines = list(merge(documents.as_py(), lists.as_py()))
+                yield pa.record_batch([pa.repeat(part, len(lines)), *map(pa.array, zip(*lines))], ["part", *columns])
 
     ranges = postings.select("part", F.size("doc_ids"), "lists")
-    sizes = ranges.mapInArrow(merge_ranges, ddl({"part": "string"} | columns))
-    return sizes.groupBy("part", *_STEP).agg(*(F.sum(name).alias(name) for name in (*_SIZES, *losses)))
+    sizes = ranges.mapInArrow(merge_ranges, ddl({"part": "string"} | dict.fromkeys(columns, "bigint")))
+    return sizes.groupBy("part", *keys).agg(*(F.sum(name).alias(name) for name in counts))
+
+
+def _over_all_orders(depths: Sequence[str]) -> Column:
+    """What a filter removes in all orders together, or null if a long cannot hold that.
+
+    Each of the `depth` filters that a document fails comes first among them in equally many orders.
+    """
+    n_orders = factorial(len(depths))
+    if n_orders >= 1 << 63:
+        return F.lit(None).cast("bigint")
+    return reduce(F.try_add, (F.try_multiply(name, F.lit(n_orders // depth)) for depth, name in enumerate(depths, 1)))
 
 
 def _steps_of(orders: Iterable[Sequence[str]], names: list[str]) -> Iterator[tuple]:
@@ -159,32 +183,78 @@ def audit_filters(
     - `unique_fails`: failing its filter and no other;
     - `<mark>_lost` for each mark of `labels`: removed by it and marked;
     - `shapley`: what its filter removes, summed over all orders. Divided by their number it is the
-      filter's Shapley value, its fair share of all removals.
+      filter's Shapley value, its fair share of all removals. It is null where a long cannot hold it,
+      and `filter_overlaps` gives the share itself.
+
+    Only the steps of `orders` are merged, so a few orders of dozens of filters are cheap, and exact.
 
     Every row is a document, also one that is repeated or whose id is null or shared. `Repeats` never fails
     a null id or key, nor an id that ties for smallest. A null condition is not met, and a null part is the
     empty one. A document has a mark if any label row with its id has. An empty table gives no rows.
     """
-    if not filters:
-        raise ValueError("there is no filter to audit")
+    if not 0 < len(filters) <= MOST_FILTERS:
+        raise ValueError(f"an audit takes 1 to {MOST_FILTERS} filters")
     names = list(filters)
+    listed = list(_steps_of(permutations(names) if orders is None else orders, names))
+    if not listed:
+        raise ValueError("there is no order to audit")
+    needed = defaultdict(set)
+    for *_, earlier, number in listed:
+        needed[earlier].add(number)
     losses = {f"lost_{number}": f"{mark}_lost" for number, mark in enumerate(labels.marks if labels else ())}
-    listed = _steps_of(permutations(names) if orders is None else orders, names)
+    depths = [f"depth_{depth}" for depth in range(1, len(names) + 1)]
+
+    def sizes() -> DataFrame:
+        postings = posting_lists(docs, filters, labels, part, range_documents)
+        return _summed(postings, partial(_step_sizes, needed, len(names)), list(_STEP), [*_SIZES, *losses, *depths])
+
     described = {"filter_order": "string", "step": "int", "filter_name": "string"}
     # The steps follow from the filters alone, whatever the size of the corpus.
     steps = F.broadcast(small_table(docs.sparkSession, listed, described | _STEP))
-    sizes = materialize_result(
-        lambda: _summed_sizes(posting_lists(docs, filters, labels, part, range_documents), len(names), list(losses))
+    return materialize_result(sizes).join(steps, list(_STEP)).select(
+        "part",
+        "filter_order",
+        "step",
+        *_SIZES,
+        F.col(depths[0]).alias("unique_fails"),
+        *(F.col(name).alias(shown) for name, shown in losses.items()),
+        _over_all_orders(depths).alias("shapley"),
+        "filter_name",
+    )
+
+
+def filter_overlaps(
+    docs: DataFrame, filters: Filters, part: str | Column = "source", range_documents: int = RANGE_DOCUMENTS
+) -> DataFrame:
+    """`part, filter_name, fails, unique_fails, share, overlaps, covered_by`: how the filters interact in any order.
+
+    `share` is the filter's Shapley value, to which a document that fails several filters adds an equal
+    part for each. `overlaps` counts its documents that also fail each of the `filters`, in their order.
+    `covered_by` names the other filters that remove all that it does, and so make it needless; if it
+    removes nothing, these are all others. Odd rows are treated as in `audit_filters`.
+    """
+    if not filters:
+        raise ValueError("there is no filter to audit")
+    names = F.lit(list(filters))
+    depths, both = ([f"{kind}_{number}" for number in range(len(filters))] for kind in ("depth", "both"))
+
+    def merge(_: int, failing: list[list[int]]) -> Iterator[tuple[int, ...]]:
+        others = [*layers(*failing), *failing]
+        return ((number, len(ids), *(common_size(ids, own) for own in others)) for number, ids in enumerate(failing))
+
+    def covers(_: Column, number: Column) -> Column:
+        return (number != F.col("filter")) & (F.array(*both)[number] == F.col("fails"))
+
+    postings = posting_lists(docs, filters, None, part, range_documents)
+    return _summed(postings, merge, ["filter"], ["fails", *depths, *both]).select(
+        "part",
+        names[F.col("filter")].alias("filter_name"),
+        "fails",
+        F.col(depths[0]).alias("unique_fails"),
+        sum(F.col(name) / depth for depth, name in enumerate(depths, 1)).alias("share"),
+        F.array(*both).alias("overlaps"),
+        F.filter(names, covers).alias("covered_by"),
     )
-    n_earlier, of_filter = F.bit_count("earlier"), Window.partitionBy("part", "filter")
-    orders_alike = F.lit([factorial(before) * factorial(len(names) - 1 - before) for before in range(len(names))])
-    overall = {
-        "unique_fails": F.max_by("removed", n_earlier).over(of_filter),
-        "shapley": F.sum(F.col("removed") * orders_alike[n_earlier]).over(of_filter),
-    }
-    lost = (F.col(name).alias(shown) for name, shown in losses.items())
-    audit = sizes.withColumns(overall).join(steps, list(_STEP))
-    return audit.select("part", "filter_order", "step", *_SIZES, "unique_fails", *lost, "shapley", "filter_name")
 
 
 def removals(docs: DataFrame, filters: Filters, part: str | Column = "source") -> DataFrame:

@@ -39,3 +39,20 @@ def difference(ids: list[int], unwanted: list[int]) -> list[int]:
         kept += ids[start:end]
         start = end + (end < len(ids) and ids[end] == unwanted[other])
     return kept + ids[start:]
+
+
+def common_size(ids: list[int], others: list[int]) -> int:
+    """The number of ids that both lists have."""
+    return len(ids) - len(difference(ids, others))
+
+
+def layers(*lists: list[int]) -> list[list[int]]:
+    """The ids that exactly one of the lists has, then those that exactly two have, and so on up to all."""
+    found = []
+    for ids in lists:
+        raised = difference(ids, union(*found))
+        for depth, layer in enumerate(found):
+            staying = difference(layer, ids)
+            found[depth], raised = union(staying, raised), difference(layer, staying)
+        found.append(raised)
+    return found

@@ -5,6 +5,7 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from itertools import permutations
+from math import factorial
 
 import pytest
 from hypothesis import given
@@ -12,8 +13,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cornerwise.llm import queries, queries_sql
-from cornerwise.llm.filter_audit import Labels, Repeats, audit_filters, posting_lists, usual_filters
-from cornerwise.llm.postings import difference, gallop, union
+from cornerwise.llm.filter_audit import Labels, Repeats, audit_filters, filter_overlaps, posting_lists, usual_filters
+from cornerwise.llm.postings import difference, gallop, layers, union
 from tests.llm.support import ODD_ROWS, prose, with_clashing_columns
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of
 from tests.support.tables import frame
@@ -36,6 +37,12 @@ def test_merges_equal_set_operations(ids, others):
     assert difference(ids, merged) == sorted(set(ids) - set(merged))
 
 
+@given(st.lists(ID_LISTS, max_size=6))
+def test_layers_hold_the_ids_by_their_number_of_lists(lists):
+    counts = Counter(one for ids in lists for one in ids)
+    assert layers(*lists) == [sorted(one for one in counts if counts[one] == n + 1) for n in range(len(lists))]
+
+
 def test_a_short_list_skips_most_of_a_long_one():
     class Counted(list):
         reads = 0
@@ -122,6 +129,38 @@ def test_a_caller_chooses_filters_parts_and_orders(spark):
         audit_filters(docs, filters, orders=[["copy", "copy"]])
 
 
+def by_divisors(spark, n_filters: int) -> tuple:
+    """Numbers as documents, a filter for the multiples of each divisor, and the filters that each number fails."""
+    divisors = {f"by {divisor}": divisor for divisor in range(2, n_filters + 2)}
+    filters = {name: F.col("doc_id") % divisor == 0 for name, divisor in divisors.items()}
+    failed = [[name for name, divisor in divisors.items() if number % divisor == 0] for number in range(500)]
+    return spark.range(500).selectExpr("id AS doc_id", "string(NULL) AS source"), filters, failed
+
+
+@pytest.mark.parametrize("n_filters", [19, 40])
+def test_one_order_of_many_filters_is_audited_without_all_their_subsets(spark, n_filters):
+    docs, filters, failed = by_divisors(spark, n_filters)
+    expected = []
+    for name in filters:
+        total = sum(factorial(n_filters) // len(own) for own in failed if name in own)
+        removed = sum(own[:1] == [name] for own in failed)
+        expected.append((name, removed, failed.count([name]), total if total < 2**63 else None))
+    found = audit_filters(docs, filters, orders=[list(filters)])
+    assert_rows(found.select("filter_name", "removed", "unique_fails", "shapley"), expected)
+
+
+def test_overlaps_share_out_the_removals_and_show_needless_filters(spark):
+    docs, filters, failed = by_divisors(spark, 25)
+    expected = []
+    for name in filters:
+        own = [names for names in failed if name in names]
+        overlaps = [sum(other in names for names in own) for other in filters]
+        covering = [other for other in filters if other != name and all(other in names for names in own)]
+        expected.append(("", name, len(own), own.count([name]), sum(1 / len(one) for one in own), overlaps, covering))
+    assert_rows(filter_overlaps(docs, filters, range_documents=32), expected)
+    assert filter_overlaps(docs.where("false"), filters).isEmpty()
+
+
 def test_an_empty_table_has_no_parts(spark):
     found = audit_filters(frame(spark, DOCUMENTS, []), usual_filters(), marked(spark, []))
     assert rows_of(found) == [] and "toxic_lost" in found.columns
