@@ -46,6 +46,10 @@ _LOGIN = r"[^\s/:@]"
 _SECRET_LABEL = "passw(?:or)?d|pwd|secret|token|(?:secret(?:_access)?|api|account)_?key"
 _USER_LABEL = "user(?:_?name|[ _]?id)?|login|(?:client|app)_?id|account_?(?:name|sid)"
 _MIXED = "".join(rf"(?=[\w+/]*?[{needed}])" for needed in ("A-Z", "a-z", "0-9"))
+_ENDPOINT_LABEL = "host(?:name)?|server|endpoint"
+_ELEMENT = rf">\s*+{_NO_PLACEHOLDER}([^\s<]++)(?=\s*+</)"
+_ARGUMENT = r""" ++["']?+(?![-:=])"""
+_MACHINE = r"machine\s++(?=[\w-]++\.\w)"
 
 BASE_FORMATS = (
     Format("assign", SECRET, rf"(?i:password|passwd|secret|token|api_?key){_IS}([A-Za-z0-9+/_.=-]++)", 12, whole=True),
@@ -60,7 +64,19 @@ WEAK_FORMATS = (
     Format("user", IDENTIFIER, rf"://{_NO_PLACEHOLDER}({_LOGIN}++)(?=(?::[^\s/@]*+)?@)"),
     Format("session", IDENTIFIER, r"(?<![A-Z0-9])(ASIA[A-Z0-9]{16})(?![A-Z0-9])"),
     Format("endpoint", ENDPOINT, rf"""://(?:[^\s/@]*+@)?+({_HOST}(?:/[^\s"'<>?;,]*+)?+)"""),
-    Format("endpoint", ENDPOINT, rf"(?i:host(?:name)?|server|endpoint){_IS}({_HOST})(?!://)", 3),
+    Format("endpoint", ENDPOINT, rf"(?i:{_ENDPOINT_LABEL}){_IS}({_HOST})(?!://)", 3),
+    # Elements of XML settings.
+    Format("password", SECRET, rf"<(?i:(?:{_SECRET_LABEL}){_ELEMENT})", 4),
+    Format("user", IDENTIFIER, rf"<(?i:(?:{_USER_LABEL}){_ELEMENT})", 2),
+    Format("endpoint", ENDPOINT, rf"<(?i:{_ENDPOINT_LABEL})>\s*+({_HOST})(?=\s*+</)", 3),
+    # Options of a command line.
+    Format("password", SECRET, rf"--(?:passw(?:or)?d|secret|token|api-key){_ARGUMENT}{_VALUE}", 4),
+    Format("user", IDENTIFIER, rf"--(?:user(?:name)?|login|client-id){_ARGUMENT}{_VALUE}", 2),
+    Format("endpoint", ENDPOINT, rf"--(?:{_ENDPOINT_LABEL}){_ARGUMENT}({_HOST})(?!://)", 3),
+    # Entries of a .netrc file. Their keywords are plain English, so only a whole entry counts.
+    Format("password", SECRET, rf"{_MACHINE}{_HOST}\s++login\s++\S++\s++password\s++{_NO_PLACEHOLDER}(\S++)", 4),
+    Format("user", IDENTIFIER, rf"{_MACHINE}{_HOST}\s++login\s++{_NO_PLACEHOLDER}(\S++)(?=\s++password\s)"),
+    Format("endpoint", ENDPOINT, rf"{_MACHINE}({_HOST})(?=\s++login\s++\S++\s++password\s)"),
 )
 BASE_KINDS = [known.kind for known in BASE_FORMATS]
 KINDS = list(dict.fromkeys(known.kind for known in (*BASE_FORMATS, *WEAK_FORMATS)))

@@ -87,10 +87,27 @@ def test_each_profile_of_a_file_is_a_credential_of_its_own(spark):
     assert sorted(parts) == [[ACCESS, KEY, None], ["bea", f"passwd: {HEX}", "db.example"]]
 
 
+def test_settings_command_lines_and_netrc_entries_are_linked_but_not_prose_about_them(spark):
+    texts = [
+        "<db>\n <Host>db.example</Host>\n <username>ada</username>\n <password> hunter2 </password>\n</db>",
+        "client --host db.example --user ada --password 'hunter2' --verbose",
+        "machine db.example\n  login ada\n  password hunter2",
+        "<username>ada</username> <password>${env.PASSWORD}</password>",
+        "client --host db.example --user ada --password --verbose",
+        "the machine needs login and password first",
+    ]
+    found = [
+        (doc_id, *(texts[doc_id][part.start : part.end] for part in parts))
+        for doc_id, *parts in credentials(documents(spark, enumerate(texts))).collect()
+    ]
+    assert sorted(found) == [(doc_id, "hunter2", "ada", "db.example") for doc_id in range(3)]
+
+
 def test_spans_equal_those_of_comparing_all_parts(spark, at_any_size):
     chance = random.Random(5)
     pieces = [ACCESS, KEY, HEX, "ASIA" + ACCESS[4:], "user=", "Login: '", "pwd=", "token = ", 'API_KEY":"']
     pieces += ["host=", "a://", "ada", "hunter2", "db.example", ":", "@"]
+    pieces += ["<pwd>", "<user>", "</", "--user ", "--token ", "machine db.example login ada password "]
     pieces += ["\n\n", "\n[x]", "},{", "\U0001f94a", "é", "\n", *[" "] * 12]
     rows = [(n, "".join(chance.choices(pieces, k=chance.randint(1, 60)))) for n in range(400)] + ODD_ROWS
     rows += [(None, f"{ACCESS} {KEY}")] * 40 + [(9006, "user=ada"), (9006, "pwd=hunter2")]
