@@ -2,7 +2,7 @@
 
 import argparse
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from cornerwise.operators.labels import with_keys
 from cornerwise.operators.page_store import PageStore
 from cornerwise.plans import recover
 from cornerwise.plans.build import LINK_KEYS, MatchupBuild
+from cornerwise.plans.crawl import Crawl
 from cornerwise.plans.end_to_end import csv_file_to_model, pages_to_model
 from cornerwise.plans.prepare import prepare_training, read_matchups_csv
 from cornerwise.plans.train import REPORTS, explain_predictions, read_training_csv, train_and_evaluate
@@ -29,7 +30,13 @@ Job = Callable[[SparkSession, argparse.Namespace], None]
 
 def deliver(spark: SparkSession, options: argparse.Namespace) -> None:
     """Take a Parquet table of new fetches into the page store in the output, or start one there."""
-    print(f"{PageStore.update(read_table(spark, options.input), options.output).pages.count()} pages")
+    print(f"{Crawl(spark, options.output).deliver(read_table(spark, options.input)).pages.count()} pages")
+
+
+def follow(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Bring the build in the output up to date from a delivered page store, and list the URLs to fetch next."""
+    now = datetime.now(UTC).replace(tzinfo=None)
+    print(f"{Crawl(spark, options.input).follow(options.output, now, options.as_of).count()} URLs are due")
 
 
 def build(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -126,7 +133,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cornerwise")
     subcommands = parser.add_subparsers(required=True)
     commands: dict[Job, argparse.ArgumentParser] = {}
-    for job in (deliver, build, resume, consolidate, finish, prepare, train, fit, explain, run, score):
+    for job in (deliver, follow, build, resume, consolidate, finish, prepare, train, fit, explain, run, score):
         command = commands[job] = subcommands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
         command.add_argument("input", help="the file or folder to read")
         command.add_argument("output", help="the folder to write to")
@@ -136,7 +143,8 @@ def _parser() -> argparse.ArgumentParser:
         for job in jobs:
             commands[job].add_argument(flag, **details)
 
-    option([build, resume, run], "--as-of", type=date.fromisoformat, help="the day for ages; today by default")
+    builders = [follow, build, resume, run]
+    option(builders, "--as-of", type=date.fromisoformat, help="the day for ages; today by default")
     option([build], "--strict", action="store_true", help="fail if any needed page is unusable")
     option([build], "--events", help="a list of event URLs to start from instead of the index pages")
     option([build], "--pages", help="a page store that holds all of the log, to use instead of making one")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cornerwise.functions.markup import with_fields
 from cornerwise.operators.latest import latest
-from cornerwise.operators.pages import LAYOUTS, current_pages, pages_at, usable_fetches
+from cornerwise.operators.pages import LAYOUTS, attempts_of, current_pages, pages_at
 from cornerwise.operators.skew import shuffle_partitions
 from cornerwise.schemas import FETCH_ORDER
 from cornerwise.session import configured
@@ -47,28 +47,30 @@ class PageStore(NamedTuple):
         return cls(read_bucketed(spark, readable_path(spark, path), PAGE, **_LAYOUT))
 
     @classmethod
-    def update(cls, fetches: DataFrame, path: str) -> "PageStore":
+    def update(cls, fetches: DataFrame, path: str, attempts: DataFrame | None = None) -> "PageStore":
         """Take a delivery of fetches into the store at `path`, or start one there, without reading the earlier log.
 
         The result is the store of all deliveries together, whatever their order and however often one comes.
         Only the pages that displace another or are new are shuffled; the rest is copied bucket by bucket
         into the next version. A delivery without such a page writes nothing, and a stopped one changes nothing.
+        Pass `attempts` if the `attempts_of` the delivery are stored already.
         """
         spark, folder = fetches.sparkSession, Folder(fetches.sparkSession, path)
+        usable = (attempts_of(fetches) if attempts is None else attempts).where("usable")
+        offered = latest(usable.select("url", *FETCH_ORDER), ["url"], FETCH_ORDER)
         if (current := folder.current()) is None:
-            return cls.of(fetches, path)
+            return cls.of(fetches, path, offered)
         store, buckets = cls.open(spark, current), stored_buckets(spark, current)
         with scratch_scope(), configured(spark, _TASK_PER_BUCKET | {"spark.sql.shuffle.partitions": str(buckets)}):
-            newer = materialize(store.newer(fetches))
+            newer = materialize(store._newer(offered))
             if newer.isEmpty():
                 return store
             pages = store.pages.join(newer, "url", "left_anti").unionByName(current_pages(fetches, chosen=newer))
             stored = folder.publish(partial(write_bucketed, pages, **_LAYOUT, buckets=buckets))
         return cls.open(spark, stored)
 
-    def newer(self, fetches: DataFrame) -> DataFrame:
-        """`url, fetch_id` of each URL's latest usable fetch, unless the store has that one or a later one."""
-        offered = latest(usable_fetches(fetches).select("url", *FETCH_ORDER), ["url"], FETCH_ORDER)
+    def _newer(self, offered: DataFrame) -> DataFrame:
+        """`url, fetch_id` of the fetch offered for each URL, unless the store has that one or a later one."""
         both = offered.join(self.pages.select("url", F.struct(*FETCH_ORDER).alias("held")), "url", "left")
         return both.where(F.col("held").isNull() | (F.struct(*FETCH_ORDER) > F.col("held"))).select("url", "fetch_id")
 

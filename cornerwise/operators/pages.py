@@ -67,6 +67,11 @@ def is_usable() -> Column:
     return F.expr("status IS NOT NULL AND status = 200 AND html IS NOT NULL")
 
 
+def attempts_of(fetches: DataFrame) -> DataFrame:
+    """`url, fetched_at, fetch_id, status, usable`: all that the log tells of each fetch but its HTML."""
+    return fetches.select("url", *FETCH_ORDER, "status", is_usable().alias("usable"))
+
+
 def usable_fetches(fetches: DataFrame, *kinds: str) -> DataFrame:
     """The fetches that brought a page, with its `kind`; only those of `kinds` if any are given."""
     if kinds and set(kinds) <= set(URL_MARKS):
@@ -127,7 +132,11 @@ def page_lookup(links: DataFrame, fetches: DataFrame) -> DataFrame:
 
     `fetch_id` and `status` are those of the current page, or else of the last failure.
     """
-    attempts = fetches.select("url", is_usable().alias("usable"), *FETCH_ORDER, "status")
+    return attempt_lookup(links, attempts_of(fetches))
+
+
+def attempt_lookup(links: DataFrame, attempts: DataFrame) -> DataFrame:
+    """The `page_lookup` in a log of which only the `attempts_of` are left."""
     best = latest(attempts, ["url"], ["usable", *FETCH_ORDER])
     outcome = "CASE WHEN usable THEN 'ok' WHEN NOT usable THEN 'fetch_failed' ELSE 'not_fetched' END"
     found = salted_join(links, best, "url")

@@ -6,7 +6,7 @@ from posixpath import join
 from pyspark.sql import DataFrame, SparkSession
 
 from cornerwise.functions.times import is_before
-from cornerwise.operators import graphs, links, pages, records, rejects, sketches
+from cornerwise.operators import graphs, links, pages, records, rejects, retries, sketches
 from cornerwise.operators.matchups import packed
 from cornerwise.operators.page_store import PageStore
 from cornerwise.plans import build
@@ -152,6 +152,18 @@ def crawl_rejects(spark: SparkSession, data_dir: str, output: str | None = None,
     return found
 
 
+def fetch_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages that the build lacks, with the links that wait for each and the time for its next try."""
+    fetches = _fetches(spark, data_dir)
+    followed, lacking = build.links_and_rejects(fetches)
+    return retries.fetch_queue(lacking, followed, fetches)
+
+
+def retry_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The URLs whose last fetch failed, with their failures in a row and the time for the next try."""
+    return retries.retry_schedule(materialize(pages.attempts_of(_fetches(spark, data_dir))))
+
+
 def unreached_bouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored bouts that the build never reaches, such as draws, which have no green flag."""
     return rejects.unreached_bouts(_fetches(spark, data_dir))

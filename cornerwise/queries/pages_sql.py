@@ -25,6 +25,23 @@ FROM page_fetches WHERE {USABLE}
 QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) = 1
 """
 
+RETRY_SCHEDULE = f"""
+WITH fetches AS (SELECT DISTINCT url, fetched_at, fetch_id, status, {USABLE} AS usable FROM page_fetches),
+since_last_page AS (
+    SELECT *, bool_or(usable) OVER (PARTITION BY url) AS has_page FROM fetches
+    QUALIFY NOT bool_or(usable) OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC)
+),
+streaks AS (
+    SELECT url, {KIND} AS kind, has_page, count(*) AS failures,
+           min(fetched_at) AS failing_since, max(fetched_at) AS last_fetched_at,
+           last(status ORDER BY fetched_at, fetch_id) AS last_status
+    FROM since_last_page GROUP BY url, has_page
+)
+SELECT *, last_fetched_at + to_hours(least(2 ** least(failures - 1, 10), 30 * 24)::BIGINT) AS due_at,
+       coalesce(last_status IN (404, 410) AND failures >= 3, false) AS is_gone
+FROM streaks
+"""
+
 MOST_FETCHED = f"""
 SELECT url, {KIND} AS kind, count(*) AS estimated_rows, (SELECT count(*) FROM page_fetches) AS total_rows
 FROM page_fetches GROUP BY url HAVING count(*) * 1000 > (SELECT count(*) FROM page_fetches)

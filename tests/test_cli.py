@@ -2,7 +2,8 @@
 
 from cornerwise.cli import main
 from cornerwise.sources.tables import read_table
-from tests.support.outputs import csv_records
+from tests.support.compare import assert_rows, rows_of
+from tests.support.outputs import csv_records, text_lines
 from tests.support.tables import read_rows
 
 
@@ -24,6 +25,12 @@ def test_a_build_takes_its_pages_from_a_delivered_store(spark, small_dir, tmp_pa
     main(["build", fetches, f"{tmp_path}/build", "--pages", f"{tmp_path}/pages"])
     assert csv_records(tmp_path / "build/matchups_csv")
 
+    main(["follow", f"{tmp_path}/pages", f"{tmp_path}/followed"])
+    for table in ("matchups", "rejects"):
+        from_log = rows_of(read_table(spark, tmp_path / "build" / table))
+        assert_rows(read_table(spark, tmp_path / "followed" / table), from_log)
+    assert text_lines(tmp_path / "followed/due_urls")
+
 
 def test_resume(spark, data_dir, tmp_path):
     for file in read_rows(data_dir, "stage_files"):

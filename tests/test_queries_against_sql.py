@@ -25,6 +25,7 @@ from tests.support.tables import AS_IF_LARGE
 SQL = {
     pages.current_pages: pages_sql.CURRENT_PAGES,
     pages.update_page_store: pages_sql.UPDATED_PAGE_STORE,
+    pages.retry_schedule: pages_sql.RETRY_SCHEDULE,
     pages.approx_most_fetched: pages_sql.MOST_FETCHED,
     saved_files.read_url_lists: saved_files_sql.URL_LIST_LINES,
     saved_files.saved_url_lookup: saved_files_sql.SAVED_URL_OUTCOMES,
