@@ -25,11 +25,26 @@ from cornerwise.sources.folders import checkpointed, materialize_counted, scratc
 ROWS_WORTH_A_TASK = 1_000
 # MLlib bins every row into a dense array, of four bytes a feature even where the vector is sparse.
 MOST_CELLS_PER_TASK = 25_000_000
+# A level ends with its last task, so a large fit has a multiple of this number, which many counts of cores divide.
+TASKS_PER_WAVE = 12
+# Fits that run side by side keep all their binned rows cached. This many cells take about 350 MB.
+MOST_CELLS_PER_CORE = 75_000_000
 
 
 def fitting_tasks(rows: int, features: int) -> int:
-    """How many tasks share the examples: enough for each one's binned rows to stay in memory."""
-    return math.ceil(max(math.sqrt(rows / ROWS_WORTH_A_TASK), rows * features / MOST_CELLS_PER_TASK))
+    """How many tasks share the examples: the fewest whole waves in which each one's binned rows stay in memory.
+
+    A table that is not worth one wave gets fewer.
+    """
+    needed = math.ceil(rows * features / MOST_CELLS_PER_TASK)
+    if needed > TASKS_PER_WAVE:
+        return TASKS_PER_WAVE * math.ceil(needed / TASKS_PER_WAVE)
+    return max(needed, min(math.ceil(math.sqrt(rows / ROWS_WORTH_A_TASK)), TASKS_PER_WAVE))
+
+
+def fits_at_once(rows: int, features: int, cores: int) -> int:
+    """How many such fits may run side by side. More would push each other's rows to disk, to be read at every level."""
+    return max(1, cores * MOST_CELLS_PER_CORE // max(1, rows * features))
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,4 @@
-"""Cross-validation and the choice of settings. Their fits are independent and run side by side."""
+"""Cross-validation and the choice of settings. Their fits run side by side as far as memory allows."""
 
 from collections import Counter
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cornerwise.ml.boosting import Boosting, staged_metrics, with_scores
+from cornerwise.ml.boosting import Boosting, fits_at_once, staged_metrics, with_scores
 from cornerwise.ml.models import fit_assembler
 from cornerwise.operators.labels import labelled_rows, with_keys
 from cornerwise.operators.metrics import accuracy_and_log_loss
@@ -58,15 +58,19 @@ def cross_validate(training: DataFrame, folder: str, folds: int = 5, boosting: B
     Writes `scores`, and `fold_metrics` with each fold's accuracy and log loss, their mean and their
     sample deviation.
     """
+    spark = training.sparkSession
     training, keys = with_keys(training)
-    examples = fit_assembler(training).transform(labelled_rows(training)).select(*keys, "feature_vector", LABEL)
+    assembler = fit_assembler(training)
+    examples = assembler.transform(labelled_rows(training)).select(*keys, "feature_vector", LABEL)
     rows, sizes = _stored_parts(stratified_folds(examples, keys, folds), keys, "fold")
 
     def left_out(fold: int) -> DataFrame:
         classifier = boosting.fit_stored(rows.where(f"fold <> {fold}"), keys, sizes.total() - sizes[fold])
         return with_scores(classifier, rows.where(f"fold = {fold}"), *keys, "fold", LABEL)
 
-    parts = in_parallel(training.sparkSession, [partial(left_out, fold) for fold in range(folds)])
+    fit_rows = sizes.total() - sizes.total() // folds
+    at_once = fits_at_once(fit_rows, assembler.width(), spark.sparkContext.defaultParallelism)
+    parts = in_parallel(spark, [partial(left_out, fold) for fold in range(folds)], at_once)
     scores = write_table(reduce(DataFrame.union, parts), join(folder, "scores"))
     release(rows)
     write_csv(_fold_metrics(scores), join(folder, "fold_metrics"))
