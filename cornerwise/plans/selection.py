@@ -110,7 +110,8 @@ def tune(
         return [_Trial(row.log_loss, row.trees, depth, rate, row.accuracy, row.scores) for row in stages.collect()]
 
     fits = [partial(validate, depth, rate) for depth, rate in product(depths, learning_rates)]
-    trials = list(chain(*in_parallel(spark, fits)))
+    at_once = fits_at_once(sizes["train"], holdout.assembler.width(), spark.sparkContext.defaultParallelism)
+    trials = list(chain(*in_parallel(spark, fits, at_once)))
     best = min(trials)
     refitted = Boosting(best.trees, best.max_depth, best.learning_rate).fit_stored(inner, keys, sizes.total())
     release(inner)

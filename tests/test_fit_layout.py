@@ -42,3 +42,8 @@ def test_fewer_fits_run_side_by_side_as_they_grow():
 def test_folds_too_large_to_share_the_memory_are_fitted_in_turn(training, tmp_path, room_for_one_fit):
     scores = selection.cross_validate(training, tmp_path, 2, Boosting(trees=1))
     assert_rows(scores.select("row_id", "predicted"), [(row_id, row_id % 2) for row_id in range(200)])
+
+
+def test_settings_too_large_to_share_the_memory_are_fitted_in_turn(training, tmp_path, room_for_one_fit):
+    trials = selection.tune(training, tmp_path, depths=[1], tree_counts=[1])
+    assert_rows(trials.select("learning_rate", "accuracy"), [(0.1, 1.0), (0.2, 1.0)])
