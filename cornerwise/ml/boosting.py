@@ -69,7 +69,7 @@ class Boosting:
         Any split puts only rows in which the feature is not 0 on one of its sides. So a feature with fewer
         such rows than a leaf needs, such as the indicator of a rare level, can be left out without changing a tree.
         """
-        counts = examples.select(F.explode(nonzero_places("feature_vector")).alias("pos")).groupBy("pos").count()
+        counts = nonzero_places(examples, "feature_vector").groupBy("pos").count()
         return sorted(row.pos for row in counts.where(F.col("count") >= self.least_leaf_rows).collect())
 
     def fit_stored(self, examples: DataFrame, keys: Sequence[str], size: int) -> PipelineModel:

@@ -39,7 +39,7 @@ def classifier_inputs(model: PipelineModel, matchups: DataFrame, key: str) -> Da
     # Numbers come first in a vector, and even a sparse one stores them all.
     values = F.unwrap_udt("feature_vector")["values"]
     numbers = F.array(*(values[inputs.index(name)] for name in scaler.getInputCols())).alias("numeric_features")
-    found = lookup_join(vectors.select("key", F.explode(nonzero_places("feature_vector")).alias("pos")), names, "pos")
+    found = lookup_join(nonzero_places(vectors, "feature_vector", "key"), names, "pos")
     indicators = found.groupBy("key").agg(F.sort_array(F.collect_list("feature")).alias("indicators"))
     described = vectors.select("key", numbers).join(indicators, "key", "left")
     return described.withColumn("indicators", F.coalesce("indicators", F.array())).withColumnRenamed("key", key)

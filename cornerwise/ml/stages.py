@@ -150,11 +150,14 @@ def _doubles(values: Iterable[str]) -> Column:
     return F.expr(f"array({', '.join(f'coalesce(nanvl(double({value}), NULL), 0)' for value in values)})")
 
 
-def nonzero_places(vector: str) -> Column:
-    """The places at which a vector, dense or sparse, is not 0."""
+def nonzero_places(rows: DataFrame, vector: str, *carried: str) -> DataFrame:
+    """The `carried` columns and `pos`, for each place at which a row's vector, dense or sparse, is not 0.
+
+    A generator and a filter are compiled, whereas Spark interprets a lambda over an array element by element.
+    """
     stored = F.unwrap_udt(vector)
-    places = F.coalesce(stored["indices"], F.transform(stored["values"], lambda _, place: place))
-    return F.array_compact(F.zip_with(places, stored["values"], lambda place, value: F.when(value != 0, place)))
+    cells = rows.select(*carried, stored["indices"].alias("indices"), F.posexplode(stored["values"]))
+    return cells.where("col <> 0").select(*carried, F.expr("coalesce(indices[pos], pos) AS pos"))
 
 
 _FEATURE_NAMES = {"pos": "int", "feature": "string"}

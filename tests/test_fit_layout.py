@@ -3,8 +3,10 @@
 from threading import Lock
 
 import pytest
+from pyspark.ml.linalg import Vectors
 
 from cornerwise.ml.boosting import Boosting, fits_at_once, fitting_tasks
+from cornerwise.ml.stages import nonzero_places
 from cornerwise.plans import selection
 from cornerwise.schemas import LABEL
 from tests.support.compare import assert_rows
@@ -47,3 +49,11 @@ def test_folds_too_large_to_share_the_memory_are_fitted_in_turn(training, tmp_pa
 def test_settings_too_large_to_share_the_memory_are_fitted_in_turn(training, tmp_path, room_for_one_fit):
     trials = selection.tune(training, tmp_path, depths=[1], tree_counts=[1])
     assert_rows(trials.select("learning_rate", "accuracy"), [(0.1, 1.0), (0.2, 1.0)])
+
+
+def test_nonzero_places_are_found_without_an_interpreted_lambda(spark, capsys):
+    vectors = [Vectors.dense(0, -2, -0.0, 1), Vectors.sparse(4, {0: 0, 2: 5}), Vectors.sparse(4, {}), None]
+    places = nonzero_places(spark.createDataFrame(enumerate(vectors), ["key", "vector"]), "vector", "key")
+    assert_rows(places, [(0, 1), (0, 3), (1, 2)])
+    places.explain("formatted")
+    assert "lambda" not in capsys.readouterr().out
