@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cornerwise.functions.markup import Element, Field, read_fields
+from cornerwise.functions.markup import KNOWN_TAGS, LONGEST_KNOWN_TAG, Element, Field, _Tags, read_fields
 from tests.support.plain_crawl import plain_fields
 
 LAYOUT = {
@@ -68,3 +68,17 @@ def test_markup_that_never_closes_is_read_in_linear_time(pieces):
     started = time.process_time()
     read_fields(html, LAYOUT)
     assert time.process_time() - started < 3
+
+
+def test_a_tag_that_pages_share_is_read_once(monkeypatch):
+    accepts, read = Element.accepts, []
+    monkeypatch.setattr(Element, "accepts", lambda element, text: read.append(text) or accepts(element, text))
+    known = _Tags(LAYOUT)
+    assert [read_fields(f"<i class=x>{n}</i>", LAYOUT, known)["ends"] for n in range(3)] == [["0"], ["1"], ["2"]]
+    assert read == [" class=x"]
+
+
+def test_the_known_tags_are_bounded_and_no_link_is_lost():
+    known, links = _Tags(LAYOUT), [*map(str, range(2 * KNOWN_TAGS + 5)), "u" * LONGEST_KNOWN_TAG]
+    assert read_fields("".join(f"<a class='x y' href={link}>" for link in links), LAYOUT, known)["exact"] == links
+    assert len(known) <= KNOWN_TAGS and max(map(len, known)) <= LONGEST_KNOWN_TAG
