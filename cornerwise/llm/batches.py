@@ -6,20 +6,10 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
 
-BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 2 << 20
+from cornerwise.session import BATCH_BYTES, BATCH_BYTES_SETTING, use_small_batches
 
-
-def use_small_batches(spark: SparkSession) -> None:
-    """Have the session send rows to Python in batches of about `BATCH_BYTES`, unless its owner chose a size.
-
-    Spark's default is 64 MB. Every task holds several copies of a batch outside the heap, which is the
-    part of an executor's memory that nothing can spill. A longer row still travels whole.
-    """
-    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+__all__ = ["BATCH_BYTES", "BATCH_BYTES_SETTING", "byte_slices", "run_starts", "scramble", "use_small_batches"]
 
 
 def byte_slices(texts: pa.Array, size: int) -> Iterator[slice]:

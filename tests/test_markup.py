@@ -6,7 +6,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cornerwise.functions.markup import KNOWN_TAGS, LONGEST_KNOWN_TAG, Element, Field, _Tags, read_fields
+from cornerwise.functions.markup import KNOWN_TAGS, LONGEST_KNOWN_TAG, Element, Field, _Tags, read_fields, with_fields
+from cornerwise.session import BATCH_BYTES, BATCH_BYTES_SETTING
+from tests.support.compare import assert_rows
 from tests.support.plain_crawl import plain_fields
 
 LAYOUT = {
@@ -82,3 +84,21 @@ def test_the_known_tags_are_bounded_and_no_link_is_lost():
     known, links = _Tags(LAYOUT), [*map(str, range(2 * KNOWN_TAGS + 5)), "u" * LONGEST_KNOWN_TAG]
     assert read_fields("".join(f"<a class='x y' href={link}>" for link in links), LAYOUT, known)["exact"] == links
     assert len(known) <= KNOWN_TAGS and max(map(len, known)) <= LONGEST_KNOWN_TAG
+
+
+def test_a_task_holds_only_a_small_batch_of_its_pages(spark, monkeypatch):
+    html = "concat('<i class=x>', id, '</i>', repeat(' ', 100000)) AS html"
+    pages = spark.range(0, 100, 1, 1).selectExpr("id", "'page' AS kind", html)
+    map_in_arrow = type(pages).mapInArrow
+
+    def if_small(batch):
+        if batch.nbytes > 2 * BATCH_BYTES:
+            raise MemoryError(f"a batch of {batch.nbytes} bytes")
+        return batch
+
+    def guarded(rows, read, schema):
+        return map_in_arrow(rows, lambda batches: read(map(if_small, batches)), schema)
+
+    monkeypatch.setattr(type(pages), "mapInArrow", guarded)
+    spark.conf.unset(BATCH_BYTES_SETTING)
+    assert_rows(with_fields(pages, {"page": LAYOUT}).select("id", "ends"), [(n, [str(n)]) for n in range(100)])
