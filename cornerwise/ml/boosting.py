@@ -13,6 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cornerwise.ml.growing import fit_by_histograms
 from cornerwise.ml.stages import CHANCES, LEAVES, USABLE_FEATURES, nonzero_places
 from cornerwise.ml.trees import fitted_trees, with_leaves
 from cornerwise.operators.metrics import LEAST_CHANCE
@@ -29,6 +30,8 @@ MOST_CELLS_PER_TASK = 25_000_000
 TASKS_PER_WAVE = 12
 # Fits that run side by side keep all their binned rows cached. This many cells take about 350 MB.
 MOST_CELLS_PER_CORE = 75_000_000
+# Up to this many cells a fit's time goes into starting its jobs, and cheaper passes over the rows gain nothing.
+MOST_CELLS_FOR_MLLIB = 5_000_000
 
 
 def fitting_tasks(rows: int, features: int) -> int:
@@ -98,7 +101,9 @@ class Boosting:
             seed=self.seed,
         )
         trees.setRawPredictionCol("").setProbabilityCol(CHANCES)
-        return PipelineModel([slicer, trees.fit(laid_out)])
+        if size * len(usable) <= MOST_CELLS_FOR_MLLIB:
+            return PipelineModel([slicer, trees.fit(laid_out)])
+        return PipelineModel([slicer, fit_by_histograms(trees, laid_out, size, len(usable))])
 
 
 def with_scores(model: PipelineModel, rows: DataFrame, *columns: str | Column) -> DataFrame:
