@@ -69,28 +69,32 @@ class Explainer:
         scored = with_leaves(self._classifier, assembled).select(
             F.struct(*columns).alias("row"),
             vector_to_array(CHANCES)[1].alias("red_probability"),
-            self._summed_credits(tested).alias("credits"),
+            self._summed_credits(tested).alias("sums"),
         )
-        sizes = F.transform("credits", lambda credit: F.abs(credit))
-        top = F.array_position(sizes, F.array_max(sizes)).cast("int")
         return scored.select(
             "row.*",
             "red_probability",
-            F.aggregate("credits", F.lit(self.baseline), lambda total, credit: total + credit).alias("log_odds"),
+            "sums.log_odds",
             F.lit(self.baseline).alias("baseline"),
-            F.transform(slot_of_feature, lambda slot: F.zeroifnull(F.get("credits", slot))).alias("contributions"),
-            F.element_at(text_array([names[place] for place in tested]), top).alias("top_feature"),
+            F.transform(slot_of_feature, lambda slot: F.zeroifnull(F.get("sums.credits", slot))).alias("contributions"),
+            F.get(text_array([names[place] for place in tested]), "sums.top").alias("top_feature"),
         )
 
     def _summed_credits(self, tested: list[int]) -> Column:
-        tables = [(np.searchsorted(tested, own.features), own.by_leaf) for own in self._credits]
+        """A row's `credits` for the tested features, its `log_odds`, and the place of the `top` credit."""
+        tables = [(np.searchsorted(tested, own.features), own.by_leaf.T.copy()) for own in self._credits]
+        baseline = self.baseline
 
-        @F.arrow_udf("array<double>")
+        @F.arrow_udf("struct<credits array<double>, log_odds double, top int>")
         def summed(leaves: pa.Array) -> pa.Array:
             reached = leaves.flatten().to_numpy().reshape(len(leaves), len(tables))
-            sums = np.zeros((len(leaves), len(tested)))
-            for (slots, by_leaf), own in zip(tables, reached.T):
-                sums[:, slots] += by_leaf[own]
-            return pa.ListArray.from_arrays(np.arange(0, sums.size + 1, len(tested), np.int32), sums.ravel())
+            # Each feature's sums lie side by side, so that every addition runs through memory in order.
+            sums = np.zeros((len(tested), len(leaves)))
+            for (slots, by_feature), own in zip(tables, reached.T.astype(np.intp, order="C")):
+                for slot, by_leaf in zip(slots, by_feature):
+                    sums[slot] += by_leaf.take(own)
+            credits = pa.ListArray.from_arrays(np.arange(0, sums.size + 1, len(tested), np.int32), sums.T.ravel())
+            top = np.abs(sums).argmax(axis=0).astype(np.int32)
+            return pa.StructArray.from_arrays([credits, sum(sums, baseline), top], ["credits", "log_odds", "top"])
 
         return summed(LEAVES)
