@@ -19,14 +19,16 @@ from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import DataFrame, SparkSession
 
 from cornerwise.ml.binning import Field, bin_borders, binned, word_fields
-from cornerwise.ml.histograms import Step, Tests, bin_sums, blocks, leaf_squares
+from cornerwise.ml.histograms import Step, Tests, bin_sums, blocks, leaf_squares, renewed
 from cornerwise.sources.folders import checkpointed, scratch_folder, scratch_scope
 from cornerwise.sources.tables import small_table
 
 # A cached partition holds up to this many cells, of about a byte each.
 MOST_CELLS_PER_PARTITION = 100_000_000
 # Cached margins are renewed after this many trees. In between, tasks follow the newest trees themselves.
-TREES_PER_CACHE = 20
+TREES_PER_CACHE = 4
+# A cache is made from the one before it. After this many the stored rows are read again, to keep the lineage short.
+CACHES_PER_LINEAGE = 10
 # A task returns up to this many bins, or one node's, and one place adds up the results of up to so many tasks.
 MOST_BINS_PER_RESULT = 100_000
 MOST_RESULTS_AT_ONCE = 64
@@ -67,17 +69,27 @@ def fit_by_histograms(settings: GBTClassifier, examples: DataFrame, size: int, w
     unit = 2.0 ** (size.bit_length() - 51)
 
     trees, steps, weights = [], [], [1.0] + [settings.getStepSize()] * (settings.getMaxIter() - 1)
-    for some in batched(weights, TREES_PER_CACHE):
-        cached, newest = batches.mapPartitions(partial(blocks, steps)).persist(StorageLevel.MEMORY_AND_DISK_DESER), []
-        try:
+    held, newest = [], []
+    try:
+        for number, some in enumerate(batched(weights, TREES_PER_CACHE)):
+            if number % CACHES_PER_LINEAGE:
+                cached = held[-1].map(partial(renewed, newest))
+            else:
+                cached = batches.mapPartitions(partial(blocks, steps))
+            held.append(cached.persist(StorageLevel.MEMORY_AND_DISK_DESER))
+            newest = []
             for weight in some:
                 summing = partial(bin_sums, fields, unit, not trees, newest)
                 nodes = _grown(partial(_histograms, cached, fields, summing), settings)
                 trees.append(nodes)
                 newest.append(_step(nodes, fields, weight))
-        finally:
+                # The first tree has filled the new cache.
+                if len(held) > 1:
+                    held.pop(0).unpersist()
+            steps = steps + newest
+    finally:
+        for cached in held:
             cached.unpersist()
-        steps = steps + newest
 
     squares = _added_up(batches.mapPartitions(partial(blocks, [])).map(partial(leaf_squares, steps)))
     by_tree = np.split(squares, np.cumsum([len(nodes) for nodes in trees]))

@@ -59,6 +59,12 @@ def _advanced(margins: np.ndarray, words: np.ndarray, steps: Sequence[Step]) ->
     return sum((added.take(_reached(words, tests)) for tests, added in steps), margins)
 
 
+def renewed(steps: Sequence[Step], block: Block) -> Block:
+    """A block with its margins after some further trees."""
+    words, signs, margins = block
+    return words, signs, _advanced(margins, words, steps)
+
+
 def _residuals(signs: np.ndarray, margins: np.ndarray, is_first: bool) -> np.ndarray:
     """What a tree is fitted to. As in MLlib, that is the label at first, and then the log loss's downhill slope."""
     return signs.astype(float) if is_first else 2 * (signs - np.tanh(margins))

@@ -11,6 +11,7 @@ from cornerwise.ml.boosting import with_scores
 from cornerwise.operators.column_stats import name_at_place, stacked_numbers
 from cornerwise.operators.metrics import HAS_CLASSES
 from cornerwise.schemas import LABEL, NUMERIC_FEATURES
+from cornerwise.session import WIDE_ROWS, configured
 from cornerwise.streaming.runner import Maintained, maintain_aggregate, once_each, start
 
 
@@ -18,7 +19,8 @@ def scoring(matchups: DataFrame, model: PipelineModel, folder: str, every: str |
     """Append each arriving matchup's score to `scores`, exactly once."""
     path = join(folder, "scores")
     scores = with_scores(model, matchups, "row_id", "fight_url", "scraped_at")
-    query = start(scores.writeStream.format("parquet").option("path", path), folder, every)
+    with configured(matchups.sparkSession, WIDE_ROWS):
+        query = start(scores.writeStream.format("parquet").option("path", path), folder, every)
     return Maintained(query, lambda: matchups.sparkSession.read.schema(scores.schema).parquet(path))
 
 

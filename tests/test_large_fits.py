@@ -10,6 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 
+from cornerwise.ml import histograms
 from cornerwise.ml.boosting import Boosting, with_scores
 from cornerwise.ml.models import load_model, save_model
 from cornerwise.schemas import LABEL
@@ -86,3 +87,28 @@ def test_sparse_rows_with_null_keys_are_split_only_where_that_gains(spark, monke
     model = Boosting(trees=2).fit(rows, ["id"])
     assert [tree.numNodes for tree in model.stages[-1].trees] == [nodes, nodes]
     assert with_scores(model, rows, LABEL).where(f"predicted = {LABEL}").count() == size
+
+
+def test_rows_follow_a_finished_tree_only_a_few_times(spark, monkeypatch):
+    advanced, followed = histograms._advanced, spark.sparkContext.accumulator(0)
+
+    def counted(margins, words, steps):
+        followed.add(len(margins) * len(steps))
+        return advanced(margins, words, steps)
+
+    monkeypatch.setattr(MLLIB_LIMIT, 0)
+    monkeypatch.setattr(histograms, "_advanced", counted)
+    Boosting(trees=20, max_depth=1).fit(examples(spark, 1_000), ["id"])
+    assert 0 < followed.value <= 3 * 20 * 1_000
+
+
+def test_caches_made_from_each_other_change_no_node_and_are_all_released(spark, monkeypatch, tmp_path):
+    rows, boosting = examples(spark, 2_000), Boosting(trees=7, max_depth=2)
+    cached = set(spark._jsc.getPersistentRDDs())
+    monkeypatch.setattr(MLLIB_LIMIT, 0)
+    monkeypatch.setattr("cornerwise.ml.growing.TREES_PER_CACHE", 7)
+    expected = saved_nodes(spark, boosting.fit(rows, ["id"]), tmp_path / "expected")
+    monkeypatch.setattr("cornerwise.ml.growing.TREES_PER_CACHE", 2)
+    monkeypatch.setattr("cornerwise.ml.growing.CACHES_PER_LINEAGE", 2)
+    np.testing.assert_array_equal(saved_nodes(spark, boosting.fit(rows, ["id"]), tmp_path / "found"), expected)
+    assert set(spark._jsc.getPersistentRDDs()) <= cached
