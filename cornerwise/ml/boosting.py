@@ -19,6 +19,7 @@ from cornerwise.ml.trees import fitted_trees, with_leaves
 from cornerwise.operators.metrics import LEAST_CHANCE
 from cornerwise.operators.splits import SEED
 from cornerwise.schemas import LABEL
+from cornerwise.session import WIDE_ROWS, configured
 from cornerwise.sources.folders import checkpointed, materialize_counted, scratch_scope
 
 # Every tree level is a Spark job in which each task sends a full set of histograms, which costs about
@@ -63,7 +64,8 @@ class Boosting:
     def fit(self, assembled: DataFrame, keys: Sequence[str]) -> PipelineModel:
         """Fit a classifier on assembled rows, which are stored for as long as that takes."""
         with scratch_scope():
-            examples, size = materialize_counted(assembled.select(*keys, "feature_vector", LABEL))
+            with configured(assembled.sparkSession, WIDE_ROWS):
+                examples, size = materialize_counted(assembled.select(*keys, "feature_vector", LABEL))
             return self.fit_stored(examples, keys, size)
 
     def usable_features(self, examples: DataFrame) -> list[int]:

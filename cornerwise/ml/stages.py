@@ -207,7 +207,10 @@ class FeatureAssemblerModel(_Stage, Model):
 
     def _with_features(self, rows: DataFrame, numbers: Column, differences: Column) -> DataFrame:
         def one_hot(name: str, levels: list[str]) -> Column:
-            return F.transform(text_array(levels), lambda level: level.eqNullSafe(rows[quoted(name)]).cast("double"))
+            """A slice of a constant array with one 1 amid zeros. Unlike a lambda over the levels, it is compiled."""
+            zeros = F.array_repeat(F.lit(0.0), len(levels))
+            place = F.coalesce(F.array_position(text_array(levels), rows[quoted(name)]).cast("int"), F.lit(0))
+            return F.slice(F.concat(zeros, F.array(F.lit(1.0)), zeros), len(levels) + 2 - place, len(levels))
 
         indicators = [one_hot(name, levels) for name, levels in self.getOrDefault(self.levels).items()]
         dense = rows.withColumn("features", F.concat(numbers, *indicators, differences))

@@ -17,7 +17,7 @@ from cornerwise.operators import metrics
 from cornerwise.operators.labels import encode_winner, identifiers, labelled_rows, require_columns, with_keys
 from cornerwise.operators.splits import stratified_split
 from cornerwise.schemas import IDENTIFIERS, LABEL, PRE_FIGHT_FEATURES, TRAINING, Columns, unused_name
-from cornerwise.session import in_parallel
+from cornerwise.session import WIDE_ROWS, configured, in_parallel
 from cornerwise.sources.csv_tables import read_csv, write_csv
 from cornerwise.sources.tables import write_table
 
@@ -117,7 +117,8 @@ def save_results(model: PipelineModel, scores: DataFrame, folder: str, model_nam
     spark = scores.sparkSession
 
     def write_scores() -> DataFrame:
-        stored = write_table(scores, join(folder, "scores"))
+        with configured(spark, WIDE_ROWS):
+            stored = write_table(scores, join(folder, "scores"))
         held_out = stored.where("side = 'test'").withColumn("model_name", F.lit(model_name))
         in_parallel(spark, [partial(write_csv, made(held_out), join(folder, name)) for name, made in REPORTS.items()])
         return stored.drop("weight_class")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml.linalg import Vectors
 
 from cornerwise.ml.boosting import Boosting, fits_at_once, fitting_tasks
-from cornerwise.ml.stages import nonzero_places
+from cornerwise.ml.stages import FeatureAssembler, nonzero_places
 from cornerwise.plans import selection
 from cornerwise.schemas import LABEL
 from tests.support.compare import assert_rows
@@ -57,3 +57,12 @@ def test_nonzero_places_are_found_without_an_interpreted_lambda(spark, capsys):
     assert_rows(places, [(0, 1), (0, 3), (1, 2)])
     places.explain("formatted")
     assert "lambda" not in capsys.readouterr().out
+
+
+def test_indicators_are_set_without_an_interpreted_lambda(spark, capsys):
+    rows = spark.createDataFrame([(text, None) for text in ("", "a", "b", "c", None)], "text string, blank string")
+    assembler = FeatureAssembler(inputCols=rows.columns).fit(rows.where("text < 'c'"))
+    assembled = assembler.transform(rows).select("text", "features")
+    assert dict(assembled.collect()) == {"": [1, 0, 0], "a": [0, 1, 0], "b": [0, 0, 1], "c": [0] * 3, None: [0] * 3}
+    assembled.explain("formatted")
+    assert "lambda" not in capsys.readouterr().out
