@@ -4,17 +4,19 @@ A number has about 32 bins and an indicator has two, so several features share a
 digits. Counting a word's values then counts the bins of all its features at once.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cornerwise.ml.stages import USABLE_FEATURES
-from cornerwise.schemas import LABEL
+from cornerwise.schemas import LABEL, unused_name
+from cornerwise.sources.folders import checkpointed
 
 # MLlib's number of bins, and the size of the sample that places their borders. Every row is then binned.
 # A sample that turns out larger gives a bin or two more.
@@ -25,19 +27,27 @@ WORD_VALUES = (BINS + 2) ** 2
 
 # Where a feature's bin is kept: the word, what one step of its digit is worth, and its number of bins.
 Field = tuple[int, int, int]
+# Deals rows into tasks and orders them there, in the same way on any cluster.
+Layout = Callable[[DataFrame], DataFrame]
 
 
-def _sampled(examples: DataFrame, share: float, seed: int) -> DataFrame:
-    """The rows that MLlib would draw. Python's and SQL's samplers draw others from the same seed."""
+def _sampled(examples: DataFrame, layout: Layout, share: float, seed: int) -> DataFrame:
+    """The rows that MLlib would draw from stored examples in that layout. Only their keys are shuffled for this.
+
+    Python's and SQL's samplers draw other rows from the same seed.
+    """
     if share == 1:
         return examples
-    spark, rows = examples.sparkSession, examples._jdf
+    spark, number = examples.sparkSession, unused_name("number", examples.columns)
+    numbered = examples.withColumn(number, F.monotonically_increasing_id())
+    rows = checkpointed(layout(numbered).select(number))._jdf
     drawn = rows.rdd().sample(False, share, spark._jvm.org.apache.spark.util.random.XORShiftRandom(seed).nextInt())
-    return DataFrame(spark._jsparkSession.createDataFrame(drawn, rows.schema()), spark)
+    numbers = DataFrame(spark._jsparkSession.createDataFrame(drawn, rows.schema()), spark)
+    return numbered.join(F.broadcast(numbers), number, "left_semi")
 
 
-def bin_borders(examples: DataFrame, size: int, width: int, seed: int) -> list[np.ndarray]:
-    """Each feature's ascending candidate splits, the same that MLlib finds for these `size` examples."""
+def bin_borders(examples: DataFrame, slicer: VectorSlicer, layout: Layout, size: int, seed: int) -> list[np.ndarray]:
+    """Each sliced feature's ascending candidate splits, the same that MLlib finds for these `size` examples."""
     share = min(1.0, BORDER_SAMPLE_ROWS / size)
     expected = share * size
 
@@ -53,9 +63,10 @@ def bin_borders(examples: DataFrame, size: int, width: int, seed: int) -> list[n
                 target += expected / BINS
         return pd.DataFrame({"pos": [cells["pos"].iloc[0]], "borders": [chosen]})
 
-    cells = _sampled(examples, share, seed).select(F.posexplode(vector_to_array(USABLE_FEATURES))).where("col <> 0")
+    sample = slicer.transform(_sampled(examples, layout, share, seed))
+    cells = sample.select(F.posexplode(vector_to_array(USABLE_FEATURES))).where("col <> 0")
     found = dict(cells.groupBy("pos").applyInPandas(borders, "pos int, borders array<double>").collect())
-    return [np.array(found.get(place, [])) for place in range(width)]
+    return [np.array(found.get(place, [])) for place in range(len(slicer.getIndices()))]
 
 
 def word_fields(borders: list[np.ndarray]) -> list[Field]:

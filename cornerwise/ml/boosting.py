@@ -88,9 +88,10 @@ class Boosting:
             raise ValueError("there are no labelled rows to fit a classifier on")
         usable = self.usable_features(examples) or [0]
         slicer = VectorSlicer(inputCol="feature_vector", outputCol=USABLE_FEATURES, indices=usable)
-        dealt = slicer.transform(examples).repartition(fitting_tasks(size, len(usable)), *keys)
-        # Each of MLlib's many jobs would otherwise send the whole plan of these rows to its tasks.
-        laid_out = checkpointed(dealt.sortWithinPartitions(*keys).select(USABLE_FEATURES, LABEL))
+
+        def layout(rows: DataFrame) -> DataFrame:
+            return rows.repartition(fitting_tasks(size, len(usable)), *keys).sortWithinPartitions(*keys)
+
         trees = GBTClassifier(
             featuresCol=USABLE_FEATURES,
             labelCol=LABEL,
@@ -103,9 +104,11 @@ class Boosting:
             seed=self.seed,
         )
         trees.setRawPredictionCol("").setProbabilityCol(CHANCES)
-        if size * len(usable) <= MOST_CELLS_FOR_MLLIB:
-            return PipelineModel([slicer, trees.fit(laid_out)])
-        return PipelineModel([slicer, fit_by_histograms(trees, laid_out, size, len(usable))])
+        if size * len(usable) > MOST_CELLS_FOR_MLLIB:
+            return PipelineModel([slicer, fit_by_histograms(trees, examples, slicer, layout, size)])
+        # Each of MLlib's many jobs would otherwise send the whole plan of these rows to its tasks.
+        laid_out = checkpointed(layout(slicer.transform(examples)).select(USABLE_FEATURES, LABEL))
+        return PipelineModel([slicer, trees.fit(laid_out)])
 
 
 def with_scores(model: PipelineModel, rows: DataFrame, *columns: str | Column) -> DataFrame:

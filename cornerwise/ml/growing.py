@@ -16,9 +16,10 @@ from posixpath import join
 import numpy as np
 from pyspark import RDD, StorageLevel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.feature import VectorSlicer
 from pyspark.sql import DataFrame, SparkSession
 
-from cornerwise.ml.binning import Field, bin_borders, binned, word_fields
+from cornerwise.ml.binning import Field, Layout, bin_borders, binned, word_fields
 from cornerwise.ml.histograms import Step, Tests, bin_sums, blocks, leaf_squares, renewed
 from cornerwise.sources.folders import checkpointed, scratch_folder, scratch_scope
 from cornerwise.sources.tables import small_table
@@ -58,13 +59,15 @@ class _Node:
         return self.sums.real / self.rows
 
 
-def fit_by_histograms(settings: GBTClassifier, examples: DataFrame, size: int, width: int) -> GBTClassificationModel:
-    """Fit on all `size` examples, with the number of trees, depth, rate, leaf size and seed of `settings`."""
-    spark = examples.sparkSession
-    borders = bin_borders(examples, size, width, settings.getSeed())
+def fit_by_histograms(
+    settings: GBTClassifier, examples: DataFrame, slicer: VectorSlicer, layout: Layout, size: int
+) -> GBTClassificationModel:
+    """Fit on all `size` stored examples, with the number of trees, depth, rate, leaf size and seed of `settings`."""
+    spark, width = examples.sparkSession, len(slicer.getIndices())
+    borders = bin_borders(examples, slicer, layout, size, settings.getSeed())
     fields, slots = word_fields(borders), spark.sparkContext.defaultParallelism
     tasks = slots * math.ceil(size * width / (slots * MOST_CELLS_PER_PARTITION))
-    batches = checkpointed(binned(examples, borders).repartition(tasks)).rdd
+    batches = checkpointed(binned(slicer.transform(examples), borders).repartition(tasks)).rdd
     # No residual exceeds 4, so a double holds every sum of such units exactly, in any order and on any cluster.
     unit = 2.0 ** (size.bit_length() - 51)
 

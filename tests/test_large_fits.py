@@ -112,3 +112,26 @@ def test_caches_made_from_each_other_change_no_node_and_are_all_released(spark,
     monkeypatch.setattr("cornerwise.ml.growing.CACHES_PER_LINEAGE", 2)
     np.testing.assert_array_equal(saved_nodes(spark, boosting.fit(rows, ["id"]), tmp_path / "found"), expected)
     assert set(spark._jsc.getPersistentRDDs()) <= cached
+
+
+def test_a_large_fit_checkpoints_no_feature_vectors(spark, monkeypatch):
+    rows, stored = examples(spark, 30_000), set()
+    checkpoint = type(rows).checkpoint
+
+    def noted(frame: DataFrame) -> DataFrame:
+        stored.update(kind for _, kind in frame.dtypes)
+        return checkpoint(frame)
+
+    monkeypatch.setattr(MLLIB_LIMIT, 0)
+    monkeypatch.setattr(type(rows), "checkpoint", noted)
+    Boosting(trees=1, max_depth=1).fit(rows, ["id"])
+    assert stored == {"bigint", "binary"}
+
+
+def test_null_and_repeated_keys_give_the_borders_that_mllib_finds(spark, monkeypatch, tmp_path):
+    rows = examples(spark, 30_000).selectExpr("*", "nullif(id % 3, 0) AS number").coalesce(1)
+    boosting = Boosting(trees=1, max_depth=3, least_leaf_rows=50)
+    expected = saved_nodes(spark, boosting.fit(rows, ["number"]), tmp_path / "expected")
+    monkeypatch.setattr(MLLIB_LIMIT, 0)
+    found = saved_nodes(spark, boosting.fit(rows, ["number"]), tmp_path / "found")
+    np.testing.assert_allclose(found, expected, rtol=0, atol=1e-9)
