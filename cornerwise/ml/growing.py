@@ -122,7 +122,7 @@ def _histograms(cached: RDD, fields: list[Field], summing: Callable, nodes: list
     in_use, found = np.arange(sizes.max()) < sizes, {}
     for some in batched(wanted, max(1, MOST_BINS_PER_RESULT // int(in_use.sum()))):
         sums = np.zeros((len(some), *in_use.shape), complex)
-        sums[:, in_use] = _added_up(cached.map(partial(summing, _tests(nodes, fields), list(some))))
+        sums[:, in_use] = _added_up(cached.mapPartitions(partial(summing, _tests(nodes, fields), list(some))))
         found.update(zip(some, sums))
     return found
 

@@ -71,29 +71,35 @@ def _residuals(signs: np.ndarray, margins: np.ndarray, is_first: bool) -> np.nda
 
 
 def bin_sums(
-    fields: list[Field], unit: float, is_first: bool, steps: list[Step], tests: Tests, nodes: list[int], block: Block
-) -> np.ndarray:
-    """For each of a growing tree's `nodes`, the bins of all fields end to end, once the block has taken `steps`.
+    fields: list[Field],
+    unit: float,
+    is_first: bool,
+    steps: list[Step],
+    tests: Tests,
+    nodes: list[int],
+    cached: Iterable[Block],
+) -> Iterator[np.ndarray]:
+    """For each of a growing tree's `nodes`, the bins of all fields end to end, once the blocks have taken `steps`.
 
     A bin's real part sums the residuals and its imaginary part counts the rows, so one addition does both.
-    Residuals are rounded to whole multiples of `unit`.
+    Residuals are rounded to whole multiples of `unit`. All blocks of a task add to one set of sums.
     """
-    words, signs, margins = block
-    slot_of_node = np.full(2 * len(tests) + 1, -1)
-    slot_of_node[nodes] = range(len(nodes))
-    slots = slot_of_node.take(_reached(words, tests))
-    if tests:
-        wanted = np.flatnonzero(slots >= 0)
-        words, signs, margins, slots = (own.take(wanted, axis=-1) for own in (words, signs, margins, slots))
-    amounts = np.rint(_residuals(signs, _advanced(margins, words, steps), is_first) / unit) * unit + 1j
-    by_word, starts = np.zeros((len(words), len(nodes), WORD_VALUES), complex), slots * WORD_VALUES
-    for sums, values in zip(by_word, words):
-        np.add.at(sums.ravel(), starts + values, amounts)
+    start_of_node = np.full(2 * len(tests) + 1, -1)
+    start_of_node[nodes] = np.arange(len(nodes)) * WORD_VALUES
+    by_word = np.zeros((max(fields)[0] + 1, len(nodes), WORD_VALUES), complex)
+    for words, signs, margins in cached:
+        starts = start_of_node.take(_reached(words, tests))
+        if tests:
+            wanted = np.flatnonzero(starts >= 0)
+            words, signs, margins, starts = (own.take(wanted, axis=-1) for own in (words, signs, margins, starts))
+        amounts = np.rint(_residuals(signs, _advanced(margins, words, steps), is_first) / unit) * unit + 1j
+        for sums, values in zip(by_word, words):
+            np.add.at(sums.ravel(), starts + values, amounts)
     by_field = (
         by_word[word, :, : WORD_VALUES - WORD_VALUES % (bins * worth)].reshape(len(nodes), -1, bins, worth)
         for word, worth, bins in fields
     )
-    return np.hstack([np.einsum("nhbl->nb", sums) for sums in by_field])
+    yield np.hstack([np.einsum("nhbl->nb", sums) for sums in by_field])
 
 
 def leaf_squares(steps: Sequence[Step], block: Block) -> np.ndarray:

@@ -135,3 +135,12 @@ def test_null_and_repeated_keys_give_the_borders_that_mllib_finds(spark, monkeyp
     monkeypatch.setattr(MLLIB_LIMIT, 0)
     found = saved_nodes(spark, boosting.fit(rows, ["number"]), tmp_path / "found")
     np.testing.assert_allclose(found, expected, rtol=0, atol=1e-9)
+
+
+def test_all_blocks_of_a_task_add_to_one_set_of_sums():
+    fields = [(0, 1, 2), (0, 2, 3)]
+    block = np.array([[0, 1, 5]], np.uint16), np.array([1, -1, -1], np.int8), np.zeros(3)
+    (sums,) = histograms.bin_sums(fields, 1.0, True, [], {}, [0], iter([block, block]))
+    assert sums.tolist() == [[2 + 2j, -4 + 4j, 4j, 0, -2 + 2j]]
+    (nothing,) = histograms.bin_sums(fields, 1.0, True, [], {}, [0], iter([]))
+    assert nothing.tolist() == [[0] * 5]
