@@ -5,7 +5,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorSlicer
@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cornerwise.ml.growing import fit_by_histograms
-from cornerwise.ml.stages import CHANCES, LEAVES, USABLE_FEATURES, nonzero_places
-from cornerwise.ml.trees import fitted_trees, with_leaves
+from cornerwise.ml.stages import CHANCES, USABLE_FEATURES, nonzero_places
+from cornerwise.ml.trees import fitted_trees
 from cornerwise.operators.metrics import LEAST_CHANCE
 from cornerwise.operators.splits import SEED
 from cornerwise.schemas import LABEL
@@ -122,29 +122,38 @@ def with_scores(model: PipelineModel, rows: DataFrame, *columns: str | Column) -
 def staged_metrics(classifier: PipelineModel, assembled: DataFrame) -> DataFrame:
     """`trees, scores, log_loss, accuracy` of the classifier cut off after each number of trees.
 
-    One pass serves all sizes: a row's leaves give its running log odds, and each batch of rows passes
-    on only its sums.
+    One pass serves all sizes: a batch of rows goes through the trees a whole column at a time, which is
+    far cheaper than asking MLlib for each row's leaves, and passes on only its sums.
     """
-    leaf_values = [tree.leaf_values for tree in fitted_trees(classifier)]
-    worst_loss, label = -math.log(LEAST_CHANCE), LABEL
-
-    def batch_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    fitted = fitted_trees(classifier)
+    used = sorted({split.feature for tree in fitted for split in tree.splits}) or [0]
+    trees = [(tree.leaf_values, [tuple(split) for split in tree.splits]) for tree in fitted]
+    worst_loss = -math.log(LEAST_CHANCE)
+
+    def leaves(features: dict[int, np.ndarray], splits: list[tuple]) -> np.ndarray:
+        # A split is listed after those below it, and is known here by its first leaf.
+        below = dict(enumerate(np.arange(len(splits) + 1, dtype=np.min_scalar_type(len(splits)))))
+        for feature, left, right, bound in splits:
+            goes_left = np.isin(features[feature], bound) if isinstance(bound, list) else features[feature] <= bound
+            on_right = below.pop(right.start)
+            below[left.start] = on_right - goes_left.view(np.uint8) * (on_right - below[left.start])
+        return below[0]
+
+    def batch_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            leaves = np.stack(batch["leaves"]).T
-            log_odds = np.cumsum([values[reached] for values, reached in zip(leaf_values, leaves)], axis=0)
-            red_won = batch[label].to_numpy() == 1
-            losses = np.logaddexp(0, np.where(red_won, -log_odds, log_odds))
-            yield pd.DataFrame(
-                {
-                    "trees": np.arange(1, len(leaf_values) + 1),
-                    "scores": len(batch),
-                    "losses": np.minimum(losses, worst_loss).sum(axis=1),
-                    "correct": ((log_odds > 0) == red_won).sum(axis=1),
-                }
-            )
-
-    reached = with_leaves(classifier, assembled).select(LABEL, F.col(LEAVES).alias("leaves"))
-    sums = reached.mapInPandas(batch_sums, "trees int, scores bigint, losses double, correct bigint")
+            features = dict(zip(used, batch[1].flatten().to_numpy().reshape(len(batch), len(used)).T.copy()))
+            red_won, log_odds, sums = batch[0].to_numpy(zero_copy_only=False) == 1, np.zeros(len(batch)), []
+            for number, (values, splits) in enumerate(trees, 1):
+                log_odds += values.take(leaves(features, splits))
+                losses = np.minimum(np.logaddexp(0, np.where(red_won, -log_odds, log_odds)), worst_loss).sum()
+                correct = np.count_nonzero((log_odds > 0) == red_won)
+                sums.append({"trees": np.int32(number), "scores": len(batch), "losses": losses, "correct": correct})
+            yield pa.RecordBatch.from_pylist(sums)
+
+    *preparation, slicer, _ = classifier.stages
+    tested = VectorSlicer(inputCol=slicer.getInputCol(), outputCol=USABLE_FEATURES, indices=used)
+    rows = PipelineModel([*preparation, tested]).transform(assembled).select(LABEL, vector_to_array(USABLE_FEATURES))
+    sums = rows.mapInArrow(batch_sums, "trees int, scores bigint, losses double, correct bigint")
     return sums.groupBy("trees").agg(
         F.expr("sum(scores) AS scores"),
         F.expr("sum(losses) / sum(scores) AS log_loss"),

@@ -13,6 +13,7 @@ from cornerwise.ml.stages import FeatureAssembler, nonzero_places
 from cornerwise.operators.labels import labelled_rows
 from cornerwise.operators.skew import lookup_join
 from cornerwise.schemas import LABEL, is_in_bout
+from cornerwise.session import WIDE_ROWS, configured
 from cornerwise.sources.folders import materialize
 from cornerwise.sources.tables import small_table
 
@@ -67,7 +68,8 @@ def loss_curve(classifier: PipelineModel, train: DataFrame, test: DataFrame) ->
     )
     # The window spans one row per tree, whatever the size of the data.
     is_best = F.expr("row_number() OVER (ORDER BY test_log_loss, trees) = 1 AS is_best")
-    curve = train.join(test, "trees")
+    with configured(train.sparkSession, WIDE_ROWS):
+        curve = materialize(train.join(test, "trees"))
     return curve.select("trees", "train_rows", "test_rows", "train_log_loss", "test_log_loss", is_best)
 
 

@@ -33,7 +33,7 @@ def _credits(tree: Tree, rows: np.ndarray) -> _Credits:
 
     features = sorted({split.feature for split in tree.splits})
     by_leaf = np.zeros((len(rows), len(features)))
-    for feature, left, right in tree.splits:
+    for feature, left, right, _ in tree.splits:
         for side in (left, right):
             by_leaf[side, features.index(feature)] += value(side) - value(slice(left.start, right.stop))
     return _Credits(float(value(slice(None))), features, by_leaf)

@@ -13,11 +13,15 @@ from cornerwise.ml.stages import LEAVES
 
 
 class Split(NamedTuple):
-    """A node: the place in `features` of the one that it tests, and the leaves below each of its two sides."""
+    """A node: the place in `features` of the one that it tests, and the leaves below each of its two sides.
+
+    Values up to `bound` go left. For a feature marked as categorical, `bound` lists those that do.
+    """
 
     feature: int
     left: slice
     right: slice
+    bound: float | list[float]
 
 
 class Tree(NamedTuple):
@@ -29,12 +33,14 @@ class Tree(NamedTuple):
 
 def _read_tree(tree: DecisionTreeRegressionModel, weight: float, places: list[int]) -> Tree:
     """MLlib shows a tree's nodes to Python only in its description, where each comes before its two sides."""
-    nodes, values, splits = iter(re.findall(r"If \(feature (\d+)|Predict: (\S+)", tree.toDebugString)), [], []
+    nodes = iter(re.findall(r"If \(feature (\d+) (?:<= (\S+)|in \{(\S*)\})\)|Predict: (\S+)", tree.toDebugString))
+    values, splits = [], []
 
     def leaves_of_next_node() -> slice:
-        (feature, value), first = next(nodes), len(values)
+        (feature, border, categories, value), first = next(nodes), len(values)
         if feature:
-            splits.append(Split(places[int(feature)], leaves_of_next_node(), leaves_of_next_node()))
+            bound = float(border) if border else [float(category) for category in categories.split(",")]
+            splits.append(Split(places[int(feature)], leaves_of_next_node(), leaves_of_next_node(), bound))
         else:
             values.append(float(value))
         return slice(first, len(values))
