Read exported CSV files in one pass in export_matchup_csv

Symptom: Once an exported file passed 16 MB, reading the export back went over the same rows about six times.
Evidence: 761,250 matchups on 3 executors took 5,218,083 rows read and 6 shuffles. The reader for huge single files scanned the text twice, stored the records and scanned that copy again and again.
Fix: read_csv leaves the folders of write_csv to Spark's CSV reader. Their files end at 250,000 records, so a task's work is bounded at any table size. Large files from other tools are still split.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 465 -> 271 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 1.19 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 67 -> 0 MB; at 6 GB of input CPU 1618 -> 1048 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 18.88 -> 7.13 GB, longest task 40 -> 20 s, peak JVM execution memory of a task 67 -> 0 MB; with hot keys, at 1 GB of input CPU 420 -> 277 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 1.19 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 67 -> 0 MB.

@@ -139,12 +139,14 @@ def read_csv(
     Undeclared columns are left out unless `further`. Then they are doubles if they hold nothing but numbers,
     booleans if nothing but true and false, and else texts. `position` names a new first column for each
     record's 0-based place. Many tasks share a file above `whole_file_bytes`, even if its fields hold line
-    breaks. A file with another header, or in ANSI mode a value that does not fit its type, fails the job;
-    `saved_csv` reads files that may be broken.
+    breaks, unless `write_csv` wrote it. A file with another header, or in ANSI mode a value that does not fit
+    its type, fails the job; `saved_csv` reads files that may be broken.
     """
     source, header = readable_path(spark, path), csv_header(spark, path)
     large = spark.read.format("binaryFile").load(source).where(F.col("length") > whole_file_bytes(spark))
-    if position is None and large.isEmpty():
+    # An exported file holds at most `RECORDS_PER_FILE` records, all from one task. Splitting it would only add passes.
+    is_export = Export(spark, path).current() is not None
+    if position is None and (is_export or large.isEmpty()):
         texts = spark.read.options(**_READ_OPTIONS).schema(ddl(dict.fromkeys(header, "string"))).csv(source)
     else:
         texts = _split_texts(spark, source, header, position)

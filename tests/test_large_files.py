@@ -4,6 +4,7 @@ import csv
 import io
 import json
 import random
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cornerwise.session import configured
 from cornerwise.sources import split_records
-from cornerwise.sources.csv_tables import read_csv, write_csv_file
+from cornerwise.sources.csv_tables import read_csv, write_csv, write_csv_file
 from cornerwise.sources.folders import Folder
 from cornerwise.sources.json_records import split_arrays, write_json_array
 from cornerwise.sources.url_lists import write_url_file
@@ -74,6 +75,17 @@ def test_a_large_csv_file_is_read_by_many_tasks_and_not_shuffled(spark, tmp_path
     assert sum(step.name == "Scan text" for step in steps) == 2
 
 
+def test_an_exported_folder_is_read_in_one_pass_by_a_task_per_file(spark, tmp_path):
+    rows = [*HOSTILE, *HOSTILE[:3], (None, None, None, None)]
+    write_csv(frame(spark, VALUES, rows).repartition(3), tmp_path)
+    scans = ("Scan csv", "Scan text", "Scan parquet", "Scan binaryFile")
+    with configured(spark, in_blocks_of(2_500)), recorded(spark, *scans) as steps:
+        found = rows_of(read_csv(spark, tmp_path, VALUES).withColumn("task", F.spark_partition_id()))
+    assert Counter(tuple(row[name] for name in VALUES) for row in found) == Counter(rows)
+    assert len({row["task"] for row in found}) == 3
+    assert [step.name for step in steps] == ["Scan csv"] and total(steps, "number of output rows") == len(rows)
+
+
 @pytest.mark.parametrize("settings", [{}, in_blocks_of(20)], ids=["whole", "split"])
 def test_gaps_do_not_change_the_type_found_for_a_column(spark, tmp_path, settings):
     (tmp_path / "one.csv").write_text('id,odds,flag,city,none\n1,2.5,True,7,\n2,,N/A,Rome,""\n3,N/A,,,null\n')
