@@ -15,6 +15,9 @@ from cornerwise.queries import CUTOFF, earlier_and_new, output_folder
 from cornerwise.schemas import BOTH_TOTALS, BOUT, BOUT_URLS, DIFFERENCES, PROFILE, SCRAPE_ORDER
 from cornerwise.sources.tables import input_table, write_table
 
+# No corner shows the profile's name, and Spark cannot prune a column out of the newest row's aggregate.
+_UNNAMED = tuple(name for name in PROFILE if name != "name")
+
 
 def _bouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return input_table(spark, data_dir, "bout_scrapes")
@@ -34,13 +37,14 @@ def _hot_fighters(bout_scrapes: DataFrame) -> HotKeys:
 
 
 def _with_profiles(
-    spark: SparkSession, data_dir: str, of_bouts: Iterable[str] = BOUT, of_profiles: Iterable[str] = PROFILE
+    spark: SparkSession, data_dir: str, of_bouts: Iterable[str] = BOUT, of_profiles: Iterable[str] = _UNNAMED
 ) -> DataFrame:
     """Current bouts beside current profiles, reading and shuffling only the named columns of each."""
     scrapes = _bouts(spark, data_dir)
     bouts = current_bouts(scrapes.selectExpr(*BOUT_URLS, *SCRAPE_ORDER, *of_bouts))
     profiles = current_profiles(_profiles(spark, data_dir).selectExpr("fighter_url", *SCRAPE_ORDER, *of_profiles))
-    return matchups.attach_profiles(bouts, profiles, _hot_fighters(scrapes))
+    # Salting hashes every column of a bout, and so would carry these into the next shuffle.
+    return matchups.attach_profiles(bouts.drop(*SCRAPE_ORDER), profiles, _hot_fighters(scrapes))
 
 
 def attach_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
